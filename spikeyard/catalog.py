@@ -6,11 +6,11 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from spikeyard.plans import graph, ingest, ingest_steps, reports
+from spikeyard.plans import behavior, graph, ingest, ingest_steps, reports, responses, spikes
 
 Job = Callable[..., DataFrame]
 
-AREAS = (ingest, ingest_steps, reports, graph)
+AREAS = (ingest, ingest_steps, reports, graph, spikes, responses, behavior)
 
 
 def jobs_in(area: ModuleType) -> dict[str, Job]:

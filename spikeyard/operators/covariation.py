@@ -1,0 +1,271 @@
+"""How the responses of neurons recorded together vary together from trial to trial."""
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spikeyard.operators.keyed import count_by, lookup, stack
+from spikeyard.operators.responses import (
+    categorized_trials,
+    response_counts,
+    squared_deviations,
+    timed_trials,
+)
+from spikeyard.runtime import materialize, spread_out
+
+TILE_NEURONS = 256
+TILE_TRIALS = 4096
+# The largest session whose covariance matrix one task decomposes directly.
+DIRECT_NEURONS = 1024
+DIRECT_CELLS = 4_000_000
+
+_SPARE_DIRECTIONS = 13
+_MAX_ITERATIONS = 500
+_CONVERGED = 1e-12
+
+
+def _session_sizes(neurons: DataFrame, trials: DataFrame) -> DataFrame:
+    n_neurons = count_by(neurons, ["session_id"], "n_neurons")
+    return n_neurons.join(count_by(trials, ["session_id"], "n_trials"), "session_id")
+
+
+def _matrix(cells: pa.Table, column_key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted neuron ids of sparse cells, and a dense matrix with a row for each."""
+    neuron_ids, rows = np.unique(cells["neuron_id"].to_numpy(), return_inverse=True)
+    keys = cells[column_key].combine_chunks().dictionary_encode()
+    filled = keys.is_valid().to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(neuron_ids), len(keys.dictionary)))
+    matrix[rows[filled], keys.indices.drop_null().to_numpy()] = cells[value].to_numpy()[filled]
+    return neuron_ids, matrix
+
+
+def _tile_products(tile: pa.Table) -> pa.Table:
+    """For one tile's pairs of neurons, the products of responses less those of category effects."""
+    neuron_ids, responses = _matrix(tile, "trial_id", "value")
+    _, effects = _matrix(tile, "category_name", "value")
+    products = responses @ responses.T - effects @ effects.T
+    first, second = np.triu_indices(len(neuron_ids), 1)
+    if tile["low_block"][0] != tile["high_block"][0]:
+        is_low = tile["block"].to_numpy() == tile["low_block"].to_numpy()
+        in_low_block = np.isin(neuron_ids, tile["neuron_id"].to_numpy()[is_low])
+        across = in_low_block[first] != in_low_block[second]
+        first, second = first[across], second[across]
+    return pa.table(
+        {"neuron_a": neuron_ids[first], "neuron_b": neuron_ids[second], "product": products[first, second]}
+    )
+
+
+def noise_correlations(
+    neurons: DataFrame,
+    trials: DataFrame,
+    tile_neurons: int = TILE_NEURONS,
+    tile_trials: int = TILE_TRIALS,
+) -> DataFrame:
+    """Per two neurons of a session, the correlation of their responses within categories.
+
+    The result has a row per pair by definition. It is computed as a matrix product in tiles of
+    bounded size, so a large session makes more tasks and never a larger one, and no row is ever
+    made per pair and trial.
+    """
+    used = categorized_trials(trials)
+    counts = materialize(response_counts(neurons, used, "category_name"))
+    category = ["session_id", "category_name"]
+    totals = counts.groupBy("neuron_id", *category).agg(
+        F.expr("sum(response) AS total"), F.expr("sum(response * response) AS squares")
+    )
+    effects = lookup(totals, count_by(used, category, "n"), category)
+    cells = stack(
+        [
+            counts.selectExpr("session_id", "neuron_id", "trial_id", "double(response) AS value"),
+            effects.selectExpr(*category, "neuron_id", "total / sqrt(n) AS value"),
+        ]
+    )
+
+    sizes = _session_sizes(neurons, used)
+    n_blocks = f"ceil(n_neurons / {tile_neurons})"
+    # Category effects all go to slice 0. Every neuron that fired has one, so every pair meets.
+    trial_slice = f"IF(trial_id IS NULL, 0, pmod(xxhash64(trial_id), ceil(n_trials / {tile_trials})))"
+    tile = ["session_id", "low_block", "high_block", "trial_slice"]
+    tiled = (
+        lookup(cells, sizes, ["session_id"])
+        .selectExpr(
+            *cells.columns,
+            f"{trial_slice} AS trial_slice",
+            f"pmod(xxhash64(neuron_id), {n_blocks}) AS block",
+            f"explode(sequence(0, {n_blocks} - 1)) AS partner",
+        )
+        .selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
+    )
+    pairs = (
+        spread_out(tiled, *tile)
+        .groupBy(*tile)
+        .applyInArrow(_tile_products, "neuron_a long, neuron_b long, product double")
+        .groupBy("neuron_a", "neuron_b")
+        .agg(F.sum("product").alias("product"))
+    )
+
+    varying = (
+        effects.groupBy("neuron_id")
+        .agg(F.expr(f"sum({squared_deviations('n', 'total', 'squares')}) AS scatter"))
+        .where("scatter > 0")
+        .join(lookup(neurons, sizes, ["session_id"]), "neuron_id")
+        .select("neuron_id", F.struct("scatter", "brain_region", "n_trials"))
+    )
+    for side in "ab":
+        pairs = lookup(pairs, varying.toDF(f"neuron_{side}", side), [f"neuron_{side}"])
+    return pairs.selectExpr(
+        "neuron_a",
+        "neuron_b",
+        "a.n_trials",
+        "coalesce(a.brain_region = b.brain_region, false) AS same_region",
+        "product / sqrt(a.scatter * b.scatter) AS correlation",
+    )
+
+
+_LOADINGS = (
+    "session_id string, component int, n_neurons long, n_trials long, variance double, "
+    "total_variance double, neuron_id long, loading double"
+)
+
+
+def component_loadings(
+    neurons: DataFrame, trials: DataFrame, n_components: int, direct_cells: int = DIRECT_CELLS
+) -> DataFrame:
+    """Per session, leading principal component and neuron: the loading and the variance.
+
+    Sessions are measured first. One that fits a task is decomposed there; the others by subspace
+    iteration, in which no task holds more than a few numbers per neuron or trial.
+    """
+    timed = timed_trials(trials)
+    sizes = materialize(_session_sizes(neurons, timed).where("n_trials > 1"))
+    # A cell without a trial stands for each neuron, so that silent ones get their loading too.
+    presence = neurons.selectExpr("session_id", "neuron_id", "0L AS response")
+
+    def cells_of(sessions: DataFrame) -> DataFrame:
+        counts = response_counts(neurons, timed.join(sessions, "session_id", "left_semi"))
+        return lookup(stack([counts, presence]), sessions, ["session_id"])
+
+    def decompose(cells: pa.Table) -> pa.Table:
+        return _decompose(cells, n_components)
+
+    fits = F.expr(f"n_neurons <= {DIRECT_NEURONS} AND n_trials <= {direct_cells} / n_neurons")
+    small, large = sizes.where(fits), sizes.where(~fits)
+    by_session = spread_out(cells_of(small), "session_id").groupBy("session_id")
+    loadings = by_session.applyInArrow(decompose, _LOADINGS)
+    if not large.isEmpty():
+        loadings = loadings.unionByName(_iterate(materialize(cells_of(large)), n_components))
+    return (
+        loadings.where("total_variance > 0")
+        .withColumn("explained_share", F.expr("variance / total_variance"))
+        .drop("total_variance")
+    )
+
+
+def _decompose(cells: pa.Table, n_components: int) -> pa.Table:
+    neuron_ids, responses = _matrix(cells, "trial_id", "response")
+    n_trials = cells["n_trials"][0].as_py()
+    totals = responses.sum(axis=1)
+    scaled = n_trials * responses @ responses.T - np.outer(totals, totals)
+    covariance = scaled / (n_trials * (n_trials - 1))
+    variances, vectors = np.linalg.eigh(covariance)
+    variances, vectors = variances[::-1][:n_components], vectors.T[::-1][:n_components]
+    vectors = vectors * np.where(vectors.sum(axis=1, keepdims=True) < 0, -1, 1)
+    ranks = np.repeat(np.arange(len(variances), dtype=np.int32), len(neuron_ids))
+    return pa.table(
+        {
+            **{name: pa.repeat(cells[name][0], len(ranks)) for name in ("session_id", "n_neurons", "n_trials")},
+            "component": ranks + 1,
+            "variance": np.maximum(variances, 0)[ranks],
+            "total_variance": np.full(len(ranks), np.trace(covariance)),
+            "neuron_id": np.tile(neuron_ids, len(variances)),
+            "loading": vectors.ravel(),
+        }
+    )
+
+
+def _iterate(cells: DataFrame, n_components: int) -> DataFrame:
+    """Subspace iteration: multiply a few directions by the covariance until they settle."""
+    width = n_components + _SPARE_DIRECTIONS
+    members = materialize(
+        cells.groupBy("session_id", "neuron_id", "n_neurons", "n_trials").agg(
+            F.expr("sum(response) AS total"), F.expr("sum(response * response) AS squares")
+        )
+    )
+    noise = f"transform(sequence(1, {width}), i -> xxhash64(neuron_id, i) / {2.0**63})"
+    basis = members.selectExpr("session_id", "neuron_id", f"{noise} AS vector")
+    previous = None
+    for _ in range(_MAX_ITERATIONS):
+        image = materialize(_times_covariance(cells, basis, width))
+        spectrum = materialize(_spectrum(image, width))
+        rotated = "transform(rotation, r -> aggregate(zip_with(vector, r, (a, b) -> a * b), 0D, (s, v) -> s + v))"
+        basis = lookup(image, spectrum, ["session_id"]).selectExpr(
+            "session_id", "neuron_id", f"{rotated} AS vector", "variances"
+        )
+        if previous and _settled(previous, spectrum, n_components):
+            break
+        previous = spectrum
+    else:
+        raise ArithmeticError(f"Principal components did not settle in {_MAX_ITERATIONS} iterations")
+
+    own_variance = f"{squared_deviations('n_trials', 'total', 'squares')} / (n_trials - 1)"
+    sessions = members.groupBy("session_id", "n_neurons", "n_trials").agg(
+        F.expr(f"sum({own_variance}) AS total_variance")
+    )
+    return (
+        lookup(basis, sessions, ["session_id"])
+        .selectExpr("*", f"explode(sequence(1, int(least({n_components}, n_neurons)))) AS component")
+        .selectExpr("*", "variances[component - 1] AS variance", "vector[component - 1] AS loading")
+        .drop("vector", "variances")
+    )
+
+
+def _vector_sum(width: int, weight: str) -> Column:
+    return F.array(*(F.expr(f"sum({weight} * vector[{index}])") for index in range(width)))
+
+
+def _times_covariance(cells: DataFrame, basis: DataFrame, width: int) -> DataFrame:
+    """The covariance matrix times the basis, by way of the trials and without forming it."""
+    weighted = lookup(cells, basis.select("neuron_id", "vector"), ["neuron_id"])
+    trial = ["session_id", "trial_id"]
+    scores = weighted.groupBy(*trial).agg(_vector_sum(width, "response").alias("score"))
+    means = weighted.groupBy("session_id").agg(_vector_sum(width, "response / n_trials").alias("mean"))
+    centred = lookup(scores, means, ["session_id"]).selectExpr(
+        *trial, "zip_with(score, mean, (s, m) -> s - m) AS vector"
+    )
+    return (
+        lookup(cells, centred, trial)
+        .groupBy("session_id", "neuron_id")
+        .agg(_vector_sum(width, "response / (n_trials - 1)").alias("vector"))
+    )
+
+
+def _spectrum(image: DataFrame, width: int) -> DataFrame:
+    """Per session the vectors' singular values, and the `rotation` that makes them orthonormal."""
+
+    @F.pandas_udf("variances array<double>, rotation array<array<double>>")
+    def diagonalize(grams: pd.Series) -> pd.DataFrame:
+        squares, axes = np.linalg.eigh(np.stack(grams).reshape(-1, width, width))
+        squares, axes = squares[:, ::-1], axes[:, :, ::-1].swapaxes(1, 2)
+        real = squares > 1e-14 * squares[:, :1]
+        lengths = np.sqrt(np.where(real, squares, np.inf))
+        rotations = axes / lengths[:, :, None]
+        return pd.DataFrame({"variances": np.where(real, lengths, 0).tolist(), "rotation": rotations.tolist()})
+
+    outer = "flatten(transform(vector, a -> transform(vector, b -> a * b)))"
+    return (
+        image.selectExpr("session_id", f"posexplode({outer}) AS (position, product)")
+        .groupBy("session_id", "position")
+        .agg(F.sum("product").alias("product"))
+        .groupBy("session_id")
+        .agg(F.expr("sort_array(collect_list(struct(position, product))).product AS gram"))
+        .select("session_id", diagonalize("gram").alias("spectrum"))
+        .select("session_id", "spectrum.*")
+    )
+
+
+def _settled(previous: DataFrame, current: DataFrame, n_components: int) -> bool:
+    moves = f"zip_with(variances, earlier, (a, b) -> abs(a - b) > {_CONVERGED} * variances[0])"
+    both = current.join(previous.selectExpr("session_id", "variances AS earlier"), "session_id")
+    return both.where(f"array_contains(slice({moves}, 1, {n_components}), true)").isEmpty()

@@ -56,3 +56,15 @@ fired AS (
     SELECT * FROM spikes JOIN showings USING (session_id)
     WHERE t >= stim_on_time AND t < stim_off_time
 )"""
+
+# `responses`: every neuron with every timed trial of its session, and its counts around the onset.
+RESPONSES = """
+responses AS (
+    SELECT neuron_id, brain_region, trials.*,
+           coalesce(len([t FOR t IN spike_times IF t >= stim_on_time AND t < stim_on_time + 1]), 0)
+               AS response,
+           coalesce(len([t FOR t IN spike_times IF t >= stim_on_time - 1 AND t < stim_on_time]), 0)
+               AS baseline
+    FROM neurons JOIN trials USING (session_id)
+    WHERE isfinite(stim_on_time)
+)"""

@@ -60,6 +60,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, written.get["n_rows"]
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by key over all cores, for rows that are few in bytes but costly to process.
+
+    Left alone, adaptive execution would merge such partitions, since it goes by their size.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so one's tail does not idle the cluster."""
     with ThreadPoolExecutor() as pool:
