@@ -6,11 +6,11 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from spikeyard.plans import behavior, graph, ingest, ingest_steps, reports, responses, spikes
+from spikeyard.plans import behavior, graph, ingest, ingest_steps, learning, reports, responses, search, spikes
 
 Job = Callable[..., DataFrame]
 
-AREAS = (ingest, ingest_steps, reports, graph, spikes, responses, behavior)
+AREAS = (ingest, ingest_steps, reports, graph, search, spikes, responses, behavior, learning)
 
 
 def jobs_in(area: ModuleType) -> dict[str, Job]:

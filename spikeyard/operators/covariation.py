@@ -3,9 +3,10 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikeyard.functions.vectors import vector_sum
 from spikeyard.operators.keyed import count_by, lookup, stack
 from spikeyard.operators.responses import (
     categorized_trials,
@@ -221,23 +222,19 @@ def _iterate(cells: DataFrame, n_components: int) -> DataFrame:
     )
 
 
-def _vector_sum(width: int, weight: str) -> Column:
-    return F.array(*(F.expr(f"sum({weight} * vector[{index}])") for index in range(width)))
-
-
 def _times_covariance(cells: DataFrame, basis: DataFrame, width: int) -> DataFrame:
     """The covariance matrix times the basis, by way of the trials and without forming it."""
     weighted = lookup(cells, basis.select("neuron_id", "vector"), ["neuron_id"])
     trial = ["session_id", "trial_id"]
-    scores = weighted.groupBy(*trial).agg(_vector_sum(width, "response").alias("score"))
-    means = weighted.groupBy("session_id").agg(_vector_sum(width, "response / n_trials").alias("mean"))
+    scores = weighted.groupBy(*trial).agg(vector_sum("vector", width, "response").alias("score"))
+    means = weighted.groupBy("session_id").agg(vector_sum("vector", width, "response / n_trials").alias("mean"))
     centred = lookup(scores, means, ["session_id"]).selectExpr(
         *trial, "zip_with(score, mean, (s, m) -> s - m) AS vector"
     )
     return (
         lookup(cells, centred, trial)
         .groupBy("session_id", "neuron_id")
-        .agg(_vector_sum(width, "response / (n_trials - 1)").alias("vector"))
+        .agg(vector_sum("vector", width, "response / (n_trials - 1)").alias("vector"))
     )
 
 

@@ -8,16 +8,19 @@ or deleted. One writer at a time is supported; a second one fails when it commit
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spikeyard.runtime import concurrently, scratch_folder
 from spikeyard.sources.files import Folder
 from spikeyard.sources.tables import empty_table
 
+_VERSION = "_version"
+
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
@@ -83,7 +86,14 @@ class Snapshot:
         """A table, by the schema it was created with."""
         if name not in self:
             raise KeyError(f"{self.warehouse.root} has no table {name!r}")
-        return self._scan(name, self.tables[name]["folders"])
+        folders, keys = self.tables[name]["folders"], self.tables[name].get("keys")
+        rows = self._scan(name, folders)
+        if keys and len(folders) > 1:
+            newest = F.max_by(F.struct(*rows.columns), _VERSION).alias("newest")
+            rows = rows.groupBy(*keys).agg(newest).selectExpr(
+                *(column if column in keys else f"newest.{column}" for column in rows.columns)
+            )
+        return rows.drop(_VERSION) if keys else rows
 
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its own name."""
@@ -136,6 +146,23 @@ class Change(Snapshot):
         self.create(name, rows.schema)
         return self.append(name, rows)
 
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows that supersede those of equal key from earlier commits.
+
+        Only `rows` are written. Readers pick each key's newest row until the table is compacted.
+        """
+        self.append(name, rows.withColumn(_VERSION, F.lit(self.version + 1)))
+        self.tables[name]["keys"] = list(keys)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small writes have scattered into one folder of full files."""
+        rows, keys = self.read(name).hint("rebalance"), self.tables[name].get("keys")
+        self.drop(name)
+        if keys:
+            self.upsert(name, rows, keys)
+        else:
+            self.append(name, rows)
+
     def write(
         self,
         append: Mapping[str, DataFrame] | None = None,
