@@ -7,7 +7,7 @@ from spikeyard.operators.reports import region_totals, with_row_counts
 from spikeyard.plans.loading import Load, adopt_tables, create_empty_tables, stored_tables
 from spikeyard.plans.reports import standard_reports
 from spikeyard.runtime import materialize
-from spikeyard.sources import recordings
+from spikeyard.sources import nwb, recordings
 from spikeyard.sources.tables import STORED_NAMES, read_raw, read_stored, read_table, read_tables
 from spikeyard.sources.uploads import decode_uploads
 from spikeyard.sources.warehouse import Warehouse
@@ -101,6 +101,19 @@ def scan_recordings(
     return recordings.describe(files).withColumnRenamed("asset_path", "upload_path")
 
 
+def decode_nwb_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    open_datasets: nwb.Opener = nwb.open_hdf5,
+) -> DataFrame:
+    """Open each listed recording by its URL, decode it into raw tables and describe it."""
+    listing = assets.listed_recordings(read_table(spark, data_dir, "assets"))
+    files = materialize(nwb.decode_recordings(listing, open_datasets))
+    _publish_decoded(Warehouse(spark, warehouse_dir), files)
+    return recordings.describe(files)
+
+
 def ingest_uploads(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -43,14 +43,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a shared scratch table and return that table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a shared scratch table and return it, read by `spark` if given.
 
     Unlike a cache this survives the loss of executors, and later joins see its true size.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -31,6 +31,8 @@ class RawTables(NamedTuple):
 
 
 STORED_NAMES = StoredTables._fields
+# A stream works off a longer backlog in several batches, so a failure never loses more than one.
+FILES_PER_BATCH = 10_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -58,13 +60,9 @@ def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(*(read_table(spark, data_dir, f"raw_{name}") for name in RawTables._fields))
 
 
-def stream_table(
-    spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files that arrive in a table's folder, as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """The files that arrive in a table's folder, oldest first, as a stream with declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     return reader.parquet(table_path(landing_dir, name))
 
 
