@@ -4,8 +4,6 @@ They take column names on purpose. Most read their array several times, some onc
 so it must be a column that is already computed and not an expression.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,14 +30,9 @@ def has_zero_span(train: str) -> Column:
     return F.expr(f"array_size({train}) > 1 AND {first} = {last} AND NOT isnan({first})")
 
 
-def finite_spikes(train: str) -> Column:
-    """The finite times in stored order; empty for a null train."""
-    return F.filter(F.coalesce(train, F.array()), is_finite)
-
-
 def ordered_spikes(train: str) -> Column:
     """The finite times in ascending order; empty for a null train."""
-    return F.sort_array(finite_spikes(train))
+    return F.sort_array(F.filter(F.coalesce(train, F.array()), is_finite))
 
 
 def intervals(spikes: str) -> Column:
@@ -47,12 +40,12 @@ def intervals(spikes: str) -> Column:
     return F.expr(f"transform(slice({spikes}, 2, size({spikes})), (t, i) -> t - {spikes}[i])")
 
 
-def array_mean(values: str) -> Column:
-    """The mean of an array; null if it is empty."""
-    return F.expr(f"try_divide(aggregate({values}, 0D, (total, v) -> total + v), size({values}))")
+def mean_interval(spikes: str) -> Column:
+    """The mean gap between ordered spikes; null below two spikes."""
+    return F.expr(f"try_divide({_last(spikes)} - {_first(spikes)}, size({spikes}) - 1)")
 
 
-def array_variation(values: str, mean: str) -> Column:
+def variation(values: str, mean: str) -> Column:
     """An array's population standard deviation over its mean; null if the mean is 0."""
     squares = f"aggregate({values}, 0D, (total, v) -> total + pow(v - {mean}, 2))"
     return F.expr(f"try_divide(sqrt(try_divide({squares}, size({values}))), {mean})")
@@ -68,22 +61,3 @@ def sorted_median(values: str) -> Column:
 def share_below(values: str, limit: float) -> Column:
     """The share of an array's elements that are below `limit`; null if it is empty."""
     return F.try_divide(F.size(F.filter(values, lambda value: value < limit)), F.size(values))
-
-
-def run_bounds(spikes: str, together: Callable[[Column, Column], Column]) -> Column:
-    """The positions that cut ordered spikes into runs, both ends included.
-
-    Two successive spikes stay in one run if `together(earlier, later)` holds.
-    """
-    return F.filter(
-        F.sequence(F.lit(0), F.size(spikes)),
-        lambda i: ~together(F.get(spikes, i - 1), F.get(spikes, i)).eqNullSafe(True),
-    )
-
-
-def runs(bounds: str) -> Column:
-    """The runs between `run_bounds`, as structs of 0-based `run_start` and `run_size`."""
-    return F.expr(
-        f"transform(slice({bounds}, 2, size({bounds})), "
-        f"(stop, i) -> named_struct('run_start', {bounds}[i], 'run_size', stop - {bounds}[i]))"
-    )

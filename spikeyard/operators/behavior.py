@@ -9,8 +9,8 @@ from spikeyard.operators.keyed import count_by, lookup, stack
 from spikeyard.operators.ordered import percentile, preceding, rank_values
 from spikeyard.operators.responses import recognition_trials
 from spikeyard.runtime import materialize
+from spikeyard.schemas import IMAGE
 
-IMAGE = "external_image_file"
 # The buttons run from 1, surely new, to 6, surely old. From 4 on they say "seen before".
 LEVELS = (1, 2, 3, 4, 5, 6)
 LEAST_SEEN_LEVEL = 4

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spikeyard.functions.vectors import EMBEDDING_SIZE, is_usable, vector_sum
 from spikeyard.operators.folds import N_FOLDS, fold_of, in_training_sets
 from spikeyard.operators.vector_search import Wanted, candidates_in_cells, rank_matches, usable_vectors
+from spikeyard.schemas import IMAGE
 
-IMAGE = "external_image_file"
 
 
 def classify_stimuli(stimuli: DataFrame) -> DataFrame:

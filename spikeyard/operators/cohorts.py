@@ -58,16 +58,19 @@ def cohort_rollup(subjects: DataFrame, sessions: DataFrame, neurons: DataFrame)
         .groupBy("subject_id")
         .agg(F.expr("count(*) AS n_sessions"), F.expr("sum(n_neurons) AS n_neurons"))
     )
+    # Spark's rollup of no rows has no total, so a blank row that counts for nothing is added.
+    blank = subjects.sparkSession.range(1).select()
     return (
-        subjects.join(recorded, "subject_id", "left")
+        stack([subjects.join(recorded, "subject_id", "left"), blank])
         .withColumn("age_decade", (F.floor(age_in_years("age") / 10) * 10).cast("int"))
         .rollup(*levels)
         .agg(
             F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
-            F.expr("count(*) AS n_subjects"),
+            F.expr("count(subject_id) AS n_subjects"),
             F.expr("coalesce(sum(n_sessions), 0) AS n_sessions"),
             F.expr("coalesce(sum(n_neurons), 0) AS n_neurons"),
         )
+        .where("n_subjects > 0 OR depth = 0")
         .select("depth", *levels, "n_subjects", "n_sessions", "n_neurons")
     )
 

@@ -3,21 +3,25 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.vectors import vector_sum
-from spikeyard.operators.keyed import count_by, lookup, stack
+from spikeyard.operators.blocks import TILE_KEY, into_tiles, list_offsets, own_pairs, session_blocks
+from spikeyard.operators.keyed import count_by, lookup
 from spikeyard.operators.responses import (
     categorized_trials,
-    response_counts,
+    packed_responses,
+    responses,
     squared_deviations,
     timed_trials,
 )
-from spikeyard.runtime import materialize, spread_out
+from spikeyard.runtime import materialize, materialize_counted, spread_out
 
-TILE_NEURONS = 256
-TILE_TRIALS = 4096
+BLOCK_NEURONS = 256
+# Trial ids are unique, so a range of this many ids holds no more trials than that.
+SLICE_TRIAL_IDS = 16_384
 # The largest session whose covariance matrix one task decomposes directly.
 DIRECT_NEURONS = 1024
 DIRECT_CELLS = 4_000_000
@@ -27,101 +31,78 @@ _MAX_ITERATIONS = 500
 _CONVERGED = 1e-12
 
 
-def _session_sizes(neurons: DataFrame, trials: DataFrame) -> DataFrame:
-    n_neurons = count_by(neurons, ["session_id"], "n_neurons")
-    return n_neurons.join(count_by(trials, ["session_id"], "n_trials"), "session_id")
-
-
-def _matrix(cells: pa.Table, column_key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted neuron ids of sparse cells, and a dense matrix with a row for each."""
-    neuron_ids, rows = np.unique(cells["neuron_id"].to_numpy(), return_inverse=True)
-    keys = cells[column_key].combine_chunks().dictionary_encode()
-    filled = keys.is_valid().to_numpy(zero_copy_only=False)
-    matrix = np.zeros((len(neuron_ids), len(keys.dictionary)))
-    matrix[rows[filled], keys.indices.drop_null().to_numpy()] = cells[value].to_numpy()[filled]
-    return neuron_ids, matrix
+def _matrix(packed: pa.Table, values: str) -> tuple[pa.Table, np.ndarray]:
+    """One row per neuron in the order of ids, and their arrays of values aligned by `trial_ids`."""
+    _, firsts, rows = np.unique(packed["neuron_id"].to_numpy(), return_index=True, return_inverse=True)
+    trial_ids, columns = np.unique(pc.list_flatten(packed["trial_ids"]).to_numpy(), return_inverse=True)
+    matrix = np.zeros((len(firsts), len(trial_ids)))
+    matrix[rows.repeat(np.diff(list_offsets(packed[values]))), columns] = pc.list_flatten(packed[values]).to_numpy()
+    return packed.drop_columns(["trial_ids", values]).take(firsts), matrix
 
 
 def _tile_products(tile: pa.Table) -> pa.Table:
-    """For one tile's pairs of neurons, the products of responses less those of category effects."""
-    neuron_ids, responses = _matrix(tile, "trial_id", "value")
-    _, effects = _matrix(tile, "category_name", "value")
-    products = responses @ responses.T - effects @ effects.T
-    first, second = np.triu_indices(len(neuron_ids), 1)
-    if tile["low_block"][0] != tile["high_block"][0]:
-        is_low = tile["block"].to_numpy() == tile["low_block"].to_numpy()
-        in_low_block = np.isin(neuron_ids, tile["neuron_id"].to_numpy()[is_low])
-        across = in_low_block[first] != in_low_block[second]
-        first, second = first[across], second[across]
+    """For one tile's pairs of neurons, the sums over its trials that a correlation needs."""
+    members, residuals = _matrix(tile, "residuals")
+    ids = members["neuron_id"].to_numpy()
+    regions = members["brain_region"].combine_chunks()
+    products = residuals @ residuals.T
+    a, b = np.nonzero(np.triu(own_pairs(tile, members["block"].to_numpy())))
     return pa.table(
-        {"neuron_a": neuron_ids[first], "neuron_b": neuron_ids[second], "product": products[first, second]}
+        {
+            "neuron_a": ids[a],
+            "neuron_b": ids[b],
+            "n_trials": np.full(len(a), residuals.shape[1]),
+            "same_region": pc.equal(regions.take(a), regions.take(b)).fill_null(False),
+            "ab": products[a, b],
+            "aa": products[a, a],
+            "bb": products[b, b],
+        }
     )
 
 
 def noise_correlations(
     neurons: DataFrame,
     trials: DataFrame,
-    tile_neurons: int = TILE_NEURONS,
-    tile_trials: int = TILE_TRIALS,
+    block_neurons: int = BLOCK_NEURONS,
+    slice_trial_ids: int = SLICE_TRIAL_IDS,
 ) -> DataFrame:
     """Per two neurons of a session, the correlation of their responses within categories.
 
-    The result has a row per pair by definition. It is computed as a matrix product in tiles of
-    bounded size, so a large session makes more tasks and never a larger one, and no row is ever
-    made per pair and trial.
+    The result has a row per pair by definition. It is computed as a matrix product in tiles that
+    are bounded in neurons and in trials, so a large session makes more tasks and never a larger
+    one, and no row is ever made per pair and trial.
     """
-    used = categorized_trials(trials)
-    counts = materialize(response_counts(neurons, used, "category_name"))
-    category = ["session_id", "category_name"]
-    totals = counts.groupBy("neuron_id", *category).agg(
-        F.expr("sum(response) AS total"), F.expr("sum(response * response) AS squares")
+    used = categorized_trials(trials).selectExpr("*", f"trial_id div {slice_trial_ids} AS trial_slice")
+    packed = materialize(
+        packed_responses(neurons, used, "trial_id", "category_name", apart=["trial_slice"])
+        .selectExpr("*", "windows.trial_id AS trial_ids", "windows.category_name AS categories")
+        .drop("windows")
     )
-    effects = lookup(totals, count_by(used, category, "n"), category)
-    cells = stack(
-        [
-            counts.selectExpr("session_id", "neuron_id", "trial_id", "double(response) AS value"),
-            effects.selectExpr(*category, "neuron_id", "total / sqrt(n) AS value"),
-        ]
+    means = (
+        packed.selectExpr("neuron_id", "response", "posexplode(categories) AS (place, category)")
+        .groupBy("neuron_id", "category")
+        .agg(F.expr("avg(response[place]) AS mean"))
+        .groupBy("neuron_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(category, mean))) AS means"))
     )
-
-    sizes = _session_sizes(neurons, used)
-    n_blocks = f"ceil(n_neurons / {tile_neurons})"
-    # Category effects all go to slice 0. Every neuron that fired has one, so every pair meets.
-    trial_slice = f"IF(trial_id IS NULL, 0, pmod(xxhash64(trial_id), ceil(n_trials / {tile_trials})))"
-    tile = ["session_id", "low_block", "high_block", "trial_slice"]
-    tiled = (
-        lookup(cells, sizes, ["session_id"])
-        .selectExpr(
-            *cells.columns,
-            f"{trial_slice} AS trial_slice",
-            f"pmod(xxhash64(neuron_id), {n_blocks}) AS block",
-            f"explode(sequence(0, {n_blocks} - 1)) AS partner",
-        )
-        .selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
+    residuals = (
+        packed.join(means, "neuron_id")
+        .selectExpr("*", "zip_with(response, categories, (n, name) -> n - means[name]) AS residuals")
+        .drop("response", "categories", "means")
     )
-    pairs = (
-        spread_out(tiled, *tile)
+    tile = [*TILE_KEY, "trial_slice"]
+    sums = "neuron_a long, neuron_b long, n_trials long, same_region boolean, ab double, aa double, bb double"
+    return (
+        spread_out(into_tiles(residuals, session_blocks(neurons, block_neurons)), *tile)
         .groupBy(*tile)
-        .applyInArrow(_tile_products, "neuron_a long, neuron_b long, product double")
+        .applyInArrow(_tile_products, sums)
         .groupBy("neuron_a", "neuron_b")
-        .agg(F.sum("product").alias("product"))
-    )
-
-    varying = (
-        effects.groupBy("neuron_id")
-        .agg(F.expr(f"sum({squared_deviations('n', 'total', 'squares')}) AS scatter"))
-        .where("scatter > 0")
-        .join(lookup(neurons, sizes, ["session_id"]), "neuron_id")
-        .select("neuron_id", F.struct("scatter", "brain_region", "n_trials"))
-    )
-    for side in "ab":
-        pairs = lookup(pairs, varying.toDF(f"neuron_{side}", side), [f"neuron_{side}"])
-    return pairs.selectExpr(
-        "neuron_a",
-        "neuron_b",
-        "a.n_trials",
-        "coalesce(a.brain_region = b.brain_region, false) AS same_region",
-        "product / sqrt(a.scatter * b.scatter) AS correlation",
+        .agg(
+            F.expr("sum(n_trials) AS n_trials"),
+            F.expr("bool_or(same_region) AS same_region"),
+            F.expr("try_divide(sum(ab), sqrt(sum(aa) * sum(bb))) AS correlation"),
+        )
+        .where("correlation IS NOT NULL")
     )
 
 
@@ -140,23 +121,23 @@ def component_loadings(
     iteration, in which no task holds more than a few numbers per neuron or trial.
     """
     timed = timed_trials(trials)
-    sizes = materialize(_session_sizes(neurons, timed).where("n_trials > 1"))
-    # A cell without a trial stands for each neuron, so that silent ones get their loading too.
-    presence = neurons.selectExpr("session_id", "neuron_id", "0L AS response")
-
-    def cells_of(sessions: DataFrame) -> DataFrame:
-        counts = response_counts(neurons, timed.join(sessions, "session_id", "left_semi"))
-        return lookup(stack([counts, presence]), sessions, ["session_id"])
-
-    def decompose(cells: pa.Table) -> pa.Table:
-        return _decompose(cells, n_components)
-
-    fits = F.expr(f"n_neurons <= {DIRECT_NEURONS} AND n_trials <= {direct_cells} / n_neurons")
-    small, large = sizes.where(fits), sizes.where(~fits)
-    by_session = spread_out(cells_of(small), "session_id").groupBy("session_id")
-    loadings = by_session.applyInArrow(decompose, _LOADINGS)
-    if not large.isEmpty():
-        loadings = loadings.unionByName(_iterate(materialize(cells_of(large)), n_components))
+    sizes = count_by(neurons, ["session_id"], "n_neurons").join(
+        count_by(timed, ["session_id"], "n_trials"), "session_id"
+    )
+    too_large = f"n_neurons > {DIRECT_NEURONS} OR n_trials > {direct_cells} / n_neurons"
+    large, n_large = materialize_counted(sizes.where(too_large))
+
+    def decompose(session: pa.Table) -> pa.Table:
+        return _decompose(session, n_components)
+
+    small = packed_responses(neurons, timed.join(large, "session_id", "left_anti"), "trial_id")
+    packed = small.selectExpr("session_id", "neuron_id", "windows.trial_id AS trial_ids", "response")
+    loadings = spread_out(packed, "session_id").groupBy("session_id").applyInArrow(decompose, _LOADINGS)
+    if n_large:
+        sized = timed.join(large.where("n_trials > 1"), "session_id")
+        cells = responses(neurons, sized, "trial_id", "n_neurons", "n_trials")
+        cells = materialize(cells.select(*large.columns, "neuron_id", "trial_id", "response"))
+        loadings = loadings.unionByName(_iterate(cells, n_components))
     return (
         loadings.where("total_variance > 0")
         .withColumn("explained_share", F.expr("variance / total_variance"))
@@ -164,20 +145,21 @@ def component_loadings(
     )
 
 
-def _decompose(cells: pa.Table, n_components: int) -> pa.Table:
-    neuron_ids, responses = _matrix(cells, "trial_id", "response")
-    n_trials = cells["n_trials"][0].as_py()
-    totals = responses.sum(axis=1)
-    scaled = n_trials * responses @ responses.T - np.outer(totals, totals)
-    covariance = scaled / (n_trials * (n_trials - 1))
+def _decompose(session: pa.Table, n_components: int) -> pa.Table:
+    members, counts = _matrix(session, "response")
+    neuron_ids, n_trials = members["neuron_id"].to_numpy(), counts.shape[1]
+    centred = counts - counts.mean(axis=1, keepdims=True)
+    covariance = centred @ centred.T / max(n_trials - 1, 1)
     variances, vectors = np.linalg.eigh(covariance)
     variances, vectors = variances[::-1][:n_components], vectors.T[::-1][:n_components]
     vectors = vectors * np.where(vectors.sum(axis=1, keepdims=True) < 0, -1, 1)
     ranks = np.repeat(np.arange(len(variances), dtype=np.int32), len(neuron_ids))
     return pa.table(
         {
-            **{name: pa.repeat(cells[name][0], len(ranks)) for name in ("session_id", "n_neurons", "n_trials")},
+            "session_id": pa.repeat(session["session_id"][0], len(ranks)),
             "component": ranks + 1,
+            "n_neurons": np.full(len(ranks), len(neuron_ids)),
+            "n_trials": np.full(len(ranks), n_trials),
             "variance": np.maximum(variances, 0)[ranks],
             "total_variance": np.full(len(ranks), np.trace(covariance)),
             "neuron_id": np.tile(neuron_ids, len(variances)),

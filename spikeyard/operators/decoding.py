@@ -4,16 +4,16 @@ The model is Poisson naive Bayes. It is trained by summing and applied by joinin
 and folds are fitted at once and no session has to fit in a task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.operators.folds import fold_of, in_training_sets
-from spikeyard.operators.keyed import count_by, lookup, stack
+from spikeyard.operators.folds import N_FOLDS, fold_of
+from spikeyard.operators.keyed import lookup
 from spikeyard.operators.ordered import rank_values
 from spikeyard.operators.responses import (
     categorized_trials,
+    packed_responses,
     recognition_trials,
-    response_counts,
     timed_trials,
 )
 from spikeyard.runtime import materialize
@@ -27,44 +27,65 @@ _LABEL_PRIOR_TRIALS = 20
 _SCORE_UNIT = 1e-9
 
 
-def _label_scores(neurons: DataFrame, trials: DataFrame) -> DataFrame:
-    """Per trial and `candidate` label seen in its session's other folds, a log probability `score`."""
-    counts = materialize(response_counts(neurons, trials, "label", "fold"))
-    labels = count_by(in_training_sets(trials), ["session_id", "fold", "label"], "n")
-    totals = (
-        in_training_sets(counts)
-        .groupBy("neuron_id", "fold", "label")
-        .agg(F.sum("response").alias("total"))
-    )
-    neuron = Window.partitionBy("neuron_id", "fold")
-    overall = (F.sum("total").over(neuron) + 0.5) / F.sum("n").over(neuron)
-    trust = f"pow(excess, 2) / (pow(excess, 2) + {_HALF_TRUST_Z_SQUARED} * n * overall)"
-    model = materialize(
-        lookup(neurons.select("neuron_id", "session_id"), labels, ["session_id"])
-        .join(totals, ["neuron_id", "fold", "label"], "left")
-        .fillna(0, ["total"])
-        .withColumn("overall", overall)
-        .selectExpr("*", "total - n * overall AS excess")
-        .selectExpr(*labels.columns, "neuron_id", "overall", f"{trust} * excess / (n + {_PRIOR_TRIALS}) AS lift")
+def _train(packed: DataFrame) -> DataFrame:
+    """Per neuron and label, arrays over the folds of what the other folds teach.
+
+    `n` counts the label's trials, `lift` is its rate less the overall rate, and `weight` is the
+    logarithm of their ratio.
+    """
+    folds = range(N_FOLDS)
+
+    def per_fold(template: str) -> list[str]:
+        return [template.format(f=fold) for fold in folds]
+
+    def as_array(template: str, name: str) -> str:
+        return f"array({', '.join(per_fold(template))}) AS {name}"
+
+    of_neuron = "OVER (PARTITION BY neuron_id)"
+    excess = "(total_{f} - n_{f} * overall_{f})"
+    noise = f"{_HALF_TRUST_Z_SQUARED} * n_{{f}} * overall_{{f}}"
+    lift = f"try_divide(pow({excess}, 3), pow({excess}, 2) + {noise}) / (n_{{f}} + {_PRIOR_TRIALS})"
+    return (
+        packed.selectExpr("*", "posexplode(labels) AS (place, label)")
+        .selectExpr("neuron_id", "label", "folds[place] AS fold", "response[place] AS response")
+        .groupBy("neuron_id", "label")
+        .agg(
+            *map(F.expr, per_fold("count_if(fold != {f}) AS n_{f}")),
+            *map(F.expr, per_fold("sum(IF(fold != {f}, response, 0)) AS total_{f}")),
+        )
+        .selectExpr(
+            "*",
+            *per_fold(f"try_divide(sum(total_{{f}}) {of_neuron} + 0.5D, sum(n_{{f}}) {of_neuron}) AS overall_{{f}}"),
+        )
+        .selectExpr("*", *per_fold(f"{lift} AS lift_{{f}}"))
+        .selectExpr(
+            "neuron_id",
+            "label AS candidate",
+            as_array("n_{f}", "n"),
+            as_array(f"bigint(lift_{{f}} / {_SCORE_UNIT})", "lift"),
+            as_array(f"bigint(log1p(lift_{{f}} / overall_{{f}}) / {_SCORE_UNIT})", "weight"),
+        )
     )
 
-    def units(log_odds: str) -> str:
-        return f"CAST(({log_odds}) / {_SCORE_UNIT} AS BIGINT)"
 
-    if_silent = model.groupBy(*labels.columns).agg(
-        F.expr(f"{units(f'ln(n + {_LABEL_PRIOR_TRIALS})')} - sum({units('lift')}) AS score")
+def _label_scores(neurons: DataFrame, trials: DataFrame) -> DataFrame:
+    """Per trial and `candidate` label of its session's other folds, a log probability `score`."""
+    packed = materialize(
+        packed_responses(neurons, trials, "trial_id", "label", "fold").selectExpr(
+            "neuron_id",
+            "response",
+            "windows.trial_id AS trial_ids",
+            "windows.label AS labels",
+            "windows.fold AS folds",
+        )
     )
-    per_spike = model.selectExpr("neuron_id", "fold", "label", f"{units('log1p(lift / overall)')} AS weight")
-    terms = [
-        lookup(trials.drop("label"), if_silent, ["session_id", "fold"]),
-        lookup(counts.drop("label"), per_spike, ["neuron_id", "fold"]).withColumn(
-            "score", F.expr("response * weight")
-        ),
-    ]
+    evidence = f"sum(response[place] * weight[fold] - lift[fold]) * {_SCORE_UNIT}"
     return (
-        stack(term.selectExpr("trial_id", "label AS candidate", "score") for term in terms)
-        .groupBy("trial_id", "candidate")
-        .agg(F.expr(f"sum(score) * {_SCORE_UNIT} AS score"))
+        packed.join(_train(packed), "neuron_id")
+        .selectExpr("*", "posexplode(folds) AS (place, fold)")
+        .where("n[fold] > 0")
+        .groupBy(F.expr("trial_ids[place] AS trial_id"), "candidate")
+        .agg(F.expr(f"ln(max(n[fold]) + {_LABEL_PRIOR_TRIALS}) + {evidence} AS score"))
     )
 
 

@@ -3,14 +3,16 @@
 Whatever concerns one neuron is computed inside its row, so its train is never shuffled.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikeyard.functions import trains
-from spikeyard.functions.numbers import is_finite
-from spikeyard.operators.keyed import count_by, lookup
+from spikeyard.functions.numbers import finite_or_null, is_finite
+from spikeyard.operators.keyed import count_by, lookup, stack
 from spikeyard.operators.ordered import preceding
-from spikeyard.operators.windows import single_spikes, slot_of, with_slots
+from spikeyard.operators.windows import per_window, spikes_between
 from spikeyard.runtime import materialize
 
 REFRACTORY_SECONDS = 0.003
@@ -23,18 +25,40 @@ QUALITY_TESTS = {
     "presence": "presence >= 0.8",
 }
 
+_IN_TIME_ORDER = "OVER (PARTITION BY neuron_id ORDER BY position)"
 _SMOOTHING_BLOCK_SECONDS = 65536
 # The reciprocal of the quantile sketch's rank error.
 _QUANTILE_ACCURACY = 1000
 
 
+def single_spikes(neurons: DataFrame, *carried: str) -> DataFrame:
+    """One row per finite spike: `session_id`, `neuron_id`, the carried columns and `spike_time`."""
+    spike_time = F.explode("spike_times").alias("spike_time")
+    spikes = neurons.select("session_id", "neuron_id", *carried, spike_time)
+    return spikes.where(is_finite("spike_time"))
+
+
+def _spikes_in_order(neurons: DataFrame) -> DataFrame:
+    """One row per finite spike with its `time`, and its `position` among the ordered `spikes`.
+
+    Generated code hands the array along by address, so looking up a neighbour costs next to
+    nothing, where a lambda function over the array would be interpreted.
+    """
+    ordered = trains.ordered_spikes("spike_times").alias("spikes")
+    return (
+        neurons.select("session_id", "neuron_id", ordered)
+        .selectExpr("*", "posexplode_outer(spikes) AS (position, time)")
+        .where("time IS NOT NULL")
+    )
+
+
 def with_intervals(neurons: DataFrame) -> DataFrame:
     """Add each neuron's ordered finite `spikes`, their `gaps`, `mean_interval` and `cv`."""
     return (
         neurons.withColumn("spikes", trains.ordered_spikes("spike_times"))
         .withColumn("gaps", trains.intervals("spikes"))
-        .withColumn("mean_interval", trains.array_mean("gaps"))
-        .withColumn("cv", trains.array_variation("gaps", "mean_interval"))
+        .withColumn("mean_interval", trains.mean_interval("spikes"))
+        .withColumn("cv", trains.variation("gaps", "mean_interval"))
     )
 
 
@@ -79,19 +103,28 @@ def unit_quality_screen(neurons: DataFrame) -> DataFrame:
 
 def spike_bursts(neurons: DataFrame, greatest_gap: float, least_size: int) -> DataFrame:
     """The runs of at least `least_size` spikes that follow each other within `greatest_gap`."""
-    bounds = trains.run_bounds("spikes", lambda earlier, later: later - earlier <= greatest_gap)
-    bursts = F.filter(trains.runs("bounds"), lambda run: run["run_size"] >= least_size)
+
+    def joined(shift: int) -> str:
+        gap = f"get(spikes, position + {shift + 1}) - get(spikes, position + {shift})"
+        return f"nvl({gap} <= {greatest_gap}D, false)"
+
+    opens = " AND ".join([f"NOT {joined(-1)}", *map(joined, range(least_size - 1))])
+    closes = " AND ".join([f"NOT {joined(0)}", *map(joined, range(1 - least_size, 0))])
+    # Only the first and last spike of each burst leave the task.
     return (
-        neurons.select("neuron_id", trains.ordered_spikes("spike_times").alias("spikes"))
-        .withColumn("bounds", bounds)
-        .select("neuron_id", "spikes", F.posexplode(bursts).alias("position", "burst"))
+        _spikes_in_order(neurons)
+        .selectExpr("neuron_id", "position", "time", f"{opens} AS opens", f"{closes} AS closes")
+        .where("opens OR closes")
         .selectExpr(
             "neuron_id",
-            "position + 1 AS burst_index",
-            "spikes[burst.run_start] AS start_time",
-            "spikes[burst.run_start + burst.run_size - 1] AS end_time",
-            "burst.run_size AS n_spikes",
+            "opens",
+            f"int(count_if(opens) {_IN_TIME_ORDER}) AS burst_index",
+            "time AS start_time",
+            f"IF(closes, time, lead(time) {_IN_TIME_ORDER}) AS end_time",
+            f"IF(closes, 1, lead(position) {_IN_TIME_ORDER} - position + 1) AS n_spikes",
         )
+        .where("opens")
+        .drop("opens")
     )
 
 
@@ -118,11 +151,12 @@ def population_rate(neurons: DataFrame, reach: int) -> DataFrame:
     """
     recorded = neurons.where("session_id IS NOT NULL")
     seconds = (
-        recorded.select("session_id", trains.ordered_spikes("spike_times").alias("spikes"))
-        .withColumn("bounds", trains.run_bounds("spikes", lambda a, b: F.floor(a) == F.floor(b)))
-        .select("session_id", "spikes", F.inline(trains.runs("bounds")))
-        .groupBy("session_id", F.expr("floor(spikes[run_start]) AS time_bin"))
-        .agg(F.sum("run_size").alias("n_spikes"), F.count("*").alias("n_active"))
+        _spikes_in_order(recorded)
+        .groupBy("session_id", F.floor("time").alias("time_bin"))
+        .agg(
+            F.expr("count(*) AS n_spikes"),
+            F.expr("count_if(NOT floor(time) <=> floor(get(spikes, position - 1))) AS n_active"),
+        )
     )
 
     def block(shift: int) -> str:
@@ -149,38 +183,34 @@ def population_rate(neurons: DataFrame, reach: int) -> DataFrame:
 def spike_events(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Every finite spike once, with the trial it fell in, if any, and its `offset` into that trial.
 
-    A trial yields to the next one that starts. Cutting it off there leaves windows that never
-    overlap, which turns this as-of join into an ordinary one.
+    A trial yields to the next one that starts. That cuts each session's whole time axis into
+    trials and pauses that never overlap, so the as-of join becomes a plain search by window.
     """
-    started = trials.where(F.isnotnull("session_id") & is_finite("start_time"))
-    # Of trials that start together all but the lowest id see that start as their successor's.
+    started = trials.where(F.isnotnull("session_id") & is_finite("start_time")).select(
+        "session_id", "trial_id", "start_time", finite_or_null("stop_time").alias("stop_time")
+    )
+    lead_ins = neurons.select("session_id", F.lit(-sys.float_info.max).alias("start_time")).distinct()
+    # Of trials that start together, all but the lowest id find that the next starts at once.
     succeeded = preceding(
-        started.select("trial_id", "session_id", "start_time", "stop_time"),
+        stack([started, lead_ins]),
         ["session_id"],
-        [F.desc("start_time"), "trial_id"],
+        [F.desc("start_time"), F.asc_nulls_last("trial_id")],
         next_start=("min", "start_time"),
     )
-    reigns = succeeded.where(is_finite("stop_time")).selectExpr(
-        "trial_id",
-        "session_id",
-        "start_time AS window_start",
-        "least(stop_time, next_start) AS window_end",
-    )
-    spikes = single_spikes(neurons, "brain_region").select("*", slot_of("spike_time"))
-    inside = F.expr(
-        "spike.session_id = reign.session_id AND spike.slot = reign.slot "
-        "AND spike_time >= window_start AND spike_time < window_end"
-    )
+    ends = "least(greatest(start_time, stop_time), next_start)"
+    trial = f"trial_id, start_time, {ends}"
+    pause = f"NULL, {ends}, nvl(next_start, double('infinity'))"
+    windows = succeeded.selectExpr("session_id", f"stack(2, {trial}, {pause}) AS (trial_id, opens, closes)")
     return (
-        spikes.alias("spike")
-        .join(with_slots(reigns).alias("reign"), inside, "left")
+        per_window(neurons, windows.where("opens < closes"), spikes=spikes_between("opens", "closes"))
+        .selectExpr("*", "explode(spikes) AS spike_time")
         .selectExpr(
-            "spike.session_id",
+            "session_id",
             "neuron_id",
             "brain_region",
             "spike_time",
             "trial_id",
-            "spike_time - window_start AS offset",
+            "IF(trial_id IS NULL, NULL, spike_time - opens) AS offset",
         )
     )
 

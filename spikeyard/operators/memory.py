@@ -3,17 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.functions.histograms import collect_histogram, histogram_sum, old_wins
-from spikeyard.operators.keyed import lookup
+from spikeyard.functions.histograms import collect_histogram, old_wins
 from spikeyard.operators.ordered import preceding
 from spikeyard.operators.resampling import permutation_p_value
-from spikeyard.operators.responses import (
-    condition_totals,
-    recognition_trials,
-    response_counts,
-    timed_trials,
-)
-from spikeyard.runtime import materialize, spread_out
+from spikeyard.operators.responses import recognition_trials, responses, timed_trials
+from spikeyard.runtime import spread_out
 
 
 def _response_histograms(neurons: DataFrame, trials: DataFrame) -> DataFrame:
@@ -21,32 +15,19 @@ def _response_histograms(neurons: DataFrame, trials: DataFrame) -> DataFrame:
 
     It has one entry per distinct response, so it is never longer than the neuron's own train.
     """
-    tests = recognition_trials(timed_trials(trials))
-    by_label = [F.expr("count_if(is_old) AS n_old"), F.expr("count_if(NOT is_old) AS n_new")]
-    sessions = tests.groupBy("session_id").agg(*by_label).where("n_old > 0 AND n_new > 0")
-    fired = (
-        response_counts(neurons, tests, "is_old")
+    return (
+        responses(neurons, recognition_trials(timed_trials(trials)), "is_old")
         .groupBy("neuron_id", F.col("response").alias("level"))
-        .agg(*by_label)
+        .agg(F.expr("count_if(is_old) AS n_old"), F.expr("count_if(NOT is_old) AS n_new"))
         .groupBy("neuron_id")
-        .agg(collect_histogram().alias("fired"))
-    )
-    silent = F.struct(
-        F.expr("0L AS level"),
-        *((F.col(n) - histogram_sum("fired", f"bar.{n}")).alias(n) for n in ("n_old", "n_new")),
-    )
-    return (
-        lookup(neurons.select("neuron_id", "session_id"), sessions, ["session_id"])
-        .join(fired, "neuron_id", "left")
-        .withColumn("fired", F.coalesce("fired", F.array()))
-        .select(
-            "neuron_id",
-            "n_old",
-            "n_new",
-            (histogram_sum("fired", "bar.level * bar.n_old") / F.col("n_old")).alias("mean_old"),
-            (histogram_sum("fired", "bar.level * bar.n_new") / F.col("n_new")).alias("mean_new"),
-            F.concat(F.array(silent), "fired").alias("histogram"),
+        .agg(
+            F.expr("sum(n_old) AS n_old"),
+            F.expr("sum(n_new) AS n_new"),
+            F.expr("try_divide(sum(level * n_old), sum(n_old)) AS mean_old"),
+            F.expr("try_divide(sum(level * n_new), sum(n_new)) AS mean_new"),
+            collect_histogram().alias("histogram"),
         )
+        .where("n_old > 0 AND n_new > 0")
     )
 
 
@@ -99,12 +80,12 @@ def subsequent_memory(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     )
     outcomes = {"remembered": "remembered", "forgotten": "NOT remembered"}
     return (
-        condition_totals(neurons, materialize(learned), "remembered")
+        responses(neurons, learned, "remembered")
         .groupBy("neuron_id")
         .agg(
-            *(F.expr(f"sum(IF({test}, n_trials, 0)) AS n_{name}") for name, test in outcomes.items()),
+            *(F.expr(f"count_if({test}) AS n_{name}") for name, test in outcomes.items()),
             *(
-                F.expr(f"max(IF({test}, total / n_trials, NULL)) AS mean_{name}")
+                F.expr(f"avg(IF({test}, response, NULL)) AS mean_{name}")
                 for name, test in outcomes.items()
             ),
         )

@@ -1,15 +1,16 @@
 """Spike counts after image onset, which the analyses of tuning and memory start from.
 
 A neuron's response to a trial of its session is its number of spikes in the second after the
-image appears. Only responses above zero are ever rows; the zeros follow from the trial counts.
+image appears.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.numbers import is_finite
-from spikeyard.operators.keyed import count_by, lookup
-from spikeyard.operators.windows import spikes_in_windows
+from spikeyard.operators.windows import count_between, unpack, with_windows
 
 RESPONSE_SECONDS = 1.0
 
@@ -30,39 +31,31 @@ def recognition_trials(trials: DataFrame) -> DataFrame:
     return tests.withColumn("is_old", F.expr("new_old_labels_recog = 'old'"))
 
 
-def around_onset(trials: DataFrame, start: float, end: float, *carried: str) -> DataFrame:
-    """Each trial's window from `start` to `end` seconds after its onset."""
-    return trials.selectExpr(
-        "trial_id",
-        "session_id",
-        "stim_on_time",
-        *carried,
-        f"stim_on_time + {start}D AS window_start",
-        f"stim_on_time + {end}D AS window_end",
-    )
+def packed_responses(
+    neurons: DataFrame, trials: DataFrame, *carried: str, apart: Sequence[str] = ()
+) -> DataFrame:
+    """Each neuron's responses to timed trials as arrays: `response`, and the trials as `windows`.
 
+    This is the compact form to store or shuffle. A window holds the carried trial columns.
+    """
+    onset = ["stim_on_time", f"stim_on_time + {RESPONSE_SECONDS}D AS response_end"]
+    windows = trials.selectExpr("session_id", *apart, *onset, *carried)
+    response = count_between("stim_on_time", "response_end").alias("response")
+    keys = ["session_id", "neuron_id", "brain_region", *apart]
+    return with_windows(neurons, windows, *apart).select(*keys, "windows", response)
 
-def response_counts(neurons: DataFrame, trials: DataFrame, *carried: str) -> DataFrame:
-    """The `response` of each neuron to each trial where it is above zero, with trial columns."""
-    spikes = spikes_in_windows(neurons, around_onset(trials, 0.0, RESPONSE_SECONDS, *carried))
-    return count_by(spikes, ["neuron_id", "trial_id", "session_id", *carried], "response")
 
+def responses(neurons: DataFrame, trials: DataFrame, *carried: str) -> DataFrame:
+    """One row per neuron and timed trial of its session, with the `response`, even if it is 0."""
+    return unpack(packed_responses(neurons, trials, *carried), "response")
 
-def condition_totals(neurons: DataFrame, trials: DataFrame, *conditions: str) -> DataFrame:
-    """Per neuron and combination of the non-null `conditions` in its session's timed trials:
 
-    `n_trials`, and the `total` and `total_squares` of its responses. Silent neurons are included.
-    """
-    fired = (
-        response_counts(neurons, trials, *conditions)
-        .groupBy("neuron_id", *conditions)
-        .agg(F.expr("sum(response) AS total"), F.expr("sum(response * response) AS total_squares"))
-    )
-    sizes = count_by(trials, ["session_id", *conditions], "n_trials")
-    return (
-        lookup(neurons.select("neuron_id", "session_id", "brain_region"), sizes, ["session_id"])
-        .join(fired, ["neuron_id", *conditions], "left")
-        .fillna(0, ["total", "total_squares"])
+def condition_totals(rows: DataFrame, *conditions: str) -> DataFrame:
+    """Per neuron and conditions in `responses`: `n_trials`, `total` and `total_squares`."""
+    return rows.groupBy("neuron_id", *conditions).agg(
+        F.expr("count(*) AS n_trials"),
+        F.expr("sum(response) AS total"),
+        F.expr("sum(response * response) AS total_squares"),
     )
 
 

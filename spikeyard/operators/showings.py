@@ -8,65 +8,63 @@ from spikeyard.functions.times import utc_date
 from spikeyard.operators.graph import PRESENTED_WITH, STIMULUS, Graph, edges_of, vertices_of
 from spikeyard.operators.keyed import count_by, lookup
 from spikeyard.operators.traversal import bipartite_rank
-from spikeyard.operators.windows import spikes_in_windows
+from spikeyard.operators.windows import count_between, per_window, spikes_between
 from spikeyard.runtime import materialize
+from spikeyard.schemas import IMAGE
 
-IMAGE = "external_image_file"
+_ON_SCREEN = ("stim_on_time", "stim_off_time")
 
 
-def showings(trials: DataFrame) -> DataFrame:
-    """The trials whose image was on screen for a known time, with that time as their window."""
+def showings(trials: DataFrame, *carried: str) -> DataFrame:
+    """The trials whose image was on screen for a known time, with the carried columns."""
     return (
         trials.where(is_finite("stim_on_time") & is_finite("stim_off_time"))
         .where("session_id IS NOT NULL AND stim_on_time < stim_off_time")
-        .selectExpr(
-            "trial_id",
-            "session_id",
-            IMAGE,
-            "category_name",
-            "stim_on_time AS window_start",
-            "stim_off_time AS window_end",
-        )
+        .select("session_id", *_ON_SCREEN, *carried)
     )
 
 
-def stimulus_spike_counts(neurons: DataFrame, trials: DataFrame) -> DataFrame:
-    """Per neuron and showing in which it fired: its spikes, their rate and the first one's delay."""
-    keys = ["neuron_id", "trial_id", "session_id", IMAGE]
+def _counted(neurons: DataFrame, shown: DataFrame) -> DataFrame:
+    return per_window(neurons, shown, n_spikes=count_between(*_ON_SCREEN))
+
+
+def _exposure(neurons: DataFrame, shown: DataFrame, *keys: str) -> DataFrame:
     return (
-        spikes_in_windows(neurons, showings(trials))
-        .groupBy(*keys)
+        _counted(neurons, shown)
+        .groupBy("neuron_id", *keys)
         .agg(
-            F.expr("count(*) AS n_spikes"),
-            F.expr("count(*) / max(window_end - window_start) AS rate_hz"),
-            F.expr("min(spike_time - window_start) AS latency"),
+            F.expr("count(*) AS n_showings"),
+            F.expr("sum(stim_off_time - stim_on_time) AS shown_seconds"),
+            F.expr("sum(n_spikes) AS n_spikes"),
         )
     )
 
 
-def _exposure(shown: DataFrame, *keys: str) -> DataFrame:
-    return shown.groupBy("session_id", *keys).agg(
-        F.expr("count(*) AS n_showings"), F.expr("sum(window_end - window_start) AS shown_seconds")
+def stimulus_spike_counts(neurons: DataFrame, trials: DataFrame) -> DataFrame:
+    """Per neuron and showing in which it fired: its spikes, their rate and the first's delay."""
+    shown = showings(trials, "trial_id", IMAGE)
+    return (
+        per_window(neurons, shown, spikes=spikes_between(*_ON_SCREEN))
+        .where("size(spikes) > 0")
+        .selectExpr(
+            "neuron_id",
+            "trial_id",
+            "session_id",
+            IMAGE,
+            "bigint(size(spikes)) AS n_spikes",
+            "size(spikes) / (stim_off_time - stim_on_time) AS rate_hz",
+            "spikes[0] - stim_on_time AS latency",
+        )
     )
 
 
-def _spikes_per_image(neurons: DataFrame, shown: DataFrame, *carried: str) -> DataFrame:
-    spikes = spikes_in_windows(neurons, shown, *carried)
-    return count_by(spikes, ["neuron_id", "session_id", *carried, IMAGE], "n_spikes")
-
-
 def stimulus_graph(neurons: DataFrame, trials: DataFrame) -> Graph:
     """A vertex per shown image, and an edge to it from every neuron recorded at a showing."""
-    shown = showings(trials).dropna(subset=[IMAGE])
-    presented = (
-        lookup(neurons.select("neuron_id", "session_id"), _exposure(shown, IMAGE), ["session_id"])
-        .join(_spikes_per_image(neurons, shown), ["neuron_id", "session_id", IMAGE], "left")
-        .fillna(0, ["n_spikes"])
-    )
-    properties = ["neuron_id", IMAGE, "n_showings", "shown_seconds", "n_spikes"]
+    shown = showings(trials, IMAGE).dropna()
+    presented = _exposure(neurons, shown, IMAGE)
     return Graph(
         vertices_of(shown.select(IMAGE).distinct(), STIMULUS, F.col(IMAGE).alias("name")),
-        edges_of(presented, PRESENTED_WITH, *properties),
+        edges_of(presented, PRESENTED_WITH, *presented.columns),
     )
 
 
@@ -77,25 +75,20 @@ def neurons_for_matches(
 
     Spikes are counted once per image, however many searches match it.
     """
-    shown = showings(trials).join(matches, IMAGE, "left_semi")
-    fired = (
-        _spikes_per_image(neurons, shown, "brain_region")
+    shown = showings(trials, IMAGE).join(matches, IMAGE, "left_semi")
+    keys = ["search_id", "neuron_id", "brain_region", "session_id"]
+    return (
+        _exposure(neurons, shown, "brain_region", "session_id", IMAGE)
         .join(matches, IMAGE)
-        .groupBy("search_id", "neuron_id", "brain_region", "session_id")
-        .agg(F.sum("n_spikes").alias("n_spikes"))
-    )
-    exposure = _exposure(showings(trials).join(matches, IMAGE), "search_id").join(
-        sessions.select("session_id", "subject_id"), "session_id", "left"
-    )
-    return lookup(fired, exposure, ["session_id", "search_id"]).selectExpr(
-        "search_id",
-        "neuron_id",
-        "brain_region",
-        "session_id",
-        "subject_id",
-        "n_showings",
-        "n_spikes",
-        "n_spikes / shown_seconds AS rate_hz",
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(n_showings) AS n_showings"),
+            F.expr("sum(n_spikes) AS n_spikes"),
+            F.expr("sum(n_spikes) / sum(shown_seconds) AS rate_hz"),
+        )
+        .where("n_spikes > 0")
+        .join(sessions, "session_id", "left")
+        .select(*keys, "subject_id", "n_showings", "n_spikes", "rate_hz")
     )
 
 
@@ -103,21 +96,23 @@ def related_stimuli_rank(
     neurons: DataFrame, trials: DataFrame, seeds: DataFrame, steps: int, damping: float
 ) -> DataFrame:
     """Score images by how closely the neurons that fired for them tie them to the seed images."""
-    fired = _spikes_per_image(neurons, showings(trials).dropna(subset=[IMAGE]))
-    links = materialize(fired.selectExpr(f"{IMAGE} AS item", "neuron_id AS via", "n_spikes AS weight"))
+    shown = showings(trials, "trial_id", IMAGE).dropna()
+    # The many joins to come are cheaper on a number, so an image goes by its first trial's id.
     images = materialize(
-        links.select("item")
-        .distinct()
-        .join(seeds.selectExpr(f"{IMAGE} AS item", "true AS is_seed"), "item", "left")
+        shown.groupBy(IMAGE)
+        .agg(F.min("trial_id").alias("item"))
+        .join(seeds.selectExpr(IMAGE, "true AS is_seed"), IMAGE, "left")
         .fillna(False)
     )
-    n_seeds = images.where("is_seed").count()
-    restart = images.where("is_seed").selectExpr("item", f"try_divide(1D, {n_seeds}) AS score")
-    if n_seeds:
-        ranked = images.join(bipartite_rank(links, restart, steps, damping), "item", "left")
-    else:
-        ranked = images.join(restart, "item")
-    return ranked.selectExpr(f"item AS {IMAGE}", "is_seed", "coalesce(score, 0D) AS score")
+    numbered = lookup(shown, images, [IMAGE]).select("session_id", *_ON_SCREEN, "item")
+    links = (
+        _counted(neurons, numbered)
+        .where("n_spikes > 0")
+        .groupBy("item", F.col("neuron_id").alias("via"))
+        .agg(F.sum("n_spikes").alias("weight"))
+    )
+    scores = bipartite_rank(links, images.where("is_seed"), steps, damping)
+    return images.join(scores, "item").drop("item")
 
 
 def stimulus_reach(neurons: DataFrame, trials: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -126,8 +121,7 @@ def stimulus_reach(neurons: DataFrame, trials: DataFrame, sessions: DataFrame) -
     The counts are exact at the price of a sketch: a neuron belongs to one session, so distinct
     neurons add up over sessions, and subjects are told apart among one row per session.
     """
-    spikes = spikes_in_windows(neurons, showings(trials).dropna(subset=["category_name"]))
-    responses = spikes.select("session_id", "category_name", "neuron_id", "trial_id").distinct()
+    responses = _counted(neurons, showings(trials, "category_name").dropna()).where("n_spikes > 0")
     per_session = (
         count_by(responses, ["session_id", "category_name", "neuron_id"], "n_responses")
         .groupBy("session_id", "category_name")

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.vectors import vector_sum
+from spikeyard.operators.firing import single_spikes
 from spikeyard.operators.keyed import count_by, lookup
 from spikeyard.operators.ordered import preceding
-from spikeyard.operators.windows import single_spikes
 from spikeyard.runtime import materialize, spread_out
 
 STRETCH_BINS = 512

@@ -1,93 +1,166 @@
 """Fine spike timing between neurons that were recorded together.
 
-Neurons are never paired up front. Spikes meet in narrow time buckets, so only those that really
-are close produce a row, and a large session spreads over as many keys as it has buckets.
+Spark deals each session's trains into tiles of bounded size. A tile merges its spikes into one
+time line and visits only those that lie close together, so spikes are never paired at large, and
+only the pairs of neurons that qualify become rows.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.functions.trains import finite_spikes
+from spikeyard.operators.blocks import TILE_KEY, into_tiles, list_offsets, own_pairs, session_blocks
+from spikeyard.operators.firing import single_spikes
 from spikeyard.operators.keyed import count_by, lookup
 from spikeyard.operators.traversal import both_directions, connected_components
-from spikeyard.operators.windows import single_spikes
-from spikeyard.runtime import materialize
+from spikeyard.runtime import materialize, spread_out
 
+# A tile keeps a counter per pair of its neurons, or a whole histogram for correlograms.
+BLOCK_NEURONS = 1024
+HISTOGRAM_BLOCK_NEURONS = 256
 
-def _nearby_spikes(neurons: DataFrame, reach: float) -> DataFrame:
-    """Spikes `_a` and `_b` of one session, among them all whose `lag` is within `reach`.
 
-    Each side has its `neuron`, the `size` of its train and the spike's `position` in it.
-    """
-    trains = neurons.where("session_id IS NOT NULL").select(
-        "session_id", "neuron_id", finite_spikes("spike_times").alias("spikes")
-    )
-    padded, width = f"{1.01 * reach}D", f"{4 * reach}D"
-
-    def side(name: str) -> DataFrame:
-        return trains.selectExpr(
-            "session_id",
-            f"neuron_id AS neuron_{name}",
-            f"CAST(size(spikes) AS BIGINT) AS size_{name}",
-            f"posexplode_outer(spikes) AS (position_{name}, time_{name})",
-        )
+class _Timeline:
+    """A tile's finite spikes in time order. Neurons are numbered in the order of their ids."""
 
-    at_home = side("a").selectExpr("*", f"floor(time_a / {width}) AS bucket")
-    touched = f"sequence(floor((time_b - {padded}) / {width}), floor((time_b + {padded}) / {width}))"
-    reaching = side("b").selectExpr("*", f"explode({touched}) AS bucket")
-    # Spark sizes exploded rows by their compressed source, and would broadcast all spikes.
-    pairs = at_home.join(reaching.hint("merge"), ["session_id", "bucket"])
-    return pairs.withColumn("lag", F.expr("time_b - time_a"))
+    def __init__(self, tile: pa.Table):
+        tile = tile.sort_by("neuron_id")
+        times = pc.list_flatten(tile["spike_times"]).to_numpy()
+        owners = np.repeat(np.arange(len(tile)), np.diff(list_offsets(tile["spike_times"])))
+        order = np.flatnonzero(np.isfinite(times))
+        order = order[times[order].argsort()]
+        self.times, self.owners = times[order], owners[order]
+        self.session_id = tile["session_id"][0]
+        self.ids = tile["neuron_id"].to_numpy()
+        self.sizes = np.bincount(self.owners, minlength=len(tile))
+        self.own_pairs = own_pairs(tile, tile["block"].to_numpy())
 
+    def close_spikes(self, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of every two spikes at most `reach` apart, the earlier first, in lots."""
+        earlier = np.arange(len(self.times))
+        for distance in range(1, len(self.times)):
+            earlier = earlier[: earlier.searchsorted(len(self.times) - distance)]
+            earlier = earlier[self.times[earlier + distance] - self.times[earlier] <= reach]
+            if not len(earlier):
+                return
+            yield earlier, earlier + distance
 
-def cross_correlograms(neurons: DataFrame, bin_seconds: float, side_bins: int) -> DataFrame:
-    """Per two neurons with near spikes, the lags counted in `side_bins` bins on either side of 0."""
-    bins = range(-side_bins, side_bins)
-    return (
-        _nearby_spikes(neurons, side_bins * bin_seconds)
-        .withColumn("bin", F.floor(F.col("lag") / bin_seconds))
-        .where(f"neuron_a < neuron_b AND bin BETWEEN {bins[0]} AND {bins[-1]}")
-        .groupBy("neuron_a", "neuron_b", "session_id")
-        .agg(
-            F.expr(f"array({', '.join(f'count_if(bin = {index})' for index in bins)}) AS counts"),
-            F.expr("count(*) AS n_lags"),
-        )
-    )
+
+def _map_tiles(
+    neurons: DataFrame, block_neurons: int, measure: Callable[[_Timeline], dict], schema: str
+) -> DataFrame:
+    def apply(tile: pa.Table) -> pa.Table:
+        return pa.table(measure(_Timeline(tile)))
+
+    trains = neurons.select("session_id", "neuron_id", "spike_times")
+    tiles = into_tiles(trains, session_blocks(neurons, block_neurons))
+    return spread_out(tiles, *TILE_KEY).groupBy(*TILE_KEY).applyInArrow(apply, schema)
+
+
+def cross_correlograms(
+    neurons: DataFrame,
+    bin_seconds: float,
+    side_bins: int,
+    block_neurons: int = HISTOGRAM_BLOCK_NEURONS,
+) -> DataFrame:
+    """Per two neurons with near spikes, their lags in `side_bins` bins on either side of 0."""
+
+    def measure(line: _Timeline) -> dict:
+        counts = np.zeros((*line.own_pairs.shape, 2 * side_bins), dtype=np.int64)
+        for earlier, later in line.close_spikes((side_bins + 0.01) * bin_seconds):
+            first, second = line.owners[earlier], line.owners[later]
+            lags = (line.times[later] - line.times[earlier]) * np.sign(second - first)
+            bins = np.floor(lags / bin_seconds).astype(np.int64) + side_bins
+            pairs = np.minimum(first, second) * len(line.ids) + np.maximum(first, second)
+            counted = (bins >= 0) & (bins < 2 * side_bins)
+            np.add.at(counts.reshape(-1), (pairs * 2 * side_bins + bins)[counted], 1)
+        a, b = np.nonzero(line.own_pairs & counts.any(axis=2))
+        return {
+            "neuron_a": line.ids[a],
+            "neuron_b": line.ids[b],
+            "session_id": pa.repeat(line.session_id, len(a)),
+            "counts": pa.ListArray.from_arrays(
+                np.arange(len(a) + 1) * 2 * side_bins, counts[a, b].ravel()
+            ),
+            "n_lags": counts[a, b].sum(axis=1),
+        }
+
+    schema = "neuron_a long, neuron_b long, session_id string, counts array<long>, n_lags long"
+    return _map_tiles(neurons, block_neurons, measure, schema)
 
 
 def duplicate_units(
-    neurons: DataFrame, tolerance: float, least_spikes: int, least_share: float
+    neurons: DataFrame,
+    tolerance: float,
+    least_spikes: int,
+    least_share: float,
+    block_neurons: int = BLOCK_NEURONS,
 ) -> DataFrame:
     """The neurons that share at least `least_share` of their spikes with another one."""
-    return (
-        _nearby_spikes(neurons, tolerance)
-        .where(f"neuron_a != neuron_b AND size_a >= {least_spikes} AND abs(lag) <= {tolerance}D")
-        .selectExpr("neuron_a AS neuron_id", "neuron_b AS other_id", "size_a AS n_spikes", "position_a")
-        .groupBy("neuron_id", "other_id", "n_spikes")
-        .agg(F.count_distinct("position_a").alias("n_matched"))
-        .withColumn("share", F.expr("n_matched / n_spikes"))
-        .where(F.col("share") >= least_share)
-    )
+
+    def measure(line: _Timeline) -> dict:
+        by_neuron = line.owners.argsort(kind="stable")
+        follows = np.flatnonzero(np.diff(line.owners[by_neuron]) == 0)
+        previous = np.full(len(line.times), -np.inf)
+        previous[by_neuron[follows + 1]] = line.times[by_neuron[follows]]
+
+        matched = np.zeros(line.own_pairs.shape, dtype=np.int64)
+        for earlier, later in line.close_spikes(tolerance):
+            for own, other in ((earlier, later), (later, earlier)):
+                # A spike counts once per neuron: with the first of that neuron's near spikes.
+                is_first = np.abs(previous[other] - line.times[own]) > tolerance
+                np.add.at(matched, (line.owners[own[is_first]], line.owners[other[is_first]]), 1)
+        shares = matched / np.maximum(line.sizes, 1)[:, None]
+        eligible = line.own_pairs & (line.sizes[:, None] >= least_spikes) & (matched > 0)
+        a, b = np.nonzero(eligible & (shares >= least_share))
+        return {
+            "neuron_id": line.ids[a],
+            "other_id": line.ids[b],
+            "n_spikes": line.sizes[a],
+            "n_matched": matched[a, b],
+            "share": shares[a, b],
+        }
+
+    schema = "neuron_id long, other_id long, n_spikes long, n_matched long, share double"
+    return _map_tiles(neurons, block_neurons, measure, schema)
 
 
 def neuron_assemblies(
-    neurons: DataFrame, tolerance: float, least_coincidences: int, times_chance: float
+    neurons: DataFrame,
+    tolerance: float,
+    least_coincidences: int,
+    times_chance: float,
+    block_neurons: int = BLOCK_NEURONS,
 ) -> DataFrame:
     """Group neurons along chains of pairs that coincide `times_chance` more often than chance."""
+
+    def measure(line: _Timeline) -> dict:
+        close = np.zeros(line.own_pairs.shape, dtype=np.int64)
+        for earlier, later in line.close_spikes(tolerance):
+            np.add.at(close, (line.owners[earlier], line.owners[later]), 1)
+        close = np.triu(close + close.T)
+        a, b = np.nonzero(line.own_pairs & (close >= max(least_coincidences, 1)))
+        return {
+            "session_id": pa.repeat(line.session_id, len(a)),
+            "src": line.ids[a],
+            "dst": line.ids[b],
+            "n_close": close[a, b],
+            "bar": times_chance * 2 * tolerance * line.sizes[a] * line.sizes[b],
+        }
+
+    schema = "session_id string, src long, dst long, n_close long, bar double"
+    pairs = _map_tiles(neurons, block_neurons, measure, schema)
     spans = (
         single_spikes(neurons)
         .groupBy("session_id")
         .agg(F.expr("max(spike_time) - min(spike_time) AS span"))
     )
-    close = _nearby_spikes(neurons, tolerance).where(
-        f"neuron_a < neuron_b AND abs(lag) <= {tolerance}D"
-    )
-    pairs = count_by(close, ["session_id", "neuron_a", "neuron_b", "size_a", "size_b"], "n_close")
-    links = materialize(
-        lookup(pairs.where(F.col("n_close") >= least_coincidences), spans, ["session_id"])
-        .where(f"n_close * span >= {times_chance * 2 * tolerance}D * size_a * size_b")
-        .selectExpr("neuron_a AS src", "neuron_b AS dst")
-    )
+    linked = lookup(pairs, spans, ["session_id"]).where("n_close * span >= bar")
+    links = materialize(linked.select("src", "dst"))
     degrees = count_by(both_directions(links).selectExpr("src AS id"), ["id"], "n_links")
     return (
         connected_components(neurons.selectExpr("neuron_id AS id"), links)

@@ -3,14 +3,17 @@
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.text import words
+from spikeyard.operators.blocks import list_offsets
 from spikeyard.operators.keyed import lookup
+from spikeyard.schemas import EMBEDDING, IMAGE
 
-IMAGE = "external_image_file"
 _HASH_BITS = 64
 
 
@@ -54,19 +57,24 @@ class Encoder(NamedTuple):
     embed: Callable[[DataFrame], DataFrame]
 
 
+@F.arrow_udf(EMBEDDING)
+def _sum_of_signs(hashes: pa.Array) -> pa.Array:
+    offsets = list_offsets(hashes)
+    n_words, values = np.diff(offsets), hashes.flatten().to_numpy()
+    ones = [np.diff(np.append(0, (values >> bit & 1).cumsum())[offsets]) for bit in range(_HASH_BITS)]
+    sums = 2 * np.column_stack(ones) - n_words[:, None]
+    vectors = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    starts = np.arange(len(hashes) + 1) * _HASH_BITS
+    return pa.ListArray.from_arrays(starts, vectors.astype(np.float32).ravel())
+
+
 def _embed_by_hashing(texts: DataFrame) -> DataFrame:
-    signs = "(total, hash) -> total + 2 * getbit(hash, bit) - 1"
-    sums = f"transform(sequence(0, {_HASH_BITS - 1}), bit -> aggregate(_hashes, 0, {signs}))"
-    return (
-        texts.withColumn("_hashes", F.transform(words("text"), lambda word: F.xxhash64(word)))
-        .withColumn("_sums", F.expr(f"IF(size(_hashes) > 0, {sums}, NULL)"))
-        .withColumn("_length", F.expr("sqrt(aggregate(_sums, 0D, (total, v) -> total + pow(v, 2)))"))
-        .selectExpr(*texts.columns, "transform(_sums, v -> float(try_divide(v, _length))) AS embedding")
-    )
+    hashes = F.transform(words("text"), lambda word: F.xxhash64(word))
+    return texts.withColumn("embedding", _sum_of_signs(hashes))
 
 
 # Needs no model: each word is the 64 signs of its hash, and a text is the sum of its words. The
-# cosine of two such vectors estimates that of their word counts. Wordless text has no embedding.
+# cosine of two such vectors estimates that of their word counts. Wordless text gives zeros.
 WORD_HASHING = Encoder("word-hashing", _embed_by_hashing)
 
 

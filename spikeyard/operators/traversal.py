@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spikeyard.operators.keyed import lookup, stack
 from spikeyard.runtime import materialize, materialize_counted
 
-_STEPS_PER_STAGE = 2
+_STEPS_PER_STAGE = 5
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -87,37 +87,33 @@ def shortest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
     return stack(levels)
 
 
-def bipartite_rank(links: DataFrame, restart: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Personalized PageRank of the items in a graph of `item`, `via` and `weight` links.
+def bipartite_rank(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Personalized PageRank, as `score`, of the items in a graph of `item`, `via` and `weight`.
 
-    `restart` gives the seed `item`s their starting `score`. A step takes the scores from the items
-    to their go-betweens and back, which equals two simultaneous updates of all vertices at half
-    the work. Items that no score reaches are absent.
+    The linked `item`s among `seeds` share the starting score; without any there are no rows. A
+    step takes the scores from the items to their go-betweens and back, which equals two
+    simultaneous updates of all vertices at half the work.
     """
-    for side in ("item", "via"):
-        totals = links.groupBy(side).agg(F.sum("weight").alias(f"{side}_total"))
-        links = lookup(links, totals, [side])
-    shares = materialize(
-        links.selectExpr(
-            "item",
-            "via",
-            f"{damping}D * weight / item_total AS from_item",
-            f"{damping}D * weight / via_total AS from_via",
-        )
-    )
-    refill = restart.selectExpr("item", f"(1 - {damping}D) * score AS score")
-
-    def spread(scores: DataFrame, source: str, target: str) -> DataFrame:
-        sent = lookup(shares, scores, [source])
-        return sent.selectExpr(target, f"score * from_{source} AS score")
+    links = materialize(links)
 
-    def total(received: DataFrame, side: str) -> DataFrame:
-        return received.groupBy(side).agg(F.sum("score").alias("score"))
+    def total(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(side).agg(F.sum("score").alias("score"), F.sum("weight").alias("degree"))
 
-    scores = restart
-    for step in range(1, steps + 1):
-        halfway = total(spread(scores, "item", "via"), "via")
-        scores = total(spread(halfway, "via", "item").unionByName(refill), "item")
-        if step % _STEPS_PER_STAGE == 0:
+    def spread(scores: DataFrame, source: str, target: str) -> DataFrame:
+        sent = lookup(links, scores.selectExpr(source, "score / degree AS share"), [source])
+        return sent.selectExpr(target, "weight", f"{damping}D * share * weight AS score")
+
+    seeded = materialize_counted(links.join(seeds, "item", "left_semi").select("item").distinct())
+    linked_seeds, n_seeds = seeded
+    start = linked_seeds.selectExpr("item", f"try_divide(1D, {n_seeds}) AS score")
+    if not n_seeds:
+        return start
+    refill = start.selectExpr("item", f"(1 - {damping}D) * score AS score")
+
+    scores = total(stack([links.selectExpr("item", "weight", "0D AS score"), start]), "item")
+    for step in range(steps):
+        if step and step % _STEPS_PER_STAGE == 0:
             scores = materialize(scores)
-    return scores
+        halfway = total(spread(scores, "item", "via"), "via")
+        scores = total(stack([spread(halfway, "via", "item"), refill]), "item")
+    return scores.drop("degree")

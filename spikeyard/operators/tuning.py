@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeyard.operators.keyed import count_by, lookup, stack
 from spikeyard.operators.responses import (
     RESPONSE_SECONDS,
-    around_onset,
     categorized_trials,
     condition_totals,
+    responses,
     squared_deviations,
     timed_trials,
 )
-from spikeyard.operators.windows import spikes_in_windows
+from spikeyard.operators.windows import count_between, per_window, spikes_between
 
 # Values closer than this differ by floating-point noise only.
 _NOISE = 1e-9
@@ -22,73 +21,76 @@ def peri_stimulus_histogram(
     neurons: DataFrame, trials: DataFrame, bin_seconds: float, bins_before: int, bins_after: int
 ) -> DataFrame:
     """The mean firing rate in bins around image onset, per region and category."""
-    timed = timed_trials(trials)
+    bins = range(-bins_before, bins_after)
     group = ["brain_region", "category_name"]
-    # The window has a bin to spare on each side, so that only the subtraction decides a bin.
-    windows = around_onset(
-        timed, -(bins_before + 1) * bin_seconds, (bins_after + 1) * bin_seconds, "category_name"
+    # The window has a little to spare on each side, so that only the subtraction decides a bin.
+    windows = _around_onset(
+        trials, (bins_before + 0.1) * bin_seconds, (bins_after + 0.1) * bin_seconds, "category_name"
     )
-    spikes = (
-        spikes_in_windows(neurons, windows, "brain_region")
-        .selectExpr(*group, f"floor((spike_time - stim_on_time) / {bin_seconds}D) AS bin")
-        .where(f"bin >= {-bins_before} AND bin < {bins_after}")
-    )
-    empty_bins = (
-        count_by(neurons, ["session_id", "brain_region"], "n_neurons")
-        .join(count_by(timed, ["session_id", "category_name"], "n_trials"), "session_id")
+    return (
+        per_window(neurons, windows, spikes=spikes_between("earliest", "latest"))
+        .selectExpr(*group, "stim_on_time", "posexplode_outer(spikes) AS (position, time)")
+        .selectExpr("*", f"floor((time - stim_on_time) / {bin_seconds}D) AS bin")
         .groupBy(*group)
-        .agg(F.expr("sum(n_neurons * n_trials) AS n_pairs"))
-        .selectExpr("*", f"explode(sequence({-bins_before}L, {bins_after - 1}L)) AS bin")
+        .agg(
+            F.expr("count_if(nvl(position, 0) = 0) AS n_pairs"),
+            F.expr(f"map({', '.join(f'{i}, count_if(bin = {i})' for i in bins)}) AS counts"),
+        )
+        .selectExpr(*group, "n_pairs", "explode(counts) AS (bin, n_spikes)")
+        .selectExpr(
+            *group,
+            f"bin * {bin_seconds}D AS bin_start",
+            "n_pairs",
+            "n_spikes",
+            f"n_spikes / ({bin_seconds}D * n_pairs) AS rate_hz",
+        )
     )
-    return (
-        stack([empty_bins, spikes])
-        .groupBy(*group, F.expr(f"bin * {bin_seconds}D AS bin_start"))
-        .agg(F.expr("max(n_pairs) AS n_pairs"), F.expr("count(*) - 1 AS n_spikes"))
-        .withColumn("rate_hz", F.expr(f"n_spikes / ({bin_seconds}D * n_pairs)"))
+
+
+def _around_onset(trials: DataFrame, before: float, after: float, *carried: str) -> DataFrame:
+    return timed_trials(trials).selectExpr(
+        "session_id",
+        "stim_on_time",
+        f"stim_on_time - {before}D AS earliest",
+        f"stim_on_time + {after}D AS latest",
+        *carried,
     )
 
 
 def responsive_neurons(neurons: DataFrame, trials: DataFrame, least_t: float) -> DataFrame:
     """Per neuron a paired t test of the second after onset against the second before."""
-    timed = timed_trials(trials)
-    sums = (
-        spikes_in_windows(neurons, around_onset(timed, -RESPONSE_SECONDS, RESPONSE_SECONDS))
-        .groupBy("neuron_id", "trial_id")
-        .agg(
-            F.expr("count_if(spike_time < stim_on_time) AS before"),
-            F.expr("count_if(spike_time >= stim_on_time) AS after"),
-        )
-        .groupBy("neuron_id")
-        .agg(
-            F.expr("sum(before) AS baseline"),
-            F.expr("sum(after) AS response"),
-            F.expr("sum((after - before) * (after - before)) AS squares"),
-        )
+    counts = per_window(
+        neurons,
+        _around_onset(trials, RESPONSE_SECONDS, RESPONSE_SECONDS),
+        baseline=count_between("earliest", "stim_on_time"),
+        response=count_between("stim_on_time", "latest"),
     )
-    sizes = count_by(timed, ["session_id"], "n_trials")
-    deviations = squared_deviations("n_trials", "(response - baseline)", "squares")
-    variance = f"try_divide({deviations}, n_trials - 1)"
+    deviations = squared_deviations("count(*)", "sum(change)", "sum(change * change)")
+    variance = f"try_divide({deviations}, count(*) - 1)"
     return (
-        lookup(neurons.select("neuron_id", "session_id"), sizes, ["session_id"])
-        .join(sums, "neuron_id", "left")
-        .fillna(0, ["baseline", "response", "squares"])
-        .selectExpr(
-            "neuron_id",
-            "n_trials",
-            "baseline / n_trials AS mean_baseline",
-            "response / n_trials AS mean_response",
-            f"try_divide(response - baseline, sqrt({variance} * n_trials)) AS t_value",
+        counts.selectExpr("*", "response - baseline AS change")
+        .groupBy("neuron_id")
+        .agg(
+            F.expr("count(*) AS n_trials"),
+            F.expr("avg(baseline) AS mean_baseline"),
+            F.expr("avg(response) AS mean_response"),
+            F.expr(f"try_divide(sum(change), sqrt({variance} * count(*))) AS t_value"),
         )
         .withColumn("responsive", F.expr(f"coalesce(abs(t_value) >= {least_t}D, false)"))
     )
 
 
+def _category_totals(neurons: DataFrame, trials: DataFrame, *keys: str) -> DataFrame:
+    rows = responses(neurons, categorized_trials(trials), "category_name")
+    return condition_totals(rows, *keys, "category_name")
+
+
 def category_selective_neurons(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Per neuron its preferred category and the F ratio of a one-way analysis of variance."""
     within = squared_deviations("n_trials", "total", "total_squares")
     between = "greatest(sum(pow(total, 2) / n_trials) - pow(sum(total), 2) / sum(n_trials), 0)"
     return (
-        condition_totals(neurons, categorized_trials(trials), "category_name")
+        _category_totals(neurons, trials)
         .groupBy("neuron_id")
         .agg(
             F.expr("sum(n_trials) AS n_trials"),
@@ -111,7 +113,7 @@ def category_similarity(neurons: DataFrame, trials: DataFrame, least_neurons: in
     Categories are paired within each neuron's own row, and summed up before they are shuffled.
     """
     profiles = (
-        condition_totals(neurons.dropna(subset=["brain_region"]), categorized_trials(trials), "category_name")
+        _category_totals(neurons.dropna(subset=["brain_region"]), trials, "brain_region")
         .groupBy("neuron_id", "brain_region")
         .agg(
             F.expr("collect_list(struct(category_name, total / n_trials AS mean)) AS means"),
@@ -143,15 +145,14 @@ def encoding_models(neurons: DataFrame, trials: DataFrame, penalty: float) -> Da
     """
     used = categorized_trials(trials).withColumn("old", F.expr("new_old_labels_recog <=> 'old'"))
     categories = (
-        condition_totals(neurons, used, "category_name", "old")
-        .repartition("neuron_id")
+        responses(neurons, used, "category_name", "old")
         .groupBy("neuron_id", "category_name")
         .agg(
-            F.expr("sum(n_trials) AS n"),
-            F.expr("sum(IF(old, n_trials, 0)) AS n_old"),
-            F.expr("sum(total) AS y"),
-            F.expr("sum(IF(old, total, 0)) AS y_old"),
-            F.expr(f"sum(n_trials) + {penalty}D AS stiffness"),
+            F.expr("count(*) AS n"),
+            F.expr("count_if(old) AS n_old"),
+            F.expr("sum(response) AS y"),
+            F.expr("sum(IF(old, response, 0)) AS y_old"),
+            F.expr(f"count(*) + {penalty}D AS stiffness"),
         )
     )
     # The reduced normal equations: [a11 a12; a12 a22] [intercept; old] = [b1; b2].

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.vectors import EMBEDDING_SIZE, is_usable
+from spikeyard.operators.blocks import pack
 from spikeyard.operators.keyed import top_k
 
 # The most vectors that are sent to every task: about 5 MB at 32 values each.
@@ -121,25 +122,8 @@ def candidates(
     return _scan(items, fetched, lambda batch, other: _match(other, batch, wanted), schema)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.sort_by("cell")
-        cells, starts = np.unique(batch["cell"].to_numpy(), return_index=True)
-        members = batch.select(["id", "vector"]).to_struct_array()
-        blocks = pa.ListArray.from_arrays([*starts, len(batch)], members)
-        yield pa.record_batch({"cell": cells, "block": blocks})
-
-
-def _blocks(vectors: DataFrame, name: str) -> DataFrame:
-    """The vectors of each cell in arrays of at most one Arrow batch; a hot cell gives many."""
-    types = dict(vectors.dtypes)
-    schema = f"cell {types['cell']}, block array<struct<id: {types['id']}, vector: {types['vector']}>>"
-    grouped = vectors.select("cell", "id", "vector").hint("rebalance", "cell")
-    return grouped.sortWithinPartitions("cell").mapInArrow(_pack, schema).toDF("cell", name)
-
-
 def candidates_in_cells(queries: DataFrame, items: DataFrame, wanted: Wanted) -> DataFrame:
-    """Like `candidates`, but a query only meets the items with the same whole-numbered `cell`."""
+    """Like `candidates`, but a query only meets the items with the same `cell`."""
 
     def match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +131,10 @@ def candidates_in_cells(queries: DataFrame, items: DataFrame, wanted: Wanted) ->
                 asking, offered = (pa.RecordBatch.from_struct_array(side.values) for side in pair)
                 yield from _match(asking, offered, wanted)
 
-    paired = _blocks(queries, "queries").join(_blocks(items, "items"), "cell")
+    def blocks(vectors: DataFrame, name: str) -> DataFrame:
+        return pack(vectors.select("cell", "id", "vector"), ["cell"], name)
+
+    paired = blocks(queries, "queries").join(blocks(items, "items"), "cell")
     return paired.mapInArrow(match_blocks, _match_schema(queries, items))
 
 

@@ -1,84 +1,85 @@
-"""Joining spikes to the time windows they fall in.
+"""Finding each neuron's spikes in the time windows of its session.
 
-A join on the session alone would pair every spike with every window. Here the time axis is cut
-into slots and the slot is part of the join key, so work grows with a session's length and not
-with its square, and a long session spreads over many tasks.
+As a range join this would shuffle a row per spike. Instead each train is joined, as one row, to
+its session's windows packed into bounded arrays, and every window is found by binary search.
+Spark has no such function for arrays, so that one step runs in NumPy. What follows is aggregated
+in the same task, so not even the pairs of a neuron and a window are shuffled.
 """
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from spikeyard.functions.numbers import is_finite
-from spikeyard.functions.trains import ordered_spikes, run_bounds, runs
+from spikeyard.operators.blocks import list_offsets, pack
+from spikeyard.operators.keyed import lookup
+from spikeyard.schemas import LONG, TRAIN
 
-SLOT_SECONDS = 16
-# Slot numbers wrap around, so a window of any length is copied to at most this many slots.
-SLOT_CYCLE = 4096
-_FARTHEST_SLOT = 2.0**60
 
+def _search(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, ...]:
+    """All spikes, sorted per train, and per window the position of its first one and their count.
 
-def _unwrapped_slot(time: str) -> str:
-    return f"floor(greatest(least({time} / {SLOT_SECONDS}, {_FARTHEST_SLOT}), -{_FARTHEST_SLOT}))"
+    A null time becomes NaN, which sorts last and so falls in no window.
+    """
+    spikes = trains.flatten().to_numpy(zero_copy_only=False, writable=True)
+    edges = np.column_stack([starts.flatten(), ends.flatten()])
+    positions = np.empty(edges.shape, dtype=np.int64)
+    spans = (pairwise(list_offsets(lists).tolist()) for lists in (trains, starts))
+    for (first, last), (low, high) in zip(*spans):
+        train = spikes[first:last]
+        train.sort()
+        positions[low:high] = first + train.searchsorted(edges[low:high])
+    return spikes, positions[:, 0], np.maximum(positions[:, 1] - positions[:, 0], 0)
 
 
-def slot_of(time: str) -> Column:
-    """The slot of a finite time, given as a SQL expression."""
-    return F.expr(f"pmod({_unwrapped_slot(time)}, {SLOT_CYCLE}) AS slot")
+@F.arrow_udf(ArrayType(LONG))
+def _count(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(list_offsets(starts), _search(trains, starts, ends)[2])
 
 
-def with_slots(windows: DataFrame) -> DataFrame:
-    """Each window from `window_start` to `window_end`, once per `slot` that it touches.
+@F.arrow_udf(ArrayType(TRAIN))
+def _select(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    spikes, firsts, counts = _search(trains, starts, ends)
+    offsets = np.concatenate([[0], np.cumsum(counts)])
+    chosen = np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], counts)
+    per_window = pa.ListArray.from_arrays(offsets, spikes[chosen])
+    return pa.ListArray.from_arrays(list_offsets(starts), per_window)
 
-    Windows that lack a session, are not finite or are empty hold no spike and are left out.
-    """
-    first, last = _unwrapped_slot("window_start"), _unwrapped_slot("window_end")
-    touched = f"sequence({first}, least({last}, {first} + {SLOT_CYCLE - 1}))"
-    return (
-        windows.where(is_finite("window_start") & is_finite("window_end"))
-        .where("session_id IS NOT NULL AND window_start < window_end")
-        .selectExpr("*", f"explode({touched}) AS slot")
-        .withColumn("slot", F.pmod("slot", F.lit(SLOT_CYCLE)))
-    )
 
+def count_between(start: str, end: str) -> Column:
+    """A measure: the number of spikes from one window column up to, not including, another."""
+    return _count("spike_times", f"windows.{start}", f"windows.{end}")
 
-def single_spikes(neurons: DataFrame, *carried: str) -> DataFrame:
-    """One row per finite spike: `session_id`, `neuron_id`, the carried columns and `spike_time`."""
-    spike_time = F.explode("spike_times").alias("spike_time")
-    spikes = neurons.select("session_id", "neuron_id", *carried, spike_time)
-    return spikes.where(is_finite("spike_time"))
 
+def spikes_between(start: str, end: str) -> Column:
+    """A measure: the ordered spikes from one window column up to, not including, another."""
+    return _select("spike_times", f"windows.{start}", f"windows.{end}")
 
-def train_segments(neurons: DataFrame, *carried: str) -> DataFrame:
-    """Each train cut into one array of `spikes` per `slot`.
 
-    Shuffling these arrays moves eight bytes per spike instead of a row per spike.
+def with_windows(neurons: DataFrame, windows: DataFrame, *apart: str) -> DataFrame:
+    """Each neuron once per array of its session's `windows`, a null session matching null.
+
+    Windows that differ in one of the columns named by `apart` never share an array.
     """
+    return lookup(neurons, pack(windows, ["session_id", *apart], "windows"), ["session_id"])
+
 
-    def same_slot(earlier: Column, later: Column) -> Column:
-        return F.floor(earlier / SLOT_SECONDS) == F.floor(later / SLOT_SECONDS)
-
-    keys = ["session_id", "neuron_id", *carried]
-    return (
-        neurons.select(*keys, ordered_spikes("spike_times").alias("train"))
-        .withColumn("bounds", run_bounds("train", same_slot))
-        .select(*keys, "train", F.inline(runs("bounds")))
-        .select(
-            *keys,
-            slot_of("train[run_start]"),
-            F.expr("slice(train, run_start + 1, run_size) AS spikes"),
-        )
+def unpack(packed: DataFrame, *measures: str) -> DataFrame:
+    """One row per element of `windows`, with its fields and its entry of each measure."""
+    others = [name for name in packed.columns if name not in ("windows", *measures)]
+    return packed.selectExpr("*", "posexplode_outer(windows) AS (_place, _window)").selectExpr(
+        *others, "_window.*", *(f"{name}[_place] AS {name}" for name in measures)
     )
 
 
-def spikes_in_windows(neurons: DataFrame, windows: DataFrame, *carried: str) -> DataFrame:
-    """One row per spike and window of its session with `window_start <= spike_time < window_end`.
+def per_window(neurons: DataFrame, windows: DataFrame, **measures: Column) -> DataFrame:
+    """One row per neuron and window of its session, even a silent one, with the given measures.
 
-    Rows have the window's columns, `neuron_id`, the neuron's carried columns and `spike_time`.
+    Rows also have `neuron_id`, `brain_region` and all columns of the window.
     """
-    return (
-        train_segments(neurons, *carried)
-        .join(with_slots(windows), ["session_id", "slot"])
-        .withColumn("spike_time", F.explode_outer("spikes"))
-        .where("spike_time >= window_start AND spike_time < window_end")
-        .drop("slot", "spikes")
-    )
+    trains = neurons.select("session_id", "neuron_id", "brain_region", "spike_times")
+    measured = with_windows(trains, windows).withColumns(measures).drop("spike_times")
+    return unpack(measured, *measures)

@@ -10,8 +10,8 @@ from spikeyard.operators.vector_search import Wanted, candidates, rank_matches,
 from spikeyard.runtime import materialize
 from spikeyard.sources.tables import read_table, read_tables
 from spikeyard.sources.warehouse import Snapshot, Warehouse
+from spikeyard.schemas import IMAGE
 
-IMAGE = "external_image_file"
 TEXT_VECTORS = "stimulus_text_vectors"
 
 _RANKED = ["query_id AS search_id", "match_rank", f"item_id AS {IMAGE}", "similarity"]

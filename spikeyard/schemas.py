@@ -13,6 +13,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# The column that names an image, in trials and in the image library.
+IMAGE = "external_image_file"
+
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()

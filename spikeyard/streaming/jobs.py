@@ -17,8 +17,8 @@ from spikeyard.sources.tables import STORED_NAMES, read_raw, read_table, read_ta
 from spikeyard.sources.warehouse import Change, Warehouse
 from spikeyard.streaming import graph_sync, summaries
 from spikeyard.streaming.sinks import run_stream
+from spikeyard.schemas import IMAGE
 
-IMAGE = "external_image_file"
 ARRIVAL_ORDER = ("first_listed_at", "asset_path")
 
 

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from spikeyard.runtime import CHECKPOINT_SETTING, build_session
+from tests.building import data_folder
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,18 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A data folder full of nulls, repeats, non-finite numbers and values on the boundaries."""
+    return data_folder(tmp_path_factory.mktemp("odd"), OddTables(seed=1).build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
