@@ -6,12 +6,35 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from spikeyard.plans import behavior, graph, ingest, ingest_steps, learning, reports, responses, search, spikes
+from spikeyard.plans import (
+    behavior,
+    graph,
+    ingest,
+    ingest_steps,
+    learning,
+    maintenance,
+    reports,
+    responses,
+    search,
+    spikes,
+)
 from spikeyard.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-AREAS = (ingest, ingest_steps, reports, graph, search, spikes, responses, behavior, learning, streaming)
+AREAS = (
+    ingest,
+    ingest_steps,
+    reports,
+    graph,
+    search,
+    spikes,
+    responses,
+    behavior,
+    learning,
+    streaming,
+    maintenance,
+)
 
 
 def jobs_in(area: ModuleType) -> dict[str, Job]:

@@ -72,6 +72,7 @@ def _label_scores(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Per trial and `candidate` label of its session's other folds, a log probability `score`."""
     packed = materialize(
         packed_responses(neurons, trials, "trial_id", "label", "fold").selectExpr(
+            "session_id",
             "neuron_id",
             "response",
             "windows.trial_id AS trial_ids",
@@ -80,8 +81,16 @@ def _label_scores(neurons: DataFrame, trials: DataFrame) -> DataFrame:
         )
     )
     evidence = f"sum(response[place] * weight[fold] - lift[fold]) * {_SCORE_UNIT}"
+    models = (
+        _train(packed)
+        .groupBy("neuron_id")
+        .agg(F.expr("collect_list(struct(candidate, n, lift, weight)) AS model"))
+    )
+    # With a session's neurons side by side, their evidence adds up before it is shuffled.
     return (
-        packed.join(_train(packed), "neuron_id")
+        packed.join(models, "neuron_id")
+        .hint("rebalance", "session_id")
+        .selectExpr("*", "inline_outer(model)")
         .selectExpr("*", "posexplode(folds) AS (place, fold)")
         .where("n[fold] > 0")
         .groupBy(F.expr("trial_ids[place] AS trial_id"), "candidate")

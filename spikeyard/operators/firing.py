@@ -131,8 +131,9 @@ def spike_bursts(neurons: DataFrame, greatest_gap: float, least_size: int) -> Da
 def spike_time_quantiles(neurons: DataFrame, percentiles: tuple[int, ...]) -> DataFrame:
     """Per region and percentile a spike time whose rank is off by at most 0.1 points."""
     shares = [percentile / 100 for percentile in percentiles]
+    # A task that meets many regions sorts all its spikes, so the trains are grouped beforehand.
     return (
-        single_spikes(neurons, "brain_region")
+        single_spikes(neurons.hint("rebalance", "brain_region"), "brain_region")
         .groupBy("brain_region")
         .agg(
             F.lit(list(percentiles)).alias("percentile"),

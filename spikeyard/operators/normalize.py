@@ -38,15 +38,13 @@ def first_electrode() -> Column:
 
 def locate(units: DataFrame, electrodes: DataFrame) -> DataFrame:
     """Add `resolved` and `brain_region` to units that have their `first_electrode`."""
-    places = electrodes.distinct().selectExpr(
-        *ELECTRODE_KEY, "true AS resolved", "location AS brain_region"
-    )
-    return lookup(units, places, ELECTRODE_KEY, "left").fillna({"resolved": False})
+    places = electrodes.selectExpr(*ELECTRODE_KEY, "true AS resolved", "location AS brain_region")
+    return lookup(units, places.distinct(), ELECTRODE_KEY, "left").fillna({"resolved": False})
 
 
 def unit_regions(units: DataFrame, electrodes: DataFrame) -> DataFrame:
     """Each unit's first electrode and that electrode's location, exactly as it was typed."""
-    return locate(units.select(*UNIT_KEY, first_electrode()).distinct(), electrodes)
+    return locate(units.select(*UNIT_KEY, first_electrode()), electrodes).distinct()
 
 
 def _measures() -> list[Column]:
@@ -117,8 +115,9 @@ def assign_neuron_ids(
 ) -> DataFrame:
     """The units of `files` with session, region and a `neuron_id` counting on from `after`."""
     keys = units.select(*UNIT_KEY, first_electrode())
-    wanted = lookup(keys, files.select("session_id", *order), ["asset_path"]).distinct()
-    return number_rows(locate(wanted, electrodes), [*order, "unit_index"], "neuron_id", after)
+    wanted = lookup(keys, files.select("session_id", *order), ["asset_path"])
+    located = locate(wanted, electrodes).distinct()
+    return number_rows(located, [*order, "unit_index"], "neuron_id", after)
 
 
 def neuron_rows(numbered: DataFrame, units: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from spikeyard.operators.ordered import preceding
 from spikeyard.runtime import spread_out
 
 BOOTSTRAP_BLOCK = 2048
+_SHUFFLE_TRIALS_PER_LEVEL = 30
 
 
 def _generator(*keys: int) -> np.random.Generator:
@@ -30,7 +31,8 @@ def permutation_p_value(seed: str, histogram: str, shuffles: int) -> Column:
 
     def estimate(key: int, levels: np.ndarray, n_old: np.ndarray, n_new: np.ndarray) -> float:
         sizes = n_old + n_new
-        drawn = _generator(key).multivariate_hypergeometric(sizes, n_old.sum(), shuffles)
+        faster = "count" if sizes.mean() < _SHUFFLE_TRIALS_PER_LEVEL else "marginals"
+        drawn = _generator(key).multivariate_hypergeometric(sizes, n_old.sum(), shuffles, faster)
         expected = (sizes @ levels) * (n_old.sum() / sizes.sum())
         # Distances from the expected total are multiples of one over the trial count.
         observed = abs(n_old @ levels - expected) - 0.5 / sizes.sum()

@@ -73,9 +73,10 @@ def neurons_for_matches(
 ) -> DataFrame:
     """Per `search_id` in `matches`, the neurons that fired while one of its images was shown.
 
-    Spikes are counted once per image, however many searches match it.
+    Spikes are counted once per image, however many searches match it. The showings are stored
+    first: if Spark sees that they are few, it sends them to the trains and shuffles none of those.
     """
-    shown = showings(trials, IMAGE).join(matches, IMAGE, "left_semi")
+    shown = materialize(showings(trials, IMAGE).join(matches, IMAGE, "left_semi"))
     keys = ["search_id", "neuron_id", "brain_region", "session_id"]
     return (
         _exposure(neurons, shown, "brain_region", "session_id", IMAGE)

@@ -23,8 +23,8 @@ from spikeyard.runtime import materialize, spread_out
 
 STRETCH_BINS = 512
 
-_POOLINGS = 3
-_STEPS_PER_POOLING = 6
+_POOLINGS = 2
+_STEPS_PER_POOLING = 8
 _STRETCHES_AT_ONCE = 1000
 _INITIAL_STAY = 0.9
 _TINY = 1e-9

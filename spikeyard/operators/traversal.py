@@ -1,13 +1,19 @@
 """Iterative graph algorithms. Each step is a join whose result is stored, so lineage stays short."""
 
-from itertools import count
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched, count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.operators.keyed import lookup, stack
 from spikeyard.runtime import materialize, materialize_counted
 
+# How many Arrow batches of edges a task contracts at once.
+BATCHES_AT_ONCE = 100
 _STEPS_PER_STAGE = 5
 
 
@@ -16,24 +22,28 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE
+) -> DataFrame:
     """Per vertex `id`, the least id in its `component` and the `component_size`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every vertex
-    merges into the one with the least hash among itself and its neighbours. The graph shrinks by a
-    constant factor on average, whatever its shape, and a hub costs one minimum, not a list.
+    In each pass every task contracts the edges it holds, a bounded number at a time, to one root
+    per connected piece. A vertex seen under several roots links those roots for the next pass.
+    Roots are chosen by a fresh hash, so the graph shrinks by a constant factor on average whatever
+    its shape, as in randomised contraction (Bögeholz, Brand and Todor, 2020).
     """
     merges = []
-    links, n_links = materialize_counted(edges.select("src", "dst").where("src != dst"))
-    while n_links:
-        nearest = F.least(_by_hash("src", len(merges)), _by_hash("dst", len(merges)))
-        merge = materialize(
-            both_directions(links)
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.min(nearest)["id"].alias("root"))
-        )
-        merges.append(merge)
-        links, n_links = materialize_counted(_contract(links, merge))
+    id_type = dict(edges.dtypes)["src"]
+    contract = partial(_contract, batches_at_once=batches_at_once)
+    for seed in count():
+        around = both_directions(edges).hint("rebalance", "src").sortWithinPartitions("src")
+        hashed = around.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_hash" for end in around.columns))
+        seen, n_seen = materialize_counted(hashed.mapInArrow(contract, f"id {id_type}, src {id_type}"))
+        if not n_seen:
+            break
+        merges.append(seen.groupBy("id").agg(F.min("src").alias("root")))
+        linked = lookup(seen, merges[-1], ["id"]).where("src != root")
+        edges = linked.selectExpr("src", "root AS dst").distinct()
 
     # Later merges are smaller, so composing them from the last to the first costs least.
     roots = None
@@ -46,18 +56,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(members, components, ["root"]).drop("root")
 
 
-def _by_hash(end: str, seed: int) -> Column:
-    return F.expr(f"named_struct('hash', xxhash64({seed}, {end}), 'id', {end})")
-
-
-def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        links = lookup(links, merge.selectExpr(f"id AS {end}", f"root AS {end}_root"), [end])
-    return (
-        links.where("src_root != dst_root")
-        .selectExpr("least(src_root, dst_root) AS src", "greatest(src_root, dst_root) AS dst")
-        .distinct()
-    )
+def _contract(batches: Iterator[pa.RecordBatch], batches_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Each vertex of a lot of edges as `id`, with the least-hashed vertex of its piece as `src`."""
+    for lot in batched(batches, batches_at_once):
+        edges = pa.concat_batches(lot)
+        ends = pa.concat_arrays([edges["src"], edges["dst"]]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        hashes = np.empty(len(ends.dictionary), dtype=np.int64)
+        hashes[codes] = np.concatenate([edges["src_hash"], edges["dst_hash"]])
+        by_hash = hashes.argsort()
+        links, roots = by_hash.argsort()[codes].reshape(2, -1), np.arange(len(hashes))
+        while (links[0] != links[1]).any():
+            np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            links = roots[links]
+        ids = ends.dictionary.take(by_hash)
+        yield pa.record_batch({"id": ids, "src": ids.take(roots)})
 
 
 def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
@@ -74,11 +89,12 @@ def shortest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
     links = materialize(both_directions(edges))
     levels = [materialize(start.selectExpr("id", "0 AS hops", "nullif(id, id) AS previous"))]
     for hops in count(1):
+        steps = links.join(levels[-1].selectExpr("id AS src"), "src", "left_semi")
         reached = (
-            links.join(levels[-1].selectExpr("id AS src"), "src", "left_semi")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.lit(hops).alias("hops"), F.min("src").alias("previous"))
-            .join(stack(levels[-2:]), "id", "left_anti")
+            stack([steps.selectExpr("dst AS id", f"{hops} AS hops", "src AS previous"), *levels[-2:]])
+            .groupBy("id")
+            .agg(F.min("hops").alias("hops"), F.min("previous").alias("previous"))
+            .where(f"hops = {hops}")
         )
         level, n_reached = materialize_counted(reached)
         if not n_reached:

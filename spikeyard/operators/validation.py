@@ -9,15 +9,8 @@ from spikeyard.operators.keyed import lookup, stack
 from spikeyard.operators.normalize import UNIT_KEY, file_headers, first_electrode, locate
 from spikeyard.sources.tables import RawTables
 
-REASONS = (
-    "no_header",
-    "no_identifier",
-    "unresolved_electrode",
-    "null_train",
-    "zero_span",
-    "bad_cluster_id",
-    "bad_category",
-)
+ROW_REASONS = ("unresolved_electrode", "null_train", "zero_span", "bad_cluster_id", "bad_category")
+REASONS = ("no_header", "no_identifier", *ROW_REASONS)
 
 
 class FaultyRecordingError(ValueError):
@@ -34,13 +27,11 @@ def inspect_files(files: DataFrame, raw: RawTables) -> DataFrame:
 
     `files` has one row per `asset_path`. The raw rows of other files are dropped first.
     """
-    paths = files.select("asset_path")
     headers = file_headers(raw.sessions).withColumn("has_header", F.lit(True))
     found = ", ".join(f"named_struct('reason', '{name}', 'n_rows', {name})" for name in REASONS)
     return (
         files.join(headers, "asset_path", "left")
-        .join(_unit_findings(paths, raw), "asset_path", "left")
-        .join(_trial_findings(paths, raw), "asset_path", "left")
+        .join(_findings(files.select("asset_path"), raw), "asset_path", "left")
         .fillna(0, ["n_units", "n_trials"])
         .selectExpr(
             "*",
@@ -52,27 +43,29 @@ def inspect_files(files: DataFrame, raw: RawTables) -> DataFrame:
     )
 
 
-def _unit_findings(paths: DataFrame, raw: RawTables) -> DataFrame:
-    flags = raw.units.select(
+def _findings(paths: DataFrame, raw: RawTables) -> DataFrame:
+    """Per path its distinct units and trials, and how many of them offend in each way."""
+    units = raw.units.select(
         *UNIT_KEY,
         first_electrode(),
         F.isnull("spike_times").alias("null_train"),
         has_zero_span("spike_times").alias("zero_span"),
         F.isnull(to_int32("origclusterid")).alias("bad_cluster_id"),
     )
-    units = locate(lookup(flags, paths, ["asset_path"]).distinct(), raw.electrodes)
-    return units.groupBy("asset_path").agg(
-        F.expr("count(*) AS n_units"),
-        F.expr("count_if(NOT resolved) AS unresolved_electrode"),
-        *(F.count_if(name).alias(name) for name in ("null_train", "zero_span", "bad_cluster_id")),
+    units = locate(lookup(units, paths, ["asset_path"]), raw.electrodes)
+    trials = raw.trials.select(
+        "asset_path", "id", F.isnull(to_int32("stimcategory")).alias("bad_category")
     )
-
-
-def _trial_findings(paths: DataFrame, raw: RawTables) -> DataFrame:
-    flags = raw.trials.select("asset_path", "id", F.isnull(to_int32("stimcategory")).alias("bad"))
-    trials = lookup(flags, paths, ["asset_path"]).distinct()
-    return trials.groupBy("asset_path").agg(
-        F.expr("count(*) AS n_trials"), F.expr("count_if(bad) AS bad_category")
+    return (
+        stack([units.drop("electrode_index", "brain_region"), lookup(trials, paths, ["asset_path"])])
+        .distinct()
+        .withColumn("unresolved_electrode", ~F.col("resolved"))
+        .groupBy("asset_path")
+        .agg(
+            F.count("unit_index").alias("n_units"),
+            F.count("bad_category").alias("n_trials"),
+            *(F.count_if(reason).alias(reason) for reason in ROW_REASONS),
+        )
     )
 
 

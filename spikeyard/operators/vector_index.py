@@ -6,6 +6,7 @@ a cell and the members of a leaf stay few.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from spikeyard.operators.keyed import lookup, stack, top_k
 from spikeyard.operators.kmeans import sample_centres
 from spikeyard.operators.vector_search import (
     Wanted,
+    best_pairs,
     candidates,
     candidates_in_cells,
     rank_matches,
@@ -89,14 +91,27 @@ def _split_cells(members: DataFrame, n_children: int) -> DataFrame:
 
 def _descend(points: DataFrame, children: DataFrame, level: int, width: int) -> DataFrame:
     """Move points from their `cell`s to the `width` nearest children, ranked by `match_rank`."""
-    vectors = points.select("id", "vector")
     if level == 1:
-        near = candidates(vectors, children.select("id", "vector"), Wanted(width), few_items=True)
-    else:
-        near = candidates_in_cells(points, children, Wanted(width))
-        vectors = points.where("match_rank = 1").select("id", "vector")
-    nearest = rank_matches(near, width).selectExpr("query_id AS id", "item_id AS cell", "match_rank")
-    return nearest.join(vectors, "id")
+        return _leave_root(points, children, width)
+    nearest = rank_matches(candidates_in_cells(points, children, Wanted(width)), width)
+    vectors = points.where("match_rank = 1").select("id", "vector")
+    return nearest.selectExpr("query_id AS id", "item_id AS cell", "match_rank").join(vectors, "id")
+
+
+def _leave_root(points: DataFrame, children: DataFrame, width: int) -> DataFrame:
+    """The first step down needs no shuffle, as the root has at most `MAX_CHILDREN` to broadcast."""
+    fetched = children.select("id", "vector").toArrow().combine_chunks().to_batches()
+    shared = points.sparkSession.sparkContext.broadcast(fetched)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for centres in shared.value:
+                for rows, cells, _ in best_pairs(batch, centres, Wanted(width)):
+                    ranks = pa.array(np.arange(1, len(rows) + 1) - rows.searchsorted(rows))
+                    yield batch.take(rows).append_column("cell", cells).append_column("match_rank", ranks)
+
+    vectors = points.select("id", "vector")
+    return vectors.mapInArrow(route, vectors.selectExpr("*", "0L AS cell", "0L AS match_rank").schema)
 
 
 def _probe(index: VectorIndex, queries: DataFrame) -> DataFrame:

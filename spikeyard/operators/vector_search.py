@@ -17,7 +17,7 @@ from spikeyard.functions.vectors import EMBEDDING_SIZE, is_usable
 from spikeyard.operators.blocks import pack
 from spikeyard.operators.keyed import top_k
 
-# The most vectors that are sent to every task: about 5 MB at 32 values each.
+# The most queries that are sent to every task: about 5 MB at 32 values each.
 BROADCAST_VECTORS = 32_768
 
 _SCORES_AT_ONCE = 1_000_000
@@ -43,9 +43,12 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _match(queries: pa.RecordBatch, items: pa.RecordBatch, wanted: Wanted) -> Iterator[pa.RecordBatch]:
-    """The wanted matches between two batches, ties going to the least item id.
+def best_pairs(
+    queries: pa.RecordBatch, items: pa.RecordBatch, wanted: Wanted
+) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """The wanted matches between two batches: query positions, item ids and similarities.
 
+    Each query's matches come together, the best first and ties by the least item id.
     The matrix product only shortlists, as its last digit depends on a row's place in the batch.
     Summing again in a fixed order gives equal vectors exactly equal similarities.
     """
@@ -65,12 +68,13 @@ def _match(queries: pa.RecordBatch, items: pa.RecordBatch, wanted: Wanted) -> It
         order = np.lexsort((-similarity, rows))
         place = np.arange(len(rows)) - np.searchsorted(rows, rows)
         kept = order[(place < (wanted.k or len(items))) & (similarity[order] >= wanted.least)]
+        yield rows[kept] + start, items["id"].take(columns[kept]), similarity[kept]
+
+
+def _match(queries: pa.RecordBatch, items: pa.RecordBatch, wanted: Wanted) -> Iterator[pa.RecordBatch]:
+    for rows, item_ids, similarity in best_pairs(queries, items, wanted):
         yield pa.record_batch(
-            {
-                "query_id": queries["id"].take(rows[kept] + start),
-                "item_id": items["id"].take(columns[kept]),
-                "similarity": similarity[kept],
-            }
+            {"query_id": queries["id"].take(rows), "item_id": item_ids, "similarity": similarity}
         )
 
 
@@ -79,47 +83,30 @@ def _match_schema(queries: DataFrame, items: DataFrame) -> str:
     return f"query_id {query_id}, item_id {item_id}, similarity double"
 
 
-def _fetch_if_small(vectors: DataFrame, limit: int) -> list[pa.RecordBatch] | None:
-    fetched = vectors.select("id", "vector").limit(limit + 1).toArrow()
-    return fetched.combine_chunks().to_batches() if len(fetched) <= limit else None
-
-
-def _scan(scanned: DataFrame, fetched: list[pa.RecordBatch], match, schema: str) -> DataFrame:
-    shared = scanned.sparkSession.sparkContext.broadcast(fetched)
-
-    def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for other in shared.value:
-                yield from match(batch, other)
-
-    return scanned.select("id", "vector").mapInArrow(match_batches, schema)
-
-
 def candidates(
-    queries: DataFrame,
-    items: DataFrame,
-    wanted: Wanted,
-    few_items: bool = False,
-    broadcast_limit: int = BROADCAST_VECTORS,
+    queries: DataFrame, items: DataFrame, wanted: Wanted, broadcast_limit: int = BROADCAST_VECTORS
 ) -> DataFrame:
     """Matches that include each query's wanted ones among all items; see `rank_matches`.
 
-    The side expected to be small, the queries unless `few_items`, is broadcast if it proves to
-    be within the limit, and the other side is scanned without a shuffle. Otherwise the queries
-    are dealt into groups, and the items are matched against each group.
+    Queries that prove to be within the limit are broadcast, and the items are scanned without a
+    shuffle. More queries than that are dealt into groups, and the items meet each group.
     """
-    fetched = _fetch_if_small(items if few_items else queries, broadcast_limit)
-    schema = _match_schema(queries, items)
-    if fetched is None:
+    fetched = queries.select("id", "vector").limit(broadcast_limit + 1).toArrow()
+    if len(fetched) > broadcast_limit:
         n_groups = queries.count() // broadcast_limit + 1
         return candidates_in_cells(
             queries.selectExpr("*", f"pmod(xxhash64(id), {n_groups}) AS cell"),
             items.selectExpr("*", f"explode(sequence(0L, {n_groups - 1})) AS cell"),
             wanted,
         )
-    if few_items:
-        return _scan(queries, fetched, lambda batch, other: _match(batch, other, wanted), schema)
-    return _scan(items, fetched, lambda batch, other: _match(other, batch, wanted), schema)
+    shared = items.sparkSession.sparkContext.broadcast(fetched.combine_chunks().to_batches())
+
+    def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for offered in batches:
+            for asking in shared.value:
+                yield from _match(asking, offered, wanted)
+
+    return items.select("id", "vector").mapInArrow(match_batches, _match_schema(queries, items))
 
 
 def candidates_in_cells(queries: DataFrame, items: DataFrame, wanted: Wanted) -> DataFrame:

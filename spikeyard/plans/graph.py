@@ -7,7 +7,7 @@ from spikeyard.operators import graph, graph_deliveries, graph_reports, normaliz
 from spikeyard.operators.keyed import flag_new, upsert
 from spikeyard.plans.loading import stored_graph
 from spikeyard.runtime import materialize
-from spikeyard.sources.tables import read_table, read_tables
+from spikeyard.sources.tables import read_table, read_tables, read_trains
 from spikeyard.sources.warehouse import Change, Warehouse
 
 
@@ -78,7 +78,7 @@ def stimulus_graph(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store a vertex per shown image and an edge to it from each neuron recorded meanwhile."""
-    vertices, edges = showings.stimulus_graph(*read_tables(spark, data_dir, "neurons", "trials"))
+    vertices, edges = showings.stimulus_graph(*read_trains(spark, data_dir, "trials"))
     written = Warehouse(spark, warehouse_dir).publish(stimulus_vertices=vertices, stimulus_edges=edges)
     return written.read("stimulus_edges").drop("src", "dst", "type")
 
@@ -122,7 +122,7 @@ def related_stimuli_rank(
 
     Each step passes the scores from images to neurons and back.
     """
-    neurons, trials, stimuli = read_tables(spark, data_dir, "neurons", "trials", "stimuli")
+    neurons, trials, stimuli = read_trains(spark, data_dir, "trials", "stimuli")
     seeds = stimuli.where(F.lower("label") == label.lower())
     return showings.related_stimuli_rank(neurons, trials, seeds, steps, damping)
 

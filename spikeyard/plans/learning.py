@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spikeyard.operators import classification, covariation, decoding, neuron_models, states, tuning
-from spikeyard.sources.tables import read_table, read_tables
+from spikeyard.sources.tables import read_table, read_trains
 from spikeyard.sources.warehouse import Warehouse
 
 
@@ -11,13 +11,13 @@ def cluster_neuron_types(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n_types: int = 4
 ) -> DataFrame:
     """Learn putative cell types from firing patterns, and write their centres and scaling."""
-    learned = neuron_models.cluster_neuron_types(read_table(spark, data_dir, "neurons"), n_types)
+    learned = neuron_models.cluster_neuron_types(*read_trains(spark, data_dir), n_types)
     return Warehouse(spark, warehouse_dir).publish(**learned._asdict()).read("neuron_types")
 
 
 def predict_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every neuron's isolation distance, measured or not, from its other measurements."""
-    return neuron_models.predict_isolation(read_table(spark, data_dir, "neurons"))
+    return neuron_models.predict_isolation(*read_trains(spark, data_dir))
 
 
 def decode_category(
@@ -25,7 +25,7 @@ def decode_category(
 ) -> DataFrame:
     """Read each trial's image category from the firing, and write each session's accuracy."""
     change = Warehouse(spark, warehouse_dir).begin()
-    decoded = decoding.decode_category(*read_tables(spark, data_dir, "neurons", "trials"))
+    decoded = decoding.decode_category(*read_trains(spark, data_dir, "trials"))
     predictions = change.replace("category_predictions", decoded)
     change.replace("category_accuracy", decoding.accuracy_by_session(predictions))
     change.commit()
@@ -37,7 +37,7 @@ def decode_old_new(
 ) -> DataFrame:
     """Read from the firing whether an image was seen before, and write each session's AUC."""
     change = Warehouse(spark, warehouse_dir).begin()
-    decoded = decoding.decode_old_new(*read_tables(spark, data_dir, "neurons", "trials"))
+    decoded = decoding.decode_old_new(*read_trains(spark, data_dir, "trials"))
     predictions = change.replace("old_new_predictions", decoded)
     change.replace("old_new_auc", decoding.auc_by_session(predictions))
     change.commit()
@@ -46,14 +46,14 @@ def decode_old_new(
 
 def neuron_encoding_models(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
     """Fit one linear model per neuron that explains its firing by category and familiarity."""
-    return tuning.encoding_models(*read_tables(spark, data_dir, "neurons", "trials"), penalty)
+    return tuning.encoding_models(*read_trains(spark, data_dir, "trials"), penalty)
 
 
 def population_components(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n_components: int = 3
 ) -> DataFrame:
     """Find how much of a session's activity its principal components explain; write loadings."""
-    neurons, trials = read_tables(spark, data_dir, "neurons", "trials")
+    neurons, trials = read_trains(spark, data_dir, "trials")
     loadings = covariation.component_loadings(neurons, trials, n_components)
     written = Warehouse(spark, warehouse_dir).publish(component_loadings=loadings)
     return written.read("component_loadings").drop("neuron_id", "loading").distinct()
@@ -63,7 +63,7 @@ def population_states(
     spark: SparkSession, data_dir: str, n_states: int = 3, bin_seconds: float = 0.5
 ) -> DataFrame:
     """Learn hidden activity states and cut each recording into episodes of one state."""
-    return states.population_states(read_table(spark, data_dir, "neurons"), n_states, bin_seconds)
+    return states.population_states(*read_trains(spark, data_dir), n_states, bin_seconds)
 
 
 def classify_stimuli(

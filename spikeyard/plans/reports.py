@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikeyard.operators import cohorts, graph, graph_reports, reports
 from spikeyard.plans.loading import stored_graph, stored_tables
 from spikeyard.sources.tables import STORED_NAMES, read_stored, read_table, read_tables
-from spikeyard.sources.warehouse import Snapshot
+from spikeyard.sources.warehouse import Snapshot, Warehouse
 
 TOP_NEURONS = 5
 PREVIEW_PATHS = 100
@@ -34,7 +34,11 @@ def standard_reports(snapshot: Snapshot) -> dict[str, DataFrame]:
 
 
 def scan_tables(spark: SparkSession, data_dir: str, sql: str = _TABLE_SIZES) -> DataFrame:
-    """Run ad hoc SQL over the four stored tables; by default count the rows of each."""
+    """Run ad hoc SQL over the stored tables; by default count the rows of each.
+
+    If the data folder is a warehouse, everything that jobs have written there can be queried too.
+    """
+    Warehouse(spark, data_dir).snapshot().register_views()
     for name, rows in read_stored(spark, data_dir)._asdict().items():
         rows.createOrReplaceTempView(name)
     return spark.sql(sql)

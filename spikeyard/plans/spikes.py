@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spikeyard.operators import firing, resampling, synchrony
-from spikeyard.sources.tables import read_table, read_tables
+from spikeyard.sources.tables import read_table, read_trains
 from spikeyard.sources.warehouse import Warehouse
 
 
@@ -11,31 +11,31 @@ def export_spike_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Write one record per spike, tagged with its trial, and summarize the records per trial."""
-    events = firing.spike_events(*read_tables(spark, data_dir, "neurons", "trials"))
+    events = firing.spike_events(*read_trains(spark, data_dir, "trials"))
     written = Warehouse(spark, warehouse_dir).publish(spike_events=events)
     return firing.summarize_events(written.read("spike_events"))
 
 
 def population_rate(spark: SparkSession, data_dir: str, reach: int = 2) -> DataFrame:
     """Turn each session's spikes into a per-second series, smoothed over `reach` either way."""
-    return firing.population_rate(read_table(spark, data_dir, "neurons"), reach)
+    return firing.population_rate(*read_trains(spark, data_dir), reach)
 
 
 def interspike_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how regularly each neuron fires, from the gaps between its spikes."""
-    return firing.interspike_intervals(read_table(spark, data_dir, "neurons"))
+    return firing.interspike_intervals(*read_trains(spark, data_dir))
 
 
 def unit_quality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every neuron for sorting quality, refractory violations and steady presence."""
-    return firing.unit_quality_screen(read_table(spark, data_dir, "neurons"))
+    return firing.unit_quality_screen(*read_trains(spark, data_dir))
 
 
 def spike_bursts(
     spark: SparkSession, data_dir: str, greatest_gap: float = 0.01, least_size: int = 3
 ) -> DataFrame:
     """Detect bursts: runs of spikes that follow each other closely."""
-    return firing.spike_bursts(read_table(spark, data_dir, "neurons"), greatest_gap, least_size)
+    return firing.spike_bursts(*read_trains(spark, data_dir), greatest_gap, least_size)
 
 
 def spike_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

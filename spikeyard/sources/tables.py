@@ -1,11 +1,16 @@
-"""Reading a data folder, which holds each table as Parquet under `<name>.parquet`."""
+"""Reading a data folder, which holds each table as Parquet under `<name>.parquet`.
+
+The folder may also be the root of a warehouse. Its committed tables then take precedence, so
+every job can read what a load has written.
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from spikeyard.schemas import SCHEMAS
+from spikeyard.sources.warehouse import Warehouse
 
 
 class StoredTables(NamedTuple):
@@ -33,6 +38,7 @@ class RawTables(NamedTuple):
 STORED_NAMES = StoredTables._fields
 # A stream works off a longer backlog in several batches, so a failure never loses more than one.
 FILES_PER_BATCH = 10_000
+_NEURONS_DEALT_TOGETHER = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,14 +46,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Tables by their declared schemas, in the order named and all of one version."""
+    committed = Warehouse(spark, data_dir).snapshot()
+    return [
+        committed.read(name)
+        if name in committed
+        else spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+        for name in names
+    ]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, by its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_tables(spark, data_dir, name)[0]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+def read_trains(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
+    """The neurons, for a job that works on every spike, followed by the other tables named.
+
+    A small file holds millions of spikes, so one that would leave cores idle is dealt out to them.
+    """
+    neurons, *rest = read_tables(spark, data_dir, "neurons", *others)
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * neurons.rdd.getNumPartitions() <= cores:
+        neurons = neurons.repartition(cores, F.expr(f"neuron_id div {_NEURONS_DEALT_TOGETHER}"))
+    return [neurons, *rest]
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> StoredTables:
@@ -57,16 +81,10 @@ def read_stored(spark: SparkSession, data_dir: str) -> StoredTables:
 
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """The headers, electrodes, units and trials of the decoded files."""
-    return RawTables(*(read_table(spark, data_dir, f"raw_{name}") for name in RawTables._fields))
+    return RawTables(*read_tables(spark, data_dir, *(f"raw_{name}" for name in RawTables._fields)))
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """The files that arrive in a table's folder, oldest first, as a stream with declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     return reader.parquet(table_path(landing_dir, name))
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimiser removes from any plan that uses it."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)

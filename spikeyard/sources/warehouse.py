@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from spikeyard.runtime import concurrently, scratch_folder
 from spikeyard.sources.files import Folder
-from spikeyard.sources.tables import empty_table
 
 _VERSION = "_version"
 
@@ -26,6 +25,11 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 class Warehouse:
     """The tables under `root`, or under a new shared scratch folder if no root is given."""
 
@@ -105,7 +109,7 @@ class Snapshot:
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         if not folders:
-            return empty_table(self.spark, self._schema(name))
+            return _no_rows(self.spark, self._schema(name))
         paths = [path if ":/" in path else f"{self.warehouse.root}/{path}" for path in folders]
         return self.spark.read.schema(self._schema(name)).parquet(*paths)
 

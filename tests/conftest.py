@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "1m",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
@@ -41,6 +42,12 @@ def empty_dir(tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """The sample and the odd data folder in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
