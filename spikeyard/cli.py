@@ -21,7 +21,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif parameter.default is parameter.empty:
             command.add_argument(flag, type=kind, required=True)
         elif kind in _OPTION_TYPES:
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=kind, default=parameter.default, help="default: %(default)s"
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -9,7 +9,7 @@ EMBEDDING_SIZE = 32
 
 
 def is_usable(embedding: str, size: int | None) -> Column:
-    """Whether an embedding has a direction: finite values, not all zero, `size` of them if given."""
+    """Whether an embedding has finite values that are not all zero, `size` of them if given."""
     tests = [f"size({embedding}) = {size}"] if size else []
     tests.append(f"forall({embedding}, v -> abs(v) < double('infinity'))")
     tests.append(f"exists({embedding}, v -> v != 0)")

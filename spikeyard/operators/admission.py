@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.operators.keyed import lookup, stack
+from spikeyard.operators.keyed import count_by, lookup, stack
 from spikeyard.operators.normalize import PATH_ORDER
 
 ALREADY_LOADED = "already_loaded"
@@ -107,20 +107,20 @@ def redelivery_diff(
     for each of a session's files.
     """
     stored = stored_units(neurons, files)
-    stored_sessions = sessions.selectExpr(
-        "session_id", "subject_id AS stored_subject", "session_date AS stored_date", "nwb_asset_path"
-    ).join(stored.groupBy("session_id").agg(F.expr("count(*) AS n_kept")), "session_id", "left")
+    n_kept = count_by(stored, ["session_id"], "n_kept")
+    stored_sessions = sessions.withColumnsRenamed(
+        {"subject_id": "stored_subject", "session_date": "stored_date"}
+    ).join(n_kept, "session_id", "left")
 
     delivered = lookup(located_units, files.select("asset_path", "session_id"), ["asset_path"])
+    moved = "neuron_id IS NOT NULL AND NOT brain_region <=> stored_region"
     changes = (
         lookup(delivered, stored, ["session_id", "unit_index"], "left")
         .groupBy("asset_path")
         .agg(
             F.expr("count(neuron_id) AS n_matched"),
             F.expr("count_if(neuron_id IS NULL) AS units_added"),
-            F.expr("count_if(neuron_id IS NOT NULL AND NOT brain_region <=> stored_region)").alias(
-                "regions_changed"
-            ),
+            F.expr(f"count_if({moved}) AS regions_changed"),
         )
     )
     compared = lookup(files.join(changes, "asset_path", "left"), stored_sessions, ["session_id"])

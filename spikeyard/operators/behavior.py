@@ -8,7 +8,6 @@ from spikeyard.functions.numbers import is_finite, normal_quantile
 from spikeyard.operators.keyed import count_by, lookup, stack
 from spikeyard.operators.ordered import percentile, preceding, rank_values
 from spikeyard.operators.responses import recognition_trials
-from spikeyard.runtime import materialize
 from spikeyard.schemas import IMAGE
 
 # The buttons run from 1, surely new, to 6, surely old. From 4 on they say "seen before".
@@ -82,7 +81,7 @@ def confidence_roc(trials: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def reaction_times(trials: DataFrame) -> DataFrame:
-    """The mean, exact median and 90th percentile of answer delays by category and kind of answer."""
+    """The mean, exact median and 90th percentile of delays, by category and kind of answer."""
     group = ["category_name", "correct", "confidence"]
     timed = answers(trials).selectExpr(
         "category_name",
@@ -127,10 +126,12 @@ def stimulus_memorability(trials: DataFrame, stimuli: DataFrame) -> DataFrame:
 
 
 def trial_audit(trials: DataFrame, stimuli: DataFrame) -> DataFrame:
-    """One row per trial and issue: impossible timing, overlap, a wrong label or an unknown image."""
+    """One row per trial and issue: impossible timing, overlap, wrong label or unknown image."""
     times = ("start_time", "stim_on_time", "stim_off_time", "stop_time")
     checked = trials.withColumn("timed", F.forall(F.array(*times), is_finite).eqNullSafe(True))
-    in_order = "start_time <= stim_on_time AND stim_on_time < stim_off_time AND stim_off_time <= stop_time"
+    in_order = (
+        "start_time <= stim_on_time AND stim_on_time < stim_off_time AND stim_off_time <= stop_time"
+    )
     by_themselves = _issues(
         checked.join(stimuli.selectExpr(IMAGE, "true AS in_library"), IMAGE, "left"),
         missing_time="NOT timed",

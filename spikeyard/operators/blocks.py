@@ -50,8 +50,8 @@ def session_blocks(neurons: DataFrame, block_neurons: int) -> DataFrame:
     These are few, and storing them lets Spark see that and spare the trains a shuffle.
     """
     needed = f"greatest(count(*) / {block_neurons}, sum(n_spikes) / {BLOCK_SPIKES})"
-    sizes = neurons.groupBy("session_id").agg(F.expr(f"least(ceil({needed}), count(*)) AS n_blocks"))
-    return materialize(sizes.where("n_blocks > 1"))
+    n_blocks = F.expr(f"least(ceil({needed}), count(*)) AS n_blocks")
+    return materialize(neurons.groupBy("session_id").agg(n_blocks).where("n_blocks > 1"))
 
 
 def into_tiles(rows: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -75,8 +75,9 @@ def into_tiles(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def own_pairs(tile: pa.Table, blocks: np.ndarray) -> np.ndarray:
-    """Which ordered pairs of neurons, given their blocks, this tile and no other must report."""
+def own_pairs(tile: pa.Table) -> np.ndarray:
+    """Which ordered pairs of a tile's rows, one per neuron, it and no other tile must report."""
     if tile["low_block"][0] == tile["high_block"][0]:
-        return ~np.eye(len(blocks), dtype=bool)
+        return ~np.eye(len(tile), dtype=bool)
+    blocks = tile["block"].to_numpy()
     return blocks[:, None] != blocks

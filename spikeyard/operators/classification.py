@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.functions.vectors import EMBEDDING_SIZE, is_usable, vector_sum
+from spikeyard.functions.vectors import EMBEDDING_SIZE, vector_sum
 from spikeyard.operators.folds import N_FOLDS, fold_of, in_training_sets
-from spikeyard.operators.vector_search import Wanted, candidates_in_cells, rank_matches, usable_vectors
+from spikeyard.operators.vector_search import (
+    Wanted,
+    candidates_in_cells,
+    rank_matches,
+    usable_vectors,
+)
 from spikeyard.schemas import IMAGE
 
 
-
 def classify_stimuli(stimuli: DataFrame) -> DataFrame:
     """Give each image the category whose mean direction is nearest to its embedding.
 
@@ -21,19 +25,15 @@ def classify_stimuli(stimuli: DataFrame) -> DataFrame:
     model = ["fold", "category_name"]
     sums = (
         images.dropna(subset=["category_name"])
-        .selectExpr("*", "1 / sqrt(aggregate(vector, 0D, (total, v) -> total + pow(v, 2))) AS scale")
+        .selectExpr("*", "sqrt(aggregate(vector, 0D, (total, v) -> total + pow(v, 2))) AS norm")
         .groupBy(*model)
-        .agg(vector_sum("vector", EMBEDDING_SIZE, "scale").alias("vector"))
-    )
-    # Opposite embeddings can cancel out. Any direction then serves as well as another.
-    direction = F.when(is_usable("vector", None), F.col("vector")).otherwise(
-        F.array_repeat(F.lit(1.0), EMBEDDING_SIZE)
+        .agg(vector_sum("vector", EMBEDDING_SIZE, "1 / norm").alias("vector"))
     )
     means = (
         in_training_sets(sums, N_FOLDS + 1)
         .groupBy(*model)
         .agg(vector_sum("vector", EMBEDDING_SIZE).alias("vector"))
-        .select(F.expr("fold AS cell"), F.expr("category_name AS id"), direction.alias("vector"))
+        .toDF("cell", "id", "vector")
     )
     nearest = candidates_in_cells(images.withColumnRenamed("fold", "cell"), means, Wanted(1))
     predictions = rank_matches(nearest, 1).selectExpr("query_id AS id", "item_id")

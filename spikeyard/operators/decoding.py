@@ -12,8 +12,8 @@ from spikeyard.operators.keyed import lookup
 from spikeyard.operators.ordered import rank_values
 from spikeyard.operators.responses import (
     categorized_trials,
-    packed_responses,
     recognition_trials,
+    response_arrays,
     timed_trials,
 )
 from spikeyard.runtime import materialize
@@ -25,76 +25,58 @@ _HALF_TRUST_Z_SQUARED = 4
 _LABEL_PRIOR_TRIALS = 20
 # Log odds are summed as whole numbers of this unit, so the order of summing cannot matter.
 _SCORE_UNIT = 1e-9
+_OF_NEURON = "OVER (PARTITION BY neuron_id)"
 
 
-def _train(packed: DataFrame) -> DataFrame:
-    """Per neuron and label, arrays over the folds of what the other folds teach.
+def _train(arrays: DataFrame) -> DataFrame:
+    """Per neuron its `model`: for each `candidate` label and fold, what the other folds teach.
 
-    `n` counts the label's trials, `lift` is its rate less the overall rate, and `weight` is the
-    logarithm of their ratio.
+    A lesson has `n`, the label's trials; `lift`, its rate less the neuron's overall rate; and
+    `weight`, the logarithm of the ratio of these two rates.
     """
-    folds = range(N_FOLDS)
-
-    def per_fold(template: str) -> list[str]:
-        return [template.format(f=fold) for fold in folds]
-
-    def as_array(template: str, name: str) -> str:
-        return f"array({', '.join(per_fold(template))}) AS {name}"
-
-    of_neuron = "OVER (PARTITION BY neuron_id)"
-    excess = "(total_{f} - n_{f} * overall_{f})"
-    noise = f"{_HALF_TRUST_Z_SQUARED} * n_{{f}} * overall_{{f}}"
-    lift = f"try_divide(pow({excess}, 3), pow({excess}, 2) + {noise}) / (n_{{f}} + {_PRIOR_TRIALS})"
-    return (
-        packed.selectExpr("*", "posexplode(labels) AS (place, label)")
-        .selectExpr("neuron_id", "label", "folds[place] AS fold", "response[place] AS response")
-        .groupBy("neuron_id", "label")
-        .agg(
-            *map(F.expr, per_fold("count_if(fold != {f}) AS n_{f}")),
-            *map(F.expr, per_fold("sum(IF(fold != {f}, response, 0)) AS total_{f}")),
-        )
-        .selectExpr(
-            "*",
-            *per_fold(f"try_divide(sum(total_{{f}}) {of_neuron} + 0.5D, sum(n_{{f}}) {of_neuron}) AS overall_{{f}}"),
+    sums, overall_rates, lifts, lessons = [], [], [], []
+    for fold in range(N_FOLDS):
+        n, total, overall, lift = (f"{name}_{fold}" for name in ("n", "total", "overall", "lift"))
+        excess = f"({total} - {n} * {overall})"
+        noise = f"{_HALF_TRUST_Z_SQUARED} * {n} * {overall}"
+        trust = f"try_divide(pow({excess}, 2), pow({excess}, 2) + {noise})"
+        sums.append(f"count_if(fold[place] != {fold}) AS {n}")
+        sums.append(f"sum(IF(fold[place] != {fold}, response[place], 0)) AS {total}")
+        overall_rates.append(
+            f"try_divide(sum({total}) {_OF_NEURON} + 0.5D, sum({n}) {_OF_NEURON}) AS {overall}"
         )
-        .selectExpr("*", *per_fold(f"{lift} AS lift_{{f}}"))
-        .selectExpr(
-            "neuron_id",
-            "label AS candidate",
-            as_array("n_{f}", "n"),
-            as_array(f"bigint(lift_{{f}} / {_SCORE_UNIT})", "lift"),
-            as_array(f"bigint(log1p(lift_{{f}} / overall_{{f}}) / {_SCORE_UNIT})", "weight"),
+        lifts.append(f"{trust} * {excess} / ({n} + {_PRIOR_TRIALS}) AS {lift}")
+        lessons.append(
+            f"struct({n} AS n, bigint({lift} / {_SCORE_UNIT}) AS lift, "
+            f"bigint(log1p({lift} / {overall}) / {_SCORE_UNIT}) AS weight)"
         )
+    return (
+        arrays.selectExpr("*", "posexplode(label) AS (place, candidate)")
+        .groupBy("neuron_id", "candidate")
+        .agg(*map(F.expr, sums))
+        .selectExpr("*", *overall_rates)
+        .selectExpr("*", *lifts)
+        .selectExpr("neuron_id", "candidate", f"array({', '.join(lessons)}) AS lessons")
+        .groupBy("neuron_id")
+        .agg(F.expr("collect_list(struct(candidate, lessons)) AS model"))
     )
 
 
 def _label_scores(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Per trial and `candidate` label of its session's other folds, a log probability `score`."""
-    packed = materialize(
-        packed_responses(neurons, trials, "trial_id", "label", "fold").selectExpr(
-            "session_id",
-            "neuron_id",
-            "response",
-            "windows.trial_id AS trial_ids",
-            "windows.label AS labels",
-            "windows.fold AS folds",
-        )
-    )
-    evidence = f"sum(response[place] * weight[fold] - lift[fold]) * {_SCORE_UNIT}"
-    models = (
-        _train(packed)
-        .groupBy("neuron_id")
-        .agg(F.expr("collect_list(struct(candidate, n, lift, weight)) AS model"))
-    )
+    arrays = materialize(response_arrays(neurons, trials, "trial_id", "label", "fold"))
+    prior = f"ln(max(lesson.n) + {_LABEL_PRIOR_TRIALS})"
+    evidence = f"sum(response[place] * lesson.weight - lesson.lift) * {_SCORE_UNIT}"
     # With a session's neurons side by side, their evidence adds up before it is shuffled.
     return (
-        packed.join(models, "neuron_id")
+        arrays.join(_train(arrays), "neuron_id")
         .hint("rebalance", "session_id")
         .selectExpr("*", "inline_outer(model)")
-        .selectExpr("*", "posexplode(folds) AS (place, fold)")
-        .where("n[fold] > 0")
-        .groupBy(F.expr("trial_ids[place] AS trial_id"), "candidate")
-        .agg(F.expr(f"ln(max(n[fold]) + {_LABEL_PRIOR_TRIALS}) + {evidence} AS score"))
+        .selectExpr("*", "posexplode(trial_id) AS (place, trial)")
+        .selectExpr("*", "lessons[fold[place]] AS lesson")
+        .where("lesson.n > 0")
+        .groupBy(F.col("trial").alias("trial_id"), "candidate")
+        .agg(F.expr(f"{prior} + {evidence} AS score"))
     )
 
 
@@ -128,8 +110,9 @@ def decode_old_new(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     used = _labelled(recognition_trials(timed_trials(trials)), neurons, "is_old")
     odds = F.expr("max(IF(candidate, score, NULL)) - max(IF(candidate, NULL, score)) AS log_odds")
     predictions = _label_scores(neurons, used).groupBy("trial_id").agg(odds)
+    p_old = "1 / (1 + exp(-nvl(log_odds, 0))) AS p_old"
     return used.join(predictions, "trial_id", "left").selectExpr(
-        "trial_id", "session_id", "fold", "label AS is_old", "1 / (1 + exp(-nvl(log_odds, 0))) AS p_old"
+        "trial_id", "session_id", "fold", "label AS is_old", p_old
     )
 
 

@@ -97,7 +97,9 @@ def unit_quality_screen(neurons: DataFrame) -> DataFrame:
         lookup(measured, count_by(active, ["session_id"], "n_blocks"), ["session_id"], "left")
         .withColumn("presence", F.expr("size(blocks) / n_blocks"))
         .withColumn("failed", F.expr(f"array_compact(array({failures}))"))
-        .selectExpr("neuron_id", "violation_share", "presence", "failed", "size(failed) = 0 AS usable")
+        .selectExpr(
+            "neuron_id", "violation_share", "presence", "failed", "size(failed) = 0 AS usable"
+        )
     )
 
 
@@ -190,7 +192,8 @@ def spike_events(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     started = trials.where(F.isnotnull("session_id") & is_finite("start_time")).select(
         "session_id", "trial_id", "start_time", finite_or_null("stop_time").alias("stop_time")
     )
-    lead_ins = neurons.select("session_id", F.lit(-sys.float_info.max).alias("start_time")).distinct()
+    earliest = F.lit(-sys.float_info.max).alias("start_time")
+    lead_ins = neurons.select("session_id", earliest).distinct()
     # Of trials that start together, all but the lowest id find that the next starts at once.
     succeeded = preceding(
         stack([started, lead_ins]),
@@ -201,9 +204,11 @@ def spike_events(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     ends = "least(greatest(start_time, stop_time), next_start)"
     trial = f"trial_id, start_time, {ends}"
     pause = f"NULL, {ends}, nvl(next_start, double('infinity'))"
-    windows = succeeded.selectExpr("session_id", f"stack(2, {trial}, {pause}) AS (trial_id, opens, closes)")
+    windows = succeeded.selectExpr(
+        "session_id", f"stack(2, {trial}, {pause}) AS (trial_id, opens, closes)"
+    ).where("opens < closes")
     return (
-        per_window(neurons, windows.where("opens < closes"), spikes=spikes_between("opens", "closes"))
+        per_window(neurons, windows, spikes=spikes_between("opens", "closes"))
         .selectExpr("*", "explode(spikes) AS spike_time")
         .selectExpr(
             "session_id",

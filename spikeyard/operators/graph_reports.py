@@ -1,5 +1,7 @@
 """Standard reports on the experiment graph."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,22 +37,25 @@ def brain_regions(edges: DataFrame) -> DataFrame:
     )
 
 
-def graph_paths(graph: Graph) -> DataFrame:
-    """Every session -> neuron -> region path of a graph, with the properties along it."""
-    sessions = graph.labelled(SESSION).selectExpr("id AS session", "session_id", "date")
-    neurons = graph.labelled(NEURON).selectExpr(
-        "id AS neuron", "db_id", "unit_index", "brain_region"
+class Paths(NamedTuple):
+    """The two halves of the session -> neuron -> region paths, which meet on `session_id`."""
+
+    sessions: DataFrame
+    located_neurons: DataFrame
+
+
+def graph_paths(graph: Graph) -> Paths:
+    """The paths of a stored graph, with the properties along them."""
+    members = graph.typed(HAS_NEURON).select(
+        vertex_key("src", SESSION).alias("session_id"), F.col("dst").alias("id")
     )
     places = graph.typed(LOCATED_IN).select(
-        F.col("src").alias("neuron"), vertex_key("dst", BRAIN_REGION).alias("region_name")
+        F.col("src").alias("id"), vertex_key("dst", BRAIN_REGION).alias("region_name")
     )
-    return (
-        graph.typed(HAS_NEURON)
-        .selectExpr("src AS session", "dst AS neuron")
-        .join(neurons, "neuron")
-        .join(places, "neuron")
-        .join(sessions, "session")
-        .select(*_PATH_COLUMNS)
+    neurons = graph.labelled(NEURON).select("id", "db_id", "unit_index", "brain_region")
+    return Paths(
+        graph.labelled(SESSION).select("session_id", "date"),
+        members.join(neurons, "id").join(places, "id"),
     )
 
 
@@ -62,13 +67,13 @@ def graph_owners(graph: Graph) -> DataFrame:
     )
 
 
-def table_paths(sessions: DataFrame, neurons: DataFrame) -> DataFrame:
-    """The `graph_paths` of the tables' graph in one join, as a neuron's row holds both its edges."""
-    return (
-        neurons.where("brain_region IS NOT NULL")
-        .selectExpr("*", "neuron_id AS db_id", "brain_region AS region_name")
-        .join(sessions.select("session_id", utc_text("session_date").alias("date")), "session_id")
-        .select(*_PATH_COLUMNS)
+def table_paths(sessions: DataFrame, neurons: DataFrame) -> Paths:
+    """The `graph_paths` of the tables' graph. A neuron's row holds both its edges: no join."""
+    return Paths(
+        sessions.select("session_id", utc_text("session_date").alias("date")),
+        neurons.where("brain_region IS NOT NULL").selectExpr(
+            "*", "neuron_id AS db_id", "brain_region AS region_name"
+        ),
     )
 
 
@@ -77,27 +82,30 @@ def table_owners(subjects: DataFrame, sessions: DataFrame) -> DataFrame:
     return sessions.join(subjects, "subject_id", "left_semi").select("subject_id", "session_id")
 
 
-def experiment_flow(paths: DataFrame, owners: DataFrame, limit: int | None) -> DataFrame:
+def experiment_flow(paths: Paths, owners: DataFrame, limit: int | None) -> DataFrame:
     """Subject -> session -> neuron -> region paths: the first `limit` by their keys, or all."""
-    flow = paths.join(owners, "session_id").select("subject_id", *_PATH_COLUMNS)
+    owned = paths.sessions.join(owners, "session_id")
+    flow = paths.located_neurons.join(owned, "session_id").select("subject_id", *_PATH_COLUMNS)
     return flow if limit is None else flow.orderBy("subject_id", "session_id", "db_id").limit(limit)
 
 
-def neuron_clusters(paths: DataFrame, limit: int | None) -> DataFrame:
-    """Session -> neuron -> region paths: the first `limit` by their keys, or all."""
-    return paths if limit is None else paths.orderBy("session_id", "db_id").limit(limit)
+def neuron_clusters(paths: Paths, limit: int) -> DataFrame:
+    """The first `limit` session -> neuron -> region paths by their keys."""
+    joined = paths.located_neurons.join(paths.sessions, "session_id")
+    return joined.select(*_PATH_COLUMNS).orderBy("session_id", "db_id").limit(limit)
 
 
-def multi_region_sessions(paths: DataFrame) -> DataFrame:
+def multi_region_sessions(paths: Paths) -> DataFrame:
     """The sessions with neurons in several regions, those with the most neurons first."""
     return (
-        count_by(paths, ["session_id", "region_name"], "n_neurons")
+        count_by(paths.located_neurons, ["session_id", "region_name"], "n_neurons")
         .groupBy("session_id")
         .agg(
             F.sort_array(F.collect_list("region_name")).alias("regions"),
             F.sum("n_neurons").alias("unit_count"),
         )
         .where("size(regions) > 1")
+        .join(paths.sessions, "session_id", "left_semi")
         .orderBy(F.desc("unit_count"), "session_id")
     )
 

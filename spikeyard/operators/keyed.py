@@ -30,7 +30,9 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 def flag_new(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The stored and the added rows together, told apart by `is_new`."""
-    return stack([stored.selectExpr("*", "false AS is_new"), added.selectExpr("*", "true AS is_new")])
+    return stack(
+        [stored.selectExpr("*", "false AS is_new"), added.selectExpr("*", "true AS is_new")]
+    )
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -41,8 +41,8 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
         " + ".join(f"pow({name} - {number_sql(value)}, 2)" for name, value in zip(features, centre))
         for centre in centres
     ]
-    options = ", ".join(f"named_struct('distance', {d}, 'place', {i})" for i, d in enumerate(distances))
-    return F.expr(f"array_min(array({options})).place")
+    options = [f"struct({text} AS distance, {i} AS place)" for i, text in enumerate(distances)]
+    return F.expr(f"array_min(array({', '.join(options)})).place")
 
 
 def fit_centres(points: DataFrame, key: str, features: Sequence[str], k: int) -> np.ndarray:
@@ -61,7 +61,8 @@ def fit_centres(points: DataFrame, key: str, features: Sequence[str], k: int) ->
     )
     for _ in range(_MAX_PASSES):
         before = centres.copy()
-        for place, *mean in points.groupBy(nearest_centre(features, centres)).avg(*features).collect():
+        means = points.groupBy(nearest_centre(features, centres)).avg(*features)
+        for place, *mean in means.collect():
             centres[place] = mean
         if np.abs(centres - before).max() < _SETTLED_SHIFT:
             break

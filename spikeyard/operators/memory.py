@@ -64,9 +64,8 @@ def subsequent_memory(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     candidates = (
         timed_trials(trials)
         .where("stim_phase IN ('learn', 'recognition') AND external_image_file IS NOT NULL")
-        .selectExpr(
-            *showing, "trial_id", "stim_on_time", "response_value", "stim_phase != 'learn' AS is_test"
-        )
+        .withColumn("is_test", F.expr("stim_phase = 'recognition'"))
+        .select(*showing, "trial_id", "stim_on_time", "response_value", "is_test")
     )
     # At equal times learning comes first, so that only strictly later tests precede it.
     tested = preceding(
@@ -78,15 +77,13 @@ def subsequent_memory(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     learned = tested.where("NOT is_test AND test.response_value IN (1, 2, 3, 4, 5, 6)").selectExpr(
         "trial_id", "session_id", "stim_on_time", "test.response_value >= 4 AS remembered"
     )
-    outcomes = {"remembered": "remembered", "forgotten": "NOT remembered"}
     return (
         responses(neurons, learned, "remembered")
         .groupBy("neuron_id")
         .agg(
-            *(F.expr(f"count_if({test}) AS n_{name}") for name, test in outcomes.items()),
-            *(
-                F.expr(f"avg(IF({test}, response, NULL)) AS mean_{name}")
-                for name, test in outcomes.items()
-            ),
+            F.expr("count_if(remembered) AS n_remembered"),
+            F.expr("count_if(NOT remembered) AS n_forgotten"),
+            F.expr("avg(IF(remembered, response, NULL)) AS mean_remembered"),
+            F.expr("avg(IF(remembered, NULL, response)) AS mean_forgotten"),
         )
     )

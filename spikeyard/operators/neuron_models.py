@@ -109,7 +109,8 @@ def _fit_by_fold(rows: DataFrame, terms: list[str], target: str) -> list[np.ndar
     values = [*terms, target]
     pairs = list(combinations_with_replacement(range(len(values)), 2))
     products = ", ".join(f"{values[i]} * {values[j]}" for i, j in pairs)
-    sums = rows.selectExpr("fold", f"posexplode(array({products}))").groupBy("fold", "pos").sum("col")
+    entries = rows.selectExpr("fold", f"posexplode(array({products})) AS (position, product)")
+    sums = entries.groupBy("fold", "position").sum("product")
     moments = np.zeros((N_FOLDS, len(values), len(values)))
     for fold, position, total in sums.collect():
         i, j = pairs[position]

@@ -123,7 +123,7 @@ def assign_neuron_ids(
 def neuron_rows(numbered: DataFrame, units: DataFrame) -> DataFrame:
     """Rows of `neurons` for the result of `assign_neuron_ids`, with trains and measures."""
     measured = units.select(*UNIT_KEY, "spike_times", *_measures())
-    neurons = measured.join(numbered, UNIT_KEY).dropDuplicates(UNIT_KEY)
+    neurons = measured.dropDuplicates(UNIT_KEY).join(numbered, UNIT_KEY)
     return neurons.select(*SCHEMAS["neurons"].names)
 
 

@@ -39,13 +39,17 @@ def permutation_p_value(seed: str, histogram: str, shuffles: int) -> Column:
         return (1 + np.count_nonzero(abs(drawn @ levels - expected) > observed)) / (1 + shuffles)
 
     @F.pandas_udf("double")
-    def p_values(keys: pd.Series, levels: pd.Series, n_old: pd.Series, n_new: pd.Series) -> pd.Series:
+    def p_values(
+        keys: pd.Series, levels: pd.Series, n_old: pd.Series, n_new: pd.Series
+    ) -> pd.Series:
         return pd.Series(map(estimate, keys, levels, n_old, n_new), dtype=float)
 
     return p_values(seed, f"{histogram}.level", f"{histogram}.n_old", f"{histogram}.n_new")
 
 
-def _draws_in_block(seed: int, n_values: int, block: int, block_size: int, resamples: int) -> np.ndarray:
+def _draws_in_block(
+    seed: int, n_values: int, block: int, block_size: int, resamples: int
+) -> np.ndarray:
     """How many of each resample's `n_values` draws fall on one block of the values.
 
     The draws are split binomially between the halves of the values, again and again. Each split
@@ -79,7 +83,9 @@ def region_rate_bootstrap(
         return np.bincount(np.repeat(np.arange(resamples), draws), picked, resamples) / n_sessions
 
     @F.pandas_udf("array<double>")
-    def partial_means(seeds: pd.Series, sizes: pd.Series, blocks: pd.Series, rates: pd.Series) -> pd.Series:
+    def partial_means(
+        seeds: pd.Series, sizes: pd.Series, blocks: pd.Series, rates: pd.Series
+    ) -> pd.Series:
         return pd.Series(map(resample, seeds, sizes, blocks, rates))
 
     region = ["brain_region"]

@@ -6,10 +6,14 @@ image appears.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.numbers import is_finite
+from spikeyard.operators.blocks import list_offsets
 from spikeyard.operators.windows import count_between, unpack, with_windows
 
 RESPONSE_SECONDS = 1.0
@@ -31,13 +35,9 @@ def recognition_trials(trials: DataFrame) -> DataFrame:
     return tests.withColumn("is_old", F.expr("new_old_labels_recog = 'old'"))
 
 
-def packed_responses(
-    neurons: DataFrame, trials: DataFrame, *carried: str, apart: Sequence[str] = ()
+def _packed_responses(
+    neurons: DataFrame, trials: DataFrame, carried: Sequence[str], apart: Sequence[str] = ()
 ) -> DataFrame:
-    """Each neuron's responses to timed trials as arrays: `response`, and the trials as `windows`.
-
-    This is the compact form to store or shuffle. A window holds the carried trial columns.
-    """
     onset = ["stim_on_time", f"stim_on_time + {RESPONSE_SECONDS}D AS response_end"]
     windows = trials.selectExpr("session_id", *apart, *onset, *carried)
     response = count_between("stim_on_time", "response_end").alias("response")
@@ -47,7 +47,29 @@ def packed_responses(
 
 def responses(neurons: DataFrame, trials: DataFrame, *carried: str) -> DataFrame:
     """One row per neuron and timed trial of its session, with the `response`, even if it is 0."""
-    return unpack(packed_responses(neurons, trials, *carried), "response")
+    return unpack(_packed_responses(neurons, trials, carried), "response")
+
+
+def response_arrays(
+    neurons: DataFrame, trials: DataFrame, *carried: str, apart: Sequence[str] = ()
+) -> DataFrame:
+    """The `responses` in the compact form to store or shuffle.
+
+    A row has one neuron and a bounded number of its trials, as parallel arrays of `response` and
+    of each carried trial column. Trials that differ in the `apart` columns never share a row.
+    """
+    packed = _packed_responses(neurons, trials, carried, apart)
+    return packed.select("*", *(f"windows.{name}" for name in carried)).drop("windows")
+
+
+def trial_matrix(arrays: pa.Table, values: str) -> tuple[pa.Table, np.ndarray]:
+    """Of some `response_arrays`, a row per neuron by id, and the values by neuron and trial."""
+    _, firsts, rows = np.unique(arrays["neuron_id"], return_index=True, return_inverse=True)
+    trial_ids, columns = np.unique(pc.list_flatten(arrays["trial_id"]), return_inverse=True)
+    matrix = np.zeros((len(firsts), len(trial_ids)))
+    lengths = np.diff(list_offsets(arrays[values]))
+    matrix[rows.repeat(lengths), columns] = pc.list_flatten(arrays[values])
+    return arrays.drop_columns(["trial_id", values]).take(firsts), matrix
 
 
 def condition_totals(rows: DataFrame, *conditions: str) -> DataFrame:

@@ -60,7 +60,9 @@ def population_states(
     )
 
 
-def _stretches(neurons: DataFrame, n_states: int, bin_seconds: float, stretch_bins: int) -> DataFrame:
+def _stretches(
+    neurons: DataFrame, n_states: int, bin_seconds: float, stretch_bins: int
+) -> DataFrame:
     """Per stretch its `first_bin`, `n_bins`, the `bins` with spikes and starting `statistics`."""
     far = 2.0**60
     binned = single_spikes(neurons.where("session_id IS NOT NULL")).selectExpr(
@@ -121,7 +123,9 @@ def _by_state(column: pd.Series, n_states: int) -> np.ndarray:
     return np.stack(column.tolist()).reshape(len(column), n_states, -1)
 
 
-def _infer(counts: np.ndarray, exists: np.ndarray, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _infer(
+    counts: np.ndarray, exists: np.ndarray, pooled: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The forward-backward algorithm: state probabilities per bin, and the new statistics."""
     pooled = np.maximum(pooled, 0) + _TINY
     rates = pooled[:, :, 1] / pooled[:, :, 0]

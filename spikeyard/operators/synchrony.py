@@ -37,7 +37,7 @@ class _Timeline:
         self.session_id = tile["session_id"][0]
         self.ids = tile["neuron_id"].to_numpy()
         self.sizes = np.bincount(self.owners, minlength=len(tile))
-        self.own_pairs = own_pairs(tile, tile["block"].to_numpy())
+        self.own_pairs = own_pairs(tile)
 
     def close_spikes(self, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of every two spikes at most `reach` apart, the earlier first, in lots."""

@@ -1,6 +1,7 @@
 """Finding images by their label and description: by exact words, or by text embeddings."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -60,9 +61,9 @@ class Encoder(NamedTuple):
 @F.arrow_udf(EMBEDDING)
 def _sum_of_signs(hashes: pa.Array) -> pa.Array:
     offsets = list_offsets(hashes)
-    n_words, values = np.diff(offsets), hashes.flatten().to_numpy()
-    ones = [np.diff(np.append(0, (values >> bit & 1).cumsum())[offsets]) for bit in range(_HASH_BITS)]
-    sums = 2 * np.column_stack(ones) - n_words[:, None]
+    bits = np.unpackbits(hashes.flatten().to_numpy().view(np.uint8)).reshape(-1, _HASH_BITS)
+    ones = np.array([bits[start:end].sum(axis=0) for start, end in pairwise(offsets)])
+    sums = 2.0 * ones - np.diff(offsets)[:, None]
     vectors = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
     starts = np.arange(len(hashes) + 1) * _HASH_BITS
     return pa.ListArray.from_arrays(starts, vectors.astype(np.float32).ravel())

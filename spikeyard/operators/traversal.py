@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Each step is a join whose result is stored, so lineage stays short."""
+"""Iterative graph algorithms. Their steps are stored as they go, so lineage stays short."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -33,17 +33,13 @@ def connected_components(
     its shape, as in randomised contraction (Bögeholz, Brand and Todor, 2020).
     """
     merges = []
-    id_type = dict(edges.dtypes)["src"]
-    contract = partial(_contract, batches_at_once=batches_at_once)
     for seed in count():
-        around = both_directions(edges).hint("rebalance", "src").sortWithinPartitions("src")
-        hashed = around.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_hash" for end in around.columns))
-        seen, n_seen = materialize_counted(hashed.mapInArrow(contract, f"id {id_type}, src {id_type}"))
+        seen, n_seen = materialize_counted(_local_roots(edges, seed, batches_at_once))
         if not n_seen:
             break
-        merges.append(seen.groupBy("id").agg(F.min("src").alias("root")))
-        linked = lookup(seen, merges[-1], ["id"]).where("src != root")
-        edges = linked.selectExpr("src", "root AS dst").distinct()
+        merges.append(seen.groupBy("id").agg(F.min("local_root").alias("root")))
+        linked = lookup(seen, merges[-1], ["id"]).where("local_root != root")
+        edges = linked.selectExpr("local_root AS src", "root AS dst").distinct()
 
     # Later merges are smaller, so composing them from the last to the first costs least.
     roots = None
@@ -56,8 +52,20 @@ def connected_components(
     return lookup(members, components, ["root"]).drop("root")
 
 
+def _local_roots(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    id_type = dict(edges.dtypes)["src"]
+    contract = partial(_contract, batches_at_once=batches_at_once)
+    return (
+        both_directions(edges)
+        .hint("rebalance", "src")
+        .sortWithinPartitions("src")
+        .selectExpr("*", f"xxhash64({seed}, src) AS src_hash", f"xxhash64({seed}, dst) AS dst_hash")
+        .mapInArrow(contract, f"id {id_type}, local_root {id_type}")
+    )
+
+
 def _contract(batches: Iterator[pa.RecordBatch], batches_at_once: int) -> Iterator[pa.RecordBatch]:
-    """Each vertex of a lot of edges as `id`, with the least-hashed vertex of its piece as `src`."""
+    """Each vertex of a lot of edges with its `local_root`, the least-hashed one of its piece."""
     for lot in batched(batches, batches_at_once):
         edges = pa.concat_batches(lot)
         ends = pa.concat_arrays([edges["src"], edges["dst"]]).dictionary_encode()
@@ -72,7 +80,7 @@ def _contract(batches: Iterator[pa.RecordBatch], batches_at_once: int) -> Iterat
                 roots = roots[roots]
             links = roots[links]
         ids = ends.dictionary.take(by_hash)
-        yield pa.record_batch({"id": ids, "src": ids.take(roots)})
+        yield pa.record_batch({"id": ids, "local_root": ids.take(roots)})
 
 
 def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
@@ -90,8 +98,9 @@ def shortest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
     levels = [materialize(start.selectExpr("id", "0 AS hops", "nullif(id, id) AS previous"))]
     for hops in count(1):
         steps = links.join(levels[-1].selectExpr("id AS src"), "src", "left_semi")
+        neighbours = steps.selectExpr("dst AS id", f"{hops} AS hops", "src AS previous")
         reached = (
-            stack([steps.selectExpr("dst AS id", f"{hops} AS hops", "src AS previous"), *levels[-2:]])
+            stack([neighbours, *levels[-2:]])
             .groupBy("id")
             .agg(F.min("hops").alias("hops"), F.min("previous").alias("previous"))
             .where(f"hops = {hops}")
@@ -113,14 +122,17 @@ def bipartite_rank(links: DataFrame, seeds: DataFrame, steps: int, damping: floa
     links = materialize(links)
 
     def total(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(side).agg(F.sum("score").alias("score"), F.sum("weight").alias("degree"))
+        return rows.groupBy(side).agg(
+            F.sum("score").alias("score"), F.sum("weight").alias("degree")
+        )
 
     def spread(scores: DataFrame, source: str, target: str) -> DataFrame:
         sent = lookup(links, scores.selectExpr(source, "score / degree AS share"), [source])
         return sent.selectExpr(target, "weight", f"{damping}D * share * weight AS score")
 
-    seeded = materialize_counted(links.join(seeds, "item", "left_semi").select("item").distinct())
-    linked_seeds, n_seeds = seeded
+    linked_seeds, n_seeds = materialize_counted(
+        links.join(seeds, "item", "left_semi").select("item").distinct()
+    )
     start = linked_seeds.selectExpr("item", f"try_divide(1D, {n_seeds}) AS score")
     if not n_seeds:
         return start

@@ -87,6 +87,7 @@ def _category_totals(neurons: DataFrame, trials: DataFrame, *keys: str) -> DataF
 
 def category_selective_neurons(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Per neuron its preferred category and the F ratio of a one-way analysis of variance."""
+    preferred = "min_by(category_name, struct(-total / n_trials, category_name))"
     within = squared_deviations("n_trials", "total", "total_squares")
     between = "greatest(sum(pow(total, 2) / n_trials) - pow(sum(total), 2) / sum(n_trials), 0)"
     return (
@@ -95,9 +96,7 @@ def category_selective_neurons(neurons: DataFrame, trials: DataFrame) -> DataFra
         .agg(
             F.expr("sum(n_trials) AS n_trials"),
             F.expr("count(*) AS n_categories"),
-            F.expr("min(struct(-total / n_trials, category_name)).category_name").alias(
-                "preferred_category"
-            ),
+            F.expr(f"{preferred} AS preferred_category"),
             F.expr("max(total / n_trials) AS preferred_mean"),
             F.try_divide(
                 F.expr(f"{between} * (sum(n_trials) - count(*))"),
@@ -165,8 +164,9 @@ def encoding_models(neurons: DataFrame, trials: DataFrame, penalty: float) -> Da
         "b2": "y_old - n_old / stiffness * y",
     }
     neuron = Window.partitionBy("neuron_id")
+    sums = {name: F.sum(F.expr(term)).over(neuron) for name, term in terms.items()}
     solved = (
-        categories.withColumns({name: F.sum(F.expr(term)).over(neuron) for name, term in terms.items()})
+        categories.withColumns(sums)
         .withColumn("is_first", F.col("category_name") == F.min("category_name").over(neuron))
         .withColumn("a22", F.col("a22") + penalty)
         .selectExpr(

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from spikeyard.functions.numbers import to_int32
 from spikeyard.functions.trains import has_zero_span
-from spikeyard.operators.keyed import lookup, stack
+from spikeyard.operators.keyed import stack
 from spikeyard.operators.normalize import UNIT_KEY, file_headers, first_electrode, locate
+from spikeyard.runtime import materialize_counted
 from spikeyard.sources.tables import RawTables
 
+BROADCAST_FILES = 200_000
 ROW_REASONS = ("unresolved_electrode", "null_train", "zero_span", "bad_cluster_id", "bad_category")
 REASONS = ("no_header", "no_identifier", *ROW_REASONS)
 
@@ -22,16 +24,27 @@ def decoded_paths(raw: RawTables) -> DataFrame:
     return stack(rows.select("asset_path") for rows in raw).distinct()
 
 
-def inspect_files(files: DataFrame, raw: RawTables) -> DataFrame:
-    """Add to each file its header, `n_units`, `n_trials` and its list of `faults`.
+def narrow_to(raw: RawTables, files: DataFrame) -> tuple[RawTables, DataFrame]:
+    """The raw tables without the rows of other files, and `files` as a stored table.
 
-    `files` has one row per `asset_path`. The raw rows of other files are dropped first.
+    Units are narrowed only if the files are few enough to broadcast. A shuffle of the trains
+    would cost more than it saves, and later joins drop the other units anyway.
     """
+    files, n_files = materialize_counted(files)
+    paths = files.select("asset_path")
+    few = n_files <= BROADCAST_FILES
+    wanted = F.broadcast(paths) if few else paths
+    narrowed = RawTables(*(rows.join(wanted, "asset_path", "left_semi") for rows in raw))
+    return narrowed if few else narrowed._replace(units=raw.units), files
+
+
+def inspect_files(files: DataFrame, raw: RawTables) -> DataFrame:
+    """Add to each `asset_path` its header, `n_units`, `n_trials` and its list of `faults`."""
     headers = file_headers(raw.sessions).withColumn("has_header", F.lit(True))
     found = ", ".join(f"named_struct('reason', '{name}', 'n_rows', {name})" for name in REASONS)
     return (
         files.join(headers, "asset_path", "left")
-        .join(_findings(files.select("asset_path"), raw), "asset_path", "left")
+        .join(_findings(raw), "asset_path", "left")
         .fillna(0, ["n_units", "n_trials"])
         .selectExpr(
             "*",
@@ -43,7 +56,7 @@ def inspect_files(files: DataFrame, raw: RawTables) -> DataFrame:
     )
 
 
-def _findings(paths: DataFrame, raw: RawTables) -> DataFrame:
+def _findings(raw: RawTables) -> DataFrame:
     """Per path its distinct units and trials, and how many of them offend in each way."""
     units = raw.units.select(
         *UNIT_KEY,
@@ -52,12 +65,11 @@ def _findings(paths: DataFrame, raw: RawTables) -> DataFrame:
         has_zero_span("spike_times").alias("zero_span"),
         F.isnull(to_int32("origclusterid")).alias("bad_cluster_id"),
     )
-    units = locate(lookup(units, paths, ["asset_path"]), raw.electrodes)
     trials = raw.trials.select(
         "asset_path", "id", F.isnull(to_int32("stimcategory")).alias("bad_category")
     )
     return (
-        stack([units.drop("electrode_index", "brain_region"), lookup(trials, paths, ["asset_path"])])
+        stack([locate(units, raw.electrodes).drop("electrode_index", "brain_region"), trials])
         .distinct()
         .withColumn("unresolved_electrode", ~F.col("resolved"))
         .groupBy("asset_path")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.operators.keyed import lookup, stack, top_k
+from spikeyard.operators.keyed import stack, top_k
 from spikeyard.operators.kmeans import sample_centres
 from spikeyard.operators.vector_search import (
     Wanted,
@@ -59,7 +59,8 @@ def build_index(
 
     members, levels = distinct.withColumn("cell", F.expr("0L")), []
     for level in range(1, depth + 1):
-        levels.append(materialize(_split_cells(members, n_children).withColumn("level", F.lit(level))))
+        children = _split_cells(members, n_children).withColumn("level", F.lit(level))
+        levels.append(materialize(children))
         members = materialize(_descend(members, levels[-1], level, 1))
     index = VectorIndex(stack(levels), members, depth, n_children)
     return index._replace(n_probes=_probes_needed(index, k, recall))
@@ -108,10 +109,12 @@ def _leave_root(points: DataFrame, children: DataFrame, width: int) -> DataFrame
             for centres in shared.value:
                 for rows, cells, _ in best_pairs(batch, centres, Wanted(width)):
                     ranks = pa.array(np.arange(1, len(rows) + 1) - rows.searchsorted(rows))
-                    yield batch.take(rows).append_column("cell", cells).append_column("match_rank", ranks)
+                    moved = batch.take(rows).append_column("cell", cells)
+                    yield moved.append_column("match_rank", ranks)
 
     vectors = points.select("id", "vector")
-    return vectors.mapInArrow(route, vectors.selectExpr("*", "0L AS cell", "0L AS match_rank").schema)
+    routed = vectors.selectExpr("*", "0L AS cell", "0L AS match_rank").schema
+    return vectors.mapInArrow(route, routed)
 
 
 def _probe(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def _probes_needed(index: VectorIndex, k: int, recall: float) -> int:
     tests = vectors.orderBy(F.xxhash64("id").desc(), "id").limit(_TEST_QUERIES)
     others = candidates(tests, vectors, Wanted(k + 1)).where("query_id != item_id")
     leaves = index.members.selectExpr("id AS item_id", "cell")
-    truth = lookup(rank_matches(others, k), leaves, ["item_id"]).selectExpr("query_id AS id", "cell")
+    truth = rank_matches(others, k).join(leaves, "item_id").selectExpr("query_id AS id", "cell")
     while True:
         found = truth.join(_probe(index, tests), ["id", "cell"], "left").select("match_rank")
         ranks = sorted(row.match_rank or math.inf for row in found.collect())

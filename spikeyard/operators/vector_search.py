@@ -31,16 +31,19 @@ class Wanted(NamedTuple):
     least: float = -np.inf
 
 
-def usable_vectors(rows: DataFrame, key: str, *carried: str, size: int | None = EMBEDDING_SIZE) -> DataFrame:
+def usable_vectors(
+    rows: DataFrame, key: str, *carried: str, size: int | None = EMBEDDING_SIZE
+) -> DataFrame:
     """The rows whose `embedding` can be searched, as `id`, `vector` and the carried columns."""
     usable = rows.where(is_usable("embedding", size))
     return usable.selectExpr(f"{key} AS id", "embedding AS vector", *carried)
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Arrow lists of equal length as the rows of a matrix, scaled to length 1."""
+    """Arrow lists of equal length as the rows of a matrix, scaled to length 1 unless all zero."""
     matrix = np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
 
 
 def best_pairs(
@@ -71,7 +74,9 @@ def best_pairs(
         yield rows[kept] + start, items["id"].take(columns[kept]), similarity[kept]
 
 
-def _match(queries: pa.RecordBatch, items: pa.RecordBatch, wanted: Wanted) -> Iterator[pa.RecordBatch]:
+def _match(
+    queries: pa.RecordBatch, items: pa.RecordBatch, wanted: Wanted
+) -> Iterator[pa.RecordBatch]:
     for rows, item_ids, similarity in best_pairs(queries, items, wanted):
         yield pa.record_batch(
             {"query_id": queries["id"].take(rows), "item_id": item_ids, "similarity": similarity}

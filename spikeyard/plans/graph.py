@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikeyard.operators import graph, graph_deliveries, graph_reports, normalize, showings, traversal
+from spikeyard.operators import (
+    graph,
+    graph_deliveries,
+    graph_reports,
+    normalize,
+    showings,
+    traversal,
+)
 from spikeyard.operators.keyed import flag_new, upsert
 from spikeyard.plans.loading import stored_graph
 from spikeyard.runtime import materialize
@@ -28,9 +35,8 @@ def merge_vertices(
     incoming = graph_deliveries.delivered_vertices(
         files, _units_of(files, spark, data_dir), read_table(spark, data_dir, "neurons")
     )
-    merged = change.replace("vertices", upsert(change.read("vertices"), materialize(incoming), ["id"]))
-    change.commit()
-    return merged.select("id", "label", "date", "brain_region")
+    change.replace("vertices", upsert(change.read("vertices"), materialize(incoming), ["id"]))
+    return change.commit().read("vertices").select("id", "label", "date", "brain_region")
 
 
 def merge_edges(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -79,7 +85,9 @@ def stimulus_graph(
 ) -> DataFrame:
     """Store a vertex per shown image and an edge to it from each neuron recorded meanwhile."""
     vertices, edges = showings.stimulus_graph(*read_trains(spark, data_dir, "trials"))
-    written = Warehouse(spark, warehouse_dir).publish(stimulus_vertices=vertices, stimulus_edges=edges)
+    written = Warehouse(spark, warehouse_dir).publish(
+        stimulus_vertices=vertices, stimulus_edges=edges
+    )
     return written.read("stimulus_edges").drop("src", "dst", "type")
 
 

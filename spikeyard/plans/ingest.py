@@ -67,8 +67,9 @@ def ingest_report(
     sightings, sessions, neurons = read_tables(spark, data_dir, "assets", "sessions", "neurons")
     listed = assets.mark_pending(assets.listed_recordings(sightings), sessions)
     pending = listed.where("pending").select("asset_path")
-    inspected = materialize(validation.inspect_files(pending, read_raw(spark, data_dir)))
-    outcomes = admission.load_report(listed.where("NOT pending"), admission.admit(inspected, neurons))
+    raw, pending = validation.narrow_to(read_raw(spark, data_dir), pending)
+    admitted = admission.admit(materialize(validation.inspect_files(pending, raw)), neurons)
+    outcomes = admission.load_report(listed.where("NOT pending"), admitted)
 
     change = Warehouse(spark, warehouse_dir).begin()
     report = change.replace("ingest_report", outcomes)

@@ -172,6 +172,7 @@ def check_integrity(
     """Count key violations in the stored and incoming tables, and write the offending keys."""
     stored, raw = read_stored(spark, data_dir), read_raw(spark, data_dir)
     offences = integrity.find_offences(stored, raw)
-    written = Warehouse(spark, warehouse_dir).publish(violations=integrity.list_violations(offences))
+    violations = integrity.list_violations(offences)
+    written = Warehouse(spark, warehouse_dir).publish(violations=violations)
     tables = stored._asdict() | raw.named("raw")
     return integrity.count_violations(tables, list(offences), written.read("violations"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikeyard.operators import classification, covariation, decoding, neuron_models, states, tuning
+from spikeyard.operators import classification, components, decoding, neuron_models, states, tuning
 from spikeyard.sources.tables import read_table, read_trains
 from spikeyard.sources.warehouse import Warehouse
 
@@ -54,7 +54,7 @@ def population_components(
 ) -> DataFrame:
     """Find how much of a session's activity its principal components explain; write loadings."""
     neurons, trials = read_trains(spark, data_dir, "trials")
-    loadings = covariation.component_loadings(neurons, trials, n_components)
+    loadings = components.component_loadings(neurons, trials, n_components)
     written = Warehouse(spark, warehouse_dir).publish(component_loadings=loadings)
     return written.read("component_loadings").drop("neuron_id", "loading").distinct()
 

@@ -60,14 +60,14 @@ class Load:
         broken: DataFrame | None = None,
     ):
         self._change = change
-        self._raw = raw
         self._order = order
         self._stored = stored_tables(change)
 
         pending = assets.pending_files(listing.select(*order), self._stored.sessions)
         if LOAD_LOG in change:
             pending = pending.join(change.read(LOAD_LOG), "asset_path", "left_anti")
-        inspected = materialize(validation.inspect_files(pending, raw))
+        self._raw, pending = validation.narrow_to(raw, pending)
+        inspected = materialize(validation.inspect_files(pending, self._raw))
         self.files = materialize(admission.admit(inspected, self._stored.neurons, order))
 
         self.faults = validation.list_faults(self.files)
@@ -110,7 +110,8 @@ class Load:
             subjects, sessions, neurons, _ = stored_tables(change)
             change.write(replace=graph.build_graph(subjects, sessions, neurons)._asdict())
         elif added:
-            growth = graph.growth(stored_graph(change), added.subjects, added.sessions, added.neurons)
+            subjects, sessions, neurons, _ = added
+            growth = graph.growth(stored_graph(change), subjects, sessions, neurons)
             change.write(append=growth._asdict())
 
     def _write_quarantine(self) -> None:

@@ -126,7 +126,7 @@ def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.region_name_variants(*read_tables(spark, data_dir, "neurons", "raw_electrodes"))
 
 
-def _paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def _paths(spark: SparkSession, data_dir: str) -> graph_reports.Paths:
     return graph_reports.table_paths(*read_tables(spark, data_dir, "sessions", "neurons"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikeyard.operators import covariation, memory, showings, tuning
+from spikeyard.operators import correlations, memory, showings, tuning
 from spikeyard.sources.tables import read_trains
 
 
@@ -45,7 +45,7 @@ def category_similarity(spark: SparkSession, data_dir: str, least_neurons: int =
 
 def noise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the trial-to-trial fluctuations of neurons recorded together."""
-    return covariation.noise_correlations(*read_trains(spark, data_dir, "trials"))
+    return correlations.noise_correlations(*read_trains(spark, data_dir, "trials"))
 
 
 def memory_selective_neurons(spark: SparkSession, data_dir: str) -> DataFrame:

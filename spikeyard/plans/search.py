@@ -8,9 +8,9 @@ from spikeyard.operators import showings, text_search, vector_index
 from spikeyard.operators.keyed import lookup
 from spikeyard.operators.vector_search import Wanted, candidates, rank_matches, usable_vectors
 from spikeyard.runtime import materialize
+from spikeyard.schemas import IMAGE
 from spikeyard.sources.tables import read_table, read_tables
 from spikeyard.sources.warehouse import Snapshot, Warehouse
-from spikeyard.schemas import IMAGE
 
 TEXT_VECTORS = "stimulus_text_vectors"
 
@@ -44,7 +44,9 @@ def search_stimuli_approx(
     return rank_matches(found, k).selectExpr(*_RANKED)
 
 
-def similar_stimuli(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.92) -> DataFrame:
+def similar_stimuli(
+    spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.92
+) -> DataFrame:
     """For every image in the library, find about the most similar other images."""
     images = usable_vectors(read_table(spark, data_dir, "stimuli"), IMAGE)
     # One match more is asked for, since an image finds itself.
@@ -111,7 +113,9 @@ def _best_images(
 
 
 def _with_labels(ranked: DataFrame, images: DataFrame) -> DataFrame:
-    return ranked.join(images, IMAGE).select("search_id", "match_rank", IMAGE, "label", "similarity")
+    return ranked.join(images, IMAGE).select(
+        "search_id", "match_rank", IMAGE, "label", "similarity"
+    )
 
 
 def _encoder(model: str | None) -> text_search.Encoder:

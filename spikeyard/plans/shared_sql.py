@@ -52,7 +52,7 @@ showings AS (
     WHERE session_id IS NOT NULL AND isfinite(stim_on_time) AND isfinite(stim_off_time)
       AND stim_on_time < stim_off_time
 ),
-fired AS (
+fired AS MATERIALIZED (
     SELECT * FROM spikes JOIN showings USING (session_id)
     WHERE t >= stim_on_time AND t < stim_off_time
 )"""

@@ -22,7 +22,9 @@ _DEFAULTS = {
 T = TypeVar("T")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session for the command line and tests. The jobs themselves run on any session."""
     builder = SparkSession.builder.appName("spikeyard").config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -68,7 +70,7 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     Left alone, adaptive execution would merge such partitions, since it goes by their size.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 

@@ -4,7 +4,6 @@ Tasks receive URLs, not content, and read only the datasets named here. Raw sign
 images, which are most of a file, are never transferred.
 """
 
-import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from typing import BinaryIO
@@ -38,7 +37,7 @@ DATASETS = {
     "stimcategory": "stimCategory",
 }
 
-_DECODED = record(asset_path=TEXT, recording=RECORDING)
+_DECODED = record(asset_path=TEXT, recording=RECORDING, error=TEXT)
 
 
 def open_hdf5(file: BinaryIO) -> AbstractContextManager[Mapping]:
@@ -65,35 +64,37 @@ def _part(datasets: Mapping, field: pa.Field) -> pa.Array:
     if field.name not in GROUPS:
         return _column(datasets, "", field, 1)
     group, is_table = GROUPS[field.name], pa.types.is_list(field.type)
-    if f"{group}/{'id' if is_table else 'subject_id'}" not in datasets and group not in datasets:
+    key = f"{group}/id" if is_table else f"{group}/subject_id"
+    if key not in datasets and group not in datasets:
         return pa.nulls(1, field.type)
-    n_rows = len(datasets[f"{group}/id"]) if is_table else 1
-    fields = list(field.type.value_type if is_table else field.type)
-    rows = pa.StructArray.from_arrays([_column(datasets, group, f, n_rows) for f in fields], fields=fields)
+    n_rows = len(datasets[key]) if is_table else 1
+    members = list(field.type.value_type if is_table else field.type)
+    columns = [_column(datasets, group, member, n_rows) for member in members]
+    rows = pa.StructArray.from_arrays(columns, fields=members)
     return pa.ListArray.from_arrays([0, n_rows], rows, field.type) if is_table else rows
 
 
 def decode_recordings(listing: DataFrame, open_datasets: Opener = open_hdf5) -> DataFrame:
     """Read each `content_url` into the form of `sources.recordings`.
 
-    A file that cannot be fetched or understood is logged and reported as 'unreadable'.
+    A file that cannot be fetched or understood is 'unreadable', with the cause as `error`.
     """
     schema = to_arrow_schema(_DECODED)
     recording_type = schema.field("recording").type
 
-    def read(url: str | None) -> pa.Array:
-        try:
-            with open_url(url or "") as file, open_datasets(file) as datasets:
-                parts = [_part(datasets, field) for field in recording_type]
-            return pa.StructArray.from_arrays(parts, fields=list(recording_type))
-        except (OSError, ValueError, KeyError) as error:
-            logging.getLogger(__name__).warning("Cannot decode %s: %s", url, error)
-            return pa.nulls(1, recording_type)
+    def read(url: str) -> pa.Array:
+        with open_url(url) as file, open_datasets(file) as datasets:
+            parts = [_part(datasets, field) for field in recording_type]
+        return pa.StructArray.from_arrays(parts, fields=list(recording_type))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asset in batch.to_pylist():
-                yield pa.record_batch([[asset["asset_path"]], read(asset["content_url"])], schema=schema)
+                try:
+                    recording, error = read(asset["content_url"] or ""), None
+                except (OSError, ValueError, KeyError, pa.ArrowException) as cause:
+                    recording, error = pa.nulls(1, recording_type), repr(cause)
+                yield pa.record_batch([[asset["asset_path"]], recording, [error]], schema=schema)
 
     urls = spread_out(listing.select("asset_path", "content_url"), "asset_path")
     return with_status(urls.mapInArrow(decode, _DECODED))

@@ -20,16 +20,14 @@ def with_status(decoded: DataFrame) -> DataFrame:
     """Judge decoded files, whose `recording` is null if they could not be read at all."""
     lacks_part = F.expr(" OR ".join(f"recording.{part} IS NULL" for part in REQUIRED_PARTS))
     status = F.when(F.isnull("recording"), UNREADABLE).when(lacks_part, INCOMPLETE).otherwise(OK)
-    return decoded.select(
-        "asset_path",
-        status.alias("status"),
-        F.when(~lacks_part, F.col("recording")).alias("recording"),
+    return decoded.withColumns(
+        {"status": status, "recording": F.when(~lacks_part, F.col("recording"))}
     )
 
 
 def broken_files(files: DataFrame) -> DataFrame:
-    """The path and status of every file that is not 'ok'."""
-    return files.where(F.col("status") != OK).select("asset_path", "status")
+    """Every file that is not 'ok', with whatever else its decoder says about it."""
+    return files.where(F.col("status") != OK).drop("recording")
 
 
 def flatten(files: DataFrame) -> RawTables:

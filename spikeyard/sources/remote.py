@@ -21,7 +21,9 @@ class HttpRanges(io.RawIOBase):
 
     def _fetch(self, start: int, length: int) -> tuple[bytes, int]:
         """The bytes of a range, and the size of the whole resource."""
-        ranged = request.Request(self._url, headers={"Range": f"bytes={start}-{start + length - 1}"})
+        ranged = request.Request(
+            self._url, headers={"Range": f"bytes={start}-{start + length - 1}"}
+        )
         with request.urlopen(ranged, timeout=_TIMEOUT_SECONDS) as response:
             if response.status != HTTPStatus.PARTIAL_CONTENT:
                 raise OSError(f"{self._url} does not serve byte ranges")

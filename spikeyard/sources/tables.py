@@ -84,7 +84,11 @@ def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(*read_tables(spark, data_dir, *(f"raw_{name}" for name in RawTables._fields)))
 
 
-def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """The files that arrive in a table's folder, oldest first, as a stream with declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return reader.parquet(table_path(landing_dir, name))
+def stream_tables(spark: SparkSession, landing_dir: str, *names: str) -> list[DataFrame]:
+    """The files that arrive in each table's folder, oldest first, by the declared schemas."""
+    return [
+        spark.readStream.schema(SCHEMAS[name])
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .parquet(table_path(landing_dir, name))
+        for name in names
+    ]

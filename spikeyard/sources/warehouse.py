@@ -25,7 +25,8 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimiser removes from any plan that uses it."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)
 
@@ -109,7 +110,7 @@ class Snapshot:
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         if not folders:
-            return _no_rows(self.spark, self._schema(name))
+            return no_rows(self.spark, self._schema(name))
         paths = [path if ":/" in path else f"{self.warehouse.root}/{path}" for path in folders]
         return self.spark.read.schema(self._schema(name)).parquet(*paths)
 

@@ -37,11 +37,13 @@ def merge_batch(change: Change, batch: DataFrame, subjects: DataFrame) -> None:
             change.create(name, rows.schema)
 
     known_vertices = change.read("vertices").join(vertices, "id", "left_semi")
-    change.append("vertices", vertices.join(known_vertices, "id", "left_anti").dropDuplicates(["id"]))
+    new_vertices = vertices.join(known_vertices, "id", "left_anti")
+    change.append("vertices", new_vertices.dropDuplicates(["id"]))
 
     offered = edges.unionByName(change.read(WAITING_EDGES))
     known_edges = change.read("edges").join(offered, EDGE_KEY, "left_semi")
-    sources = change.read("vertices").selectExpr("id AS src").join(offered, "src", "left_semi")
+    needed = offered.select("src").distinct()
+    sources = change.read("vertices").selectExpr("id AS src").join(needed, "src", "left_semi")
     ready = offered.join(sources, "src", "left_semi").join(known_edges, EDGE_KEY, "left_anti")
     change.write(
         append={"edges": ready.distinct()},

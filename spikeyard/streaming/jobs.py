@@ -8,16 +8,17 @@ stopped and returns the current result once it has caught up. With an `interval`
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spikeyard.operators.assets import listed_recordings
 from spikeyard.operators.reports import with_row_counts
 from spikeyard.operators.vector_search import Wanted, candidates, usable_vectors
 from spikeyard.plans.loading import Load, adopt_tables, stored_tables
-from spikeyard.sources.tables import STORED_NAMES, read_raw, read_table, read_tables, stream_table
+from spikeyard.schemas import IMAGE
+from spikeyard.sources.tables import STORED_NAMES, read_raw, read_table, read_tables, stream_tables
 from spikeyard.sources.warehouse import Change, Warehouse
 from spikeyard.streaming import graph_sync, summaries
-from spikeyard.streaming.sinks import run_stream
-from spikeyard.schemas import IMAGE
+from spikeyard.streaming.sinks import WarehouseSink
 
 ARRIVAL_ORDER = ("first_listed_at", "asset_path")
 
@@ -34,10 +35,11 @@ def stream_ingest(
 
     def load(change: Change, sightings: DataFrame) -> None:
         adopt_tables(change, tables_dir, *STORED_NAMES)
-        Load(change, listed_recordings(sightings), read_raw(spark, tables_dir), ARRIVAL_ORDER).write()
+        raw = read_raw(spark, tables_dir)
+        Load(change, listed_recordings(sightings), raw, ARRIVAL_ORDER).write()
 
-    listing = stream_table(spark, data_dir, "assets")
-    loaded = run_stream(listing, Warehouse(spark, warehouse_dir), "ingest", load, interval=interval)
+    sink = WarehouseSink(Warehouse(spark, warehouse_dir), "ingest", load)
+    loaded = sink.run(*stream_tables(spark, data_dir, "assets"), "append", interval)
     _, sessions, neurons, trials = stored_tables(loaded)
     return with_row_counts(sessions.drop("session_date"), neurons, trials)
 
@@ -46,42 +48,46 @@ def stream_asset_arrivals(
     spark: SparkSession, data_dir: str, warehouse_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Count daily uploads from the listing, each file version once even if listed late or again."""
+    table = "daily_arrivals"
 
     def update(change: Change, changed: DataFrame) -> None:
         change.upsert("asset_versions", changed, summaries.VERSION_KEY)
-        affected = change.read("asset_versions").join(changed, "upload_day", "left_semi")
-        change.upsert("daily_arrivals", summaries.daily_arrivals(affected), ["upload_day"])
+        # The calendar bounds this broadcast: it has one row per day.
+        days = F.broadcast(changed.select("upload_day").distinct())
+        affected = change.read("asset_versions").join(days, "upload_day", "left_semi")
+        change.upsert(table, summaries.daily_arrivals(affected), ["upload_day"])
 
-    versions = summaries.asset_versions(stream_table(spark, data_dir, "assets"))
-    warehouse = Warehouse(spark, warehouse_dir)
-    return run_stream(versions, warehouse, "arrivals", update, "update", interval).read("daily_arrivals")
+    versions = summaries.asset_versions(*stream_tables(spark, data_dir, "assets"))
+    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, update)
+    return sink.run(versions, "update", interval).read(table)
 
 
 def stream_unit_regions(
     spark: SparkSession, data_dir: str, warehouse_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Join decoded units to their first electrodes as both arrive, in any order."""
-    name = "matched_units"
+    table = "matched_units"
 
     def append(change: Change, matched: DataFrame) -> None:
-        change.append(name, matched)
+        change.append(table, matched)
 
-    streams = (stream_table(spark, data_dir, table) for table in ("raw_units", "raw_electrodes"))
-    units = summaries.matched_units(*streams)
-    return run_stream(units, Warehouse(spark, warehouse_dir), name, append, interval=interval).read(name)
+    units = summaries.matched_units(*stream_tables(spark, data_dir, "raw_units", "raw_electrodes"))
+    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, append)
+    return sink.run(units, "append", interval).read(table)
 
 
 def stream_region_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str, interval: str | None = None
 ) -> DataFrame:
     """Keep each region's firing summary and fastest neuron current while neurons arrive."""
-    name = "live_region_summary"
+    table = "live_region_summary"
 
     def update(change: Change, changed: DataFrame) -> None:
-        change.upsert(name, changed, ["brain_region"])
+        change.upsert(table, changed, ["brain_region"])
 
-    regions = summaries.region_summary(stream_table(spark, data_dir, "neurons"))
-    return run_stream(regions, Warehouse(spark, warehouse_dir), name, update, "update", interval).read(name)
+    regions = summaries.region_summary(*stream_tables(spark, data_dir, "neurons"))
+    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, update)
+    return sink.run(regions, "update", interval).read(table)
 
 
 def stream_session_summary(
@@ -92,17 +98,20 @@ def stream_session_summary(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each session's neuron and trial counts current from two streams of new rows."""
-    name = "live_session_summary"
+    table = "live_session_summary"
 
     def update(change: Change, changed: DataFrame) -> None:
         sessions, subjects = read_tables(spark, tables_dir or data_dir, "sessions", "subjects")
-        described = changed.join(sessions, "session_id", "left").join(subjects, "subject_id", "left")
-        columns = ["session_id", "subject_id", "institution", "n_neurons", "n_trials"]
-        change.upsert(name, described.select(*columns), ["session_id"])
+        described = (
+            changed.join(sessions, "session_id", "left")
+            .join(subjects, "subject_id", "left")
+            .select("session_id", "subject_id", "institution", "n_neurons", "n_trials")
+        )
+        change.upsert(table, described, ["session_id"])
 
-    streams = (stream_table(spark, data_dir, table) for table in ("neurons", "trials"))
-    counts = summaries.session_counts(*streams)
-    return run_stream(counts, Warehouse(spark, warehouse_dir), name, update, "update", interval).read(name)
+    counts = summaries.session_counts(*stream_tables(spark, data_dir, "neurons", "trials"))
+    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, update)
+    return sink.run(counts, "update", interval).read(table)
 
 
 def stream_graph_sync(
@@ -114,11 +123,10 @@ def stream_graph_sync(
 ) -> DataFrame:
     """Keep the graph in step with streams of new sessions and neurons, and list its edges."""
     subjects = read_table(spark, tables_dir or data_dir, "subjects")
-    streams = (stream_table(spark, data_dir, table) for table in ("sessions", "neurons"))
     merge = partial(graph_sync.merge_batch, subjects=subjects)
-    warehouse = Warehouse(spark, warehouse_dir)
-    rows = graph_sync.tagged_rows(*streams)
-    return run_stream(rows, warehouse, "graph", merge, interval=interval).read("edges")
+    rows = graph_sync.tagged_rows(*stream_tables(spark, data_dir, "sessions", "neurons"))
+    sink = WarehouseSink(Warehouse(spark, warehouse_dir), "graph", merge)
+    return sink.run(rows, "append", interval).read("edges")
 
 
 def stream_search_matches(
@@ -130,13 +138,17 @@ def stream_search_matches(
     least_similarity: float = 0.85,
 ) -> DataFrame:
     """Alert the saved searches whenever a closely matching image enters the library."""
-    name = "search_alerts"
+    table = "search_alerts"
 
     def alert(change: Change, images: DataFrame) -> None:
-        searches = usable_vectors(read_table(spark, tables_dir or data_dir, "searches"), "search_id")
-        close = candidates(searches, usable_vectors(images, IMAGE), Wanted(least=least_similarity))
+        close = candidates(
+            usable_vectors(read_table(spark, tables_dir or data_dir, "searches"), "search_id"),
+            usable_vectors(images, IMAGE),
+            Wanted(least=least_similarity),
+        )
         alerts = close.toDF("search_id", IMAGE, "similarity").join(images, IMAGE)
-        change.append(name, alerts.select("search_id", IMAGE, "label", "similarity"))
+        change.append(table, alerts.select("search_id", IMAGE, "label", "similarity"))
 
-    library = stream_table(spark, data_dir, "stimuli")
-    return run_stream(library, Warehouse(spark, warehouse_dir), name, alert, interval=interval).read(name)
+    [library] = stream_tables(spark, data_dir, "stimuli")
+    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, alert)
+    return sink.run(library.select(IMAGE, "label", "embedding"), "append", interval).read(table)

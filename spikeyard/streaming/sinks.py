@@ -1,45 +1,53 @@
 """Writing each batch of a stream into a warehouse exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from spikeyard.runtime import materialize
-from spikeyard.sources.warehouse import Change, Snapshot, Warehouse
+from spikeyard.sources.warehouse import Change, Snapshot, Warehouse, no_rows
 
 
-def run_stream(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: Callable[[Change, DataFrame], object],
-    output_mode: str = "append",
-    interval: str | None = None,
-) -> Snapshot:
-    """Let `apply` stage each batch, and commit it together with the batch's number.
+@dataclass(frozen=True)
+class WarehouseSink:
+    """Lets `stage` write each batch into a change, and commits it with the batch's number.
 
     A batch that Spark replays after a stop is recognised by that number and changes nothing. The
-    stream's checkpoint lives in the warehouse, so the two cannot get out of step. The stream ends
-    once it has caught up, unless an `interval` such as '1 minute' keeps it polling.
+    stream's checkpoint lives in the warehouse under `name`, so the two cannot get out of step.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    warehouse: Warehouse
+    name: str
+    stage: Callable[[Change, DataFrame], None]
+
+    def run(self, rows: DataFrame, output_mode: str, interval: str | None = None) -> Snapshot:
+        """Run a stream until it has caught up, or for good at an `interval` like '1 minute'."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        query = (
+            rows.writeStream.foreachBatch(self._commit_batch)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}")
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+        # If nothing has ever arrived, an empty batch gives the caller empty tables to read.
+        change = self.warehouse.begin()
+        if self.name not in change.batches:
+            self.stage(change, no_rows(self.warehouse.spark, rows.schema))
+        return change.commit()
+
+    def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         # This runs the batch once, which even a replay needs to update Spark's state, and hands
         # it to the main session, where adaptive execution is not switched off.
-        stored = materialize(batch, warehouse.spark)
-        change = warehouse.begin()
-        if batch_id > change.batches.get(name, -1):
-            apply(change, stored)
-            change.batches[name] = batch_id
+        stored = materialize(batch, self.warehouse.spark)
+        change = self.warehouse.begin()
+        if batch_id > change.batches.get(self.name, -1):
+            self.stage(change, stored)
+            change.batches[self.name] = batch_id
             change.commit()
-
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-    query.awaitTermination()
-    return warehouse.snapshot()

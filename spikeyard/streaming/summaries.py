@@ -35,10 +35,10 @@ def daily_arrivals(versions: DataFrame) -> DataFrame:
 
 def matched_units(units: DataFrame, electrodes: DataFrame) -> DataFrame:
     """Each unit once, as soon as its first electrode is known. Trains never enter the state."""
-    narrow = units.select(*UNIT_KEY, first_electrode(), F.array_size("spike_times").alias("n_spikes"))
     return (
-        narrow.join(electrodes, ELECTRODE_KEY)
+        units.select(*UNIT_KEY, first_electrode(), F.array_size("spike_times").alias("n_spikes"))
         .dropDuplicates(UNIT_KEY)
+        .join(electrodes.dropDuplicates(ELECTRODE_KEY), ELECTRODE_KEY)
         .selectExpr(*UNIT_KEY, "location AS brain_region", "n_spikes")
     )
 
@@ -48,7 +48,9 @@ def region_summary(neurons: DataFrame) -> DataFrame:
 
     Streams have no distinct count, so each session's first appearance in a region is counted.
     """
-    rates = neurons.select("brain_region", "neuron_id", finite_or_null("mean_firing_rate").alias("rate"))
+    rates = neurons.select(
+        "brain_region", "neuron_id", finite_or_null("mean_firing_rate").alias("rate")
+    )
     debuts = neurons.select("brain_region", "session_id").dropDuplicates()
     fastest = "min(IF(rate IS NULL, NULL, struct(-rate, neuron_id))).neuron_id"
     return (
@@ -67,7 +69,9 @@ def region_summary(neurons: DataFrame) -> DataFrame:
 
 def session_counts(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Per session seen in either input, its numbers of neurons and trials."""
-    rows = stack([neurons.select("session_id", "neuron_id"), trials.select("session_id", "trial_id")])
+    rows = stack(
+        [neurons.select("session_id", "neuron_id"), trials.select("session_id", "trial_id")]
+    )
     return (
         rows.where("session_id IS NOT NULL")
         .groupBy("session_id")

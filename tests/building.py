@@ -46,7 +46,9 @@ def deliver(folder: Path | str, **tables: list[dict]) -> str:
 
 def data_folder(folder: Path | str, *parts: Tables, **tables: list[dict]) -> str:
     """A data folder with every table, holding the rows of all parts and keyword arguments."""
-    merged = {name: [row for part in (*parts, tables) for row in part.get(name, [])] for name in SCHEMAS}
+    merged = {
+        name: [row for part in (*parts, tables) for row in part.get(name, [])] for name in SCHEMAS
+    }
     return deliver(folder, **merged)
 
 

@@ -63,7 +63,9 @@ class OddTables:
     def _train(self) -> list:
         """Times on a coarse grid, so that many hit a window's edge, with some bursts."""
         times = [self.random.randrange(-16, 400) / 8 for _ in range(self.pick([0, 1, 2, 30, 90]))]
-        times += [start + self.random.randrange(16) / 1024 for start in times[:8] * self.pick([0, 3])]
+        times += [
+            start + self.random.randrange(16) / 1024 for start in times[:8] * self.pick([0, 3])
+        ]
         return [self._rarely(time, [*ODD_NUMBERS, 65537.0, 1e12], 0.005) for time in times]
 
     def _trial(self) -> dict:
@@ -71,17 +73,23 @@ class OddTables:
         times = {
             "start_time": start,
             "stim_on_time": start + 0.5,
-            "stim_off_time": self._rarely(start + self.pick([0.5, 1.25, 1.5, 1.5, 0.25]), [40.0, 1e300]),
+            "stim_off_time": self._rarely(
+                start + self.pick([0.5, 1.25, 1.5, 1.5, 0.25]), [40.0, 1e300]
+            ),
             "stop_time": start + self.pick([1.5, 3.0, 20.0]),
             "delay1_time": start + 2,
             "response_time": start + self.random.randrange(12) / 4,
             "response_value": self.pick([1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 3.5]),
         }
         return {name: self._rarely(value, ODD_NUMBERS) for name, value in times.items()} | {
-            "stim_phase": self._rarely(self.pick(["learn", "recognition", "recognition"]), ["Learn", None]),
+            "stim_phase": self._rarely(
+                self.pick(["learn", "recognition", "recognition"]), ["Learn", None]
+            ),
             "new_old_labels_recog": self._rarely(self.pick(["old", "new"]), ["NA", "OLD", None]),
             "category_name": self.pick(CATEGORIES),
-            "external_image_file": self._rarely(self.pick(IMAGES[:12]), ["", "gone.jpg", None], 0.1),
+            "external_image_file": self._rarely(
+                self.pick(IMAGES[:12]), ["", "gone.jpg", None], 0.1
+            ),
         }
 
     def _stored(self) -> Tables:
@@ -91,7 +99,9 @@ class OddTables:
                 "unit_index": self.pick([0, 1, 2, 3, 4, None]),
                 "brain_region": self.pick(REGIONS),
                 "n_spikes": self.pick([None, 0, 17, -3]),
-                "mean_firing_rate": self._rarely(self.random.randrange(1, 30) / 8, ODD_NUMBERS, 0.1),
+                "mean_firing_rate": self._rarely(
+                    self.random.randrange(1, 30) / 8, ODD_NUMBERS, 0.1
+                ),
                 "spike_times": self._rarely(self._train(), [None, [2.0] * 25]),
                 "isolation_dist": self._rarely(self.pick([5.0, 15.0, 40.0]), ODD_NUMBERS, 0.3),
                 "snr": self._rarely(self.pick([1.0, 2.0, 6.0]), ODD_NUMBERS, 0.3),
@@ -131,9 +141,15 @@ class OddTables:
 
     def _unit(self) -> dict:
         return {
-            "electrodes": self._rarely([self.random.randrange(3), 0], [None, [], [7], [None, 0]], 0.04),
-            "spike_times": self._rarely(self._train(), [None, [2.0, 5.0, 2.0], [math.nan] * 2, [1.0, None]]),
-            "origclusterid": self._rarely(self.pick([-3.75, 2.0**31 - 0.5]), [*ODD_NUMBERS, 2.0**31]),
+            "electrodes": self._rarely(
+                [self.random.randrange(3), 0], [None, [], [7], [None, 0]], 0.04
+            ),
+            "spike_times": self._rarely(
+                self._train(), [None, [2.0, 5.0, 2.0], [math.nan] * 2, [1.0, None]]
+            ),
+            "origclusterid": self._rarely(
+                self.pick([-3.75, 2.0**31 - 0.5]), [*ODD_NUMBERS, 2.0**31]
+            ),
             "isolationdist": self.pick([20.5, *ODD_NUMBERS]),
             "snr": self.pick([2.5, *ODD_NUMBERS]),
         }
@@ -141,13 +157,16 @@ class OddTables:
     def _document(self) -> dict:
         details = self._details()
         return {
-            "identifier": self.pick([*SESSIONS[5:], *(f"N{number}" for number in range(12)), "", None]),
+            "identifier": self.pick(
+                [*SESSIONS[5:], *(f"N{number}" for number in range(12)), "", None]
+            ),
             "institution": details.pop("institution"),
             "subject": {"subject_id": self.pick([*SUBJECTS[:3], "Q1", "Q2", None]), **details},
             "electrodes": [{"location": self.pick([*REGIONS, "Insula"])} for _ in range(3)],
             "units": [self._unit() for _ in range(self.pick([0, 0, 1, 3, 4]))],
             "trials": [
-                self._trial() | {"id": 9 - 4 * n, "stimcategory": self._rarely(2.5, ODD_NUMBERS, 0.04)}
+                self._trial()
+                | {"id": 9 - 4 * n, "stimcategory": self._rarely(2.5, ODD_NUMBERS, 0.04)}
                 for n in range(self.pick([0, 2, 4]))
             ],
         }
@@ -161,7 +180,9 @@ class OddTables:
             header = document | document["subject"] | {"session_start_time": self.pick(DATES)}
             rows = {
                 "raw_sessions": [header],
-                "raw_electrodes": [e | {"electrode_index": i} for i, e in enumerate(document["electrodes"])],
+                "raw_electrodes": [
+                    e | {"electrode_index": i} for i, e in enumerate(document["electrodes"])
+                ],
                 "raw_units": [unit | {"unit_index": i} for i, unit in enumerate(document["units"])],
                 "raw_trials": document["trials"],
                 "assets": [self._sighting() for _ in range(self.pick([1, 2, 4]))],

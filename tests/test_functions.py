@@ -36,7 +36,9 @@ def test_rounding_removes_binary_noise_and_keeps_odd_values(spark, either_ansi_m
 @given(st.lists(st.integers(-(10**9), 10**9), min_size=50, max_size=200))
 def test_rounding_agrees_with_decimal_arithmetic(spark, halves):
     values = [half * 0.00005 for half in halves]
-    rounded = [Decimal(f"{value:.15g}").quantize(Decimal("1e-4"), ROUND_HALF_UP) for value in values]
+    rounded = [
+        Decimal(f"{value:.15g}").quantize(Decimal("1e-4"), ROUND_HALF_UP) for value in values
+    ]
     assert_maps(spark, numbers.round4, list(zip(values, map(float, rounded))))
 
 
@@ -90,7 +92,11 @@ def test_instants_ignore_the_session_time_zone(spark, configure, zone):
 
 
 def test_text_expressions(spark):
-    assert_maps(spark, text.words, [("One CAFÉ,\tdog's 2", ["one", "café", "dog", "s", "2"]), (None, [])])
+    assert_maps(
+        spark, text.words, [("One CAFÉ,\tdog's 2", ["one", "café", "dog", "s", "2"]), (None, [])]
+    )
     assert_maps(spark, text.fold_spelling, [(" Left \t CA1\n", "left ca1"), (" ", "")])
     ages = [("P34Y", 34), ("007", 7), ("34 years", 34)]
-    assert_maps(spark, text.age_in_years, ages + [(odd, None) for odd in ("P34", "1000", "34\n", "")])
+    assert_maps(
+        spark, text.age_in_years, ages + [(odd, None) for odd in ("P34", "1000", "34\n", "")]
+    )

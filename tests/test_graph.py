@@ -56,7 +56,9 @@ def test_a_redelivered_session_takes_the_files_values_and_keeps_its_ids(spark, t
     assert_rows(vertices, described + [(name, None, None) for name in bare])
 
 
-def test_components_of_long_chains_and_a_hub_over_many_small_batches(spark, like_a_cluster, configure):
+def test_components_of_long_chains_and_a_hub_over_many_small_batches(
+    spark, like_a_cluster, configure
+):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     shuffled = random.Random(5).sample(range(100, 200), 100)
     pieces = [list(range(100)), shuffled, list(range(200, 300)), [300]]
@@ -69,5 +71,7 @@ def test_components_of_long_chains_and_a_hub_over_many_small_batches(spark, like
 def test_shortest_paths_from_a_chosen_neuron(spark, tmp_path):
     neurons = [{"neuron_id": number, "brain_region": "R"} for number in (1, 2)]
     folder = data_folder(tmp_path, neurons=[*neurons, {"neuron_id": 3}])
-    expected = [("Neuron:2", 0, None), ("BrainRegion:R", 1, "Neuron:2"), ("Neuron:1", 2, "BrainRegion:R")]
+    expected = [
+        ("Neuron:2", 0, None), ("BrainRegion:R", 1, "Neuron:2"), ("Neuron:1", 2, "BrainRegion:R")
+    ]
     assert_rows(jobs.graph_shortest_paths(spark, folder, neuron_id=2), expected)

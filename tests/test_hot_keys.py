@@ -51,7 +51,8 @@ def test_pack_splits_the_hot_key_and_loses_nothing(one_hot_key):
 
 
 def test_preceding_equals_a_window_over_the_whole_group(skewed):
-    earlier = Window.partitionBy("key").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy("key").orderBy(F.desc("id"))
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select(
         "*",
         F.coalesce(F.sum("value").over(earlier), F.lit(0)),

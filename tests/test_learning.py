@@ -29,7 +29,9 @@ def test_cell_types_are_tight_clusters_of_the_true_features(spark, sample_dir, t
     assert np.mean(((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == types) >= 0.97
     assert ((points - centres[types]) ** 2).sum() <= 0.45 * (points**2).sum()
     written = Warehouse(spark, str(tmp_path))
-    assert_rows(written.read("type_centres").drop("n_neurons"), [(n, *c) for n, c in enumerate(centres)])
+    assert_rows(
+        written.read("type_centres").drop("n_neurons"), [(n, *c) for n, c in enumerate(centres)]
+    )
     scaling = zip(neuron_models.FIRING_FEATURES, features.mean(axis=0), features.std(axis=0))
     assert_rows(written.read("feature_scaling"), list(scaling))
 
@@ -43,7 +45,9 @@ def test_isolation_estimates_beat_the_mean(spark, sample_dir):
 def test_every_neuron_gets_a_finite_isolation_estimate(spark, odd_dir):
     found = rows_of(learning.predict_isolation(spark, odd_dir))
     given = {n["neuron_id"]: n["isolation_dist"] for n in read_rows(odd_dir, "neurons")}
-    expected = [(key, key % 5, d if plain.finite(d) and d > 0 else None) for key, d in given.items()]
+    expected = [
+        (key, key % 5, d if plain.finite(d) and d > 0 else None) for key, d in given.items()
+    ]
     assert_rows([row[:3] for row in found], expected)
     assert all(plain.finite(row[3]) and row[3] > 0 for row in found)
 
@@ -80,13 +84,16 @@ def test_every_trial_gets_a_category_of_its_sessions_other_folds(spark, odd_dir)
     for _, trials, _ in plain.session_responses(odd_dir, plain.has_category):
         for trial in trials:
             _, session, fold, category, predicted = found.pop(trial["trial_id"])
-            assert (session, fold, category) == (trial["session_id"], trial["trial_id"] % 5, trial["category_name"])
+            assert (session, category) == (trial["session_id"], trial["category_name"])
+            assert fold == trial["trial_id"] % 5
             assert predicted in {t["category_name"] for t in trials if t["trial_id"] % 5 != fold}
     assert not found
 
 
 def test_decoders_abstain_where_the_other_folds_teach_nothing(spark):
-    neurons = table(spark, "neurons", [{"neuron_id": n, "session_id": s} for n, s in enumerate("AB")])
+    neurons = table(
+        spark, "neurons", [{"neuron_id": n, "session_id": s} for n, s in enumerate("AB")]
+    )
     shown = [(0, "A", "old"), (5, "A", "new"), (1, "B", "old"), (2, "B", "new"), (3, "C", "new")]
     trials = table(
         spark,
@@ -132,7 +139,9 @@ def test_planted_states_are_recovered_across_stretches(spark):
     planted = np.repeat(random.permutation([0, 1, 2] * 8), 25)
     counts = random.poisson(np.array([2, 9, 24])[planted]) + 1
     times = np.repeat(np.arange(len(planted)), counts) + random.random(counts.sum())
-    neurons = table(spark, "neurons", [{"session_id": "S", "spike_times": times[n::3]} for n in range(3)])
+    neurons = table(
+        spark, "neurons", [{"session_id": "S", "spike_times": times[n::3]} for n in range(3)]
+    )
     episodes = states.population_states(neurons, 3, 1.0, stretch_bins=128).toPandas()
     episodes = episodes.sort_values("episode_index")
 
@@ -164,7 +173,6 @@ def test_episodes_hold_every_spike_once(spark, odd_dir):
 )
 def test_results_do_not_depend_on_partitioning(spark, odd_dir, configure, job):
     first = rows_of(job(spark, odd_dir))
-    configure(
-        {"spark.sql.shuffle.partitions": "11", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    configure({"spark.sql.shuffle.partitions": "11"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_rows(job(spark, odd_dir), first)

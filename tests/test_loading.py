@@ -68,7 +68,9 @@ ONE_UNIT = [("Hip", [3.0, 1.0, 2.0])]
 
 def assert_graph_agrees_with_tables(warehouse: Warehouse) -> None:
     snapshot = warehouse.snapshot()
-    for stored, derived in zip(stored_graph(snapshot), graph.build_graph(*stored_tables(snapshot)[:3])):
+    for stored, derived in zip(
+        stored_graph(snapshot), graph.build_graph(*stored_tables(snapshot)[:3])
+    ):
         assert_rows(stored, derived)
 
 
@@ -183,7 +185,9 @@ def test_a_single_step_adds_nothing_the_second_time(spark, odd_dir, tmp_path, jo
 
 def test_validation_divides_all_raw_rows_by_file(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    faulty = {row[0] for row in rows_of(ingest_steps.validate_recordings(spark, odd_dir, warehouse.root))}
+    faulty = {
+        row[0] for row in rows_of(ingest_steps.validate_recordings(spark, odd_dir, warehouse.root))
+    }
     for part, table in read_raw(spark, odd_dir)._asdict().items():
         rows = rows_of(table)
         assert_rows(warehouse.read(f"quarantined_{part}"), [r for r in rows if r[0] in faulty])
@@ -202,7 +206,9 @@ def test_manifest_report_and_violations_are_written(spark, tmp_path):
     for job in (ingest_steps.discover_assets, ingest.ingest_report, ingest_steps.check_integrity):
         job(spark, folder, folder)
     warehouse = Warehouse(spark, folder)
-    assert_rows(warehouse.read("manifest").select("asset_path"), [("b.nwb",), ("c.nwb",), ("d.nwb",)])
+    assert_rows(
+        warehouse.read("manifest").select("asset_path"), [("b.nwb",), ("c.nwb",), ("d.nwb",)]
+    )
     assert_rows(warehouse.read("ingest_totals"), [(4, 1, 0, 1, 2, 3, 2)])
     violations = [
         ("sessions", "foreign_key", '{"subject_id":"nobody"}', 1),

@@ -16,7 +16,9 @@ from tests.comparing import assert_rows, rows_of
 
 def directions(rows: list[dict], key: str) -> dict:
     vectors = {row[key]: row["embedding"] or [] for row in rows}
-    usable = {k: v for k, v in vectors.items() if len(v) == 32 and all(map(plain.finite, v)) and any(v)}
+    usable = {
+        k: v for k, v in vectors.items() if len(v) == 32 and all(map(plain.finite, v)) and any(v)
+    }
     return {name: np.array(vector) / np.linalg.norm(vector) for name, vector in usable.items()}
 
 
@@ -42,7 +44,9 @@ def test_the_written_index_finds_most_true_matches(spark, data_dir, tmp_path):
     images = directions(read_rows(data_dir, "stimuli"), IMAGE)
     found = search.search_stimuli_approx(spark, data_dir, str(tmp_path))
     assert recall_of(found, searches, images, 10) >= 0.9
-    assert_rows(search.search_stimuli_approx(spark, data_dir, str(tmp_path), reuse_index=True), found)
+    assert_rows(
+        search.search_stimuli_approx(spark, data_dir, str(tmp_path), reuse_index=True), found
+    )
 
 
 def test_most_similar_images_are_found(spark, data_dir):
@@ -63,7 +67,9 @@ def test_a_deep_index_copes_with_shapeless_vectors_and_many_copies(spark):
     queries = usable_vectors(table(spark, "searches", searches), "search_id")
     found = rank_matches(vector_index.search_index(index, queries, 5), 5)
     result = found.select("query_id", "match_rank", "item_id", "similarity")
-    assert recall_of(result, directions(searches, "search_id"), directions(stimuli, IMAGE), 5) >= 0.9
+    assert recall_of(
+        result, directions(searches, "search_id"), directions(stimuli, IMAGE), 5
+    ) >= 0.9
 
 
 def test_an_empty_library_has_no_matches(spark, empty_dir):
@@ -74,17 +80,23 @@ def test_too_many_queries_to_broadcast_get_the_same_matches(spark, odd_dir):
     searches, stimuli = read_tables(spark, odd_dir, "searches", "stimuli")
     sides = usable_vectors(searches, "search_id"), usable_vectors(stimuli, IMAGE)
     in_groups = candidates(*sides, Wanted(4), broadcast_limit=3)
-    assert_rows(rank_matches(in_groups, 4), rank_matches(candidates(*sides, Wanted(4)), 4), tolerance=0)
+    assert_rows(
+        rank_matches(in_groups, 4), rank_matches(candidates(*sides, Wanted(4)), 4), tolerance=0
+    )
 
 
 def library(**texts: tuple) -> list[dict]:
-    return [{IMAGE: name, "label": label, "description": text} for name, (label, text) in texts.items()]
+    return [
+        {IMAGE: name, "label": label, "description": text} for name, (label, text) in texts.items()
+    ]
 
 
 def test_only_new_and_changed_texts_are_embedded_again(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     before = library(a=("cat", "A red cat."), b=("dog", "A wet dog."), c=(None, None))
-    after = library(a=("cat", "A red cat."), b=("fern", "A fern."), c=(None, None), d=("CAT", "a RED cat"))
+    after = library(
+        a=("cat", "A red cat."), b=("fern", "A fern."), c=(None, None), d=("CAT", "a RED cat")
+    )
     for name, stimuli in {"before": before, "after": after}.items():
         folder = data_folder(tmp_path / name, stimuli=stimuli)
         vectors = search.embed_stimulus_texts(spark, folder, warehouse.root)
@@ -98,7 +110,9 @@ def test_only_new_and_changed_texts_are_embedded_again(spark, tmp_path):
 
 
 def test_a_text_search_finds_images_of_that_word(spark, sample_dir):
-    cats = [row["search_id"] for row in read_rows(sample_dir, "searches") if row["search_text"] == "CAT"]
+    cats = [
+        row["search_id"] for row in read_rows(sample_dir, "searches") if row["search_text"] == "CAT"
+    ]
     found = search.search_stimuli_by_text(spark, sample_dir, k=3).toPandas()
     assert found[found.search_id.isin(cats)].label.str.lower().tolist() == ["cat"] * 3 * len(cats)
 
@@ -109,4 +123,6 @@ def test_any_model_can_encode(spark):
             return np.array([[len(text), 1] for text in texts], dtype=np.float32)
 
     encoder = text_search.model_encoder("length", LengthModel)
-    assert_rows(encoder.embed(frame(spark, "text", [("cat",), ("",)])), [("cat", [3, 1]), ("", [0, 1])])
+    assert_rows(
+        encoder.embed(frame(spark, "text", [("cat",), ("",)])), [("cat", [3, 1]), ("", [0, 1])]
+    )

@@ -48,7 +48,9 @@ DATASETS = {
 }
 RAW_ROWS = {
     "raw_sessions": [DOCUMENT | DOCUMENT["subject"] | {"session_start_time": utc(2020, 1, 1, 15)}],
-    "raw_electrodes": [row | {"electrode_index": n} for n, row in enumerate(DOCUMENT["electrodes"])],
+    "raw_electrodes": [
+        row | {"electrode_index": n} for n, row in enumerate(DOCUMENT["electrodes"])
+    ],
     "raw_units": [row | {"unit_index": n} for n, row in enumerate(DOCUMENT["units"])],
     "raw_trials": DOCUMENT["trials"],
 }

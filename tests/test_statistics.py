@@ -5,7 +5,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from spikeyard.operators import covariation, resampling, synchrony
+from spikeyard.operators import components, correlations, resampling, synchrony
 from spikeyard.plans import behavior, learning, responses, responses_sql, spikes, spikes_sql
 from spikeyard.sources.tables import read_table, read_tables
 from spikeyard.sources.warehouse import Warehouse
@@ -22,7 +22,9 @@ def test_recognition_performance(spark, data_dir):
     ]
     expected = []
     for session, trials in plain.grouped(answers, "session_id").items():
-        is_old, says_old = plain.old_flags(trials), np.array([t["response_value"] > 3 for t in trials])
+        is_old, says_old = plain.old_flags(trials), np.array(
+            [t["response_value"] > 3 for t in trials]
+        )
         counts = [int(n.sum()) for n in (is_old, ~is_old, is_old & says_old, ~is_old & says_old)]
         h, f = (NormalDist().inv_cdf((counts[i + 2] + 0.5) / (counts[i] + 1)) for i in (0, 1))
         scores = (h - f, -(h + f) / 2) if all(counts[:2]) else (None, None)
@@ -36,7 +38,9 @@ def test_encoding_models_equal_a_dense_ridge_regression(spark, data_dir):
     for neurons, trials, counts in plain.session_responses(data_dir, plain.has_category):
         names, codes = np.unique([trial["category_name"] for trial in trials], return_inverse=True)
         terms = ["intercept", "old", *(f"category:{name}" for name in names)]
-        design = np.column_stack([np.ones(len(trials)), plain.old_flags(trials), np.eye(len(names))[codes]])
+        design = np.column_stack(
+            [np.ones(len(trials)), plain.old_flags(trials), np.eye(len(names))[codes]]
+        )
         penalty = np.diag([0] + [1] * (len(terms) - 1))
         weights = np.linalg.solve(design.T @ design + penalty, design.T @ counts)
         for neuron, own in zip(neurons, weights.T.tolist()):
@@ -79,15 +83,19 @@ def test_population_components(spark, data_dir, tmp_path):
 
 def test_sessions_too_large_for_a_task_get_the_same_components(spark, odd_dir):
     neurons, trials = read_tables(spark, odd_dir, "neurons", "trials")
-    loadings = covariation.component_loadings(neurons, trials, 3, direct_cells=120)
+    loadings = components.component_loadings(neurons, trials, 3, direct_responses=120)
     assert_principal_components(loadings, odd_dir, tolerance=1e-5)
 
 
 def test_quantiles_are_within_one_point_of_their_rank(spark, data_dir):
-    found = plain.grouped(spikes.spike_time_quantiles(spark, data_dir).toArrow().to_pylist(), "brain_region")
+    found = plain.grouped(
+        spikes.spike_time_quantiles(spark, data_dir).toArrow().to_pylist(), "brain_region"
+    )
     for region, neurons in plain.grouped(read_rows(data_dir, "neurons"), "brain_region").items():
         times = np.concatenate([plain.spikes_of(neuron) for neuron in neurons])
-        assert [row["percentile"] for row in found[region]] == [5, 25, 50, 75, 95] * bool(len(times))
+        assert [
+            row["percentile"] for row in found[region]
+        ] == [5, 25, 50, 75, 95] * bool(len(times))
         for row in found[region]:
             assert row["n_spikes"] == len(times)
             assert 100 * np.mean(times < row["spike_time"]) <= row["percentile"] + 1
@@ -121,7 +129,9 @@ def test_permutation_test_is_near_the_exact_p_value(spark, data_dir):
 
 
 def assert_bootstrap_intervals(result, neurons: list[dict]) -> None:
-    rated = [n for n in neurons if n["session_id"] is not None and plain.finite(n["mean_firing_rate"])]
+    rated = [
+        n for n in neurons if n["session_id"] is not None and plain.finite(n["mean_firing_rate"])
+    ]
     found, well_placed = {row[0]: row[1:] for row in rows_of(result)}, []
     for region, members in plain.grouped(rated, "brain_region").items():
         sessions = plain.grouped(members, "session_id").values()
@@ -143,16 +153,20 @@ def test_bootstrap_intervals(spark, data_dir):
 
 def test_bootstrap_in_blocks_keeps_the_spread_between_blocks(spark, like_a_cluster):
     neurons = [
-        {"session_id": f"{n:03}", "brain_region": "R", "mean_firing_rate": float(n)} for n in range(50)
+        {
+            "session_id": f"{n:03}", "brain_region": "R", "mean_firing_rate": float(n)
+        } for n in range(50)
     ]
-    result = resampling.region_rate_bootstrap(table(spark, "neurons", neurons), 1000, 0.95, block_size=7)
+    result = resampling.region_rate_bootstrap(
+        table(spark, "neurons", neurons), 1000, 0.95, block_size=7
+    )
     assert_bootstrap_intervals(result, neurons)
 
 
 def test_small_tiles_give_the_same_pairs(spark, odd_dir):
     neurons, trials = read_tables(spark, odd_dir, "neurons", "trials")
-    correlations = covariation.noise_correlations(neurons, trials, block_neurons=4, slice_trial_ids=300)
-    assert_matches_sql(correlations, responses_sql.NOISE_CORRELATIONS, odd_dir)
+    tiled = correlations.noise_correlations(neurons, trials, block_neurons=4, slice_trial_ids=300)
+    assert_matches_sql(tiled, responses_sql.NOISE_CORRELATIONS, odd_dir)
 
 
 def test_small_tiles_give_the_same_synchrony(spark, sample_dir):

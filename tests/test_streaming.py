@@ -50,9 +50,16 @@ def test_files_load_in_the_order_in_which_they_were_listed(run, folder, warehous
 def test_a_late_sighting_corrects_its_day(run):
     def sighting(path, listed_day, size):
         listed_at = utc(2024, 5, listed_day)
-        return {"asset_path": path, "modified_at": utc(2024, 5, 1), "listed_at": listed_at, "size_bytes": size}
-
-    days = run(jobs.stream_asset_arrivals, assets=[sighting("a.nwb", 9, 5), sighting("b.NWB", 9, None)])
+        return {
+            "asset_path": path,
+            "modified_at": utc(2024, 5, 1),
+            "listed_at": listed_at,
+            "size_bytes": size,
+        }
+
+    days = run(
+        jobs.stream_asset_arrivals, assets=[sighting("a.nwb", 9, 5), sighting("b.NWB", 9, None)]
+    )
     assert_rows(days, [(date(2024, 5, 1), 2, 1, 5, 2)])
     days = run(jobs.stream_asset_arrivals, assets=[sighting("a.nwb", 2, 7)] * 2)
     assert_rows(days, [(date(2024, 5, 1), 2, 1, 7, 1)])
@@ -61,19 +68,33 @@ def test_a_late_sighting_corrects_its_day(run):
 def test_units_and_electrodes_wait_for_each_other_across_a_restart(run):
     file = recording("a.nwb", "X", [("Hip", [1.0, 2.0]), (None, None), ("Never", [])])
     units, electrodes = file["raw_units"], file["raw_electrodes"]
-    assert_rows(run(jobs.stream_unit_regions, raw_units=units[:1], raw_electrodes=electrodes[1:2]), [])
+    assert_rows(
+        run(jobs.stream_unit_regions, raw_units=units[:1], raw_electrodes=electrodes[1:2]), []
+    )
     expected = [("a.nwb", 0, "Hip", 2), ("a.nwb", 1, None, None)]
     for _ in range(2):
-        matched = run(jobs.stream_unit_regions, raw_units=units[1:] * 2, raw_electrodes=electrodes[:1])
+        matched = run(
+            jobs.stream_unit_regions, raw_units=units[1:] * 2, raw_electrodes=electrodes[:1]
+        )
         assert_rows(matched, expected)
 
 
 def test_a_session_that_spans_batches_counts_once(run):
     def neuron(key, session, region, rate):
-        return {"neuron_id": key, "session_id": session, "brain_region": region, "mean_firing_rate": rate}
+        return {
+            "neuron_id": key,
+            "session_id": session,
+            "brain_region": region,
+            "mean_firing_rate": rate,
+        }
 
-    run(jobs.stream_region_summary, neurons=[neuron(5, "A", None, 4.0), neuron(6, None, "R", math.nan)])
-    regions = run(jobs.stream_region_summary, neurons=[neuron(2, "A", None, 4.0), neuron(1, "B", None, 1.0)])
+    run(
+        jobs.stream_region_summary,
+        neurons=[neuron(5, "A", None, 4.0), neuron(6, None, "R", math.nan)],
+    )
+    regions = run(
+        jobs.stream_region_summary, neurons=[neuron(2, "A", None, 4.0), neuron(1, "B", None, 1.0)]
+    )
     assert_rows(regions, [(None, 3, 2, 3.0, 1.0, 4.0, 2), ("R", 1, 0, None, None, None, None)])
 
 
@@ -94,7 +115,9 @@ def test_an_edge_waits_until_both_its_ends_exist(run, warehouse):
     edges = run(jobs.stream_graph_sync, subjects=[{"subject_id": "P"}], neurons=neurons)
     assert_rows(edges, [("Neuron:1", "BrainRegion:R", "LOCATED_IN")])
 
-    edges = run(jobs.stream_graph_sync, sessions=[{"session_id": "A", "subject_id": "P"}], neurons=neurons)
+    edges = run(
+        jobs.stream_graph_sync, sessions=[{"session_id": "A", "subject_id": "P"}], neurons=neurons
+    )
     path = ["Subject:P", "Session:A", "Neuron:1", "BrainRegion:R"]
     assert_rows(edges.drop("type"), list(zip(path, path[1:])))
     assert_rows(warehouse.read("vertices").select("id"), [(name,) for name in path])
@@ -114,6 +137,10 @@ def test_a_batch_replayed_after_its_commit_repeats_no_alert(run, monkeypatch):
     searches = [{"search_id": 1, "embedding": [1.0] * 32}]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Change, "commit", commit_and_stop)
-        run(jobs.stream_search_matches, searches=searches, stimuli=[image("a", 2.0), image("b", -1.0)])
+        run(
+            jobs.stream_search_matches,
+            searches=searches,
+            stimuli=[image("a", 2.0), image("b", -1.0)],
+        )
     alerts = run(jobs.stream_search_matches, stimuli=[image("c", 1.0)])
     assert_rows(alerts, [(1, "a", None, 1.0), (1, "c", None, 1.0)])
