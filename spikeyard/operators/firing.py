@@ -207,8 +207,9 @@ def spike_events(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     windows = succeeded.selectExpr(
         "session_id", f"stack(2, {trial}, {pause}) AS (trial_id, opens, closes)"
     ).where("opens < closes")
+    # Trains grow manifold here, so they are spread by session even if few enough to broadcast.
     return (
-        per_window(neurons, windows, spikes=spikes_between("opens", "closes"))
+        per_window(neurons.hint("merge"), windows, spikes=spikes_between("opens", "closes"))
         .selectExpr("*", "explode(spikes) AS spike_time")
         .selectExpr(
             "session_id",

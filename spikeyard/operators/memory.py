@@ -46,7 +46,7 @@ def memory_selective_neurons(neurons: DataFrame, trials: DataFrame) -> DataFrame
 
 def memory_permutation_test(neurons: DataFrame, trials: DataFrame, shuffles: int) -> DataFrame:
     """Per neuron the difference of its mean old and new responses, and its two-sided p value."""
-    return spread_out(_response_histograms(neurons, trials), "neuron_id").select(
+    return spread_out(_response_histograms(neurons, trials)).select(
         "neuron_id",
         F.expr("n_old + n_new AS n_trials"),
         F.expr("mean_old - mean_new AS difference"),

@@ -107,7 +107,7 @@ def region_rate_bootstrap(
     )
     parts = partial_means(F.xxhash64(*region), "n_sessions", "block", "rates")
     means = (
-        spread_out(lookup(blocks, regions, region), *region, "block")
+        spread_out(lookup(blocks, regions, region))
         .select(*regions.columns, F.posexplode_outer(parts).alias("resample", "part"))
         .groupBy(*regions.columns, "resample")
         .agg(F.expr("least(greatest(sum(part), least_rate), greatest_rate) AS mean"))

@@ -28,6 +28,8 @@ _STEPS_PER_POOLING = 8
 _STRETCHES_AT_ONCE = 1000
 _INITIAL_STAY = 0.9
 _TINY = 1e-9
+# Absurd times share the outermost bins, so that bin numbers cannot overflow.
+_FARTHEST_BIN = 2.0**60
 
 
 def population_states(
@@ -63,43 +65,45 @@ def population_states(
 def _stretches(
     neurons: DataFrame, n_states: int, bin_seconds: float, stretch_bins: int
 ) -> DataFrame:
-    """Per stretch its `first_bin`, `n_bins`, the `bins` with spikes and starting `statistics`."""
-    far = 2.0**60
-    binned = single_spikes(neurons.where("session_id IS NOT NULL")).selectExpr(
-        "session_id", f"floor(least(greatest(spike_time / {bin_seconds}D, -{far}), {far})) AS bin"
-    )
-    stretches = (
-        count_by(binned, ["session_id", "bin"], "n")
-        .groupBy("session_id", F.expr(f"bin - pmod(bin, {stretch_bins}) AS origin"))
-        .agg(
-            F.expr("collect_list(bin) AS bins"),
-            F.expr("collect_list(n) AS counts"),
-            F.expr("avg(n) AS mean"),
-        )
-    )
-    extents = stretches.groupBy("session_id").agg(
-        F.expr("min(array_min(bins)) AS earliest"), F.expr("max(array_max(bins)) AS latest")
-    )
+    """Per stretch its extent, the `bins` with spikes, their `counts` and first `statistics`."""
     # The states start evenly spread around the mean count, and inclined to persist.
     switch = (1 - _INITIAL_STAY) / max(n_states - 1, 1)
     start = []
     for state in range(n_states):
         moves = [f"{_INITIAL_STAY if to == state else switch}D" for to in range(n_states)]
-        start += ["1D", f"mean * {0.5 + (state + 0.5) / n_states}D", *moves]
-    return lookup(stretches, extents, ["session_id"]).selectExpr(
-        "session_id",
-        "greatest(origin, earliest) AS first_bin",
-        f"least(origin + {stretch_bins}, latest + 1) - greatest(origin, earliest) AS n_bins",
-        "bins",
-        "counts",
-        f"transform(array({', '.join(start)}), v -> v * size(bins) / {n_states}) AS statistics",
+        start += ["1D", f"avg(n) * {0.5 + (state + 0.5) / n_states}D", *moves]
+    statistics = ", ".join(f"{value} * count(*) / {n_states}" for value in start)
+
+    position = f"least(greatest(spike_time / {bin_seconds}D, -{_FARTHEST_BIN}), {_FARTHEST_BIN})"
+    spikes = single_spikes(neurons.where("session_id IS NOT NULL"))
+    return (
+        count_by(spikes.selectExpr("*", f"floor({position}) AS bin"), ["session_id", "bin"], "n")
+        .groupBy("session_id", F.expr(f"bin - pmod(bin, {stretch_bins}) AS first_bin"))
+        .agg(
+            F.expr("collect_list(bin) AS bins"),
+            F.expr("collect_list(n) AS counts"),
+            F.expr(f"array({statistics}) AS statistics"),
+        )
+        .withColumn("end_bin", F.col("first_bin") + stretch_bins)
     )
 
 
 def _map_pooled(stretches: DataFrame, n_states: int, work: Callable, schema) -> DataFrame:
-    """Apply `work` to batches of stretches, which carry their session's `pooled` statistics."""
-    totals = vector_sum("statistics", n_states * (n_states + 2)).alias("pooled")
-    pooled = lookup(stretches, stretches.groupBy("session_id").agg(totals), ["session_id"])
+    """Apply `work` to batches of stretches, which carry their session's `pooled` statistics.
+
+    A session's outer stretches are cut back to its first and last spike.
+    """
+    sessions = stretches.groupBy("session_id").agg(
+        vector_sum("statistics", n_states * (n_states + 2)).alias("pooled"),
+        F.expr("min(array_min(bins)) AS earliest"),
+        F.expr("max(array_max(bins)) AS latest"),
+    )
+    pooled = (
+        lookup(stretches, sessions, ["session_id"])
+        .withColumn("first_bin", F.expr("greatest(first_bin, earliest)"))
+        .withColumn("end_bin", F.expr("least(end_bin, latest + 1)"))
+        .drop("earliest", "latest")
+    )
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,7 +115,8 @@ def _map_pooled(stretches: DataFrame, n_states: int, work: Callable, schema) ->
 
 def _dense_counts(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The counts by bin and stretch, and which of these bins exist."""
-    exists = np.arange(batch.n_bins.max())[:, None] < batch.n_bins.to_numpy()
+    lengths = (batch.end_bin - batch.first_bin).to_numpy()
+    exists = np.arange(lengths.max())[:, None] < lengths
     counts = np.zeros(exists.shape)
     owners = np.repeat(np.arange(len(batch)), batch.bins.map(len))
     places = np.concatenate(batch.bins.tolist()) - batch.first_bin.to_numpy()[owners]

@@ -14,6 +14,7 @@ from spikeyard.runtime import materialize, materialize_counted
 
 # How many Arrow batches of edges a task contracts at once.
 BATCHES_AT_ONCE = 100
+_HOPS_PER_STAGE = 5
 _STEPS_PER_STAGE = 5
 
 
@@ -92,24 +93,39 @@ def shortest_paths(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Breadth-first search from the `id`s in `start`, along edges in either direction.
 
     Returns each reached `id` with its `hops` and, as `previous`, its least neighbour one hop
-    nearer. An undirected edge never skips a level, so only the last two need to be excluded.
+    nearer. An undirected edge never skips a level, so a stage needs only the last two levels of
+    the one before it.
     """
-    links = materialize(both_directions(edges))
-    levels = [materialize(start.selectExpr("id", "0 AS hops", "nullif(id, id) AS previous"))]
-    for hops in count(1):
-        steps = links.join(levels[-1].selectExpr("id AS src"), "src", "left_semi")
-        neighbours = steps.selectExpr("dst AS id", f"{hops} AS hops", "src AS previous")
-        reached = (
-            stack([neighbours, *levels[-2:]])
-            .groupBy("id")
-            .agg(F.min("hops").alias("hops"), F.min("previous").alias("previous"))
-            .where(f"hops = {hops}")
+    # A second kind of link leads from each vertex to itself. It carries the reached vertices
+    # through the join, so that a hop reads them once and the plan of a stage stays a chain.
+    moves = both_directions(edges).withColumn("moves", F.lit(True))
+    ends = stack([moves.select("src"), start.selectExpr("id AS src")]).distinct()
+    links = materialize(moves.union(ends.selectExpr("src", "src AS dst", "false AS moves")))
+
+    found = [start.selectExpr("id", "0 AS hops", "nullif(id, id) AS previous")]
+    for done in count(0, _HOPS_PER_STAGE):
+        reached = found[-1].where(f"hops >= {done - 1}")
+        for level in range(done, done + _HOPS_PER_STAGE):
+            reached = _hop(reached, links, level)
+        stage, n_farthest = materialize_counted(
+            reached.where(f"hops > {done}"), f"hops = {done + _HOPS_PER_STAGE}"
         )
-        level, n_reached = materialize_counted(reached)
-        if not n_reached:
-            break
-        levels.append(level)
-    return stack(levels)
+        found.append(stage)
+        if not n_farthest:
+            return stack(found)
+
+
+def _hop(reached: DataFrame, links: DataFrame, level: int) -> DataFrame:
+    """The reached vertices, and the new neighbours of those that are `level` hops away."""
+    options = f"explode(IF(hops = {level}, array(false, true), array(false))) AS moves"
+    arrival = "struct(hops + int(moves) AS hops, IF(moves, src, previous) AS previous)"
+    return (
+        reached.selectExpr("id AS src", "hops", "previous", options)
+        .join(links, ["src", "moves"])
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.expr(f"min({arrival}) AS best"))
+        .select("id", "best.*")
+    )
 
 
 def bipartite_rank(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spikeyard.operators import correlations, memory, showings, tuning
-from spikeyard.sources.tables import read_trains
+from spikeyard.sources.tables import read_tables
 
 
 def stimulus_spike_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which neurons fired while each image was on screen, how often and how soon."""
-    return showings.stimulus_spike_counts(*read_trains(spark, data_dir, "trials"))
+    return showings.stimulus_spike_counts(*_neurons_and_trials(spark, data_dir))
 
 
 def stimulus_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the neurons and subjects that responded to each category, by year and overall."""
-    return showings.stimulus_reach(*read_trains(spark, data_dir, "trials", "sessions"))
+    return showings.stimulus_reach(*read_tables(spark, data_dir, "neurons", "trials", "sessions"))
 
 
 def peri_stimulus_histogram(
@@ -24,40 +24,44 @@ def peri_stimulus_histogram(
     bins_after: int = 8,
 ) -> DataFrame:
     """Show the mean course of firing around image onset, per brain region and image category."""
-    neurons, trials = read_trains(spark, data_dir, "trials")
+    neurons, trials = _neurons_and_trials(spark, data_dir)
     return tuning.peri_stimulus_histogram(neurons, trials, bin_seconds, bins_before, bins_after)
 
 
 def responsive_neurons(spark: SparkSession, data_dir: str, least_t: float = 2.576) -> DataFrame:
     """Test whether each neuron fires differently after an image appears than just before."""
-    return tuning.responsive_neurons(*read_trains(spark, data_dir, "trials"), least_t)
+    return tuning.responsive_neurons(*_neurons_and_trials(spark, data_dir), least_t)
 
 
 def category_selective_neurons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each neuron's preferred image category and how much its firing depends on category."""
-    return tuning.category_selective_neurons(*read_trains(spark, data_dir, "trials"))
+    return tuning.category_selective_neurons(*_neurons_and_trials(spark, data_dir))
 
 
 def category_similarity(spark: SparkSession, data_dir: str, least_neurons: int = 3) -> DataFrame:
     """Compare, per brain region, how alike the responses to two image categories are."""
-    return tuning.category_similarity(*read_trains(spark, data_dir, "trials"), least_neurons)
+    return tuning.category_similarity(*_neurons_and_trials(spark, data_dir), least_neurons)
 
 
 def noise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the trial-to-trial fluctuations of neurons recorded together."""
-    return correlations.noise_correlations(*read_trains(spark, data_dir, "trials"))
+    return correlations.noise_correlations(*_neurons_and_trials(spark, data_dir))
 
 
 def memory_selective_neurons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each neuron's firing tells images seen before from new ones."""
-    return memory.memory_selective_neurons(*read_trains(spark, data_dir, "trials"))
+    return memory.memory_selective_neurons(*_neurons_and_trials(spark, data_dir))
 
 
 def memory_permutation_test(spark: SparkSession, data_dir: str, shuffles: int = 1000) -> DataFrame:
     """Test by shuffling labels whether each neuron's firing differs for old and new images."""
-    return memory.memory_permutation_test(*read_trains(spark, data_dir, "trials"), shuffles)
+    return memory.memory_permutation_test(*_neurons_and_trials(spark, data_dir), shuffles)
 
 
 def subsequent_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each neuron's firing during learning for images later remembered and forgotten."""
-    return memory.subsequent_memory(*read_trains(spark, data_dir, "trials"))
+    return memory.subsequent_memory(*_neurons_and_trials(spark, data_dir))
+
+
+def _neurons_and_trials(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "neurons", "trials")

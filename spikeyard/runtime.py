@@ -57,15 +57,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, also returning the number of rows, which the write counts in passing."""
+def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like `materialize`, also counting in passing the rows that meet a SQL condition."""
     written = Observation()
-    table = materialize(rows.observe(written, F.count("*").alias("n_rows")))
+    table = materialize(rows.observe(written, F.expr(f"count_if({condition}) AS n_rows")))
     return table, written.get["n_rows"]
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by key over all cores, for rows that are few in bytes but costly to process.
+    """Deal rows that are few in bytes but costly to process out to all cores, by any keys.
 
     Left alone, adaptive execution would merge such partitions, since it goes by their size.
     """

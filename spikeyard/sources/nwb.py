@@ -96,5 +96,5 @@ def decode_recordings(listing: DataFrame, open_datasets: Opener = open_hdf5) ->
                     recording, error = pa.nulls(1, recording_type), repr(cause)
                 yield pa.record_batch([[asset["asset_path"]], recording, [error]], schema=schema)
 
-    urls = spread_out(listing.select("asset_path", "content_url"), "asset_path")
+    urls = spread_out(listing.select("asset_path", "content_url"))
     return with_status(urls.mapInArrow(decode, _DECODED))

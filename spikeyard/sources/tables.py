@@ -7,7 +7,6 @@ every job can read what a load has written.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spikeyard.schemas import SCHEMAS
 from spikeyard.sources.warehouse import Warehouse
@@ -38,7 +37,6 @@ class RawTables(NamedTuple):
 STORED_NAMES = StoredTables._fields
 # A stream works off a longer backlog in several batches, so a failure never loses more than one.
 FILES_PER_BATCH = 10_000
-_NEURONS_DEALT_TOGETHER = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -62,18 +60,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
-def read_trains(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
-    """The neurons, for a job that works on every spike, followed by the other tables named.
-
-    A small file holds millions of spikes, so one that would leave cores idle is dealt out to them.
-    """
-    neurons, *rest = read_tables(spark, data_dir, "neurons", *others)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * neurons.rdd.getNumPartitions() <= cores:
-        neurons = neurons.repartition(cores, F.expr(f"neuron_id div {_NEURONS_DEALT_TOGETHER}"))
-    return [neurons, *rest]
-
-
 def read_stored(spark: SparkSession, data_dir: str) -> StoredTables:
     """Subjects, sessions, neurons and trials."""
     return StoredTables(*read_tables(spark, data_dir, *STORED_NAMES))
