@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.operators.keyed import lookup
+from spikeyard.operators.keyed import bring_together, lookup
 from spikeyard.runtime import materialize
 
 BLOCK_ROWS = 4096
@@ -39,9 +39,8 @@ def pack(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
             yield batch.select(keys).take(starts).append_column(name, arrays)
 
     member = F.struct(*(column for column in rows.columns if column not in keys))
-    grouped = rows.hint("rebalance", *keys).sortWithinPartitions(*keys)
     schema = rows.select(*keys, F.array(member).alias(name)).schema.toNullable()
-    return grouped.select(*keys, member.alias(name)).mapInArrow(gather, schema)
+    return bring_together(rows, keys).select(*keys, member.alias(name)).mapInArrow(gather, schema)
 
 
 def session_blocks(neurons: DataFrame, block_neurons: int) -> DataFrame:

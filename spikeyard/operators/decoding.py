@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.operators.folds import N_FOLDS, fold_of
-from spikeyard.operators.keyed import lookup
+from spikeyard.operators.keyed import bring_together, lookup
 from spikeyard.operators.ordered import rank_values
 from spikeyard.operators.responses import (
     categorized_trials,
@@ -69,8 +69,7 @@ def _label_scores(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     evidence = f"sum(response[place] * lesson.weight - lesson.lift) * {_SCORE_UNIT}"
     # With a session's neurons side by side, their evidence adds up before it is shuffled.
     return (
-        arrays.join(_train(arrays), "neuron_id")
-        .hint("rebalance", "session_id")
+        bring_together(arrays.join(_train(arrays), "neuron_id"), ["session_id"])
         .selectExpr("*", "inline_outer(model)")
         .selectExpr("*", "posexplode(trial_id) AS (place, trial)")
         .selectExpr("*", "lessons[fold[place]] AS lesson")

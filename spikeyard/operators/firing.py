@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spikeyard.functions import trains
 from spikeyard.functions.numbers import finite_or_null, is_finite
-from spikeyard.operators.keyed import count_by, lookup, stack
+from spikeyard.operators.keyed import bring_together, count_by, lookup, stack
 from spikeyard.operators.ordered import preceding
 from spikeyard.operators.windows import per_window, spikes_between
 from spikeyard.runtime import materialize
@@ -135,7 +135,7 @@ def spike_time_quantiles(neurons: DataFrame, percentiles: tuple[int, ...]) -> Da
     shares = [percentile / 100 for percentile in percentiles]
     # A task that meets many regions sorts all its spikes, so the trains are grouped beforehand.
     return (
-        single_spikes(neurons.hint("rebalance", "brain_region"), "brain_region")
+        single_spikes(bring_together(neurons, ["brain_region"]), "brain_region")
         .groupBy("brain_region")
         .agg(
             F.lit(list(percentiles)).alias("percentile"),

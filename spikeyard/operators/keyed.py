@@ -23,6 +23,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def bring_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put the rows of each key side by side in one task, or in several if the key is hot.
+
+    The shuffle goes by a hash of the keys. Spark then cannot rely on it for a later aggregate,
+    which would forbid it to split a hot key.
+    """
+    spread = rows.withColumn("_hash", F.xxhash64(*keys)).hint("rebalance", "_hash")
+    return spread.sortWithinPartitions("_hash").drop("_hash")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

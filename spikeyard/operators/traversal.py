@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.operators.keyed import lookup, stack
+from spikeyard.operators.keyed import bring_together, lookup, stack
 from spikeyard.runtime import materialize, materialize_counted
 
 # How many Arrow batches of edges a task contracts at once.
@@ -57,9 +57,7 @@ def _local_roots(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame
     id_type = dict(edges.dtypes)["src"]
     contract = partial(_contract, batches_at_once=batches_at_once)
     return (
-        both_directions(edges)
-        .hint("rebalance", "src")
-        .sortWithinPartitions("src")
+        bring_together(both_directions(edges), ["src"])
         .selectExpr("*", f"xxhash64({seed}, src) AS src_hash", f"xxhash64({seed}, dst) AS dst_hash")
         .mapInArrow(contract, f"id {id_type}, local_root {id_type}")
     )
@@ -147,7 +145,7 @@ def bipartite_rank(links: DataFrame, seeds: DataFrame, steps: int, damping: floa
         return sent.selectExpr(target, "weight", f"{damping}D * share * weight AS score")
 
     linked_seeds, n_seeds = materialize_counted(
-        links.join(seeds, "item", "left_semi").select("item").distinct()
+        links.select("item").distinct().join(seeds, "item", "left_semi")
     )
     start = linked_seeds.selectExpr("item", f"try_divide(1D, {n_seeds}) AS score")
     if not n_seeds:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spikeyard.functions.numbers import to_int32
 from spikeyard.functions.trains import has_zero_span
-from spikeyard.operators.keyed import stack
+from spikeyard.operators.keyed import lookup, stack
 from spikeyard.operators.normalize import UNIT_KEY, file_headers, first_electrode, locate
 from spikeyard.runtime import materialize_counted
 from spikeyard.sources.tables import RawTables
@@ -32,10 +32,13 @@ def narrow_to(raw: RawTables, files: DataFrame) -> tuple[RawTables, DataFrame]:
     """
     files, n_files = materialize_counted(files)
     paths = files.select("asset_path")
-    few = n_files <= BROADCAST_FILES
-    wanted = F.broadcast(paths) if few else paths
-    narrowed = RawTables(*(rows.join(wanted, "asset_path", "left_semi") for rows in raw))
-    return narrowed if few else narrowed._replace(units=raw.units), files
+    if n_files <= BROADCAST_FILES:
+        return _of_files(raw, F.broadcast(paths)), files
+    return _of_files(raw, paths)._replace(units=raw.units), files
+
+
+def _of_files(raw: RawTables, paths: DataFrame, how: str = "left_semi") -> RawTables:
+    return RawTables(*(lookup(rows, paths, ["asset_path"], how) for rows in raw))
 
 
 def inspect_files(files: DataFrame, raw: RawTables) -> DataFrame:
@@ -89,10 +92,7 @@ def list_faults(inspected: DataFrame) -> DataFrame:
 def split_by_faults(raw: RawTables, faults: DataFrame) -> tuple[RawTables, RawTables]:
     """The raw rows of sound files, and those of the files named in `faults`."""
     faulty = faults.select("asset_path")
-    return (
-        RawTables(*(rows.join(faulty, "asset_path", "left_anti") for rows in raw)),
-        RawTables(*(rows.join(faulty, "asset_path", "left_semi") for rows in raw)),
-    )
+    return _of_files(raw, faulty, "left_anti"), _of_files(raw, faulty)
 
 
 def require_sound(faults: DataFrame) -> None:

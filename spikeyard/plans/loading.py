@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from spikeyard.operators import admission, assets, graph, normalize, validation
 from spikeyard.operators.keyed import stack
-from spikeyard.runtime import concurrently, materialize
+from spikeyard.runtime import concurrently, materialize, materialize_counted
 from spikeyard.schemas import SCHEMAS
 from spikeyard.sources.tables import STORED_NAMES, RawTables, StoredTables, table_path
 from spikeyard.sources.warehouse import Change, Snapshot
@@ -15,6 +15,8 @@ from spikeyard.sources.warehouse import Change, Snapshot
 LOAD_LOG = "load_log"
 QUARANTINE = "quarantine"
 
+_ACCEPTED = f"status != '{admission.REJECTED}'"
+
 
 def create_empty_tables(change: Change) -> None:
     """Recreate the four tables without rows and drop what was derived from their old content."""
@@ -68,7 +70,8 @@ class Load:
             pending = pending.join(change.read(LOAD_LOG), "asset_path", "left_anti")
         self._raw, pending = validation.narrow_to(raw, pending)
         inspected = materialize(validation.inspect_files(pending, self._raw))
-        self.files = materialize(admission.admit(inspected, self._stored.neurons, order))
+        admitted = admission.admit(inspected, self._stored.neurons, order)
+        self.files, self._n_accepted = materialize_counted(admitted, _ACCEPTED)
 
         self.faults = validation.list_faults(self.files)
         if broken is not None:
@@ -79,11 +82,11 @@ class Load:
         """Stage the four tables, the graph, the load log and the quarantine."""
         added = None
         steps = [self._write_quarantine]
-        accepted = self.files.where(f"status != '{admission.REJECTED}'")
-        if not accepted.isEmpty():
+        if self._n_accepted:
             writes = [partial(self.write_table, name) for name in STORED_NAMES]
             added = StoredTables(*concurrently(self._change.spark, writes))
-            steps.append(partial(self._change.append, LOAD_LOG, admission.load_outcomes(accepted)))
+            outcomes = admission.load_outcomes(self.files.where(_ACCEPTED))
+            steps.append(partial(self._change.append, LOAD_LOG, outcomes))
         concurrently(self._change.spark, [*steps, partial(self._write_graph, added)])
 
     def write_table(self, name: str) -> DataFrame:

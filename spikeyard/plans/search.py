@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spikeyard.functions.vectors import EMBEDDING_SIZE
 from spikeyard.operators import showings, text_search, vector_index
-from spikeyard.operators.keyed import lookup
+from spikeyard.operators.keyed import bring_together, lookup
 from spikeyard.operators.vector_search import Wanted, candidates, rank_matches, usable_vectors
 from spikeyard.runtime import materialize
 from spikeyard.schemas import IMAGE
@@ -125,7 +125,7 @@ def _encoder(model: str | None) -> text_search.Encoder:
 def _write_index(warehouse: Warehouse, index: vector_index.VectorIndex) -> None:
     warehouse.publish(
         index_centres=index.centres.withColumn("n_probes", F.lit(index.n_probes)),
-        index_members=index.members.hint("rebalance", "cell").sortWithinPartitions("cell"),
+        index_members=bring_together(index.members, ["cell"]),
     )
 
 

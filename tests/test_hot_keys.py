@@ -43,6 +43,13 @@ def test_lookup_of_an_aggregate_splits_the_hot_key(one_hot_key):
     assert tasks_holding_the_hot_key(keyed.lookup(one_hot_key, totals, ["key"])) >= 4
 
 
+def test_a_later_aggregate_does_not_undo_the_split(one_hot_key, capsys):
+    totals = keyed.bring_together(one_hot_key, ["key"]).groupBy("key").sum("id")
+    totals.collect()
+    totals.explain()
+    assert "skewed" in capsys.readouterr().out
+
+
 def test_pack_splits_the_hot_key_and_loses_nothing(one_hot_key):
     packed = blocks.pack(one_hot_key, ["key"], "members")
     assert tasks_holding_the_hot_key(packed) >= 4
