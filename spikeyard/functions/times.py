@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_WITHOUT_SECONDS = r"[T ]\d\d:\d\d(?!:)"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
@@ -25,7 +26,7 @@ def utc_text(name: str) -> Column:
 
 def parse_instant(name: str) -> Column:
     """An ISO 8601 date and time as an instant, in UTC if it names no offset; null if invalid."""
-    text = F.col(name)
+    text = F.regexp_replace(name, _WITHOUT_SECONDS, "$0:00")
     with_offset = F.when(text.rlike(rf"\A{_ISO_LOCAL_TIME}{_ISO_OFFSET}\z"), text).when(
         text.rlike(rf"\A{_ISO_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
     )

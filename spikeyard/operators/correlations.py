@@ -55,11 +55,11 @@ def noise_correlations(
 def _residuals(arrays: DataFrame) -> DataFrame:
     """The `response_arrays` less each neuron's mean response to the trial's category."""
     means = (
-        arrays.selectExpr("*", "posexplode(category_name) AS (place, category)")
-        .groupBy("neuron_id", "category")
-        .agg(F.expr("avg(response[place]) AS mean"))
+        arrays.select("neuron_id", F.inline(F.arrays_zip("category_name", "response")))
+        .groupBy("neuron_id", "category_name")
+        .agg(F.avg("response").alias("mean"))
         .groupBy("neuron_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(category, mean))) AS means"))
+        .agg(F.expr("map_from_entries(collect_list(struct(category_name, mean))) AS means"))
     )
     residual = F.expr("zip_with(response, category_name, (n, category) -> n - means[category])")
     return (

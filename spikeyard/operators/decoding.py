@@ -40,8 +40,8 @@ def _train(arrays: DataFrame) -> DataFrame:
         excess = f"({total} - {n} * {overall})"
         noise = f"{_HALF_TRUST_Z_SQUARED} * {n} * {overall}"
         trust = f"try_divide(pow({excess}, 2), pow({excess}, 2) + {noise})"
-        sums.append(f"count_if(fold[place] != {fold}) AS {n}")
-        sums.append(f"sum(IF(fold[place] != {fold}, response[place], 0)) AS {total}")
+        sums.append(f"count_if(fold != {fold}) AS {n}")
+        sums.append(f"sum(IF(fold != {fold}, response, 0)) AS {total}")
         overall_rates.append(
             f"try_divide(sum({total}) {_OF_NEURON} + 0.5D, sum({n}) {_OF_NEURON}) AS {overall}"
         )
@@ -51,8 +51,8 @@ def _train(arrays: DataFrame) -> DataFrame:
             f"bigint(log1p({lift} / {overall}) / {_SCORE_UNIT}) AS weight)"
         )
     return (
-        arrays.selectExpr("*", "posexplode(label) AS (place, candidate)")
-        .groupBy("neuron_id", "candidate")
+        arrays.select("neuron_id", F.inline(F.arrays_zip("label", "fold", "response")))
+        .groupBy("neuron_id", F.col("label").alias("candidate"))
         .agg(*map(F.expr, sums))
         .selectExpr("*", *overall_rates)
         .selectExpr("*", *lifts)
@@ -66,15 +66,15 @@ def _label_scores(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Per trial and `candidate` label of its session's other folds, a log probability `score`."""
     arrays = materialize(response_arrays(neurons, trials, "trial_id", "label", "fold"))
     prior = f"ln(max(lesson.n) + {_LABEL_PRIOR_TRIALS})"
-    evidence = f"sum(response[place] * lesson.weight - lesson.lift) * {_SCORE_UNIT}"
+    evidence = f"sum(response * lesson.weight - lesson.lift) * {_SCORE_UNIT}"
     # With a session's neurons side by side, their evidence adds up before it is shuffled.
     return (
         bring_together(arrays.join(_train(arrays), "neuron_id"), ["session_id"])
-        .selectExpr("*", "inline_outer(model)")
-        .selectExpr("*", "posexplode(trial_id) AS (place, trial)")
-        .selectExpr("*", "lessons[fold[place]] AS lesson")
+        .select("model", F.inline(F.arrays_zip("trial_id", "fold", "response")))
+        .select("*", F.inline_outer("model"))
+        .selectExpr("*", "lessons[fold] AS lesson")
         .where("lesson.n > 0")
-        .groupBy(F.col("trial").alias("trial_id"), "candidate")
+        .groupBy("trial_id", "candidate")
         .agg(F.expr(f"{prior} + {evidence} AS score"))
     )
 

@@ -1,7 +1,4 @@
-"""Firing patterns of single neurons and of whole sessions.
-
-Whatever concerns one neuron is computed inside its row, so its train is never shuffled.
-"""
+"""Firing patterns of single neurons and of whole sessions. No row per spike is ever shuffled."""
 
 import sys
 

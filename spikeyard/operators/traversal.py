@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikeyard.operators.blocks import pack
 from spikeyard.operators.keyed import bring_together, lookup, stack
-from spikeyard.runtime import materialize, materialize_counted
+from spikeyard.runtime import concurrently, materialize, materialize_counted
 
 # How many Arrow batches of edges a task contracts at once.
 BATCHES_AT_ONCE = 100
@@ -55,15 +56,17 @@ def connected_components(
 
 def _local_roots(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
     id_type = dict(edges.dtypes)["src"]
-    contract = partial(_contract, batches_at_once=batches_at_once)
+    find_roots = partial(_roots_per_lot, batches_at_once=batches_at_once)
     return (
         bring_together(both_directions(edges), ["src"])
         .selectExpr("*", f"xxhash64({seed}, src) AS src_hash", f"xxhash64({seed}, dst) AS dst_hash")
-        .mapInArrow(contract, f"id {id_type}, local_root {id_type}")
+        .mapInArrow(find_roots, f"id {id_type}, local_root {id_type}")
     )
 
 
-def _contract(batches: Iterator[pa.RecordBatch], batches_at_once: int) -> Iterator[pa.RecordBatch]:
+def _roots_per_lot(
+    batches: Iterator[pa.RecordBatch], batches_at_once: int
+) -> Iterator[pa.RecordBatch]:
     """Each vertex of a lot of edges with its `local_root`, the least-hashed one of its piece."""
     for lot in batched(batches, batches_at_once):
         edges = pa.concat_batches(lot)
@@ -131,31 +134,39 @@ def bipartite_rank(links: DataFrame, seeds: DataFrame, steps: int, damping: floa
 
     The linked `item`s among `seeds` share the starting score; without any there are no rows. A
     step takes the scores from the items to their go-betweens and back, which equals two
-    simultaneous updates of all vertices at half the work.
+    simultaneous updates of all vertices at half the work. Scores are joined to bounded adjacency
+    lists, so a step moves a row per vertex and not per link.
     """
     links = materialize(links)
-
-    def total(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(side).agg(
-            F.sum("score").alias("score"), F.sum("weight").alias("degree")
-        )
-
-    def spread(scores: DataFrame, source: str, target: str) -> DataFrame:
-        sent = lookup(links, scores.selectExpr(source, "score / degree AS share"), [source])
-        return sent.selectExpr(target, "weight", f"{damping}D * share * weight AS score")
-
-    linked_seeds, n_seeds = materialize_counted(
-        links.select("item").distinct().join(seeds, "item", "left_semi")
+    items, n_seeds = materialize_counted(
+        links.groupBy("item")
+        .agg(F.sum("weight").alias("degree"))
+        .join(seeds.selectExpr("item", "true AS is_seed"), "item", "left"),
+        "is_seed",
     )
-    start = linked_seeds.selectExpr("item", f"try_divide(1D, {n_seeds}) AS score")
+    scores = items.withColumn("score", F.expr(f"try_divide(IF(is_seed, 1D, 0D), {n_seeds})"))
+    refill = scores.where("is_seed").selectExpr("item", f"(1 - {damping}D) * score AS score")
     if not n_seeds:
-        return start
-    refill = start.selectExpr("item", f"(1 - {damping}D) * score AS score")
+        return refill
 
-    scores = total(stack([links.selectExpr("item", "weight", "0D AS score"), start]), "item")
+    by_item, by_via = concurrently(
+        links.sparkSession,
+        [partial(materialize, pack(links, [side], "links")) for side in ("item", "via")],
+    )
     for step in range(steps):
         if step and step % _STEPS_PER_STAGE == 0:
             scores = materialize(scores)
-        halfway = total(spread(scores, "item", "via"), "via")
-        scores = total(stack([spread(halfway, "via", "item"), refill]), "item")
-    return scores.drop("degree")
+        halfway = _receive(_send(scores, by_item, "item", damping), "via")
+        scores = _receive(stack([_send(halfway, by_via, "via", damping), refill]), "item")
+    return scores.select("item", "score")
+
+
+def _send(scores: DataFrame, adjacency: DataFrame, side: str, damping: float) -> DataFrame:
+    """Per link its far end, its `weight` and the `score` that it carries there."""
+    shares = scores.selectExpr(side, f"{damping}D * score / degree AS score")
+    along = lookup(adjacency, shares, [side]).select("score", F.inline_outer("links"))
+    return along.withColumn("score", F.expr("score * weight"))
+
+
+def _receive(sent: DataFrame, side: str) -> DataFrame:
+    return sent.groupBy(side).agg(F.expr("sum(score) AS score"), F.expr("sum(weight) AS degree"))

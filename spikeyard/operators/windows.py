@@ -70,9 +70,8 @@ def with_windows(neurons: DataFrame, windows: DataFrame, *apart: str) -> DataFra
 def unpack(packed: DataFrame, *measures: str) -> DataFrame:
     """One row per element of `windows`, with its fields and its entry of each measure."""
     others = [name for name in packed.columns if name not in ("windows", *measures)]
-    return packed.selectExpr("*", "posexplode_outer(windows) AS (_place, _window)").selectExpr(
-        *others, "_window.*", *(f"{name}[_place] AS {name}" for name in measures)
-    )
+    entries = packed.select(*others, F.inline(F.arrays_zip("windows", *measures)))
+    return entries.select(*others, "windows.*", *measures)
 
 
 def per_window(neurons: DataFrame, windows: DataFrame, **measures: Column) -> DataFrame:

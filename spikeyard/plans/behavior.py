@@ -7,25 +7,29 @@ from spikeyard.sources.tables import read_table, read_tables
 
 
 def recognition_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each session's memory performance: hits, false alarms, sensitivity and bias."""
+    """Separate how well each session's subject remembered from how readily they said 'old'."""
     return behavior.recognition_performance(read_table(spark, data_dir, "trials"))
 
 
 def confidence_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each subject's recognition curve over the six confidence levels."""
+    """Give each subject's hit and false alarm rates at every confidence level, and their AUC."""
     return behavior.confidence_roc(*read_tables(spark, data_dir, "trials", "sessions"))
 
 
 def reaction_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe how fast subjects answer, by image category, correctness and confidence."""
+    """Relate the time taken to answer to the image's category and the answer's quality."""
     return behavior.reaction_times(read_table(spark, data_dir, "trials"))
 
 
 def stimulus_memorability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well each image is remembered, and rank it within its category."""
+    """Tell which images stick in memory, for building sets of equal difficulty."""
     return behavior.stimulus_memorability(*read_tables(spark, data_dir, "trials", "stimuli"))
 
 
 def trial_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trials with impossible timing, overlaps, wrong old or new labels or unknown images."""
+    """List the trials that an analysis should distrust, with each reason.
+
+    Reasons are missing or disordered times, overlap, an old or new label that the session's history
+    contradicts, and an image that is not in the library.
+    """
     return behavior.trial_audit(*read_tables(spark, data_dir, "trials", "stimuli"))

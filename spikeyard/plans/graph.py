@@ -19,7 +19,10 @@ from spikeyard.sources.warehouse import Change, Warehouse
 
 
 def load_graph(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the graph of the stored tables and list its vertices with their degrees."""
+    """Derive `vertices` and `edges` from the stored tables and write them.
+
+    Returns each vertex with its degrees, where a zero points to a missing link.
+    """
     written = Warehouse(spark, warehouse_dir).publish(**_table_graph(spark, data_dir)._asdict())
     vertices, edges = stored_graph(written)
     described = vertices.select("id", "label", "date", "unit_index", "brain_region")
@@ -29,7 +32,10 @@ def load_graph(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 def merge_vertices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the vertices that incoming files describe, their values overwriting stored ones."""
+    """Let incoming files add vertices and overwrite their dates and regions; list all vertices.
+
+    Unlike in the tables, the last file wins.
+    """
     change = _begin_on_graph(spark, data_dir, warehouse_dir)
     files = _files(spark, data_dir)
     incoming = graph_deliveries.delivered_vertices(
@@ -40,7 +46,10 @@ def merge_vertices(
 
 
 def merge_edges(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add the edges that incoming files propose, each once and only where both ends exist."""
+    """Let incoming files add edges between existing vertices; list all edges.
+
+    Nothing is removed, so a neuron that moved is then in both regions.
+    """
     change = _begin_on_graph(spark, data_dir, warehouse_dir)
     before = stored_graph(change)
     files = _files(spark, data_dir)
@@ -55,7 +64,10 @@ def merge_edges(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def detach_delete_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Remove the incoming sessions from the graph with their neurons and edges; list the rest."""
+    """Clear the incoming sessions and their neurons out of the graph, ahead of a reload.
+
+    Returns the remaining vertices with the edges they kept and lost.
+    """
     change = _begin_on_graph(spark, data_dir, warehouse_dir)
     before = stored_graph(change)
     doomed = materialize(graph.session_members(before, _files(spark, data_dir)))
@@ -66,7 +78,11 @@ def detach_delete_sessions(
 def replace_session_graph(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the subgraph of each session delivered again under a new path; list all edges."""
+    """Make the graph follow corrected files that came under a new path.
+
+    Each such session's part of the graph is rebuilt from its latest file, with the stored neuron
+    ids. Returns all edges.
+    """
     change = _begin_on_graph(spark, data_dir, warehouse_dir)
     before = stored_graph(change)
     sessions, neurons = read_tables(spark, data_dir, "sessions", "neurons")
@@ -83,7 +99,11 @@ def replace_session_graph(
 def stimulus_graph(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a vertex per shown image and an edge to it from each neuron recorded meanwhile."""
+    """Link neurons to the images shown while they were recorded, with the spikes fired.
+
+    The links far outnumber all other edges, so they are written beside the main graph, as
+    `stimulus_vertices` and `stimulus_edges`. Returns the edges' properties.
+    """
     vertices, edges = showings.stimulus_graph(*read_tables(spark, data_dir, "neurons", "trials"))
     written = Warehouse(spark, warehouse_dir).publish(
         stimulus_vertices=vertices, stimulus_edges=edges
@@ -92,27 +112,31 @@ def stimulus_graph(
 
 
 def neuron_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up each neuron's region, session, subject and the stimuli it was presented with."""
+    """Gather in one row per neuron all that it is linked to, from subject to image labels."""
     tables = read_tables(spark, data_dir, "neurons", "sessions", "trials", "stimuli")
     return graph_reports.neuron_neighborhood(*tables)
 
 
 def region_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often two brain regions were recorded in the same session."""
+    """Tell which pairs of regions can be studied together, and on how much data."""
     return graph_reports.region_pairs(*read_tables(spark, data_dir, "sessions", "neurons"))
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the graph's connected pieces, to expose what is cut off from the rest."""
+    """Label each vertex with the connected part of the graph that it is in.
+
+    Small parts usually mean a missing link or a private name for a region.
+    """
     return traversal.connected_components(*_table_graph(spark, data_dir))
 
 
 def graph_shortest_paths(
     spark: SparkSession, data_dir: str, neuron_id: int | None = None
 ) -> DataFrame:
-    """Find the shortest path from one neuron to everything connected to it.
+    """Trace how everything reachable in the graph is related to one neuron.
 
-    The default start is the lowest neuron that has both a session and a region.
+    Following `previous` leads back by a shortest path. The default start is the lowest neuron that
+    has both a session and a region.
     """
     neurons = read_table(spark, data_dir, "neurons")
     if neuron_id is None:
@@ -126,9 +150,10 @@ def graph_shortest_paths(
 def related_stimuli_rank(
     spark: SparkSession, data_dir: str, label: str = "cat", steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
-    """Rank images by how closely shared firing neurons tie them to the images with a label.
+    """Find the images that excite the same neurons as those with a given label.
 
-    Each step passes the scores from images to neurons and back.
+    Scores flow from the labelled images to the neurons that fired for them and on to these neurons'
+    other images, `steps` times.
     """
     neurons, trials, stimuli = read_tables(spark, data_dir, "neurons", "trials", "stimuli")
     seeds = stimuli.where(F.lower("label") == label.lower())

@@ -16,9 +16,10 @@ from spikeyard.sources.warehouse import Warehouse
 def create_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Recreate the four typed tables, fill them from the data folder and profile their columns.
+    """Start the four tables afresh as typed copies of the data folder's.
 
-    The tables are then available to `spark.sql` by name.
+    The result profiles each column as read back, so a lossy copy shows at once. Afterwards
+    `spark.sql` knows the tables by name.
     """
     change = Warehouse(spark, warehouse_dir).begin()
     create_empty_tables(change)
@@ -31,10 +32,11 @@ def create_tables(
 def incremental_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Add the listed recordings that are new to the tables and the graph; list all sessions.
+    """Bring the tables and the graph up to date with the archive listing.
 
-    The load is one commit, so after a failure the job is simply run again. Faulty files are
-    quarantined, or with `strict` fail the job before any table is written.
+    This is the routine load. It is one commit, so after a failure it is simply run again. Faulty
+    files are quarantined, or with `strict` fail the job before any table is written. Returns all
+    sessions with their row counts.
     """
     change = Warehouse(spark, warehouse_dir).begin()
     adopt_tables(change, data_dir, *STORED_NAMES)
@@ -50,7 +52,10 @@ def incremental_ingest(
 def append_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load every decoded file that is new, listed or not, and tell what became of each."""
+    """Load every decoded file that is new, listed or not, and tell what became of each.
+
+    Use it for deliveries that bypass the archive.
+    """
     change = Warehouse(spark, warehouse_dir).begin()
     adopt_tables(change, data_dir, *STORED_NAMES)
     raw = read_raw(spark, data_dir)
@@ -63,7 +68,10 @@ def append_sessions(
 def ingest_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Tell what a load would do with each listed recording, without loading anything."""
+    """Rehearse a load: each listed recording's status and the rows it would add.
+
+    No table changes. The report is written as `ingest_report` and its sums as `ingest_totals`.
+    """
     sightings, sessions, neurons = read_tables(spark, data_dir, "assets", "sessions", "neurons")
     listed = assets.mark_pending(assets.listed_recordings(sightings), sessions)
     pending = listed.where("pending").select("asset_path")
@@ -81,9 +89,10 @@ def ingest_report(
 def rebuild_and_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the whole archive into empty tables, write graph and reports, and total each region.
+    """Reload the whole archive into empty tables and write the graph and the standard reports.
 
-    Readers keep the old tables until the new ones and their reports are complete.
+    Readers keep the old tables until the new ones and their reports are complete. Returns totals
+    per brain region as a quick check of the outcome.
     """
     change = Warehouse(spark, warehouse_dir).begin()
     create_empty_tables(change)
@@ -96,7 +105,11 @@ def rebuild_and_report(
 def scan_recordings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Decode the uploaded documents into raw tables, set broken ones aside and describe each."""
+    """Unpack the uploaded JSON documents into the four raw tables.
+
+    A broken document is listed in `broken_files` and never stops the job. Returns each file's
+    status, header and sizes.
+    """
     files = materialize(decode_uploads(read_table(spark, data_dir, "uploads")))
     _publish_decoded(Warehouse(spark, warehouse_dir), files)
     return recordings.describe(files).withColumnRenamed("asset_path", "upload_path")
@@ -108,7 +121,11 @@ def decode_nwb_files(
     warehouse_dir: str | None = None,
     open_datasets: nwb.Opener = nwb.open_hdf5,
 ) -> DataFrame:
-    """Open each listed recording by its URL, decode it into raw tables and describe it."""
+    """Unpack the listed NWB files into the four raw tables, reading them in place by URL.
+
+    A file that cannot be opened is listed in `broken_files` with the cause. Returns each file's
+    status, header and sizes.
+    """
     listing = assets.listed_recordings(read_table(spark, data_dir, "assets"))
     files = materialize(nwb.decode_recordings(listing, open_datasets))
     _publish_decoded(Warehouse(spark, warehouse_dir), files)
@@ -118,7 +135,11 @@ def decode_nwb_files(
 def ingest_uploads(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Decode the uploaded documents and load them into tables and graph; list all neurons."""
+    """Take uploaded JSON documents all the way into the tables and the graph.
+
+    A new warehouse starts with empty tables. Broken and faulty files are quarantined. Returns all
+    neurons, without their trains.
+    """
     change = Warehouse(spark, warehouse_dir).begin()
     if "sessions" not in change:
         create_empty_tables(change)

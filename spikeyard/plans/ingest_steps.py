@@ -15,7 +15,10 @@ _APPENDED_FILES = "appended_trial_files"
 def discover_assets(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List each recording's latest version, and write those still to load as a manifest."""
+    """Reduce the archive's sightings to one row per recording, its latest version.
+
+    Those that are still `pending` are written as `manifest`, the work list for decoding.
+    """
     sightings, sessions = read_tables(spark, data_dir, "assets", "sessions")
     listed = assets.mark_pending(assets.listed_recordings(sightings), sessions)
     Warehouse(spark, warehouse_dir).publish(manifest=listed.where("pending").drop("pending"))
@@ -31,9 +34,10 @@ def pending_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_recordings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Name the faults of all decoded files and write the rows of sound and faulty files apart.
+    """Explain why decoded files cannot be loaded: one row per file and kind of fault.
 
-    With `strict` the first fault fails the job instead.
+    The raw rows are written apart as `sound_*` and `quarantined_*`, so that the sender can be shown
+    the faulty ones. With `strict` the first fault fails the job instead.
     """
     raw = read_raw(spark, data_dir)
     inspected = validation.inspect_files(validation.decoded_paths(raw), raw)
@@ -53,7 +57,10 @@ def session_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each incoming unit the brain region of its first electrode."""
+    """Place incoming units in the brain by the first electrode that each one lists.
+
+    `resolved` tells a missing electrode from one whose location was left blank.
+    """
     return normalize.unit_regions(*read_tables(spark, data_dir, "raw_units", "raw_electrodes"))
 
 
@@ -63,7 +70,10 @@ def spike_trains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each incoming unit's spike count, mean firing rate and cleaned sorting quality."""
+    """Compute the numbers that a load would store for each incoming unit.
+
+    These are its spike count, firing rate and sorting quality. What cannot be computed is null.
+    """
     return normalize.unit_measures(read_table(spark, data_dir, "raw_units"))
 
 
@@ -103,7 +113,10 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_trials(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Number the trials of sessions that are not loaded yet and append them, each file once."""
+    """Add just the trials of sessions that have no neurons yet, with the next free ids.
+
+    Files are not validated here, but each is appended only once. Returns the added rows.
+    """
     change = Warehouse(spark, warehouse_dir).begin()
     adopt_tables(change, data_dir, "trials")
     files = skip_loaded_sessions(spark, data_dir)
@@ -152,13 +165,19 @@ def insert_new_sessions(
 
 
 def existing_neuron_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the stored neuron id of each unit in the incoming sessions that a load skips."""
+    """Map the units of already loaded sessions that arrive again to their stored ids.
+
+    Whoever annotates such a delivery needs these ids, since a load gives it no new ones.
+    """
     neurons = read_table(spark, data_dir, "neurons")
     return admission.existing_neuron_ids(session_metadata(spark, data_dir), neurons)
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how files for an already stored session differ from it, as a load won't update it."""
+    """Compare each file for an already stored session with what is stored.
+
+    Loads never update rows, so this is how a corrected delivery gets noticed.
+    """
     return admission.redelivery_diff(
         session_metadata(spark, data_dir),
         unit_regions(spark, data_dir),
@@ -169,7 +188,11 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_integrity(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count key violations in the stored and incoming tables, and write the offending keys."""
+    """Test the primary, foreign and natural keys of the stored and incoming tables.
+
+    Parquet enforces none of them. Returns a count per rule; the offending keys are written as
+    `violations`.
+    """
     stored, raw = read_stored(spark, data_dir), read_raw(spark, data_dir)
     offences = integrity.find_offences(stored, raw)
     violations = integrity.list_violations(offences)

@@ -10,20 +10,30 @@ from spikeyard.sources.warehouse import Warehouse
 def cluster_neuron_types(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n_types: int = 4
 ) -> DataFrame:
-    """Learn putative cell types from firing patterns, and write their centres and scaling."""
+    """Sort neurons into likely cell types by their rate, regularity and burstiness.
+
+    No recording states a type. `type_centres` and `feature_scaling` are written, so that later
+    neurons can be assigned.
+    """
     learned = neuron_models.cluster_neuron_types(read_table(spark, data_dir, "neurons"), n_types)
     return Warehouse(spark, warehouse_dir).publish(**learned._asdict()).read("neuron_types")
 
 
 def predict_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every neuron's isolation distance, measured or not, from its other measurements."""
+    """Fill in isolation distances that the spike sorter did not report.
+
+    Measured neurons get a held-out estimate too, which shows how far to trust the others.
+    """
     return neuron_models.predict_isolation(read_table(spark, data_dir, "neurons"))
 
 
 def decode_category(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Read each trial's image category from the firing, and write each session's accuracy."""
+    """Test whether a session's neurons reveal what kind of image was shown.
+
+    Returns held-out predictions per trial, and writes `category_accuracy` per session.
+    """
     change = Warehouse(spark, warehouse_dir).begin()
     decoded = decoding.decode_category(*read_tables(spark, data_dir, "neurons", "trials"))
     predictions = change.replace("category_predictions", decoded)
@@ -35,7 +45,10 @@ def decode_category(
 def decode_old_new(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Read from the firing whether an image was seen before, and write each session's AUC."""
+    """Test whether a session's neurons reveal that an image had been shown before.
+
+    Returns held-out probabilities per trial, and writes `old_new_auc` per session.
+    """
     change = Warehouse(spark, warehouse_dir).begin()
     decoded = decoding.decode_old_new(*read_tables(spark, data_dir, "neurons", "trials"))
     predictions = change.replace("old_new_predictions", decoded)
@@ -45,14 +58,17 @@ def decode_old_new(
 
 
 def neuron_encoding_models(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
-    """Fit one linear model per neuron that explains its firing by category and familiarity."""
+    """Split each neuron's response into a base level and effects of category and familiarity."""
     return tuning.encoding_models(*read_tables(spark, data_dir, "neurons", "trials"), penalty)
 
 
 def population_components(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n_components: int = 3
 ) -> DataFrame:
-    """Find how much of a session's activity its principal components explain; write loadings."""
+    """Tell how few patterns suffice to describe each session's responses.
+
+    Returns the variance of the leading principal components, and writes `component_loadings`.
+    """
     neurons, trials = read_tables(spark, data_dir, "neurons", "trials")
     loadings = components.component_loadings(neurons, trials, n_components)
     written = Warehouse(spark, warehouse_dir).publish(component_loadings=loadings)
@@ -62,14 +78,21 @@ def population_components(
 def population_states(
     spark: SparkSession, data_dir: str, n_states: int = 3, bin_seconds: float = 0.5
 ) -> DataFrame:
-    """Learn hidden activity states and cut each recording into episodes of one state."""
+    """Cut each recording into episodes of quiet and busy population activity.
+
+    The states are learned per session by a hidden Markov model.
+    """
     return states.population_states(read_table(spark, data_dir, "neurons"), n_states, bin_seconds)
 
 
 def classify_stimuli(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Predict each image's category from its embedding, and write those that disagree."""
+    """Suggest a category for every image, judging by its embedding alone.
+
+    This fills in missing ones. Suggestions that contradict the given category are written as
+    `disputed_categories` for someone to look at.
+    """
     change = Warehouse(spark, warehouse_dir).begin()
     classified = classification.classify_stimuli(read_table(spark, data_dir, "stimuli"))
     predictions = change.replace("stimulus_categories", classified)

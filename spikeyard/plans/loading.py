@@ -9,7 +9,7 @@ from spikeyard.operators import admission, assets, graph, normalize, validation
 from spikeyard.operators.keyed import stack
 from spikeyard.runtime import concurrently, materialize, materialize_counted
 from spikeyard.schemas import SCHEMAS
-from spikeyard.sources.tables import STORED_NAMES, RawTables, StoredTables, table_path
+from spikeyard.sources.tables import STORED_NAMES, RawTables, StoredTables, existing_paths
 from spikeyard.sources.warehouse import Change, Snapshot
 
 LOAD_LOG = "load_log"
@@ -26,10 +26,13 @@ def create_empty_tables(change: Change) -> None:
 
 
 def adopt_tables(change: Change, data_dir: str, *names: str) -> None:
-    """Let a data folder's tables be the start of those that the warehouse does not have yet."""
+    """Start the tables that the warehouse lacks from the data folder's, without copying them.
+
+    Before the very first load the data folder has none either, and they start empty.
+    """
     for name in names:
         if name not in change:
-            change.adopt(name, table_path(data_dir, name), SCHEMAS[name])
+            change.adopt(name, existing_paths(change.spark, data_dir, name), SCHEMAS[name])
 
 
 def stored_tables(snapshot: Snapshot) -> StoredTables:

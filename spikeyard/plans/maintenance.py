@@ -8,7 +8,7 @@ from spikeyard.sources.warehouse import Warehouse
 def compact_tables(spark: SparkSession, data_dir: str, least_folders: int = 2) -> DataFrame:
     """Rewrite each scattered table of a warehouse as one folder, and list those rewritten."""
     change = Warehouse(spark, data_dir).begin()
-    sizes = [(name, len(table["folders"])) for name, table in change.tables.items()]
+    sizes = [(name, len(change.paths(name))) for name in change.tables]
     scattered = [(name, n_folders) for name, n_folders in sizes if n_folders >= least_folders]
     for name, _ in scattered:
         change.compact(name)

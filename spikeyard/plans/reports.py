@@ -45,84 +45,98 @@ def scan_tables(spark: SparkSession, data_dir: str, sql: str = _TABLE_SIZES) ->
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every session with its subject's details and its numbers of neurons and trials."""
+    """Take stock of what is loaded: per session, who was recorded and how much."""
     return reports.session_summary(*read_stored(spark, data_dir))
 
 
 def region_firing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize firing rates per brain region across all sessions."""
+    """Compare brain regions by how fast their neurons fire, each neuron weighing the same."""
     return reports.region_firing_summary(read_table(spark, data_dir, "neurons"))
 
 
 def region_ranked_neurons(
     spark: SparkSession, data_dir: str, top_n: int = TOP_NEURONS
 ) -> DataFrame:
-    """Find the fastest-firing neurons of each brain region."""
+    """Rank each brain region's neurons by firing rate and keep the first `top_n`."""
     return reports.region_ranked_neurons(read_table(spark, data_dir, "neurons"), top_n)
 
 
 def region_spike_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize all single spike times per brain region."""
+    """Tell how many spikes each brain region has and when they fall, each weighing the same."""
     return reports.region_spike_distribution(read_table(spark, data_dir, "neurons"))
 
 
 def region_session_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each session's mean firing rate against all sessions of the same brain region."""
+    """Spot sessions in which a brain region fired unusually fast or slowly.
+
+    The score is in standard deviations of the region's session means.
+    """
     return reports.region_session_zscores(read_table(spark, data_dir, "neurons"))
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the graph's vertices per label."""
+    """Tell the size of the graph: how many subjects, sessions, neurons and regions it has."""
     tables = read_tables(spark, data_dir, "subjects", "sessions", "neurons")
     return graph_reports.graph_summary(graph.table_vertices(*tables))
 
 
 def brain_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the graph's brain regions with the number of neurons located in each."""
+    """Tell how well each brain region is sampled, by the neurons that point to it."""
     neurons = read_table(spark, data_dir, "neurons")
     return graph_reports.brain_regions(graph.edges_of(neurons, graph.LOCATED_IN))
 
 
 def experiment_flow(spark: SparkSession, data_dir: str, limit: int = PREVIEW_PATHS) -> DataFrame:
-    """Preview the first paths from subject through session and neuron to brain region."""
+    """Show the start of the subject -> session -> neuron -> region hierarchy, `limit` paths."""
     return graph_reports.experiment_flow(_paths(spark, data_dir), _owners(spark, data_dir), limit)
 
 
 def experiment_flow_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every path from subject through session and neuron to brain region."""
+    """Flatten the whole subject -> session -> neuron -> region hierarchy, a row per path."""
     return graph_reports.experiment_flow(_paths(spark, data_dir), _owners(spark, data_dir), None)
 
 
 def neuron_clusters(spark: SparkSession, data_dir: str, limit: int = PREVIEW_PATHS) -> DataFrame:
-    """Preview the first paths from session through neuron to brain region."""
+    """Show the first `limit` neurons by session, to see which regions were recorded together."""
     return graph_reports.neuron_clusters(_paths(spark, data_dir), limit)
 
 
 def multi_region_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sessions whose neurons lie in more than one brain region."""
+    """Pick out the sessions fit for studies across regions: those that recorded several."""
     return graph_reports.multi_region_sessions(_paths(spark, data_dir))
 
 
 def filtered_firing_stats(
     spark: SparkSession, data_dir: str, region_word: str = "hippocampus", least_snr: float = 2.0
 ) -> DataFrame:
-    """Describe, per session, the firing rates of well-recorded neurons in a chosen region."""
+    """Describe, per session, the firing rates of well-recorded neurons in a chosen region.
+
+    The word matches in any case, which gathers a region's sides and spellings.
+    """
     neurons = read_table(spark, data_dir, "neurons")
     return reports.filtered_firing_stats(neurons, region_word, least_snr)
 
 
 def subject_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each subject through their visits: time between, neurons and new regions."""
+    """Number each subject's visits and tell what each one added.
+
+    The hours since the last visit, the neurons so far and the regions first reached show whether
+    calling a subject back pays off.
+    """
     return cohorts.subject_history(*read_tables(spark, data_dir, "sessions", "neurons"))
 
 
 def cohort_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count subjects, sessions and neurons by institution, sex and age decade, with subtotals."""
+    """Break the study down by institution, sex and decade of age, to show who is missing."""
     return cohorts.cohort_rollup(*read_tables(spark, data_dir, "subjects", "sessions", "neurons"))
 
 
 def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find spellings of one brain region that split the reports, and propose a standard one."""
+    """Group hand-typed region names that differ only in case or spacing.
+
+    Reports count such variants as separate regions. Each is given the commonest spelling of its
+    group as a suggested correction.
+    """
     return cohorts.region_name_variants(*read_tables(spark, data_dir, "neurons", "raw_electrodes"))
 
 

@@ -7,12 +7,15 @@ from spikeyard.sources.tables import read_tables
 
 
 def stimulus_spike_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which neurons fired while each image was on screen, how often and how soon."""
+    """Give the raw material of stimulus studies: spikes and latency per neuron and showing."""
     return showings.stimulus_spike_counts(*_neurons_and_trials(spark, data_dir))
 
 
 def stimulus_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the neurons and subjects that responded to each category, by year and overall."""
+    """Tell how broad the evidence on each image category is, by year and overall.
+
+    It counts the responses, and the different neurons and subjects that they came from.
+    """
     return showings.stimulus_reach(*read_tables(spark, data_dir, "neurons", "trials", "sessions"))
 
 
@@ -23,43 +26,49 @@ def peri_stimulus_histogram(
     bins_before: int = 4,
     bins_after: int = 8,
 ) -> DataFrame:
-    """Show the mean course of firing around image onset, per brain region and image category."""
+    """Align spikes to image onset, to show when each region responds to each category."""
     neurons, trials = _neurons_and_trials(spark, data_dir)
     return tuning.peri_stimulus_histogram(neurons, trials, bin_seconds, bins_before, bins_after)
 
 
 def responsive_neurons(spark: SparkSession, data_dir: str, least_t: float = 2.576) -> DataFrame:
-    """Test whether each neuron fires differently after an image appears than just before."""
+    """Pick out the neurons that react to images at all, by a paired t test around the onset.
+
+    The default `least_t` is the two-sided 1% level.
+    """
     return tuning.responsive_neurons(*_neurons_and_trials(spark, data_dir), least_t)
 
 
 def category_selective_neurons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each neuron's preferred image category and how much its firing depends on category."""
+    """Pick out the neurons that care what an image shows, and name their favourite category."""
     return tuning.category_selective_neurons(*_neurons_and_trials(spark, data_dir))
 
 
 def category_similarity(spark: SparkSession, data_dir: str, least_neurons: int = 3) -> DataFrame:
-    """Compare, per brain region, how alike the responses to two image categories are."""
+    """Map which image categories each brain region treats as alike and which it tells apart."""
     return tuning.category_similarity(*_neurons_and_trials(spark, data_dir), least_neurons)
 
 
 def noise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the trial-to-trial fluctuations of neurons recorded together."""
+    """Measure how much two neurons' responses vary together for reasons other than the image.
+
+    Such shared noise limits what a population can encode.
+    """
     return correlations.noise_correlations(*_neurons_and_trials(spark, data_dir))
 
 
 def memory_selective_neurons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each neuron's firing tells images seen before from new ones."""
+    """Pick out familiarity and novelty neurons, whose response separates old from new images."""
     return memory.memory_selective_neurons(*_neurons_and_trials(spark, data_dir))
 
 
 def memory_permutation_test(spark: SparkSession, data_dir: str, shuffles: int = 1000) -> DataFrame:
-    """Test by shuffling labels whether each neuron's firing differs for old and new images."""
+    """Give each neuron's old-new difference a p value that assumes no distribution."""
     return memory.memory_permutation_test(*_neurons_and_trials(spark, data_dir), shuffles)
 
 
 def subsequent_memory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each neuron's firing during learning for images later remembered and forgotten."""
+    """Ask whether a neuron's response to a first showing foretells that the image is recalled."""
     return memory.subsequent_memory(*_neurons_and_trials(spark, data_dir))
 
 

@@ -18,7 +18,7 @@ _RANKED = ["query_id AS search_id", "match_rank", f"item_id AS {IMAGE}", "simila
 
 
 def search_stimuli(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For each saved search, find the images with the most similar embedding."""
+    """Answer the saved searches exactly: the `k` images nearest by cosine for each."""
     searches, stimuli = read_tables(spark, data_dir, "searches", "stimuli")
     return _with_labels(_best_images(searches, stimuli, k), stimuli)
 
@@ -31,9 +31,10 @@ def search_stimuli_approx(
     recall: float = 0.98,
     reuse_index: bool = False,
 ) -> DataFrame:
-    """Write a vector index of the image library and answer the saved searches from it.
+    """Answer the saved searches from an index, which looks at a small part of the library.
 
-    With `reuse_index` the warehouse's existing index answers, and the library is not read.
+    The index is written to the warehouse and tuned to find the share `recall` of the true matches.
+    With `reuse_index` the existing one answers, and the library is not read.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if not reuse_index:
@@ -47,7 +48,10 @@ def search_stimuli_approx(
 def similar_stimuli(
     spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.92
 ) -> DataFrame:
-    """For every image in the library, find about the most similar other images."""
+    """Give every image about its `k` nearest others, for choosing look-alikes as decoys.
+
+    An index avoids comparing all pairs; it is tuned to find the share `recall` of the true ones.
+    """
     images = usable_vectors(read_table(spark, data_dir, "stimuli"), IMAGE)
     # One match more is asked for, since an image finds itself.
     index = vector_index.build_index(images, k + 1, recall)
@@ -58,12 +62,12 @@ def similar_stimuli(
 
 
 def search_stimuli_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the images whose label or description contains every word of a saved search."""
+    """Answer the saved searches by their text: images that have all its words, in any case."""
     return text_search.search_by_word(*read_tables(spark, data_dir, "searches", "stimuli"))
 
 
 def search_to_neurons(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Find each search's best images, then the neurons that fired while they were shown."""
+    """Go from a search to the cells: which neurons fired for its `k` best images, and how fast."""
     best = _best_images(*read_tables(spark, data_dir, "searches", "stimuli"), k)
     recorded = read_tables(spark, data_dir, "neurons", "trials", "sessions")
     return showings.neurons_for_matches(materialize(best.select("search_id", IMAGE)), *recorded)
@@ -72,10 +76,10 @@ def search_to_neurons(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def embed_stimulus_texts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Embed each image's label and description, and upsert it into the text vector table.
+    """Keep a table of text embeddings current with the images' labels and descriptions.
 
-    Only new and changed texts are embedded. `model` names a pretrained sentence model; without
-    one, words are hashed.
+    Only new and changed texts are embedded. `model` names a pretrained sentence model; without one,
+    words are hashed.
     """
     encoder = _encoder(model)
     change = Warehouse(spark, warehouse_dir).begin()

@@ -10,43 +10,52 @@ from spikeyard.sources.warehouse import Warehouse
 def export_spike_events(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write one record per spike, tagged with its trial, and summarize the records per trial."""
+    """Write `spike_events`, a row per spike with its trial, for tools that cannot use arrays.
+
+    Returns totals per trial from the written rows. Spikes outside all trials have a null one.
+    """
     events = firing.spike_events(*read_tables(spark, data_dir, "neurons", "trials"))
     written = Warehouse(spark, warehouse_dir).publish(spike_events=events)
     return firing.summarize_events(written.read("spike_events"))
 
 
 def population_rate(spark: SparkSession, data_dir: str, reach: int = 2) -> DataFrame:
-    """Turn each session's spikes into a per-second series, smoothed over `reach` either way."""
+    """Follow each session's overall activity second by second, to reveal drift and artefacts.
+
+    The smoothed rate takes in `reach` seconds on either side.
+    """
     return firing.population_rate(read_table(spark, data_dir, "neurons"), reach)
 
 
 def interspike_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe how regularly each neuron fires, from the gaps between its spikes."""
+    """Characterize each neuron's rhythm. A `cv` near 0 is clockwork, 1 random, more bursty."""
     return firing.interspike_intervals(read_table(spark, data_dir, "neurons"))
 
 
 def unit_quality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen every neuron for sorting quality, refractory violations and steady presence."""
+    """Decide which neurons are clean, steady single cells, and name the tests the rest fail."""
     return firing.unit_quality_screen(read_table(spark, data_dir, "neurons"))
 
 
 def spike_bursts(
     spark: SparkSession, data_dir: str, greatest_gap: float = 0.01, least_size: int = 3
 ) -> DataFrame:
-    """Detect bursts: runs of spikes that follow each other closely."""
+    """List each neuron's bursts: `least_size` or more spikes, at most `greatest_gap` apart."""
     return firing.spike_bursts(read_table(spark, data_dir, "neurons"), greatest_gap, least_size)
 
 
 def spike_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate five quantiles of the spike times of each brain region."""
+    """Sketch when in their sessions each region's spikes fall, as five percentiles."""
     return firing.spike_time_quantiles(read_table(spark, data_dir, "neurons"), (5, 25, 50, 75, 95))
 
 
 def region_rate_bootstrap(
     spark: SparkSession, data_dir: str, resamples: int = 1000, confidence: float = 0.95
 ) -> DataFrame:
-    """Put a confidence interval on each region's mean firing rate by resampling its sessions."""
+    """Tell how certain each region's mean firing rate is, as a bootstrap interval.
+
+    Sessions are resampled and not neurons, because those of one session are not independent.
+    """
     neurons = read_table(spark, data_dir, "neurons")
     return resampling.region_rate_bootstrap(neurons, resamples, confidence)
 
@@ -54,7 +63,10 @@ def region_rate_bootstrap(
 def cross_correlograms(
     spark: SparkSession, data_dir: str, bin_seconds: float = 0.005, side_bins: int = 10
 ) -> DataFrame:
-    """Count the short lags between the spikes of neurons recorded together."""
+    """Histogram the short lags between the spikes of neurons recorded together.
+
+    A peak at zero suggests shared input, and one beside it that one neuron excites the other.
+    """
     neurons = read_table(spark, data_dir, "neurons")
     return synchrony.cross_correlograms(neurons, bin_seconds, side_bins)
 
@@ -66,7 +78,7 @@ def duplicate_units(
     least_spikes: int = 20,
     least_share: float = 0.5,
 ) -> DataFrame:
-    """Find neurons that are probably the same cell, sorted or stored twice."""
+    """Flag neurons whose spikes mostly coincide with another's: one cell counted twice."""
     neurons = read_table(spark, data_dir, "neurons")
     return synchrony.duplicate_units(neurons, tolerance, least_spikes, least_share)
 
@@ -78,6 +90,6 @@ def neuron_assemblies(
     least_coincidences: int = 10,
     times_chance: float = 5.0,
 ) -> DataFrame:
-    """Group each session's neurons into assemblies that fire together far more than by chance."""
+    """Find the groups of neurons that act in concert, by chains of above-chance coincidences."""
     neurons = read_table(spark, data_dir, "neurons")
     return synchrony.neuron_assemblies(neurons, tolerance, least_coincidences, times_chance)

@@ -19,6 +19,10 @@ class Folder:
         """The absolute address, scheme included."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._files.exists(self._path)
+
     def has(self, name: str) -> bool:
         """Whether a file of this name exists."""
         return self._files.exists(self._make_path(self._path, name))

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from spikeyard.schemas import SCHEMAS
+from spikeyard.sources.files import Folder
 from spikeyard.sources.warehouse import Warehouse
 
 
@@ -44,6 +45,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def existing_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where a table's rows are now; nowhere if the data folder does not have the table."""
+    committed = Warehouse(spark, data_dir).snapshot()
+    if name in committed:
+        return committed.paths(name)
+    path = table_path(data_dir, name)
+    return [path] if Folder(spark, path).exists() else []
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Tables by their declared schemas, in the order named and all of one version."""
     committed = Warehouse(spark, data_dir).snapshot()

@@ -95,11 +95,14 @@ class Snapshot:
         rows = self._scan(name, folders)
         if keys and len(folders) > 1:
             newest = F.max_by(F.struct(*rows.columns), _VERSION).alias("newest")
-            rows = rows.groupBy(*keys).agg(newest).selectExpr(
-                *(column if column in keys else f"newest.{column}" for column in rows.columns)
-            )
+            columns = [column if column in keys else f"newest.{column}" for column in rows.columns]
+            rows = rows.groupBy(*keys).agg(newest).select(*columns)
         return rows.drop(_VERSION) if keys else rows
 
+    def paths(self, name: str) -> list[str]:
+        """The Parquet folders that make up a table."""
+        return [self._resolve(folder) for folder in self.tables[name]["folders"]]
+
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its own name."""
         for name in self.tables:
@@ -111,8 +114,11 @@ class Snapshot:
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self._schema(name))
-        paths = [path if ":/" in path else f"{self.warehouse.root}/{path}" for path in folders]
-        return self.spark.read.schema(self._schema(name)).parquet(*paths)
+        return self.spark.read.schema(self._schema(name)).parquet(*map(self._resolve, folders))
+
+    def _resolve(self, folder: str) -> str:
+        """Own folders are listed relative to the root, and adopted ones by their full address."""
+        return folder if ":/" in folder else f"{self.warehouse.root}/{folder}"
 
 
 class Change(Snapshot):
@@ -131,10 +137,10 @@ class Change(Snapshot):
         for name in names:
             self.tables.pop(name, None)
 
-    def adopt(self, name: str, path: str, schema: StructType) -> None:
+    def adopt(self, name: str, paths: Sequence[str], schema: StructType) -> None:
         """Make a table out of existing Parquet data, which stays where it is."""
         self.create(name, schema)
-        self.tables[name]["folders"].append(Folder(self.spark, path).uri)
+        self.tables[name]["folders"] = [Folder(self.spark, path).uri for path in paths]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as read from storage."""

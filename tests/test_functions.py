@@ -85,6 +85,7 @@ def test_instants_ignore_the_session_time_zone(spark, configure, zone):
     assert_maps(spark, times.utc_text, written)
     parsed = [
         ("2020-05-06T08:42:01.5+05:30", utc(2020, 5, 6, 3, 12, 1, 500000)),
+        ("2020-05-06T08:42-01:00", utc(2020, 5, 6, 9, 42)),
         ("2020-05-06T08:42:01", utc(2020, 5, 6, 8, 42, 1)),
         *((invalid, None) for invalid in ("2020-02-30T00:00:00Z", "2020", "T10:00:00", "", None)),
     ]

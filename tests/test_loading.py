@@ -99,7 +99,8 @@ def test_paths_from_the_stored_graph_equal_those_from_the_tables(spark, rebuilt,
 
 
 def test_two_loads_and_an_interruption_equal_one_load(spark, rebuilt, tmp_path, monkeypatch):
-    folder = data_folder(tmp_path, *FOUR_FILES[:2])
+    for file in FOUR_FILES[:2]:
+        folder = deliver(tmp_path, **file)
     warehouse = Warehouse(spark, folder)
     ingest.incremental_ingest(spark, folder, folder)
     data_folder(tmp_path, *FOUR_FILES[2:])

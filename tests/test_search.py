@@ -101,8 +101,8 @@ def test_only_new_and_changed_texts_are_embedded_again(spark, tmp_path):
         folder = data_folder(tmp_path / name, stimuli=stimuli)
         vectors = search.embed_stimulus_texts(spark, folder, warehouse.root)
 
-    newest = warehouse.snapshot().tables[search.TEXT_VECTORS]["folders"][-1]
-    assert_rows(spark.read.parquet(f"{warehouse.root}/{newest}").select(IMAGE), [("b",), ("d",)])
+    newest = warehouse.snapshot().paths(search.TEXT_VECTORS)[-1]
+    assert_rows(spark.read.parquet(newest).select(IMAGE), [("b",), ("d",)])
     assert_rows(vectors, search.embed_stimulus_texts(spark, folder))
     embeddings = dict(rows_of(vectors.select(IMAGE, "embedding")))
     assert embeddings["a"] == embeddings["d"] and not any(embeddings["c"])
