@@ -74,9 +74,8 @@ def into_tiles(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def own_pairs(tile: pa.Table) -> np.ndarray:
-    """Which ordered pairs of a tile's rows, one per neuron, it and no other tile must report."""
+def tile_sides(tile: pa.Table) -> np.ndarray:
+    """A side per row, one row per neuron. This tile alone reports its pairs of different sides."""
     if tile["low_block"][0] == tile["high_block"][0]:
-        return ~np.eye(len(tile), dtype=bool)
-    blocks = tile["block"].to_numpy()
-    return blocks[:, None] != blocks
+        return np.arange(len(tile))
+    return tile["block"].to_numpy()

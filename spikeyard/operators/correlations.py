@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.operators.blocks import TILE_KEY, into_tiles, own_pairs, session_blocks
+from spikeyard.operators.blocks import TILE_KEY, into_tiles, session_blocks, tile_sides
 from spikeyard.operators.responses import categorized_trials, response_arrays, trial_matrix
 from spikeyard.runtime import materialize, spread_out
 
@@ -74,7 +74,8 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
     members, residuals = trial_matrix(tile, "residual")
     ids, regions = members["neuron_id"].to_numpy(), members["brain_region"]
     products = residuals @ residuals.T
-    a, b = np.nonzero(np.triu(own_pairs(members)))
+    sides = tile_sides(members)
+    a, b = np.nonzero(np.triu(sides[:, None] != sides))
     return pa.table(
         {
             "neuron_a": ids[a],

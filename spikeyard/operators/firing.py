@@ -51,8 +51,9 @@ def _spikes_in_order(neurons: DataFrame) -> DataFrame:
 
 def with_intervals(neurons: DataFrame) -> DataFrame:
     """Add each neuron's ordered finite `spikes`, their `gaps`, `mean_interval` and `cv`."""
+    # The generator keeps a later filter from copying the sort into the per-spike lambdas.
     return (
-        neurons.withColumn("spikes", trains.ordered_spikes("spike_times"))
+        neurons.withColumn("spikes", F.explode(F.array(trains.ordered_spikes("spike_times"))))
         .withColumn("gaps", trains.intervals("spikes"))
         .withColumn("mean_interval", trains.mean_interval("spikes"))
         .withColumn("cv", trains.variation("gaps", "mean_interval"))

@@ -20,6 +20,8 @@ LEAST_SPIKES = 20
 BURST_INTERVAL_SECONDS = 0.012
 
 _RIDGE = 1e-3
+# Further digits of a weight depend on the order in which tasks finish.
+_WEIGHT_DECIMALS = 8
 # Predictions are kept between e to the minus and plus this, so they stay finite and positive.
 _LOG_LIMIT = 700
 
@@ -119,6 +121,8 @@ def _fit_by_fold(rows: DataFrame, terms: list[str], target: str) -> list[np.ndar
     penalty = np.diag([0] + [_RIDGE] * (len(terms) - 1))
     trainings = (np.delete(moments, fold, axis=0).sum(axis=0) for fold in range(N_FOLDS))
     return [
-        np.linalg.solve(gram[:-1, :-1] + penalty, gram[:-1, -1]) if gram[0, 0] else None
+        np.linalg.solve(gram[:-1, :-1] + penalty, gram[:-1, -1]).round(_WEIGHT_DECIMALS)
+        if gram[0, 0]
+        else None
         for gram in trainings
     ]

@@ -13,7 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.operators.blocks import TILE_KEY, into_tiles, list_offsets, own_pairs, session_blocks
+from spikeyard.operators.blocks import (
+    TILE_KEY,
+    into_tiles,
+    list_offsets,
+    session_blocks,
+    tile_sides,
+)
 from spikeyard.operators.firing import single_spikes
 from spikeyard.operators.keyed import count_by, lookup
 from spikeyard.operators.traversal import both_directions, connected_components
@@ -25,29 +31,48 @@ HISTOGRAM_BLOCK_NEURONS = 256
 
 
 class _Timeline:
-    """A tile's finite spikes in time order. Neurons are numbered in the order of their ids."""
+    """A tile's finite spikes in time order. Neurons are numbered in the order of their ids.
+
+    A time that a train repeats is one spike with a greater weight.
+    """
 
     def __init__(self, tile: pa.Table):
         tile = tile.sort_by("neuron_id")
+        self.session_id = tile["session_id"][0]
+        self.ids = tile["neuron_id"].to_numpy()
+        self._sides = tile_sides(tile)
+
         times = pc.list_flatten(tile["spike_times"]).to_numpy()
         owners = np.repeat(np.arange(len(tile)), np.diff(list_offsets(tile["spike_times"])))
         order = np.flatnonzero(np.isfinite(times))
-        order = order[times[order].argsort()]
-        self.times, self.owners = times[order], owners[order]
-        self.session_id = tile["session_id"][0]
-        self.ids = tile["neuron_id"].to_numpy()
-        self.sizes = np.bincount(self.owners, minlength=len(tile))
-        self.own_pairs = own_pairs(tile)
+        order = order[times[order].argsort(kind="stable")]
+        times, owners = times[order], owners[order]
+        self.sizes = np.bincount(owners, minlength=len(tile))
+
+        is_new = (np.diff(times, prepend=np.nan) != 0) | (np.diff(owners, prepend=-1) != 0)
+        self.times, self.owners = times[is_new], owners[is_new]
+        self.weights = np.diff(np.flatnonzero(is_new), append=len(times))
+
+    def counters(self, *shape: int) -> np.ndarray:
+        """Zeros of the given shape for every ordered pair of the tile's neurons."""
+        return np.zeros((len(self.ids), len(self.ids), *shape), dtype=np.int64)
 
     def close_spikes(self, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of every two spikes at most `reach` apart, the earlier first, in lots."""
-        earlier = np.arange(len(self.times))
-        for distance in range(1, len(self.times)):
-            earlier = earlier[: earlier.searchsorted(len(self.times) - distance)]
-            earlier = earlier[self.times[earlier + distance] - self.times[earlier] <= reach]
-            if not len(earlier):
-                return
-            yield earlier, earlier + distance
+        """The positions of every two spikes of different sides at most `reach` apart, in lots.
+
+        All spikes walk forward together, leaping over the runs of their own side.
+        """
+        times = np.append(self.times, np.inf)
+        sides = np.append(self._sides[self.owners], -1)
+        run_ends = np.flatnonzero(np.diff(sides, append=-2)) + 1
+        after_run = run_ends.repeat(np.diff(run_ends, prepend=0))
+        earlier = later = np.arange(len(self.times))
+        while len(earlier):
+            later = later + 1
+            later = np.where(sides[later] == sides[earlier], after_run[later], later)
+            close = np.flatnonzero(times[later] - times[earlier] <= reach)
+            earlier, later = earlier[close], later[close]
+            yield earlier, later
 
 
 def _map_tiles(
@@ -70,15 +95,16 @@ def cross_correlograms(
     """Per two neurons with near spikes, their lags in `side_bins` bins on either side of 0."""
 
     def measure(line: _Timeline) -> dict:
-        counts = np.zeros((*line.own_pairs.shape, 2 * side_bins), dtype=np.int64)
+        counts = line.counters(2 * side_bins)
         for earlier, later in line.close_spikes((side_bins + 0.01) * bin_seconds):
             first, second = line.owners[earlier], line.owners[later]
             lags = (line.times[later] - line.times[earlier]) * np.sign(second - first)
             bins = np.floor(lags / bin_seconds).astype(np.int64) + side_bins
             pairs = np.minimum(first, second) * len(line.ids) + np.maximum(first, second)
             counted = (bins >= 0) & (bins < 2 * side_bins)
-            np.add.at(counts.reshape(-1), (pairs * 2 * side_bins + bins)[counted], 1)
-        a, b = np.nonzero(line.own_pairs & counts.any(axis=2))
+            weights = (line.weights[earlier] * line.weights[later])[counted]
+            np.add.at(counts.reshape(-1), (pairs * 2 * side_bins + bins)[counted], weights)
+        a, b = np.nonzero(counts.any(axis=2))
         return {
             "neuron_a": line.ids[a],
             "neuron_b": line.ids[b],
@@ -108,14 +134,15 @@ def duplicate_units(
         previous = np.full(len(line.times), -np.inf)
         previous[by_neuron[follows + 1]] = line.times[by_neuron[follows]]
 
-        matched = np.zeros(line.own_pairs.shape, dtype=np.int64)
+        matched = line.counters()
         for earlier, later in line.close_spikes(tolerance):
             for own, other in ((earlier, later), (later, earlier)):
                 # A spike counts once per neuron: with the first of that neuron's near spikes.
                 is_first = np.abs(previous[other] - line.times[own]) > tolerance
-                np.add.at(matched, (line.owners[own[is_first]], line.owners[other[is_first]]), 1)
+                pair = line.owners[own], line.owners[other]
+                np.add.at(matched, pair, line.weights[own] * is_first)
         shares = matched / np.maximum(line.sizes, 1)[:, None]
-        eligible = line.own_pairs & (line.sizes[:, None] >= least_spikes) & (matched > 0)
+        eligible = (line.sizes[:, None] >= least_spikes) & (matched > 0)
         a, b = np.nonzero(eligible & (shares >= least_share))
         return {
             "neuron_id": line.ids[a],
@@ -139,11 +166,12 @@ def neuron_assemblies(
     """Group neurons along chains of pairs that coincide `times_chance` more often than chance."""
 
     def measure(line: _Timeline) -> dict:
-        close = np.zeros(line.own_pairs.shape, dtype=np.int64)
+        close = line.counters()
         for earlier, later in line.close_spikes(tolerance):
-            np.add.at(close, (line.owners[earlier], line.owners[later]), 1)
+            pair = line.owners[earlier], line.owners[later]
+            np.add.at(close, pair, line.weights[earlier] * line.weights[later])
         close = np.triu(close + close.T)
-        a, b = np.nonzero(line.own_pairs & (close >= max(least_coincidences, 1)))
+        a, b = np.nonzero(close >= max(least_coincidences, 1))
         return {
             "session_id": pa.repeat(line.session_id, len(a)),
             "src": line.ids[a],

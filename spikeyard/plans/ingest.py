@@ -127,7 +127,7 @@ def decode_nwb_files(
     status, header and sizes.
     """
     listing = assets.listed_recordings(read_table(spark, data_dir, "assets"))
-    files = materialize(nwb.decode_recordings(listing, open_datasets))
+    files = nwb.decode_recordings(listing, open_datasets)
     _publish_decoded(Warehouse(spark, warehouse_dir), files)
     return recordings.describe(files)
 

@@ -14,3 +14,12 @@ def compact_tables(spark: SparkSession, data_dir: str, least_folders: int = 2) -
         change.compact(name)
     change.commit()
     return spark.createDataFrame(scattered, "table_name string, n_folders_before int")
+
+
+def unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders of a warehouse that its latest version no longer needs.
+
+    Jobs never delete anything. These can go once no reader of an earlier version is running.
+    """
+    paths = Warehouse(spark, data_dir).snapshot().unused_paths()
+    return spark.createDataFrame([(path,) for path in paths], "path string")

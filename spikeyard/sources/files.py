@@ -27,6 +27,11 @@ class Folder:
         """Whether a file of this name exists."""
         return self._files.exists(self._make_path(self._path, name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to it."""
+        found = self._files.globStatus(self._make_path(self._path, pattern))
+        return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in found]
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._make_path(self._path, name))

@@ -1,7 +1,8 @@
-"""Decoding recordings in the binary NWB format, one file at a time in each task.
+"""Decoding recordings in the binary NWB format.
 
 Tasks receive URLs, not content, and read only the datasets named here. Raw signals, waveforms and
-images, which are most of a file, are never transferred.
+images, which are most of a file, are never transferred. A large file is read by several tasks,
+each taking its share of the rows of every table.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -13,14 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spikeyard.runtime import spread_out
-from spikeyard.schemas import RECORDING, TEXT, record
-from spikeyard.sources.recordings import with_status
+from spikeyard.runtime import materialize, spread_out
+from spikeyard.schemas import INT, RECORDING, TEXT, record
+from spikeyard.sources.recordings import OK, with_status
 from spikeyard.sources.remote import open_url
 
 # Turns a binary file into a mapping from dataset paths to arrays that load when indexed.
 Opener = Callable[[BinaryIO], AbstractContextManager[Mapping]]
 
+PIECE_BYTES = 512 * 1024 * 1024
 # Where the NWB standard keeps each part of a recording.
 GROUPS = {
     "subject": "general/subject",
@@ -37,7 +39,10 @@ DATASETS = {
     "stimcategory": "stimCategory",
 }
 
-_DECODED = record(asset_path=TEXT, recording=RECORDING, error=TEXT)
+_PIECE = record(
+    asset_path=TEXT, recording=RECORDING, electrodes_before=INT, units_before=INT, error=TEXT
+)
+_ARROW_PIECE = to_arrow_schema(_PIECE)
 
 
 def open_hdf5(file: BinaryIO) -> AbstractContextManager[Mapping]:
@@ -47,54 +52,76 @@ def open_hdf5(file: BinaryIO) -> AbstractContextManager[Mapping]:
     return h5py.File(file, "r")
 
 
-def _column(datasets: Mapping, group: str, field: pa.Field, n_rows: int) -> pa.Array:
-    """One column. A ragged one is stored flat, with each row's end in a second dataset."""
-    path = f"{group}/{DATASETS.get(field.name, field.name)}".lstrip("/")
-    if path not in datasets:
-        return pa.nulls(n_rows, field.type)
-    values = pa.array(np.atleast_1d(datasets[path][()]))
-    if not pa.types.is_list(field.type):
-        return values.cast(field.type)
-    ends = datasets[f"{path}_index"][()] if f"{path}_index" in datasets else range(1, n_rows + 1)
-    return pa.ListArray.from_arrays([0, *map(int, ends)], values).cast(field.type)
-
-
-def _part(datasets: Mapping, field: pa.Field) -> pa.Array:
-    """One field of `RECORDING` as an array of length 1: a value, a group or a whole table."""
-    if field.name not in GROUPS:
-        return _column(datasets, "", field, 1)
-    group, is_table = GROUPS[field.name], pa.types.is_list(field.type)
-    key = f"{group}/id" if is_table else f"{group}/subject_id"
-    if key not in datasets and group not in datasets:
-        return pa.nulls(1, field.type)
-    n_rows = len(datasets[key]) if is_table else 1
-    members = list(field.type.value_type if is_table else field.type)
-    columns = [_column(datasets, group, member, n_rows) for member in members]
-    rows = pa.StructArray.from_arrays(columns, fields=members)
-    return pa.ListArray.from_arrays([0, n_rows], rows, field.type) if is_table else rows
-
-
 def decode_recordings(listing: DataFrame, open_datasets: Opener = open_hdf5) -> DataFrame:
-    """Read each `content_url` into the form of `sources.recordings`.
+    """Read each `content_url` once into the form of `sources.recordings`.
 
-    A file that cannot be fetched or understood is 'unreadable', with the cause as `error`.
+    A file of which any piece cannot be fetched or understood is 'unreadable' as a whole, with
+    the cause as `error`.
     """
-    schema = to_arrow_schema(_DECODED)
-    recording_type = schema.field("recording").type
-
-    def read(url: str) -> pa.Array:
-        with open_url(url) as file, open_datasets(file) as datasets:
-            parts = [_part(datasets, field) for field in recording_type]
-        return pa.StructArray.from_arrays(parts, fields=list(recording_type))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for asset in batch.to_pylist():
+            for path, url, n_pieces, piece in zip(*batch.to_pydict().values()):
                 try:
-                    recording, error = read(asset["content_url"] or ""), None
-                except (OSError, ValueError, KeyError, pa.ArrowException) as cause:
-                    recording, error = pa.nulls(1, recording_type), repr(cause)
-                yield pa.record_batch([[asset["asset_path"]], recording, [error]], schema=schema)
+                    with open_url(url or "") as file, open_datasets(file) as datasets:
+                        row = _read_piece(path, datasets, piece, n_pieces)
+                except (OSError, ValueError, LookupError, pa.ArrowException) as cause:
+                    failure = {"asset_path": path, "error": repr(cause)}
+                    row = pa.RecordBatch.from_pylist([failure], _ARROW_PIECE)
+                yield row
+
+    work = listing.selectExpr(
+        "asset_path", "content_url", f"greatest(ceil(size_bytes / {PIECE_BYTES}), 1) AS n_pieces"
+    ).selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece")
+    pieces = materialize(with_status(spread_out(work).mapInArrow(decode, _PIECE)))
+    failures = pieces.where(f"status != '{OK}'").drop("recording")
+    failed = materialize(failures.dropDuplicates(["asset_path"]))
+    sound = pieces.join(failed, "asset_path", "left_anti")
+    return sound.unionByName(failed, allowMissingColumns=True)
+
+
+def _read_piece(path: str, datasets: Mapping, piece: int, n_pieces: int) -> pa.RecordBatch:
+    shares = {}
+    for table in ("electrodes", "units", "trials"):
+        if f"{GROUPS[table]}/id" in datasets:
+            n_rows = len(datasets[f"{GROUPS[table]}/id"])
+            shares[table] = range(n_rows * piece // n_pieces, n_rows * (piece + 1) // n_pieces)
+
+    fields = list(_ARROW_PIECE.field("recording").type)
+    parts = [_part(datasets, field, shares.get(field.name)) for field in fields]
+    before = [[shares.get(table, range(0)).start] for table in ("electrodes", "units")]
+    recording = pa.StructArray.from_arrays(parts, fields=fields)
+    return pa.record_batch([[path], recording, *before, [None]], schema=_ARROW_PIECE)
+
+
+def _part(datasets: Mapping, field: pa.Field, rows: range | None) -> pa.Array:
+    """One field of `RECORDING` as an array of length 1: a value, the subject or rows of a table."""
+    if field.name not in GROUPS:
+        return _column(datasets, "", field, range(1))
+    group = GROUPS[field.name]
+    if rows is not None:
+        table = _rows(datasets, group, field.type.value_type, rows)
+        return pa.ListArray.from_arrays([0, len(rows)], table, field.type)
+    if field.name == "subject" and (group in datasets or f"{group}/subject_id" in datasets):
+        return _rows(datasets, group, field.type, range(1))
+    return pa.nulls(1, field.type)
+
 
-    urls = spread_out(listing.select("asset_path", "content_url"))
-    return with_status(urls.mapInArrow(decode, _DECODED))
+def _rows(datasets: Mapping, group: str, kind: pa.StructType, rows: range) -> pa.Array:
+    columns = [_column(datasets, group, field, rows) for field in kind]
+    return pa.StructArray.from_arrays(columns, fields=list(kind))
+
+
+def _column(datasets: Mapping, group: str, field: pa.Field, rows: range) -> pa.Array:
+    """Some rows of a column. A ragged one is stored flat, with each row's end in an index."""
+    path = f"{group}/{DATASETS.get(field.name, field.name)}".lstrip("/")
+    if not rows or path not in datasets:
+        return pa.nulls(len(rows), field.type)
+    dataset, bounds = datasets[path], np.arange(rows.start, rows.stop + 1)
+    if f"{path}_index" in datasets:
+        bounds = np.append(0, datasets[f"{path}_index"][: rows.stop].astype(np.int64))[bounds]
+    stored = dataset[bounds[0] : bounds[-1]] if dataset.shape else np.atleast_1d(dataset[()])
+    values = pa.array(stored)
+    if pa.types.is_list(field.type):
+        values = pa.ListArray.from_arrays(bounds - bounds[0], values)
+    return values.cast(field.type)

@@ -1,7 +1,8 @@
 """Recording files in nested form, and their flattening into the raw tables.
 
-A decoder returns one row per file: `asset_path`, `status` and `recording`. The recording follows
-`schemas.RECORDING` and is null unless the status is 'ok'.
+A decoder returns rows of `asset_path`, `status` and `recording`. The recording follows
+`schemas.RECORDING` and is null unless the status is 'ok'. A sound file may come in several pieces,
+each with the whole header; `electrodes_before` and `units_before` count those of earlier pieces.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ def with_status(decoded: DataFrame) -> DataFrame:
 
 def broken_files(files: DataFrame) -> DataFrame:
     """Every file that is not 'ok', with whatever else its decoder says about it."""
-    return files.where(F.col("status") != OK).drop("recording")
+    return files.where(F.col("status") != OK).drop("recording", "electrodes_before", "units_before")
 
 
 def flatten(files: DataFrame) -> RawTables:
@@ -35,8 +36,8 @@ def flatten(files: DataFrame) -> RawTables:
     sound = files.where(F.col("status") == OK)
 
     def numbered(part: str, index: str) -> DataFrame:
-        items = sound.select("asset_path", F.posexplode(f"recording.{part}").alias(index, "item"))
-        return items.select("asset_path", index, "item.*")
+        items = sound.selectExpr("*", f"posexplode(recording.{part}) AS (position, item)")
+        return items.selectExpr("asset_path", f"{part}_before + position AS {index}", "item.*")
 
     return RawTables(
         sessions=sound.select(
@@ -45,7 +46,7 @@ def flatten(files: DataFrame) -> RawTables:
             _start_time(),
             "recording.subject.*",
             "recording.institution",
-        ),
+        ).distinct(),
         electrodes=numbered("electrodes", "electrode_index"),
         units=numbered("units", "unit_index"),
         trials=sound.select("asset_path", F.inline("recording.trials")),
@@ -56,16 +57,12 @@ def describe(files: DataFrame) -> DataFrame:
     """One row per file with its status, header and sizes; all null but the status if not 'ok'."""
     train_sizes = "(total, unit) -> total + coalesce(array_size(unit.spike_times), 0)"
     n_trials = F.coalesce(F.array_size("recording.trials"), F.lit(0))
-    return files.select(
-        "asset_path",
-        "status",
-        "recording.identifier",
-        "recording.subject.subject_id",
-        _start_time(),
-        F.array_size("recording.electrodes").alias("n_electrodes"),
-        F.array_size("recording.units").alias("n_units"),
-        F.when(F.col("status") == OK, n_trials).alias("n_trials"),
-        F.expr(f"aggregate(recording.units, 0L, {train_sizes})").alias("n_spikes"),
+    header = ["recording.identifier", "recording.subject.subject_id", _start_time()]
+    return files.groupBy("asset_path", "status", *header).agg(
+        F.expr("int(sum(array_size(recording.electrodes))) AS n_electrodes"),
+        F.expr("int(sum(array_size(recording.units))) AS n_units"),
+        F.sum(F.when(F.col("status") == OK, n_trials)).cast("int").alias("n_trials"),
+        F.expr(f"sum(aggregate(recording.units, 0L, {train_sizes})) AS n_spikes"),
     )
 
 

@@ -38,6 +38,8 @@ class RawTables(NamedTuple):
 STORED_NAMES = StoredTables._fields
 # A stream works off a longer backlog in several batches, so a failure never loses more than one.
 FILES_PER_BATCH = 10_000
+# By default Spark ignores a new file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -85,6 +87,7 @@ def stream_tables(spark: SparkSession, landing_dir: str, *names: str) -> list[Da
     return [
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .option("maxFileAge", _ANY_FILE_AGE)
         .parquet(table_path(landing_dir, name))
         for name in names
     ]

@@ -28,5 +28,10 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
     )
     readable = "malformed IS NULL AND closed AND size(documents) = 1"
     return with_status(
-        parsed.selectExpr("asset_path", f"IF({readable}, get(documents, 0), NULL) AS recording")
+        parsed.selectExpr(
+            "asset_path",
+            f"IF({readable}, get(documents, 0), NULL) AS recording",
+            "0 AS electrodes_before",
+            "0 AS units_before",
+        )
     )

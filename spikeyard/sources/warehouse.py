@@ -103,6 +103,16 @@ class Snapshot:
         """The Parquet folders that make up a table."""
         return [self._resolve(folder) for folder in self.tables[name]["folders"]]
 
+    def unused_paths(self) -> list[str]:
+        """The folders of replaced tables and failed writes. A write in progress is not listed."""
+        used = {folder for table in self.tables.values() for folder in table["folders"]}
+        written = Folder(self.spark, self.warehouse.root).find(f"*/{'[0-9]' * 10}-*")
+        return [
+            self._resolve(folder)
+            for folder in written
+            if folder not in used and int(folder.split("/")[1][:10]) <= self.version
+        ]
+
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its own name."""
         for name in self.tables:

@@ -35,8 +35,9 @@ def test_previews_do_not_sort_all_paths(plan_of):
     assert "TakeOrderedAndProject" in plan_of("experiment_flow")
 
 
-def test_interval_statistics_sort_each_array_once(plan_of):
-    assert plan_of("interspike_intervals").count("sort_array") == 2
+def test_interval_statistics_sort_each_array_once_even_if_filtered(spark, odd_dir, capsys):
+    JOBS["interspike_intervals"](spark, odd_dir).where("cv > 1").explain("formatted")
+    assert capsys.readouterr().out.count("sort_array") == 2
 
 
 @pytest.mark.parametrize("name", ["stimulus_spike_counts", "responsive_neurons"])

@@ -9,7 +9,7 @@ import pytest
 
 from spikeyard.plans import ingest
 from spikeyard.schemas import SCHEMAS
-from spikeyard.sources import remote
+from spikeyard.sources import nwb, remote
 from spikeyard.sources.uploads import decode_uploads
 from spikeyard.sources.warehouse import Warehouse
 from tests.building import data_folder, table, utc
@@ -90,13 +90,18 @@ def test_only_one_complete_object_is_readable(spark):
     assert_rows(decode_uploads(uploads).select("asset_path", "status"), expected)
 
 
-def test_binary_recordings_become_raw_tables(spark, tmp_path):
+@pytest.mark.parametrize("size_bytes", [None, 3 * nwb.PIECE_BYTES])
+def test_binary_recordings_become_raw_tables_in_one_piece_or_several(spark, tmp_path, size_bytes):
     # A NumPy archive maps dataset paths to arrays just as an HDF5 file does.
     np.savez(tmp_path / "sound", **DATASETS)
     np.savez(tmp_path / "bare", identifier="S2")
     (tmp_path / "junk.npz").write_bytes(b"not a recording")
     listing = [
-        {"asset_path": f"{name}.nwb", "content_url": (tmp_path / f"{name}.npz").as_uri()}
+        {
+            "asset_path": f"{name}.nwb",
+            "content_url": (tmp_path / f"{name}.npz").as_uri(),
+            "size_bytes": size_bytes,
+        }
         for name in ("sound", "bare", "junk", "missing")
     ]
     folder = data_folder(tmp_path, assets=[*listing, {"asset_path": "no url.nwb"}])

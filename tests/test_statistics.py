@@ -178,3 +178,11 @@ def test_small_tiles_give_the_same_synchrony(spark, sample_dir):
     }
     for sql, result in results.items():
         assert_matches_sql(result, sql, sample_dir)
+
+
+def test_many_copies_of_a_spike_are_counted_and_not_paired(spark):
+    copies = 200_000
+    trains = {1: [5.0] * copies, 2: [5.0] * copies + [5.007]}
+    rows = [{"neuron_id": key, "session_id": "S", "spike_times": trains[key]} for key in trains]
+    found = synchrony.cross_correlograms(table(spark, "neurons", rows), 0.005, 2)
+    assert_rows(found, [(1, 2, "S", [0, 0, copies**2, copies], copies**2 + copies)])

@@ -1,6 +1,7 @@
 """Streams that stop and resume between deliveries, with late, repeated and replayed input."""
 
 import math
+import os
 from datetime import date
 from pathlib import Path
 
@@ -110,6 +111,18 @@ def test_session_counts_follow_both_streams(run):
     assert_rows(sessions, [("A", "P", "Clinic", 1, 1), ("B", None, None, 0, 1)])
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(run, folder):
+    run(jobs.stream_session_summary, trials=[{"trial_id": 1, "session_id": "A"}])
+    deliver(folder, trials=[{"trial_id": 2, "session_id": "A"}])
+    os.utime(max(Path(folder, "trials.parquet").iterdir()), (1e9, 1e9))
+    assert_rows(run(jobs.stream_session_summary), [("A", None, None, 0, 2)])
+
+
+def test_a_stream_that_has_seen_no_file_has_an_empty_result(spark, warehouse, tmp_path):
+    (tmp_path / "assets.parquet").mkdir()
+    assert_rows(jobs.stream_asset_arrivals(spark, str(tmp_path), warehouse.root), [])
+
+
 def test_an_edge_waits_until_both_its_ends_exist(run, warehouse):
     neurons = [{"neuron_id": 1, "session_id": "A", "brain_region": "R"}]
     edges = run(jobs.stream_graph_sync, subjects=[{"subject_id": "P"}], neurons=neurons)

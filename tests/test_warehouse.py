@@ -41,6 +41,14 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert_rows(warehouse.read("numbers"), [(1,)])
 
 
+def test_only_superseded_folders_are_listed_as_unused(spark, warehouse):
+    numbers = frame(spark, "n", [(1,)])
+    [superseded] = warehouse.publish(numbers=numbers, kept=numbers).paths("numbers")
+    warehouse.publish(numbers=numbers)
+    warehouse.begin().append("in_progress", numbers)
+    assert_rows(maintenance.unused_folders(spark, warehouse.root), [(superseded,)])
+
+
 def test_the_latest_version_is_found(spark, warehouse):
     schema = spark.range(1).schema
     for version in range(1, 10):
