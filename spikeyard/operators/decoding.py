@@ -79,21 +79,26 @@ def _label_scores(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(trials: DataFrame, neurons: DataFrame, label: str) -> DataFrame:
-    recorded = lookup(trials, neurons.select("session_id").distinct(), ["session_id"], "left_semi")
-    return recorded.select(
-        "trial_id", "session_id", "stim_on_time", fold_of("trial_id"), F.col(label).alias("label")
+def _decode(neurons: DataFrame, trials: DataFrame, label: str, verdict: str) -> DataFrame:
+    """The trials of sessions with neurons, with a SQL aggregate of their scores as `verdict`."""
+    labelled = trials.select(
+        "trial_id", "session_id", fold_of("trial_id"), F.col(label).alias("label"), "stim_on_time"
+    )
+    scores = _label_scores(neurons, labelled)
+    verdicts = scores.groupBy("trial_id").agg(F.expr(verdict).alias("verdict"))
+    return (
+        lookup(labelled, neurons.select("session_id").distinct(), ["session_id"], "left_semi")
+        .join(verdicts, "trial_id", "left")
+        .withColumnRenamed("label", label)
+        .drop("stim_on_time")
     )
 
 
 def decode_category(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Each trial's category as predicted by a model of its session's other folds."""
-    used = _labelled(categorized_trials(trials), neurons, "category_name")
-    best = F.expr("min(struct(-score, candidate)).candidate AS predicted_category")
-    predictions = _label_scores(neurons, used).groupBy("trial_id").agg(best)
-    return used.join(predictions, "trial_id", "left").selectExpr(
-        "trial_id", "session_id", "fold", "label AS category_name", "predicted_category"
-    )
+    best = "min_by(candidate, struct(-score, candidate))"
+    decoded = _decode(neurons, categorized_trials(trials), "category_name", best)
+    return decoded.withColumnRenamed("verdict", "predicted_category")
 
 
 def accuracy_by_session(predictions: DataFrame) -> DataFrame:
@@ -106,13 +111,9 @@ def accuracy_by_session(predictions: DataFrame) -> DataFrame:
 
 def decode_old_new(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Each memory test's probability of showing an old image, from its session's other folds."""
-    used = _labelled(recognition_trials(timed_trials(trials)), neurons, "is_old")
-    odds = F.expr("max(IF(candidate, score, NULL)) - max(IF(candidate, NULL, score)) AS log_odds")
-    predictions = _label_scores(neurons, used).groupBy("trial_id").agg(odds)
-    p_old = "1 / (1 + exp(-nvl(log_odds, 0))) AS p_old"
-    return used.join(predictions, "trial_id", "left").selectExpr(
-        "trial_id", "session_id", "fold", "label AS is_old", p_old
-    )
+    log_odds = "max(IF(candidate, score, NULL)) - max(IF(candidate, NULL, score))"
+    decoded = _decode(neurons, recognition_trials(timed_trials(trials)), "is_old", log_odds)
+    return decoded.withColumn("p_old", F.expr("1 / (1 + exp(-nvl(verdict, 0)))")).drop("verdict")
 
 
 def auc_by_session(predictions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spikeyard.functions.numbers import is_finite
 from spikeyard.operators.keyed import lookup
 from spikeyard.operators.ordered import preceding
-from spikeyard.runtime import spread_out
+from spikeyard.runtime import materialize, spread_out
 
 BOOTSTRAP_BLOCK = 2048
 _SHUFFLE_TRIALS_PER_LEVEL = 30
@@ -89,7 +89,7 @@ def region_rate_bootstrap(
         return pd.Series(map(resample, seeds, sizes, blocks, rates))
 
     region = ["brain_region"]
-    sessions = (
+    sessions = materialize(
         neurons.where(F.isnotnull("session_id") & is_finite("mean_firing_rate"))
         .groupBy(*region, "session_id")
         .agg(F.avg("mean_firing_rate").alias("rate"))
@@ -106,16 +106,20 @@ def region_rate_bootstrap(
         .agg(F.expr("sort_array(collect_list(struct(position, rate))).rate AS rates"))
     )
     parts = partial_means(F.xxhash64(*region), "n_sessions", "block", "rates")
-    means = (
+    distributions = (
         spread_out(lookup(blocks, regions, region))
-        .select(*regions.columns, F.posexplode_outer(parts).alias("resample", "part"))
-        .groupBy(*regions.columns, "resample")
-        .agg(F.expr("least(greatest(sum(part), least_rate), greatest_rate) AS mean"))
+        .select(*region, F.posexplode_outer(parts).alias("resample", "part"))
+        .groupBy(*region, "resample")
+        .agg(F.sum("part").alias("mean"))
+        .groupBy(*region)
+        .agg(F.sort_array(F.collect_list("mean")).alias("means"))
     )
     tail = int(resamples * (1 - confidence) / 2)
-    return (
-        means.groupBy(*region, "n_sessions", "region_mean")
-        .agg(F.sort_array(F.collect_list("mean")).alias("means"))
-        .selectExpr("*", f"means[{tail}] AS ci_low", f"means[{resamples - 1 - tail}] AS ci_high")
-        .drop("means")
+    # Summing can stray past the range of the rates by a last digit.
+    return lookup(regions, distributions, region).selectExpr(
+        *region,
+        "n_sessions",
+        "region_mean",
+        f"least(greatest(means[{tail}], least_rate), greatest_rate) AS ci_low",
+        f"least(greatest(means[{resamples - 1 - tail}], least_rate), greatest_rate) AS ci_high",
     )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.operators.keyed import stack, top_k
+from spikeyard.operators.keyed import count_by, lookup, stack, top_k
 from spikeyard.operators.kmeans import sample_centres
 from spikeyard.operators.vector_search import (
     Wanted,
@@ -76,7 +76,7 @@ def _split_cells(members: DataFrame, n_children: int) -> DataFrame:
 
     def split(sample: pa.Table) -> pa.Table:
         parent = sample["cell"][0].as_py()
-        centres = sample_centres(unit_rows(sample.sort_by("place")["vector"]), n_children, parent)
+        centres = sample_centres(unit_rows(sample.sort_by("id")["vector"]), n_children, parent)
         return pa.table(
             {
                 "cell": np.full(len(centres), parent),
@@ -85,8 +85,8 @@ def _split_cells(members: DataFrame, n_children: int) -> DataFrame:
             }
         )
 
-    order = [F.xxhash64("id"), "id"]
-    sample = top_k(members, ["cell"], order, _SAMPLE_PER_CHILD * n_children, "place")
+    sized = lookup(members, count_by(members, ["cell"], "n_members"), ["cell"])
+    sample = sized.where(f"pmod(xxhash64(id), n_members) < {_SAMPLE_PER_CHILD * n_children}")
     return sample.groupBy("cell").applyInArrow(split, "cell long, id long, vector array<float>")
 
 

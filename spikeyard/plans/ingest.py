@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikeyard.operators import admission, assets, integrity, validation
 from spikeyard.operators.reports import region_totals, with_row_counts
-from spikeyard.plans.loading import Load, adopt_tables, create_empty_tables, stored_tables
+from spikeyard.plans.loading import (
+    Load,
+    adopt_tables,
+    create_empty_tables,
+    stored_tables,
+    with_logged_paths,
+)
 from spikeyard.plans.reports import standard_reports
 from spikeyard.runtime import materialize
 from spikeyard.sources import nwb, recordings
@@ -73,7 +79,8 @@ def ingest_report(
     No table changes. The report is written as `ingest_report` and its sums as `ingest_totals`.
     """
     sightings, sessions, neurons = read_tables(spark, data_dir, "assets", "sessions", "neurons")
-    listed = assets.mark_pending(assets.listed_recordings(sightings), sessions)
+    done = with_logged_paths(sessions, Warehouse(spark, data_dir).snapshot())
+    listed = assets.mark_pending(assets.listed_recordings(sightings), done)
     pending = listed.where("pending").select("asset_path")
     raw, pending = validation.narrow_to(read_raw(spark, data_dir), pending)
     admitted = admission.admit(materialize(validation.inspect_files(pending, raw)), neurons)

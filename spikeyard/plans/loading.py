@@ -45,6 +45,14 @@ def stored_graph(snapshot: Snapshot) -> graph.Graph:
     return graph.Graph(*map(snapshot.read, graph.Graph._fields))
 
 
+def with_logged_paths(sessions: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The `nwb_asset_path`s that need no loading: those of sessions and those in the load log."""
+    paths = sessions.select("nwb_asset_path")
+    if LOAD_LOG not in snapshot:
+        return paths
+    return paths.union(snapshot.read(LOAD_LOG).select("asset_path"))
+
+
 class Load:
     """One load, staged in a change. Creating it decides every file's fate and writes no table.
 
@@ -68,9 +76,8 @@ class Load:
         self._order = order
         self._stored = stored_tables(change)
 
-        pending = assets.pending_files(listing.select(*order), self._stored.sessions)
-        if LOAD_LOG in change:
-            pending = pending.join(change.read(LOAD_LOG), "asset_path", "left_anti")
+        done = with_logged_paths(self._stored.sessions, change)
+        pending = assets.pending_files(listing.select(*order), done)
         self._raw, pending = validation.narrow_to(raw, pending)
         inspected = materialize(validation.inspect_files(pending, self._raw))
         admitted = admission.admit(inspected, self._stored.neurons, order)

@@ -26,7 +26,7 @@ def merge_batch(change: Change, batch: DataFrame, subjects: DataFrame) -> None:
 
     An edge whose source has not arrived waits in a table of its own and is offered again with
     every batch. Its target always exists, since the row that proposes an edge brings the target.
-    The stored tables are first narrowed to the batch's keys, so they are scanned but not shuffled.
+    The stored tables are first narrowed to the batch's keys, so a small batch never shuffles them.
     """
     sessions, neurons = batch.where("is_session"), batch.where("NOT is_session")
     if "vertices" in change:

@@ -4,9 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spikeyard.operators import classification, decoding, neuron_models, states
 from spikeyard.plans import learning, responses, spikes
+from spikeyard.sources.tables import read_tables
 from spikeyard.sources.warehouse import Warehouse
 from tests import brute_force as plain
 from tests.building import read_rows, table
@@ -90,6 +92,18 @@ def test_every_trial_gets_a_category_of_its_sessions_other_folds(spark, odd_dir)
     assert not found
 
 
+def test_a_folds_own_labels_never_reach_its_predictions(spark, odd_dir):
+    neurons, trials = read_tables(spark, odd_dir, "neurons", "trials")
+    label = "new_old_labels_recog"
+    opposite = f"CASE {label} WHEN 'old' THEN 'new' WHEN 'new' THEN 'old' END"
+    flipped = trials.withColumn(label, F.expr(f"IF(pmod(trial_id, 5) = 0, {opposite}, {label})"))
+    before, after = (
+        decoding.decode_old_new(neurons, given).where("fold = 0").drop("is_old")
+        for given in (trials, flipped)
+    )
+    assert_rows(after, before, tolerance=0)
+
+
 def test_decoders_abstain_where_the_other_folds_teach_nothing(spark):
     neurons = table(
         spark, "neurons", [{"neuron_id": n, "session_id": s} for n, s in enumerate("AB")]
