@@ -9,7 +9,7 @@ from spikeyard.functions import trains
 from spikeyard.functions.numbers import finite_or_null, is_finite
 from spikeyard.operators.keyed import bring_together, count_by, lookup, stack
 from spikeyard.operators.ordered import preceding
-from spikeyard.operators.windows import per_window, spikes_between
+from spikeyard.operators.windows import spikes_per_window
 from spikeyard.runtime import materialize
 
 REFRACTORY_SECONDS = 0.003
@@ -207,8 +207,9 @@ def spike_events(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     ).where("opens < closes")
     # Trains grow manifold here, so they are spread by session even if few enough to broadcast.
     return (
-        per_window(neurons.hint("merge"), windows, spikes=spikes_between("opens", "closes"))
-        .selectExpr("*", "explode(spikes) AS spike_time")
+        spikes_per_window(neurons.hint("merge"), windows, "opens", "closes")
+        .where("n_spikes > 0")
+        .selectExpr("*", "explode_outer(spikes) AS spike_time")
         .selectExpr(
             "session_id",
             "neuron_id",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikeyard.operators.keyed import lookup
-from spikeyard.runtime import materialize
+from spikeyard.runtime import materialize, materialize_counted
 
 # How the value within a block and the value carried from earlier blocks combine.
 _COMBINE = {
@@ -53,8 +53,9 @@ def preceding(
     Each aggregate is a pair of 'sum', 'min' or 'max' and a SQL expression. Over no rows a sum is 0
     and the others are null. `order` should break all ties, as tied rows share a block.
     """
-    blocks = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+    blocks, n_after_first_block = materialize_counted(
+        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()),
+        "_block > 0",
     )
     totals = {name: F.expr(f"{kind}({value})") for name, (kind, value) in aggregates.items()}
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -75,7 +76,7 @@ def preceding(
                 for name, (kind, _) in aggregates.items()
             ),
         )
-        .where("_earlier_blocks > 0")
+        .where("_earlier_blocks > 0" if n_after_first_block else "false")
     )
     # Only a block's first key can continue an earlier block: at most one row per block is sent.
     return lookup(local, F.broadcast(carried), ["_block", *keys], "left").selectExpr(

@@ -40,9 +40,9 @@ def _packed_responses(
 ) -> DataFrame:
     onset = ["stim_on_time", f"stim_on_time + {RESPONSE_SECONDS}D AS response_end"]
     windows = trials.selectExpr("session_id", *apart, *onset, *carried)
-    response = count_between("stim_on_time", "response_end").alias("response")
-    keys = ["session_id", "neuron_id", "brain_region", *apart]
-    return with_windows(neurons, windows, *apart).select(*keys, "windows", response)
+    response = count_between("stim_on_time", "response_end")
+    packed = with_windows(neurons, windows, *apart)
+    return packed.withColumn("response", response).drop("spike_times")
 
 
 def responses(neurons: DataFrame, trials: DataFrame, *carried: str) -> DataFrame:

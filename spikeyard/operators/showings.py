@@ -8,7 +8,7 @@ from spikeyard.functions.times import utc_date
 from spikeyard.operators.graph import PRESENTED_WITH, STIMULUS, Graph, edges_of, vertices_of
 from spikeyard.operators.keyed import count_by, lookup
 from spikeyard.operators.traversal import bipartite_rank
-from spikeyard.operators.windows import count_between, per_window, spikes_between
+from spikeyard.operators.windows import counts_per_window, spikes_per_window
 from spikeyard.runtime import materialize
 from spikeyard.schemas import IMAGE
 
@@ -24,13 +24,9 @@ def showings(trials: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _counted(neurons: DataFrame, shown: DataFrame) -> DataFrame:
-    return per_window(neurons, shown, n_spikes=count_between(*_ON_SCREEN))
-
-
 def _exposure(neurons: DataFrame, shown: DataFrame, *keys: str) -> DataFrame:
     return (
-        _counted(neurons, shown)
+        counts_per_window(neurons, shown, n_spikes=_ON_SCREEN)
         .groupBy("neuron_id", *keys)
         .agg(
             F.expr("count(*) AS n_showings"),
@@ -44,15 +40,15 @@ def stimulus_spike_counts(neurons: DataFrame, trials: DataFrame) -> DataFrame:
     """Per neuron and showing in which it fired: its spikes, their rate and the first's delay."""
     shown = showings(trials, "trial_id", IMAGE)
     return (
-        per_window(neurons, shown, spikes=spikes_between(*_ON_SCREEN))
-        .where("size(spikes) > 0")
+        spikes_per_window(neurons, shown, *_ON_SCREEN)
+        .where("n_spikes > 0")
         .selectExpr(
             "neuron_id",
             "trial_id",
             "session_id",
             IMAGE,
-            "bigint(size(spikes)) AS n_spikes",
-            "size(spikes) / (stim_off_time - stim_on_time) AS rate_hz",
+            "n_spikes",
+            "n_spikes / (stim_off_time - stim_on_time) AS rate_hz",
             "spikes[0] - stim_on_time AS latency",
         )
     )
@@ -107,7 +103,7 @@ def related_stimuli_rank(
     )
     numbered = lookup(shown, images, [IMAGE]).select("session_id", *_ON_SCREEN, "item")
     links = (
-        _counted(neurons, numbered)
+        counts_per_window(neurons, numbered, n_spikes=_ON_SCREEN)
         .where("n_spikes > 0")
         .groupBy("item", F.col("neuron_id").alias("via"))
         .agg(F.sum("n_spikes").alias("weight"))
@@ -122,7 +118,8 @@ def stimulus_reach(neurons: DataFrame, trials: DataFrame, sessions: DataFrame) -
     The counts are exact at the price of a sketch: a neuron belongs to one session, so distinct
     neurons add up over sessions, and subjects are told apart among one row per session.
     """
-    responses = _counted(neurons, showings(trials, "category_name").dropna()).where("n_spikes > 0")
+    shown = showings(trials, "category_name").dropna()
+    responses = counts_per_window(neurons, shown, n_spikes=_ON_SCREEN).where("n_spikes > 0")
     per_session = (
         count_by(responses, ["session_id", "category_name", "neuron_id"], "n_responses")
         .groupBy("session_id", "category_name")

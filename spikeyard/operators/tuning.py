@@ -11,7 +11,7 @@ from spikeyard.operators.responses import (
     squared_deviations,
     timed_trials,
 )
-from spikeyard.operators.windows import count_between, per_window, spikes_between
+from spikeyard.operators.windows import counts_per_window, spikes_per_window
 
 # Values closer than this differ by floating-point noise only.
 _NOISE = 1e-9
@@ -28,7 +28,7 @@ def peri_stimulus_histogram(
         trials, (bins_before + 0.1) * bin_seconds, (bins_after + 0.1) * bin_seconds, "category_name"
     )
     return (
-        per_window(neurons, windows, spikes=spikes_between("earliest", "latest"))
+        spikes_per_window(neurons, windows, "earliest", "latest")
         .selectExpr(*group, "stim_on_time", "posexplode_outer(spikes) AS (position, time)")
         .selectExpr("*", f"floor((time - stim_on_time) / {bin_seconds}D) AS bin")
         .groupBy(*group)
@@ -59,11 +59,11 @@ def _around_onset(trials: DataFrame, before: float, after: float, *carried: str)
 
 def responsive_neurons(neurons: DataFrame, trials: DataFrame, least_t: float) -> DataFrame:
     """Per neuron a paired t test of the second after onset against the second before."""
-    counts = per_window(
+    counts = counts_per_window(
         neurons,
         _around_onset(trials, RESPONSE_SECONDS, RESPONSE_SECONDS),
-        baseline=count_between("earliest", "stim_on_time"),
-        response=count_between("stim_on_time", "latest"),
+        baseline=("earliest", "stim_on_time"),
+        response=("stim_on_time", "latest"),
     )
     deviations = squared_deviations("count(*)", "sum(change)", "sum(change * change)")
     variance = f"try_divide({deviations}, count(*) - 1)"

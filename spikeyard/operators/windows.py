@@ -16,69 +16,88 @@ from pyspark.sql.types import ArrayType
 
 from spikeyard.operators.blocks import list_offsets, pack
 from spikeyard.operators.keyed import lookup
-from spikeyard.schemas import LONG, TRAIN
+from spikeyard.schemas import LONG, TRAIN, record
 
+_FOUND = record(train=TRAIN, n_before=ArrayType(LONG), n_spikes=ArrayType(LONG))
 
-def _search(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, ...]:
-    """All spikes, sorted per train, and per window the position of its first one and their count.
+
+def _search(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.StructArray:
+    """Per row the sorted `train`, and per window the spikes before it and the `n_spikes` in it.
 
     A null time becomes NaN, which sorts last and so falls in no window.
     """
     spikes = trains.flatten().to_numpy(zero_copy_only=False, writable=True)
     edges = np.column_stack([starts.flatten(), ends.flatten()])
     positions = np.empty(edges.shape, dtype=np.int64)
-    spans = (pairwise(list_offsets(lists).tolist()) for lists in (trains, starts))
-    for (first, last), (low, high) in zip(*spans):
+    train_offsets, window_offsets = list_offsets(trains), list_offsets(starts)
+    spans = zip(pairwise(train_offsets.tolist()), pairwise(window_offsets.tolist()))
+    for (first, last), (low, high) in spans:
         train = spikes[first:last]
         train.sort()
-        positions[low:high] = first + train.searchsorted(edges[low:high])
-    return spikes, positions[:, 0], np.maximum(positions[:, 1] - positions[:, 0], 0)
+        positions[low:high] = train.searchsorted(edges[low:high])
+    before, through = positions.T
+    return pa.StructArray.from_arrays(
+        [
+            pa.ListArray.from_arrays(train_offsets, spikes),
+            pa.ListArray.from_arrays(window_offsets, before),
+            pa.ListArray.from_arrays(window_offsets, np.maximum(through - before, 0)),
+        ],
+        _FOUND.names,
+    )
 
 
-@F.arrow_udf(ArrayType(LONG))
-def _count(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(list_offsets(starts), _search(trains, starts, ends)[2])
+@F.arrow_udf(_FOUND)
+def _locate(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    return _search(trains, starts, ends)
 
 
-@F.arrow_udf(ArrayType(TRAIN))
-def _select(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    spikes, firsts, counts = _search(trains, starts, ends)
-    offsets = np.concatenate([[0], np.cumsum(counts)])
-    chosen = np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], counts)
-    per_window = pa.ListArray.from_arrays(offsets, spikes[chosen])
-    return pa.ListArray.from_arrays(list_offsets(starts), per_window)
+@F.arrow_udf(ArrayType(LONG))
+def _count(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    return _search(trains, starts, ends).field("n_spikes")
 
 
 def count_between(start: str, end: str) -> Column:
-    """A measure: the number of spikes from one window column up to, not including, another."""
+    """For `with_windows`: per window, the spikes from one of its columns until before another."""
     return _count("spike_times", f"windows.{start}", f"windows.{end}")
 
 
-def spikes_between(start: str, end: str) -> Column:
-    """A measure: the ordered spikes from one window column up to, not including, another."""
-    return _select("spike_times", f"windows.{start}", f"windows.{end}")
-
-
 def with_windows(neurons: DataFrame, windows: DataFrame, *apart: str) -> DataFrame:
     """Each neuron once per array of its session's `windows`, a null session matching null.
 
     Windows that differ in one of the columns named by `apart` never share an array.
     """
-    return lookup(neurons, pack(windows, ["session_id", *apart], "windows"), ["session_id"])
+    trains = neurons.select("session_id", "neuron_id", "brain_region", "spike_times")
+    return lookup(trains, pack(windows, ["session_id", *apart], "windows"), ["session_id"])
 
 
 def unpack(packed: DataFrame, *measures: str) -> DataFrame:
     """One row per element of `windows`, with its fields and its entry of each measure."""
-    others = [name for name in packed.columns if name not in ("windows", *measures)]
+    others = [name for name in packed.columns if name not in ("spike_times", "windows", *measures)]
     entries = packed.select(*others, F.inline(F.arrays_zip("windows", *measures)))
     return entries.select(*others, "windows.*", *measures)
 
 
-def per_window(neurons: DataFrame, windows: DataFrame, **measures: Column) -> DataFrame:
-    """One row per neuron and window of its session, even a silent one, with the given measures.
+def counts_per_window(
+    neurons: DataFrame, windows: DataFrame, **spans: tuple[str, str]
+) -> DataFrame:
+    """One row per neuron and window of its session, even a silent one, with its spike counts.
 
-    Rows also have `neuron_id`, `brain_region` and all columns of the window.
+    Each span names the window's columns for its start and its end, which is not included. Rows
+    also have `neuron_id`, `brain_region` and all columns of the window.
     """
-    trains = neurons.select("session_id", "neuron_id", "brain_region", "spike_times")
-    measured = with_windows(trains, windows).withColumns(measures).drop("spike_times")
-    return unpack(measured, *measures)
+    counts = {name: count_between(*span) for name, span in spans.items()}
+    return unpack(with_windows(neurons, windows).withColumns(counts), *spans)
+
+
+def spikes_per_window(neurons: DataFrame, windows: DataFrame, start: str, end: str) -> DataFrame:
+    """Like `counts_per_window` for one span, with `n_spikes` and the ordered `spikes` themselves.
+
+    They are cut out row by row, so however much the windows overlap, no batch outgrows its input.
+    """
+    found = _locate("spike_times", f"windows.{start}", f"windows.{end}")
+    located = with_windows(neurons, windows).withColumn("found", found).select("*", "found.*")
+    return (
+        unpack(located.drop("found"), "n_before", "n_spikes")
+        .withColumn("spikes", F.expr("slice(train, int(n_before) + 1, int(n_spikes))"))
+        .drop("train", "n_before")
+    )
