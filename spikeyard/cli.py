@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from spikeyard.catalog import JOBS, Job
 from spikeyard.runtime import build_session
@@ -26,11 +26,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="spikeyard", description="Run one job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder with the tables as <name>.parquet")
@@ -40,10 +40,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run a job, then write its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output = jobs[options.pop("job")], options.pop("output")
     result = job(build_session(options.pop("master")), **options)
     if output:
         result.write.parquet(output)
