@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeyard.llm.expressions import or_empty, window_hashes
+from spikeyard.llm.expressions import lower_ascii, or_empty, window_hashes
 from spikeyard.llm.frames import literal_table
 from spikeyard.llm.license_templates import TEMPLATES, Template
 
@@ -30,7 +30,7 @@ def bands_needed(similarity: float, rows: int, miss: float) -> int:
 
 
 def _shingles(text: str) -> Column:
-    words = F.array_remove(F.split(F.lower(or_empty(text)), r"[^\p{L}\p{N}]+"), "")
+    words = F.array_remove(F.split(lower_ascii(or_empty(text)), r"[^\p{L}\p{N}]+"), "")
     return window_hashes(words, _SHINGLE_WORDS)
 
 
@@ -64,9 +64,9 @@ def scan(
 ) -> DataFrame:
     """Per `doc_id` and `license` found, the best `containment` and the `word_offset` near it.
 
-    Case and punctuation are ignored. The number of bands is chosen so that a text which has even
-    one piece of a template intact is overlooked with a chance below `miss`. Within a family only
-    the best-contained licenses of a document are reported; ties all are.
+    Punctuation and the case of A to Z are ignored. The number of bands is chosen so that a text
+    with even one piece of a template intact is overlooked with a chance below `miss`. Within a
+    family only the best-contained licenses of a document are reported; ties all are.
 
     Null, empty and one-word texts match nothing. Rows that share an id, null included, are
     reported as one document. Other columns are ignored.

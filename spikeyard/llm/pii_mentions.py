@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spikeyard.llm.expressions import array_sum, bind, running_sums
+from spikeyard.llm.expressions import array_sum, bind, lower_ascii, running_sums
 
 _CONTEXT_CHARS = 48
 
@@ -97,7 +97,7 @@ def context_patterns(before: Column, after: Column) -> Column:
     word, gap = r"\p{L}++", r"[^\p{L}\p{N}]{0,8}+"
 
     def part(context: Column, pattern: str) -> Column:
-        plain = F.lower(F.regexp_replace(context, r"\s+", " "))
+        plain = lower_ascii(F.regexp_replace(context, r"\s+", " "))
         return F.regexp_substr(plain, F.lit(pattern))
 
     slot = F.lit("{}")
