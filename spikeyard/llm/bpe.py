@@ -5,8 +5,9 @@ is that of its file, whatever the corpus.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -14,30 +15,50 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from spikeyard.llm.batches import binary_array, flat_bytes, offsets_of, text_lots
 from spikeyard.llm.frames import ROW, unwrap, wrap
 
 # How byte-level tokenizers split a text into the pieces that merges never cross.
-PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 # The bytes that vocabulary files write as themselves. The others take code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The bytes that a white space character can begin with in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# The planes from here on hold no letter, number or space.
+_END_OF_LETTERS = 0x40000
 _CACHED_WORDS = 400_000
 
 Merges = dict[tuple[int, int], tuple[int, int]]
 
 
+@cache
+def _piece_pattern() -> str:
+    """The pattern of pieces, with its character classes spelled out as ranges.
+
+    Which code points are letters changes with each Unicode version, so the ranges are asked of the
+    library whose file format this is.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, _END_OF_LETTERS)]))
+
+    def spelled_out(members: str) -> str:
+        runs = Split(Regex(f"[^{members}]+"), "removed").pre_tokenize_str(everything)
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
+
+    return _PIECES.format(**{name: spelled_out(members) for name, members in _CLASSES.items()})
+
+
 def load_vocabulary(path: str) -> dict:
     """Read a byte-level BPE model in the JSON format of the `tokenizers` library.
 
-    The result holds `byte_ids`, `merges` (from a pair of ids to its rank and merged id), the ids
-    of the `special` tokens, and the bytes of every id as `strings`.
+    The result holds the `pattern` of pieces, `byte_ids`, `merges` (from a pair of ids to its rank
+    and merged id), the ids of the `special` tokens, and the bytes of every id as `strings`.
     """
     config = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter = config["model"], config["pre_tokenizer"] or {}
@@ -58,6 +79,7 @@ def load_vocabulary(path: str) -> dict:
     strings |= {i: content.encode() for content, i in special.items()}
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
     return {
+        "pattern": _piece_pattern(),
         "byte_ids": [ids[letter] for letter in sorted(byte_of, key=byte_of.get)],
         "merges": {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
         "special": special,
@@ -94,9 +116,9 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
 def _word_encoder(vocabulary: dict) -> Callable[[bytes], bytes]:
     """A cached function from a stretch of text to its ids as packed 32-bit integers."""
     byte_ids, merges, special = (vocabulary[part] for part in ("byte_ids", "merges", "special"))
-    find_pieces = regex.compile(PIECE_PATTERN).findall
-    longest_first = map(regex.escape, sorted(special, key=len, reverse=True))
-    split_special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+    find_pieces = re.compile(vocabulary["pattern"]).findall
+    longest_first = map(re.escape, sorted(special, key=len, reverse=True))
+    split_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
     @lru_cache(_CACHED_WORDS)
     def encode_word(word: bytes) -> bytes:
