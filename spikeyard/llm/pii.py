@@ -21,17 +21,28 @@ _PRIOR_MISSES = 2
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """The mentions of each distinct text, by `text_digest`: all seeds, and what overlaps none."""
+    """The mentions of each distinct text, by `text_digest`.
+
+    These are all seeds, and the others that neither touch a seed nor are part of a longer one.
+    """
     found = docs.select(
         digest("text").alias("text_digest"), F.inline(pii_mentions.mentions(F.col("text")))
-    ).distinct()
-    is_seed = F.col("seed_kind").isNotNull()
-    in_text = Window.partitionBy("text_digest")
-    last_seed_end = F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start"))
-    next_seed = F.min(F.when(is_seed, F.col("start"))).over(in_text.orderBy(F.desc("start")))
-    overlaps = (last_seed_end > F.col("start")) | (next_seed < F.col("end"))
-    marked = found.withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
-    return marked.where(is_seed | ~F.col("overlaps")).drop("overlaps")
+    )
+    is_seed, start, end = F.col("seed_kind").isNotNull(), F.col("start"), F.col("end")
+    forwards = Window.partitionBy("text_digest").orderBy(start, end.desc(), "before", "after")
+    backwards = Window.partitionBy("text_digest").orderBy(start.desc())
+    is_shadowed = (
+        (F.max(F.when(is_seed, end)).over(forwards) > start)
+        | (F.min(F.when(is_seed, start)).over(backwards) < end)
+        | (F.max(end).over(forwards.rowsBetween(Window.unboundedPreceding, -1)) >= end)
+    )
+    return (
+        found.where(is_seed | (end - start >= pii_mentions.LEAST_CHARS))
+        .distinct()
+        .withColumn("is_wanted", is_seed | ~is_shadowed.eqNullSafe(True))
+        .where("is_wanted")
+        .drop("is_wanted")
+    )
 
 
 def score_patterns(edges: DataFrame, known: DataFrame) -> DataFrame:

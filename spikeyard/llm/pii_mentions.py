@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from spikeyard.llm.expressions import array_sum, bind, lower_ascii, running_sums
 
+# Anything shorter cannot identify a person.
+LEAST_CHARS = 5
 _CONTEXT_CHARS = 48
 
 

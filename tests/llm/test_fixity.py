@@ -86,7 +86,8 @@ def test_only_mismatching_branches_are_visited_and_two_replicas_cannot_outvote(s
     monkeypatch.setattr(fixity, "_mismatches", counting)
     found = fixity.locate_damage(trees, ["a", "b"]).select("replica", "offset", "finding")
     assert_rows(found, [("a", 0, "disputed"), ("b", 0, "disputed")])
-    assert visited == [1, 3, 3, 1024 // SIZE + 1]
+    assert [level.count() // 2 for level in (*trees.levels, trees.records)] == [1, 2, 6, 40]
+    assert visited == [1, 2, 3, 7]
 
 
 @pytest.mark.parametrize("zipped", [False, True])

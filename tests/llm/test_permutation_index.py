@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from spikeyard.llm import jobs, permutation_index
@@ -34,9 +35,11 @@ def test_the_job_finds_the_true_neighbours_with_exact_distances(spark, sample_di
     assert all(math.isclose(d, math.dist(vectors[q], vectors[v])) for q, _, v, d in found)
 
 
-def test_recall_holds_on_shapeless_vectors_over_several_segments(spark):
+def test_recall_holds_on_shapeless_vectors_over_several_segments(spark, tmp_path):
     vectors = dict(enumerate(np.random.default_rng(0).normal(size=(24_000, 64))))
-    rows = frame(spark, "vec_id embedding", vectors.items())
+    table = pa.table({"vec_id": list(vectors), "embedding": list(vectors.values())})
+    pq.write_table(table, tmp_path / "vectors.parquet")
+    rows = spark.read.parquet(str(tmp_path))
     index = permutation_index.build_index(rows)
     assert index.n_segments == 3
     assert index.segments.selectExpr("sum(size(ids))").first()[0] == len(vectors)
