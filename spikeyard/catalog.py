@@ -12,6 +12,7 @@ from spikeyard.plans import (
     ingest,
     ingest_steps,
     learning,
+    lookups,
     maintenance,
     reports,
     responses,
@@ -28,6 +29,7 @@ AREAS = (
     reports,
     graph,
     search,
+    lookups,
     spikes,
     responses,
     behavior,

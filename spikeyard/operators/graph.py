@@ -121,15 +121,35 @@ def build_graph(subjects: DataFrame, sessions: DataFrame, neurons: DataFrame) ->
 def growth(graph: Graph, subjects: DataFrame, sessions: DataFrame, neurons: DataFrame) -> Graph:
     """The vertices and edges to append for rows that a load has just added to the tables.
 
-    Their neuron ids are new, so the bulk of the graph, its neurons, need not be searched.
+    `graph` must be that of the tables before the load. Then only regions can be in it already.
     """
-    known_vertices = graph.vertices.where(F.col("label") != NEURON)
+    vertices = table_vertices(subjects, sessions, neurons)
     return Graph(
-        table_vertices(subjects, sessions, neurons).join(known_vertices, "id", "left_anti"),
-        proposed_edges(sessions, neurons).join(graph.typed(HAS_SESSION), EDGE_KEY, "left_anti"),
+        vertices.join(graph.labelled(BRAIN_REGION), "id", "left_anti"),
+        proposed_edges(sessions, neurons),
     )
 
 
+def differences(found: Graph, wanted: Graph) -> DataFrame:
+    """The repairs that make `found` equal `wanted`, as `element`, `src`, `dst` and `action`.
+
+    A vertex gives its id twice. The action is 'add', 'remove', or 'update' if any property differs
+    or the element is there more than once.
+    """
+
+    def elements(graph: Graph, is_wanted: bool) -> DataFrame:
+        vertex, edge = (f"to_json(struct({', '.join(part.columns)})) AS content" for part in wanted)
+        vertices = graph.vertices.selectExpr("'vertex' AS element", "id AS src", "id AS dst", vertex)
+        edges = graph.edges.selectExpr("'edge'", "src", "dst", edge)
+        return vertices.union(edges).withColumn("is_wanted", F.lit(is_wanted))
+
+    action = """CASE WHEN bool_and(is_wanted) THEN 'add' WHEN NOT bool_or(is_wanted) THEN 'remove'
+        WHEN min(content) != max(content) OR count_if(NOT is_wanted) > 1 THEN 'update' END"""
+    both = elements(found, False).union(elements(wanted, True))
+    repairs = both.groupBy("element", *EDGE_KEY).agg(F.expr(action).alias("action"))
+    return repairs.where("action IS NOT NULL")
+
+
 def with_both_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """The edges whose two ends are among the vertices."""
     for end in EDGE_KEY:

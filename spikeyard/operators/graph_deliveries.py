@@ -1,4 +1,4 @@
-"""What incoming files say about the graph, when the tables are not being loaded.
+"""What incoming files say about the graph, which may differ from what the tables keep.
 
 `files` are `identified_headers` and `units` are `unit_regions`. A file never creates a neuron: its
 units speak for the stored neurons with the same session and unit index.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from spikeyard.operators.admission import sessions_with_neurons
 from spikeyard.operators.assets import pending_files
-from spikeyard.operators.graph import proposed_edges, table_vertices
+from spikeyard.operators.graph import Graph, proposed_edges, table_vertices
 from spikeyard.operators.keyed import last_per_key, lookup
 from spikeyard.operators.normalize import PATH_ORDER
 
@@ -44,5 +44,18 @@ def delivered_edges(files: DataFrame, delivered: DataFrame, neurons: DataFrame)
     return proposed_edges(files, _relocated(neurons, claims))
 
 
+def latest_subgraphs(files: DataFrame, delivered: DataFrame, neurons: DataFrame) -> Graph:
+    """What is left when each file in turn replaces its session's part of the graph.
+
+    A session is as its last file describes it. Subjects and regions of earlier files stay.
+    """
+    latest = last_per_key(files, ["session_id"], PATH_ORDER)
+    members = _relocated(neurons, delivered.join(latest, "asset_path", "left_semi"))
+    subjects = files.select("subject_id").dropna().distinct()
+    return Graph(
+        table_vertices(subjects, latest, members, places=delivered), proposed_edges(latest, members)
+    )
+
+
 def _relocated(neurons: DataFrame, units: DataFrame) -> DataFrame:
     return lookup(neurons.select("neuron_id", *_SESSION_UNIT), units, _SESSION_UNIT)

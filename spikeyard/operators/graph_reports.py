@@ -110,6 +110,28 @@ def multi_region_sessions(paths: Paths) -> DataFrame:
     )
 
 
+def session_overview(graph: Graph) -> DataFrame:
+    """Per Session vertex its subject, its number of neurons and their distinct regions."""
+    members = graph.typed(HAS_NEURON).select(
+        vertex_key("src", SESSION).alias("session_id"), F.col("dst").alias("id")
+    )
+    neurons = members.join(graph.labelled(NEURON).select("id", "brain_region"), "id")
+    contents = (
+        count_by(neurons, ["session_id", "brain_region"], "n")
+        .groupBy("session_id")
+        .agg(F.expr("sum(n) AS n"), F.expr("sort_array(collect_list(brain_region)) AS regions"))
+    )
+    return (
+        graph.labelled(SESSION)
+        .select("session_id")
+        .join(graph_owners(graph), "session_id", "left")
+        .join(contents, "session_id", "left")
+        .selectExpr(
+            "session_id", "subject_id", "nvl(n, 0) AS n_neurons", "nvl(regions, array()) AS regions"
+        )
+    )
+
+
 def region_pairs(sessions: DataFrame, neurons: DataFrame) -> DataFrame:
     """How often two regions were recorded in one session.
 

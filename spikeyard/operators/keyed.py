@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _TOP_K_SALTS = 1024
+_SIEVE_SLOTS = 1 << 22
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +24,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`, with most others dropped before any shuffle.
+
+    The keys' hash slots are broadcast as a sieve. There are at most `_SIEVE_SLOTS` of them, however
+    many keys are wanted. An exact join follows.
+    """
+    slot = F.expr(f"pmod(hash({key}), {_SIEVE_SLOTS})")
+    sieve = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    sifted = rows.join(sieve, slot == F.col("_slot"), "left_semi")
+    return lookup(sifted, wanted.select(key), [key], "left_semi")
+
+
 def bring_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the rows of each key side by side in one task, or in several if the key is hot.
 

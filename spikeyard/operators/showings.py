@@ -24,7 +24,8 @@ def showings(trials: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _exposure(neurons: DataFrame, shown: DataFrame, *keys: str) -> DataFrame:
+def exposure(neurons: DataFrame, shown: DataFrame, *keys: str) -> DataFrame:
+    """Per neuron and `keys`, the showings of its session, their time and its spikes in them."""
     return (
         counts_per_window(neurons, shown, n_spikes=_ON_SCREEN)
         .groupBy("neuron_id", *keys)
@@ -57,7 +58,7 @@ def stimulus_spike_counts(neurons: DataFrame, trials: DataFrame) -> DataFrame:
 def stimulus_graph(neurons: DataFrame, trials: DataFrame) -> Graph:
     """A vertex per shown image, and an edge to it from every neuron recorded at a showing."""
     shown = showings(trials, IMAGE).dropna()
-    presented = _exposure(neurons, shown, IMAGE)
+    presented = exposure(neurons, shown, IMAGE)
     return Graph(
         vertices_of(shown.select(IMAGE).distinct(), STIMULUS, F.col(IMAGE).alias("name")),
         edges_of(presented, PRESENTED_WITH, *presented.columns),
@@ -75,7 +76,7 @@ def neurons_for_matches(
     shown = materialize(showings(trials, IMAGE).join(matches, IMAGE, "left_semi"))
     keys = ["search_id", "neuron_id", "brain_region", "session_id"]
     return (
-        _exposure(neurons, shown, "brain_region", "session_id", IMAGE)
+        exposure(neurons, shown, "brain_region", "session_id", IMAGE)
         .join(matches, IMAGE)
         .groupBy(*keys)
         .agg(

@@ -1,16 +1,17 @@
 """Finding the faults that keep a decoded file from being loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.numbers import to_int32
 from spikeyard.functions.trains import has_zero_span
-from spikeyard.operators.keyed import lookup, stack
+from spikeyard.operators.keyed import lookup, restrict, stack
 from spikeyard.operators.normalize import UNIT_KEY, file_headers, first_electrode, locate
-from spikeyard.runtime import materialize_counted
+from spikeyard.runtime import concurrently, materialize
 from spikeyard.sources.tables import RawTables
 
-BROADCAST_FILES = 200_000
 ROW_REASONS = ("unresolved_electrode", "null_train", "zero_span", "bad_cluster_id", "bad_category")
 REASONS = ("no_header", "no_identifier", *ROW_REASONS)
 
@@ -24,17 +25,10 @@ def decoded_paths(raw: RawTables) -> DataFrame:
     return stack(rows.select("asset_path") for rows in raw).distinct()
 
 
-def narrow_to(raw: RawTables, files: DataFrame) -> tuple[RawTables, DataFrame]:
-    """The raw tables without the rows of other files, and `files` as a stored table.
-
-    Units are narrowed only if the files are few enough to broadcast. A shuffle of the trains
-    would cost more than it saves, and later joins drop the other units anyway.
-    """
-    files, n_files = materialize_counted(files)
-    paths = files.select("asset_path")
-    if n_files <= BROADCAST_FILES:
-        return _of_files(raw, F.broadcast(paths)), files
-    return _of_files(raw, paths)._replace(units=raw.units), files
+def narrow_to(raw: RawTables, files: DataFrame) -> RawTables:
+    """The raw rows of `files` as scratch tables: the only pass over the rows of all other files."""
+    narrowed = [partial(materialize, restrict(rows, files, "asset_path")) for rows in raw]
+    return RawTables(*concurrently(files.sparkSession, narrowed))
 
 
 def _of_files(raw: RawTables, paths: DataFrame, how: str = "left_semi") -> RawTables:

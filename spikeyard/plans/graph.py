@@ -7,13 +7,14 @@ from spikeyard.operators import (
     graph,
     graph_deliveries,
     graph_reports,
+    lookups,
     normalize,
     showings,
     traversal,
 )
 from spikeyard.operators.keyed import flag_new, upsert
-from spikeyard.plans.loading import stored_graph
-from spikeyard.runtime import materialize
+from spikeyard.plans.loading import adopt_tables, derived_graph, rebuild_graph, stored_graph
+from spikeyard.runtime import materialize, materialize_counted
 from spikeyard.sources.tables import read_table, read_tables
 from spikeyard.sources.warehouse import Change, Warehouse
 
@@ -96,6 +97,23 @@ def replace_session_graph(
     return change.commit().read("edges")
 
 
+def reconcile_graph(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Make the stored graph that of the tables again, and list the repairs that this took.
+
+    Run it after graph jobs whose follow-up never came. A graph that is right is not rewritten.
+    """
+    change = _begin_on_graph(spark, data_dir, warehouse_dir)
+    adopt_tables(change, data_dir, "subjects", "sessions", "neurons")
+    drift = graph.differences(stored_graph(change), derived_graph(change))
+    repairs, n_repairs = materialize_counted(drift)
+    if n_repairs:
+        rebuild_graph(change)
+    change.commit()
+    return repairs
+
+
 def stimulus_graph(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -111,10 +129,16 @@ def stimulus_graph(
     return written.read("stimulus_edges").drop("src", "dst", "type")
 
 
-def neuron_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather in one row per neuron all that it is linked to, from subject to image labels."""
-    tables = read_tables(spark, data_dir, "neurons", "sessions", "trials", "stimuli")
-    return graph_reports.neuron_neighborhood(*tables)
+def neuron_neighborhood(
+    spark: SparkSession, data_dir: str, neuron_id: int | None = None
+) -> DataFrame:
+    """Gather in one row per neuron, or for one, all that it is linked to, from subject to images."""
+    *recorded, stimuli = read_tables(spark, data_dir, "neurons", "sessions", "trials", "stimuli")
+    if neuron_id is None:
+        return graph_reports.neuron_neighborhood(*recorded, stimuli)
+    in_session = F.col("session_id").eqNullSafe(lookups.session_of(recorded[0], neuron_id))
+    found = graph_reports.neuron_neighborhood(*(rows.where(in_session) for rows in recorded), stimuli)
+    return found.where(F.col("neuron_id") == neuron_id)
 
 
 def region_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

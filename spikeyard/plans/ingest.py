@@ -1,20 +1,30 @@
 """End-to-end jobs that create the tables and load recordings into them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spikeyard.operators import admission, assets, integrity, validation
+from spikeyard.operators import admission, assets, graph_reports, integrity, validation
+from spikeyard.operators.keyed import restrict
 from spikeyard.operators.reports import region_totals, with_row_counts
 from spikeyard.plans.loading import (
     Load,
     adopt_tables,
     create_empty_tables,
+    stored_graph,
     stored_tables,
-    with_logged_paths,
+    unloaded,
 )
-from spikeyard.plans.reports import standard_reports
-from spikeyard.runtime import materialize
+from spikeyard.plans.reports import standard_reports, stored_graph_reports
+from spikeyard.runtime import concurrently, materialize
 from spikeyard.sources import nwb, recordings
-from spikeyard.sources.tables import STORED_NAMES, read_raw, read_stored, read_table, read_tables
+from spikeyard.sources.tables import (
+    STORED_NAMES,
+    existing_paths,
+    read_raw,
+    read_stored,
+    read_table,
+)
 from spikeyard.sources.uploads import decode_uploads
 from spikeyard.sources.warehouse import Warehouse
 
@@ -55,6 +65,26 @@ def incremental_ingest(
     return with_row_counts(sessions, neurons, trials)
 
 
+def refresh_graph_and_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load what is new, let corrected files overrule the graph, and report on that graph.
+
+    Stored rows never change, so the graph is where a redelivered session shows its new subject,
+    date and regions. The five graph reports are written in the same commit. Returns each session
+    of the graph with its subject, neurons and regions.
+    """
+    change = Warehouse(spark, warehouse_dir).begin()
+    adopt_tables(change, data_dir, *STORED_NAMES)
+    listing = assets.listed_recordings(read_table(spark, data_dir, "assets"))
+    Load(change, listing, read_raw(spark, data_dir)).write(refresh_graph=True)
+    if not change.recall("graph_reported"):
+        reports = stored_graph_reports(stored_graph(change))
+        change.write(replace=reports)
+        change.note("graph_reported", True, ["vertices", "edges", *reports])
+    return graph_reports.session_overview(stored_graph(change.commit()))
+
+
 def append_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -76,17 +106,21 @@ def ingest_report(
 ) -> DataFrame:
     """Rehearse a load: each listed recording's status and the rows it would add.
 
-    No table changes. The report is written as `ingest_report` and its sums as `ingest_totals`.
+    Files are judged by the sessions and neurons of the warehouse, or before its first load by those
+    of the data folder. No table changes. The report is written as `ingest_report` and its sums as
+    `ingest_totals`.
     """
-    sightings, sessions, neurons = read_tables(spark, data_dir, "assets", "sessions", "neurons")
-    done = with_logged_paths(sessions, Warehouse(spark, data_dir).snapshot())
-    listed = assets.mark_pending(assets.listed_recordings(sightings), done)
+    change = Warehouse(spark, warehouse_dir).begin()
+    sessions, neurons = (
+        change.read(name) if name in change else read_table(spark, data_dir, name)
+        for name in ("sessions", "neurons")
+    )
+    listing = assets.listed_recordings(read_table(spark, data_dir, "assets")).select("asset_path")
+    listed = materialize(assets.mark_pending(listing, sessions))
     pending = listed.where("pending").select("asset_path")
-    raw, pending = validation.narrow_to(read_raw(spark, data_dir), pending)
+    raw = validation.narrow_to(read_raw(spark, data_dir), pending)
     admitted = admission.admit(materialize(validation.inspect_files(pending, raw)), neurons)
     outcomes = admission.load_report(listed.where("NOT pending"), admitted)
-
-    change = Warehouse(spark, warehouse_dir).begin()
     report = change.replace("ingest_report", outcomes)
     change.replace("ingest_totals", admission.report_totals(report))
     change.commit()
@@ -114,8 +148,8 @@ def scan_recordings(
 ) -> DataFrame:
     """Unpack the uploaded JSON documents into the four raw tables.
 
-    A broken document is listed in `broken_files` and never stops the job. Returns each file's
-    status, header and sizes.
+    Raw rows of other files stay. A broken document is listed in `broken_files` and never stops the
+    job. Returns each file's status, header and sizes.
     """
     files = materialize(decode_uploads(read_table(spark, data_dir, "uploads")))
     _publish_decoded(Warehouse(spark, warehouse_dir), files)
@@ -123,18 +157,19 @@ def scan_recordings(
 
 
 def decode_nwb_files(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    open_datasets: nwb.Opener = nwb.open_hdf5,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Unpack the listed NWB files into the four raw tables, reading them in place by URL.
+    """Unpack the latest version of each listed NWB file into the four raw tables.
 
-    A file that cannot be opened is listed in `broken_files` with the cause. Returns each file's
-    status, header and sizes.
+    Files come from the archive's store, the table `blobs`, or without one are read in place by URL.
+    A file that cannot be opened or lacks a required dataset is listed in `broken_files` with the
+    cause. Returns each file's status, header and sizes.
     """
     listing = assets.listed_recordings(read_table(spark, data_dir, "assets"))
-    files = nwb.decode_recordings(listing, open_datasets)
+    if existing_paths(spark, data_dir, "blobs"):
+        files = nwb.decode_stored(listing, read_table(spark, data_dir, "blobs"))
+    else:
+        files = nwb.decode_remote(listing)
     _publish_decoded(Warehouse(spark, warehouse_dir), files)
     return recordings.describe(files)
 
@@ -144,13 +179,14 @@ def ingest_uploads(
 ) -> DataFrame:
     """Take uploaded JSON documents all the way into the tables and the graph.
 
-    A new warehouse starts with empty tables. Broken and faulty files are quarantined. Returns all
-    neurons, without their trains.
+    A new warehouse starts with empty tables. An upload that was loaded before is not parsed again.
+    Broken and faulty files are quarantined. Returns all neurons, without their trains.
     """
     change = Warehouse(spark, warehouse_dir).begin()
-    if "sessions" not in change:
-        create_empty_tables(change)
-    files = materialize(decode_uploads(read_table(spark, data_dir, "uploads")))
+    adopt_tables(change, change.warehouse.root, *STORED_NAMES)
+    uploads = read_table(spark, data_dir, "uploads")
+    new = materialize(unloaded(uploads.selectExpr("upload_path AS asset_path"), change))
+    files = materialize(decode_uploads(restrict(uploads, new.toDF("upload_path"), "upload_path")))
     raw = recordings.flatten(files)
     Load(change, raw.sessions, raw, broken=recordings.broken_files(files)).write()
     neurons = change.commit().read("neurons")
@@ -160,5 +196,20 @@ def ingest_uploads(
 
 
 def _publish_decoded(warehouse: Warehouse, files: DataFrame) -> None:
+    """Merge decoded files into the raw tables by path. Only a file that is there forces a rewrite."""
     raw = recordings.flatten(files)
-    warehouse.publish(**raw.named("raw"), broken_files=recordings.broken_files(files))
+    paths = raw.sessions.select("asset_path")
+    change = warehouse.begin()
+    adopt_tables(change, warehouse.root, *raw.named("raw"))
+
+    def merge(name: str, rows: DataFrame) -> None:
+        stored = change.read(name)
+        if not change.paths(name) or stored.join(paths, "asset_path", "left_semi").isEmpty():
+            change.append(name, rows)
+        else:
+            change.replace(name, stored.join(paths, "asset_path", "left_anti").unionByName(rows))
+
+    merges = [partial(merge, *table) for table in raw.named("raw").items()]
+    set_aside = partial(change.replace, "broken_files", recordings.broken_files(files))
+    concurrently(warehouse.spark, [*merges, set_aside])
+    change.commit()

@@ -146,3 +146,27 @@ SELECT row_number() OVER (ORDER BY asset_path, unit_index) AS neuron_id, identif
        unit_index::INTEGER AS unit_index, brain_region, len(spike_times)::INTEGER AS n_spikes,
        {firing_rate("spike_times")} AS mean_firing_rate
 FROM loaded JOIN units USING (asset_path)"""
+
+REFRESH_GRAPH_AND_REPORT = f"""
+WITH {decisions()},
+latest AS (
+    FROM decided WHERE status IN ('loaded', 'skipped')
+    QUALIFY row_number() OVER (PARTITION BY identifier ORDER BY turn DESC) = 1
+),
+all_neurons AS (
+    SELECT session_id, unit_index FROM neurons
+    UNION ALL SELECT identifier, unit_index FROM loaded JOIN units USING (asset_path)
+),
+members AS (
+    SELECT session_id, brain_region FROM neurons ANTI JOIN latest ON identifier = session_id
+    UNION ALL
+    SELECT session_id, brain_region FROM latest JOIN units u USING (asset_path)
+    JOIN all_neurons n ON n.session_id = identifier AND n.unit_index = u.unit_index
+)
+SELECT s.session_id, subject_id, count(m.session_id) AS n_neurons,
+       list_sort(list_distinct(list(brain_region))) AS regions
+FROM (
+    SELECT session_id, subject_id FROM sessions ANTI JOIN latest ON identifier = session_id
+    UNION ALL SELECT identifier, subject_id FROM latest
+) s LEFT JOIN members m ON m.session_id = s.session_id
+GROUP BY ALL"""

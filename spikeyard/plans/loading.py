@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from spikeyard.operators import admission, assets, graph, normalize, validation
+from spikeyard.operators import admission, assets, graph, graph_deliveries, normalize, validation
 from spikeyard.operators.keyed import stack
-from spikeyard.runtime import concurrently, materialize, materialize_counted
+from spikeyard.runtime import concurrently, materialize
 from spikeyard.schemas import SCHEMAS
 from spikeyard.sources.tables import STORED_NAMES, RawTables, StoredTables, existing_paths
 from spikeyard.sources.warehouse import Change, Snapshot
@@ -16,6 +17,12 @@ LOAD_LOG = "load_log"
 QUARANTINE = "quarantine"
 
 _ACCEPTED = f"status != '{admission.REJECTED}'"
+_LOADED = f"status = '{admission.LOADED}'"
+_ID_COLUMNS = {"neurons": "neuron_id", "trials": "trial_id"}
+# A note on these tables says what the stored graph is: `_DERIVED` from the others, or that with
+# sessions `_REFRESHED` from redelivered files. A change to any of them voids the note.
+_GRAPH_AND_SOURCES = ("subjects", "sessions", "neurons", *graph.Graph._fields)
+_DERIVED, _REFRESHED = "derived", "refreshed"
 
 
 def create_empty_tables(change: Change) -> None:
@@ -45,12 +52,23 @@ def stored_graph(snapshot: Snapshot) -> graph.Graph:
     return graph.Graph(*map(snapshot.read, graph.Graph._fields))
 
 
-def with_logged_paths(sessions: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The `nwb_asset_path`s that need no loading: those of sessions and those in the load log."""
-    paths = sessions.select("nwb_asset_path")
-    if LOAD_LOG not in snapshot:
-        return paths
-    return paths.union(snapshot.read(LOAD_LOG).select("asset_path"))
+def derived_graph(snapshot: Snapshot) -> graph.Graph:
+    """The graph that a warehouse's tables call for."""
+    return graph.build_graph(*map(snapshot.read, ("subjects", "sessions", "neurons")))
+
+
+def rebuild_graph(change: Change) -> None:
+    """Make the stored graph that of the tables, and note so for the loads to come."""
+    change.write(replace=derived_graph(change)._asdict())
+    change.note("graph", _DERIVED, _GRAPH_AND_SOURCES)
+
+
+def unloaded(listing: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The listed files that no session came from and that no earlier load took or skipped."""
+    done = snapshot.read("sessions").select("nwb_asset_path")
+    if LOAD_LOG in snapshot:
+        done = done.union(snapshot.read(LOAD_LOG).select("asset_path"))
+    return assets.pending_files(listing, done)
 
 
 class Load:
@@ -59,6 +77,9 @@ class Load:
     `listing` has one row per `asset_path` and the columns of `order`, which says what "first"
     means where files compete. `broken` names files, with a `status`, that could not be decoded.
 
+    The raw tables are scanned once, for the rows of the pending files. Every later step reads only
+    those, so a load costs what is new.
+
     Loaded and skipped files go to the load log and are never looked at again. The log is needed
     because a file that fills an existing session leaves no trace of its path in `sessions`.
     Rejected files go to the quarantine and are retried, since their rows may only be late.
@@ -75,57 +96,101 @@ class Load:
         self._change = change
         self._order = order
         self._stored = stored_tables(change)
+        self._graph_state = change.recall("graph")
 
-        done = with_logged_paths(self._stored.sessions, change)
-        pending = assets.pending_files(listing.select(*order), done)
-        self._raw, pending = validation.narrow_to(raw, pending)
-        inspected = materialize(validation.inspect_files(pending, self._raw))
-        admitted = admission.admit(inspected, self._stored.neurons, order)
-        self.files, self._n_accepted = materialize_counted(admitted, _ACCEPTED)
+        last_ids = [partial(self._last_id, name) for name in _ID_COLUMNS]
+        _, *found = concurrently(change.spark, [partial(self._decide, listing, raw), *last_ids])
+        self._last_ids = dict(zip(_ID_COLUMNS, found))
 
         self.faults = validation.list_faults(self.files)
         if broken is not None:
             undecoded = broken.selectExpr("asset_path", "status AS reason", "1L AS n_rows")
             self.faults = self.faults.unionByName(undecoded)
 
-    def write(self) -> None:
-        """Stage the four tables, the graph, the load log and the quarantine."""
-        added = None
-        steps = [self._write_quarantine]
-        if self._n_accepted:
-            writes = [partial(self.write_table, name) for name in STORED_NAMES]
-            added = StoredTables(*concurrently(self._change.spark, writes))
+    def _decide(self, listing: DataFrame, raw: RawTables) -> None:
+        pending = materialize(unloaded(listing.select(*self._order), self._change))
+        self._raw = validation.narrow_to(raw, pending)
+        inspected = materialize(validation.inspect_files(pending, self._raw))
+        totals = Observation()
+        self.files = materialize(
+            admission.admit(inspected, self._stored.neurons, self._order).observe(
+                totals,
+                F.expr(f"count_if({_ACCEPTED}) AS files"),
+                F.expr(f"sum(IF({_LOADED}, n_units, 0)) AS neurons"),
+                F.expr(f"sum(IF({_LOADED}, n_trials, 0)) AS trials"),
+            )
+        )
+        self._n_new = totals.get
+
+    def _last_id(self, name: str) -> int:
+        noted = self._change.recall(_ID_COLUMNS[name])
+        if noted is not None:
+            return noted
+        return normalize.greatest_id(getattr(self._stored, name), _ID_COLUMNS[name])
+
+    def write(self, refresh_graph: bool = False) -> None:
+        """Stage the four tables, the graph, the load log and the quarantine.
+
+        The graph becomes that of the resulting tables. With `refresh_graph`, every accepted file
+        replaces its session's part of the graph instead, even a file that the tables skip.
+        """
+
+        def tables_then_graph() -> None:
+            names = ("subjects", "sessions", "neurons") if self._n_new["files"] else ()
+            added = concurrently(self._change.spark, [partial(self.write_table, n) for n in names])
+            if refresh_graph:
+                self._refresh_graph()
+            else:
+                self._extend_graph(added)
+
+        steps = [tables_then_graph, self._write_quarantine]
+        if self._n_new["files"]:
             outcomes = admission.load_outcomes(self.files.where(_ACCEPTED))
+            steps.append(partial(self.write_table, "trials"))
             steps.append(partial(self._change.append, LOAD_LOG, outcomes))
-        concurrently(self._change.spark, [*steps, partial(self._write_graph, added)])
+        concurrently(self._change.spark, steps)
 
     def write_table(self, name: str) -> DataFrame:
         """Stage the new rows of one of the four tables and return them."""
-        return self._change.append(name, self._new_rows(name))
+        added = self._change.append(name, self._new_rows(name))
+        if name in _ID_COLUMNS:
+            last_id = self._last_ids[name] + (self._n_new[name] or 0)
+            self._change.note(_ID_COLUMNS[name], last_id, [name])
+        return added
 
     def _new_rows(self, name: str) -> DataFrame:
         raw, stored, order = self._raw, self._stored, self._order
-        files = self.files.where(f"status = '{admission.LOADED}'")
+        files = self.files.where(_LOADED)
         if name == "subjects":
             return normalize.new_subjects(files, stored.subjects, order)
         if name == "sessions":
             return normalize.new_sessions(files, stored.sessions, order)
+        after = self._last_ids[name]
         if name == "neurons":
-            after = normalize.greatest_id(stored.neurons, "neuron_id")
             numbered = normalize.assign_neuron_ids(files, raw.units, raw.electrodes, after, order)
             return normalize.neuron_rows(numbered, raw.units)
-        after = normalize.greatest_id(stored.trials, "trial_id")
         return normalize.trial_rows(files, raw.trials, after, order)
 
-    def _write_graph(self, added: StoredTables | None) -> None:
+    def _extend_graph(self, added: Sequence[DataFrame]) -> None:
         change = self._change
-        if "vertices" not in change:
-            subjects, sessions, neurons, _ = stored_tables(change)
-            change.write(replace=graph.build_graph(subjects, sessions, neurons)._asdict())
+        if self._graph_state != _DERIVED:
+            rebuild_graph(change)
         elif added:
-            subjects, sessions, neurons, _ = added
-            growth = graph.growth(stored_graph(change), subjects, sessions, neurons)
-            change.write(append=growth._asdict())
+            change.write(append=graph.growth(stored_graph(change), *added)._asdict())
+            change.note("graph", _DERIVED, _GRAPH_AND_SOURCES)
+
+    def _refresh_graph(self) -> None:
+        change = self._change
+        if self._graph_state and not self._n_new["files"]:
+            return
+        before = stored_graph(change) if self._graph_state else graph.build_graph(*self._stored[:3])
+        files = self.files.where(_ACCEPTED)
+        located = normalize.unit_regions(self._raw.units, self._raw.electrodes)
+        units = materialize(graph_deliveries.delivered_units(files, located))
+        subgraphs = graph_deliveries.latest_subgraphs(files, units, change.read("neurons"))
+        parts = concurrently(change.spark, [partial(materialize, part) for part in subgraphs])
+        change.write(replace=graph.replace_sessions(before, files, graph.Graph(*parts))._asdict())
+        change.note("graph", _REFRESHED, _GRAPH_AND_SOURCES)
 
     def _write_quarantine(self) -> None:
         if QUARANTINE not in self._change:

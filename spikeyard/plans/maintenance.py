@@ -1,25 +1,64 @@
 """Housekeeping for a warehouse that loads and streams have written to many times."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spikeyard.operators.keyed import stack
+from spikeyard.runtime import concurrently
+from spikeyard.sources.files import Folder
+from spikeyard.sources.warehouse import Change, Snapshot, Warehouse
 
-from spikeyard.sources.warehouse import Warehouse
 
+def compact_tables(spark: SparkSession, data_dir: str, file_mib: float = 128) -> DataFrame:
+    """Rewrite the scattered tables of a warehouse into files of about `file_mib` each.
 
-def compact_tables(spark: SparkSession, data_dir: str, least_folders: int = 2) -> DataFrame:
-    """Rewrite each scattered table of a warehouse as one folder, and list those rewritten."""
+    New files replace the old ones in one commit, once their rows have proved equal. A table that
+    is compact is left alone. Returns what each table holds, and its files before and after.
+    """
     change = Warehouse(spark, data_dir).begin()
-    sizes = [(name, len(change.paths(name))) for name in change.tables]
-    scattered = [(name, n_folders) for name, n_folders in sizes if n_folders >= least_folders]
-    for name, _ in scattered:
-        change.compact(name)
+    if not change.tables:
+        raise FileNotFoundError(f"{data_dir} holds no warehouse")
+    compact = partial(_compact, change, file_bytes=file_mib * 2**20)
+    reports = concurrently(spark, [partial(compact, name) for name in change.tables])
     change.commit()
-    return spark.createDataFrame(scattered, "table_name string, n_folders_before int")
+    return stack(reports)
 
 
 def unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the folders of a warehouse that its latest version no longer needs.
 
-    Jobs never delete anything. These can go once no reader of an earlier version is running.
+    Jobs never delete anything. These can go once no reader of an earlier version is running and
+    every stream has caught up.
     """
     paths = Warehouse(spark, data_dir).snapshot().unused_paths()
     return spark.createDataFrame([(path,) for path in paths], "path string")
+
+
+def _file_sizes(snapshot: Snapshot, name: str) -> list[int]:
+    folders = (Folder(snapshot.spark, path) for path in snapshot.paths(name))
+    return [size for folder in folders for size in folder.data_sizes()]
+
+
+def _compact(change: Change, name: str, file_bytes: float) -> DataFrame:
+    before = after = _file_sizes(change, name)
+    # Small files are mostly overhead, so a rewrite can turn out to need fewer files still.
+    while len(after) > 1 + sum(after) / (file_bytes / 2):
+        change.compact(name, math.ceil(sum(after) / file_bytes))
+        after = _file_sizes(change, name)
+
+    rows = change.read(name)
+    n_nulls = " + ".join(f"count_if(`{column}` IS NULL)" for column in rows.columns)
+    n_spikes = "nvl(sum(array_size(spike_times)), 0)" if "spike_times" in rows.columns else "0L"
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.expr("count(*) AS n_rows"),
+        F.count_distinct(rows.columns[0]).alias("n_keys"),
+        F.expr(f"{n_nulls} AS n_nulls"),
+        F.expr(f"{n_spikes} AS n_spikes"),
+        F.expr(f"{len(before)}L AS files_before"),
+        F.expr(f"{len(after)}L AS files_after"),
+        F.expr(f"{sum(after)}L AS bytes_after"),
+    )

@@ -1,4 +1,8 @@
-"""The ten standard reports, and other summaries of the stored tables."""
+"""The ten standard reports, and other summaries of the stored tables.
+
+The graph reports derive the graph from the tables. With `stored` they read the vertices and edges
+that jobs have written to the data folder, and so show merges, deletions and replaced sessions.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,21 +19,28 @@ _TABLE_SIZES = " UNION ALL ".join(
 )
 
 
+def stored_graph_reports(stored: graph.Graph) -> dict[str, DataFrame]:
+    """The five graph reports, from vertices and edges alone, by name."""
+    paths, owners = graph_reports.graph_paths(stored), graph_reports.graph_owners(stored)
+    return {
+        "graph_summary": graph_reports.graph_summary(stored.vertices),
+        "brain_regions": graph_reports.brain_regions(stored.edges),
+        "experiment_flow": graph_reports.experiment_flow(paths, owners, PREVIEW_PATHS),
+        "neuron_clusters": graph_reports.neuron_clusters(paths, PREVIEW_PATHS),
+        "multi_region_sessions": graph_reports.multi_region_sessions(paths),
+    }
+
+
 def standard_reports(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The five table reports and five graph reports of a warehouse, by name."""
-    tables, stored = stored_tables(snapshot), stored_graph(snapshot)
-    paths, owners = graph_reports.graph_paths(stored), graph_reports.graph_owners(stored)
+    tables = stored_tables(snapshot)
     return {
         "session_summary": reports.session_summary(*tables),
         "region_firing_summary": reports.region_firing_summary(tables.neurons),
         "region_ranked_neurons": reports.region_ranked_neurons(tables.neurons, TOP_NEURONS),
         "region_spike_distribution": reports.region_spike_distribution(tables.neurons),
         "region_session_zscores": reports.region_session_zscores(tables.neurons),
-        "graph_summary": graph_reports.graph_summary(stored.vertices),
-        "brain_regions": graph_reports.brain_regions(stored.edges),
-        "experiment_flow": graph_reports.experiment_flow(paths, owners, PREVIEW_PATHS),
-        "neuron_clusters": graph_reports.neuron_clusters(paths, PREVIEW_PATHS),
-        "multi_region_sessions": graph_reports.multi_region_sessions(paths),
+        **stored_graph_reports(stored_graph(snapshot)),
     }
 
 
@@ -74,46 +85,61 @@ def region_session_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.region_session_zscores(read_table(spark, data_dir, "neurons"))
 
 
-def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_summary(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Tell the size of the graph: how many subjects, sessions, neurons and regions it has."""
+    if stored:
+        return graph_reports.graph_summary(_stored(spark, data_dir).vertices)
     tables = read_tables(spark, data_dir, "subjects", "sessions", "neurons")
     return graph_reports.graph_summary(graph.table_vertices(*tables))
 
 
-def brain_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def brain_regions(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Tell how well each brain region is sampled, by the neurons that point to it."""
+    if stored:
+        return graph_reports.brain_regions(_stored(spark, data_dir).edges)
     neurons = read_table(spark, data_dir, "neurons")
     return graph_reports.brain_regions(graph.edges_of(neurons, graph.LOCATED_IN))
 
 
-def experiment_flow(spark: SparkSession, data_dir: str, limit: int = PREVIEW_PATHS) -> DataFrame:
+def experiment_flow(
+    spark: SparkSession, data_dir: str, limit: int | None = PREVIEW_PATHS, stored: bool = False
+) -> DataFrame:
     """Show the start of the subject -> session -> neuron -> region hierarchy, `limit` paths."""
-    return graph_reports.experiment_flow(_paths(spark, data_dir), _owners(spark, data_dir), limit)
+    paths, owners = _paths(spark, data_dir, stored), _owners(spark, data_dir, stored)
+    return graph_reports.experiment_flow(paths, owners, limit)
 
 
-def experiment_flow_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_flow_all(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Flatten the whole subject -> session -> neuron -> region hierarchy, a row per path."""
-    return graph_reports.experiment_flow(_paths(spark, data_dir), _owners(spark, data_dir), None)
+    return experiment_flow(spark, data_dir, None, stored)
 
 
-def neuron_clusters(spark: SparkSession, data_dir: str, limit: int = PREVIEW_PATHS) -> DataFrame:
+def neuron_clusters(
+    spark: SparkSession, data_dir: str, limit: int = PREVIEW_PATHS, stored: bool = False
+) -> DataFrame:
     """Show the first `limit` neurons by session, to see which regions were recorded together."""
-    return graph_reports.neuron_clusters(_paths(spark, data_dir), limit)
+    return graph_reports.neuron_clusters(_paths(spark, data_dir, stored), limit)
 
 
-def multi_region_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_region_sessions(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Pick out the sessions fit for studies across regions: those that recorded several."""
-    return graph_reports.multi_region_sessions(_paths(spark, data_dir))
+    return graph_reports.multi_region_sessions(_paths(spark, data_dir, stored))
 
 
 def filtered_firing_stats(
-    spark: SparkSession, data_dir: str, region_word: str = "hippocampus", least_snr: float = 2.0
+    spark: SparkSession,
+    data_dir: str,
+    region_word: str = "hippocampus",
+    least_snr: float = 2.0,
+    session_id: str | None = None,
 ) -> DataFrame:
-    """Describe, per session, the firing rates of well-recorded neurons in a chosen region.
+    """Describe, per session or for one, the firing rates of well-recorded neurons in a region.
 
     The word matches in any case, which gathers a region's sides and spellings.
     """
     neurons = read_table(spark, data_dir, "neurons")
+    if session_id is not None:
+        neurons = neurons.where(neurons.session_id == session_id)
     return reports.filtered_firing_stats(neurons, region_word, least_snr)
 
 
@@ -140,9 +166,17 @@ def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.region_name_variants(*read_tables(spark, data_dir, "neurons", "raw_electrodes"))
 
 
-def _paths(spark: SparkSession, data_dir: str) -> graph_reports.Paths:
+def _stored(spark: SparkSession, data_dir: str) -> graph.Graph:
+    return stored_graph(Warehouse(spark, data_dir).snapshot())
+
+
+def _paths(spark: SparkSession, data_dir: str, stored: bool) -> graph_reports.Paths:
+    if stored:
+        return graph_reports.graph_paths(_stored(spark, data_dir))
     return graph_reports.table_paths(*read_tables(spark, data_dir, "sessions", "neurons"))
 
 
-def _owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def _owners(spark: SparkSession, data_dir: str, stored: bool) -> DataFrame:
+    if stored:
+        return graph_reports.graph_owners(_stored(spark, data_dir))
     return graph_reports.table_owners(*read_tables(spark, data_dir, "subjects", "sessions"))

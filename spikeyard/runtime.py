@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM's own case mappings spare every executor many seconds of loading ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Streams keep state for good, which must not have to fit in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,17 +48,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="spikeyard-")
-        context.setCheckpointDir(root)
+        root = _local_scratch()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a shared scratch table and return it, read by `spark` if given.
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="spikeyard-")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a shared scratch table and return it.
 
     Unlike a cache this survives the loss of executors, and later joins see its true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

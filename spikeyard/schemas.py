@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
     DoubleType,
     FloatType,
@@ -71,6 +72,7 @@ SCHEMAS = {
         asset_path=TEXT, content_url=TEXT, size_bytes=LONG, modified_at=INSTANT, listed_at=INSTANT
     ),
     "uploads": record(upload_path=TEXT, content=TEXT),
+    "blobs": record(content_url=TEXT, content=BinaryType()),
     "raw_sessions": record(
         asset_path=TEXT,
         identifier=TEXT,

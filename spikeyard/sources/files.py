@@ -32,6 +32,15 @@ class Folder:
         found = self._files.globStatus(self._make_path(self._path, pattern))
         return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in found]
 
+    def data_sizes(self) -> list[int]:
+        """The bytes of each file that a Parquet reader takes from this folder, or of this file."""
+        listed = self._files.listStatus(self._path)
+        return [one.getLen() for one in listed if not one.getPath().getName().startswith(("_", "."))]
+
+    def total_bytes(self) -> int:
+        """The size of everything at this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._make_path(self._path, name))

@@ -1,27 +1,27 @@
-"""Decoding recordings in the binary NWB format.
+"""Decoding binary recordings that have the dataset paths of the NWB standard.
 
-Tasks receive URLs, not content, and read only the datasets named here. Raw signals, waveforms and
-images, which are most of a file, are never transferred. A large file is read by several tasks,
-each taking its share of the rows of every table.
+The container is HDF5 or a ZIP archive of NumPy arrays. Only the datasets named here are read; raw
+signals, waveforms and images, which are most of a file, are neither unpacked nor fetched.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import io
+import zlib
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager
 from typing import BinaryIO
+from zipfile import BadZipFile
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.npyio import NpzFile
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spikeyard.runtime import materialize, spread_out
 from spikeyard.schemas import INT, RECORDING, TEXT, record
-from spikeyard.sources.recordings import OK, with_status
+from spikeyard.sources.recordings import INCOMPLETE, OK, UNREADABLE
 from spikeyard.sources.remote import open_url
 
-# Turns a binary file into a mapping from dataset paths to arrays that load when indexed.
-Opener = Callable[[BinaryIO], AbstractContextManager[Mapping]]
-
 PIECE_BYTES = 512 * 1024 * 1024
 # Where the NWB standard keeps each part of a recording.
 GROUPS = {
@@ -38,60 +38,106 @@ DATASETS = {
     "snr": "SNR",
     "stimcategory": "stimCategory",
 }
+# The dataset that has one value per row of each table.
+ROW_COUNTERS = {"electrodes": "location", "units": "spike_times_index", "trials": "id"}
+REQUIRED = (
+    "identifier",
+    "general/extracellular_ephys/electrodes/location",
+    "units/spike_times",
+    "units/spike_times_index",
+    "units/electrodes",
+    "units/electrodes_index",
+    "units/origClusterID",
+    "units/IsolationDist",
+    "units/SNR",
+)
 
+_HDF5_SIGNATURE = b"\x89HDF"
+_DAMAGE = (OSError, EOFError, ValueError, LookupError, BadZipFile, zlib.error, pa.ArrowException)
 _PIECE = record(
-    asset_path=TEXT, recording=RECORDING, electrodes_before=INT, units_before=INT, error=TEXT
+    asset_path=TEXT,
+    status=TEXT,
+    recording=RECORDING,
+    electrodes_before=INT,
+    units_before=INT,
+    error=TEXT,
 )
 _ARROW_PIECE = to_arrow_schema(_PIECE)
 
 
-def open_hdf5(file: BinaryIO) -> AbstractContextManager[Mapping]:
-    """Open an HDF5 container. This needs the optional `h5py` package on the executors."""
-    import h5py
+def decode_stored(listing: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Decode the `content` that `blobs` holds for each listed `content_url`.
 
-    return h5py.File(file, "r")
+    The result has the form of `sources.recordings`, with the `error` of a file that is not 'ok'.
+    The listing is stored first: if Spark sees that it is small, no content is shuffled.
+    """
+    wanted = materialize(listing.select("asset_path", "content_url"))
+    found = blobs.join(wanted, "content_url").selectExpr("*", "1 AS n_pieces", "0 AS piece")
+    absent = wanted.join(blobs, "content_url", "left_anti").selectExpr(
+        "asset_path", f"'{UNREADABLE}' AS status", "'Not in the file store' AS error"
+    )
+    decoded = found.mapInArrow(_decode_pieces, _PIECE)
+    return materialize(decoded.unionByName(absent, allowMissingColumns=True))
 
 
-def decode_recordings(listing: DataFrame, open_datasets: Opener = open_hdf5) -> DataFrame:
-    """Read each `content_url` once into the form of `sources.recordings`.
+def decode_remote(listing: DataFrame) -> DataFrame:
+    """Like `decode_stored`, but tasks fetch byte ranges from each `content_url` themselves.
 
-    A file of which any piece cannot be fetched or understood is 'unreadable' as a whole, with
-    the cause as `error`.
+    A large file is read by several tasks, each taking its share of the rows of every table. If any
+    of its pieces fails, the whole file does.
     """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, url, n_pieces, piece in zip(*batch.to_pydict().values()):
-                try:
-                    with open_url(url or "") as file, open_datasets(file) as datasets:
-                        row = _read_piece(path, datasets, piece, n_pieces)
-                except (OSError, ValueError, LookupError, pa.ArrowException) as cause:
-                    failure = {"asset_path": path, "error": repr(cause)}
-                    row = pa.RecordBatch.from_pylist([failure], _ARROW_PIECE)
-                yield row
-
     work = listing.selectExpr(
         "asset_path", "content_url", f"greatest(ceil(size_bytes / {PIECE_BYTES}), 1) AS n_pieces"
     ).selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece")
-    pieces = materialize(with_status(spread_out(work).mapInArrow(decode, _PIECE)))
+    pieces = materialize(spread_out(work).mapInArrow(_decode_pieces, _PIECE))
     failures = pieces.where(f"status != '{OK}'").drop("recording")
     failed = materialize(failures.dropDuplicates(["asset_path"]))
     sound = pieces.join(failed, "asset_path", "left_anti")
     return sound.unionByName(failed, allowMissingColumns=True)
 
 
-def _read_piece(path: str, datasets: Mapping, piece: int, n_pieces: int) -> pa.RecordBatch:
-    shares = {}
-    for table in ("electrodes", "units", "trials"):
-        if f"{GROUPS[table]}/id" in datasets:
-            n_rows = len(datasets[f"{GROUPS[table]}/id"])
-            shares[table] = range(n_rows * piece // n_pieces, n_rows * (piece + 1) // n_pieces)
+def open_datasets(file: BinaryIO) -> AbstractContextManager[Mapping]:
+    """A mapping from dataset paths to arrays that load when indexed. HDF5 needs `h5py`."""
+    is_hdf5 = file.read(len(_HDF5_SIGNATURE)) == _HDF5_SIGNATURE
+    file.seek(0)
+    if not is_hdf5:
+        return NpzFile(file)
+    import h5py
+
+    return h5py.File(file, "r")
+
 
-    fields = list(_ARROW_PIECE.field("recording").type)
-    parts = [_part(datasets, field, shares.get(field.name)) for field in fields]
-    before = [[shares.get(table, range(0)).start] for table in ("electrodes", "units")]
+def _decode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            [work] = batch.slice(row, 1).to_pylist()
+            try:
+                yield _read_piece(work)
+            except _DAMAGE as cause:
+                yield _failure(work["asset_path"], UNREADABLE, repr(cause))
+
+
+def _failure(path: str, status: str, error: str) -> pa.RecordBatch:
+    row = {"asset_path": path, "status": status, "error": error}
+    return pa.RecordBatch.from_pylist([row], _ARROW_PIECE)
+
+
+def _read_piece(work: dict) -> pa.RecordBatch:
+    path, piece, n_pieces = work["asset_path"], work["piece"], work["n_pieces"]
+    file = io.BytesIO(work["content"]) if "content" in work else open_url(work["content_url"] or "")
+    with file, open_datasets(file) as datasets:
+        if lacking := [name for name in REQUIRED if name not in datasets]:
+            return _failure(path, INCOMPLETE, f"Lacks {', '.join(lacking)}")
+        shares = {}
+        for table, counter in ROW_COUNTERS.items():
+            if f"{GROUPS[table]}/{counter}" in datasets:
+                n_rows = len(datasets[f"{GROUPS[table]}/{counter}"])
+                shares[table] = range(n_rows * piece // n_pieces, n_rows * (piece + 1) // n_pieces)
+        fields = list(_ARROW_PIECE.field("recording").type)
+        parts = [_part(datasets, field, shares.get(field.name)) for field in fields]
+    before = [[shares[table].start] for table in ("electrodes", "units")]
     recording = pa.StructArray.from_arrays(parts, fields=fields)
-    return pa.record_batch([[path], recording, *before, [None]], schema=_ARROW_PIECE)
+    return pa.record_batch([[path], [OK], recording, *before, [None]], schema=_ARROW_PIECE)
 
 
 def _part(datasets: Mapping, field: pa.Field, rows: range | None) -> pa.Array:
@@ -102,7 +148,7 @@ def _part(datasets: Mapping, field: pa.Field, rows: range | None) -> pa.Array:
     if rows is not None:
         table = _rows(datasets, group, field.type.value_type, rows)
         return pa.ListArray.from_arrays([0, len(rows)], table, field.type)
-    if field.name == "subject" and (group in datasets or f"{group}/subject_id" in datasets):
+    if field.name == "subject":
         return _rows(datasets, group, field.type, range(1))
     return pa.nulls(1, field.type)
 

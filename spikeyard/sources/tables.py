@@ -36,10 +36,6 @@ class RawTables(NamedTuple):
 
 
 STORED_NAMES = StoredTables._fields
-# A stream works off a longer backlog in several batches, so a failure never loses more than one.
-FILES_PER_BATCH = 10_000
-# By default Spark ignores a new file that is a week older than the newest it has seen.
-_ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -80,14 +76,3 @@ def read_stored(spark: SparkSession, data_dir: str) -> StoredTables:
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """The headers, electrodes, units and trials of the decoded files."""
     return RawTables(*read_tables(spark, data_dir, *(f"raw_{name}" for name in RawTables._fields)))
-
-
-def stream_tables(spark: SparkSession, landing_dir: str, *names: str) -> list[DataFrame]:
-    """The files that arrive in each table's folder, oldest first, by the declared schemas."""
-    return [
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .option("maxFileAge", _ANY_FILE_AGE)
-        .parquet(table_path(landing_dir, name))
-        for name in names
-    ]

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType
 
 from spikeyard.schemas import RECORDING, TEXT, record
 from spikeyard.sources.recordings import with_status
 
-# Spark's parser stops after the first JSON value and ignores what follows. Parsing the content
-# inside an envelope whose last field must be reached exposes trailing text and second documents.
-_ENVELOPE_START = '{"documents":['
-_ENVELOPE_END = '],"closed":true}'
-_ENVELOPE = record(documents=ArrayType(RECORDING), closed=BooleanType(), malformed=TEXT)
+# Spark's parser stops after the first JSON value and ignores what follows. So the content is parsed
+# as the middle one of three documents. The outer two hold its hash, which it cannot hold itself.
+_ENVELOPE_TEXT = '{"documents":[{"identifier":"%1$s"},%2$s,{"identifier":"%1$s"}]}'
+_ENVELOPE = record(documents=ArrayType(RECORDING), malformed=TEXT)
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": "malformed", "allowSingleQuotes": "false"}
 
 
@@ -20,17 +19,20 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
 
     Content that is not exactly one complete JSON object is 'unreadable' and yields nothing.
     """
-    enveloped = F.concat(F.lit(_ENVELOPE_START), "content", F.lit(_ENVELOPE_END))
-    parsed = uploads.dropDuplicates(["upload_path"]).select(
+    sealed = uploads.dropDuplicates(["upload_path"]).withColumn("seal", F.sha2("content", 256))
+    enveloped = F.format_string(_ENVELOPE_TEXT, "seal", "content")
+    parsed = sealed.select(
         F.col("upload_path").alias("asset_path"),
+        "seal",
         # A generator keeps the optimiser from repeating the parse for every field that is used.
         F.inline(F.array(F.from_json(enveloped, _ENVELOPE, _PARSER_OPTIONS))),
     )
-    readable = "malformed IS NULL AND closed AND size(documents) = 1"
+    readable = """malformed IS NULL AND size(documents) = 3
+        AND get(documents, 0).identifier = seal AND get(documents, 2).identifier = seal"""
     return with_status(
         parsed.selectExpr(
             "asset_path",
-            f"IF({readable}, get(documents, 0), NULL) AS recording",
+            f"IF({readable}, get(documents, 1), NULL) AS recording",
             "0 AS electrodes_before",
             "0 AS units_before",
         )

@@ -3,12 +3,13 @@
 Every write goes to a new folder. A numbered JSON file then lists the folders that make up each
 table, and readers follow the latest such file. A job that stops halfway therefore leaves nothing
 visible, a DataFrame keeps showing the version it was read from, and no file is ever overwritten
-or deleted. One writer at a time is supported; a second one fails when it commits.
+or deleted. One writer at a time is supported. A second one fails when it commits, but only where
+renaming is atomic, as on HDFS and local disks; on an object store, keep writers apart yourself.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,17 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _written_by(folder: str) -> int:
+    """The number of the commit that one of the warehouse's own folders was written for."""
+    return int(folder.split("/")[1][:10])
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """Equal for tables with the same rows. As JSON, a null cannot be mistaken for its neighbour."""
+    hashed = "CAST(xxhash64(to_json(struct(*)), *) AS DECIMAL(20, 0))"
+    return tuple(rows.selectExpr("count(*)", f"sum({hashed})").first())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimiser removes from any plan that uses it."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -83,6 +95,7 @@ class Snapshot:
             state = json.loads(warehouse.commits.read_text(_commit_name(self.version)))
         self.tables: dict[str, dict] = state["tables"]
         self.batches: dict[str, int] = state["batches"]
+        self._notes: dict[str, dict] = state.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -103,6 +116,20 @@ class Snapshot:
         """The Parquet folders that make up a table."""
         return [self._resolve(folder) for folder in self.tables[name]["folders"]]
 
+    def appended_since(self, name: str, version: int) -> list[str]:
+        """The folders, relative to the root, by which commits after `version` added new rows."""
+        table = self.tables.get(name, {})
+        return [folder for folder in table.get("appended", []) if _written_by(folder) > version]
+
+    def created_since(self, name: str, version: int) -> bool:
+        """Whether a commit after `version` started the table afresh."""
+        return self.tables.get(name, {}).get("created", 0) > version
+
+    def recall(self, topic: str):
+        """What `Change.note` recorded, or None if any table that it is about has changed since."""
+        note = self._notes.get(topic)
+        return note["value"] if note and note["about"] == self._contents(note["about"]) else None
+
     def unused_paths(self) -> list[str]:
         """The folders of replaced tables and failed writes. A write in progress is not listed."""
         used = {folder for table in self.tables.values() for folder in table["folders"]}
@@ -110,7 +137,7 @@ class Snapshot:
         return [
             self._resolve(folder)
             for folder in written
-            if folder not in used and int(folder.split("/")[1][:10]) <= self.version
+            if folder not in used and _written_by(folder) <= self.version
         ]
 
     def register_views(self) -> None:
@@ -118,6 +145,16 @@ class Snapshot:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
+    def _contents(self, names: Iterable[str]) -> dict[str, list]:
+        """Per table, values that change whenever its rows do. Others may add to adopted folders."""
+
+        def mark(table: dict) -> list:
+            adopted = [folder for folder in table.get("folders", []) if ":/" in folder]
+            sizes = [Folder(self.spark, folder).total_bytes() for folder in adopted]
+            return [table.get("created"), table.get("appended", [])[-1:], table.get("sizes", sizes)]
+
+        return {name: mark(self.tables.get(name, {})) for name in names}
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self.tables[name]["schema"])
 
@@ -140,7 +177,12 @@ class Change(Snapshot):
 
     def create(self, name: str, schema: StructType) -> None:
         """Make an empty table, dropping any earlier one of that name."""
-        self.tables[name] = {"schema": schema.toNullable().jsonValue(), "folders": []}
+        self.tables[name] = {
+            "schema": schema.toNullable().jsonValue(),
+            "created": self.version + 1,
+            "folders": [],
+            "appended": [],
+        }
 
     def drop(self, *names: str) -> None:
         """Forget the tables, if they exist. Their files stay for readers of earlier versions."""
@@ -150,16 +192,16 @@ class Change(Snapshot):
     def adopt(self, name: str, paths: Sequence[str], schema: StructType) -> None:
         """Make a table out of existing Parquet data, which stays where it is."""
         self.create(name, schema)
-        self.tables[name]["folders"] = [Folder(self.spark, path).uri for path in paths]
+        folders = [Folder(self.spark, path).uri for path in paths]
+        self.tables[name] |= {"created": 0, "folders": folders}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as read from storage."""
         if name not in self:
             self.create(name, rows.schema)
-        folder = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
-        schema = self._schema(name)
-        rows.select(*schema.names).to(schema).write.parquet(f"{self.warehouse.root}/{folder}")
+        folder = self._write_folder(name, rows)
         self.tables[name]["folders"].append(folder)
+        self.tables[name].setdefault("appended", []).append(folder)
         return self._scan(name, [folder])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -175,14 +217,20 @@ class Change(Snapshot):
         self.append(name, rows.withColumn(_VERSION, F.lit(self.version + 1)))
         self.tables[name]["keys"] = list(keys)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small writes have scattered into one folder of full files."""
-        rows, keys = self.read(name).hint("rebalance"), self.tables[name].get("keys")
-        self.drop(name)
-        if keys:
-            self.upsert(name, rows, keys)
-        else:
-            self.append(name, rows)
+    def compact(self, name: str, n_files: int) -> None:
+        """Rewrite a table as `n_files` files, which replace the old ones if their rows are equal."""
+        rows, table = self.read(name), self.tables[name]
+        versioned = rows.withColumn(_VERSION, F.lit(self.version)).repartition(n_files)
+        folder = self._write_folder(name, versioned)
+        both = [rows, self._scan(name, [folder]).drop(_VERSION)]
+        before, after = concurrently(self.spark, [partial(_checksum, side) for side in both])
+        if before != after:
+            raise OSError(f"The rewritten files of {name} differ from the old ones")
+        table |= {"sizes": self._contents([name])[name][-1], "folders": [folder]}
+
+    def note(self, topic: str, value, about: Iterable[str]) -> None:
+        """Record a JSON value that holds for as long as the rows of the tables `about` it stay."""
+        self._notes[topic] = {"value": value, "about": self._contents(about)}
 
     def write(
         self,
@@ -203,5 +251,12 @@ class Change(Snapshot):
             self._committed = state
         return self
 
+    def _write_folder(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
+        schema = self._schema(name)
+        rows.select(*schema.names).to(schema).write.parquet(f"{self.warehouse.root}/{folder}")
+        return folder
+
     def _describe(self) -> str:
-        return json.dumps({"tables": self.tables, "batches": self.batches}, sort_keys=True)
+        state = {"tables": self.tables, "batches": self.batches, "notes": self._notes}
+        return json.dumps(state, sort_keys=True)

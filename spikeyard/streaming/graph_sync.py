@@ -1,8 +1,9 @@
 """Merging batches of sessions and neurons into a stored graph, in whatever order they come."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spikeyard.operators.graph import EDGE_KEY, proposed_edges, table_vertices
+from spikeyard.operators import graph
 from spikeyard.operators.keyed import stack
 from spikeyard.sources.warehouse import Change
 
@@ -21,31 +22,41 @@ def tagged_rows(sessions: DataFrame, neurons: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(vertices: DataFrame, batch: DataFrame) -> DataFrame:
+    """The regions, and the vertices in the batch's ranges of keys; Parquet skips the other files."""
+    keys = {"subject_id": "subject_id", "session_id": "session_id", "db_id": "neuron_id"}
+    ranges = batch.select(*(F.array(F.min(key), F.max(key)) for key in keys.values())).first()
+    wanted = F.col("label") == graph.BRAIN_REGION
+    for key, (least, greatest) in zip(keys, ranges):
+        wanted |= F.col(key).between(least, greatest)
+    return vertices.where(wanted).select("id")
+
+
 def merge_batch(change: Change, batch: DataFrame, subjects: DataFrame) -> None:
     """Stage a batch of `tagged_rows` in a graph that starts with the subjects only.
 
-    An edge whose source has not arrived waits in a table of its own and is offered again with
-    every batch. Its target always exists, since the row that proposes an edge brings the target.
-    The stored tables are first narrowed to the batch's keys, so a small batch never shuffles them.
+    A row whose vertex is stored has been merged before, so only new vertices bring edges and the
+    stored edges are never read. An edge whose source has not arrived waits in a table of its own
+    until a batch brings that vertex.
     """
     sessions, neurons = batch.where("is_session"), batch.where("NOT is_session")
     if "vertices" in change:
-        subjects = subjects.limit(0)
-    vertices, edges = table_vertices(subjects, sessions, neurons), proposed_edges(sessions, neurons)
+        subjects = subjects.join(sessions, "subject_id", "left_semi")
+    vertices = graph.table_vertices(subjects, sessions, neurons)
+    edges = graph.proposed_edges(sessions, neurons)
     for name, rows in {"vertices": vertices, "edges": edges, WAITING_EDGES: edges}.items():
         if name not in change:
             change.create(name, rows.schema)
 
-    known_vertices = change.read("vertices").join(vertices, "id", "left_semi")
-    new_vertices = vertices.join(known_vertices, "id", "left_anti")
-    change.append("vertices", new_vertices.dropDuplicates(["id"]))
+    known = _within_reach(change.read("vertices"), batch)
+    unknown = vertices.join(known, "id", "left_anti").dropDuplicates(["id"])
+    added = change.append("vertices", unknown).select("id")
 
-    offered = edges.unionByName(change.read(WAITING_EDGES))
-    known_edges = change.read("edges").join(offered, EDGE_KEY, "left_semi")
-    needed = offered.select("src").distinct()
-    sources = change.read("vertices").selectExpr("id AS src").join(needed, "src", "left_semi")
-    ready = offered.join(sources, "src", "left_semi").join(known_edges, EDGE_KEY, "left_anti")
+    proposer = F.expr(f"IF(type = '{graph.LOCATED_IN}', src, dst)")
+    fresh = edges.join(added, proposer == added.id, "left_semi").distinct()
+    offered = fresh.unionByName(change.read(WAITING_EDGES))
+    sources = known.union(added).toDF("src")
     change.write(
-        append={"edges": ready.distinct()},
-        replace={WAITING_EDGES: offered.join(sources, "src", "left_anti").distinct()},
+        append={"edges": offered.join(sources, "src", "left_semi")},
+        replace={WAITING_EDGES: offered.join(sources, "src", "left_anti")},
     )

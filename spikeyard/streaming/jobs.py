@@ -1,24 +1,23 @@
 """Runnable streaming jobs.
 
-Each reads its streamed tables from `data_dir`, the landing folder, and any fixed tables from
-`tables_dir`, by default the same folder. It resumes where the last run on the same warehouse
-stopped and returns the current result once it has caught up. With an `interval` it keeps running.
+Each follows tables of `data_dir`, both the files that land there and the rows that loads commit
+there, and reads any fixed tables from `tables_dir`, by default the same folder. It resumes where
+the last run on the same warehouse stopped and returns the current result once it has caught up.
+With `every_seconds` it keeps running.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikeyard.operators.assets import listed_recordings
 from spikeyard.operators.reports import with_row_counts
 from spikeyard.operators.vector_search import Wanted, candidates, usable_vectors
-from spikeyard.plans.loading import Load, adopt_tables, stored_tables
+from spikeyard.plans.loading import QUARANTINE, Load, adopt_tables, stored_tables
 from spikeyard.schemas import IMAGE
-from spikeyard.sources.tables import STORED_NAMES, read_raw, read_table, read_tables, stream_tables
+from spikeyard.sources.tables import STORED_NAMES, read_raw, read_table, read_tables
 from spikeyard.sources.warehouse import Change, Warehouse
 from spikeyard.streaming import graph_sync, summaries
-from spikeyard.streaming.sinks import WarehouseSink
+from spikeyard.streaming.sinks import WarehouseStream
 
 ARRIVAL_ORDER = ("first_listed_at", "asset_path")
 
@@ -28,42 +27,48 @@ def stream_ingest(
     data_dir: str,
     warehouse_dir: str,
     tables_dir: str | None = None,
-    interval: str | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
-    """Load recordings as they appear in the archive listing, and list all sessions."""
+    """Load recordings as they appear in the archive listing, and list all sessions.
+
+    Every batch tries the quarantined files again, before its own, as their rows may have been late.
+    """
     tables_dir = tables_dir or data_dir
 
     def load(change: Change, sightings: DataFrame) -> None:
         adopt_tables(change, tables_dir, *STORED_NAMES)
+        if QUARANTINE in change:
+            rejected = change.read(QUARANTINE).selectExpr("asset_path", "timestamp(0) AS listed_at")
+            sightings = sightings.unionByName(rejected, allowMissingColumns=True)
         raw = read_raw(spark, tables_dir)
         Load(change, listed_recordings(sightings), raw, ARRIVAL_ORDER).write()
 
-    sink = WarehouseSink(Warehouse(spark, warehouse_dir), "ingest", load)
-    loaded = sink.run(*stream_tables(spark, data_dir, "assets"), "append", interval)
-    _, sessions, neurons, trials = stored_tables(loaded)
+    stream = WarehouseStream(Warehouse(spark, warehouse_dir), "ingest", ["assets"], load)
+    _, sessions, neurons, trials = stored_tables(stream.run(data_dir, every_seconds))
     return with_row_counts(sessions.drop("session_date"), neurons, trials)
 
 
 def stream_asset_arrivals(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, interval: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str, every_seconds: float | None = None
 ) -> DataFrame:
     """Count daily uploads from the listing, each file version once even if listed late or again."""
     table = "daily_arrivals"
 
     def update(change: Change, changed: DataFrame) -> None:
-        change.upsert("asset_versions", changed, summaries.VERSION_KEY)
-        # The calendar bounds this broadcast: it has one row per day.
-        days = F.broadcast(changed.select("upload_day").distinct())
-        affected = change.read("asset_versions").join(days, "upload_day", "left_semi")
+        # Versions are stored in ranges of days, so the filter skips the files of all other days.
+        # The calendar bounds the list of days.
+        change.upsert("asset_versions", changed.orderBy("upload_day"), summaries.VERSION_KEY)
+        days = [row.upload_day for row in changed.select("upload_day").distinct().collect()]
+        affected = change.read("asset_versions").where(F.col("upload_day").isin(days))
         change.upsert(table, summaries.daily_arrivals(affected), ["upload_day"])
 
-    versions = summaries.asset_versions(*stream_tables(spark, data_dir, "assets"))
-    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, update)
-    return sink.run(versions, "update", interval).read(table)
+    warehouse, versions = Warehouse(spark, warehouse_dir), summaries.asset_versions
+    stream = WarehouseStream(warehouse, table, ["assets"], update, versions, "update")
+    return stream.run(data_dir, every_seconds).read(table)
 
 
 def stream_unit_regions(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, interval: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str, every_seconds: float | None = None
 ) -> DataFrame:
     """Join decoded units to their first electrodes as both arrive, in any order."""
     table = "matched_units"
@@ -71,13 +76,13 @@ def stream_unit_regions(
     def append(change: Change, matched: DataFrame) -> None:
         change.append(table, matched)
 
-    units = summaries.matched_units(*stream_tables(spark, data_dir, "raw_units", "raw_electrodes"))
-    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, append)
-    return sink.run(units, "append", interval).read(table)
+    warehouse, inputs = Warehouse(spark, warehouse_dir), ["raw_units", "raw_electrodes"]
+    stream = WarehouseStream(warehouse, table, inputs, append, summaries.matched_units)
+    return stream.run(data_dir, every_seconds).read(table)
 
 
 def stream_region_summary(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, interval: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str, every_seconds: float | None = None
 ) -> DataFrame:
     """Keep each region's firing summary and fastest neuron current while neurons arrive."""
     table = "live_region_summary"
@@ -85,9 +90,9 @@ def stream_region_summary(
     def update(change: Change, changed: DataFrame) -> None:
         change.upsert(table, changed, ["brain_region"])
 
-    regions = summaries.region_summary(*stream_tables(spark, data_dir, "neurons"))
-    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, update)
-    return sink.run(regions, "update", interval).read(table)
+    warehouse, regions = Warehouse(spark, warehouse_dir), summaries.region_summary
+    stream = WarehouseStream(warehouse, table, ["neurons"], update, regions, "update")
+    return stream.run(data_dir, every_seconds).read(table)
 
 
 def stream_session_summary(
@@ -95,7 +100,7 @@ def stream_session_summary(
     data_dir: str,
     warehouse_dir: str,
     tables_dir: str | None = None,
-    interval: str | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep each session's neuron and trial counts current from two streams of new rows."""
     table = "live_session_summary"
@@ -109,9 +114,9 @@ def stream_session_summary(
         )
         change.upsert(table, described, ["session_id"])
 
-    counts = summaries.session_counts(*stream_tables(spark, data_dir, "neurons", "trials"))
-    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, update)
-    return sink.run(counts, "update", interval).read(table)
+    warehouse, counts = Warehouse(spark, warehouse_dir), summaries.session_counts
+    stream = WarehouseStream(warehouse, table, ["neurons", "trials"], update, counts, "update")
+    return stream.run(data_dir, every_seconds).read(table)
 
 
 def stream_graph_sync(
@@ -119,14 +124,16 @@ def stream_graph_sync(
     data_dir: str,
     warehouse_dir: str,
     tables_dir: str | None = None,
-    interval: str | None = None,
+    every_seconds: float | None = None,
 ) -> DataFrame:
     """Keep the graph in step with streams of new sessions and neurons, and list its edges."""
-    subjects = read_table(spark, tables_dir or data_dir, "subjects")
-    merge = partial(graph_sync.merge_batch, subjects=subjects)
-    rows = graph_sync.tagged_rows(*stream_tables(spark, data_dir, "sessions", "neurons"))
-    sink = WarehouseSink(Warehouse(spark, warehouse_dir), "graph", merge)
-    return sink.run(rows, "append", interval).read("edges")
+
+    def merge(change: Change, batch: DataFrame) -> None:
+        graph_sync.merge_batch(change, batch, read_table(spark, tables_dir or data_dir, "subjects"))
+
+    warehouse, inputs = Warehouse(spark, warehouse_dir), ["sessions", "neurons"]
+    stream = WarehouseStream(warehouse, "graph", inputs, merge, graph_sync.tagged_rows)
+    return stream.run(data_dir, every_seconds).read("edges")
 
 
 def stream_search_matches(
@@ -134,7 +141,7 @@ def stream_search_matches(
     data_dir: str,
     warehouse_dir: str,
     tables_dir: str | None = None,
-    interval: str | None = None,
+    every_seconds: float | None = None,
     least_similarity: float = 0.85,
 ) -> DataFrame:
     """Alert the saved searches whenever a closely matching image enters the library."""
@@ -149,6 +156,8 @@ def stream_search_matches(
         alerts = close.toDF("search_id", IMAGE, "similarity").join(images, IMAGE)
         change.append(table, alerts.select("search_id", IMAGE, "label", "similarity"))
 
-    [library] = stream_tables(spark, data_dir, "stimuli")
-    sink = WarehouseSink(Warehouse(spark, warehouse_dir), table, alert)
-    return sink.run(library.select(IMAGE, "label", "embedding"), "append", interval).read(table)
+    def searchable(stimuli: DataFrame) -> DataFrame:
+        return stimuli.select(IMAGE, "label", "embedding")
+
+    stream = WarehouseStream(Warehouse(spark, warehouse_dir), table, ["stimuli"], alert, searchable)
+    return stream.run(data_dir, every_seconds).read(table)

@@ -1,34 +1,48 @@
 """Writing each batch of a stream into a warehouse exactly once."""
 
-from collections.abc import Callable
+import time
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from spikeyard.runtime import materialize
+from spikeyard.sources.files import Folder
 from spikeyard.sources.warehouse import Change, Snapshot, Warehouse, no_rows
+from spikeyard.streaming.feeds import follow
 
 
 @dataclass(frozen=True)
-class WarehouseSink:
-    """Lets `stage` write each batch into a change, and commits it with the batch's number.
+class WarehouseStream:
+    """Follows `tables`, applies `transform` to them and lets `stage` write each batch.
 
-    A batch that Spark replays after a stop is recognised by that number and changes nothing. The
-    stream's checkpoint lives in the warehouse under `name`, so the two cannot get out of step.
+    A batch is committed with its number, so one that Spark replays after a stop changes nothing.
+    The stream's checkpoint lives in the warehouse under `name`, so the two cannot get out of step.
     """
 
     warehouse: Warehouse
     name: str
+    tables: Sequence[str]
     stage: Callable[[Change, DataFrame], None]
+    transform: Callable[..., DataFrame] = lambda rows: rows
+    output_mode: str = "append"
 
-    def run(self, rows: DataFrame, output_mode: str, interval: str | None = None) -> Snapshot:
-        """Run a stream until it has caught up, or for good at an `interval` like '1 minute'."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    def run(self, data_dir: str, every_seconds: float | None = None) -> Snapshot:
+        """Catch up with a data folder once, or for good with a pause between the runs."""
+        while every_seconds:
+            self._catch_up(data_dir)
+            time.sleep(every_seconds)
+        return self._catch_up(data_dir)
+
+    def _catch_up(self, data_dir: str) -> Snapshot:
+        spark, root = self.warehouse.spark, self.warehouse.root
+        bookmarks = Folder(spark, f"{root}/_bookmarks/{self.name}")
+        rows = self.transform(*(follow(spark, data_dir, name, bookmarks) for name in self.tables))
         query = (
             rows.writeStream.foreachBatch(self._commit_batch)
-            .outputMode(output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}")
-            .trigger(**trigger)
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", f"{root}/_checkpoints/{self.name}")
+            .trigger(availableNow=True)
             .start()
         )
         try:
@@ -39,15 +53,21 @@ class WarehouseSink:
         # If nothing has ever arrived, an empty batch gives the caller empty tables to read.
         change = self.warehouse.begin()
         if self.name not in change.batches:
-            self.stage(change, no_rows(self.warehouse.spark, rows.schema))
+            self.stage(change, no_rows(spark, rows.schema))
         return change.commit()
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # This runs the batch once, which even a replay needs to update Spark's state, and hands
-        # it to the main session, where adaptive execution is not switched off.
-        stored = materialize(batch, self.warehouse.spark)
-        change = self.warehouse.begin()
-        if batch_id > change.batches.get(self.name, -1):
-            self.stage(change, stored)
-            change.batches[self.name] = batch_id
-            change.commit()
+        # Counting runs the batch once, which even a replay needs to update Spark's state. The view
+        # hands it to the main session, where adaptive execution is not switched off.
+        spark, view = self.warehouse.spark, f"batch_{uuid.uuid4().hex}"
+        batch.persist().createGlobalTempView(view)
+        try:
+            batch.count()
+            change = self.warehouse.begin()
+            if batch_id > change.batches.get(self.name, -1):
+                self.stage(change, spark.table(f"global_temp.{view}"))
+                change.batches[self.name] = batch_id
+                change.commit()
+        finally:
+            batch.unpersist()
+            spark.catalog.dropGlobalTempView(view)

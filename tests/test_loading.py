@@ -155,7 +155,7 @@ def test_competing_and_late_files(spark, tmp_path):
     assert_rows(load(), [*expected, ("L", "late.nwb", 1, 0)])
     assert_rows(warehouse.read(QUARANTINE), faults[:1])
     rehearsal = ingest.ingest_report(spark, folder).groupBy("status").count()
-    assert_rows(rehearsal, [("already_loaded", 5), ("rejected", 1)])
+    assert_rows(rehearsal, [("already_loaded", 2), ("rejected", 1), ("skipped", 2), ("loaded", 1)])
     assert_graph_agrees_with_tables(warehouse)
 
 

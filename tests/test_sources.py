@@ -2,18 +2,21 @@
 
 import io
 import json
+import zipfile
 from unittest import mock
 
 import numpy as np
 import pytest
 
+from spikeyard.operators.assets import listed_recordings
 from spikeyard.plans import ingest
 from spikeyard.schemas import SCHEMAS
 from spikeyard.sources import nwb, remote
+from spikeyard.sources.tables import read_table
 from spikeyard.sources.uploads import decode_uploads
 from spikeyard.sources.warehouse import Warehouse
-from tests.building import data_folder, table, utc
-from tests.comparing import assert_rows
+from tests.building import data_folder, deliver, read_rows, table, utc
+from tests.comparing import assert_rows, rows_of
 
 # One made-up recording, as a JSON document and as NWB datasets.
 DOCUMENT = {
@@ -23,8 +26,8 @@ DOCUMENT = {
     "subject": {"subject_id": "P1", "age": "P30Y"},
     "electrodes": [{"location": "Amygdala"}, {"location": "Insula"}],
     "units": [
-        {"electrodes": [1], "spike_times": [0.5, 0.25], "origclusterid": 7, "snr": 2.5},
-        {"electrodes": [0], "spike_times": [], "origclusterid": 8, "snr": 0.5},
+        dict(electrodes=[1], spike_times=[0.5, 0.25], origclusterid=7, isolationdist=20, snr=2.5),
+        dict(electrodes=[0], spike_times=[], origclusterid=8, isolationdist=30, snr=0.5),
     ],
     "trials": [{"id": 10, "stimcategory": 3, "stim_phase": "learn"}],
 }
@@ -34,10 +37,11 @@ DATASETS = {
     "general/institution": "Clinique é".encode(),
     "general/subject/subject_id": "P1",
     "general/subject/age": "P30Y",
-    "general/extracellular_ephys/electrodes/id": [4, 9],
     "general/extracellular_ephys/electrodes/location": [b"Amygdala", b"Insula"],
-    "units/id": [3, 5],
+    "units/waveform_mean": np.zeros((2, 50)),
     "units/electrodes": [1, 0],
+    "units/electrodes_index": [1, 2],
+    "units/IsolationDist": [20, 30],
     "units/spike_times": [0.5, 0.25],
     "units/spike_times_index": np.array([2, 2], dtype=np.uint8),
     "units/origClusterID": [7, 8],
@@ -80,6 +84,7 @@ def test_only_one_complete_object_is_readable(spark):
         "unreadable": [
             *(text[:end] for end in range(len(text))),
             *(text + tail for tail in ("}", "]", " x", ",", text, f",{text}", "]}")),
+            *(text + tail for tail in ('],"x":[1', f'],"documents":[{text},{text}', ",{}]}")),
             *("null", "7", '"text"', "[]", f"[{text}]"),
             text.replace('"', "'"),
             text.replace("2.5", "two"),
@@ -91,7 +96,7 @@ def test_only_one_complete_object_is_readable(spark):
 
 
 @pytest.mark.parametrize("size_bytes", [None, 3 * nwb.PIECE_BYTES])
-def test_binary_recordings_become_raw_tables_in_one_piece_or_several(spark, tmp_path, size_bytes):
+def test_remote_recordings_become_raw_tables_in_one_piece_or_several(spark, tmp_path, size_bytes):
     # A NumPy archive maps dataset paths to arrays just as an HDF5 file does.
     np.savez(tmp_path / "sound", **DATASETS)
     np.savez(tmp_path / "bare", identifier="S2")
@@ -104,14 +109,35 @@ def test_binary_recordings_become_raw_tables_in_one_piece_or_several(spark, tmp_
         }
         for name in ("sound", "bare", "junk", "missing")
     ]
-    folder = data_folder(tmp_path, assets=[*listing, {"asset_path": "no url.nwb"}])
-    described = ingest.decode_nwb_files(spark, folder, folder, open_datasets=np.load)
+    folder = deliver(tmp_path, assets=[*listing, {"asset_path": "no url.nwb"}])
+    described = ingest.decode_nwb_files(spark, folder, folder)
     assert_raw_tables(spark, folder, "sound.nwb")
     unreadable = [(f"{name}.nwb", "unreadable", None) for name in ("junk", "missing", "no url")]
     expected = [("sound.nwb", "ok", 2), ("bare.nwb", "incomplete", None), *unreadable]
     assert_rows(described.select("asset_path", "status", "n_spikes"), expected)
 
 
+def test_stored_recordings_decode_to_what_numpy_reads(spark, sample_dir, tmp_path):
+    described = ingest.decode_nwb_files(spark, sample_dir, str(tmp_path))
+    blobs = {row["content_url"]: row["content"] for row in read_rows(sample_dir, "blobs")}
+    listing = listed_recordings(read_table(spark, sample_dir, "assets"))
+    statuses, units = [], []
+    for path, url in rows_of(listing.select("asset_path", "content_url")):
+        file = io.BytesIO(blobs.get(url))
+        if not zipfile.is_zipfile(file):
+            statuses.append((path, "unreadable"))
+        elif not set(nwb.REQUIRED) <= set(datasets := np.load(io.BytesIO(file.getvalue()))):
+            statuses.append((path, "incomplete"))
+        else:
+            statuses.append((path, "ok"))
+            trains = np.split(datasets["units/spike_times"], datasets["units/spike_times_index"])
+            units += [(path, index, train.tolist()) for index, train in enumerate(trains[:-1])]
+    assert units
+    assert_rows(described.select("asset_path", "status"), statuses)
+    written = Warehouse(spark, str(tmp_path)).read("raw_units")
+    assert_rows(written.select("asset_path", "unit_index", "spike_times"), units)
+
+
 class FakeWebServer:
     """Answers range requests for one resource without any network."""
 

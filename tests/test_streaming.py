@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spikeyard.runtime import CHECKPOINT_SETTING
 from spikeyard.sources.warehouse import Change, Warehouse
 from spikeyard.streaming import graph_sync, jobs
-from tests.building import data_folder, deliver, recording, utc
+from tests.building import data_folder, deliver, read_rows, recording, utc
 from tests.comparing import assert_rows
 
 
@@ -48,6 +49,21 @@ def test_files_load_in_the_order_in_which_they_were_listed(run, folder, warehous
     assert_rows(warehouse.read("vertices").select("id"), [(name,) for name in ids])
 
 
+def test_a_file_listed_before_its_rows_loads_with_a_later_batch(run):
+    late = recording("late.nwb", "X", [("Hip", [1.0])])
+    assert_rows(run(jobs.stream_ingest, assets=late.pop("assets")), [])
+    other = recording("notes.txt", None)["assets"]
+    assert_rows(run(jobs.stream_ingest, assets=other, **late), [("X", None, "late.nwb", 1, 0)])
+
+
+def test_a_table_in_a_single_file_streams_without_a_scratch_copy(spark, sample_dir, warehouse):
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(scratch.iterdir())
+    summary = jobs.stream_region_summary(spark, sample_dir, warehouse.root)
+    assert summary.groupBy().sum("n_neurons").first()[0] == len(read_rows(sample_dir, "neurons"))
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_late_sighting_corrects_its_day(run):
     def sighting(path, listed_day, size):
         listed_at = utc(2024, 5, listed_day)

@@ -68,7 +68,8 @@ def test_the_newest_upsert_wins_before_and_after_compaction(spark, warehouse):
     upsert([("a", 1.0), (None, 2.0), ("b", 3.0)])
     upsert([("a", None), (None, math.nan)])
     assert_rows(warehouse.read("rates"), [("a", None), (None, math.nan), ("b", 3.0)])
-    assert_rows(maintenance.compact_tables(spark, warehouse.root), [("rates", 2)])
+    report = maintenance.compact_tables(spark, warehouse.root).drop("files_before", "bytes_after")
+    assert_rows(report, [("rates", 3, 2, 2, 0, 1)])
     upsert([("b", 4.0)])
     assert_rows(warehouse.read("rates"), [("a", None), (None, math.nan), ("b", 4.0)])
 
