@@ -1,37 +1,70 @@
-"""K-means: starting centres from a bounded sample, then refinement over all rows."""
+"""K-means over all rows, seeded by k-means|| (Bahmani et al., 2012).
+
+Every draw is made from a hash of a row's key, so the result does not depend on partitioning.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.vectors import number_sql
 
-SAMPLE_ROWS = 2000
-_RESTARTS = 10
-_MAX_PASSES = 50
+_SEEDING_PASSES = 3
+_DRAWS_PER_CENTRE = 24
+_RESTARTS = 20
 _SETTLED_SHIFT = 0.01
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (2 * points @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((own[:, None] - other) ** 2 for own, other in zip(points.T, centres.T))
+
+
+def _with_nearest(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
+    """Add the `place` of the nearest of many centres, and the squared `distance` to it."""
+
+    @F.arrow_udf("place long, distance double")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        distances = _squared_distances(matrix, centres)
+        found = [distances.argmin(axis=1), distances.min(axis=1)]
+        return pa.StructArray.from_arrays(found, ["place", "distance"])
+
+    return points.withColumn("nearest", nearest(F.array(*features))).select("*", "nearest.*")
+
+
+def _summary(points: DataFrame, key: str, features: Sequence[str], k: int) -> np.ndarray:
+    """All rows as a few hundred small groups, each given by its size and then its mean.
+
+    The groups form around rows drawn in proportion to their squared distance from those drawn
+    before, so even a handful of unusual rows gets groups of its own.
+    """
+    drawn, weighed = np.empty((0, len(features))), points.withColumn("distance", F.lit(1.0))
+    for turn in range(_SEEDING_PASSES):
+        chance = f"(shiftrightunsigned(xxhash64({key}, {turn}), 12) + 0.5D) / {2.0**52}D"
+        race = weighed.where("distance > 0").orderBy(F.expr(f"-ln({chance}) / distance"), key)
+        drawn = np.vstack([drawn, *race.limit(_DRAWS_PER_CENTRE * k).select(*features).collect()])
+        if not len(drawn):
+            return drawn
+        weighed = _with_nearest(points, features, drawn)
+    groups = weighed.groupBy("place").agg(F.count("*"), *map(F.avg, features))
+    return np.array(sorted(groups.collect()), dtype=float)[:, 1:]
 
 
-def sample_centres(points: np.ndarray, k: int, seed: int, passes: int = 10) -> np.ndarray:
-    """Up to `k` centres of a sample that fits in memory, by k-means++ and Lloyd's method."""
+def _weighted_centres(sizes: np.ndarray, means: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to `k` centres of the groups, by k-means++ and Lloyd's method."""
     random = np.random.default_rng(seed)
-    chosen, distances = [], np.ones(len(points))
-    while len(chosen) < k and distances.sum() > 0:
-        chosen.append(points[random.choice(len(points), p=distances / distances.sum())])
-        to_newest = ((points - chosen[-1]) ** 2).sum(axis=1)
-        distances = to_newest if len(chosen) == 1 else np.minimum(distances, to_newest)
-    centres = np.array(chosen)
-    for _ in range(passes):
-        owners = _nearest(points, centres)
-        sizes = np.bincount(owners, minlength=len(centres))
-        sums = np.column_stack([np.bincount(owners, values, len(centres)) for values in points.T])
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    centres, odds = means[:0], sizes
+    while len(centres) < k and odds.sum() > 0:
+        centres = np.vstack([centres, means[random.choice(len(means), p=odds / odds.sum())]])
+        odds = sizes * _squared_distances(means, centres).min(axis=1)
+    spread = np.inf
+    while (distances := _squared_distances(means, centres)).min(axis=1) @ sizes < spread:
+        spread, owners = distances.min(axis=1) @ sizes, distances.argmin(axis=1)
+        shares = sizes * (owners == np.unique(owners)[:, None])
+        centres = shares @ means / shares.sum(axis=1, keepdims=True)
     return centres
 
 
@@ -46,24 +79,22 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def fit_centres(points: DataFrame, key: str, features: Sequence[str], k: int) -> np.ndarray:
-    """Up to `k` centres of standardized features, in ascending order.
+    """`k` centres of standardized features in ascending order; fewer for fewer distinct rows.
 
-    The sample is chosen by a hash of `key`, so the result does not depend on partitioning. Each
-    pass over the whole table returns `k` rows.
+    Passes over the whole table, each returning `k` rows, go on until the centres have settled.
     """
-    first_rows = points.orderBy(F.xxhash64(key), key).limit(SAMPLE_ROWS).select(*features)
-    sample = np.array(first_rows.collect(), dtype=float)
-    if not len(sample):
+    summary = _summary(points, key, features, k)
+    if not len(summary):
         return np.zeros((1, len(features)))
+    sizes, means = summary[:, 0], summary[:, 1:]
     centres = min(
-        (sample_centres(sample, k, seed, passes=30) for seed in range(_RESTARTS)),
-        key=lambda found: ((sample - found[_nearest(sample, found)]) ** 2).sum(),
+        (_weighted_centres(sizes, means, k, seed) for seed in range(_RESTARTS)),
+        key=lambda found: _squared_distances(means, found).min(axis=1) @ sizes,
     )
-    for _ in range(_MAX_PASSES):
+    while True:
         before = centres.copy()
-        means = points.groupBy(nearest_centre(features, centres)).avg(*features)
-        for place, *mean in means.collect():
+        moved = points.groupBy(nearest_centre(features, centres)).avg(*features)
+        for place, *mean in moved.collect():
             centres[place] = mean
         if np.abs(centres - before).max() < _SETTLED_SHIFT:
-            break
-    return np.unique(centres, axis=0)
+            return np.unique(centres, axis=0)

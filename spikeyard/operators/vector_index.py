@@ -1,8 +1,8 @@
 """An approximate nearest-neighbour index: a tree of k-means cells, kept as two tables.
 
-A query walks down the tree, keeping its `n_probes` nearest cells at each level, and is compared
-with the members of those leaves only. The tree grows deeper with the library, so the children of
-a cell and the members of a leaf stay few.
+A query walks down the tree, keeping its nearest few cells at each level, and is compared with the
+members of those leaves only. The tree grows deeper with the library, so the children of a cell and
+the members of a leaf stay few.
 """
 
 import math
@@ -11,83 +11,104 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spikeyard.operators.keyed import count_by, lookup, stack, top_k
-from spikeyard.operators.kmeans import sample_centres
+from spikeyard.functions.vectors import EMBEDDING_SIZE, vector_sum
+from spikeyard.operators.blocks import pack
+from spikeyard.operators.keyed import stack
 from spikeyard.operators.vector_search import (
     Wanted,
     best_pairs,
-    candidates,
     candidates_in_cells,
+    candidates_in_packs,
     rank_matches,
-    unit_rows,
 )
 from spikeyard.runtime import materialize, materialize_counted
 
 MAX_CHILDREN = 1024
 MAX_LEAF_SIZE = 2048
-_SAMPLE_PER_CHILD = 24
-_TEST_QUERIES = 200
+# Leaves are stored on at most this many shelves, which bounds the filter that a search pushes down.
+_SHELVES = 1 << 16
+_TRAINING_PASSES = 2
+_FIRST_PROBES = 8
 
 
 class VectorIndex(NamedTuple):
     """`centres` has the `id`, `vector`, `level` and parent `cell` of every cell but the root.
 
-    `members` has the `id`, `vector` and leaf `cell` of the indexed items.
+    `members` has every item, in bounded arrays of `items` per leaf `cell`, sorted by `shelf`.
     """
 
     centres: DataFrame
     members: DataFrame
     depth: int
-    n_probes: int
 
 
-def build_index(
-    items: DataFrame, k: int, recall: float, max_children: int = MAX_CHILDREN
-) -> VectorIndex:
-    """Index items for searches of `k` matches that find about the share `recall` of the true ones.
+def build_index(items: DataFrame, max_children: int = MAX_CHILDREN) -> VectorIndex:
+    """Index all items; each centre is the mean direction of all items in its cell.
 
-    Of many copies of one vector only the `k` least ids can ever be a match, so only they are kept.
+    `members` is not yet computed. Store it before searching.
     """
-    firsts = top_k(items.select("id", "vector"), ["vector"], ["id"], k, "copy").drop("copy")
-    distinct, n_items = materialize_counted(firsts)
+    vectors, n_items = materialize_counted(items.select("id", "vector"))
     n_leaves = max(math.sqrt(n_items), n_items / MAX_LEAF_SIZE, 2)
     depth = math.ceil(math.log(n_leaves, max_children))
     n_children = math.ceil(n_leaves ** (1 / depth))
 
-    members, levels = distinct.withColumn("cell", F.expr("0L")), []
+    members, levels = vectors.withColumn("cell", F.expr("0L")), []
     for level in range(1, depth + 1):
-        children = _split_cells(members, n_children).withColumn("level", F.lit(level))
-        levels.append(materialize(children))
-        members = materialize(_descend(members, levels[-1], level, 1))
-    index = VectorIndex(stack(levels), members, depth, n_children)
-    return index._replace(n_probes=_probes_needed(index, k, recall))
+        members = materialize(members) if levels else members
+        levels.append(_split_cells(members, n_children, level))
+        members = _descend(members, levels[-1], level, 1)
+    packs = pack(members.select("cell", "id", "vector"), ["cell"], "items")
+    shelved = packs.withColumn("shelf", F.col("cell") % _SHELVES).orderBy("shelf")
+    return VectorIndex(stack(levels), shelved, depth)
 
 
-def search_index(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """Candidates for each query's best `k` matches, from the leaves nearest to it."""
-    return candidates_in_cells(_probe(index, queries), index.members, Wanted(k))
+def search_index(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> DataFrame:
+    """Each query's best `k` matches in the leaves nearest to it, with their `match_rank`.
+
+    The number of leaves doubles until the nearer half of them supplies the share `recall` of all
+    queries' matches, which shows that leaves farther out have little to add.
+    """
+    n_probes = _FIRST_PROBES
+    while True:
+        found = probe_leaves(index, queries, k, n_probes)
+        tally = Observation()
+        nearer = F.expr(f"avg(int(2 * leaf_rank <= {n_probes})) AS share")
+        best = materialize(rank_matches(found, k).observe(tally, nearer).drop("leaf_rank"))
+        if tally.get["share"] is None or tally.get["share"] >= min(recall, 1):
+            return best
+        n_probes *= 2
+
+
+def probe_leaves(index: VectorIndex, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
+    """Candidates from each query's `n_probes` nearest leaves. No other shelf is read."""
+    for level in range(1, index.depth + 1):
+        queries = _descend(queries, index.centres.where(f"level = {level}"), level, n_probes)
+    probes = materialize(queries.selectExpr("cell", "struct(id, match_rank) AS id", "vector"))
+    shelves = probes.selectExpr(f"array_join(collect_set(cell % {_SHELVES}), ', ')").first()[0]
+    probed = index.members.where(f"shelf IN ({shelves or 'NULL'})").drop("shelf")
+    return candidates_in_packs(probes, probed, Wanted(k)).selectExpr(
+        "query_id.id AS query_id", "item_id", "similarity", "query_id.match_rank AS leaf_rank"
+    )
 
 
-def _split_cells(members: DataFrame, n_children: int) -> DataFrame:
-    """The centres of each cell's children, learned from a bounded sample of its members."""
+def _split_cells(members: DataFrame, n_children: int, level: int) -> DataFrame:
+    """The centres of each cell's children: members drawn by hash, moved by Lloyd's method."""
 
-    def split(sample: pa.Table) -> pa.Table:
-        parent = sample["cell"][0].as_py()
-        centres = sample_centres(unit_rows(sample.sort_by("id")["vector"]), n_children, parent)
-        return pa.table(
-            {
-                "cell": np.full(len(centres), parent),
-                "id": parent * n_children + np.arange(len(centres)),
-                "vector": list(centres.astype(np.float32)),
-            }
-        )
+    def centres(placed: DataFrame, child: str, vector: Column) -> DataFrame:
+        children = placed.groupBy(F.expr(child).alias("id")).agg(vector.alias("vector"))
+        return children.selectExpr("*", f"id div {n_children} AS cell", f"{level} AS level")
 
-    sized = lookup(members, count_by(members, ["cell"], "n_members"), ["cell"])
-    sample = sized.where(f"pmod(xxhash64(id), n_members) < {_SAMPLE_PER_CHILD * n_children}")
-    return sample.groupBy("cell").applyInArrow(split, "cell long, id long, vector array<float>")
+    drawn = f"cell * {n_children} + pmod(hash(vector), {n_children})"
+    children = centres(members, drawn, F.expr("min_by(vector, xxhash64(vector))"))
+    scale = F.expr("1 / sqrt(aggregate(vector, 0D, (total, v) -> total + double(v) * v))")
+    direction = vector_sum("vector", EMBEDDING_SIZE, "scale").cast("array<float>")
+    for _ in range(_TRAINING_PASSES):
+        placed = _descend(members, children, level, 1).withColumn("scale", scale)
+        children = centres(placed, "cell", direction)
+    return materialize(children)
 
 
 def _descend(points: DataFrame, children: DataFrame, level: int, width: int) -> DataFrame:
@@ -115,25 +136,3 @@ def _leave_root(points: DataFrame, children: DataFrame, width: int) -> DataFrame
     vectors = points.select("id", "vector")
     routed = vectors.selectExpr("*", "0L AS cell", "0L AS match_rank").schema
     return vectors.mapInArrow(route, routed)
-
-
-def _probe(index: VectorIndex, queries: DataFrame) -> DataFrame:
-    for level in range(1, index.depth + 1):
-        queries = _descend(queries, index.centres.where(f"level = {level}"), level, index.n_probes)
-    return queries
-
-
-def _probes_needed(index: VectorIndex, k: int, recall: float) -> int:
-    """How many leaves hold the share `recall` of the exact neighbours of a few test members."""
-    vectors = index.members.select("id", "vector")
-    tests = vectors.orderBy(F.xxhash64("id").desc(), "id").limit(_TEST_QUERIES)
-    others = candidates(tests, vectors, Wanted(k + 1)).where("query_id != item_id")
-    leaves = index.members.selectExpr("id AS item_id", "cell")
-    truth = rank_matches(others, k).join(leaves, "item_id").selectExpr("query_id AS id", "cell")
-    while True:
-        found = truth.join(_probe(index, tests), ["id", "cell"], "left").select("match_rank")
-        ranks = sorted(row.match_rank or math.inf for row in found.collect())
-        needed = ranks[math.ceil(recall * len(ranks)) - 1] if ranks else 1
-        if needed < math.inf:
-            return needed
-        index = index._replace(n_probes=4 * index.n_probes)

@@ -116,6 +116,12 @@ def candidates(
 
 def candidates_in_cells(queries: DataFrame, items: DataFrame, wanted: Wanted) -> DataFrame:
     """Like `candidates`, but a query only meets the items with the same `cell`."""
+    packs = pack(items.select("cell", "id", "vector"), ["cell"], "items")
+    return candidates_in_packs(queries, packs, wanted)
+
+
+def candidates_in_packs(queries: DataFrame, packs: DataFrame, wanted: Wanted) -> DataFrame:
+    """Like `candidates_in_cells` for items that are already in arrays of `items` per `cell`."""
 
     def match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,11 +129,8 @@ def candidates_in_cells(queries: DataFrame, items: DataFrame, wanted: Wanted) ->
                 asking, offered = (pa.RecordBatch.from_struct_array(side.values) for side in pair)
                 yield from _match(asking, offered, wanted)
 
-    def blocks(vectors: DataFrame, name: str) -> DataFrame:
-        return pack(vectors.select("cell", "id", "vector"), ["cell"], name)
-
-    paired = blocks(queries, "queries").join(blocks(items, "items"), "cell")
-    return paired.mapInArrow(match_blocks, _match_schema(queries, items))
+    paired = pack(queries.select("cell", "id", "vector"), ["cell"], "queries").join(packs, "cell")
+    return paired.mapInArrow(match_blocks, _match_schema(queries, packs.select(F.inline("items"))))
 
 
 def rank_matches(matches: DataFrame, k: int) -> DataFrame:

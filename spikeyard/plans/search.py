@@ -1,18 +1,21 @@
 """Jobs that search the image library, and follow the matches to the neurons."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikeyard.functions.vectors import EMBEDDING_SIZE
-from spikeyard.operators import showings, text_search, vector_index
-from spikeyard.operators.keyed import bring_together, lookup
+from spikeyard.operators import showings, text_model, text_search, vector_index
+from spikeyard.operators.keyed import lookup, top_k
 from spikeyard.operators.vector_search import Wanted, candidates, rank_matches, usable_vectors
-from spikeyard.runtime import materialize
+from spikeyard.runtime import materialize, materialize_counted
 from spikeyard.schemas import IMAGE
 from spikeyard.sources.tables import read_table, read_tables
-from spikeyard.sources.warehouse import Snapshot, Warehouse
+from spikeyard.sources.warehouse import Change, Snapshot, Warehouse
 
 TEXT_VECTORS = "stimulus_text_vectors"
+WORD_VECTORS = "word_vectors"
 
 _RANKED = ["query_id AS search_id", "match_rank", f"item_id AS {IMAGE}", "similarity"]
 
@@ -33,16 +36,18 @@ def search_stimuli_approx(
 ) -> DataFrame:
     """Answer the saved searches from an index, which looks at a small part of the library.
 
-    The index is written to the warehouse and tuned to find the share `recall` of the true matches.
-    With `reuse_index` the existing one answers, and the library is not read.
+    The index is written to the warehouse and holds every usable image, so it serves any `k`. The
+    search widens until it has about the share `recall` of the true matches. With `reuse_index` the
+    existing index answers, and the library is not read.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if not reuse_index:
         images = usable_vectors(read_table(spark, data_dir, "stimuli"), IMAGE)
-        _write_index(warehouse, vector_index.build_index(images, k, recall))
+        index = vector_index.build_index(images)
+        warehouse.publish(index_centres=index.centres, index_members=index.members)
     searches = usable_vectors(read_table(spark, data_dir, "searches"), "search_id")
-    found = vector_index.search_index(_read_index(warehouse.snapshot()), searches, k)
-    return rank_matches(found, k).selectExpr(*_RANKED)
+    found = vector_index.search_index(read_index(warehouse.snapshot()), searches, k, recall)
+    return found.selectExpr(*_RANKED)
 
 
 def similar_stimuli(
@@ -50,20 +55,27 @@ def similar_stimuli(
 ) -> DataFrame:
     """Give every image about its `k` nearest others, for choosing look-alikes as decoys.
 
-    An index avoids comparing all pairs; it is tuned to find the share `recall` of the true ones.
+    An index avoids comparing all pairs; the search widens to about the share `recall` of the true ones.
     """
     images = usable_vectors(read_table(spark, data_dir, "stimuli"), IMAGE)
-    # One match more is asked for, since an image finds itself.
-    index = vector_index.build_index(images, k + 1, recall)
-    others = vector_index.search_index(index, images, k + 1).where("query_id != item_id")
+    # One match more is asked for, since an image finds itself. Ties go to the least name, so later
+    # copies of a vector can be nobody's match; they are searched for like all others.
+    index = vector_index.build_index(top_k(images, ["vector"], ["id"], k + 1, "copy"))
+    index = index._replace(members=materialize(index.members))
+    others = vector_index.search_index(index, images, k + 1, recall).where("query_id != item_id")
     return rank_matches(others, k).selectExpr(
         f"query_id AS {IMAGE}", "match_rank", "item_id AS neighbor_file", "similarity"
     )
 
 
-def search_stimuli_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the saved searches by their text: images that have all its words, in any case."""
-    return text_search.search_by_word(*read_tables(spark, data_dir, "searches", "stimuli"))
+def search_stimuli_by_word(
+    spark: SparkSession, data_dir: str, text: str | None = None
+) -> DataFrame:
+    """Find the images that have all words, in any case, of each saved search or of a typed text."""
+    searches, stimuli = read_tables(spark, data_dir, "searches", "stimuli")
+    if text is not None:
+        searches = spark.range(1).toDF("search_id").withColumn("search_text", F.lit(text))
+    return text_search.search_by_word(searches, stimuli)
 
 
 def search_to_neurons(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -74,20 +86,34 @@ def search_to_neurons(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 def embed_stimulus_texts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    model: str | None = None,
+    keep_encoder: bool = False,
 ) -> DataFrame:
     """Keep a table of text embeddings current with the images' labels and descriptions.
 
-    Only new and changed texts are embedded. `model` names a pretrained sentence model; without one,
-    words are hashed.
+    The encoder is learned from all texts and stored. It is learned again when they change, unless
+    `keep_encoder` is set or `model` names a pretrained sentence model; then only new and changed
+    texts are embedded. Images that have left the library leave the table.
     """
-    encoder = _encoder(model)
     change = Warehouse(spark, warehouse_dir).begin()
     texts = text_search.stimulus_texts(read_table(spark, data_dir, "stimuli"))
+    if not model and not (keep_encoder and WORD_VECTORS in change):
+        _learn_encoder(change, texts)
+    encoder = _encoder(change, model)
     texts = texts.withColumn("encoder", F.lit(encoder.name))
-    if TEXT_VECTORS in change:
-        texts = lookup(texts, change.read(TEXT_VECTORS), texts.columns, "left_anti")
-    change.upsert(TEXT_VECTORS, encoder.embed(texts), [IMAGE])
+    if TEXT_VECTORS not in change:
+        change.replace(TEXT_VECTORS, encoder.embed(texts))
+        return change.commit().read(TEXT_VECTORS)
+
+    stored = change.read(TEXT_VECTORS)
+    if not lookup(stored, texts, texts.columns, "left_anti").isEmpty():
+        change.replace(TEXT_VECTORS, lookup(stored, texts, texts.columns, "left_semi"))
+    new, n_new = materialize_counted(lookup(texts, stored, texts.columns, "left_anti"))
+    if n_new:
+        change.append(TEXT_VECTORS, encoder.embed(new))
     return change.commit().read(TEXT_VECTORS)
 
 
@@ -99,12 +125,20 @@ def search_stimuli_by_text(
     k: int = 10,
 ) -> DataFrame:
     """Embed each saved search's text and find the images with the most similar text."""
-    images = embed_stimulus_texts(spark, data_dir, warehouse_dir, model)
+    warehouse = Warehouse(spark, warehouse_dir)
+    images = embed_stimulus_texts(spark, data_dir, warehouse.root, model)
     texts = read_table(spark, data_dir, "searches").selectExpr("search_id", "search_text AS text")
-    searches = materialize(_encoder(model).embed(texts.dropna()))
+    searches = materialize(_encoder(warehouse.snapshot(), model).embed(texts.dropna()))
     return _with_labels(_best_images(searches, images, k, size=None), images)
 
 
+def read_index(snapshot: Snapshot) -> vector_index.VectorIndex:
+    """The index that `search_stimuli_approx` has written."""
+    centres = snapshot.read("index_centres")
+    depth = centres.selectExpr("nvl(max(level), 1)").first()[0]
+    return vector_index.VectorIndex(centres, snapshot.read("index_members"), depth)
+
+
 def _best_images(
     searches: DataFrame, images: DataFrame, k: int, size: int | None = EMBEDDING_SIZE
 ) -> DataFrame:
@@ -122,18 +156,16 @@ def _with_labels(ranked: DataFrame, images: DataFrame) -> DataFrame:
     )
 
 
-def _encoder(model: str | None) -> text_search.Encoder:
-    return text_search.sentence_model(model) if model else text_search.WORD_HASHING
+def _learn_encoder(change: Change, texts: DataFrame) -> None:
+    """Store word vectors for these texts, unless those stored came from the very same ones."""
+    fingerprint = texts.selectExpr("hex(nvl(bit_xor(DISTINCT xxhash64(text)), 0))").first()[0]
+    if change.recall(WORD_VECTORS) != fingerprint:
+        change.replace(WORD_VECTORS, text_model.learn_word_vectors(texts))
+        change.note(WORD_VECTORS, fingerprint, [WORD_VECTORS])
 
 
-def _write_index(warehouse: Warehouse, index: vector_index.VectorIndex) -> None:
-    warehouse.publish(
-        index_centres=index.centres.withColumn("n_probes", F.lit(index.n_probes)),
-        index_members=bring_together(index.members, ["cell"]),
-    )
-
-
-def _read_index(snapshot: Snapshot) -> vector_index.VectorIndex:
-    centres = snapshot.read("index_centres")
-    depth, n_probes = centres.selectExpr("nvl(max(level), 1)", "nvl(max(n_probes), 1)").first()
-    return vector_index.VectorIndex(centres, snapshot.read("index_members"), depth, n_probes)
+def _encoder(snapshot: Snapshot, model: str | None) -> text_search.Encoder:
+    if model:
+        return text_search.sentence_model(model)
+    embed = partial(text_model.embed, word_vectors=snapshot.read(WORD_VECTORS))
+    return text_search.Encoder(f"lsa-{snapshot.recall(WORD_VECTORS)}", embed)

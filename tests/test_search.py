@@ -1,11 +1,14 @@
 """Exact and approximate vector search against brute force, and text embeddings."""
 
+import re
+
 import numpy as np
 import pytest
 
-from spikeyard.operators import text_search, vector_index
+from spikeyard.operators import text_model, text_search, vector_index
 from spikeyard.operators.vector_search import Wanted, candidates, rank_matches, usable_vectors
 from spikeyard.plans import search
+from spikeyard.runtime import materialize
 from spikeyard.schemas import IMAGE
 from spikeyard.sources.tables import read_tables
 from spikeyard.sources.warehouse import Warehouse
@@ -62,16 +65,33 @@ def test_a_deep_index_copes_with_shapeless_vectors_and_many_copies(spark):
     searches = [{"search_id": n, "embedding": vector} for n, vector in enumerate(vectors[:40])]
 
     items = usable_vectors(table(spark, "stimuli", stimuli), IMAGE)
-    index = vector_index.build_index(items, k=5, recall=0.95, max_children=6)
-    assert (index.depth, index.members.count()) == (2, 605)
+    index = vector_index.build_index(items, max_children=6)
+    index = index._replace(members=materialize(index.members))
+    assert (index.depth, index.members.selectExpr("inline(items)").count()) == (2, 900)
     queries = usable_vectors(table(spark, "searches", searches), "search_id")
-    found = rank_matches(vector_index.search_index(index, queries, 5), 5)
+    found = vector_index.search_index(index, queries, 5, recall=0.95)
     result = found.select("query_id", "match_rank", "item_id", "similarity")
     assert recall_of(
         result, directions(searches, "search_id"), directions(stimuli, IMAGE), 5
     ) >= 0.9
 
 
+def test_the_index_holds_every_copy_and_serves_a_greater_k(spark, tmp_path):
+    stimuli = [{IMAGE: f"{n:02}", "embedding": [1.0] * 32} for n in range(30)]
+    folder = data_folder(tmp_path, stimuli=stimuli, searches=[{"search_id": 1} | stimuli[0]])
+    search.search_stimuli_approx(spark, folder, folder)
+    found = search.search_stimuli_approx(spark, folder, folder, k=20, reuse_index=True)
+    assert_rows(found.select("match_rank", IMAGE), [(n + 1, f"{n:02}") for n in range(20)])
+
+
+def test_a_search_reads_only_the_probed_leaves(spark, sample_dir, tmp_path, capsys):
+    search.search_stimuli_approx(spark, sample_dir, str(tmp_path))
+    index = search.read_index(Warehouse(spark, str(tmp_path)).snapshot())
+    query = frame(spark, "id vector", [(1, [1.0] * 32)])
+    vector_index.probe_leaves(index, query, 10, n_probes=2).explain("formatted")
+    assert re.search(r"PushedFilters: \[In\(shelf, \[\d+,\d+\]\)", capsys.readouterr().out)
+
+
 def test_an_empty_library_has_no_matches(spark, empty_dir):
     assert search.search_stimuli_approx(spark, empty_dir).isEmpty()
 
@@ -91,30 +111,53 @@ def library(**texts: tuple) -> list[dict]:
     ]
 
 
-def test_only_new_and_changed_texts_are_embedded_again(spark, tmp_path):
+def test_the_vector_table_follows_the_library(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    before = library(a=("cat", "A red cat."), b=("dog", "A wet dog."), c=(None, None))
-    after = library(
-        a=("cat", "A red cat."), b=("fern", "A fern."), c=(None, None), d=("CAT", "a RED cat")
-    )
+    kept = library(a=("cat", "A red cat."), c=(None, None))
+    before = library(b=("dog", "A wet dog."), gone=("van", "A van."))
+    after = library(b=("fern", "Fern."), d=("CAT", "a RED cat"))
     for name, stimuli in {"before": before, "after": after}.items():
-        folder = data_folder(tmp_path / name, stimuli=stimuli)
-        vectors = search.embed_stimulus_texts(spark, folder, warehouse.root)
+        folder = data_folder(tmp_path / name, stimuli=kept + stimuli)
+        vectors = search.embed_stimulus_texts(spark, folder, warehouse.root, keep_encoder=True)
 
     newest = warehouse.snapshot().paths(search.TEXT_VECTORS)[-1]
     assert_rows(spark.read.parquet(newest).select(IMAGE), [("b",), ("d",)])
-    assert_rows(vectors, search.embed_stimulus_texts(spark, folder))
     embeddings = dict(rows_of(vectors.select(IMAGE, "embedding")))
+    assert set(embeddings) == set("abcd")
     assert embeddings["a"] == embeddings["d"] and not any(embeddings["c"])
-    assert np.linalg.norm(embeddings["b"]) == pytest.approx(1)
 
+    relearned = search.embed_stimulus_texts(spark, folder, warehouse.root)
+    assert_rows(relearned, search.embed_stimulus_texts(spark, folder), tolerance=2e-6)
+    [(fern,)] = rows_of(relearned.where("label = 'fern'").select("embedding"))
+    assert np.linalg.norm(fern) == pytest.approx(1, abs=1e-5)
+    search.embed_stimulus_texts(spark, folder, warehouse.root)
+    assert warehouse.latest_version() == 3
 
-def test_a_text_search_finds_images_of_that_word(spark, sample_dir):
-    cats = [
-        row["search_id"] for row in read_rows(sample_dir, "searches") if row["search_text"] == "CAT"
+
+def test_words_that_keep_the_same_company_come_close(spark):
+    topics = {
+        "purrs and licks its soft fur": ("cat", "kitten", "tom", "tabby"),
+        "drives fast on the open road": ("van", "lorry", "bus", "coach"),
+    }
+    texts = [(f"{noun} {rest}",) for rest, nouns in topics.items() for noun in nouns]
+    words = text_model.learn_word_vectors(frame(spark, "text", texts), size=2)
+    asked = frame(spark, "text", [("cat",), ("kitten",), ("van",)])
+    vectors = dict(rows_of(text_model.embed(asked, words, size=2)))
+    assert np.dot(vectors["cat"], vectors["kitten"]) > 0.9 > np.dot(vectors["cat"], vectors["van"])
+
+
+def test_every_saved_search_finds_the_images_it_names(spark, sample_dir):
+    # A very long description has nearly every word, so an image must match by its label too.
+    named = search.search_stimuli_by_word(spark, sample_dir).where("in_label")
+    exact = plain.grouped(rows_of(named), 0)
+    found = plain.grouped(rows_of(search.search_stimuli_by_text(spark, sample_dir, k=5)), 0)
+    shares = [
+        len({row[1] for row in rows} & {row[2] for row in found[key]}) / min(len(rows), 5)
+        for key, rows in exact.items()
     ]
-    found = search.search_stimuli_by_text(spark, sample_dir, k=3).toPandas()
-    assert found[found.search_id.isin(cats)].label.str.lower().tolist() == ["cat"] * 3 * len(cats)
+    assert len(shares) > 50 and np.mean(shares) >= 0.95
+    texts = {row["search_id"]: row["search_text"] for row in read_rows(sample_dir, "searches")}
+    assert all(any(str(row[3]).lower() in texts[key].lower() for row in found[key]) for key in exact)
 
 
 def test_any_model_can_encode(spark):
