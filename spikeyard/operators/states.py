@@ -1,185 +1,189 @@
 """Hidden activity states of a session's population, by a Poisson hidden Markov model.
 
-Recordings are cut into stretches of bounded length, which count as separate sequences. A task
-runs expectation-maximization on a batch of stretches at once, and Spark pools the statistics of
-each session's stretches between such passes, so no task needs a whole session.
+Spark counts each session's spikes per time bin. What is left of a session then depends on its
+duration alone, however many neurons and spikes it has: a day is 172,800 half-second bins. Tasks fit
+lots of whole sessions at once, each until its own likelihood has settled.
 
-A stretch's statistics are, per state, its expected bins, its expected spikes and its expected
-moves to every state.
+A *step* of a chain is one bin, or a whole long silence, which the model spends in a single state.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.functions.vectors import vector_sum
 from spikeyard.operators.firing import single_spikes
-from spikeyard.operators.keyed import count_by, lookup
-from spikeyard.operators.ordered import preceding
-from spikeyard.runtime import materialize, spread_out
+from spikeyard.operators.keyed import count_by
+from spikeyard.runtime import spread_out
 
-STRETCH_BINS = 512
+# The gain in log-likelihood per step below which a session's fit has converged.
+TOLERANCE = 1e-8
 
-_POOLINGS = 2
-_STEPS_PER_POOLING = 8
-_STRETCHES_AT_ONCE = 1000
+_LONG_SILENCE_BINS = 64
+_STEPS_AT_ONCE = 50_000
 _INITIAL_STAY = 0.9
 _TINY = 1e-9
 # Absurd times share the outermost bins, so that bin numbers cannot overflow.
 _FARTHEST_BIN = 2.0**60
 
 
+class _Chains(NamedTuple):
+    """The steps of several sessions end to end."""
+
+    session: np.ndarray
+    first_bin: np.ndarray
+    n_bins: np.ndarray
+    n_spikes: np.ndarray
+
+
 def population_states(
-    neurons: DataFrame, n_states: int, bin_seconds: float, stretch_bins: int = STRETCH_BINS
+    neurons: DataFrame, n_states: int, bin_seconds: float, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Each session's episodes of one `state`, numbered from 0 for the quietest.
 
-    Episodes cover a session from its first to its last spike, except for whole stretches without
-    a single spike, which count as breaks in the recording.
+    Episodes cover a session without a gap, from its first to its last spike.
     """
-    stretches = materialize(_stretches(neurons, n_states, bin_seconds, stretch_bins))
-    for _ in range(_POOLINGS):
-        stretches = materialize(_map_pooled(stretches, n_states, _improve, stretches.schema))
-    episode_schema = "session_id string, state int, first_bin long, end_bin long, n_spikes long"
-    pieces = materialize(_map_pooled(stretches, n_states, _cut_into_episodes, episode_schema))
-
-    # A piece continues an episode if a piece of the same state ends just where it starts.
-    seam = ["session_id", "state", "first_bin"]
-    ends = pieces.selectExpr("session_id", "state", "end_bin AS first_bin", "0 AS opens")
-    marked = pieces.join(ends, seam, "left").fillna(1, ["opens"])
+    position = f"least(greatest(spike_time / {bin_seconds}D, -{_FARTHEST_BIN}), {_FARTHEST_BIN})"
+    spikes = single_spikes(neurons.where("session_id IS NOT NULL"))
+    bins = count_by(spikes.selectExpr("*", f"floor({position}) AS bin"), ["session_id", "bin"], "n")
     return (
-        preceding(marked, ["session_id"], ["first_bin"], opened=("sum", "opens"))
-        .groupBy("session_id", F.expr("opened + opens AS episode_index"), "state")
-        .agg(
-            F.expr(f"min(first_bin) * {bin_seconds}D AS start_time"),
-            F.expr(f"max(end_bin) * {bin_seconds}D AS end_time"),
-            F.expr("sum(n_spikes) AS n_spikes"),
-            F.expr(f"sum(n_spikes) / sum(end_bin - first_bin) / {bin_seconds}D AS rate_hz"),
+        spread_out(bins, "session_id")
+        .groupBy("session_id")
+        .agg(F.expr("sort_array(collect_list(struct(bin, n))) AS bins"))
+        .mapInArrow(
+            partial(_episodes_per_lot, n_states=n_states, tolerance=tolerance),
+            "session_id string, episode_index long, state int, "
+            "first_bin long, n_bins long, n_spikes long",
+        )
+        .selectExpr(
+            "session_id",
+            "episode_index",
+            "state",
+            f"first_bin * {bin_seconds}D AS start_time",
+            f"(first_bin + n_bins) * {bin_seconds}D AS end_time",
+            "n_spikes",
+            f"n_spikes / n_bins / {bin_seconds}D AS rate_hz",
         )
     )
 
 
-def _stretches(
-    neurons: DataFrame, n_states: int, bin_seconds: float, stretch_bins: int
-) -> DataFrame:
-    """Per stretch its extent, the `bins` with spikes, their `counts` and first `statistics`."""
-    # The states start evenly spread around the mean count, and inclined to persist.
-    switch = (1 - _INITIAL_STAY) / max(n_states - 1, 1)
-    start = []
-    for state in range(n_states):
-        moves = [f"{_INITIAL_STAY if to == state else switch}D" for to in range(n_states)]
-        start += ["1D", f"avg(n) * {0.5 + (state + 0.5) / n_states}D", *moves]
-    statistics = ", ".join(f"{value} * count(*) / {n_states}" for value in start)
+def _chain(number: int, bins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The columns of `_Chains` for one session's bins with spikes."""
+    silences = np.diff(bins, append=bins[-1] + 1) - 1
+    n_steps = 1 + np.where(silences > _LONG_SILENCE_BINS, 1, silences)
+    places = n_steps.cumsum() - n_steps
+    first_bin = np.repeat(bins - places, n_steps) + np.arange(n_steps.sum())
+    n_spikes = np.zeros_like(first_bin)
+    n_spikes[places] = counts
+    n_bins = np.diff(first_bin, append=bins[-1] + 1)
+    return np.stack([np.full_like(first_bin, number), first_bin, n_bins, n_spikes])
 
-    position = f"least(greatest(spike_time / {bin_seconds}D, -{_FARTHEST_BIN}), {_FARTHEST_BIN})"
-    spikes = single_spikes(neurons.where("session_id IS NOT NULL"))
-    return (
-        count_by(spikes.selectExpr("*", f"floor({position}) AS bin"), ["session_id", "bin"], "n")
-        .groupBy("session_id", F.expr(f"bin - pmod(bin, {stretch_bins}) AS first_bin"))
-        .agg(
-            F.expr("collect_list(bin) AS bins"),
-            F.expr("collect_list(n) AS counts"),
-            F.expr(f"array({statistics}) AS statistics"),
-        )
-        .withColumn("end_bin", F.col("first_bin") + stretch_bins)
-    )
 
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], _Chains]]:
+    for batch in batches:
+        ids, chains, n_steps = [], [], 0
+        for row, (session_id, cell) in enumerate(zip(batch["session_id"], batch["bins"]), start=1):
+            chains.append(_chain(len(ids), *(field.to_numpy() for field in cell.values.flatten())))
+            ids.append(session_id.as_py())
+            n_steps += chains[-1].shape[1]
+            if n_steps >= _STEPS_AT_ONCE or row == len(batch):
+                yield ids, _Chains(*np.hstack(chains))
+                ids, chains, n_steps = [], [], 0
 
-def _map_pooled(stretches: DataFrame, n_states: int, work: Callable, schema) -> DataFrame:
-    """Apply `work` to batches of stretches, which carry their session's `pooled` statistics.
 
-    A session's outer stretches are cut back to its first and last spike.
-    """
-    sessions = stretches.groupBy("session_id").agg(
-        vector_sum("statistics", n_states * (n_states + 2)).alias("pooled"),
-        F.expr("min(array_min(bins)) AS earliest"),
-        F.expr("max(array_max(bins)) AS latest"),
-    )
-    pooled = (
-        lookup(stretches, sessions, ["session_id"])
-        .withColumn("first_bin", F.expr("greatest(first_bin, earliest)"))
-        .withColumn("end_bin", F.expr("least(end_bin, latest + 1)"))
-        .drop("earliest", "latest")
-    )
+def _messages(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward message into and the backward message out of each of a row of step matrices.
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), _STRETCHES_AT_ONCE):
-                yield work(batch[start : start + _STRETCHES_AT_ONCE], n_states)
-
-    return spread_out(pooled, "session_id", "first_bin").mapInPandas(apply, schema)
-
-
-def _dense_counts(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The counts by bin and stretch, and which of these bins exist."""
-    lengths = (batch.end_bin - batch.first_bin).to_numpy()
-    exists = np.arange(lengths.max())[:, None] < lengths
-    counts = np.zeros(exists.shape)
-    owners = np.repeat(np.arange(len(batch)), batch.bins.map(len))
-    places = np.concatenate(batch.bins.tolist()) - batch.first_bin.to_numpy()[owners]
-    counts[places, owners] = np.concatenate(batch.counts.tolist())
-    return counts, exists
-
-
-def _by_state(column: pd.Series, n_states: int) -> np.ndarray:
-    return np.stack(column.tolist()).reshape(len(column), n_states, -1)
-
-
-def _infer(
-    counts: np.ndarray, exists: np.ndarray, pooled: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The forward-backward algorithm: state probabilities per bin, and the new statistics."""
-    pooled = np.maximum(pooled, 0) + _TINY
-    rates = pooled[:, :, 1] / pooled[:, :, 0]
-    moves = pooled[:, :, 2:] / pooled[:, :, 2:].sum(axis=2, keepdims=True)
-    fit = (counts[:, :, None] * np.log(rates) - rates) * exists[:, :, None]
-    fit = np.exp(fit - fit.max(axis=2, keepdims=True))
-
-    def normalized(weights: np.ndarray) -> np.ndarray:
-        return weights / weights.sum(axis=-1, keepdims=True)
-
-    forward, backward = normalized(fit), np.ones_like(fit)
-    for t in range(1, len(fit)):
-        forward[t] = normalized(np.einsum("si,sij->sj", forward[t - 1], moves) * fit[t])
-        backward[-t - 1] = normalized(np.einsum("sij,sj->si", moves, fit[-t] * backward[-t]))
-    belief = normalized(forward * backward) * exists[:, :, None]
-
-    ahead = (fit * backward)[1:]
-    weights = exists[1:] / np.einsum("tsi,sij,tsj->ts", forward[:-1], moves, ahead)
-    moved = np.einsum("tsi,tsj->sij", forward[:-1] * weights[:, :, None], ahead) * moves
-    spikes = np.einsum("tsi,ts->si", belief, counts)
-    return belief, np.dstack([belief.sum(axis=0), spikes, moved])
-
-
-def _improve(batch: pd.DataFrame, n_states: int) -> pd.DataFrame:
-    """Update each stretch's statistics a few times, holding its session's other stretches still."""
-    counts, exists = _dense_counts(batch)
-    own = _by_state(batch.statistics, n_states)
-    others = _by_state(batch.pooled, n_states) - own
-    for _ in range(_STEPS_PER_POOLING):
-        _, own = _infer(counts, exists, others + own)
-    return batch.drop(columns="pooled").assign(statistics=list(own.reshape(len(batch), -1)))
-
-
-def _cut_into_episodes(batch: pd.DataFrame, n_states: int) -> pd.DataFrame:
-    """The runs of bins with the same most probable state, the states renumbered by their rate."""
-    counts, exists = _dense_counts(batch)
-    pooled = _by_state(batch.pooled, n_states)
-    belief, _ = _infer(counts, exists, pooled)
-    rank = (pooled[:, :, 1] / (pooled[:, :, 0] + _TINY)).argsort(axis=1).argsort(axis=1)
-    owners, places = np.nonzero(exists.T)
-    states = rank[owners, belief[places, owners].argmax(axis=1)]
-    starts = np.flatnonzero((places == 0) | (states != np.roll(states, 1)))
-    first_bins = batch.first_bin.to_numpy()[owners[starts]] + places[starts]
-    return pd.DataFrame(
-        {
-            "session_id": batch.session_id.to_numpy()[owners[starts]],
-            "state": states[starts].astype(np.int32),
-            "first_bin": first_bins,
-            "end_bin": first_bins + np.diff(starts, append=len(states)),
-            "n_spikes": np.add.reduceat(counts[places, owners], starts).astype(np.int64),
-        }
-    )
+    Neighbouring steps are multiplied into one, so the recursion is only logarithmically deep.
+    """
+    n_states, _, n_steps = steps.shape
+    if n_steps == 1:
+        return np.ones((n_states, 1)) / n_states, np.ones((n_states, 1))
+    if n_steps % 2:
+        steps = np.dstack([steps, np.eye(n_states)])
+    first, second = steps[:, :, ::2], steps[:, :, 1::2]
+    joined = np.einsum("ijt,jkt->ikt", first, second)
+    before, after = (side.repeat(2, axis=1) for side in _messages(joined / joined.sum(axis=(0, 1))))
+    ahead = np.einsum("it,ijt->jt", before[:, ::2], first)
+    behind = np.einsum("ijt,jt->it", second, after[:, ::2])
+    before[:, 1::2], after[:, ::2] = ahead / ahead.sum(axis=0), behind / behind.sum(axis=0)
+    return before[:, :n_steps], after[:, :n_steps]
+
+
+def _improve(chains: _Chains, rates: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One round of expectation-maximization. The last axis of `rates` and `moves` is the session.
+
+    Returns each step's state probabilities, and per session the mean log-likelihood of a step and
+    the new rates and moves.
+    """
+    starts = np.flatnonzero(np.diff(chains.session, prepend=-1))
+    sizes = np.diff(starts, append=len(chains.session))
+    per_step = partial(np.repeat, repeats=sizes, axis=-1)
+    per_session = partial(np.add.reduceat, indices=starts, axis=-1)
+    stays = np.log(np.einsum("iis->is", moves))
+
+    fit = chains.n_spikes * per_step(np.log(rates)) - chains.n_bins * per_step(rates)
+    fit += (chains.n_bins - 1) * per_step(stays)
+    steps = per_step(moves)
+    steps[:, :, starts] = 1 / len(rates)
+    steps *= np.exp(fit - fit.max(axis=0))
+
+    before, after = _messages(steps)
+    steps *= before[:, None]
+    likelihood = per_session(np.log(steps.sum(axis=(0, 1))) + fit.max(axis=0)) / sizes
+    steps *= after
+    steps /= steps.sum(axis=(0, 1))
+    belief = steps.sum(axis=0)
+
+    steps[:, :, starts] = 0
+    stayed = np.eye(len(rates))[:, :, None] * per_session(belief * (chains.n_bins - 1))
+    moves = per_session(steps) + stayed + _TINY
+    rates = per_session(belief * chains.n_spikes) / (per_session(belief * chains.n_bins) + _TINY)
+    return belief, likelihood, rates + _TINY**4, moves / moves.sum(axis=1, keepdims=True)
+
+
+def _likeliest_states(chains: _Chains, n_states: int, tolerance: float) -> np.ndarray:
+    """Each step's most probable state, ranked by rate. A session leaves the lot once it settles."""
+    # The states start evenly spread around the mean count, and inclined to persist.
+    mean = np.bincount(chains.session, chains.n_spikes) / np.bincount(chains.session)
+    rates = np.outer(0.5 + (np.arange(n_states) + 0.5) / n_states, mean)
+    moves = _INITIAL_STAY * np.eye(n_states) + (1 - _INITIAL_STAY) / n_states
+    moves = np.repeat(moves[:, :, None], len(mean), axis=2)
+
+    states, places = np.empty(len(chains.session), np.int32), np.arange(len(chains.session))
+    reached = np.full(len(mean), -np.inf)
+    while len(places):
+        ranks = rates.argsort(axis=0).argsort(axis=0)
+        belief, likelihood, rates, moves = _improve(chains, rates, moves)
+        rising, reached = likelihood > reached + tolerance, likelihood
+        if not rising.all():
+            states[places] = ranks[belief.argmax(axis=0), chains.session]
+            kept = rising[chains.session]
+            renumbered = (rising.cumsum() - 1)[chains.session]
+            chains = _Chains(*(column[kept] for column in chains._replace(session=renumbered)))
+            places, reached = places[kept], reached[rising]
+            rates, moves = rates[:, rising], moves[:, :, rising]
+    return states
+
+
+def _episodes_per_lot(
+    batches: Iterator[pa.RecordBatch], n_states: int, tolerance: float
+) -> Iterator[pa.RecordBatch]:
+    for ids, chains in _lots(batches):
+        states = _likeliest_states(chains, n_states, tolerance)
+        starts = np.flatnonzero(np.diff(chains.session * n_states + states, prepend=-1))
+        session = chains.session[starts]
+        yield pa.record_batch(
+            {
+                "session_id": pa.array(ids).take(session),
+                "episode_index": np.arange(1, len(starts) + 1) - session.searchsorted(session),
+                "state": states[starts],
+                "first_bin": chains.first_bin[starts],
+                "n_bins": np.add.reduceat(chains.n_bins, starts),
+                "n_spikes": np.add.reduceat(chains.n_spikes, starts),
+            }
+        )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spikeyard.operators import classification, decoding, neuron_models, states
+from spikeyard.operators import classification, decoding, kmeans, neuron_models, states
 from spikeyard.plans import learning, responses, spikes
 from spikeyard.sources.tables import read_tables
 from spikeyard.sources.warehouse import Warehouse
@@ -148,7 +148,7 @@ def test_an_image_never_sees_its_own_category(spark):
     assert_rows(found, [("named", "pets", None), ("unnamed", None, "pets")])
 
 
-def test_planted_states_are_recovered_across_stretches(spark):
+def test_planted_states_are_recovered(spark):
     random = np.random.default_rng(0)
     planted = np.repeat(random.permutation([0, 1, 2] * 8), 25)
     counts = random.poisson(np.array([2, 9, 24])[planted]) + 1
@@ -156,7 +156,7 @@ def test_planted_states_are_recovered_across_stretches(spark):
     neurons = table(
         spark, "neurons", [{"session_id": "S", "spike_times": times[n::3]} for n in range(3)]
     )
-    episodes = states.population_states(neurons, 3, 1.0, stretch_bins=128).toPandas()
+    episodes = states.population_states(neurons, 3, 1.0).toPandas()
     episodes = episodes.sort_values("episode_index")
 
     assert episodes.episode_index.tolist() == list(range(1, len(episodes) + 1))
@@ -166,6 +166,30 @@ def test_planted_states_are_recovered_across_stretches(spark):
     assert np.mean(decoded == planted) >= 0.97
 
 
+def test_episodes_cover_a_long_silence(spark):
+    neurons = table(spark, "neurons", [{"session_id": "S", "spike_times": [1, 2, 3, 900, 1e12]}])
+    episodes = states.population_states(neurons, 3, 0.5).orderBy("episode_index").toPandas()
+    assert [1, *episodes.end_time] == [*episodes.start_time, 1e12 + 0.5]
+
+
+def test_states_have_converged_and_do_not_depend_on_their_lot(spark, sample_dir, monkeypatch):
+    def state_per_bin(**options) -> np.ndarray:
+        found = states.population_states(*read_tables(spark, sample_dir, "neurons"), 3, 0.5, **options)
+        episodes = found.orderBy("session_id", "episode_index").toPandas()
+        n_bins = ((episodes.end_time - episodes.start_time) / 0.5).astype(int)
+        return np.repeat(episodes.state.to_numpy(), n_bins)
+
+    usual = state_per_bin()
+    assert np.mean(state_per_bin(tolerance=states.TOLERANCE / 100) == usual) >= 0.99
+    monkeypatch.setattr(states, "_STEPS_AT_ONCE", 1000)
+    assert np.mean(state_per_bin() == usual) >= 0.9999
+
+
+def test_a_few_unusual_rows_among_many_get_clusters_of_their_own(spark):
+    points = spark.range(100_000).selectExpr("id", "IF(id < 6, 100D * (1 + id % 3), 0D) AS x")
+    assert kmeans.fit_centres(points, "id", ["x"], 4).ravel().tolist() == [0, 100, 200, 300]
+
+
 def test_episodes_hold_every_spike_once(spark, odd_dir):
     expected = Counter()
     for neuron in read_rows(odd_dir, "neurons"):
