@@ -1,6 +1,7 @@
 """Cutting groups of any size into pieces of bounded size, for array work inside a task."""
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +44,16 @@ def pack(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return bring_together(rows, keys).select(*keys, member.alias(name)).mapInArrow(gather, schema)
 
 
-def session_blocks(neurons: DataFrame, block_neurons: int) -> DataFrame:
-    """`n_blocks` for the sessions with too many neurons or spikes for one block.
+def session_blocks(
+    neurons: DataFrame, block_neurons: int, block_spikes: int | None = None
+) -> DataFrame:
+    """`n_blocks` for the sessions with too many neurons for one block, or if given too many spikes.
 
     These are few, and storing them lets Spark see that and spare the trains a shuffle.
     """
-    needed = f"greatest(count(*) / {block_neurons}, sum(n_spikes) / {BLOCK_SPIKES})"
+    needed = f"count(*) / {block_neurons}"
+    if block_spikes:
+        needed = f"greatest({needed}, sum(array_size(spike_times)) / {block_spikes})"
     n_blocks = F.expr(f"least(ceil({needed}), count(*)) AS n_blocks")
     return materialize(neurons.groupBy("session_id").agg(n_blocks).where("n_blocks > 1"))
 
@@ -79,3 +84,40 @@ def tile_sides(tile: pa.Table) -> np.ndarray:
     if tile["low_block"][0] == tile["high_block"][0]:
         return np.arange(len(tile))
     return tile["block"].to_numpy()
+
+
+class Timeline:
+    """The finite spikes of columns of trains in time order. A neuron is known by its row.
+
+    A time that a train repeats is one spike with a greater weight.
+    """
+
+    def __init__(self, *trains: pa.ChunkedArray):
+        rows = np.arange(len(trains[0]))
+        times = np.concatenate([pc.list_flatten(column).to_numpy() for column in trains])
+        owners = np.concatenate([rows.repeat(np.diff(list_offsets(column))) for column in trains])
+        order = np.flatnonzero(np.isfinite(times))
+        order = order[times[order].argsort(kind="stable")]
+        times, owners = times[order], owners[order]
+        self.sizes = np.bincount(owners, minlength=len(rows))
+
+        is_new = (np.diff(times, prepend=np.nan) != 0) | (np.diff(owners, prepend=-1) != 0)
+        self.times, self.owners = times[is_new], owners[is_new]
+        self.weights = np.diff(np.flatnonzero(is_new), append=len(times))
+
+    @cached_property
+    def _by_neuron(self) -> np.ndarray:
+        return self.owners.argsort(kind="stable")
+
+    @cached_property
+    def previous(self) -> np.ndarray:
+        """For each spike, the time of its neuron's spike before it."""
+        follows = np.flatnonzero(np.diff(self.owners[self._by_neuron]) == 0)
+        previous = np.full(len(self.times), -np.inf)
+        previous[self._by_neuron[follows + 1]] = self.times[self._by_neuron[follows]]
+        return previous
+
+    def spikes_of(self, neurons: slice) -> np.ndarray:
+        """The positions of some neurons' spikes."""
+        bounds = self.owners.searchsorted([neurons.start, neurons.stop], sorter=self._by_neuron)
+        return self._by_neuron[slice(*bounds)]

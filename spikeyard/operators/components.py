@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.vectors import vector_sum
-from spikeyard.operators.keyed import count_by, lookup
+from spikeyard.operators.keyed import count_by, lookup, stack
 from spikeyard.operators.responses import response_arrays, responses, timed_trials, trial_matrix
 from spikeyard.runtime import materialize, materialize_counted, spread_out
 
@@ -17,7 +17,6 @@ from spikeyard.runtime import materialize, materialize_counted, spread_out
 DIRECT_RESPONSES = 4_000_000
 
 _SPARE_DIRECTIONS = 13
-_MAX_ITERATIONS = 500
 _SETTLED = 1e-12
 _NEGLIGIBLE = 1e-14
 _LOADINGS = (
@@ -34,8 +33,10 @@ def component_loadings(
 ) -> DataFrame:
     """Per session, leading principal component and neuron: the loading and the variance.
 
-    Sessions are measured first. One that fits a task is decomposed there; the others by subspace
-    iteration, in which no task holds more than a few numbers per neuron or trial.
+    Sessions are measured first, and the result is the same whichever way one takes. A session that
+    fits a task is decomposed there. One with few neurons or few trials is summed, slice by slice,
+    into the products of its shorter side. Any other takes subspace iteration, in which no task
+    holds more than a few numbers per neuron or trial.
     """
     timed = timed_trials(trials)
     large, n_large = materialize_counted(
@@ -44,24 +45,105 @@ def component_loadings(
         .where(f"n_trials > {direct_responses} / n_neurons")
     )
     small = response_arrays(neurons, timed.join(large, "session_id", "left_anti"), "trial_id")
-    loadings = (
+    parts = [
         spread_out(small, "session_id")
         .groupBy("session_id")
         .applyInArrow(lambda session: _decompose(session, n_components), _LOADINGS)
-    )
+    ]
     if n_large:
-        sized = timed.join(large.where("n_trials > 1"), "session_id")
-        cells = responses(neurons, sized, "trial_id", "n_trials").select(
-            "session_id", "n_trials", "neuron_id", "trial_id", "response"
-        )
-        loadings = loadings.unionByName(_iterate(materialize(cells), n_components))
+        is_narrow = F.expr(f"pow(least(n_neurons, n_trials), 2) <= {direct_responses}")
+        by_products = partial(_through_products, slice_responses=direct_responses)
+        for chosen, solve in ((is_narrow, by_products), (~is_narrow, _iterate)):
+            sessions = large.where(chosen & (F.col("n_trials") > 1))
+            if not sessions.isEmpty():
+                sized = timed.join(sessions, "session_id")
+                cells = responses(neurons, sized, "trial_id", "n_neurons", "n_trials")
+                cells = cells.select(*sessions.columns, "neuron_id", "trial_id", "response")
+                parts.append(solve(materialize(cells), n_components))
     return (
-        loadings.where("total_variance > 0")
+        _oriented(materialize(stack(parts).where("total_variance > 0")))
         .withColumn("explained_share", F.expr("variance / total_variance"))
         .drop("total_variance")
     )
 
 
+def _oriented(loadings: DataFrame) -> DataFrame:
+    """Turn each component so that its loadings sum to more than 0. Slight weights break a tie."""
+    component = ["session_id", "component"]
+    lean = f"sum(loading * (1 + xxhash64(neuron_id) / {2.0**72}D))"
+    signs = loadings.groupBy(*component).agg(F.expr(f"IF({lean} < 0, -1, 1) AS sign"))
+    return lookup(loadings, signs, component).withColumn("loading", F.expr("loading * sign")).drop("sign")
+
+
+def _through_products(cells: DataFrame, n_components: int, slice_responses: int) -> DataFrame:
+    """The loadings of sessions of which one side, neurons or trials, is `short`."""
+    session = ["session_id", "n_neurons", "n_trials"]
+    means = cells.groupBy("neuron_id").agg(F.avg("response").alias("mean"))
+    centred = lookup(cells, means, ["neuron_id"]).selectExpr(
+        *session,
+        "IF(n_neurons <= n_trials, neuron_id, trial_id) AS short",
+        "IF(n_neurons <= n_trials, trial_id, neuron_id) AS long",
+        "(response - mean) / sqrt(n_trials - 1) AS value",
+        f"pmod(xxhash64(long), ceil(n_neurons * n_trials / {slice_responses})) AS slice",
+    )
+    keys = "session_id string, n_neurons long, n_trials long, short long"
+    products = (
+        spread_out(centred, *session, "slice")
+        .groupBy(*session, "slice")
+        .applyInArrow(_slice_products, f"{keys}, long long, value double")
+        .groupBy(*session, "short", "long")
+        .agg(F.sum("value").alias("value"))
+    )
+    axes = materialize(
+        products.groupBy(*session).applyInArrow(
+            lambda gram: _leading_axes(gram, n_components),
+            f"{keys}, component int, variance double, total_variance double, loading double",
+        )
+    )
+    by_neuron = axes.where("n_neurons <= n_trials").withColumnRenamed("short", "neuron_id")
+    by_trial = (
+        lookup(centred, axes.where("n_neurons > n_trials"), [*session, "short"])
+        .groupBy(*session, "component", "variance", "total_variance", F.expr("long AS neuron_id"))
+        .agg(F.expr("nvl(try_divide(sum(value * loading), sqrt(variance)), 0) AS loading"))
+    )
+    return by_neuron.unionByName(by_trial)
+
+
+def _dense(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    ids, rows = np.unique(cells["short"], return_inverse=True)
+    others, columns = np.unique(cells["long"], return_inverse=True)
+    matrix = np.zeros((len(ids), len(others)))
+    matrix[rows, columns] = cells["value"]
+    return ids, matrix
+
+
+def _session_rows(cells: pa.Table, **columns: np.ndarray) -> pa.Table:
+    n_rows, session = len(columns["short"]), ("session_id", "n_neurons", "n_trials")
+    return pa.table({name: pa.repeat(cells[name][0], n_rows) for name in session} | columns)
+
+
+def _slice_products(cells: pa.Table) -> pa.Table:
+    ids, matrix = _dense(cells)
+    pairs = {"short": ids.repeat(len(ids)), "long": np.tile(ids, len(ids))}
+    return _session_rows(cells, **pairs, value=(matrix @ matrix.T).ravel())
+
+
+def _leading_axes(products: pa.Table, n_components: int) -> pa.Table:
+    ids, gram = _dense(products)
+    n_wanted = min(n_components, products["n_neurons"][0].as_py())
+    variances, axes = np.linalg.eigh(np.pad(gram, (0, max(n_wanted - len(ids), 0))))
+    variances = np.where(variances > _NEGLIGIBLE * variances[-1], variances, 0)
+    ranks = np.arange(1, n_wanted + 1, dtype=np.int32)
+    return _session_rows(
+        products,
+        short=np.tile(ids, n_wanted),
+        component=ranks.repeat(len(ids)),
+        variance=variances[-ranks].repeat(len(ids)),
+        total_variance=np.full(n_wanted * len(ids), gram.trace()),
+        loading=axes[: len(ids), -ranks].T.ravel(),
+    )
+
+
 def _decompose(session: pa.Table, n_components: int) -> pa.Table:
     members, counts = trial_matrix(session, "response")
     n_neurons, n_trials = counts.shape
@@ -69,7 +151,6 @@ def _decompose(session: pa.Table, n_components: int) -> pa.Table:
     # Blank columns let a session with fewer trials than components have them all, with variance 0.
     vectors, deviations, _ = np.linalg.svd(np.pad(centred, [(0, 0), (0, n_components)]), False)
     vectors = vectors.T[:n_components]
-    vectors *= np.where(vectors.sum(axis=1, keepdims=True) < 0, -1, 1)
     ranks = np.arange(len(vectors), dtype=np.int32).repeat(n_neurons)
     return pa.table(
         {
@@ -111,7 +192,7 @@ def _settled_basis(cells: DataFrame, members: DataFrame, n_components: int) -> D
     along_axis = "aggregate(zip_with(vector, axis, (a, b) -> a * b), 0D, (total, v) -> total + v)"
     keys = ["session_id", "neuron_id"]
     basis, previous = members.selectExpr(*keys, f"{noise} AS vector"), None
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         image = materialize(_times_covariance(cells, basis, width))
         spectrum = materialize(_spectrum(image, width))
         basis = lookup(image, spectrum, ["session_id"]).selectExpr(
@@ -120,7 +201,6 @@ def _settled_basis(cells: DataFrame, members: DataFrame, n_components: int) -> D
         if previous is not None and _settled(previous, spectrum, n_components):
             return basis
         previous = spectrum
-    raise ArithmeticError(f"Principal components did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _times_covariance(cells: DataFrame, basis: DataFrame, width: int) -> DataFrame:

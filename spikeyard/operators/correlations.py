@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.operators.blocks import TILE_KEY, into_tiles, session_blocks, tile_sides
+from spikeyard.operators.keyed import lookup
 from spikeyard.operators.responses import categorized_trials, response_arrays, trial_matrix
 from spikeyard.runtime import materialize, spread_out
 
 BLOCK_NEURONS = 256
-# Trial ids are unique, so a range of this many ids holds no more trials than that.
-SLICE_TRIAL_IDS = 16_384
+SLICE_TRIALS = 16_384
 
 _TILE_SUMS = (
     "neuron_a long, neuron_b long, n_trials long, same_region boolean, "
@@ -24,7 +24,7 @@ def noise_correlations(
     neurons: DataFrame,
     trials: DataFrame,
     block_neurons: int = BLOCK_NEURONS,
-    slice_trial_ids: int = SLICE_TRIAL_IDS,
+    slice_trials: int = SLICE_TRIALS,
 ) -> DataFrame:
     """Per two neurons of a session, the correlation of their responses within categories.
 
@@ -32,9 +32,7 @@ def noise_correlations(
     are bounded in neurons and in trials, so a large session makes more tasks and never a larger
     one, and no row is ever made per pair and trial.
     """
-    sliced = categorized_trials(trials).withColumn(
-        "trial_slice", F.expr(f"trial_id div {slice_trial_ids}")
-    )
+    sliced = in_slices(categorized_trials(trials), slice_trials)
     arrays = response_arrays(neurons, sliced, "trial_id", "category_name", apart=["trial_slice"])
     tiles = into_tiles(_residuals(materialize(arrays)), session_blocks(neurons, block_neurons))
     tile_key = [*TILE_KEY, "trial_slice"]
@@ -52,6 +50,17 @@ def noise_correlations(
     )
 
 
+def in_slices(trials: DataFrame, slice_trials: int) -> DataFrame:
+    """Add a `trial_slice` that deals each session's trials by hash into as few slices as suffice."""
+    n_slices = F.expr(f"ceil(count(*) / {slice_trials}) AS n_slices")
+    long_sessions = trials.groupBy("session_id").agg(n_slices).where("n_slices > 1")
+    return (
+        lookup(trials, materialize(long_sessions), ["session_id"], "left")
+        .withColumn("trial_slice", F.expr("pmod(xxhash64(trial_id), nvl(n_slices, 1))"))
+        .drop("n_slices")
+    )
+
+
 def _residuals(arrays: DataFrame) -> DataFrame:
     """The `response_arrays` less each neuron's mean response to the trial's category."""
     means = (

@@ -1,122 +1,90 @@
 """Fine spike timing between neurons that were recorded together.
 
-Spark deals each session's trains into tiles of bounded size. A tile merges its spikes into one
-time line and visits only those that lie close together, so spikes are never paired at large, and
-only the pairs of neurons that qualify become rows.
+A task merges its spikes into one time line and visits only those that lie close together, so spikes
+are never paired at large, and only the pairs of neurons that qualify become rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spikeyard.operators.blocks import (
+    BLOCK_SPIKES,
     TILE_KEY,
+    Timeline,
     into_tiles,
-    list_offsets,
     session_blocks,
     tile_sides,
 )
-from spikeyard.operators.firing import single_spikes
-from spikeyard.operators.keyed import count_by, lookup
+from spikeyard.operators.coincidences import Wanted, frequent_pairs
+from spikeyard.operators.keyed import count_by
 from spikeyard.operators.traversal import both_directions, connected_components
 from spikeyard.runtime import materialize, spread_out
 
-# A tile keeps a counter per pair of its neurons, or a whole histogram for correlograms.
-BLOCK_NEURONS = 1024
-HISTOGRAM_BLOCK_NEURONS = 256
+# A tile keeps a histogram per pair of its neurons.
+BLOCK_NEURONS = 256
 
 
-class _Timeline:
-    """A tile's finite spikes in time order. Neurons are numbered in the order of their ids.
+def _close_spikes(
+    line: Timeline, sides: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of every two spikes of different sides at most `reach` apart, in lots.
 
-    A time that a train repeats is one spike with a greater weight.
+    All spikes walk forward together, leaping over the runs of their own side.
     """
-
-    def __init__(self, tile: pa.Table):
-        tile = tile.sort_by("neuron_id")
-        self.session_id = tile["session_id"][0]
-        self.ids = tile["neuron_id"].to_numpy()
-        self._sides = tile_sides(tile)
-
-        times = pc.list_flatten(tile["spike_times"]).to_numpy()
-        owners = np.repeat(np.arange(len(tile)), np.diff(list_offsets(tile["spike_times"])))
-        order = np.flatnonzero(np.isfinite(times))
-        order = order[times[order].argsort(kind="stable")]
-        times, owners = times[order], owners[order]
-        self.sizes = np.bincount(owners, minlength=len(tile))
-
-        is_new = (np.diff(times, prepend=np.nan) != 0) | (np.diff(owners, prepend=-1) != 0)
-        self.times, self.owners = times[is_new], owners[is_new]
-        self.weights = np.diff(np.flatnonzero(is_new), append=len(times))
-
-    def counters(self, *shape: int) -> np.ndarray:
-        """Zeros of the given shape for every ordered pair of the tile's neurons."""
-        return np.zeros((len(self.ids), len(self.ids), *shape), dtype=np.int64)
-
-    def close_spikes(self, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of every two spikes of different sides at most `reach` apart, in lots.
-
-        All spikes walk forward together, leaping over the runs of their own side.
-        """
-        times = np.append(self.times, np.inf)
-        sides = np.append(self._sides[self.owners], -1)
-        run_ends = np.flatnonzero(np.diff(sides, append=-2)) + 1
-        after_run = run_ends.repeat(np.diff(run_ends, prepend=0))
-        earlier = later = np.arange(len(self.times))
-        while len(earlier):
-            later = later + 1
-            later = np.where(sides[later] == sides[earlier], after_run[later], later)
-            close = np.flatnonzero(times[later] - times[earlier] <= reach)
-            earlier, later = earlier[close], later[close]
-            yield earlier, later
-
-
-def _map_tiles(
-    neurons: DataFrame, block_neurons: int, measure: Callable[[_Timeline], dict], schema: str
-) -> DataFrame:
-    def apply(tile: pa.Table) -> pa.Table:
-        return pa.table(measure(_Timeline(tile)))
-
-    trains = neurons.select("session_id", "neuron_id", "spike_times")
-    tiles = into_tiles(trains, session_blocks(neurons, block_neurons))
-    return spread_out(tiles, *TILE_KEY).groupBy(*TILE_KEY).applyInArrow(apply, schema)
+    times = np.append(line.times, np.inf)
+    sides = np.append(sides[line.owners], -1)
+    run_ends = np.flatnonzero(np.diff(sides, append=-2)) + 1
+    after_run = run_ends.repeat(np.diff(run_ends, prepend=0))
+    earlier = later = np.arange(len(line.times))
+    while len(earlier):
+        later = later + 1
+        later = np.where(sides[later] == sides[earlier], after_run[later], later)
+        close = np.flatnonzero(times[later] - times[earlier] <= reach)
+        earlier, later = earlier[close], later[close]
+        yield earlier, later
 
 
 def cross_correlograms(
-    neurons: DataFrame,
-    bin_seconds: float,
-    side_bins: int,
-    block_neurons: int = HISTOGRAM_BLOCK_NEURONS,
+    neurons: DataFrame, bin_seconds: float, side_bins: int, block_neurons: int = BLOCK_NEURONS
 ) -> DataFrame:
-    """Per two neurons with near spikes, their lags in `side_bins` bins on either side of 0."""
+    """Per two neurons with near spikes, their lags in `side_bins` bins on either side of 0.
+
+    Nearly every pair gets a row, so sessions are cut by neurons, into tiles that finish their pairs.
+    """
 
-    def measure(line: _Timeline) -> dict:
-        counts = line.counters(2 * side_bins)
-        for earlier, later in line.close_spikes((side_bins + 0.01) * bin_seconds):
+    def measure(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("neuron_id")
+        line, ids = Timeline(tile["spike_times"]), tile["neuron_id"].to_numpy()
+        counts = np.zeros((len(ids), len(ids), 2 * side_bins), dtype=np.int64)
+        reach = (side_bins + 0.01) * bin_seconds
+        for earlier, later in _close_spikes(line, tile_sides(tile), reach):
             first, second = line.owners[earlier], line.owners[later]
             lags = (line.times[later] - line.times[earlier]) * np.sign(second - first)
             bins = np.floor(lags / bin_seconds).astype(np.int64) + side_bins
-            pairs = np.minimum(first, second) * len(line.ids) + np.maximum(first, second)
+            pairs = np.minimum(first, second) * len(ids) + np.maximum(first, second)
             counted = (bins >= 0) & (bins < 2 * side_bins)
             weights = (line.weights[earlier] * line.weights[later])[counted]
             np.add.at(counts.reshape(-1), (pairs * 2 * side_bins + bins)[counted], weights)
         a, b = np.nonzero(counts.any(axis=2))
-        return {
-            "neuron_a": line.ids[a],
-            "neuron_b": line.ids[b],
-            "session_id": pa.repeat(line.session_id, len(a)),
-            "counts": pa.ListArray.from_arrays(
-                np.arange(len(a) + 1) * 2 * side_bins, counts[a, b].ravel()
-            ),
-            "n_lags": counts[a, b].sum(axis=1),
-        }
+        return pa.table(
+            {
+                "neuron_a": ids[a],
+                "neuron_b": ids[b],
+                "session_id": pa.repeat(tile["session_id"][0], len(a)),
+                "counts": pa.ListArray.from_arrays(
+                    np.arange(len(a) + 1) * 2 * side_bins, counts[a, b].ravel()
+                ),
+                "n_lags": counts[a, b].sum(axis=1),
+            }
+        )
 
+    trains = neurons.select("session_id", "neuron_id", "spike_times")
+    tiles = into_tiles(trains, session_blocks(neurons, block_neurons, BLOCK_SPIKES))
     schema = "neuron_a long, neuron_b long, session_id string, counts array<long>, n_lags long"
-    return _map_tiles(neurons, block_neurons, measure, schema)
+    return spread_out(tiles, *TILE_KEY).groupBy(*TILE_KEY).applyInArrow(measure, schema)
 
 
 def duplicate_units(
@@ -124,36 +92,19 @@ def duplicate_units(
     tolerance: float,
     least_spikes: int,
     least_share: float,
-    block_neurons: int = BLOCK_NEURONS,
+    block_spikes: int = BLOCK_SPIKES,
 ) -> DataFrame:
     """The neurons that share at least `least_share` of their spikes with another one."""
 
-    def measure(line: _Timeline) -> dict:
-        by_neuron = line.owners.argsort(kind="stable")
-        follows = np.flatnonzero(np.diff(line.owners[by_neuron]) == 0)
-        previous = np.full(len(line.times), -np.inf)
-        previous[by_neuron[follows + 1]] = line.times[by_neuron[follows]]
-
-        matched = line.counters()
-        for earlier, later in line.close_spikes(tolerance):
-            for own, other in ((earlier, later), (later, earlier)):
-                # A spike counts once per neuron: with the first of that neuron's near spikes.
-                is_first = np.abs(previous[other] - line.times[own]) > tolerance
-                pair = line.owners[own], line.owners[other]
-                np.add.at(matched, pair, line.weights[own] * is_first)
-        shares = matched / np.maximum(line.sizes, 1)[:, None]
-        eligible = (line.sizes[:, None] >= least_spikes) & (matched > 0)
-        a, b = np.nonzero(eligible & (shares >= least_share))
-        return {
-            "neuron_id": line.ids[a],
-            "other_id": line.ids[b],
-            "n_spikes": line.sizes[a],
-            "n_matched": matched[a, b],
-            "share": shares[a, b],
-        }
-
-    schema = "neuron_id long, other_id long, n_spikes long, n_matched long, share double"
-    return _map_tiles(neurons, block_neurons, measure, schema)
+    def needed(n_spikes: np.ndarray, n_other: np.ndarray, span: float) -> np.ndarray:
+        return np.where(n_spikes >= least_spikes, least_share * n_spikes, np.inf)
+
+    return (
+        frequent_pairs(neurons, Wanted(tolerance, True, needed), block_spikes)
+        .selectExpr("neuron_id", "other_id", "n_spikes", "n_close AS n_matched")
+        .selectExpr("*", "n_matched / n_spikes AS share")
+        .where(f"share >= {least_share}D")
+    )
 
 
 def neuron_assemblies(
@@ -161,34 +112,21 @@ def neuron_assemblies(
     tolerance: float,
     least_coincidences: int,
     times_chance: float,
-    block_neurons: int = BLOCK_NEURONS,
+    block_spikes: int = BLOCK_SPIKES,
 ) -> DataFrame:
     """Group neurons along chains of pairs that coincide `times_chance` more often than chance."""
+    factor = times_chance * 2 * tolerance
+
+    def needed(n_spikes: np.ndarray, n_other: np.ndarray, span: float) -> np.ndarray:
+        by_chance = factor * n_spikes * n_other / span if span else np.inf
+        return np.maximum(by_chance, least_coincidences)
 
-    def measure(line: _Timeline) -> dict:
-        close = line.counters()
-        for earlier, later in line.close_spikes(tolerance):
-            pair = line.owners[earlier], line.owners[later]
-            np.add.at(close, pair, line.weights[earlier] * line.weights[later])
-        close = np.triu(close + close.T)
-        a, b = np.nonzero(close >= max(least_coincidences, 1))
-        return {
-            "session_id": pa.repeat(line.session_id, len(a)),
-            "src": line.ids[a],
-            "dst": line.ids[b],
-            "n_close": close[a, b],
-            "bar": times_chance * 2 * tolerance * line.sizes[a] * line.sizes[b],
-        }
-
-    schema = "session_id string, src long, dst long, n_close long, bar double"
-    pairs = _map_tiles(neurons, block_neurons, measure, schema)
-    spans = (
-        single_spikes(neurons)
-        .groupBy("session_id")
-        .agg(F.expr("max(spike_time) - min(spike_time) AS span"))
+    links = materialize(
+        frequent_pairs(neurons, Wanted(tolerance, False, needed), block_spikes)
+        .where(f"neuron_id < other_id AND n_close >= {least_coincidences}")
+        .where(f"n_close * span >= {factor}D * n_spikes * n_other")
+        .selectExpr("neuron_id AS src", "other_id AS dst")
     )
-    linked = lookup(pairs, spans, ["session_id"]).where("n_close * span >= bar")
-    links = materialize(linked.select("src", "dst"))
     degrees = count_by(both_directions(links).selectExpr("src AS id"), ["id"], "n_links")
     return (
         connected_components(neurons.selectExpr("neuron_id AS id"), links)

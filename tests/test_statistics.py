@@ -5,7 +5,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from spikeyard.operators import components, correlations, resampling, synchrony
+from spikeyard.operators import blocks, components, correlations, resampling, synchrony
 from spikeyard.plans import behavior, learning, responses, responses_sql, spikes, spikes_sql
 from spikeyard.sources.tables import read_table, read_tables
 from spikeyard.sources.warehouse import Warehouse
@@ -81,6 +81,17 @@ def test_population_components(spark, data_dir, tmp_path):
     assert_principal_components(loadings, data_dir, tolerance=1e-9)
 
 
+@pytest.mark.parametrize(("n_neurons", "n_trials", "limit"), [(5, 40, 30), (40, 5, 30), (9, 9, 30)])
+def test_every_way_gives_the_same_loadings_signs_included(spark, n_neurons, n_trials, limit):
+    trains = np.random.default_rng(0).uniform(0, n_trials, (n_neurons, 5 * n_trials))
+    cells = [{"neuron_id": n, "session_id": "S", "spike_times": t} for n, t in enumerate(trains)]
+    onsets = [{"trial_id": n, "session_id": "S", "stim_on_time": n} for n in range(n_trials)]
+    inputs = table(spark, "neurons", cells), table(spark, "trials", onsets), 3
+    key = ["component", "neuron_id", "loading", "variance", "explained_share"]
+    in_parts = components.component_loadings(*inputs, direct_responses=limit)
+    assert_rows(in_parts.select(key), components.component_loadings(*inputs).select(key), tolerance=1e-7)
+
+
 def test_sessions_too_large_for_a_task_get_the_same_components(spark, odd_dir):
     neurons, trials = read_tables(spark, odd_dir, "neurons", "trials")
     loadings = components.component_loadings(neurons, trials, 3, direct_responses=120)
@@ -165,7 +176,7 @@ def test_bootstrap_in_blocks_keeps_the_spread_between_blocks(spark, like_a_clust
 
 def test_small_tiles_give_the_same_pairs(spark, odd_dir):
     neurons, trials = read_tables(spark, odd_dir, "neurons", "trials")
-    tiled = correlations.noise_correlations(neurons, trials, block_neurons=4, slice_trial_ids=300)
+    tiled = correlations.noise_correlations(neurons, trials, block_neurons=4, slice_trials=5)
     assert_matches_sql(tiled, responses_sql.NOISE_CORRELATIONS, odd_dir)
 
 
@@ -173,13 +184,35 @@ def test_small_tiles_give_the_same_synchrony(spark, sample_dir):
     neurons = read_table(spark, sample_dir, "neurons")
     results = {
         spikes_sql.CROSS_CORRELOGRAMS: synchrony.cross_correlograms(neurons, 0.005, 10, 8),
-        spikes_sql.DUPLICATE_UNITS: synchrony.duplicate_units(neurons, 0.0005, 20, 0.5, 8),
-        spikes_sql.NEURON_ASSEMBLIES: synchrony.neuron_assemblies(neurons, 0.003, 10, 5.0, 8),
+        spikes_sql.DUPLICATE_UNITS: synchrony.duplicate_units(neurons, 0.0005, 20, 0.5, 700),
+        spikes_sql.NEURON_ASSEMBLIES: synchrony.neuron_assemblies(neurons, 0.003, 10, 5.0, 700),
     }
     for sql, result in results.items():
         assert_matches_sql(result, sql, sample_dir)
 
 
+def test_blocks_of_time_lose_no_coincidence_among_odd_trains(spark, odd_dir):
+    neurons = read_table(spark, odd_dir, "neurons")
+    duplicates = synchrony.duplicate_units(neurons, 0.0005, 20, 0.5, block_spikes=50)
+    assert_matches_sql(duplicates, spikes_sql.DUPLICATE_UNITS, odd_dir)
+    assemblies = synchrony.neuron_assemblies(neurons, 0.003, 10, 5.0, block_spikes=50)
+    assert_matches_sql(assemblies, spikes_sql.NEURON_ASSEMBLIES, odd_dir)
+
+
+@pytest.mark.parametrize("stored_count", [None, 10**9])
+def test_tiles_are_sized_by_the_trains_and_not_by_their_stored_counts(spark, stored_count):
+    neuron = {"session_id": "S", "spike_times": [1.0] * 100, "n_spikes": stored_count}
+    found = blocks.session_blocks(table(spark, "neurons", [neuron] * 20), 256, block_spikes=500)
+    assert_rows(found, [("S", 4)])
+
+
+def test_slices_follow_the_number_of_trials_and_not_their_ids(spark):
+    trials = [{"trial_id": 20_000 * n, "session_id": "AB"[n >= 250]} for n in range(300)]
+    sliced = correlations.in_slices(table(spark, "trials", trials), 100)
+    found = sliced.select("session_id", "trial_slice").distinct()
+    assert_rows(found, [("A", 0), ("A", 1), ("A", 2), ("B", 0)])
+
+
 def test_many_copies_of_a_spike_are_counted_and_not_paired(spark):
     copies = 200_000
     trains = {1: [5.0] * copies, 2: [5.0] * copies + [5.007]}
