@@ -69,8 +69,8 @@ def weigh_tree(grams: DataFrame, depth: int) -> list[DataFrame]:
     log_estimate = (
         _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
     ) - math.log(math.pi)
-    leaves = _decisions(grams).groupBy("node")
-    leaves = leaves.agg(F.expr("sum(n_train * (1 - bit)) AS zeros"), F.expr("sum(n_train * bit) ones"))
+    counts = ["sum(n_train * (1 - bit)) AS zeros", "sum(n_train * bit) AS ones"]
+    leaves = _decisions(grams).groupBy("node").agg(*map(F.expr, counts))
     levels = [stage(leaves.withColumns({"log_weighted": log_estimate, "own": F.lit(1.0)}))]
     for shallower in reversed(range(depth)):
         parents = (

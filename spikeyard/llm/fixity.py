@@ -30,7 +30,8 @@ def build_trees(records: DataFrame, range_bytes: int = 1 << 16, fanout: int = 16
     """
     if fanout < 2:
         raise ValueError("fanout must be at least 2")
-    records = stage(records.selectExpr("*", "offset AS node", f"offset div {range_bytes} AS parent"))
+    places = ["offset AS node", f"offset div {range_bytes} AS parent"]
+    records = stage(records.selectExpr("*", *places))
     children = F.sort_array(F.collect_set(F.format_string("%016x%s", "node", F.hex("hash"))))
     last, levels = records.agg(F.max("parent")).first()[0] or 0, []
     while not levels or fanout ** (len(levels) - 1) <= last:
@@ -54,7 +55,8 @@ def _mismatches(nodes: DataFrame, replicas: Sequence[str], *details: str) -> Dat
 
 
 def _below(nodes: DataFrame, suspects: DataFrame) -> DataFrame:
-    return nodes.join(suspects.selectExpr("file", "node AS parent"), ["file", "parent"], "left_semi")
+    parents = suspects.withColumnRenamed("node", "parent")
+    return nodes.join(parents, ["file", "parent"], "left_semi")
 
 
 def locate_damage(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
@@ -71,18 +73,19 @@ def locate_damage(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
 
     records = _mismatches(_below(trees.records, suspects), replicas, "length", "target_uri")
     votes = "size(filter(copies, other -> other.hash = copy.hash))"
+    majority = f"get(filter(copies, copy -> 2 * {votes} > {len(replicas)}), 0)"
     finding = f"""CASE
         WHEN agreed IS NOT NULL AND size(own) = 0 THEN 'missing'
         WHEN exists(own, copy -> copy.hash != agreed.hash) THEN 'altered'
         WHEN agreed IS NULL AND 2 * size(copies) >= {len(replicas)} THEN 'disputed'
         WHEN agreed IS NULL AND size(own) > 0 THEN 'unexpected' END"""
     return (
-        records.selectExpr("*", f"get(filter(copies, copy -> 2 * {votes} > {len(replicas)}), 0) agreed")
+        records.selectExpr("*", f"{majority} AS agreed")
         .withColumn("replica", F.explode(F.lit(list(replicas))))
         .selectExpr("*", "filter(copies, copy -> copy.replica = replica) AS own")
-        .selectExpr("*", f"{finding} AS finding", "coalesce(agreed, get(own, 0), copies[0]) AS known")
+        .selectExpr("*", f"{finding} AS finding", "coalesce(agreed, get(own, 0), copies[0]) AS one")
         .where("finding IS NOT NULL")
-        .selectExpr("replica", "file", "node AS offset", "finding", "known.length", "known.target_uri")
+        .selectExpr("replica", "file", "node AS offset", "finding", "one.length", "one.target_uri")
     )
 
 

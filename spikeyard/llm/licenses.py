@@ -39,7 +39,7 @@ def _banded(rows: DataFrame, size: int, stride: int, n_bands: int, band_rows: in
 
     The stretch's shingles become the columns `s0`, `s1`, ..., so the hashing is generated code.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.size("shingles") - size + stride - 1, F.lit(0)), F.lit(stride))
+    starts = F.expr(f"sequence(0, greatest(size(shingles) - {size - stride + 1}, 0), {stride})")
     first = F.get("shingles", "start")
     members = {f"s{k}": F.nvl(F.get("shingles", F.col("start") + k), first) for k in range(size)}
     minima = (
@@ -95,21 +95,22 @@ def scan(
     texts = docs.select("doc_id", _shingles("text").alias("shingles"))
     in_window = ", ".join(f"s{k}" for k in range(window))
     margin = f"int(n * {_SLACK})"
-    around = f"slice(shingles, greatest(word_offset - {margin}, 0) + 1, n + 2 * {margin} + {window})"
+    first, length = f"greatest(word_offset - {margin}, 0) + 1", f"n + 2 * {margin} + {window}"
+    n_present = f"size(array_intersect(wanted, slice(shingles, {first}, {length})))"
     matches = (
         _banded(texts, window, stride, n_bands, band_rows)
         .join(pieces, "band_key")
         .where(" AND ".join(f"p{k} IN ({in_window})" for k in range(piece)))
         .withColumn("word_offset", F.expr("greatest(start - piece_start, 0)"))
         .join(wordings, "template")
-        .withColumn("containment", F.expr(f"size(array_intersect(wanted, {around})) / size(wanted)"))
+        .withColumn("containment", F.expr(f"{n_present} / size(wanted)"))
         .where(F.col("containment") >= least_containment)
         .groupBy("doc_id", "family", "license")
         .agg(F.expr("max(struct(containment, -word_offset AS earliness)) AS best"))
     )
-    place = F.rank().over(Window.partitionBy("doc_id", "family").orderBy(F.desc("best.containment")))
+    relatives = Window.partitionBy("doc_id", "family").orderBy(F.desc("best.containment"))
     return (
-        matches.withColumn("place", place)
+        matches.withColumn("place", F.rank().over(relatives))
         .where("place = 1")
         .selectExpr("doc_id", "license", "best.containment", "-best.earliness AS word_offset")
     )

@@ -10,6 +10,7 @@ visits every segment.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -145,7 +146,7 @@ def _search_segment(stored: pa.Table, queries: pa.Table, k: int, n_reranked: int
     return pa.table(found, pa.schema(types))
 
 
-def _add_orders(batches, pivots: Broadcast, n_nearest: int):
+def _add_orders(batches: Iterator[pa.RecordBatch], pivots: Broadcast, n_nearest: int) -> Iterator:
     for batch in batches:
         vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
         orders = nearest_pivots(vectors, pivots.value, n_nearest)
@@ -179,8 +180,8 @@ def search(
         f"pmod(xxhash64(vec_id, vector), {n_blocks}) AS block",
         f"explode(sequence(0L, {index.n_segments - 1})) AS segment",
     )
-    tiles = spread_out(segments, *tile).groupBy(*tile).cogroup(spread_out(blocks, *tile).groupBy(*tile))
-    found = tiles.applyInArrow(
+    segments, blocks = (spread_out(side, *tile).groupBy(*tile) for side in (segments, blocks))
+    found = segments.cogroup(blocks).applyInArrow(
         lambda stored, block: _search_segment(stored, block, k, max(k, n_reranked)),
         "query_id long, vec_id long, score double",
     )

@@ -39,9 +39,10 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 def _lone_anchors(texts: DataFrame, length: int) -> DataFrame:
     """Per `doc_key`, the `lone` anchors whose lead no other anchor of the corpus has."""
+    schema = "lead_hash long, doc_key long, anchor long"
     return (
         texts.select("doc_key", "text")
-        .mapInArrow(partial(_list_anchors, length=length), "lead_hash long, doc_key long, anchor long")
+        .mapInArrow(partial(_list_anchors, length=length), schema)
         .groupBy("lead_hash")
         .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("doc_key", "anchor")))
         .where("n = 1")
@@ -94,7 +95,8 @@ def _search_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
     def spans(run: np.ndarray, first: np.ndarray, last: np.ndarray, content: pa.Array):
         bounds = {"start": start[run] + first, "end": start[run] + last + length}
-        return pa.record_batch({"turn": turn[run], "doc_key": key[run], **bounds, "content": content})
+        document = {"turn": turn[run], "doc_key": key[run]}
+        return pa.record_batch({**document, **bounds, "content": content})
 
     # A run has fewer windows than a window has bytes, so its repeats cover one span.
     run = np.flatnonzero(repeated.any(axis=1))

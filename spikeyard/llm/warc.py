@@ -56,11 +56,12 @@ def pack_pages(pages: DataFrame, date: str, pages_per_file: int = 500) -> DataFr
     header = F.format_string(_HEADER, "identity", F.lit(date), "url", F.octet_length("html"))
     record = F.concat(header, "html", F.lit(_RECORD_END.decode()))
     name = F.format_string("pages-%05d.warc", F.pmod(F.xxhash64("identity"), F.lit(n_files)))
+    content = F.array_join(F.sort_array(F.collect_set("record")), "").cast("binary")
     return (
         pages.select(identity.alias("identity"), url.alias("url"), html.alias("html"))
         .select(name.alias("file"), record.alias("record"))
         .groupBy("file")
-        .agg(F.array_join(F.sort_array(F.collect_set("record")), "").cast("binary").alias("content"))
+        .agg(content.alias("content"))
     )
 
 

@@ -20,10 +20,9 @@ DOCUMENTS = pa.schema(
     }
 )
 # Extra columns that are named like the operators' own working and result columns.
-CLASHING = (
-    "_row", "a.b", "component", "ids", "kept", "key", "lot", "n", "n_words", "position", "score",
-    "shingles", "size", "spans", "start", "target", "text_digest", "text_key", "token", "train",
-)
+CLASHING = """
+    _row a.b component ids kept key lot n n_words position score shingles size spans start target
+    text_digest text_key token train""".split()
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -58,7 +57,7 @@ def odd_rows() -> list[tuple]:
         "one",
         "ONE",
         "four words are few",
-        "no break or\x1cfile\x85separator ends a word \x00 😀 ÉÈ İ ß 漢字",
+        "no\u00a0break\u2003or\x1cfile\x85separator ends a word \x00 😀 ÉÈ İ ß 漢字",
         f"{prose(40, 3)}\n{passage}\n{prose(40, 4)}",
         f"{passage}\n\n \n{prose(90, 5)}\n\n{passage}",
         "again and " * 40,

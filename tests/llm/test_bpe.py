@@ -46,8 +46,8 @@ def test_digests_equal_those_of_the_library(spark, library, any_corpus):
 
 
 def test_white_space_contractions_and_special_tokens(spark, library, vocabulary):
-    parts = [*" " * 6, *"\n\t\r\x0b\x1c\x85\xa0 ᠎  　\x00"]
-    parts += ["'s", "'S", "'ll", "'", "the", "aaa", "12", "½", "é", "é", "漢", "😀", "—", "!"]
+    parts = [*" " * 6, *"\n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u3000\x00"]
+    parts += ["'s", "'S", "'ll", "'", "the", "aaa", "12", "½", "é", "e\u0301", "漢", "😀", "—", "!"]
     parts += ["<|endoftext|>", "<|endoftext|", "<"]
     pick = random.Random(0)
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 20))) for _ in range(3000)]

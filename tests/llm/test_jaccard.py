@@ -37,7 +37,7 @@ def components_of(rows: list[tuple], width: int = 5, percent: int = 80) -> list[
 
 
 def drifting_copies(seed: int) -> list[tuple]:
-    """Short texts over few words, each a small edit of an earlier one: many lie on the threshold."""
+    """Texts over few words, each a small edit of an earlier one: many lie on the threshold."""
     pick = random.Random(seed)
     texts = [pick.choices("abcdefgh", k=pick.randint(3, 40)) for _ in range(15)]
     for _ in range(250):

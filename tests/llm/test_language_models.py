@@ -1,7 +1,7 @@
 """Context-tree weighting against its definition, and the unigram baseline against counting."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -48,10 +48,10 @@ def log_weighted(events: list[tuple], depth: int) -> float:
         seen[bit] += 1
     if not depth:
         return estimate
-    split = sum(
-        log_weighted([(context[1:], bit) for context, bit in events if context[0] == byte], depth - 1)
-        for byte in {context[0] for context, _ in events}
-    )
+    children = defaultdict(list)
+    for context, bit in events:
+        children[context[0]].append((context[1:], bit))
+    split = sum(log_weighted(child, depth - 1) for child in children.values())
     return np.logaddexp(estimate, split) - math.log(2)
 
 
@@ -60,8 +60,9 @@ def test_the_baseline_equals_brute_force(spark, any_corpus):
         return key is None or crc32(str(key).encode()) % 7 != 2
 
     found = rows_of(jobs.score_texts(spark, any_corpus))
-    expected = unigram_rows(read_documents(any_corpus), trains)
-    assert_rows([row[:6] for row in found], [(key, not trains(key), *rest) for key, *rest in expected])
+    counted = unigram_rows(read_documents(any_corpus), trains)
+    expected = [(key, not trains(key), *rest) for key, *rest in counted]
+    assert_rows([row[:6] for row in found], expected)
     assert all(-math.inf < score < 0 < bits for *_, score, bits in found)
 
 
@@ -73,8 +74,9 @@ def test_rare_tokens_count_the_same_through_the_join(spark, like_a_cluster):
 
 @pytest.mark.parametrize(("depth", "most_broadcast"), [(0, 1000), (2, 0), (6, 10)])
 def test_scores_equal_ratios_of_weighted_probabilities(spark, depth, most_broadcast):
-    texts = ["abab abab Abab", "the cat, the hat", "", "aé", "abab abab Abab", "abba the", None, "zq"]
-    training = [event for text in texts[:5] for event in decisions_of(text, depth)]
+    texts = ["abab abab Abab", "the cat, the hat", "", "aé", "abab abab Abab"]
+    training = [event for text in texts for event in decisions_of(text, depth)]
+    texts += ["abba the", None, "zq"]
 
     def log_chance(decision: str, context: bytes, bit: int) -> float:
         events = [event[1:] for event in training if event[0] == decision]

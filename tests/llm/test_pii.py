@@ -53,7 +53,8 @@ def test_seeds_equal_plain_regular_expressions(spark, any_corpus):
 
 
 def test_seeds_in_texts_full_of_near_misses(spark, tmp_path):
-    parts = [CARD, "a@b.c", "_d@e.f", "1.2.3.4", "0255.0.0.256", "+1 (555) 010-2345", *"😀é.@+- 7x\n"]
+    parts = [CARD, "a@b.c", "_d@e.f", "1.2.3.4", "0255.0.0.256", "+1 (555) 010-2345"]
+    parts += "😀é.@+- 7x\n"
     pick = random.Random(0)
     texts = ["".join(pick.choices(parts, k=25)) for _ in range(300)]
     texts += ["7" * 20_000, "a@" + "b." * 20_000 + "c", "x@y.zz 😀 " * 3000]
@@ -76,7 +77,7 @@ def test_contexts_reveal_unseen_identifiers_hop_by_hop(spark):
 
 def test_masking_changes_nothing_but_the_spans(spark):
     masked = {
-        f"😀 a@b.org﻿ é {CARD}.": "😀 <EMAIL>﻿ é <CARD>.",
+        f"😀 a@b.org\ufeff é {CARD}.": "😀 <EMAIL>\ufeff é <CARD>.",
         "root@10.0.0.1 or 10.0.0.2": "<EMAIL> or <IP>",
         "+1 555 010 2345+1 555 010 2346": "<PHONE><PHONE>",
         "999.1.1.1 costs 12.50": "999.1.1.1 costs 12.50",
