@@ -61,8 +61,8 @@ def frequent_pairs(neurons: DataFrame, wanted: Wanted, block_spikes: int) -> Dat
     block = ["session_id", "block"]
     pieces = materialize(_cut_by_time(lookup(trains, large, ["session_id"]), wanted.reach))
     nominated = _count_per_block(pieces, block, wanted).groupBy("neuron_id")
-    asked = pieces.join(nominated.agg(F.collect_set("other_id").alias("partners")), "neuron_id", "left")
-    parts = _count_per_block(asked, block, wanted)
+    partners = nominated.agg(F.collect_set("other_id").alias("partners"))
+    parts = _count_per_block(pieces.join(partners, "neuron_id", "left"), block, wanted)
     return pairs.unionByName(parts.groupBy(*_PAIR).agg(F.sum("n_close").alias("n_close")))
 
 
@@ -120,7 +120,7 @@ def _count_block(block: pa.Table, wanted: Wanted) -> pa.Table:
         found.append((a, b, n_close))
 
     a, b, n_close = map(np.concatenate, zip(*found))
-    columns = [ids[a], ids[b], totals[a], totals[b], np.full(len(a), span), n_close.astype(np.int64)]
+    columns = [ids[a], ids[b], totals[a], totals[b], np.full(len(a), span), n_close.astype(int)]
     return pa.table(columns, names=[*_PAIR, "n_close"])
 
 

@@ -72,7 +72,8 @@ def _oriented(loadings: DataFrame) -> DataFrame:
     component = ["session_id", "component"]
     lean = f"sum(loading * (1 + xxhash64(neuron_id) / {2.0**72}D))"
     signs = loadings.groupBy(*component).agg(F.expr(f"IF({lean} < 0, -1, 1) AS sign"))
-    return lookup(loadings, signs, component).withColumn("loading", F.expr("loading * sign")).drop("sign")
+    signed = lookup(loadings, signs, component)
+    return signed.withColumn("loading", F.expr("loading * sign")).drop("sign")
 
 
 def _through_products(cells: DataFrame, n_components: int, slice_responses: int) -> DataFrame:

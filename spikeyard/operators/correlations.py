@@ -51,7 +51,7 @@ def noise_correlations(
 
 
 def in_slices(trials: DataFrame, slice_trials: int) -> DataFrame:
-    """Add a `trial_slice` that deals each session's trials by hash into as few slices as suffice."""
+    """Add a `trial_slice` that deals each session's trials by hash into the fewest slices."""
     n_slices = F.expr(f"ceil(count(*) / {slice_trials}) AS n_slices")
     long_sessions = trials.groupBy("session_id").agg(n_slices).where("n_slices > 1")
     return (

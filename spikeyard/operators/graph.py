@@ -139,9 +139,9 @@ def differences(found: Graph, wanted: Graph) -> DataFrame:
 
     def elements(graph: Graph, is_wanted: bool) -> DataFrame:
         vertex, edge = (f"to_json(struct({', '.join(part.columns)})) AS content" for part in wanted)
-        vertices = graph.vertices.selectExpr("'vertex' AS element", "id AS src", "id AS dst", vertex)
-        edges = graph.edges.selectExpr("'edge'", "src", "dst", edge)
-        return vertices.union(edges).withColumn("is_wanted", F.lit(is_wanted))
+        vertices = graph.vertices.selectExpr("'vertex'", "id AS src", "id AS dst", vertex)
+        edges = graph.edges.selectExpr("'edge' AS element", "src", "dst", edge)
+        return edges.union(vertices).withColumn("is_wanted", F.lit(is_wanted))
 
     action = """CASE WHEN bool_and(is_wanted) THEN 'add' WHEN NOT bool_or(is_wanted) THEN 'remove'
         WHEN min(content) != max(content) OR count_if(NOT is_wanted) > 1 THEN 'update' END"""

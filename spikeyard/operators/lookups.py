@@ -29,7 +29,7 @@ def with_activity(neurons: DataFrame, trials: DataFrame) -> DataFrame:
 def fired_for_word(
     neurons: DataFrame, trials: DataFrame, stimuli: DataFrame, word: str
 ) -> DataFrame:
-    """The neurons that fired for images with the word in their label or description, in any case."""
+    """The neurons that fired for images whose label or description has the word, in any case."""
     described = F.concat(words("label"), words("description"))
     images = stimuli.where(F.array_contains(described, F.lower(F.lit(word))))
     shown = materialize(showings(trials, IMAGE).join(images, IMAGE, "left_semi"))

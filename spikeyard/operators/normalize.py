@@ -18,12 +18,12 @@ from spikeyard.schemas import SCHEMAS
 UNIT_KEY = ["asset_path", "unit_index"]
 ELECTRODE_KEY = ["asset_path", "electrode_index"]
 PATH_ORDER = ("asset_path",)
+HEADER_NAMES = {"identifier": "session_id", "session_start_time": "session_date"}
 
 
 def file_headers(raw_sessions: DataFrame) -> DataFrame:
     """One row per file with its session and subject details, named as in the stored tables."""
-    names = {"identifier": "session_id", "session_start_time": "session_date"}
-    return raw_sessions.distinct().withColumnsRenamed(names)
+    return raw_sessions.distinct().withColumnsRenamed(HEADER_NAMES)
 
 
 def identified_headers(raw_sessions: DataFrame) -> DataFrame:

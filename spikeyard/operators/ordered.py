@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikeyard.operators.keyed import lookup
-from spikeyard.runtime import materialize, materialize_counted
+from spikeyard.runtime import materialize_counted
 
 # How the value within a block and the value carried from earlier blocks combine.
 _COMBINE = {
@@ -26,16 +26,17 @@ _POSITION_BITS = 33
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add a column `name` that counts `after + 1`, `after + 2`, ... along `order`, without gaps."""
-    placed = materialize(
+    placed, n_after_first_block = materialize_counted(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr(
             "*",
             "spark_partition_id() AS _block",
             f"monotonically_increasing_id() % {1 << _POSITION_BITS} AS _position",
-        )
+        ),
+        "_block > 0",
     )
-    sizes = dict(placed.groupBy("_block").count().collect())
+    sizes = dict(placed.groupBy("_block").count().collect()) if n_after_first_block else {}
     per_block = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
     starts = list(accumulate(per_block, initial=after + 1))
     block_start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_block")

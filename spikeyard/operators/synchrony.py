@@ -52,7 +52,7 @@ def cross_correlograms(
 ) -> DataFrame:
     """Per two neurons with near spikes, their lags in `side_bins` bins on either side of 0.
 
-    Nearly every pair gets a row, so sessions are cut by neurons, into tiles that finish their pairs.
+    Nearly every pair gets a row, so a session is cut by neurons into tiles that finish a pair.
     """
 
     def measure(tile: pa.Table) -> pa.Table:

@@ -132,12 +132,13 @@ def stimulus_graph(
 def neuron_neighborhood(
     spark: SparkSession, data_dir: str, neuron_id: int | None = None
 ) -> DataFrame:
-    """Gather in one row per neuron, or for one, all that it is linked to, from subject to images."""
+    """Gather in one row per neuron, or for one, all its links, from subject to image labels."""
     *recorded, stimuli = read_tables(spark, data_dir, "neurons", "sessions", "trials", "stimuli")
     if neuron_id is None:
         return graph_reports.neuron_neighborhood(*recorded, stimuli)
     in_session = F.col("session_id").eqNullSafe(lookups.session_of(recorded[0], neuron_id))
-    found = graph_reports.neuron_neighborhood(*(rows.where(in_session) for rows in recorded), stimuli)
+    nearby = (rows.where(in_session) for rows in recorded)
+    found = graph_reports.neuron_neighborhood(*nearby, stimuli)
     return found.where(F.col("neuron_id") == neuron_id)
 
 

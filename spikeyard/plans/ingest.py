@@ -196,7 +196,7 @@ def ingest_uploads(
 
 
 def _publish_decoded(warehouse: Warehouse, files: DataFrame) -> None:
-    """Merge decoded files into the raw tables by path. Only a file that is there forces a rewrite."""
+    """Merge decoded files into the raw tables by path. Only a known path forces a rewrite."""
     raw = recordings.flatten(files)
     paths = raw.sessions.select("asset_path")
     change = warehouse.begin()

@@ -41,9 +41,9 @@ def lookup_neurons(
         found["neuron"] = lookups.with_activity(neuron, its_trials)
         written["looked_up_images"] = lookups.images_shown(neuron, its_trials)
     if session_id is not None:
-        in_session = F.col("session_id") == session_id
-        found["session"] = lookups.with_activity(neurons.where(in_session), trials.where(in_session))
-        written["looked_up_rates"] = lookups.rate_statistics(neurons.where(in_session))
+        members, shown = (rows.where(rows.session_id == session_id) for rows in (neurons, trials))
+        found["session"] = lookups.with_activity(members, shown)
+        written["looked_up_rates"] = lookups.rate_statistics(members)
     Warehouse(spark, warehouse_dir).publish(**written)
 
     answers = stack(rows.withColumn("lookup", F.lit(kind)) for kind, rows in found.items())

@@ -55,7 +55,7 @@ def similar_stimuli(
 ) -> DataFrame:
     """Give every image about its `k` nearest others, for choosing look-alikes as decoys.
 
-    An index avoids comparing all pairs; the search widens to about the share `recall` of the true ones.
+    An index avoids comparing all pairs, and finds about the share `recall` of the true ones.
     """
     images = usable_vectors(read_table(spark, data_dir, "stimuli"), IMAGE)
     # One match more is asked for, since an image finds itself. Ties go to the least name, so later

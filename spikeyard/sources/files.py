@@ -35,7 +35,7 @@ class Folder:
     def data_sizes(self) -> list[int]:
         """The bytes of each file that a Parquet reader takes from this folder, or of this file."""
         listed = self._files.listStatus(self._path)
-        return [one.getLen() for one in listed if not one.getPath().getName().startswith(("_", "."))]
+        return [one.getLen() for one in listed if one.getPath().getName()[0] not in "_."]
 
     def total_bytes(self) -> int:
         """The size of everything at this path."""

@@ -218,7 +218,7 @@ class Change(Snapshot):
         self.tables[name]["keys"] = list(keys)
 
     def compact(self, name: str, n_files: int) -> None:
-        """Rewrite a table as `n_files` files, which replace the old ones if their rows are equal."""
+        """Rewrite a table as `n_files` files, which replace the old ones if their rows agree."""
         rows, table = self.read(name), self.tables[name]
         versioned = rows.withColumn(_VERSION, F.lit(self.version)).repartition(n_files)
         folder = self._write_folder(name, versioned)

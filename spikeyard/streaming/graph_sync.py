@@ -23,7 +23,7 @@ def tagged_rows(sessions: DataFrame, neurons: DataFrame) -> DataFrame:
 
 
 def _within_reach(vertices: DataFrame, batch: DataFrame) -> DataFrame:
-    """The regions, and the vertices in the batch's ranges of keys; Parquet skips the other files."""
+    """The regions, and the vertices in the batch's ranges of keys; Parquet skips other files."""
     keys = {"subject_id": "subject_id", "session_id": "session_id", "db_id": "neuron_id"}
     ranges = batch.select(*(F.array(F.min(key), F.max(key)) for key in keys.values())).first()
     wanted = F.col("label") == graph.BRAIN_REGION

@@ -173,8 +173,10 @@ def test_episodes_cover_a_long_silence(spark):
 
 
 def test_states_have_converged_and_do_not_depend_on_their_lot(spark, sample_dir, monkeypatch):
+    [neurons] = read_tables(spark, sample_dir, "neurons")
+
     def state_per_bin(**options) -> np.ndarray:
-        found = states.population_states(*read_tables(spark, sample_dir, "neurons"), 3, 0.5, **options)
+        found = states.population_states(neurons, 3, 0.5, **options)
         episodes = found.orderBy("session_id", "episode_index").toPandas()
         n_bins = ((episodes.end_time - episodes.start_time) / 0.5).astype(int)
         return np.repeat(episodes.state.to_numpy(), n_bins)

@@ -157,7 +157,8 @@ def test_every_saved_search_finds_the_images_it_names(spark, sample_dir):
     ]
     assert len(shares) > 50 and np.mean(shares) >= 0.95
     texts = {row["search_id"]: row["search_text"] for row in read_rows(sample_dir, "searches")}
-    assert all(any(str(row[3]).lower() in texts[key].lower() for row in found[key]) for key in exact)
+    for key in exact:
+        assert any(str(row[3]).lower() in texts[key].lower() for row in found[key])
 
 
 def test_any_model_can_encode(spark):

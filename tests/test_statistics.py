@@ -81,15 +81,16 @@ def test_population_components(spark, data_dir, tmp_path):
     assert_principal_components(loadings, data_dir, tolerance=1e-9)
 
 
-@pytest.mark.parametrize(("n_neurons", "n_trials", "limit"), [(5, 40, 30), (40, 5, 30), (9, 9, 30)])
-def test_every_way_gives_the_same_loadings_signs_included(spark, n_neurons, n_trials, limit):
+@pytest.mark.parametrize(("n_neurons", "n_trials"), [(5, 40), (40, 5), (9, 9)])
+def test_every_way_gives_the_same_loadings_signs_included(spark, n_neurons, n_trials):
     trains = np.random.default_rng(0).uniform(0, n_trials, (n_neurons, 5 * n_trials))
     cells = [{"neuron_id": n, "session_id": "S", "spike_times": t} for n, t in enumerate(trains)]
     onsets = [{"trial_id": n, "session_id": "S", "stim_on_time": n} for n in range(n_trials)]
     inputs = table(spark, "neurons", cells), table(spark, "trials", onsets), 3
     key = ["component", "neuron_id", "loading", "variance", "explained_share"]
-    in_parts = components.component_loadings(*inputs, direct_responses=limit)
-    assert_rows(in_parts.select(key), components.component_loadings(*inputs).select(key), tolerance=1e-7)
+    in_parts = components.component_loadings(*inputs, direct_responses=30)
+    direct = components.component_loadings(*inputs)
+    assert_rows(in_parts.select(key), direct.select(key), tolerance=1e-7)
 
 
 def test_sessions_too_large_for_a_task_get_the_same_components(spark, odd_dir):

@@ -30,7 +30,8 @@ STUDY = {
         ("D", None, utc(2021, 1, 1)),
     ),
     "neurons": named(
-        "neuron_id session_id unit_index brain_region spike_times mean_firing_rate snr isolation_dist",
+        "neuron_id session_id unit_index brain_region spike_times "
+        "mean_firing_rate snr isolation_dist",
         (1, "A", 0, "Hip", [11, 10, 10, nan, None, 20.5, 9.5], 2, 2, 15),
         (2, "A", 1, "Amy", [20, 20 + TICK, 20 + 2 * TICK, 30, inf], None, nan, inf),
         (3, "A", 1, "Hip", None, 4, inf),
@@ -145,7 +146,9 @@ EXPECTED = {
         (2, 1, 1, 1.0, 0.0, 1.0, "old"),
         (3, 1, 1, 0.0, 0.0, 0.5, "none"),
     ],
-    "stimulus_reach": [(c, period, 2, 2, 1) for c in ("cars", "pets") for period in ("2020", "all")],
+    "stimulus_reach": [
+        (category, period, 2, 2, 1) for category in ("cars", "pets") for period in ("2020", "all")
+    ],
     "stimulus_graph": [
         (key, image, 2, 2.0, n_spikes)
         for key, counts in {1: (2, 1), 2: (1, 3), 3: (0, 0)}.items()
@@ -267,7 +270,12 @@ def test_scores_flow_between_images_by_way_of_their_neurons(spark, study):
 @pytest.mark.parametrize(
     ("name", "options", "pushed", "expected"),
     [
-        ("neuron_neighborhood", {"neuron_id": 4}, "session_id,B", [EXPECTED["neuron_neighborhood"][3]]),
+        (
+            "neuron_neighborhood",
+            {"neuron_id": 4},
+            "session_id,B",
+            [(4, "hip ", "B", "P", 0, 1, [])],
+        ),
         ("lookup_neurons", {"neuron_id": 1}, "neuron_id,1", EXPECTED["lookup_neurons"][2:3]),
         ("lookup_neurons", {"session_id": "A"}, "session_id,A", EXPECTED["lookup_neurons"][3:]),
         (
@@ -278,7 +286,7 @@ def test_scores_flow_between_images_by_way_of_their_neurons(spark, study):
         ),
     ],
 )
-def test_a_single_lookup_pushes_its_filter_down(spark, study, capsys, name, options, pushed, expected):
+def test_a_lookup_pushes_its_filter_down(spark, study, capsys, name, options, pushed, expected):
     found = JOBS[name](spark, study, **options)
     found.explain("formatted")
     assert f"({pushed})" in capsys.readouterr().out
