@@ -154,7 +154,7 @@ def _add_orders(batches: Iterator[pa.RecordBatch], pivots: Broadcast, n_nearest:
 
 
 def search(
-    index: PermutationIndex, queries: DataFrame, k: int = 10, n_reranked: int = 256
+    index: PermutationIndex, queries: DataFrame, k: int = 10, n_reranked: int = 512
 ) -> DataFrame:
     """Each query's `k` nearest found: `query_id`, `rank`, `vec_id` and Euclidean distance `score`.
 
