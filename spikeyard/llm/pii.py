@@ -25,9 +25,9 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     These are all seeds, and the others that neither touch a seed nor are part of a longer one.
     """
-    found = docs.select(
-        digest("text").alias("text_digest"), F.inline(pii_mentions.mentions(F.col("text")))
-    )
+    # Selected beside the generator, the digest would be computed again for every mention.
+    texts = docs.select("text", digest("text").alias("text_digest"))
+    found = texts.select("text_digest", F.inline(pii_mentions.mentions(F.col("text"))))
     is_seed, start, end = F.col("seed_kind").isNotNull(), F.col("start"), F.col("end")
     forwards = Window.partitionBy("text_digest").orderBy(start, end.desc(), "before", "after")
     backwards = Window.partitionBy("text_digest").orderBy(start.desc())
