@@ -27,9 +27,8 @@ _DECIMALS = 6
 
 def _postings(texts: DataFrame) -> DataFrame:
     """Per distinct text and `word` in it, the word's damped frequency as `weight`."""
-    listed = texts.select("text").distinct().select(
-        F.xxhash64("text").alias("text_key"), F.explode(words("text")).alias("word")
-    )
+    keyed = texts.select("text").distinct().withColumn("text_key", F.xxhash64("text"))
+    listed = keyed.select("text_key", F.explode(words("text")).alias("word"))
     return listed.groupBy("text_key", "word").agg(F.expr("1 + ln(count(*)) AS weight"))
 
 
