@@ -6,7 +6,8 @@ is that of its file, whatever the corpus.
 
 import json
 import re
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -17,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
@@ -30,7 +32,10 @@ _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 # The bytes that vocabulary files write as themselves. The others take code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The bytes that a white space character can begin with in UTF-8.
-_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_WORD_ENDS = " \n.,;:!?"
+_IS_WORD_END = np.isin(np.arange(256), list(_WORD_ENDS.encode()))
 # The planes from here on hold no letter, number or space.
 _END_OF_LETTERS = 0x40000
 _CACHED_WORDS = 400_000
@@ -67,7 +72,7 @@ def load_vocabulary(path: str) -> dict:
         (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
         or config["normalizer"]
         or splitter["add_prefix_space"]
-        or any(" " in content for content in special)
+        or set(_WORD_ENDS) & set("".join(special))
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
@@ -83,7 +88,7 @@ def load_vocabulary(path: str) -> dict:
         "byte_ids": [ids[letter] for letter in sorted(byte_of, key=byte_of.get)],
         "merges": {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
         "special": special,
-        "strings": [strings.get(i, b"") for i in range(max(strings) + 1)],
+        "strings": pa.array(map(strings.get, range(max(strings) + 1)), pa.binary()),
     }
 
 
@@ -134,40 +139,57 @@ def _word_encoder(vocabulary: dict) -> Callable[[bytes], bytes]:
     return encode_word
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator:
-    """Cut the texts where a piece is sure to begin, and encode each distinct word of a lot once."""
-    encode_word = _word_encoder(shared.value)
-    for lot in text_lots(batches):
-        data, offsets = flat_bytes(lot["text"])
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[spaces[~np.isin(data[spaces + 1], _SPACE_LEADS)]] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(list(map(encode_word, words.dictionary.to_numpy(False))), pa.binary())
-        packed, word_offsets = flat_bytes(encoded.take(words.indices))
-        bounds = word_offsets[np.searchsorted(cuts, offsets)] // 4
-        ids = pa.ListArray.from_arrays(bounds.astype(np.int32), packed.view(np.int32))
-        yield pa.record_batch({ROW: lot[ROW], "ids": ids})
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator:
-    strings = pa.array(shared.value, pa.binary())
-    for batch in batches:
-        ids = batch["ids"].flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(strings)))
-        data, token_offsets = flat_bytes(strings.take(known))
-        bounds = token_offsets[offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())]
-        texts = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]
-        yield pa.record_batch({ROW: batch[ROW], "text": pa.array(texts, pa.string())})
-
-
-def _convert(rows: DataFrame, source: str, result: str, kind: DataType, run: Callable) -> DataFrame:
-    """Put the column `result` in the place of `source`; the others pass through untouched."""
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Positions at which a piece is sure to begin: the space before a word, the end of a word."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    marks = np.flatnonzero(_IS_WORD_END[data[1:-1]]) + 1
+    opens = (data[marks] == ord(" ")) & ~_MAY_BE_SPACE[data[marks + 1]]
+    is_cut[offsets] = is_cut[marks[opens | _IS_LETTER[data[marks - 1]]]] = True
+    return np.flatnonzero(is_cut)
+
+
+def _encode_texts(texts: pa.Array, vocabulary: dict) -> pa.ListArray:
+    """Encode each distinct word of the texts once."""
+    # A worker keeps a broadcast value from task to task, and with it this cache of words.
+    if "encode_word" not in vocabulary:
+        vocabulary["encode_word"] = _word_encoder(vocabulary)
+    data, offsets = flat_bytes(texts)
+    cuts = _word_bounds(data, offsets)
+    words = binary_array(data, cuts).dictionary_encode()
+    encoded = list(map(vocabulary["encode_word"], words.dictionary.to_numpy(False)))
+    packed, word_offsets = flat_bytes(pa.array(encoded, pa.binary()).take(words.indices))
+    bounds = word_offsets[np.searchsorted(cuts, offsets)] // 4
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), packed.view(np.int32))
+
+
+def _decode_ids(lists: pa.ListArray, vocabulary: dict) -> pa.Array:
+    ids, strings = lists.flatten().fill_null(-1).to_numpy(), vocabulary["strings"]
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(strings)))
+    data, token_offsets = flat_bytes(strings.take(known))
+    bounds = token_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+    texts = [str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]
+    return pa.array(texts, pa.string())
+
+
+def _convert_batches(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, results: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    for lot in text_lots(batches) if "ids" in results else batches:
+        ids = _encode_texts(lot["text"], shared.value) if "ids" in results else lot["ids"]
+        columns = [ids if name == "ids" else _decode_ids(ids, shared.value) for name in results]
+        yield pa.record_batch([lot[ROW], *columns], [ROW, *results])
+
+
+def _convert(rows: DataFrame, vocabulary: dict, source: str, *results: str) -> DataFrame:
+    """Put the `results` in the place of the column `source`; the others pass through untouched."""
     wrapped = wrap(rows, source)
-    wrapped = wrapped.withColumn(ROW, wrapped[ROW].withField(source, wrapped[source].isNull()))
-    schema = StructType([wrapped.schema[ROW]]).add(result, kind)
-    return unwrap(wrapped.mapInArrow(run, schema), result).drop(source)
+    wrapped = wrapped.withColumn(ROW, wrapped[ROW].withField(source, F.lit(False)))
+    schema = StructType([wrapped.schema[ROW]])
+    for name in results:
+        schema.add(name, ArrayType(IntegerType()) if name == "ids" else StringType())
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    convert = partial(_convert_batches, shared=shared, results=results)
+    return unwrap(wrapped.mapInArrow(convert, schema), *results).drop(source)
 
 
 def encode(docs: DataFrame, vocabulary: dict) -> DataFrame:
@@ -176,9 +198,7 @@ def encode(docs: DataFrame, vocabulary: dict) -> DataFrame:
     A null or empty text has no ids. Texts of any length are encoded whole, and a special token
     that a text spells out gets its own id. An input column called `ids` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    run = partial(_encode_batches, shared=shared)
-    return _convert(docs, "text", "ids", ArrayType(IntegerType()), run)
+    return _convert(docs, vocabulary, "text", "ids")
 
 
 def decode(rows: DataFrame, vocabulary: dict) -> DataFrame:
@@ -187,5 +207,9 @@ def decode(rows: DataFrame, vocabulary: dict) -> DataFrame:
     Null and unknown ids spell nothing, and bytes that are no UTF-8 become U+FFFD. An input column
     called `text` is replaced.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary["strings"])
-    return _convert(rows, "ids", "text", StringType(), partial(_decode_batches, shared=shared))
+    return _convert(rows, vocabulary, "ids", "text")
+
+
+def round_trip(docs: DataFrame, vocabulary: dict) -> DataFrame:
+    """Like `encode`, adding what the ids decode to as `decoded`, without a second Python worker."""
+    return _convert(docs, vocabulary, "text", "ids", "decoded")

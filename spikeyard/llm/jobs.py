@@ -142,16 +142,13 @@ def tokenize_and_restore(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None
 ) -> DataFrame:
     """Encode every document, decode it again, and give a digest of both results."""
-    vocabulary = load_tokenizer(tokenizer)
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    encoded = bpe.encode(docs, vocabulary).selectExpr(
+    return bpe.round_trip(docs, load_tokenizer(tokenizer)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
-        "ids",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
