@@ -1,6 +1,7 @@
 """Principal components of each session's responses."""
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ DIRECT_RESPONSES = 4_000_000
 
 _SPARE_DIRECTIONS = 13
 _SETTLED = 1e-12
+# The tolerance grows a little with each iteration, so rounding noise cannot keep a session going.
+_RELENTING = 1.01
 _NEGLIGIBLE = 1e-14
 _LOADINGS = (
     "session_id string, component int, n_neurons long, n_trials long, variance double, "
@@ -193,13 +196,14 @@ def _settled_basis(cells: DataFrame, members: DataFrame, n_components: int) -> D
     along_axis = "aggregate(zip_with(vector, axis, (a, b) -> a * b), 0D, (total, v) -> total + v)"
     keys = ["session_id", "neuron_id"]
     basis, previous = members.selectExpr(*keys, f"{noise} AS vector"), None
-    while True:
+    for iteration in count():
         image = materialize(_times_covariance(cells, basis, width))
         spectrum = materialize(_spectrum(image, width))
         basis = lookup(image, spectrum, ["session_id"]).selectExpr(
             *keys, f"transform(rotation, axis -> {along_axis}) AS vector", "variances"
         )
-        if previous is not None and _settled(previous, spectrum, n_components):
+        tolerance = _SETTLED * _RELENTING**iteration
+        if previous is not None and _settled(previous, spectrum, n_components, tolerance):
             return basis
         previous = spectrum
 
@@ -248,7 +252,7 @@ def _spectrum(image: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _settled(previous: DataFrame, current: DataFrame, n_components: int) -> bool:
-    moves = f"zip_with(variances, earlier, (a, b) -> abs(a - b) > {_SETTLED} * variances[0])"
+def _settled(previous: DataFrame, current: DataFrame, n_components: int, tolerance: float) -> bool:
+    moves = f"zip_with(variances, earlier, (a, b) -> abs(a - b) > {tolerance} * variances[0])"
     both = current.join(previous.selectExpr("session_id", "variances AS earlier"), "session_id")
     return both.where(f"array_contains(slice({moves}, 1, {n_components}), true)").isEmpty()
