@@ -80,7 +80,7 @@ def load_vocabulary(path: str) -> dict:
     byte_of = {chr(byte): byte for byte in _PRINTABLE}
     byte_of |= {chr(256 + place): byte for place, byte in enumerate(unprintable)}
     ids = model["vocab"]
-    strings = {i: bytes(map(byte_of.get, token)) for token, i in ids.items() if token not in special}
+    strings = {i: bytes(map(byte_of.get, name)) for name, i in ids.items() if name not in special}
     strings |= {i: content.encode() for content, i in special.items()}
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
     return {
