@@ -38,4 +38,5 @@ def test_every_stages_decisions_reach_the_tokens(spark, tmp_path):
     found = rows_of(restored.select("doc_id", "source", "text", "n_chars"))
     texts[5] = texts[5].replace("someone@example.org", "<EMAIL>")
     assert all(text == texts[key] and n_chars == len(text) for key, _, text, n_chars in found)
-    assert Counter(source for _, source, _, _ in found) == {"a": 20, "b": 5, "c": 20}
+    # Of 45 documents' worth, source a is capped at 20, and the other 25 are shared 1 to 2.
+    assert Counter(source for _, source, _, _ in found) == {"a": 20, "b": 8, "c": 17}
