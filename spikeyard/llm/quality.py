@@ -33,6 +33,7 @@ RULES = (
     Rule("symbols", "n_symbols / n_words", 0.02),
     Rule("capitals", "n_capitals / word_chars", 0.03),
     Rule("duplicate_lines", "n_dup_lines / n_lines", 0.15),
+    Rule("stutter", "n_stutters / n_words", 0.025),
 )
 GROUP = ("lang", "source")
 LEAST_WORDS = 10
@@ -75,6 +76,7 @@ def measure(docs: DataFrame) -> DataFrame:
             "n_repeat_words": bind(window_hashes(words, REPEAT_WIDTH), _n_repeat_words),
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 

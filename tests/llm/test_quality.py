@@ -51,9 +51,10 @@ def test_each_group_has_its_own_norm_and_a_small_one_takes_its_languages(spark):
     rows += [(100 + n, table_text(n), "en", "tables") for n in range(8)]
     rows += [(200, table_text(1), "en", "news"), (201, table_text(2), "en", "tiny")]
     rows += [(202, prose(300, 0).upper(), "xx", None), (203, prose(300, 50), "xx", None)]
+    rows += [(204, " ".join(sorted(words_of(prose(10, 0)) * 2)), "en", "news")]
     rejected = quality.judge(documents(spark, rows), least_docs=5).where("NOT kept")
     unlike_prose = ["word_length", "symbols"]
-    expected = [(200, unlike_prose), (201, unlike_prose), (202, ["capitals"])]
+    expected = [(200, unlike_prose), (201, unlike_prose), (202, ["capitals"]), (204, ["stutter"])]
     assert_rows(rejected.select("doc_id", "broken_rules"), expected)
 
 
