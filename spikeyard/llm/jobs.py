@@ -110,11 +110,11 @@ def _listed(spans: Column) -> Column:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in each document: what rules match and what their contexts reveal."""
     docs = read_documents(spark, data_dir)
-    seeds = F.expr("filter(spans, span -> span.is_seed)")
+    seeds = F.expr("filter(spans, span -> span.by_rule)")
     return pii.annotate(docs, pii.find_spans(docs)).select(
         "doc_id",
         *(
-            F.expr(f"bigint(size(filter(spans, s -> s.is_seed AND s.kind = '{kind}'))) AS n_{kind}")
+            F.expr(f"bigint(size(filter(spans, s -> s.by_rule AND s.kind = '{kind}'))) AS n_{kind}")
             for kind in KINDS
         ),
         F.sha2(_listed(seeds), 256).alias("base_sha256"),

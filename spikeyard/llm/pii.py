@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spikeyard.llm import pii_mentions
 from spikeyard.llm.expressions import bind, digest
 from spikeyard.llm.frames import ROW, stage, unwrap, wrap
-from spikeyard.operators.keyed import count_by, lookup
+from spikeyard.operators.keyed import count_by, lookup, stack
 
 # Imagined misses of every pattern, so that a few lucky seeds cannot make it trusted.
 _PRIOR_MISSES = 2
@@ -66,8 +66,10 @@ def score_values(edges: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
-def bootstrap(mentions: DataFrame, least_confidence: float, hops: int) -> DataFrame:
-    """The `value`, `kind` and `confidence` of the identifiers that only their contexts reveal.
+def bootstrap(
+    mentions: DataFrame, seeds: DataFrame, least_confidence: float, hops: int
+) -> DataFrame:
+    """The `value`, `kind` and `confidence` of the seeds and of all that their contexts reveal.
 
     Each hop trusts patterns by the values known so far. The number of hops bounds how far a find
     may be from a seed, and with it the drift away from the seeds' meaning.
@@ -75,11 +77,8 @@ def bootstrap(mentions: DataFrame, least_confidence: float, hops: int) -> DataFr
     patterns = pii_mentions.context_patterns(F.col("before"), F.col("after"))
     pairs = mentions.select("value", F.explode(patterns).alias("pattern")).distinct()
     edges = stage(lookup(pairs, count_by(pairs, ["pattern"], "n_values"), ["pattern"]))
-    seeds = stage(
-        mentions.where("seed_kind IS NOT NULL")
-        .groupBy("value")
-        .agg(F.min("seed_kind").alias("kind"), F.lit(1.0).alias("confidence"))
-    )
+    seeds = seeds.dropna().groupBy("value").agg(F.min("kind").alias("kind"))
+    seeds = stage(seeds.withColumn("confidence", F.lit(1.0)))
     learned, n_learned = seeds.limit(0), 0
     for _ in range(hops):
         scored = score_patterns(edges, seeds.unionByName(learned))
@@ -88,20 +87,25 @@ def bootstrap(mentions: DataFrame, least_confidence: float, hops: int) -> DataFr
         n_before, n_learned = n_learned, learned.count()
         if n_learned == n_before:
             break
-    return learned
+    return seeds.unionByName(learned)
 
 
-def find_spans(docs: DataFrame, least_confidence: float = 0.7, hops: int = 3) -> DataFrame:
-    """Per distinct text and span: `text_digest`, `kind`, `start`, `end` and `is_seed`.
+def find_spans(
+    docs: DataFrame, known: DataFrame | None = None, least_confidence: float = 0.7, hops: int = 3
+) -> DataFrame:
+    """Per distinct text and span: `text_digest`, `kind`, `start`, `end` and `by_rule`.
 
-    Seeds of different kinds may overlap. A learned value is marked wherever it is mentioned.
+    `known` may give further seeds as `value` and `kind`, such as a few leaked keys or customer
+    numbers. A known or learned value is marked wherever it is mentioned. Matches of different rules
+    may overlap.
     """
     mentions = stage(find_mentions(docs))
-    seeds = mentions.where("seed_kind IS NOT NULL").withColumn("kind", F.col("seed_kind"))
-    learned = bootstrap(mentions, least_confidence, hops)
-    added = lookup(mentions.where("seed_kind IS NULL"), learned, ["value"])
-    columns = ["text_digest", "kind", "start", "end", "seed_kind IS NOT NULL AS is_seed"]
-    return seeds.selectExpr(*columns).union(added.selectExpr(*columns).distinct())
+    matched = mentions.where("seed_kind IS NOT NULL").withColumn("kind", F.col("seed_kind"))
+    seeds = stack(rows.select("value", "kind") for rows in (matched, known) if rows is not None)
+    identifiers = bootstrap(mentions, seeds, least_confidence, hops)
+    added = lookup(mentions.where("seed_kind IS NULL"), identifiers, ["value"])
+    columns = ["text_digest", "kind", "start", "end", "seed_kind IS NOT NULL AS by_rule"]
+    return matched.selectExpr(*columns).union(added.selectExpr(*columns))
 
 
 def _attach(docs: DataFrame, spans: DataFrame, *fields: Column | str) -> DataFrame:
@@ -120,7 +124,7 @@ def annotate(docs: DataFrame, spans: DataFrame) -> DataFrame:
     learning. Ids play no part, and an input column called `spans` is replaced.
     """
     kind_order = F.array_position(F.lit(list(pii_mentions.KINDS)), F.col("kind")).alias("order")
-    attached = _attach(docs, spans, kind_order, "kind", "start", "end", "is_seed")
+    attached = _attach(docs, spans, kind_order, "kind", "start", "end", "by_rule")
     listed = F.transform("spans", lambda span: span.dropFields("order"))
     return unwrap(attached.withColumn("spans", F.coalesce(listed, F.array())), "spans")
 

@@ -8,6 +8,7 @@ import random
 import re
 
 from spikeyard.llm import jobs, pii
+from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import corpus_folder, documents, odd_rows, read_documents
 
@@ -75,6 +76,14 @@ def test_contexts_reveal_unseen_identifiers_hop_by_hop(spark):
     assert_rows(spans_of_last_three(3), [(50, "phone", 5, 15, False), (52, "phone", 7, 15, False)])
 
 
+def test_known_values_teach_a_kind_that_no_rule_has(spark):
+    keys = [f"k{n:05}x" for n in range(20)]
+    docs = documents(spark, enumerate([*(f'token = "{key}"' for key in keys), "build k99999x"]))
+    known = frame(spark, "value kind", [(key, "secret") for key in keys[:17]])
+    masked = pii.redact(docs, pii.find_spans(docs, known)).groupBy("text").count()
+    assert_rows(masked, [('token = "<SECRET>"', 20), ("build k99999x", 1)])
+
+
 def test_masking_changes_nothing_but_the_spans(spark):
     masked = {
         f"😀 a@b.org\ufeff é {CARD}.": "😀 <EMAIL>\ufeff é <CARD>.",
