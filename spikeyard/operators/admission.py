@@ -36,7 +36,7 @@ def admit(inspected: DataFrame, neurons: DataFrame, order: Sequence[str] = PATH_
             inspected.where("size(faults) = 0 AND n_units > 0").select(
                 "session_id", position.alias("closed_at")
             ),
-            sessions_with_neurons(neurons).withColumn("closed_before", F.lit(True)),
+            neurons.selectExpr("session_id", "true AS closed_before"),
         ]
     )
     closed = closers.groupBy("session_id").agg(

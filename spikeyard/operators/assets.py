@@ -37,7 +37,7 @@ def stored_paths(sessions: DataFrame) -> DataFrame:
 
 def pending_files(files: DataFrame, sessions: DataFrame) -> DataFrame:
     """The files that no stored session came from."""
-    return files.join(stored_paths(sessions), "asset_path", "left_anti")
+    return files.join(sessions.select("nwb_asset_path").toDF("asset_path"), "asset_path", "anti")
 
 
 def mark_pending(files: DataFrame, sessions: DataFrame) -> DataFrame:
