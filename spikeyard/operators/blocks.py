@@ -111,13 +111,13 @@ class Timeline:
 
     @cached_property
     def previous(self) -> np.ndarray:
-        """For each spike, the time of its neuron's spike before it."""
+        """For each spike, the position of its neuron's spike before it, or -1."""
         follows = np.flatnonzero(np.diff(self.owners[self._by_neuron]) == 0)
-        previous = np.full(len(self.times), -np.inf)
-        previous[self._by_neuron[follows + 1]] = self.times[self._by_neuron[follows]]
+        previous = np.full(len(self.times), -1)
+        previous[self._by_neuron[follows + 1]] = self._by_neuron[follows]
         return previous
 
-    def spikes_of(self, neurons: slice) -> np.ndarray:
-        """The positions of some neurons' spikes."""
-        bounds = self.owners.searchsorted([neurons.start, neurons.stop], sorter=self._by_neuron)
+    def spikes_of(self, first: int, last: int) -> np.ndarray:
+        """The positions of the spikes of a range of neurons."""
+        bounds = self.owners.searchsorted([first, last + 1], sorter=self._by_neuron)
         return self._by_neuron[slice(*bounds)]

@@ -5,7 +5,7 @@ two if it lies at an edge. A pair that has enough coincidences overall has its s
 block. A first pass nominates such pairs, and a second counts just those in every block.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from spikeyard.runtime import materialize, materialize_counted, spread_out
 
 # Time is dealt to the blocks in slots this many times the reach, so few spikes lie at an edge.
 _SLOT_REACHES = 400
-_COUNTERS_AT_ONCE = 1 << 20
+_COUNTERS_AT_ONCE = 1 << 18
 _MEETINGS_AT_ONCE = 1 << 20
 _LENIENCY = 1 - 1e-9
 _PAIR = ["neuron_id", "other_id", "n_spikes", "n_other", "span"]
@@ -34,7 +34,7 @@ class Wanted(NamedTuple):
     reach: float
     # Whether a spike counts once per other neuron, however many of its spikes are near.
     once_per_spike: bool
-    # From arrays of both neurons' numbers of spikes, and the session's span.
+    # From both neurons' numbers of spikes and the session's span. More spikes never need less.
     needed: Callable[[np.ndarray, np.ndarray, float], np.ndarray]
 
 
@@ -88,63 +88,70 @@ def _cut_by_time(trains: DataFrame, reach: float) -> DataFrame:
 
 
 def _count_per_block(rows: DataFrame, keys: list[str], wanted: Wanted) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_block(pa.Table.from_batches(batches).sort_by("neuron_id"), wanted)
+
     schema = "neuron_id long, other_id long, n_spikes long, n_other long, span double, n_close long"
-    blocks = spread_out(rows, *keys).groupBy(*keys)
-    return blocks.applyInArrow(lambda block: _count_block(block, wanted), schema)
+    return spread_out(rows, *keys).groupBy(*keys).applyInArrow(count, schema)
 
 
-def _count_block(block: pa.Table, wanted: Wanted) -> pa.Table:
-    """Count for the block's own spikes, a few neurons at a time, against all spikes near them."""
-    block = block.sort_by("neuron_id")
+def _count_block(block: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
+    """The pairs that are listed as `partners`, or else those with their share in this block."""
     own = near = Timeline(block["spike_times"])
     totals, span = own.sizes, float(np.ptp(own.times)) if len(own.times) else 0.0
     if "margin" in block.column_names:
         near = Timeline(block["spike_times"], block["margin"])
         totals, span = block["n_spikes"].to_numpy(), block["span"][0].as_py()
+    ids, shares = block["neuron_id"].to_numpy(), _LENIENCY * own.sizes / np.maximum(totals, 1)
 
-    ids, found = block["neuron_id"].to_numpy(), []
-    step = max(1, _COUNTERS_AT_ONCE // len(ids))
-    for first in range(0, len(ids), step):
-        chosen = slice(first, min(first + step, len(ids)))
-        counts = _count_close(own, near, chosen, wanted)
+    for neurons, counts in _count_close(own, near, wanted):
         if "partners" in block.column_names:
-            partners, keep = block["partners"][chosen], np.zeros(counts.shape, bool)
-            askers = np.arange(len(counts)).repeat(np.diff(list_offsets(partners)))
-            keep[askers, ids.searchsorted(pc.list_flatten(partners))] = True
-            counts *= keep
-        a, b = np.nonzero(counts)
-        n_close, a = counts[a, b], a + first
-        if "partners" not in block.column_names:
-            due = wanted.needed(totals[a], totals[b], span) * own.sizes[a] / totals[a]
-            a, b, n_close = (column[n_close >= due * _LENIENCY] for column in (a, b, n_close))
-        found.append((a, b, n_close))
-
-    a, b, n_close = map(np.concatenate, zip(*found))
-    columns = [ids[a], ids[b], totals[a], totals[b], np.full(len(a), span), n_close.astype(int)]
-    return pa.table(columns, names=[*_PAIR, "n_close"])
-
-
-def _count_close(own: Timeline, near: Timeline, neurons: slice, wanted: Wanted) -> np.ndarray:
-    """For each of some neurons and every other neuron, the number of coincidences."""
-    spikes = own.spikes_of(neurons)
-    times, owners = own.times[spikes], own.owners[spikes]
-    padding = wanted.reach / _LENIENCY + np.spacing(np.abs(times))
-    low = near.times.searchsorted(times - padding)
-    n_near = near.times.searchsorted(times + padding, "right") - low
-
-    n_neurons = len(own.sizes)
-    counts = np.zeros((neurons.stop - neurons.start) * n_neurons)
-    lots = np.flatnonzero(np.diff(n_near.cumsum() // _MEETINGS_AT_ONCE)) + 1
-    for lot in np.split(np.arange(len(spikes)), lots):
-        sizes = n_near[lot]
-        other = np.repeat(low[lot] - (sizes.cumsum() - sizes), sizes) + np.arange(sizes.sum())
-        time, owner = times[lot].repeat(sizes), owners[lot].repeat(sizes)
-        counted = (np.abs(near.times[other] - time) <= wanted.reach) & (near.owners[other] != owner)
-        if wanted.once_per_spike:
-            multiple = np.abs(near.previous[other] - time) > wanted.reach
+            partners = block["partners"].take(neurons)
+            row = np.arange(len(neurons)).repeat(np.diff(list_offsets(partners)))
+            others = pc.list_flatten(partners).to_numpy()
+            b = ids.searchsorted(others) % len(ids)
+            in_block = ids[b] == others
+            row, b, due = row[in_block], b[in_block], 1
         else:
-            multiple = near.weights[other]
-        weights = own.weights[spikes[lot]].repeat(sizes) * multiple * counted
-        pairs = (owner - neurons.start) * n_neurons + near.owners[other]
-        counts += np.bincount(pairs, weights, len(counts))
-    return counts.reshape(-1, n_neurons)
+            least = np.min(wanted.needed(totals[neurons], 0, span) * shares[neurons])
+            row, b = np.divmod(np.flatnonzero(counts >= max(least, 1)), len(ids))
+            due = wanted.needed(totals[neurons[row]], totals[b], span) * shares[neurons[row]]
+        a, n_close = neurons[row], counts[row, b]
+        columns = [ids[a], ids[b], totals[a], totals[b], np.full(len(a), span), n_close]
+        if (n_close >= due).any():
+            yield pa.record_batch(columns, [*_PAIR, "n_close"]).filter(n_close >= due)
+
+
+def _within_reach(times: np.ndarray, others: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+    """For each time, which `others` holds too, the first of the others near it and their number."""
+    padding = reach / _LENIENCY + np.spacing(np.abs(times))
+    low, high = others.searchsorted(times - padding), others.searchsorted(times + padding, "right")
+    while (too_early := times - others[low] > reach).any():
+        low += too_early
+    while (too_late := others[high - 1] - times > reach).any():
+        high -= too_late
+    return low, high - low
+
+
+def _count_close(own: Timeline, near: Timeline, wanted: Wanted) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few of the neurons with spikes at a time, and their coincidences with every other one."""
+    low, n_near = _within_reach(own.times, near.times, wanted.reach)
+    n_neurons, active = len(own.sizes), np.flatnonzero(own.sizes)
+    step = max(1, _COUNTERS_AT_ONCE // n_neurons)
+    for first in range(0, len(active), step):
+        neurons = active[first : first + step]
+        spikes = own.spikes_of(neurons[0], neurons[-1])
+        counts = np.zeros((len(neurons), n_neurons), np.int64)
+        cuts = np.flatnonzero(np.diff(n_near[spikes].cumsum() // _MEETINGS_AT_ONCE)) + 1
+        for lot in np.split(spikes, cuts):
+            sizes = n_near[lot]
+            other = np.repeat(low[lot] - (sizes.cumsum() - sizes), sizes) + np.arange(sizes.sum())
+            if wanted.once_per_spike:
+                multiple = near.previous[other] < low[lot].repeat(sizes)
+            else:
+                multiple = near.weights[other]
+            rows = np.repeat(neurons.searchsorted(own.owners[lot]) * n_neurons, sizes)
+            weights = own.weights[lot].repeat(sizes) * multiple
+            np.add.at(counts.reshape(-1), rows + near.owners[other], weights)
+        counts[np.arange(len(neurons)), neurons] = 0
+        yield neurons, counts
