@@ -42,10 +42,12 @@ class PermutationIndex(NamedTuple):
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    # A null element makes `array_contains` null, which fails the filter just as a NaN does.
+    largest = "greatest(array_max(embedding), -array_min(embedding))"
     return (
-        vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
-        .where("vec_id IS NOT NULL AND exists(vector, x -> x != 0)")
-        .where("forall(vector, x -> abs(x) < double('inf'))")
+        vectors.where("vec_id IS NOT NULL AND NOT array_contains(embedding, float('nan'))")
+        .where(f"{largest} > 0 AND {largest} < double('inf')")
+        .selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     )
 
 
