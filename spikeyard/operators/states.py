@@ -115,7 +115,7 @@ def _messages(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _improve(chains: _Chains, rates: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One iteration of expectation-maximization. The last axis of `rates` and `moves` is the session.
+    """One iteration of expectation-maximization. `rates` and `moves` end in an axis of sessions.
 
     Returns each step's state probabilities, and per session the mean log-likelihood of a step and
     the new rates and moves.
