@@ -154,7 +154,8 @@ def _candidates_across(prefixes: DataFrame, percent: int) -> DataFrame:
 def _links(sets: ShingleSets, candidates: DataFrame) -> DataFrame:
     """The candidates whose partial overlaps, summed over the fragments, make a link."""
     fragment_of = f"shiftright(token, {_FRAGMENT_SHIFT})"
-    segments = sets.ordered.selectExpr(
+    involved = candidates.selectExpr("explode(array(src, dst)) AS set_id").distinct()
+    segments = sets.ordered.join(stage(involved), "set_id").selectExpr(
         "set_id",
         "n",
         f"""inline(transform(
