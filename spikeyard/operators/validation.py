@@ -1,27 +1,17 @@
 """Finding the faults that keep a decoded file from being loaded."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.numbers import to_int32
 from spikeyard.functions.trains import has_zero_span
 from spikeyard.operators.keyed import lookup, restrict, stack
-from spikeyard.operators.normalize import HEADER_NAMES, UNIT_KEY, first_electrode, locate
-from spikeyard.runtime import concurrently, materialize
+from spikeyard.operators.normalize import UNIT_KEY, file_headers, first_electrode, locate
+from spikeyard.runtime import materialize
 from spikeyard.sources.tables import RawTables
 
-# Each reason to reject a file, and how to count the rows that offend.
-_FAULTS = {
-    "no_header": "1 - count(is_header)",
-    "no_identifier": "count_if(is_header AND session_id IS NULL)",
-    "unresolved_electrode": "count_if(NOT resolved)",
-    "null_train": "count_if(null_train)",
-    "zero_span": "count_if(zero_span)",
-    "bad_cluster_id": "count_if(bad_cluster_id)",
-    "bad_category": "count_if(bad_category)",
-}
+ROW_REASONS = ("unresolved_electrode", "null_train", "zero_span", "bad_cluster_id", "bad_category")
+REASONS = ("no_header", "no_identifier", *ROW_REASONS)
 
 
 class FaultyRecordingError(ValueError):
@@ -34,9 +24,9 @@ def decoded_paths(raw: RawTables) -> DataFrame:
 
 
 def narrow_to(raw: RawTables, files: DataFrame) -> RawTables:
-    """The raw rows of `files` as scratch tables: the only pass over the rows of all other files."""
-    narrowed = [partial(materialize, restrict(rows, files, "asset_path")) for rows in raw]
-    return RawTables(*concurrently(files.sparkSession, narrowed))
+    """The raw rows of `files`. Their units are stored, so the raw trains are scanned just once."""
+    units = materialize(restrict(raw.units, files, "asset_path"))
+    return _of_files(raw, files.select("asset_path"))._replace(units=units)
 
 
 def _of_files(raw: RawTables, paths: DataFrame, how: str = "left_semi") -> RawTables:
@@ -44,41 +34,45 @@ def _of_files(raw: RawTables, paths: DataFrame, how: str = "left_semi") -> RawTa
 
 
 def inspect_files(files: DataFrame, raw: RawTables) -> DataFrame:
-    """Add to each `asset_path` its header, `n_units`, `n_trials` and its list of `faults`.
+    """Add to each `asset_path` its header, `n_units`, `n_trials` and its list of `faults`."""
+    headers = file_headers(raw.sessions).withColumn("has_header", F.lit(True))
+    found = ", ".join(f"named_struct('reason', '{name}', 'n_rows', {name})" for name in REASONS)
+    return (
+        files.join(headers, "asset_path", "left")
+        .join(_findings(raw), "asset_path", "left")
+        .fillna(0, ["n_units", "n_trials"])
+        .selectExpr(
+            "*",
+            "IF(has_header, 0L, 1L) AS no_header",
+            "IF(has_header AND session_id IS NULL, 1L, 0L) AS no_identifier",
+        )
+        .withColumn("faults", F.expr(f"filter(array({found}), fault -> fault.n_rows > 0)"))
+        .drop("has_header", *REASONS)
+    )
+
 
-    The files and all their rows meet in one aggregation, so no table is joined to a large file.
-    """
+def _findings(raw: RawTables) -> DataFrame:
+    """Per path its distinct units and trials, and how many of them offend in each way."""
     units = raw.units.select(
         *UNIT_KEY,
         first_electrode(),
-        F.expr("spike_times IS NULL AS null_train"),
+        F.isnull("spike_times").alias("null_train"),
         has_zero_span("spike_times").alias("zero_span"),
         F.isnull(to_int32("origclusterid")).alias("bad_cluster_id"),
     )
     trials = raw.trials.select(
         "asset_path", "id", F.isnull(to_int32("stimcategory")).alias("bad_category")
     )
-    headers = raw.sessions.withColumnsRenamed(HEADER_NAMES)
-    details = [name for name in (*files.columns, *headers.columns) if name != "asset_path"]
-    parts = [
-        files.selectExpr("*", "true AS is_asked"),
-        headers.selectExpr("*", "true AS is_header"),
-        locate(units, raw.electrodes).drop("electrode_index", "brain_region"),
-        trials,
-    ]
-    faults = ", ".join(f"named_struct('reason', '{r}', 'n_rows', {n})" for r, n in _FAULTS.items())
     return (
-        stack(parts)
+        stack([locate(units, raw.electrodes).drop("electrode_index", "brain_region"), trials])
         .distinct()
+        .withColumn("unresolved_electrode", ~F.col("resolved"))
         .groupBy("asset_path")
         .agg(
-            *(F.expr(f"max({name}) AS {name}") for name in (*details, "is_asked")),
-            F.expr("count(unit_index) AS n_units"),
-            F.expr("count(bad_category) AS n_trials"),
-            F.expr(f"filter(array({faults}), fault -> fault.n_rows > 0) AS faults"),
+            F.count("unit_index").alias("n_units"),
+            F.count("bad_category").alias("n_trials"),
+            *(F.count_if(reason).alias(reason) for reason in ROW_REASONS),
         )
-        .where("is_asked")
-        .drop("is_asked")
     )
 
 

@@ -1,7 +1,7 @@
 """Loading decoded files into a warehouse. The batch, upload and streaming jobs all share this."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -77,8 +77,8 @@ class Load:
     `listing` has one row per `asset_path` and the columns of `order`, which says what "first"
     means where files compete. `broken` names files, with a `status`, that could not be decoded.
 
-    The raw tables are scanned once, for the rows of the pending files. Every later step reads only
-    those, so a load costs what is new.
+    Rows of files that are not pending are dropped at the scan, and the raw trains, which are most
+    of the bytes, are scanned once.
 
     Loaded and skipped files go to the load log and are never looked at again. The log is needed
     because a file that fills an existing session leaves no trace of its path in `sessions`.
@@ -134,21 +134,22 @@ class Load:
         The graph becomes that of the resulting tables. With `refresh_graph`, every accepted file
         replaces its session's part of the graph instead, even a file that the tables skip.
         """
+        change, has_files = self._change, self._n_new["files"] > 0
+        write_graph = self._refresh_graph if refresh_graph else self._extend_graph
 
-        def tables_then_graph() -> None:
-            names = ("subjects", "sessions", "neurons") if self._n_new["files"] else ()
-            added = concurrently(self._change.spark, [partial(self.write_table, n) for n in names])
-            if refresh_graph:
-                self._refresh_graph()
-            else:
-                self._extend_graph(added)
+        def neurons_and_graph() -> None:
+            parents = [partial(self.write_table, name) for name in ("subjects", "sessions")]
+            added = concurrently(change.spark, [*parents, lambda: self._numbered_units])
+            writes = [partial(self.write_table, "neurons"), partial(write_graph, added)]
+            concurrently(change.spark, writes)
 
-        steps = [tables_then_graph, self._write_quarantine]
-        if self._n_new["files"]:
+        steps = [partial(write_graph, [])]
+        if has_files:
             outcomes = admission.load_outcomes(self.files.where(_ACCEPTED))
-            steps.append(partial(self.write_table, "trials"))
-            steps.append(partial(self._change.append, LOAD_LOG, outcomes))
-        concurrently(self._change.spark, steps)
+            write_log = partial(change.append, LOAD_LOG, outcomes)
+            steps = [neurons_and_graph, partial(self.write_table, "trials"), write_log]
+        concurrently(change.spark, [*steps, self._write_quarantine])
+        change.note("graph", _REFRESHED if refresh_graph else _DERIVED, _GRAPH_AND_SOURCES)
 
     def write_table(self, name: str) -> DataFrame:
         """Stage the new rows of one of the four tables and return them."""
@@ -165,29 +166,36 @@ class Load:
             return normalize.new_subjects(files, stored.subjects, order)
         if name == "sessions":
             return normalize.new_sessions(files, stored.sessions, order)
-        after = self._last_ids[name]
         if name == "neurons":
-            numbered = normalize.assign_neuron_ids(files, raw.units, raw.electrodes, after, order)
-            return normalize.neuron_rows(numbered, raw.units)
-        return normalize.trial_rows(files, raw.trials, after, order)
+            return normalize.neuron_rows(self._numbered_units, raw.units)
+        return normalize.trial_rows(files, raw.trials, self._last_ids[name], order)
+
+    @cached_property
+    def _numbered_units(self) -> DataFrame:
+        """The new neurons without their trains, which is all that the graph needs of them."""
+        files, raw, after = self.files.where(_LOADED), self._raw, self._last_ids["neurons"]
+        return normalize.assign_neuron_ids(files, raw.units, raw.electrodes, after, self._order)
+
+    def _with_added(self, added: Sequence[DataFrame]) -> list[DataFrame]:
+        """The stored subjects, sessions and neurons together with any new ones."""
+        return [stack([rows, *added[n : n + 1]]) for n, rows in enumerate(self._stored[:3])]
 
     def _extend_graph(self, added: Sequence[DataFrame]) -> None:
         change = self._change
         if self._graph_state != _DERIVED:
-            rebuild_graph(change)
+            change.write(replace=graph.build_graph(*self._with_added(added))._asdict())
         elif added:
             change.write(append=graph.growth(stored_graph(change), *added)._asdict())
-            change.note("graph", _DERIVED, _GRAPH_AND_SOURCES)
 
-    def _refresh_graph(self) -> None:
+    def _refresh_graph(self, added: Sequence[DataFrame]) -> None:
         change = self._change
-        if self._graph_state and not self._n_new["files"]:
+        if self._graph_state and not added:
             return
         before = stored_graph(change) if self._graph_state else graph.build_graph(*self._stored[:3])
         files = self.files.where(_ACCEPTED)
         located = normalize.unit_regions(self._raw.units, self._raw.electrodes)
         units = materialize(graph_deliveries.delivered_units(files, located))
-        subgraphs = graph_deliveries.latest_subgraphs(files, units, change.read("neurons"))
+        subgraphs = graph_deliveries.latest_subgraphs(files, units, self._with_added(added)[-1])
         parts = concurrently(change.spark, [partial(materialize, part) for part in subgraphs])
         change.write(replace=graph.replace_sessions(before, files, graph.Graph(*parts))._asdict())
         change.note("graph", _REFRESHED, _GRAPH_AND_SOURCES)

@@ -93,8 +93,8 @@ def test_only_pending_trains_are_taken_and_the_raw_ones_read_once(
     load = loading.Load(change, read_table(spark, folder, "assets"), read_raw(spark, folder))
     assert_rows(load._raw.units.select("asset_path").distinct(), [("a2.nwb",), ("B.nwb",)])
 
-    # The raw files are ruined on purpose: any second scan would fail.
-    for file in Path(folder).glob("raw_*.parquet/*.parquet"):
+    # The raw trains are ruined on purpose: any second scan would fail.
+    for file in Path(folder).glob("raw_units.parquet/*.parquet"):
         file.write_bytes(b"ruined")
     load.write()
     assert change.commit().read("neurons").count() == 3
