@@ -35,9 +35,9 @@ MOST_EPOCHS = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of `doc_id`, `text`, `lang`, `source` and `n_chars`."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    return spark.read.parquet(table_path(folder, "documents"))
 
 
 def load_tokenizer(path: str | None = None) -> dict:
