@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         },
