@@ -104,7 +104,7 @@ def _in_global_order(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _prefixes(sets: ShingleSets) -> DataFrame:
-    """Each `token` that can be a set's first in common with a partner, and the `rest` from it on."""
+    """Each `token` that can be a set's first in common with another, and the `rest` from it on."""
     needed = f"({sets.percent} * n + 99) div 100"
     prefix = f"slice(tokens, 1, int(size(tokens) - {needed} + 1))"
     return sets.ordered.selectExpr(
@@ -193,7 +193,8 @@ def _label(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _roots(links: DataFrame) -> DataFrame:
     links = stage(links.select("src", "dst"))
     ends = links.selectExpr("explode(array(src, dst)) AS id").distinct()
-    return stage(connected_components(ends, links).selectExpr("id AS component", "component AS root"))
+    found = connected_components(ends, links)
+    return stage(found.selectExpr("id AS component", "component AS root"))
 
 
 def _grouped_members(sets: ShingleSets) -> DataFrame:
@@ -237,15 +238,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Rows that tie in id are told apart by hashes of their content. Wordless rows all stay.
     """
-    key = F.struct("doc_id", F.col("text_key"))
+    key = F.concat_ws(":", "text_key", "doc_id").alias("key")
     keepers = (
         _grouped_members(prepare(docs, width, percent))
         .groupBy("component")
-        .agg(F.min_by(key, F.struct(F.isnull("doc_id"), key)).alias("key"))
+        .agg(F.min_by(key, F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("key"))
     )
     has_words = or_empty("text").rlike(r"\S")
     text_key = F.xxhash64(or_empty("text")).alias("text_key")
-    rows = wrap(docs.where(has_words), F.struct("doc_id", text_key).alias("key"))
+    rows = wrap(docs.where(has_words), "doc_id", text_key).select(ROW, key)
     unrepeated = top_k(rows, ["key"], [F.xxhash64(F.col(ROW).cast("string"))], 1, "copy")
     kept = unrepeated.join(stage(keepers.select("key")), "key", "left_semi")
     return unwrap(kept).union(docs.where(~has_words))
