@@ -95,13 +95,15 @@ def find_spans(
 ) -> DataFrame:
     """Per distinct text and span: `text_digest`, `kind`, `start`, `end` and `by_rule`.
 
-    `known` may give further seeds as `value` and `kind`, such as a few leaked keys or customer
-    numbers. A known or learned value is marked wherever it is mentioned. Matches of different rules
-    may overlap.
+    Beside the matches of the rules, evident credentials are seeds of the kind 'secret', and `known`
+    may give further ones as `value` and `kind`, such as customer numbers. These and all learned
+    values are marked wherever they are mentioned. Matches of different rules may overlap.
     """
     mentions = stage(find_mentions(docs))
     matched = mentions.where("seed_kind IS NOT NULL").withColumn("kind", F.col("seed_kind"))
-    seeds = stack(rows.select("value", "kind") for rows in (matched, known) if rows is not None)
+    secrets = mentions.where(pii_mentions.is_secret(F.col("value"), F.col("before")))
+    offered = (matched, secrets.withColumn("kind", F.lit("secret")), known)
+    seeds = stack(rows.select("value", "kind") for rows in offered if rows is not None)
     identifiers = bootstrap(mentions, seeds, least_confidence, hops)
     added = lookup(mentions.where("seed_kind IS NULL"), identifiers, ["value"])
     columns = ["text_digest", "kind", "start", "end", "seed_kind IS NOT NULL AS by_rule"]
@@ -120,10 +122,12 @@ def _attach(docs: DataFrame, spans: DataFrame, *fields: Column | str) -> DataFra
 def annotate(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add to every row its `spans` from `find_spans`, ordered by kind and then by start.
 
-    A null or empty text has none. Repeated rows and copies get the same spans and count once in
-    learning. Ids play no part, and an input column called `spans` is replaced.
+    The kinds of the rules come first, in their order, and any others follow by name. A null or
+    empty text has no spans. Repeated rows and copies get the same spans and count once in learning.
+    Ids play no part, and an input column called `spans` is replaced.
     """
-    kind_order = F.array_position(F.lit(list(pii_mentions.KINDS)), F.col("kind")).alias("order")
+    kinds = F.array(*map(F.lit, pii_mentions.KINDS), "kind")
+    kind_order = F.array_position(kinds, F.col("kind")).alias("order")
     attached = _attach(docs, spans, kind_order, "kind", "start", "end", "by_rule")
     listed = F.transform("spans", lambda span: span.dropFields("order"))
     return unwrap(attached.withColumn("spans", F.coalesce(listed, F.array())), "spans")

@@ -56,6 +56,18 @@ _LOOKS_LIKE_IDENTIFIER = SeedRule(
     r"(?<![\p{L}0-9@_.+/-])(?=[\p{L}_.+/-]*+[0-9@])[\p{L}0-9@_.+/-]{4,}[\p{L}0-9]",
     lambda value: F.lit(False),
 )
+# The published formats of widely used access keys.
+_ACCESS_KEYS = (
+    "AIza[A-Za-z0-9_-]{35}",
+    "A[KS]IA[A-Z0-9]{16}",
+    "gh[oprsu]_[A-Za-z0-9]{36,}",
+    "glpat-[A-Za-z0-9_-]{20,}",
+    "[rs]k_(?:live|test)_[A-Za-z0-9]{24,}",
+    "xox[abprs]-[A-Za-z0-9-]{20,}",
+)
+# The end of a line of code or settings that is about to give a credential its value.
+_ASSIGNMENT = r"""(?i)(?:(?:access|api)[ _-]?key|password|secret|token)["']?\s*[:=]\s*["']?\z"""
+_LEAST_SECRET_CHARS = 16
 
 
 def _matches(text: Column, kind: str | None, rule: SeedRule) -> Column:
@@ -94,6 +106,12 @@ def mentions(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), found)
 
 
+def is_secret(value: Column, before: Column) -> Column:
+    """Whether a mention has the format of an access key, or is long and assigned as one."""
+    is_assigned = before.rlike(_ASSIGNMENT) & (F.length(value) >= _LEAST_SECRET_CHARS)
+    return is_assigned | value.rlike(rf"\A(?:{'|'.join(_ACCESS_KEYS)})\z")
+
+
 def context_patterns(before: Column, after: Column) -> Column:
     """The lexical patterns of a mention: the word before, the two before, and the word after."""
     word, gap = r"\p{L}++", r"[^\p{L}\p{N}]{0,8}+"

@@ -1,6 +1,6 @@
 """Seed rules against plain regular expressions, bootstrapping, and masking.
 
-Every address and number here is made up for the test.
+Every address, number and key here is made up for the test.
 """
 
 import hashlib
@@ -84,6 +84,28 @@ def test_known_values_teach_a_kind_that_no_rule_has(spark):
     assert_rows(masked, [('token = "<SECRET>"', 20), ("build k99999x", 1)])
 
 
+def test_evident_credentials_teach_the_contexts_of_others(spark, tmp_path):
+    assigned, unmarked = "0123456789abcdef" * 2, "fedcba9876543210" * 2
+    texts = [f"signed with AKIAMADEUP{n:010}" for n in range(20)]
+    texts += [
+        f"signed with {unmarked}",
+        f'password = "{assigned}" for a@b.org',
+        f"pasted {assigned} by mistake",
+        f"commit {'ab12' * 10}, token: 12345",
+    ]
+    found = jobs.find_personal_data(spark, corpus_folder(tmp_path, enumerate(texts)))
+    assert_rows(
+        found.where("doc_id >= 19").select("doc_id", "n_email", "spans"),
+        [
+            (19, 0, "secret:12:32"),
+            (20, 0, "secret:12:44"),
+            (21, 1, "email:50:57,secret:12:44"),
+            (22, 0, "secret:7:39"),
+            (23, 0, ""),
+        ],
+    )
+
+
 def test_masking_changes_nothing_but_the_spans(spark):
     masked = {
         f"😀 a@b.org\ufeff é {CARD}.": "😀 <EMAIL>\ufeff é <CARD>.",
