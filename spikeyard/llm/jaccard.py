@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spikeyard.llm.expressions import lower_ascii, or_empty, split_words, window_hashes
 from spikeyard.llm.frames import ROW, stage, unwrap, wrap
 from spikeyard.operators.keyed import count_by, lookup, top_k
-from spikeyard.operators.traversal import connected_components
+from spikeyard.operators.traversal import both_directions, connected_components
 
 # A token is an n-gram's place in the global order: its frequency class, then most of its hash.
 _HASH_BITS = 57
@@ -184,6 +184,24 @@ def similar_pairs(sets: ShingleSets) -> DataFrame:
     return _links(sets, stage(_candidates_across(prefixes, sets.percent)))
 
 
+def count_links(sets: ShingleSets) -> DataFrame:
+    """Per input row its `doc_id` and `n_links`, the number of other rows that it links with.
+
+    Rows with equal sets are counted and never paired. A wordless row has no links.
+    """
+    copies = stage(count_by(sets.members.where("n > 0"), ["set_id"], "n_links"))
+    pairs = both_directions(stage(similar_pairs(sets).select("src", "dst")))
+    totals = (
+        lookup(pairs, copies.withColumnRenamed("set_id", "dst"), ["dst"])
+        .selectExpr("src AS set_id", "n_links")
+        .union(copies.selectExpr("set_id", "n_links - 1"))
+        .groupBy("set_id")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    counted = lookup(sets.members, totals, ["set_id"], "left")
+    return counted.selectExpr("doc_id", "nvl(n_links, 0) AS n_links")
+
+
 def _label(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Move each row's `component` to the one it was merged into, if any."""
     merged = rows.join(roots, "component", "left")

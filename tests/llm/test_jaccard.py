@@ -1,7 +1,8 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
@@ -69,6 +70,15 @@ def test_no_link_is_lost_near_the_threshold(spark, like_a_cluster, width, percen
     assert_rows(found, [(*pair, value) for pair, value in links.items() if firsts >= set(pair)])
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = [*odd_rows(), *drifting_copies(seed=1)]
+    links = links_of([shingles_of(row[1], 5) for row in rows], 80)
+    counts = Counter(chain.from_iterable(links))
+    found = jaccard.count_links(jaccard.prepare(documents(spark, rows)))
+    assert_rows(found, [(row[0], counts[place]) for place, row in enumerate(rows)])
+    assert jaccard.count_links(jaccard.prepare(documents(spark, []))).isEmpty()
+
+
 def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
     tested, links = [], jaccard._links
 
