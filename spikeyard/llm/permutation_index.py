@@ -10,6 +10,7 @@ visits every segment.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from spikeyard.llm.frames import stage
 from spikeyard.operators.keyed import top_k
 from spikeyard.runtime import spread_out
 
+N_RERANKED = 512
 _SEGMENT = (
     "segment long, ids array<long>, vectors array<double>, "
     "file_bounds array<long>, posted_rows array<int>, posted_places array<short>"
@@ -156,7 +158,7 @@ def _add_orders(batches: Iterator[pa.RecordBatch], pivots: Broadcast, n_nearest:
 
 
 def search(
-    index: PermutationIndex, queries: DataFrame, k: int = 10, n_reranked: int = 512
+    index: PermutationIndex, queries: DataFrame, k: int = 10, n_reranked: int = N_RERANKED
 ) -> DataFrame:
     """Each query's `k` nearest found: `query_id`, `rank`, `vec_id` and Euclidean distance `score`.
 
@@ -190,3 +192,17 @@ def search(
     nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = top_k(nearest, ["query_id"], ["score", "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def measure_recall(
+    index: PermutationIndex, queries: DataFrame, k: int = 10, n_reranked: int = N_RERANKED
+) -> float:
+    """The share of the queries' true `k` nearest that `search` finds; 1 if there are none.
+
+    The truth comes from comparing every query with every indexed vector, segment by segment.
+    """
+    pair = ["query_id", "vec_id"]
+    found = search(index, queries, k, n_reranked)
+    exact = search(index, queries, k, sys.maxsize).select(*pair)
+    share = "nvl(try_divide(count(score), count(*)), 1)"
+    return exact.join(found, pair, "left").selectExpr(share).first()[0]

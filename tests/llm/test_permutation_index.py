@@ -47,6 +47,18 @@ def test_recall_holds_on_shapeless_vectors_over_several_segments(spark, tmp_path
     assert recall_of(found, exact_neighbours(vectors, list(range(0, 24_000, 200)))) >= 0.9
 
 
+def test_measured_recall_equals_that_against_brute_force(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(400, 16)).astype(np.float32)))
+    rows = frame(spark, "vec_id embedding", [(key, one.tolist()) for key, one in vectors.items()])
+    coarse = permutation_index.build_index(rows, n_pivots=16, n_nearest=4)
+    queries = rows.where("vec_id % 10 = 0")
+    found = rows_of(permutation_index.search(coarse, queries, n_reranked=20))
+    expected = recall_of(found, exact_neighbours(vectors, list(range(0, 400, 10))))
+    assert 0 < expected < 1
+    assert math.isclose(permutation_index.measure_recall(coarse, queries, n_reranked=20), expected)
+    assert permutation_index.measure_recall(coarse, queries.limit(0)) == 1
+
+
 def test_unusable_repeated_and_tied_rows(spark):
     usable = {key: [1.0, 1.0] for key in range(20, 5, -1)} | {0: [3.0, 1.0], 1: [3e38, -3e38]}
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
