@@ -3,9 +3,11 @@
 import json
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikeyard.operators.ordered import preceding
 from spikeyard.runtime import scratch_folder
 
 ROW = "_row"
@@ -42,6 +44,26 @@ def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
     return wrapped.select(row.alias(ROW)).select(f"{ROW}.*")
 
 
+def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
+    """Add as `name` each row's place, from 0, in the order in which its Parquet table was written.
+
+    Spark reads the largest files first, so a sorted table does not come back sorted. The numbers
+    come from a count per file and need no sort of the rows. Rows that a filter dropped leave gaps,
+    and rows that do not come straight from Parquet files are stored first.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        placed = wrap(rows, origin["file_path"].alias("file"), origin["row_index"].alias("in_file"))
+    except AnalysisException:
+        return number_as_stored(stage(rows), name)
+    files = stage(placed.groupBy("file").agg(F.expr("max(in_file) + 1 AS n_rows")))
+    # A part number that outgrows its padding makes a longer name.
+    files = files.selectExpr("*", "0 AS folder", "length(file) AS n_chars")
+    starts = preceding(files, ["folder"], ["n_chars", "file"], start=("sum", "n_rows"))
+    numbered = placed.join(stage(starts.select("file", "start")), "file")
+    return unwrap(numbered.withColumn(name, F.col("start") + F.col("in_file")), name)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
     """A few settings as a table that lives in the plan; `columns` is like 'a: int, b: string'."""
     listed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
