@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikeyard.llm import bpe, curriculum, jaccard, jobs, pii, quality
-from spikeyard.llm.frames import stage
+from spikeyard.llm.frames import number_as_stored, stage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -39,8 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token `ids` and `n_tokens`; a null text has none."""
-    encoded = bpe.encode(docs.select(*COLUMNS), jobs.load_tokenizer())
+    """Replace each row's text by its token `ids` and `n_tokens`; a null text has none.
+
+    `sequence` numbers the rows in the order in which they were stored, which is training order.
+    """
+    numbered = number_as_stored(docs, "sequence").select(*COLUMNS, "sequence")
+    encoded = bpe.encode(numbered, jobs.load_tokenizer())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
