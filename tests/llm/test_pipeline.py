@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from spikeyard.llm import bpe, jobs
+from spikeyard.llm.frames import stage
 from tests.comparing import rows_of
 from tests.llm.corpus import corpus_folder, prose
 
@@ -40,3 +41,12 @@ def test_every_stages_decisions_reach_the_tokens(spark, tmp_path):
     assert all(text == texts[key] and n_chars == len(text) for key, _, text, n_chars in found)
     # Of 45 documents' worth, source a is capped at 20, and the other 25 are shared 1 to 2.
     assert Counter(source for _, source, _, _ in found) == {"a": 20, "b": 8, "c": 17}
+
+
+def test_the_training_order_reaches_the_tokens(spark, like_a_cluster, tmp_path):
+    rows = [(key, prose(20 + 7 * key % 300, key), "en", "abc"[key % 3], 0) for key in range(90)]
+    folder = corpus_folder(tmp_path, rows)
+    mixed = corpus_pipeline.mix_sources(spark, jobs.read_documents(spark, folder), folder)
+    tokens = corpus_pipeline.tokenize(spark, stage(mixed), folder)
+    expected = [(place, row[0]) for place, row in enumerate(rows_of(mixed))]
+    assert sorted(rows_of(tokens.select("sequence", "doc_id"))) == expected
