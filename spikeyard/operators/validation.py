@@ -7,7 +7,6 @@ from spikeyard.functions.numbers import to_int32
 from spikeyard.functions.trains import has_zero_span
 from spikeyard.operators.keyed import lookup, restrict, stack
 from spikeyard.operators.normalize import UNIT_KEY, file_headers, first_electrode, locate
-from spikeyard.runtime import materialize
 from spikeyard.sources.tables import RawTables
 
 ROW_REASONS = ("unresolved_electrode", "null_train", "zero_span", "bad_cluster_id", "bad_category")
@@ -24,9 +23,9 @@ def decoded_paths(raw: RawTables) -> DataFrame:
 
 
 def narrow_to(raw: RawTables, files: DataFrame) -> RawTables:
-    """The raw rows of `files`. Their units are stored, so the raw trains are scanned just once."""
-    units = materialize(restrict(raw.units, files, "asset_path"))
-    return _of_files(raw, files.select("asset_path"))._replace(units=units)
+    """The raw rows of `files`. The two large tables lose most other rows before any shuffle."""
+    units, trials = (restrict(rows, files, "asset_path") for rows in (raw.units, raw.trials))
+    return _of_files(raw, files.select("asset_path"))._replace(units=units, trials=trials)
 
 
 def _of_files(raw: RawTables, paths: DataFrame, how: str = "left_semi") -> RawTables:

@@ -77,8 +77,8 @@ class Load:
     `listing` has one row per `asset_path` and the columns of `order`, which says what "first"
     means where files compete. `broken` names files, with a `status`, that could not be decoded.
 
-    Rows of files that are not pending are dropped at the scan, and the raw trains, which are most
-    of the bytes, are scanned once.
+    Rows of files that are not pending are dropped at the scan, and the raw units and trials, which
+    are nearly all of the bytes, are scanned once.
 
     Loaded and skipped files go to the load log and are never looked at again. The log is needed
     because a file that fills an existing session leaves no trace of its path in `sessions`.
@@ -109,7 +109,10 @@ class Load:
 
     def _decide(self, listing: DataFrame, raw: RawTables) -> None:
         pending = materialize(unloaded(listing.select(*self._order), self._change))
-        self._raw = validation.narrow_to(raw, pending)
+        raw = validation.narrow_to(raw, pending)
+        large = [partial(materialize, rows) for rows in (raw.units, raw.trials)]
+        units, trials = concurrently(self._change.spark, large)
+        self._raw = raw._replace(units=units, trials=trials)
         inspected = materialize(validation.inspect_files(pending, self._raw))
         totals = Observation()
         self.files = materialize(

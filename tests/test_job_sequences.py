@@ -83,7 +83,7 @@ def test_a_later_load_only_appends_even_after_compaction(spark, folder, warehous
 
 
 @pytest.mark.parametrize("sieve_slots", [1, 1000])
-def test_only_pending_trains_are_taken_and_the_raw_ones_read_once(
+def test_only_pending_rows_are_taken_and_raw_trains_and_trials_read_once(
     spark, folder, warehouse, like_a_cluster, monkeypatch, sieve_slots
 ):
     monkeypatch.setattr(keyed, "_SIEVE_SLOTS", sieve_slots)
@@ -93,11 +93,13 @@ def test_only_pending_trains_are_taken_and_the_raw_ones_read_once(
     load = loading.Load(change, read_table(spark, folder, "assets"), read_raw(spark, folder))
     assert_rows(load._raw.units.select("asset_path").distinct(), [("a2.nwb",), ("B.nwb",)])
 
-    # The raw trains are ruined on purpose: any second scan would fail.
-    for file in Path(folder).glob("raw_units.parquet/*.parquet"):
-        file.write_bytes(b"ruined")
+    # The raw trains and trials are ruined on purpose: any second scan would fail.
+    for table in ("raw_units", "raw_trials"):
+        for file in Path(folder).glob(f"{table}.parquet/*.parquet"):
+            file.write_bytes(b"ruined")
     load.write()
-    assert change.commit().read("neurons").count() == 3
+    loaded = change.commit()
+    assert (loaded.read("neurons").count(), loaded.read("trials").count()) == (3, 2)
 
 
 def test_a_loaded_upload_is_never_parsed_again(spark, folder, monkeypatch):
