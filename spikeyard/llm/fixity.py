@@ -59,12 +59,30 @@ def _below(nodes: DataFrame, suspects: DataFrame) -> DataFrame:
     return nodes.join(parents, ["file", "parent"], "left_semi")
 
 
+def _allow_for_shifts(faults: DataFrame) -> DataFrame:
+    """Revise findings whose `due` or `held` record has only moved within its copy of the file."""
+    copy = ["replica", "file"]
+    moved = faults.select(*copy, "due").intersect(faults.select(*copy, "held"))
+    for side in ("due", "held"):
+        flags = moved.selectExpr(*copy, f"due AS {side}", f"true AS {side}_moved")
+        faults = faults.join(flags, [*copy, side], "left")
+    finding = """CASE
+        WHEN due_moved THEN 'displaced'
+        WHEN held_moved AND finding = 'altered' THEN 'missing'
+        ELSE finding END"""
+    remaining = faults.where("held_moved IS NULL OR finding != 'unexpected'")
+    strays = faults.where("due_moved AND held IS NOT NULL AND held_moved IS NULL")
+    strays = strays.withColumns({"finding": F.lit("unexpected"), "one": F.get("own", 0)})
+    return remaining.withColumn("finding", F.expr(finding)).union(strays)
+
+
 def locate_damage(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
     """Per `replica`, `file` and `offset` at fault: the `finding`, `length` and `target_uri`.
 
     What more than half of the named replicas hold at an offset, a record or none, is taken as
     right. Against that a copy is 'altered', 'missing' or 'unexpected'. Without such a majority
-    every replica is 'disputed'. Bytes inserted or lost put all later records of a file at fault.
+    every replica is 'disputed'. A whole record that inserted or lost bytes have moved is only
+    'displaced', and is reported at the offset where it belongs.
     """
     suspects = None
     for level in trees.levels:
@@ -79,13 +97,17 @@ def locate_damage(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
         WHEN exists(own, copy -> copy.hash != agreed.hash) THEN 'altered'
         WHEN agreed IS NULL AND 2 * size(copies) >= {len(replicas)} THEN 'disputed'
         WHEN agreed IS NULL AND size(own) > 0 THEN 'unexpected' END"""
-    return (
+    faults = stage(
         records.selectExpr("*", f"{majority} AS agreed")
         .withColumn("replica", F.explode(F.lit(list(replicas))))
         .selectExpr("*", "filter(copies, copy -> copy.replica = replica) AS own")
         .selectExpr("*", f"{finding} AS finding", "coalesce(agreed, get(own, 0), copies[0]) AS one")
         .where("finding IS NOT NULL")
-        .selectExpr("replica", "file", "node AS offset", "finding", "one.length", "one.target_uri")
+        .selectExpr("*", "agreed.hash AS due", "get(own, 0).hash AS held")
+        .select("replica", "file", "node", "finding", "one", "own", "due", "held")
+    )
+    return _allow_for_shifts(faults).selectExpr(
+        "replica", "file", "node AS offset", "finding", "one.length", "one.target_uri"
     )
 
 

@@ -75,6 +75,25 @@ def test_each_kind_of_damage_is_pinned_to_its_replica_and_record(spark):
     assert report.where("finding = 'intact'").count() == 7 * 3 - 5
 
 
+def test_records_behind_lost_or_inserted_bytes_are_only_displaced(spark):
+    damaged = {
+        "inserted": SOUND[: 38 * SIZE - 9] + b"??" + SOUND[38 * SIZE - 9 :],
+        "dropped": SOUND.replace(RECORDS[37], b""),
+    }
+    copies = [(replica, file, SOUND) for replica in "ab" for file in damaged]
+    copies += [("c", file, content) for file, content in damaged.items()]
+    faults = fixity.locate_damage(trees_of(spark, copies), ["a", "b", "c"])
+    assert_rows(
+        faults.select("replica", "file", "offset", "finding"),
+        [
+            ("c", "inserted", 37 * SIZE, "altered"),
+            ("c", "inserted", 38 * SIZE, "unexpected"),
+            ("c", "dropped", 37 * SIZE, "missing"),
+            *(("c", file, n * SIZE, "displaced") for file in damaged for n in (38, 39)),
+        ],
+    )
+
+
 def test_only_mismatching_branches_are_visited_and_two_replicas_cannot_outvote(spark, monkeypatch):
     trees = trees_of(spark, [("a", "f", SOUND), ("b", "f", flipped(SOUND, SIZE - 9))])
     visited, mismatches = [], fixity._mismatches
