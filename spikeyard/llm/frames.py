@@ -7,10 +7,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikeyard.operators.keyed import lookup, stack
 from spikeyard.operators.ordered import preceding
 from spikeyard.runtime import scratch_folder
 
 ROW = "_row"
+_SIEVE_WORDS = 1 << 21
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,6 +46,21 @@ def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
     return wrapped.select(row.alias(ROW)).select(f"{ROW}.*")
 
 
+def attach_sparse(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """Left-join `findings` that concern few of the `rows`, without shuffling the other rows.
+
+    The findings' keys set bits in a broadcast table of at most `_SIEVE_WORDS` longs. A row whose
+    bit is clear has no finding and passes by the join.
+    """
+    word = F.expr(f"pmod(xxhash64({key}) >> 6, {_SIEVE_WORDS})").alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    sieve = F.broadcast(stage(findings.groupBy(word).agg(F.bit_or(bit).alias("_bits"))))
+    sifted = rows.select("*", word).join(sieve, "_word", "left")
+    is_clear = F.nvl(F.col("_bits"), F.lit(0)).bitwiseAND(bit) == 0
+    clear, doubtful = (sifted.where(side).drop("_word", "_bits") for side in (is_clear, ~is_clear))
+    return stack([lookup(doubtful, findings, [key], "left"), clear])
+
+
 def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
     """Add as `name` each row's place, from 0, in the order in which its Parquet table was written.
 

@@ -1,5 +1,6 @@
 """The corpus operators as jobs on a data folder, each with its production settings."""
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -10,14 +11,17 @@ from spikeyard.llm import (
     bpe,
     context_tree,
     curriculum,
+    decontamination,
     fixity,
     jaccard,
     licenses,
+    manifest,
     permutation_index,
     pii,
     quality,
     suffix_dedup,
     unigram,
+    vector_codes,
     warc,
 )
 from spikeyard.llm.expressions import digest, split_words
@@ -156,3 +160,66 @@ def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = {name: f"{data_dir}/{name}" for name in Folder(spark, data_dir).find("*")}
     records = warc.hash_records(warc.read_replicas(spark, folders))
     return fixity.audit(fixity.build_trees(records), list(folders))
+
+
+def _benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    index = decontamination.index_benchmark(spark.read.parquet(table_path(data_dir, "benchmark")))
+    return decontamination.find_leaks(read_documents(spark, data_dir), index)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of each document lie in ten-word windows of which benchmark items."""
+    docs = read_documents(spark, data_dir)
+    return decontamination.annotate(docs, _benchmark_leaks(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def decontaminate(spark: SparkSession, data_dir: str, whole_documents: bool = False) -> DataFrame:
+    """Return the documents without their benchmark passages, or without those that have any."""
+    clean = decontamination.drop_contaminated if whole_documents else decontamination.remove_spans
+    return clean(read_documents(spark, data_dir), _benchmark_leaks(spark, data_dir))
+
+
+def publish_manifest(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Write the Merkle manifest of the documents to a new folder, and return every row's proof."""
+    built = manifest.build_manifest(read_documents(spark, data_dir))
+    manifest.write_manifest(built, manifest_dir)
+    root = F.lit(built.root).cast("string").alias("root")
+    return manifest.prove(built).select("doc_id", "leaf", "subroot", root, "proof")
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Check each document against a published manifest, to find those that were changed."""
+    published = manifest.read_manifest(spark, manifest_dir)
+    return verification_report(published, read_documents(spark, data_dir))
+
+
+def verification_report(published: manifest.Manifest, docs: DataFrame) -> DataFrame:
+    """The result of `manifest.verify`, with a digest of each proof's siblings for the proof."""
+    siblings = "array_join(transform(proof, step -> concat(step.left, step.right)), '')"
+    return manifest.verify(published, docs).selectExpr(
+        *("doc_id", "leaf", "subroot", "root"),
+        f"sha2({siblings}, 256) AS proof_sha256",
+        *("folded_root", "verified"),
+    )
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code every embedding in four bytes, and tell the error of each and of each label."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    rows, codebooks, _ = vector_codes.compress(vectors.select("vec_id", "embedding", "label"))
+    by_label = rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    spelt = ",".join(map(str, codebooks.ravel().tolist()))
+    return lookup(rows, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(spelt.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

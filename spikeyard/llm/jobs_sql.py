@@ -1,4 +1,4 @@
-"""The results of the exact deduplication jobs in DuckDB SQL, for documents with unique ids."""
+"""The results of the exact corpus jobs in DuckDB SQL, for documents with unique ids."""
 
 GROUP_NEAR_DUPLICATES = r"""
 WITH RECURSIVE words AS (
@@ -58,3 +58,38 @@ SELECT doc_id, count(pos) AS n_bytes, count(*) FILTER (gone) AS n_removed,
        sha256(unhex(coalesce(string_agg(byte, '' ORDER BY pos) FILTER (NOT gone), '')))
            AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY ALL"""
+
+FIND_BENCHMARK_LEAKS = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+),
+worded AS MATERIALIZED (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    FROM texts
+),
+words AS (SELECT is_item, id, unnest(range(len(w))) AS pos, unnest(w) AS word FROM worded),
+runs AS MATERIALIZED (
+    SELECT is_item, id, pos, list(word) OVER (
+        PARTITION BY is_item, id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM words
+),
+windows AS (
+    SELECT id AS item_id, run AS gram FROM runs WHERE is_item AND (len(run) = 10 OR pos = 0)
+),
+covered AS (
+    SELECT id, item_id, unnest(range(pos, pos + width)) AS word
+    FROM runs, (SELECT DISTINCT len(gram) AS width FROM windows), windows
+    WHERE NOT is_item AND len(run) >= width AND run[:width] = gram
+),
+leaks AS (
+    SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    FROM covered GROUP BY id
+)
+SELECT id AS doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       items IS NOT NULL AS contaminated
+FROM worded LEFT JOIN leaks USING (id) WHERE NOT is_item"""

@@ -6,8 +6,11 @@ from spikeyard.llm import jobs, jobs_sql
 from tests.comparing import assert_matches_sql
 
 
-@pytest.mark.parametrize("job", [jobs.group_near_duplicates, jobs.remove_repeated_passages])
+@pytest.mark.parametrize(
+    "job", [jobs.group_near_duplicates, jobs.remove_repeated_passages, jobs.find_benchmark_leaks]
+)
 def test_on_the_sample_corpus(spark, sample_dir, job):
-    view = f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet';"
+    tables = ("documents", "benchmark")
+    view = "".join(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet';" for name in tables)
     statement = getattr(jobs_sql, job.__name__.upper())
     assert_matches_sql(job(spark, sample_dir), view + statement, sample_dir)
