@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikeyard.operators.keyed import count_by, lookup, stack
+from spikeyard.operators.keyed import count_by, key_filter, lookup, stack
 from spikeyard.operators.normalize import PATH_ORDER
 
 ALREADY_LOADED = "already_loaded"
@@ -14,6 +14,11 @@ SKIPPED = "skipped"
 LOADED = "loaded"
 
 
+def neurons_of(files: DataFrame, neurons: DataFrame) -> DataFrame:
+    """The neurons of the files' sessions. Bloom filters spare a probe the other row groups."""
+    return key_filter(files, "session_id")(neurons)
+
+
 def sessions_with_neurons(neurons: DataFrame) -> DataFrame:
     """The ids of the sessions that count as loaded, because a neuron of theirs is stored."""
     return neurons.select("session_id").dropna().distinct()
@@ -21,7 +26,8 @@ def sessions_with_neurons(neurons: DataFrame) -> DataFrame:
 
 def skip_loaded_sessions(files: DataFrame, neurons: DataFrame) -> DataFrame:
     """The files whose session has no stored neuron."""
-    return lookup(files, sessions_with_neurons(neurons), ["session_id"], "left_anti")
+    loaded = sessions_with_neurons(neurons_of(files, neurons))
+    return lookup(files, loaded, ["session_id"], "left_anti")
 
 
 def admit(inspected: DataFrame, neurons: DataFrame, order: Sequence[str] = PATH_ORDER) -> DataFrame:
@@ -36,7 +42,7 @@ def admit(inspected: DataFrame, neurons: DataFrame, order: Sequence[str] = PATH_
             inspected.where("size(faults) = 0 AND n_units > 0").select(
                 "session_id", position.alias("closed_at")
             ),
-            neurons.selectExpr("session_id", "true AS closed_before"),
+            neurons_of(inspected, neurons).selectExpr("session_id", "true AS closed_before"),
         ]
     )
     closed = closers.groupBy("session_id").agg(
@@ -81,9 +87,9 @@ def report_totals(report: DataFrame) -> DataFrame:
 
 def stored_units(neurons: DataFrame, files: DataFrame) -> DataFrame:
     """The stored units of the files' sessions; of a unit stored twice the greater id counts."""
-    units = neurons.where("session_id IS NOT NULL AND unit_index IS NOT NULL")
     return (
-        lookup(units, files.select("session_id").distinct(), ["session_id"], "left_semi")
+        neurons_of(files, neurons)
+        .where("unit_index IS NOT NULL")
         .groupBy("session_id", "unit_index")
         .agg(
             F.max("neuron_id").alias("neuron_id"),

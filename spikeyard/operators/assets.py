@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORDING_SUFFIX = ".nwb"
+# The columns that tell one upload of a file from another.
+VERSION = ["asset_path", "content_url", "size_bytes", "modified_at"]
 
 
 def is_recording() -> Column:

@@ -2,6 +2,9 @@
 
 A vertex's `id` is its label, a colon and its key. Properties of other labels are null. An edge has
 `src`, `dst` and `type`, exists once, and never lacks an end.
+
+Sessions, neurons and edges also name their `home`, the session that they come and go with. Subjects
+and regions are shared among sessions and have none.
 """
 
 from typing import NamedTuple
@@ -38,6 +41,8 @@ EDGE_ENDS = {
     PRESENTED_WITH: (NEURON, STIMULUS),
 }
 EDGE_KEY = ["src", "dst"]
+HOME = "home"
+SHARED_LABELS = (SUBJECT, BRAIN_REGION)
 
 
 class Graph(NamedTuple):
@@ -65,12 +70,16 @@ def vertex_key(name: str, label: str) -> Column:
     return F.expr(f"substring({name}, {len(label) + 2})")
 
 
+def _home() -> Column:
+    return F.col("session_id").alias(HOME)
+
+
 def vertices_of(rows: DataFrame, label: str, *properties: Column | str) -> DataFrame:
     """One vertex per row."""
     return rows.select(vertex_id(label).alias("id"), F.lit(label).alias("label"), *properties)
 
 
-def edges_of(rows: DataFrame, edge_type: str, *properties: str) -> DataFrame:
+def edges_of(rows: DataFrame, edge_type: str, *properties: Column | str) -> DataFrame:
     """One edge per row that names both ends."""
     source, target = EDGE_ENDS[edge_type]
     return rows.dropna(subset=[KEY_COLUMNS[source], KEY_COLUMNS[target]]).select(
@@ -86,12 +95,12 @@ def table_vertices(
 ) -> DataFrame:
     """A vertex per table row, and one per region named by `places` or else by the neurons."""
     regions = (neurons if places is None else places).select("brain_region").dropna().distinct()
-    db_id = F.col("neuron_id").alias("db_id")
+    db_id, date = F.col("neuron_id").alias("db_id"), utc_text("session_date").alias("date")
     return stack(
         [
             vertices_of(subjects, SUBJECT, "subject_id"),
-            vertices_of(sessions, SESSION, "session_id", utc_text("session_date").alias("date")),
-            vertices_of(neurons, NEURON, db_id, "unit_index", "brain_region"),
+            vertices_of(sessions, SESSION, "session_id", date, _home()),
+            vertices_of(neurons, NEURON, db_id, "unit_index", "brain_region", _home()),
             vertices_of(regions, BRAIN_REGION, F.col("brain_region").alias("name")),
         ]
     )
@@ -101,9 +110,9 @@ def proposed_edges(sessions: DataFrame, neurons: DataFrame) -> DataFrame:
     """The edges that table rows ask for, whether or not their ends exist."""
     return stack(
         [
-            edges_of(sessions, HAS_SESSION),
-            edges_of(neurons, HAS_NEURON),
-            edges_of(neurons, LOCATED_IN),
+            edges_of(sessions, HAS_SESSION, _home()),
+            edges_of(neurons, HAS_NEURON, _home()),
+            edges_of(neurons, LOCATED_IN, _home()),
         ]
     )
 
@@ -111,9 +120,9 @@ def proposed_edges(sessions: DataFrame, neurons: DataFrame) -> DataFrame:
 def build_graph(subjects: DataFrame, sessions: DataFrame, neurons: DataFrame) -> Graph:
     """The graph of the stored tables. A null or unknown parent gives no edge."""
     edges = [
-        edges_of(sessions.join(subjects, "subject_id", "left_semi"), HAS_SESSION),
-        edges_of(neurons.join(sessions, "session_id", "left_semi"), HAS_NEURON),
-        edges_of(neurons, LOCATED_IN),
+        edges_of(sessions.join(subjects, "subject_id", "left_semi"), HAS_SESSION, _home()),
+        edges_of(neurons.join(sessions, "session_id", "left_semi"), HAS_NEURON, _home()),
+        edges_of(neurons, LOCATED_IN, _home()),
     ]
     return Graph(table_vertices(subjects, sessions, neurons), stack(edges))
 

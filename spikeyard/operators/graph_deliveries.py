@@ -6,7 +6,7 @@ units speak for the stored neurons with the same session and unit index.
 
 from pyspark.sql import DataFrame
 
-from spikeyard.operators.admission import sessions_with_neurons
+from spikeyard.operators.admission import neurons_of, sessions_with_neurons
 from spikeyard.operators.assets import pending_files
 from spikeyard.operators.graph import Graph, proposed_edges, table_vertices
 from spikeyard.operators.keyed import last_per_key, lookup
@@ -19,7 +19,7 @@ def redeliveries(files: DataFrame, sessions: DataFrame, neurons: DataFrame) -> D
     """Per session with stored neurons, the last file that brings it again under a new path."""
     moved = pending_files(files, sessions)
     latest = last_per_key(moved, ["session_id"], PATH_ORDER)
-    return latest.join(sessions_with_neurons(neurons), "session_id")
+    return latest.join(sessions_with_neurons(neurons_of(moved, neurons)), "session_id")
 
 
 def delivered_units(files: DataFrame, units: DataFrame) -> DataFrame:

@@ -84,8 +84,8 @@ def table_owners(subjects: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def experiment_flow(paths: Paths, owners: DataFrame, limit: int | None) -> DataFrame:
     """Subject -> session -> neuron -> region paths: the first `limit` by their keys, or all."""
-    owned = paths.sessions.join(owners, "session_id")
-    flow = lookup(paths.located_neurons, owned, ["session_id"]).select("subject_id", *_PATH_COLUMNS)
+    owned = lookup(paths.sessions, owners, ["session_id"])
+    flow = paths.located_neurons.join(owned, "session_id").select("subject_id", *_PATH_COLUMNS)
     return flow if limit is None else flow.orderBy("subject_id", "session_id", "db_id").limit(limit)
 
 

@@ -1,21 +1,31 @@
 """The key constraints that Parquet does not enforce, and column profiles of stored tables."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StringType
 
-from spikeyard.operators.keyed import count_by, stack
+from spikeyard.operators.keyed import count_by, key_filter, lookup, stack
+from spikeyard.runtime import concurrently
 from spikeyard.sources.tables import RawTables, StoredTables
 
 PRIMARY_KEY = "primary_key"
 FOREIGN_KEY = "foreign_key"
 NATURAL_KEY = "natural_key"
 
+# The table that each table refers to, by that table's first column.
+_PARENTS = {"sessions": "subjects", "neurons": "sessions", "trials": "sessions"}
+_EXAMPLES = 5
+
 Offences = dict[tuple[str, str], DataFrame]
 
 
+class BrokenKeyError(ValueError):
+    """A write was refused because its rows would break a primary or foreign key."""
+
+
 def find_offences(stored: StoredTables, raw: RawTables) -> Offences:
     """Per table and rule, the offending key values with their numbers of rows.
 
@@ -39,6 +49,48 @@ def find_offences(stored: StoredTables, raw: RawTables) -> Offences:
     }
 
 
+def staged_offences(stored: StoredTables, staged: Mapping[str, DataFrame]) -> Offences:
+    """The primary and foreign keys that some `staged` rows break; `stored` includes those rows.
+
+    The stored tables are only probed for the staged keys, so the cost follows the size of the write
+    and an old offence elsewhere does not count against it.
+    """
+
+    def near(rows: DataFrame, new: DataFrame, key: str) -> DataFrame:
+        if new.schema[key].dataType == StringType():
+            return key_filter(new, key)(rows).select(key)
+        # New ids lie above the old ones, so their range lets Parquet skip all earlier files.
+        least, greatest = new.agg(F.min(key), F.max(key)).first()
+        within = rows.select(key).where(F.col(key).between(least, greatest))
+        return lookup(within, new.select(key), [key], "left_semi")
+
+    def clashes(name: str) -> DataFrame:
+        new, key = staged[name], staged[name].columns[0]
+        keyless = new.select(key).where(F.isnull(key))
+        return _not_identifying(near(getattr(stored, name), new, key).union(keyless), key)
+
+    def orphans(name: str) -> DataFrame:
+        new, parents = staged[name], getattr(stored, _PARENTS[name])
+        return _dangling(new, near(parents, new, parents.columns[0]), parents.columns[0])
+
+    checks = {(name, PRIMARY_KEY): partial(clashes, name) for name in staged}
+    checks |= {(name, FOREIGN_KEY): partial(orphans, name) for name in staged if name in _PARENTS}
+    return dict(zip(checks, concurrently(stored.sessions.sparkSession, checks.values())))
+
+
+def require_keys(stored: StoredTables, staged: Mapping[str, DataFrame]) -> None:
+    """Raise BrokenKeyError if there are any `staged_offences`."""
+    if staged:
+        refuse(list_violations(staged_offences(stored, staged)))
+
+
+def refuse(violations: DataFrame) -> None:
+    """Raise BrokenKeyError with the first few rows of `list_violations`, if it has any."""
+    examples = violations.orderBy(*violations.columns).take(_EXAMPLES)
+    if examples:
+        raise BrokenKeyError("; ".join("{} {} {} in {} row(s)".format(*row) for row in examples))
+
+
 def _not_identifying(rows: DataFrame, key: str) -> DataFrame:
     return count_by(rows, [key], "n_violations").where(f"{key} IS NULL OR n_violations > 1")
 

@@ -1,7 +1,7 @@
 """Joins and selections by key that stay parallel when one key holds most of the rows."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _TOP_K_SALTS = 1024
 _SIEVE_SLOTS = 1 << 22
+_MOST_PUSHED_KEYS = 2000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,16 +25,40 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is in `wanted`, with most others dropped before any shuffle.
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`, and a few others, without a shuffle of the rows.
 
     The keys' hash slots are broadcast as a sieve. There are at most `_SIEVE_SLOTS` of them, however
-    many keys are wanted. An exact join follows.
+    many keys are wanted.
     """
     slot = F.expr(f"pmod(hash({key}), {_SIEVE_SLOTS})")
     sieve = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
-    sifted = rows.join(sieve, slot == F.col("_slot"), "left_semi")
-    return lookup(sifted, wanted.select(key), [key], "left_semi")
+    return rows.join(sieve, slot == F.col("_slot"), "left_semi")
+
+
+def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`, with most others dropped before any shuffle."""
+    return lookup(sift(rows, wanted, key), wanted.select(key), [key], "left_semi")
+
+
+def one_of(text: str, values: Iterable[str]) -> Column:
+    """Whether a SQL expression equals one of the texts. Unlike `isin`, it is built in one call."""
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in sorted(values))
+    return F.expr(f"{text} IN ({literals})" if literals else "false")
+
+
+def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of any table whose text `key` is in `wanted` and not null.
+
+    Up to `_MOST_PUSHED_KEYS` keys become a filter that reaches the scan, where Parquet skips row
+    groups by their ranges, dictionaries and Bloom filters. More keys are matched by `restrict`.
+    """
+    keys = wanted.select(key).dropna()
+    found = [value for (value,) in keys.distinct().take(_MOST_PUSHED_KEYS + 1)]
+    if len(found) > _MOST_PUSHED_KEYS:
+        return partial(restrict, wanted=keys, key=key)
+    condition = one_of(key, found)
+    return lambda rows: rows.where(condition)
 
 
 def bring_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

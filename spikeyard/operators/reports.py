@@ -17,6 +17,16 @@ def with_row_counts(sessions: DataFrame, neurons: DataFrame, trials: DataFrame)
     )
 
 
+def with_contents(sessions: DataFrame, neurons: DataFrame, trials: DataFrame) -> DataFrame:
+    """Add to `with_row_counts` the elements of all trains, `n_spikes`, and distinct `n_regions`."""
+    recorded = neurons.groupBy("session_id").agg(
+        F.expr("sum(array_size(spike_times)) AS n_spikes"),
+        F.expr("count(DISTINCT brain_region) AS n_regions"),
+    )
+    counted = with_row_counts(sessions, neurons, trials)
+    return counted.join(recorded, "session_id", "left").fillna(0, ["n_spikes", "n_regions"])
+
+
 def session_summary(
     subjects: DataFrame, sessions: DataFrame, neurons: DataFrame, trials: DataFrame
 ) -> DataFrame:

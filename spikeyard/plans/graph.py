@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikeyard.operators import (
+    admission,
     graph,
     graph_deliveries,
     graph_reports,
@@ -13,9 +14,10 @@ from spikeyard.operators import (
     traversal,
 )
 from spikeyard.operators.keyed import flag_new, upsert
-from spikeyard.plans.loading import adopt_tables, derived_graph, rebuild_graph, stored_graph
+from spikeyard.plans.graph_store import Excerpt, replace_sessions, store_graph, stored_graph
+from spikeyard.plans.loading import adopt_tables, derived_graph, rebuild_graph
 from spikeyard.runtime import materialize, materialize_counted
-from spikeyard.sources.tables import read_table, read_tables
+from spikeyard.sources.tables import read_raw, read_table, read_tables
 from spikeyard.sources.warehouse import Change, Warehouse
 
 
@@ -24,8 +26,9 @@ def load_graph(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
     Returns each vertex with its degrees, where a zero points to a missing link.
     """
-    written = Warehouse(spark, warehouse_dir).publish(**_table_graph(spark, data_dir)._asdict())
-    vertices, edges = stored_graph(written)
+    change = Warehouse(spark, warehouse_dir).begin()
+    store_graph(change, _table_graph(spark, data_dir))
+    vertices, edges = stored_graph(change.commit())
     described = vertices.select("id", "label", "date", "unit_index", "brain_region")
     return graph.with_degrees(described, edges)
 
@@ -39,10 +42,10 @@ def merge_vertices(
     """
     change = _begin_on_graph(spark, data_dir, warehouse_dir)
     files = _files(spark, data_dir)
-    incoming = graph_deliveries.delivered_vertices(
-        files, _units_of(files, spark, data_dir), read_table(spark, data_dir, "neurons")
-    )
-    change.replace("vertices", upsert(change.read("vertices"), materialize(incoming), ["id"]))
+    incoming = materialize(graph_deliveries.delivered_vertices(*_delivery(files, data_dir)))
+    excerpt = Excerpt(change, files, incoming)
+    vertices, edges = excerpt.found
+    excerpt.revise(graph.Graph(upsert(vertices, incoming, ["id"]), edges))
     return change.commit().read("vertices").select("id", "label", "date", "brain_region")
 
 
@@ -52,14 +55,12 @@ def merge_edges(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     Nothing is removed, so a neuron that moved is then in both regions.
     """
     change = _begin_on_graph(spark, data_dir, warehouse_dir)
-    before = stored_graph(change)
-    files = _files(spark, data_dir)
-    proposals = graph_deliveries.delivered_edges(
-        files, _units_of(files, spark, data_dir), read_table(spark, data_dir, "neurons")
-    )
-    added = change.append("edges", graph.missing_edges(before, proposals))
+    before, files = change.read("edges"), _files(spark, data_dir)
+    proposals = materialize(graph_deliveries.delivered_edges(*_delivery(files, data_dir)))
+    excerpt = Excerpt(change, files, proposals.selectExpr("explode(array(src, dst)) AS id"))
+    added = change.append("edges", graph.missing_edges(excerpt.found, proposals))
     change.commit()
-    return flag_new(before.edges, added)
+    return flag_new(before, added).drop(graph.HOME)
 
 
 def detach_delete_sessions(
@@ -70,9 +71,10 @@ def detach_delete_sessions(
     Returns the remaining vertices with the edges they kept and lost.
     """
     change = _begin_on_graph(spark, data_dir, warehouse_dir)
-    before = stored_graph(change)
-    doomed = materialize(graph.session_members(before, _files(spark, data_dir)))
-    change.write(replace=graph.detach_delete(before, doomed)._asdict())
+    before, files = stored_graph(change), _files(spark, data_dir)
+    excerpt = Excerpt(change, files)
+    doomed = materialize(graph.session_members(excerpt.found, files))
+    excerpt.revise(graph.detach_delete(excerpt.found, doomed))
     return graph.edge_losses(before, stored_graph(change.commit()))
 
 
@@ -82,19 +84,17 @@ def replace_session_graph(
     """Make the graph follow corrected files that came under a new path.
 
     Each such session's part of the graph is rebuilt from its latest file, with the stored neuron
-    ids. Returns all edges.
+    ids, and only the files that hold something outdated are rewritten. Returns all edges.
     """
     change = _begin_on_graph(spark, data_dir, warehouse_dir)
-    before = stored_graph(change)
     sessions, neurons = read_tables(spark, data_dir, "sessions", "neurons")
     files = materialize(graph_deliveries.redeliveries(_files(spark, data_dir), sessions, neurons))
-    units = materialize(_units_of(files, spark, data_dir))
+    delivery = _delivery(files, data_dir)
     incoming = graph.Graph(
-        graph_deliveries.delivered_vertices(files, units, neurons),
-        graph_deliveries.delivered_edges(files, units, neurons),
+        graph_deliveries.delivered_vertices(*delivery), graph_deliveries.delivered_edges(*delivery)
     )
-    change.write(replace=graph.replace_sessions(before, files, incoming)._asdict())
-    return change.commit().read("edges")
+    replace_sessions(change, files, incoming)
+    return change.commit().read("edges").drop(graph.HOME)
 
 
 def reconcile_graph(
@@ -102,7 +102,7 @@ def reconcile_graph(
 ) -> DataFrame:
     """Make the stored graph that of the tables again, and list the repairs that this took.
 
-    Run it after graph jobs whose follow-up never came. A graph that is right is not rewritten.
+    Run it after graph jobs whose follow-up never came. Files that are right are not rewritten.
     """
     change = _begin_on_graph(spark, data_dir, warehouse_dir)
     adopt_tables(change, data_dir, "subjects", "sessions", "neurons")
@@ -193,7 +193,7 @@ def _begin_on_graph(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """A change on the warehouse's graph, which starts as that of the data folder's tables."""
     change = Warehouse(spark, warehouse_dir).begin()
     if "vertices" not in change:
-        change.write(replace=_table_graph(spark, data_dir)._asdict())
+        store_graph(change, _table_graph(spark, data_dir))
     return change
 
 
@@ -201,6 +201,10 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.identified_headers(read_table(spark, data_dir, "raw_sessions"))
 
 
-def _units_of(files: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    units = normalize.unit_regions(*read_tables(spark, data_dir, "raw_units", "raw_electrodes"))
-    return graph_deliveries.delivered_units(files, units)
+def _delivery(files: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The files, their located units, and the stored neurons of their sessions."""
+    spark = files.sparkSession
+    raw = read_raw(spark, data_dir, files)
+    located = normalize.unit_regions(raw.units, raw.electrodes)
+    units = materialize(graph_deliveries.delivered_units(files, located))
+    return files, units, admission.neurons_of(files, read_table(spark, data_dir, "neurons"))

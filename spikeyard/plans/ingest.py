@@ -5,20 +5,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spikeyard.operators import admission, assets, graph_reports, integrity, validation
-from spikeyard.operators.keyed import restrict
-from spikeyard.operators.reports import region_totals, with_row_counts
+from spikeyard.operators.keyed import key_filter, lookup
+from spikeyard.operators.reports import region_totals, with_contents, with_row_counts
+from spikeyard.plans.graph_store import stored_graph
 from spikeyard.plans.loading import (
+    GRAPH_LOG,
+    QUARANTINE,
     Load,
     adopt_tables,
+    commit_tables,
     create_empty_tables,
-    stored_graph,
+    find_pending,
+    rebuild_graph,
     stored_tables,
-    unloaded,
 )
 from spikeyard.plans.reports import standard_reports, stored_graph_reports
-from spikeyard.runtime import concurrently, materialize
-from spikeyard.sources import nwb, recordings
+from spikeyard.runtime import concurrently, materialize, materialize_counted
+from spikeyard.sources import archive, recordings
 from spikeyard.sources.tables import (
+    RAW_NAMES,
     STORED_NAMES,
     existing_paths,
     read_raw,
@@ -26,21 +31,25 @@ from spikeyard.sources.tables import (
     read_table,
 )
 from spikeyard.sources.uploads import decode_uploads
-from spikeyard.sources.warehouse import Warehouse
+from spikeyard.sources.warehouse import Change, Warehouse
+
+# What decoding found in each file, and the versions of binary files that a load has rejected.
+DECODED_FILES = "decoded_files"
+REFUSED_VERSIONS = "refused_versions"
 
 
 def create_tables(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Start the four tables afresh as typed copies of the data folder's.
+    """Start the four tables afresh as typed copies of the data folder's, bucketed by session.
 
-    The result profiles each column as read back, so a lossy copy shows at once. Afterwards
-    `spark.sql` knows the tables by name.
+    With `strict`, rows that break a key fail the job. The result profiles each column as read back,
+    so a lossy copy shows at once. Afterwards `spark.sql` knows the tables by name.
     """
     change = Warehouse(spark, warehouse_dir).begin()
     create_empty_tables(change)
     change.write(append=read_stored(spark, data_dir)._asdict())
-    snapshot = change.commit()
+    snapshot = commit_tables(change, strict)
     snapshot.register_views()
     return integrity.profile_columns(stored_tables(snapshot)._asdict())
 
@@ -51,33 +60,68 @@ def incremental_ingest(
     """Bring the tables and the graph up to date with the archive listing.
 
     This is the routine load. It is one commit, so after a failure it is simply run again. Faulty
-    files are quarantined, or with `strict` fail the job before any table is written. Returns all
-    sessions with their row counts.
+    files are quarantined. With `strict` they fail the job instead, and so does any row that would
+    break a key. Returns all sessions with their row counts.
     """
     change = Warehouse(spark, warehouse_dir).begin()
     adopt_tables(change, data_dir, *STORED_NAMES)
-    listing = assets.listed_recordings(read_table(spark, data_dir, "assets"))
-    load = Load(change, listing, read_raw(spark, data_dir))
+    load = Load.from_raw_tables(change, find_pending(_listing(spark, data_dir), change), data_dir)
     if strict:
         validation.require_sound(load.faults)
     load.write()
-    _, sessions, neurons, trials = stored_tables(change.commit())
+    _, sessions, neurons, trials = stored_tables(commit_tables(change, strict))
     return with_row_counts(sessions, neurons, trials)
 
 
+def ingest_nwb_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Take the archive's new binary recordings all the way into the tables and the graph.
+
+    A file is opened only if no load has taken its path or rejected this very version of it. Files
+    that are missing, broken or faulty are quarantined whole. Every other one replaces its session's
+    part of the graph, even if the tables skip it. All of it is one commit, which is refused if a
+    row would break a key. Returns all sessions with their neurons, trials, spikes and regions.
+    """
+    change = Warehouse(spark, warehouse_dir).begin()
+    adopt_tables(change, data_dir, *STORED_NAMES)
+    listing = _listing(spark, data_dir).select(*assets.VERSION)
+    if QUARANTINE not in change:
+        change.drop(REFUSED_VERSIONS)
+    if REFUSED_VERSIONS in change:
+        listing = lookup(listing, change.read(REFUSED_VERSIONS), assets.VERSION, "left_anti")
+    pending = find_pending(listing, change)
+
+    steps = [partial(archive.decode_files, pending, existing_paths(spark, data_dir, "blobs"))]
+    if "vertices" not in change:
+        steps.append(partial(rebuild_graph, change))
+    files, *_ = concurrently(spark, steps)
+    load = Load(change, pending, recordings.flatten(files), broken=recordings.broken_files(files))
+    load.write(refresh_graph=True)
+
+    judged = load.faults.join(files.where("fetched"), "asset_path", "left_semi")
+    refused = pending.select(*assets.VERSION).join(judged, "asset_path", "left_semi")
+    if not refused.isEmpty():
+        change.append(REFUSED_VERSIONS, refused)
+    _, sessions, neurons, trials = stored_tables(commit_tables(change, enforce_keys=True))
+    return with_contents(sessions, neurons, trials)
+
+
 def refresh_graph_and_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load what is new, let corrected files overrule the graph, and report on that graph.
 
     Stored rows never change, so the graph is where a redelivered session shows its new subject,
-    date and regions. The five graph reports are written in the same commit. Returns each session
-    of the graph with its subject, neurons and regions.
+    date and regions, even if an earlier load has skipped the file. The five graph reports are
+    written in the same commit. Returns the graph's sessions with subject, neurons and regions.
     """
     change = Warehouse(spark, warehouse_dir).begin()
     adopt_tables(change, data_dir, *STORED_NAMES)
-    listing = assets.listed_recordings(read_table(spark, data_dir, "assets"))
-    Load(change, listing, read_raw(spark, data_dir)).write(refresh_graph=True)
+    if not change.recall("graph"):
+        rebuild_graph(change)
+    pending = find_pending(_listing(spark, data_dir), change, GRAPH_LOG)
+    Load.from_raw_tables(change, pending, data_dir).write(refresh_graph=True)
     if not change.recall("graph_reported"):
         reports = stored_graph_reports(stored_graph(change))
         change.write(replace=reports)
@@ -94,8 +138,8 @@ def append_sessions(
     """
     change = Warehouse(spark, warehouse_dir).begin()
     adopt_tables(change, data_dir, *STORED_NAMES)
-    raw = read_raw(spark, data_dir)
-    load = Load(change, validation.decoded_paths(raw), raw)
+    pending = find_pending(validation.decoded_paths(read_raw(spark, data_dir)), change)
+    load = Load.from_raw_tables(change, pending, data_dir)
     load.write()
     change.commit()
     return admission.load_outcomes(load.files)
@@ -115,10 +159,10 @@ def ingest_report(
         change.read(name) if name in change else read_table(spark, data_dir, name)
         for name in ("sessions", "neurons")
     )
-    listing = assets.listed_recordings(read_table(spark, data_dir, "assets")).select("asset_path")
+    listing = _listing(spark, data_dir).select("asset_path")
     listed = materialize(assets.mark_pending(listing, sessions))
     pending = listed.where("pending").select("asset_path")
-    raw = validation.narrow_to(read_raw(spark, data_dir), pending)
+    raw = read_raw(spark, data_dir, pending)
     admitted = admission.admit(materialize(validation.inspect_files(pending, raw)), neurons)
     outcomes = admission.load_report(listed.where("NOT pending"), admitted)
     report = change.replace("ingest_report", outcomes)
@@ -137,8 +181,7 @@ def rebuild_and_report(
     """
     change = Warehouse(spark, warehouse_dir).begin()
     create_empty_tables(change)
-    listing = assets.listed_recordings(read_table(spark, data_dir, "assets"))
-    Load(change, listing, read_raw(spark, data_dir)).write()
+    Load.from_raw_tables(change, find_pending(_listing(spark, data_dir), change), data_dir).write()
     change.write(replace=standard_reports(change))
     return region_totals(change.commit().read("neurons"))
 
@@ -152,26 +195,45 @@ def scan_recordings(
     job. Returns each file's status, header and sizes.
     """
     files = materialize(decode_uploads(read_table(spark, data_dir, "uploads")))
-    _publish_decoded(Warehouse(spark, warehouse_dir), files)
+    change = Warehouse(spark, warehouse_dir).begin()
+    _merge_decoded(change, files)
+    change.replace("broken_files", recordings.broken_files(files))
+    change.commit()
     return recordings.describe(files).withColumnRenamed("asset_path", "upload_path")
 
 
 def decode_nwb_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    from_manifest: bool = False,
 ) -> DataFrame:
     """Unpack the latest version of each listed NWB file into the four raw tables.
 
     Files come from the archive's store, the table `blobs`, or without one are read in place by URL.
-    A file that cannot be opened or lacks a required dataset is listed in `broken_files` with the
-    cause. Returns each file's status, header and sizes.
+    A version that was opened before is not opened again. With `from_manifest`, only the files that
+    `discover_assets` found pending are considered. A file that cannot be opened or lacks a required
+    dataset is listed in `broken_files` with the cause. Returns each file's status, header and
+    sizes, whenever it was decoded.
     """
-    listing = assets.listed_recordings(read_table(spark, data_dir, "assets"))
-    if existing_paths(spark, data_dir, "blobs"):
-        files = nwb.decode_stored(listing, read_table(spark, data_dir, "blobs"))
-    else:
-        files = nwb.decode_remote(listing)
-    _publish_decoded(Warehouse(spark, warehouse_dir), files)
-    return recordings.describe(files)
+    change = Warehouse(spark, warehouse_dir).begin()
+    listing = change.read("manifest") if from_manifest else _listing(spark, data_dir)
+    unopened = listing = materialize(listing.select(*assets.VERSION))
+    if is_rerun := DECODED_FILES in change:
+        known = change.read(DECODED_FILES)
+        unopened = materialize(lookup(listing, known.where("fetched"), assets.VERSION, "left_anti"))
+    files = archive.decode_files(unopened, existing_paths(spark, data_dir, "blobs"))
+
+    found = unopened.join(recordings.describe(files, "error", "fetched"), "asset_path")
+    news = lookup(found, known, found.columns, "left_anti") if is_rerun else found
+    news, n_news = materialize_counted(news)
+    if n_news or not is_rerun:
+        _merge_decoded(change, files)
+        change.upsert(DECODED_FILES, news, ["asset_path"])
+        outcomes = change.read(DECODED_FILES).select("asset_path", "status", "error")
+        change.replace("broken_files", recordings.broken_files(outcomes))
+    described = change.commit().read(DECODED_FILES).join(listing, "asset_path", "left_semi")
+    return described.drop(*assets.VERSION[1:], "error", "fetched")
 
 
 def ingest_uploads(
@@ -185,31 +247,30 @@ def ingest_uploads(
     change = Warehouse(spark, warehouse_dir).begin()
     adopt_tables(change, change.warehouse.root, *STORED_NAMES)
     uploads = read_table(spark, data_dir, "uploads")
-    new = materialize(unloaded(uploads.selectExpr("upload_path AS asset_path"), change))
-    files = materialize(decode_uploads(restrict(uploads, new.toDF("upload_path"), "upload_path")))
-    raw = recordings.flatten(files)
-    Load(change, raw.sessions, raw, broken=recordings.broken_files(files)).write()
+    pending = find_pending(uploads.selectExpr("upload_path AS asset_path").distinct(), change)
+    is_new = key_filter(pending.selectExpr("asset_path AS upload_path"), "upload_path")
+    files = materialize(decode_uploads(is_new(uploads)))
+    Load(change, pending, recordings.flatten(files), broken=recordings.broken_files(files)).write()
     neurons = change.commit().read("neurons")
     return neurons.select(
         "neuron_id", "session_id", "unit_index", "brain_region", "n_spikes", "mean_firing_rate"
     )
 
 
-def _publish_decoded(warehouse: Warehouse, files: DataFrame) -> None:
-    """Merge decoded files into the raw tables by path. Only a known path forces a rewrite."""
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assets.listed_recordings(read_table(spark, data_dir, "assets"))
+
+
+def _merge_decoded(change: Change, files: DataFrame) -> None:
+    """Stage decoded files in the raw tables, in place of any earlier rows with their paths."""
     raw = recordings.flatten(files)
-    paths = raw.sessions.select("asset_path")
-    change = warehouse.begin()
-    adopt_tables(change, warehouse.root, *raw.named("raw"))
+    paths = files.where(files.status == recordings.OK).select("asset_path")
+    shards = change.shards_of(paths, "asset_path")
+    adopt_tables(change, change.warehouse.root, *RAW_NAMES)
 
     def merge(name: str, rows: DataFrame) -> None:
-        stored = change.read(name)
-        if not change.paths(name) or stored.join(paths, "asset_path", "left_semi").isEmpty():
-            change.append(name, rows)
-        else:
-            change.replace(name, stored.join(paths, "asset_path", "left_anti").unionByName(rows))
-
-    merges = [partial(merge, *table) for table in raw.named("raw").items()]
-    set_aside = partial(change.replace, "broken_files", recordings.broken_files(files))
-    concurrently(warehouse.spark, [*merges, set_aside])
-    change.commit()
+        change.delete(name, paths, shards)
+        change.append(name, rows)
+
+    if shards:
+        concurrently(change.spark, [partial(merge, *table) for table in raw.named("raw").items()])

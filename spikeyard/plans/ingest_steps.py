@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from spikeyard.operators import admission, assets, integrity, normalize, validation
 from spikeyard.operators.keyed import count_by, flag_new
-from spikeyard.plans.loading import adopt_tables
-from spikeyard.sources.tables import read_raw, read_stored, read_table, read_tables
+from spikeyard.plans.loading import adopt_tables, commit_tables
+from spikeyard.sources.tables import STORED_NAMES, read_raw, read_stored, read_table, read_tables
 from spikeyard.sources.warehouse import Warehouse
 
 _APPENDED_FILES = "appended_trial_files"
@@ -111,14 +111,15 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_trials(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Add just the trials of sessions that have no neurons yet, with the next free ids.
 
-    Files are not validated here, but each is appended only once. Returns the added rows.
+    Files are not validated here, but each is appended only once. With `strict`, a trial whose
+    session is not stored fails the job, and nothing is added. Returns the added rows.
     """
     change = Warehouse(spark, warehouse_dir).begin()
-    adopt_tables(change, data_dir, "trials")
+    adopt_tables(change, data_dir, *STORED_NAMES)
     files = skip_loaded_sessions(spark, data_dir)
     if _APPENDED_FILES in change:
         files = files.join(change.read(_APPENDED_FILES), "asset_path", "left_anti")
@@ -126,7 +127,7 @@ def append_trials(
     trials = normalize.trial_rows(files, read_table(spark, data_dir, "raw_trials"), after)
     appended = change.append("trials", trials)
     change.append(_APPENDED_FILES, files.select("asset_path"))
-    change.commit()
+    commit_tables(change, strict)
     return appended
 
 
@@ -144,18 +145,19 @@ def insert_new_subjects(
 
 
 def insert_new_sessions(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Add the incoming sessions that are absent, the first file winning, and list all sessions.
 
-    `n_ignored` counts the files with the session's identifier that did not supply its row.
+    `n_ignored` counts the files with the session's identifier that did not supply its row. With
+    `strict`, a session whose subject is not stored fails the job, and nothing is added.
     """
     change = Warehouse(spark, warehouse_dir).begin()
-    adopt_tables(change, data_dir, "sessions")
+    adopt_tables(change, data_dir, *STORED_NAMES)
     stored = change.read("sessions")
     files = session_metadata(spark, data_dir)
     added = change.append("sessions", normalize.new_sessions(files, stored))
-    change.commit()
+    commit_tables(change, strict)
     return (
         flag_new(stored, added)
         .join(count_by(files, ["session_id"], "n_files"), "session_id", "left")
@@ -186,16 +188,20 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_integrity(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Test the primary, foreign and natural keys of the stored and incoming tables.
 
     Parquet enforces none of them. Returns a count per rule; the offending keys are written as
-    `violations`.
+    `violations`. With `strict`, a broken primary or foreign key of a stored table then fails the
+    job. The jobs that write these tables take the same option, and check before they commit.
     """
     stored, raw = read_stored(spark, data_dir), read_raw(spark, data_dir)
     offences = integrity.find_offences(stored, raw)
     violations = integrity.list_violations(offences)
-    written = Warehouse(spark, warehouse_dir).publish(violations=violations)
+    written = Warehouse(spark, warehouse_dir).publish(violations=violations).read("violations")
+    if strict:
+        declared = written.table_name.isin(*STORED_NAMES) & (written.rule != integrity.NATURAL_KEY)
+        integrity.refuse(written.where(declared))
     tables = stored._asdict() | raw.named("raw")
-    return integrity.count_violations(tables, list(offences), written.read("violations"))
+    return integrity.count_violations(tables, list(offences), written)

@@ -6,14 +6,25 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spikeyard.operators import admission, assets, graph, graph_deliveries, normalize, validation
+from spikeyard.operators import (
+    admission,
+    assets,
+    graph,
+    graph_deliveries,
+    integrity,
+    normalize,
+    validation,
+)
 from spikeyard.operators.keyed import stack
+from spikeyard.plans.graph_store import replace_sessions, store_graph, stored_graph
 from spikeyard.runtime import concurrently, materialize
 from spikeyard.schemas import SCHEMAS
-from spikeyard.sources.tables import STORED_NAMES, RawTables, StoredTables, existing_paths
-from spikeyard.sources.warehouse import Change, Snapshot
+from spikeyard.sources.tables import STORED_NAMES, RawTables, StoredTables, read_raw, table_path
+from spikeyard.sources.warehouse import Change, Snapshot, Warehouse
 
+# The files that the tables have taken or skipped, and those that the present graph has taken.
 LOAD_LOG = "load_log"
+GRAPH_LOG = "graph_log"
 QUARANTINE = "quarantine"
 
 _ACCEPTED = f"status != '{admission.REJECTED}'"
@@ -26,10 +37,13 @@ _DERIVED, _REFRESHED = "derived", "refreshed"
 
 
 def create_empty_tables(change: Change) -> None:
-    """Recreate the four tables without rows and drop what was derived from their old content."""
-    change.drop(*graph.Graph._fields, LOAD_LOG, QUARANTINE)
+    """Recreate the four tables without rows and drop what was derived from their old content.
+
+    Sessions, neurons and trials are bucketed alike by session, and stay so through later loads.
+    """
+    change.drop(*graph.Graph._fields, LOAD_LOG, GRAPH_LOG, QUARANTINE)
     for name in STORED_NAMES:
-        change.create(name, SCHEMAS[name])
+        change.create(name, SCHEMAS[name], bucketed="session_id" in SCHEMAS[name].names)
 
 
 def adopt_tables(change: Change, data_dir: str, *names: str) -> None:
@@ -37,9 +51,11 @@ def adopt_tables(change: Change, data_dir: str, *names: str) -> None:
 
     Before the very first load the data folder has none either, and they start empty.
     """
+    source = Warehouse(change.spark, data_dir).snapshot()
     for name in names:
         if name not in change:
-            change.adopt(name, existing_paths(change.spark, data_dir, name), SCHEMAS[name])
+            paths = source.paths(name) if name in source else [table_path(data_dir, name)]
+            change.adopt(name, paths, SCHEMAS[name], source.released(name))
 
 
 def stored_tables(snapshot: Snapshot) -> StoredTables:
@@ -47,9 +63,16 @@ def stored_tables(snapshot: Snapshot) -> StoredTables:
     return StoredTables(*map(snapshot.read, STORED_NAMES))
 
 
-def stored_graph(snapshot: Snapshot) -> graph.Graph:
-    """A warehouse's vertices and edges."""
-    return graph.Graph(*map(snapshot.read, graph.Graph._fields))
+def commit_tables(change: Change, enforce_keys: bool) -> Snapshot:
+    """Commit a change to the four tables; with `enforce_keys`, only if its rows break no key.
+
+    Otherwise it raises `integrity.BrokenKeyError`, and readers see none of the change.
+    """
+    if enforce_keys:
+        written = [name for name in STORED_NAMES if change.appended_since(name, change.version)]
+        tables = stored_tables(change)
+        integrity.require_keys(tables, {name: change.staged(name) for name in written})
+    return change.commit()
 
 
 def derived_graph(snapshot: Snapshot) -> graph.Graph:
@@ -59,47 +82,60 @@ def derived_graph(snapshot: Snapshot) -> graph.Graph:
 
 def rebuild_graph(change: Change) -> None:
     """Make the stored graph that of the tables, and note so for the loads to come."""
-    change.write(replace=derived_graph(change)._asdict())
-    change.note("graph", _DERIVED, _GRAPH_AND_SOURCES)
+    store_graph(change, derived_graph(change))
+    _note_graph(change, _DERIVED)
+
 
+def _note_graph(change: Change, state: str) -> None:
+    if state == _DERIVED:
+        change.drop(GRAPH_LOG)
+    change.note("graph", state, _GRAPH_AND_SOURCES)
 
-def unloaded(listing: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The listed files that no session came from and that no earlier load took or skipped."""
+
+def find_pending(listing: DataFrame, snapshot: Snapshot, log: str = LOAD_LOG) -> DataFrame:
+    """The listed files that no session came from and that are not in a log, in a scratch table.
+
+    `is_logged` tells those that the tables have taken or skipped before.
+    """
     done = snapshot.read("sessions").select("nwb_asset_path")
-    if LOAD_LOG in snapshot:
-        done = done.union(snapshot.read(LOAD_LOG).select("asset_path"))
-    return assets.pending_files(listing, done)
+    if log in snapshot:
+        done = done.union(snapshot.read(log).select("asset_path"))
+    pending = assets.pending_files(listing, done)
+    if log == LOAD_LOG or LOAD_LOG not in snapshot:
+        return materialize(pending).withColumn("is_logged", F.lit(False))
+    logged = snapshot.read(LOAD_LOG).selectExpr("asset_path", "true AS is_logged")
+    return materialize(pending.join(logged, "asset_path", "left").fillna({"is_logged": False}))
 
 
 class Load:
     """One load, staged in a change. Creating it decides every file's fate and writes no table.
 
-    `listing` has one row per `asset_path` and the columns of `order`, which says what "first"
-    means where files compete. `broken` names files, with a `status`, that could not be decoded.
-
-    Rows of files that are not pending are dropped at the scan, and the raw units and trials, which
-    are nearly all of the bytes, are scanned once.
+    `pending` comes from `find_pending` and has the columns of `order`, which says what "first"
+    means where files compete. `raw` holds the rows of these files only. `broken` names files, with
+    a `status`, that could not be decoded.
 
-    Loaded and skipped files go to the load log and are never looked at again. The log is needed
-    because a file that fills an existing session leaves no trace of its path in `sessions`.
-    Rejected files go to the quarantine and are retried, since their rows may only be late.
+    Loaded and skipped files go to the load log, and the tables never take them again. The log is
+    needed because a file that fills an existing session leaves no trace of its path in `sessions`.
+    Rejected files go to the quarantine and can be tried again, since their rows may only be late.
     """
 
     def __init__(
         self,
         change: Change,
-        listing: DataFrame,
+        pending: DataFrame,
         raw: RawTables,
         order: Sequence[str] = normalize.PATH_ORDER,
         broken: DataFrame | None = None,
     ):
-        self._change = change
-        self._order = order
+        self._change, self._raw, self._order = change, raw, order
         self._stored = stored_tables(change)
         self._graph_state = change.recall("graph")
 
+        pending = pending.select(*order, "is_logged")
+        if broken is not None:
+            pending = pending.join(broken, "asset_path", "left_anti")
         last_ids = [partial(self._last_id, name) for name in _ID_COLUMNS]
-        _, *found = concurrently(change.spark, [partial(self._decide, listing, raw), *last_ids])
+        _, *found = concurrently(change.spark, [partial(self._decide, pending), *last_ids])
         self._last_ids = dict(zip(_ID_COLUMNS, found))
 
         self.faults = validation.list_faults(self.files)
@@ -107,23 +143,41 @@ class Load:
             undecoded = broken.selectExpr("asset_path", "status AS reason", "1L AS n_rows")
             self.faults = self.faults.unionByName(undecoded)
 
-    def _decide(self, listing: DataFrame, raw: RawTables) -> None:
-        pending = materialize(unloaded(listing.select(*self._order), self._change))
-        raw = validation.narrow_to(raw, pending)
+    @classmethod
+    def from_raw_tables(
+        cls,
+        change: Change,
+        pending: DataFrame,
+        data_dir: str,
+        order: Sequence[str] = normalize.PATH_ORDER,
+    ) -> "Load":
+        """A load from a data folder's raw tables, of which only the pending files' shards are read.
+
+        The units and trials, which are nearly all of the bytes, are scanned once.
+        """
+        raw = read_raw(change.spark, data_dir, pending)
         large = [partial(materialize, rows) for rows in (raw.units, raw.trials)]
-        units, trials = concurrently(self._change.spark, large)
-        self._raw = raw._replace(units=units, trials=trials)
+        units, trials = concurrently(change.spark, large)
+        return cls(change, pending, raw._replace(units=units, trials=trials), order)
+
+    def _decide(self, pending: DataFrame) -> None:
         inspected = materialize(validation.inspect_files(pending, self._raw))
+        # A logged file is here for the graph alone, so it neither brings units nor is loaded.
+        offered = inspected.withColumn("n_units", F.expr("IF(is_logged, 0, n_units)"))
+        status = F.expr(f"IF(is_logged AND {_ACCEPTED}, '{admission.SKIPPED}', status)")
+        admitted = admission.admit(offered, self._stored.neurons, self._order)
         totals = Observation()
         self.files = materialize(
-            admission.admit(inspected, self._stored.neurons, self._order).observe(
+            admitted.withColumn("status", status).observe(
                 totals,
-                F.expr(f"count_if({_ACCEPTED}) AS files"),
+                F.expr(f"count_if({_ACCEPTED}) AS accepted"),
+                F.expr(f"count_if({_ACCEPTED} AND NOT is_logged) AS unlogged"),
+                F.expr(f"count_if({_LOADED}) AS loaded"),
                 F.expr(f"sum(IF({_LOADED}, n_units, 0)) AS neurons"),
                 F.expr(f"sum(IF({_LOADED}, n_trials, 0)) AS trials"),
             )
         )
-        self._n_new = totals.get
+        self._counts = totals.get
 
     def _last_id(self, name: str) -> int:
         noted = self._change.recall(_ID_COLUMNS[name])
@@ -132,12 +186,12 @@ class Load:
         return normalize.greatest_id(getattr(self._stored, name), _ID_COLUMNS[name])
 
     def write(self, refresh_graph: bool = False) -> None:
-        """Stage the four tables, the graph, the load log and the quarantine.
+        """Stage the four tables, the graph, the logs and the quarantine.
 
         The graph becomes that of the resulting tables. With `refresh_graph`, every accepted file
-        replaces its session's part of the graph instead, even a file that the tables skip.
+        replaces its session's part of the stored graph instead, even a file that the tables skip.
         """
-        change, has_files = self._change, self._n_new["files"] > 0
+        change = self._change
         write_graph = self._refresh_graph if refresh_graph else self._extend_graph
 
         def neurons_and_graph() -> None:
@@ -147,18 +201,20 @@ class Load:
             concurrently(change.spark, writes)
 
         steps = [partial(write_graph, [])]
-        if has_files:
-            outcomes = admission.load_outcomes(self.files.where(_ACCEPTED))
-            write_log = partial(change.append, LOAD_LOG, outcomes)
-            steps = [neurons_and_graph, partial(self.write_table, "trials"), write_log]
+        if self._counts["loaded"]:
+            steps = [neurons_and_graph, partial(self.write_table, "trials")]
+        if self._counts["unlogged"]:
+            outcomes = admission.load_outcomes(self.files.where(f"{_ACCEPTED} AND NOT is_logged"))
+            steps.append(partial(change.append, LOAD_LOG, outcomes))
         concurrently(change.spark, [*steps, self._write_quarantine])
-        change.note("graph", _REFRESHED if refresh_graph else _DERIVED, _GRAPH_AND_SOURCES)
+        if self._graph_state or not refresh_graph:
+            _note_graph(change, _REFRESHED if refresh_graph else _DERIVED)
 
     def write_table(self, name: str) -> DataFrame:
         """Stage the new rows of one of the four tables and return them."""
         added = self._change.append(name, self._new_rows(name))
         if name in _ID_COLUMNS:
-            last_id = self._last_ids[name] + (self._n_new[name] or 0)
+            last_id = self._last_ids[name] + (self._counts[name] or 0)
             self._change.note(_ID_COLUMNS[name], last_id, [name])
         return added
 
@@ -186,22 +242,20 @@ class Load:
     def _extend_graph(self, added: Sequence[DataFrame]) -> None:
         change = self._change
         if self._graph_state != _DERIVED:
-            change.write(replace=graph.build_graph(*self._with_added(added))._asdict())
+            store_graph(change, graph.build_graph(*self._with_added(added)))
         elif added:
             change.write(append=graph.growth(stored_graph(change), *added)._asdict())
 
     def _refresh_graph(self, added: Sequence[DataFrame]) -> None:
-        change = self._change
-        if self._graph_state and not added:
+        if not self._counts["accepted"]:
             return
-        before = stored_graph(change) if self._graph_state else graph.build_graph(*self._stored[:3])
         files = self.files.where(_ACCEPTED)
         located = normalize.unit_regions(self._raw.units, self._raw.electrodes)
         units = materialize(graph_deliveries.delivered_units(files, located))
-        subgraphs = graph_deliveries.latest_subgraphs(files, units, self._with_added(added)[-1])
-        parts = concurrently(change.spark, [partial(materialize, part) for part in subgraphs])
-        change.write(replace=graph.replace_sessions(before, files, graph.Graph(*parts))._asdict())
-        change.note("graph", _REFRESHED, _GRAPH_AND_SOURCES)
+        neurons = admission.neurons_of(files, self._with_added(added)[-1])
+        subgraphs = graph_deliveries.latest_subgraphs(files, units, neurons)
+        replace_sessions(self._change, files, subgraphs)
+        self._change.append(GRAPH_LOG, files.select("asset_path"))
 
     def _write_quarantine(self) -> None:
         if QUARANTINE not in self._change:

@@ -1,6 +1,5 @@
 """Housekeeping for a warehouse that loads and streams have written to many times."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +7,16 @@ from pyspark.sql import functions as F
 
 from spikeyard.operators.keyed import stack
 from spikeyard.runtime import concurrently
-from spikeyard.sources.files import Folder
-from spikeyard.sources.warehouse import Change, Snapshot, Warehouse
+from spikeyard.sources.compaction import pack_small_files
+from spikeyard.sources.warehouse import Change, Warehouse
 
 
 def compact_tables(spark: SparkSession, data_dir: str, file_mib: float = 128) -> DataFrame:
-    """Rewrite the scattered tables of a warehouse into files of about `file_mib` each.
+    """Merge the small files of a warehouse's tables into files of about `file_mib` each.
 
-    New files replace the old ones in one commit, once their rows have proved equal. A table that
-    is compact is left alone. Returns what each table holds, and its files before and after.
+    Only neighbours are merged, so filters skip as much as before, and files of half that size or
+    more stay as they are. New files replace the old ones in one commit, once their rows have proved
+    equal. Returns what each table holds, and its files before and after.
     """
     change = Warehouse(spark, data_dir).begin()
     if not change.tables:
@@ -28,7 +28,7 @@ def compact_tables(spark: SparkSession, data_dir: str, file_mib: float = 128) ->
 
 
 def unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the folders of a warehouse that its latest version no longer needs.
+    """List the folders and files of a warehouse that its latest version no longer needs.
 
     Jobs never delete anything. These can go once no reader of an earlier version is running and
     every stream has caught up.
@@ -37,17 +37,10 @@ def unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(path,) for path in paths], "path string")
 
 
-def _file_sizes(snapshot: Snapshot, name: str) -> list[int]:
-    folders = (Folder(snapshot.spark, path) for path in snapshot.paths(name))
-    return [size for folder in folders for size in folder.data_sizes()]
-
-
 def _compact(change: Change, name: str, file_bytes: float) -> DataFrame:
-    before = after = _file_sizes(change, name)
-    # Small files are mostly overhead, so a rewrite can turn out to need fewer files still.
-    while len(after) > 1 + sum(after) / (file_bytes / 2):
-        change.compact(name, math.ceil(sum(after) / file_bytes))
-        after = _file_sizes(change, name)
+    before = change.files(name)
+    pack_small_files(change, name, file_bytes)
+    after = change.files(name).values()
 
     rows = change.read(name)
     n_nulls = " + ".join(f"count_if(`{column}` IS NULL)" for column in rows.columns)

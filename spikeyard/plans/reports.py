@@ -7,7 +7,8 @@ that jobs have written to the data folder, and so show merges, deletions and rep
 from pyspark.sql import DataFrame, SparkSession
 
 from spikeyard.operators import cohorts, graph, graph_reports, reports
-from spikeyard.plans.loading import stored_graph, stored_tables
+from spikeyard.plans.graph_store import stored_graph
+from spikeyard.plans.loading import stored_tables
 from spikeyard.sources.tables import STORED_NAMES, read_stored, read_table, read_tables
 from spikeyard.sources.warehouse import Snapshot, Warehouse
 

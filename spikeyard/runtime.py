@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -37,6 +38,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the cluster's shared checkpoint folder.
 
@@ -81,8 +95,8 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     Left alone, adaptive execution would merge such partitions, since it goes by their size.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return rows.repartition(max(n_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

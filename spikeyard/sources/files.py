@@ -32,10 +32,11 @@ class Folder:
         found = self._files.globStatus(self._make_path(self._path, pattern))
         return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in found]
 
-    def data_sizes(self) -> list[int]:
-        """The bytes of each file that a Parquet reader takes from this folder, or of this file."""
+    def data_files(self) -> dict[str, int]:
+        """By name, the bytes of each file that a Parquet reader takes from this folder."""
         listed = self._files.listStatus(self._path)
-        return [one.getLen() for one in listed if one.getPath().getName()[0] not in "_."]
+        sizes = {one.getPath().getName(): one.getLen() for one in listed}
+        return {name: size for name, size in sizes.items() if name[0] not in "_."}
 
     def total_bytes(self) -> int:
         """The size of everything at this path."""

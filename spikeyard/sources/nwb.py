@@ -4,9 +4,8 @@ The container is HDF5 or a ZIP archive of NumPy arrays. Only the datasets named
 signals, waveforms and images, which are most of a file, are neither unpacked nor fetched.
 """
 
-import io
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 from typing import BinaryIO
 from zipfile import BadZipFile
@@ -14,15 +13,12 @@ from zipfile import BadZipFile
 import numpy as np
 import pyarrow as pa
 from numpy.lib.npyio import NpzFile
-from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType
 
-from spikeyard.runtime import materialize, spread_out
 from spikeyard.schemas import INT, RECORDING, TEXT, record
 from spikeyard.sources.recordings import INCOMPLETE, OK, UNREADABLE
-from spikeyard.sources.remote import open_url
 
-PIECE_BYTES = 512 * 1024 * 1024
 # Where the NWB standard keeps each part of a recording.
 GROUPS = {
     "subject": "general/subject",
@@ -51,49 +47,34 @@ REQUIRED = (
     "units/IsolationDist",
     "units/SNR",
 )
-
-_HDF5_SIGNATURE = b"\x89HDF"
-_DAMAGE = (OSError, EOFError, ValueError, LookupError, BadZipFile, zlib.error, pa.ArrowException)
-_PIECE = record(
+# A file that is not 'ok' has an `error`. If it was not even `fetched`, another try may succeed.
+PIECE = record(
     asset_path=TEXT,
     status=TEXT,
     recording=RECORDING,
     electrodes_before=INT,
     units_before=INT,
     error=TEXT,
+    fetched=BooleanType(),
 )
-_ARROW_PIECE = to_arrow_schema(_PIECE)
-
-
-def decode_stored(listing: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Decode the `content` that `blobs` holds for each listed `content_url`.
-
-    The result has the form of `sources.recordings`, with the `error` of a file that is not 'ok'.
-    The listing is stored first: if Spark sees that it is small, no content is shuffled.
-    """
-    wanted = materialize(listing.select("asset_path", "content_url"))
-    found = blobs.join(wanted, "content_url").selectExpr("*", "1 AS n_pieces", "0 AS piece")
-    absent = wanted.join(blobs, "content_url", "left_anti").selectExpr(
-        "asset_path", f"'{UNREADABLE}' AS status", "'Not in the file store' AS error"
-    )
-    decoded = found.mapInArrow(_decode_pieces, _PIECE)
-    return materialize(decoded.unionByName(absent, allowMissingColumns=True))
 
+_HDF5_SIGNATURE = b"\x89HDF"
+_DAMAGE = (EOFError, ValueError, LookupError, BadZipFile, zlib.error, pa.ArrowException)
+_ARROW_PIECE = to_arrow_schema(PIECE)
 
-def decode_remote(listing: DataFrame) -> DataFrame:
-    """Like `decode_stored`, but tasks fetch byte ranges from each `content_url` themselves.
 
-    A large file is read by several tasks, each taking its share of the rows of every table. If any
-    of its pieces fails, the whole file does.
-    """
-    work = listing.selectExpr(
-        "asset_path", "content_url", f"greatest(ceil(size_bytes / {PIECE_BYTES}), 1) AS n_pieces"
-    ).selectExpr("*", "explode(sequence(0, n_pieces - 1)) AS piece")
-    pieces = materialize(spread_out(work).mapInArrow(_decode_pieces, _PIECE))
-    failures = pieces.where(f"status != '{OK}'").drop("recording")
-    failed = materialize(failures.dropDuplicates(["asset_path"]))
-    sound = pieces.join(failed, "asset_path", "left_anti")
-    return sound.unionByName(failed, allowMissingColumns=True)
+def decode(
+    path: str, fetch: Callable[[], BinaryIO], piece: int = 0, n_pieces: int = 1
+) -> pa.RecordBatch:
+    """One row of `PIECE` for a file: its header and one of `n_pieces` shares of each table."""
+    try:
+        with fetch() as file, open_datasets(file) as datasets:
+            return _read_piece(path, datasets, piece, n_pieces)
+    except OSError as cause:
+        return _failure(path, UNREADABLE, repr(cause), fetched=False)
+    except _DAMAGE as cause:
+        # The ZIP reader reports a failed transfer as a bad archive.
+        return _failure(path, UNREADABLE, repr(cause), not isinstance(cause.__context__, OSError))
 
 
 def open_datasets(file: BinaryIO) -> AbstractContextManager[Mapping]:
@@ -107,37 +88,24 @@ def open_datasets(file: BinaryIO) -> AbstractContextManager[Mapping]:
     return h5py.File(file, "r")
 
 
-def _decode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            [work] = batch.slice(row, 1).to_pylist()
-            try:
-                yield _read_piece(work)
-            except _DAMAGE as cause:
-                yield _failure(work["asset_path"], UNREADABLE, repr(cause))
-
-
-def _failure(path: str, status: str, error: str) -> pa.RecordBatch:
-    row = {"asset_path": path, "status": status, "error": error}
+def _failure(path: str, status: str, error: str, fetched: bool = True) -> pa.RecordBatch:
+    row = {"asset_path": path, "status": status, "error": error, "fetched": fetched}
     return pa.RecordBatch.from_pylist([row], _ARROW_PIECE)
 
 
-def _read_piece(work: dict) -> pa.RecordBatch:
-    path, piece, n_pieces = work["asset_path"], work["piece"], work["n_pieces"]
-    file = io.BytesIO(work["content"]) if "content" in work else open_url(work["content_url"] or "")
-    with file, open_datasets(file) as datasets:
-        if lacking := [name for name in REQUIRED if name not in datasets]:
-            return _failure(path, INCOMPLETE, f"Lacks {', '.join(lacking)}")
-        shares = {}
-        for table, counter in ROW_COUNTERS.items():
-            if f"{GROUPS[table]}/{counter}" in datasets:
-                n_rows = len(datasets[f"{GROUPS[table]}/{counter}"])
-                shares[table] = range(n_rows * piece // n_pieces, n_rows * (piece + 1) // n_pieces)
-        fields = list(_ARROW_PIECE.field("recording").type)
-        parts = [_part(datasets, field, shares.get(field.name)) for field in fields]
+def _read_piece(path: str, datasets: Mapping, piece: int, n_pieces: int) -> pa.RecordBatch:
+    if lacking := [name for name in REQUIRED if name not in datasets]:
+        return _failure(path, INCOMPLETE, f"Lacks {', '.join(lacking)}")
+    shares = {}
+    for table, counter in ROW_COUNTERS.items():
+        if f"{GROUPS[table]}/{counter}" in datasets:
+            n_rows = len(datasets[f"{GROUPS[table]}/{counter}"])
+            shares[table] = range(n_rows * piece // n_pieces, n_rows * (piece + 1) // n_pieces)
+    fields = list(_ARROW_PIECE.field("recording").type)
+    parts = [_part(datasets, field, shares.get(field.name)) for field in fields]
     before = [[shares[table].start] for table in ("electrodes", "units")]
     recording = pa.StructArray.from_arrays(parts, fields=fields)
-    return pa.record_batch([[path], [OK], recording, *before, [None]], schema=_ARROW_PIECE)
+    return pa.record_batch([[path], [OK], recording, *before, [None], [True]], schema=_ARROW_PIECE)
 
 
 def _part(datasets: Mapping, field: pa.Field, rows: range | None) -> pa.Array:

@@ -53,12 +53,12 @@ def flatten(files: DataFrame) -> RawTables:
     )
 
 
-def describe(files: DataFrame) -> DataFrame:
-    """One row per file with its status, header and sizes; all null but the status if not 'ok'."""
+def describe(files: DataFrame, *details: str) -> DataFrame:
+    """One row per file with its status and `details`, and if it is 'ok' its header and sizes."""
     train_sizes = "(total, unit) -> total + coalesce(array_size(unit.spike_times), 0)"
     n_trials = F.coalesce(F.array_size("recording.trials"), F.lit(0))
     header = ["recording.identifier", "recording.subject.subject_id", _start_time()]
-    return files.groupBy("asset_path", "status", *header).agg(
+    return files.groupBy("asset_path", "status", *details, *header).agg(
         F.expr("int(sum(array_size(recording.electrodes))) AS n_electrodes"),
         F.expr("int(sum(array_size(recording.units))) AS n_units"),
         F.sum(F.when(F.col("status") == OK, n_trials)).cast("int").alias("n_trials"),

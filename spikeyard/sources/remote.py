@@ -7,6 +7,9 @@ from urllib import request
 
 from pyarrow import fs
 
+# The file systems that Arrow can open, by the scheme that Hadoop gives them.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+
 _BUFFER_BYTES = 256 * 1024
 _TIMEOUT_SECONDS = 60
 
@@ -48,9 +51,15 @@ class HttpRanges(io.RawIOBase):
         return len(content)
 
 
+def locate(url: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a URL, with the environment's credentials, and the path in it."""
+    scheme, colon, rest = url.partition(":")
+    return fs.FileSystem.from_uri(ARROW_SCHEMES.get(scheme, scheme) + colon + rest)
+
+
 def open_url(url: str) -> BinaryIO:
     """A seekable binary file for an HTTP(S) URL or any that Arrow knows: file, S3, GCS or HDFS."""
     if url.startswith(("http://", "https://")):
         return io.BufferedReader(HttpRanges(url), _BUFFER_BYTES)
-    file_system, path = fs.FileSystem.from_uri(url)
+    file_system, path = locate(url)
     return file_system.open_input_file(path)

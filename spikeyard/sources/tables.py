@@ -4,13 +4,15 @@ The folder may also be the root of a warehouse. Its committed tables then take p
 every job can read what a load has written.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spikeyard.operators.keyed import key_filter
 from spikeyard.schemas import SCHEMAS
 from spikeyard.sources.files import Folder
-from spikeyard.sources.warehouse import Warehouse
+from spikeyard.sources.warehouse import Snapshot, Warehouse
 
 
 class StoredTables(NamedTuple):
@@ -36,6 +38,7 @@ class RawTables(NamedTuple):
 
 
 STORED_NAMES = StoredTables._fields
+RAW_NAMES = tuple(f"raw_{name}" for name in RawTables._fields)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,15 +55,17 @@ def existing_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return [path] if Folder(spark, path).exists() else []
 
 
+def _read(committed: Snapshot, name: str, shards: Collection[int] | None = None) -> DataFrame:
+    if name in committed:
+        return committed.read(name, shards)
+    path = table_path(committed.warehouse.root, name)
+    return committed.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Tables by their declared schemas, in the order named and all of one version."""
     committed = Warehouse(spark, data_dir).snapshot()
-    return [
-        committed.read(name)
-        if name in committed
-        else spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-        for name in names
-    ]
+    return [_read(committed, name) for name in names]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,6 +78,14 @@ def read_stored(spark: SparkSession, data_dir: str) -> StoredTables:
     return StoredTables(*read_tables(spark, data_dir, *STORED_NAMES))
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
-    """The headers, electrodes, units and trials of the decoded files."""
-    return RawTables(*read_tables(spark, data_dir, *(f"raw_{name}" for name in RawTables._fields)))
+def read_raw(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> RawTables:
+    """The headers, electrodes, units and trials of the decoded files, or of those in `files`.
+
+    Of raw tables that this library has written, only the shards of those paths are opened.
+    """
+    if files is None:
+        return RawTables(*read_tables(spark, data_dir, *RAW_NAMES))
+    committed, of_files = Warehouse(spark, data_dir).snapshot(), key_filter(files, "asset_path")
+    is_sharded = any(name in committed for name in RAW_NAMES)
+    shards = committed.shards_of(files, "asset_path") if is_sharded else None
+    return RawTables(*(of_files(_read(committed, name, shards)) for name in RAW_NAMES))

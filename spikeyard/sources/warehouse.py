@@ -1,40 +1,62 @@
 """Parquet tables that change together.
 
 Every write goes to a new folder. A numbered JSON file then lists the folders that make up each
-table, and readers follow the latest such file. A job that stops halfway therefore leaves nothing
-visible, a DataFrame keeps showing the version it was read from, and no file is ever overwritten
-or deleted. One writer at a time is supported. A second one fails when it commits, but only where
-renaming is atomic, as on HDFS and local disks; on an object store, keep writers apart yourself.
+table, less any files that have been *released* from them, and readers follow the latest such file.
+A job that stops halfway therefore leaves nothing visible, a DataFrame keeps showing the version it
+was read from, and no file is ever overwritten or deleted. One writer at a time is supported. A
+second one fails when it commits, but only where renaming is atomic, as on HDFS and local disks; on
+an object store, keep writers apart yourself.
 """
 
 import json
+import posixpath
+import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spikeyard.operators.keyed import lookup, one_of, stack
 from spikeyard.runtime import concurrently, scratch_folder
+from spikeyard.sources import layouts
 from spikeyard.sources.files import Folder
+from spikeyard.sources.layouts import SHARD, WRITE, Layout
+
+# The shards of a new warehouse. By default there is one per core of the cluster.
+SHARDS_SETTING = "spark.spikeyard.shards"
+# SQL for the name of a row's file, which for a file that a warehouse wrote omits where that lies.
+FILE_NAME = f"substring_index(_metadata.file_path, '/{WRITE}=', -1)"
 
 _VERSION = "_version"
+_LEAST_SHARDS = 8
+# A bucket is read by one task. It is hot above both this size and this multiple of the mean.
+_HOT_BUCKET_BYTES = 256 * 2**20
+_HOT_BUCKET_FACTOR = 2
 
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _is_adopted(folder: str) -> bool:
+    """Own folders are listed relative to the root, and adopted ones by their full address."""
+    return ":/" in folder
+
+
+def _write_of(folder: str) -> str:
+    return re.search(f"/{WRITE}=([^/]+)", folder)[1]
+
+
 def _written_by(folder: str) -> int:
     """The number of the commit that one of the warehouse's own folders was written for."""
-    return int(folder.split("/")[1][:10])
+    return int(_write_of(folder)[:10])
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    """Equal for tables with the same rows. As JSON, a null cannot be mistaken for its neighbour."""
-    hashed = "CAST(xxhash64(to_json(struct(*)), *) AS DECIMAL(20, 0))"
-    return tuple(rows.selectExpr("count(*)", f"sum({hashed})").first())
+def _folder_of(name: str, file: str) -> str:
+    return f"{name}/{WRITE}={posixpath.dirname(file)}"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -88,33 +110,62 @@ class Snapshot:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.spark = warehouse.spark
+        self.spark = spark = warehouse.spark
         self.version = warehouse.latest_version()
-        state = {"tables": {}, "batches": {}}
         if self.version:
             state = json.loads(warehouse.commits.read_text(_commit_name(self.version)))
+        else:
+            n_cores = max(spark.sparkContext.defaultParallelism, _LEAST_SHARDS)
+            n_shards = int(spark.conf.get(SHARDS_SETTING, str(n_cores)))
+            state = {"tables": {}, "batches": {}, "notes": {}, "n_shards": n_shards}
         self.tables: dict[str, dict] = state["tables"]
         self.batches: dict[str, int] = state["batches"]
-        self._notes: dict[str, dict] = state.get("notes", {})
+        self.n_shards: int = state["n_shards"]
+        self._notes: dict[str, dict] = state["notes"]
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """A table, by the schema it was created with."""
+    def read(self, name: str, shards: Collection[int] | None = None) -> DataFrame:
+        """A table, by the schema it was created with; with `shards`, less the other shards."""
         if name not in self:
             raise KeyError(f"{self.warehouse.root} has no table {name!r}")
-        folders, keys = self.tables[name]["folders"], self.tables[name].get("keys")
-        rows = self._scan(name, folders)
-        if keys and len(folders) > 1:
+        rows, keys = self._scan(name, self._folders(name, shards)), self.tables[name].get("keys")
+        if self.tables[name].get("has_superseded"):
             newest = F.max_by(F.struct(*rows.columns), _VERSION).alias("newest")
             columns = [column if column in keys else f"newest.{column}" for column in rows.columns]
             rows = rows.groupBy(*keys).agg(newest).select(*columns)
         return rows.drop(_VERSION) if keys else rows
 
+    def shards_of(self, rows: DataFrame, key: str) -> set[int]:
+        """The shards in which the sharded tables keep the values of a column."""
+        return set(rows.agg(F.collect_set(layouts.shard_of(key, self.n_shards))).first()[0])
+
+    def layout(self, name: str) -> Layout:
+        """How the warehouse arranges the rows that it writes to a table."""
+        return Layout(**self.tables[name]["layout"])
+
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table."""
-        return [self._resolve(folder) for folder in self.tables[name]["folders"]]
+        """The Parquet folders that make up a table, but for its `released` files."""
+        return [self._resolve(folder) for folder in self._folders(name)]
+
+    def released(self, name: str) -> list[str]:
+        """By `FILE_NAME`, the files in a table's folders whose rows have moved or gone."""
+        return self.tables.get(name, {}).get("released", [])
+
+    def files(self, name: str) -> dict[str, int]:
+        """The bytes of each file that makes up a table, by `FILE_NAME`."""
+        return self._list(name, self._folders(name))
+
+    def read_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """The current rows in some of a table's `files`, each with its `_file` and `_row` there."""
+        origin = f"{FILE_NAME} AS _file", "_metadata.row_index AS _row"
+        rows = self._scan(name, self._holders(name, files), *origin).where(one_of("_file", files))
+        if not self.tables[name].get("has_superseded"):
+            return rows
+        keys, versions = self.tables[name]["keys"], self._scan(name, self._folders(name))
+        newest = versions.groupBy(*keys).agg(F.max(_VERSION).alias(_VERSION))
+        return lookup(rows, newest, newest.columns, "left_semi")
 
     def appended_since(self, name: str, version: int) -> list[str]:
         """The folders, relative to the root, by which commits after `version` added new rows."""
@@ -131,14 +182,19 @@ class Snapshot:
         return note["value"] if note and note["about"] == self._contents(note["about"]) else None
 
     def unused_paths(self) -> list[str]:
-        """The folders of replaced tables and failed writes. A write in progress is not listed."""
-        used = {folder for table in self.tables.values() for folder in table["folders"]}
-        written = Folder(self.spark, self.warehouse.root).find(f"*/{'[0-9]' * 10}-*")
-        return [
-            self._resolve(folder)
-            for folder in written
-            if folder not in used and _written_by(folder) <= self.version
-        ]
+        """The folders and files of replaced rows and failed writes; none of a write in progress."""
+        root, unused = Folder(self.spark, self.warehouse.root), []
+        live = {folder for table in self.tables.values() for folder in table["folders"]}
+        live_writes = {_write_of(folder) for folder in live if not _is_adopted(folder)}
+        for write in root.find(f"*/{WRITE}=*"):
+            if _write_of(write) in live_writes:
+                unused += sorted(set(self._partitions(write)) - live)
+            elif _written_by(write) <= self.version:
+                unused.append(write)
+        for name in self.tables:
+            files = (file for file in self.released(name) if _folder_of(name, file) in live)
+            unused += [f"{name}/{WRITE}={file}" for file in files]
+        return [self._resolve(path) for path in unused]
 
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its own name."""
@@ -148,24 +204,72 @@ class Snapshot:
     def _contents(self, names: Iterable[str]) -> dict[str, list]:
         """Per table, values that change whenever its rows do. Others may add to adopted folders."""
 
-        def mark(table: dict) -> list:
-            adopted = [folder for folder in table.get("folders", []) if ":/" in folder]
+        def mark(name: str) -> list:
+            adopted = filter(_is_adopted, self._folders(name))
             sizes = [Folder(self.spark, folder).total_bytes() for folder in adopted]
-            return [table.get("created"), table.get("appended", [])[-1:], table.get("sizes", sizes)]
+            return [self.tables[name]["stamp"], *sizes]
 
-        return {name: mark(self.tables.get(name, {})) for name in names}
+        return {name: mark(name) if name in self else [] for name in names}
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self.tables[name]["schema"])
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self._schema(name))
-        return self.spark.read.schema(self._schema(name)).parquet(*map(self._resolve, folders))
-
     def _resolve(self, folder: str) -> str:
-        """Own folders are listed relative to the root, and adopted ones by their full address."""
-        return folder if ":/" in folder else f"{self.warehouse.root}/{folder}"
+        return folder if _is_adopted(folder) else f"{self.warehouse.root}/{folder}"
+
+    def _partitions(self, write: str) -> list[str]:
+        """The folders within one write that hold its files."""
+        columns = self.layout(write.split("/")[0]).partition_columns
+        if not columns:
+            return [write]
+        found = Folder(self.spark, self._resolve(write)).find("/".join(f"{c}=*" for c in columns))
+        return [f"{write}/{partition}" for partition in found]
+
+    def _folders(self, name: str, shards: Collection[int] | None = None) -> list[str]:
+        def is_needed(folder: str) -> bool:
+            if _is_adopted(folder):
+                return not self.tables[name]["awaits_files"] or Folder(self.spark, folder).exists()
+            shard = re.search(rf"/{SHARD}=(\d+)", folder)
+            return shards is None or not shard or int(shard[1]) in shards
+
+        return list(filter(is_needed, self.tables[name]["folders"]))
+
+    def _holders(self, name: str, files: Collection[str]) -> list[str]:
+        """The folders that any of these files can be in."""
+        own, folders = {_folder_of(name, file) for file in files}, self._folders(name)
+        return [folder for folder in folders if folder in own or own and _is_adopted(folder)]
+
+    def _list(self, name: str, folders: list[str]) -> dict[str, int]:
+        if not folders:
+            return {}
+        found = self.spark.read.format("binaryFile").load([*map(self._resolve, folders)])
+        current = found.where(~one_of(FILE_NAME, self.released(name)))
+        return dict(current.selectExpr(FILE_NAME, "length").collect())
+
+    def _scan(self, name: str, folders: list[str], *extras: str) -> DataFrame:
+        """The rows in some of a table's folders. Spark drops released files as it lists them."""
+        schema, released = self._schema(name), self.released(name)
+        thinned = self._holders(name, released)
+        # The filter is kept off whole folders, unless two scans would lose the table's bucketing.
+        filtered = set(folders if thinned and self.layout(name).n_buckets else thinned)
+        parts = []
+        for group, gone in ((set(folders) - filtered, []), (set(folders) & filtered, released)):
+            if group:
+                rows = self._open(name, sorted(group)).where(~one_of(FILE_NAME, gone))
+                parts.append(rows.selectExpr(*(f"`{column}`" for column in schema.names), *extras))
+        return stack(parts) if parts else no_rows(self.spark, schema)
+
+    def _open(self, name: str, folders: list[str]) -> DataFrame:
+        """Read by buckets unless one is hot, since Spark can split a hot key only in a shuffle."""
+        schema, layout = self._schema(name), self.layout(name)
+        sizes = self.tables[name]["bucket_bytes"]
+        limit = max(_HOT_BUCKET_BYTES, _HOT_BUCKET_FACTOR * sum(sizes) / max(len(sizes), 1))
+        if sizes and max(sizes) <= limit:
+            location, writes = Folder(self.spark, self._resolve(name)).uri, map(_write_of, folders)
+            return layouts.read_bucketed(self.spark, location, list(writes), schema, layout)
+        options = {"basePath": self._resolve(name)} if layout.split_by else {}
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*map(self._resolve, folders))
 
 
 class Change(Snapshot):
@@ -175,13 +279,18 @@ class Change(Snapshot):
         super().__init__(warehouse)
         self._committed = self._describe()
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Make an empty table, dropping any earlier one of that name."""
+    def create(self, name: str, schema: StructType, bucketed: bool = False) -> None:
+        """Make an empty table with the layout for its name, dropping any earlier one."""
+        n_buckets = self.n_shards if bucketed else 0
         self.tables[name] = {
             "schema": schema.toNullable().jsonValue(),
+            "layout": layouts.LAYOUTS.get(name, Layout())._replace(n_buckets=n_buckets)._asdict(),
             "created": self.version + 1,
+            "stamp": uuid.uuid4().hex,
             "folders": [],
             "appended": [],
+            "released": [],
+            "bucket_bytes": [0] * n_buckets,
         }
 
     def drop(self, *names: str) -> None:
@@ -189,20 +298,28 @@ class Change(Snapshot):
         for name in names:
             self.tables.pop(name, None)
 
-    def adopt(self, name: str, paths: Sequence[str], schema: StructType) -> None:
-        """Make a table out of existing Parquet data, which stays where it is."""
+    def adopt(
+        self, name: str, paths: Sequence[str], schema: StructType, released: Iterable[str] = ()
+    ) -> None:
+        """Make a table out of Parquet data that stays where it is, and of all that lands there."""
         self.create(name, schema)
-        folders = [Folder(self.spark, path).uri for path in paths]
-        self.tables[name] |= {"created": 0, "folders": folders}
+        folders = [Folder(self.spark, path) for path in paths]
+        self.tables[name] |= {
+            "created": 0,
+            "folders": [folder.uri for folder in folders],
+            "released": list(released),
+            "awaits_files": not all(folder.exists() for folder in folders),
+        }
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as read from storage."""
         if name not in self:
             self.create(name, rows.schema)
-        folder = self._write_folder(name, rows)
-        self.tables[name]["folders"].append(folder)
-        self.tables[name].setdefault("appended", []).append(folder)
-        return self._scan(name, [folder])
+        write, folders = self._write(name, self.gather(name, rows))
+        if folders:
+            self.tables[name]["appended"].append(write)
+            self.tables[name]["stamp"] = write
+        return self._scan(name, folders)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` a table's whole content and return them as read from storage."""
@@ -214,19 +331,47 @@ class Change(Snapshot):
 
         Only `rows` are written. Readers pick each key's newest row until the table is compacted.
         """
+        existed = name in self
         self.append(name, rows.withColumn(_VERSION, F.lit(self.version + 1)))
-        self.tables[name]["keys"] = list(keys)
-
-    def compact(self, name: str, n_files: int) -> None:
-        """Rewrite a table as `n_files` files, which replace the old ones if their rows agree."""
-        rows, table = self.read(name), self.tables[name]
-        versioned = rows.withColumn(_VERSION, F.lit(self.version)).repartition(n_files)
-        folder = self._write_folder(name, versioned)
-        both = [rows, self._scan(name, [folder]).drop(_VERSION)]
-        before, after = concurrently(self.spark, [partial(_checksum, side) for side in both])
-        if before != after:
-            raise OSError(f"The rewritten files of {name} differ from the old ones")
-        table |= {"sizes": self._contents([name])[name][-1], "folders": [folder]}
+        self.tables[name] |= {"keys": list(keys), "has_superseded": existed}
+
+    def delete(self, name: str, doomed: DataFrame, shards: Collection[int] | None = None) -> None:
+        """Remove the rows that agree with a row of `doomed` in all its columns, null with null.
+
+        They are sought in the `shards` alone, and only the files that hold any are rewritten.
+        """
+        if not (folders := self._folders(name, shards)):
+            return
+        searched = self._scan(name, folders, f"{FILE_NAME} AS _file")
+        hit = lookup(searched, doomed, doomed.columns, "left_semi")
+        if files := hit.agg(F.collect_set("_file")).first()[0]:
+            kept = lookup(self.read_files(name, files), doomed, doomed.columns, "left_anti")
+            self.rewrite(name, files, self.gather(name, kept))
+            self.tables[name]["stamp"] = uuid.uuid4().hex
+
+    def gather(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows with a table's columns, partitioned for writing in its layout."""
+        schema = self._schema(name)
+        typed = rows.select(*schema.names).to(schema)
+        return layouts.gather(typed, self.layout(name), self.n_shards)
+
+    def rewrite(self, name: str, files: Collection[str], rows: DataFrame) -> DataFrame:
+        """Write `rows` as they are partitioned, in place of some files, and return them as read."""
+        table = self.tables[name]
+        touched = [folder for folder in self._holders(name, files) if not _is_adopted(folder)]
+        _, written = self._write(name, rows)
+        table["released"] = sorted({*table["released"], *files})
+        emptied = set(touched) - {_folder_of(name, file) for file in self._list(name, touched)}
+        table["folders"] = [folder for folder in table["folders"] if folder not in emptied]
+        table["released"] = [f for f in table["released"] if _folder_of(name, f) not in emptied]
+        if table["folders"] == written:
+            table.pop("has_superseded", None)
+        return self._scan(name, written)
+
+    def staged(self, name: str) -> DataFrame:
+        """The rows that this change has appended to a table so far."""
+        writes = tuple(self.appended_since(name, self.version))
+        return self._scan(name, [one for one in self._folders(name) if one.startswith(writes)])
 
     def note(self, topic: str, value, about: Iterable[str]) -> None:
         """Record a JSON value that holds for as long as the rows of the tables `about` it stay."""
@@ -251,12 +396,18 @@ class Change(Snapshot):
             self._committed = state
         return self
 
-    def _write_folder(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex}"
-        schema = self._schema(name)
-        rows.select(*schema.names).to(schema).write.parquet(f"{self.warehouse.root}/{folder}")
-        return folder
+    def _write(self, name: str, rows: DataFrame) -> tuple[str, list[str]]:
+        table, layout = self.tables[name], self.layout(name)
+        write = f"{name}/{WRITE}={self.version + 1:010d}-{uuid.uuid4().hex}"
+        target = Folder(self.spark, self._resolve(write))
+        layouts.write(rows, layout, target.uri)
+        if layout.n_buckets:
+            for file, n_bytes in target.data_files().items():
+                table["bucket_bytes"][layouts.bucket_of(file)] += n_bytes
+        folders = self._partitions(write)
+        table["folders"] = [*table["folders"], *folders]
+        return write, folders
 
     def _describe(self) -> str:
         state = {"tables": self.tables, "batches": self.batches, "notes": self._notes}
-        return json.dumps(state, sort_keys=True)
+        return json.dumps(state | {"n_shards": self.n_shards}, sort_keys=True)

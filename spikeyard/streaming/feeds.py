@@ -4,11 +4,12 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikeyard.operators.keyed import stack
+from spikeyard.operators.keyed import one_of, stack
 from spikeyard.schemas import SCHEMAS
 from spikeyard.sources.files import Folder
+from spikeyard.sources.layouts import WRITE
 from spikeyard.sources.tables import table_path
-from spikeyard.sources.warehouse import Snapshot, Warehouse
+from spikeyard.sources.warehouse import FILE_NAME, Snapshot, Warehouse
 
 # A stream works off a longer backlog in several batches, so a failure never loses more than one.
 FILES_PER_BATCH = 10_000
@@ -30,20 +31,24 @@ def follow(spark: SparkSession, data_dir: str, name: str, bookmarks: Folder) ->
         raise RuntimeError(f"{name} was recreated; start the stream again in a new warehouse")
 
     own = [*start["own"], *snapshot.appended_since(name, start["version"])]
+    choices = ",".join(folder.removeprefix(f"{name}/") for folder in own) or "none"
     # Given as a pattern, a path may be a single file or not exist yet.
     patterns = [f"{path[:-1]}[{path[-1]}]" for path in start["others"]]
-    patterns.append(f"{data_dir}/{name}/{{{','.join(f.split('/')[1] for f in own) or 'none'}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=_ANY_FILE_AGE)
-    return stack(map(reader.parquet, patterns))
+    patterns.append(f"{data_dir}/{name}/{{{choices}}}")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
+    )
+    is_current = ~one_of(FILE_NAME, start["released"])
+    return stack(reader.parquet(pattern).where(is_current) for pattern in patterns)
 
 
 def _starting_point(snapshot: Snapshot, name: str) -> dict:
-    root = snapshot.warehouse.root
-    paths = snapshot.paths(name) if name in snapshot else [table_path(root, name)]
-    own = [path for path in paths if path.startswith(f"{root}/{name}/")]
+    landing = [table_path(snapshot.warehouse.root, name)]
+    folders = snapshot.tables[name]["folders"] if name in snapshot else landing
+    own = [folder for folder in folders if folder.startswith(f"{name}/{WRITE}=")]
     return {
         "version": snapshot.version,
-        "own": [path.removeprefix(f"{root}/") for path in own],
-        "others": sorted(set(paths) - set(own)),
+        "own": own,
+        "others": sorted(set(folders) - set(own)),
+        "released": snapshot.released(name),
     }

@@ -6,17 +6,19 @@ the last run on the same warehouse stopped and returns the current result once i
 With `every_seconds` it keeps running.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikeyard.operators.assets import listed_recordings
+from spikeyard.operators.graph import HOME
 from spikeyard.operators.reports import with_row_counts
 from spikeyard.operators.vector_search import Wanted, candidates, usable_vectors
-from spikeyard.plans.loading import QUARANTINE, Load, adopt_tables, stored_tables
+from spikeyard.plans.loading import QUARANTINE, Load, adopt_tables, find_pending, stored_tables
 from spikeyard.schemas import IMAGE
-from spikeyard.sources.tables import STORED_NAMES, read_raw, read_table, read_tables
+from spikeyard.sources.tables import RAW_NAMES, STORED_NAMES, read_table, read_tables
 from spikeyard.sources.warehouse import Change, Warehouse
-from spikeyard.streaming import graph_sync, summaries
+from spikeyard.streaming import arrivals, graph_sync, summaries
 from spikeyard.streaming.sinks import WarehouseStream
 
 ARRIVAL_ORDER = ("first_listed_at", "asset_path")
@@ -28,22 +30,30 @@ def stream_ingest(
     warehouse_dir: str,
     tables_dir: str | None = None,
     every_seconds: float | None = None,
+    settle_seconds: float = 0,
 ) -> DataFrame:
     """Load recordings as they appear in the archive listing, and list all sessions.
 
-    Every batch tries the quarantined files again, before its own, as their rows may have been late.
+    The raw tables are followed too. A quarantined file is tried again when more of its rows land,
+    and at no other time. Where those tables land one by one, `settle_seconds` holds each file back
+    until nothing new has come for that long, so that it is not loaded in part.
     """
     tables_dir = tables_dir or data_dir
 
-    def load(change: Change, sightings: DataFrame) -> None:
+    def load(change: Change, due: DataFrame) -> None:
         adopt_tables(change, tables_dir, *STORED_NAMES)
-        if QUARANTINE in change:
-            rejected = change.read(QUARANTINE).selectExpr("asset_path", "timestamp(0) AS listed_at")
-            sightings = sightings.unionByName(rejected, allowMissingColumns=True)
-        raw = read_raw(spark, tables_dir)
-        Load(change, listed_recordings(sightings), raw, ARRIVAL_ORDER).write()
-
-    stream = WarehouseStream(Warehouse(spark, warehouse_dir), "ingest", ["assets"], load)
+        rejected = change.read(QUARANTINE) if QUARANTINE in change else due.limit(0)
+        pending = find_pending(arrivals.worth_a_try(due, rejected), change)
+        Load.from_raw_tables(change, pending, tables_dir, ARRIVAL_ORDER).write()
+
+    stream = WarehouseStream(
+        Warehouse(spark, warehouse_dir),
+        "ingest",
+        ["assets", *RAW_NAMES],
+        load,
+        partial(arrivals.due_files, settle_seconds=settle_seconds),
+        elsewhere=dict.fromkeys(RAW_NAMES, tables_dir),
+    )
     _, sessions, neurons, trials = stored_tables(stream.run(data_dir, every_seconds))
     return with_row_counts(sessions.drop("session_date"), neurons, trials)
 
@@ -133,7 +143,7 @@ def stream_graph_sync(
 
     warehouse, inputs = Warehouse(spark, warehouse_dir), ["sessions", "neurons"]
     stream = WarehouseStream(warehouse, "graph", inputs, merge, graph_sync.tagged_rows)
-    return stream.run(data_dir, every_seconds).read("edges")
+    return stream.run(data_dir, every_seconds).read("edges").drop(HOME)
 
 
 def stream_search_matches(

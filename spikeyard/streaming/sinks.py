@@ -2,15 +2,19 @@
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from spikeyard.runtime import configured
 from spikeyard.sources.files import Folder
 from spikeyard.sources.warehouse import Change, Snapshot, Warehouse, no_rows
 from spikeyard.streaming.feeds import follow
 
+# With timers, Spark would otherwise run batches without data for ever, and never catch up.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class WarehouseStream:
@@ -18,6 +22,7 @@ class WarehouseStream:
 
     A batch is committed with its number, so one that Spark replays after a stop changes nothing.
     The stream's checkpoint lives in the warehouse under `name`, so the two cannot get out of step.
+    `elsewhere` names the data folder of any table that is not in the one given to `run`.
     """
 
     warehouse: Warehouse
@@ -26,6 +31,7 @@ class WarehouseStream:
     stage: Callable[[Change, DataFrame], None]
     transform: Callable[..., DataFrame] = lambda rows: rows
     output_mode: str = "append"
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     def run(self, data_dir: str, every_seconds: float | None = None) -> Snapshot:
         """Catch up with a data folder once, or for good with a pause between the runs."""
@@ -37,14 +43,16 @@ class WarehouseStream:
     def _catch_up(self, data_dir: str) -> Snapshot:
         spark, root = self.warehouse.spark, self.warehouse.root
         bookmarks = Folder(spark, f"{root}/_bookmarks/{self.name}")
-        rows = self.transform(*(follow(spark, data_dir, name, bookmarks) for name in self.tables))
-        query = (
-            rows.writeStream.foreachBatch(self._commit_batch)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{root}/_checkpoints/{self.name}")
-            .trigger(availableNow=True)
-            .start()
-        )
+        folders = dict.fromkeys(self.tables, data_dir) | dict(self.elsewhere)
+        rows = self.transform(*(follow(spark, folders[name], name, bookmarks) for name in folders))
+        with configured(spark, _NO_IDLE_BATCHES):
+            query = (
+                rows.writeStream.foreachBatch(self._commit_batch)
+                .outputMode(self.output_mode)
+                .option("checkpointLocation", f"{root}/_checkpoints/{self.name}")
+                .trigger(availableNow=True)
+                .start()
+            )
         try:
             query.awaitTermination()
         finally:
@@ -62,9 +70,9 @@ class WarehouseStream:
         spark, view = self.warehouse.spark, f"batch_{uuid.uuid4().hex}"
         batch.persist().createGlobalTempView(view)
         try:
-            batch.count()
+            n_rows = batch.count()
             change = self.warehouse.begin()
-            if batch_id > change.batches.get(self.name, -1):
+            if n_rows and batch_id > change.batches.get(self.name, -1):
                 self.stage(change, spark.table(f"global_temp.{view}"))
                 change.batches[self.name] = batch_id
                 change.commit()

@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
+            # Tiny jobs spend their time compiling code and creating files, so do less of both.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         },
     )

@@ -6,7 +6,7 @@ import pytest
 
 from spikeyard.operators import traversal
 from spikeyard.plans import graph as jobs
-from spikeyard.plans.loading import stored_graph
+from spikeyard.plans.graph_store import stored_graph
 from spikeyard.sources.warehouse import Warehouse
 from tests.building import data_folder, frame, recording, utc
 from tests.comparing import assert_rows, rows_of

@@ -7,12 +7,13 @@ import pytest
 
 from spikeyard.operators import keyed, normalize
 from spikeyard.plans import graph, ingest, ingest_steps, loading, maintenance, reports
-from spikeyard.sources.tables import STORED_NAMES, read_raw, read_table
+from spikeyard.sources import layouts
+from spikeyard.sources.tables import STORED_NAMES, read_table
 from spikeyard.sources.warehouse import Warehouse
 from spikeyard.streaming import jobs as streams
 from tests.building import data_folder, deliver, recording
 from tests.comparing import assert_rows, rows_of
-from tests.test_loading import assert_graph_agrees_with_tables
+from tests.test_loading import assert_graph_agrees_with_tables, assert_same_tables
 from tests.test_sources import DOCUMENT
 
 STORED = {
@@ -27,6 +28,15 @@ def new_file(name: str) -> dict:
     return recording(f"{name}.nwb", name, [("Hip", [1.0]), ("Ctx", [])], 2, subject_id="Q")
 
 
+def n_partitions(warehouse: Warehouse, name: str) -> int:
+    snapshot = warehouse.snapshot()
+    layout = snapshot.layout(name)
+    if not layout.sharded:
+        return 1
+    shard = layouts.shard_of(layout.key, snapshot.n_shards)
+    return snapshot.read(name).select(layout.split_by, shard).distinct().count()
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return data_folder(tmp_path / "data", STORED, REDELIVERED, new_file("B"))
@@ -69,7 +79,7 @@ def test_a_later_load_only_appends_even_after_compaction(spark, folder, warehous
     deliver(folder, **recording("C.nwb", "C", [("Hip", [])]))
     ingest.incremental_ingest(spark, folder, folder)
     sizes = maintenance.compact_tables(spark, folder).select("table_name", "files_after")
-    assert_rows(sizes, [(name, 1) for name in warehouse.snapshot().tables])
+    assert_rows(sizes, [(name, n_partitions(warehouse, name)) for name in warehouse.begin().tables])
     maintenance.compact_tables(spark, folder)
     compacted = warehouse.snapshot()
     assert compacted.version == 2
@@ -77,20 +87,22 @@ def test_a_later_load_only_appends_even_after_compaction(spark, folder, warehous
     monkeypatch.delattr(normalize, "greatest_id")
     ingest.incremental_ingest(spark, deliver(folder, **new_file("D")), folder)
     for name in ("neurons", "vertices", "edges"):
-        assert warehouse.snapshot().paths(name)[:-1] == compacted.paths(name)
+        assert warehouse.snapshot().files(name).keys() > compacted.files(name).keys()
     assert_rows(warehouse.read("neurons").select("neuron_id"), [(n,) for n in range(7, 13)])
     assert_graph_agrees_with_tables(warehouse)
 
 
-@pytest.mark.parametrize("sieve_slots", [1, 1000])
+@pytest.mark.parametrize(("pushed_keys", "sieve_slots"), [(0, 1), (0, 1000), (10, 1)])
 def test_only_pending_rows_are_taken_and_raw_trains_and_trials_read_once(
-    spark, folder, warehouse, like_a_cluster, monkeypatch, sieve_slots
+    spark, folder, warehouse, like_a_cluster, monkeypatch, pushed_keys, sieve_slots
 ):
+    monkeypatch.setattr(keyed, "_MOST_PUSHED_KEYS", pushed_keys)
     monkeypatch.setattr(keyed, "_SIEVE_SLOTS", sieve_slots)
     deliver(folder, **recording("a.nwb", "A", [("Hip", None)]))
     change = warehouse.begin()
     loading.adopt_tables(change, folder, *STORED_NAMES)
-    load = loading.Load(change, read_table(spark, folder, "assets"), read_raw(spark, folder))
+    pending = loading.find_pending(read_table(spark, folder, "assets"), change)
+    load = loading.Load.from_raw_tables(change, pending, folder)
     assert_rows(load._raw.units.select("asset_path").distinct(), [("a2.nwb",), ("B.nwb",)])
 
     # The raw trains and trials are ruined on purpose: any second scan would fail.
@@ -149,6 +161,14 @@ def test_a_refreshed_session_stays_so_through_reruns_and_later_loads(spark, fold
     assert_rows(warehouse.read("neurons").where("neuron_id = 7").select("brain_region"), [("Hip",)])
 
 
+def test_a_refresh_after_a_load_equals_a_refresh_alone(spark, data_dir, tmp_path):
+    alone, after = (Warehouse(spark, str(tmp_path / name)) for name in ("alone", "after"))
+    ingest.incremental_ingest(spark, data_dir, after.root)
+    reported = [ingest.refresh_graph_and_report(spark, data_dir, w.root) for w in (alone, after)]
+    assert_rows(*reported)
+    assert_same_tables(alone, after)
+
+
 def test_a_stream_counts_committed_rows_once(spark, folder, warehouse, tmp_path):
     def neurons_per_region():
         summary = streams.stream_region_summary(spark, folder, str(tmp_path / "live"))

@@ -5,7 +5,8 @@ import pytest
 from spikeyard.operators import graph
 from spikeyard.operators.validation import FaultyRecordingError
 from spikeyard.plans import ingest, ingest_steps, reports
-from spikeyard.plans.loading import QUARANTINE, Load, stored_graph, stored_tables
+from spikeyard.plans.graph_store import stored_graph
+from spikeyard.plans.loading import QUARANTINE, Load, stored_tables
 from spikeyard.sources.tables import STORED_NAMES, read_raw
 from spikeyard.sources.warehouse import Warehouse
 from tests.building import data_folder, deliver, recording, utc

@@ -11,7 +11,7 @@ import pytest
 from spikeyard.operators.assets import listed_recordings
 from spikeyard.plans import ingest
 from spikeyard.schemas import SCHEMAS
-from spikeyard.sources import nwb, remote
+from spikeyard.sources import archive, nwb, remote
 from spikeyard.sources.tables import read_table
 from spikeyard.sources.uploads import decode_uploads
 from spikeyard.sources.warehouse import Warehouse
@@ -95,7 +95,7 @@ def test_only_one_complete_object_is_readable(spark):
     assert_rows(decode_uploads(uploads).select("asset_path", "status"), expected)
 
 
-@pytest.mark.parametrize("size_bytes", [None, 3 * nwb.PIECE_BYTES])
+@pytest.mark.parametrize("size_bytes", [None, 3 * archive.PIECE_BYTES])
 def test_remote_recordings_become_raw_tables_in_one_piece_or_several(spark, tmp_path, size_bytes):
     # A NumPy archive maps dataset paths to arrays just as an HDF5 file does.
     np.savez(tmp_path / "sound", **DATASETS)
@@ -155,9 +155,9 @@ class FakeWebServer:
 
 
 def test_only_the_needed_bytes_are_fetched(monkeypatch):
-    archive = io.BytesIO()
-    np.savez(archive, signal=np.zeros(2_000_000), **DATASETS)
-    server = FakeWebServer(archive.getvalue())
+    zipped = io.BytesIO()
+    np.savez(zipped, signal=np.zeros(2_000_000), **DATASETS)
+    server = FakeWebServer(zipped.getvalue())
     monkeypatch.setattr(remote.request, "urlopen", server)
     with remote.open_url("https://archive.invalid/a.nwb") as file, np.load(file) as datasets:
         assert datasets["units/spike_times"].tolist() == [0.5, 0.25]

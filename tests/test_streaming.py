@@ -2,15 +2,17 @@
 
 import math
 import os
+import time
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spikeyard.operators import validation
 from spikeyard.runtime import CHECKPOINT_SETTING
 from spikeyard.sources.warehouse import Change, Warehouse
-from spikeyard.streaming import graph_sync, jobs
+from spikeyard.streaming import arrivals, graph_sync, jobs
 from tests.building import data_folder, deliver, read_rows, recording, utc
 from tests.comparing import assert_rows
 
@@ -49,11 +51,42 @@ def test_files_load_in_the_order_in_which_they_were_listed(run, folder, warehous
     assert_rows(warehouse.read("vertices").select("id"), [(name,) for name in ids])
 
 
-def test_a_file_listed_before_its_rows_loads_with_a_later_batch(run):
-    late = recording("late.nwb", "X", [("Hip", [1.0])])
-    assert_rows(run(jobs.stream_ingest, assets=late.pop("assets")), [])
-    other = recording("notes.txt", None)["assets"]
-    assert_rows(run(jobs.stream_ingest, assets=other, **late), [("X", None, "late.nwb", 1, 0)])
+def test_a_quarantined_file_alone_is_tried_again_when_its_rows_land(run, warehouse, monkeypatch):
+    late, faulty = recording("late.nwb", "X", [("Hip", [1.0])]), recording("faulty.nwb", None)
+    listing = late.pop("assets") + faulty.pop("assets")
+    assert_rows(run(jobs.stream_ingest, assets=listing, **faulty), [])
+
+    inspected, inspect = [], validation.inspect_files
+
+    def recorded(files, raw):
+        inspected.extend(row.asset_path for row in files.collect())
+        return inspect(files, raw)
+
+    monkeypatch.setattr(validation, "inspect_files", recorded)
+    late["raw_sessions"] += recording("unlisted.nwb", "Y")["raw_sessions"]
+    assert_rows(run(jobs.stream_ingest, **late), [("X", None, "late.nwb", 1, 0)])
+    run(jobs.stream_ingest, assets=listing)
+    assert inspected == ["late.nwb"] and warehouse.latest_version() == 2
+    assert_rows(warehouse.read("quarantine"), [("faulty.nwb", "no_identifier", 1)])
+
+
+def test_timers_release_a_file_once_it_is_quiet_and_later_forget_it(
+    spark, folder, warehouse, monkeypatch
+):
+    def catch_up(**tables):
+        deliver(folder, **tables)
+        time.sleep(0.1)
+        return jobs.stream_ingest(spark, folder, warehouse.root, settle_seconds=0.05)
+
+    monkeypatch.setattr(arrivals, "MEMORY_SECONDS", 1)
+    file = recording("a.nwb", "X", [("Hip", [1.0])], n_trials=2)
+    trials = file.pop("raw_trials")
+    assert_rows(catch_up(**file), [])
+    assert_rows(catch_up(raw_trials=trials), [])
+    assert_rows(catch_up(), [("X", None, "a.nwb", 1, 2)])
+    time.sleep(1)
+    catch_up()
+    assert spark.read.format("statestore").load(f"{warehouse.root}/_checkpoints/ingest").isEmpty()
 
 
 def test_a_table_in_a_single_file_streams_without_a_scratch_copy(spark, sample_dir, warehouse):
