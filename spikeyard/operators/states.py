@@ -4,7 +4,8 @@ Spark counts each session's spikes per time bin. What is left of a session then
 duration alone, however many neurons and spikes it has: a day is 172,800 half-second bins. Tasks fit
 lots of whole sessions at once, each until its own likelihood has settled.
 
-A *step* of a chain is one bin, or a whole long silence, which the model spends in a single state.
+A *step* of a chain is one bin, or a whole long silence. That only saves time: `silences` gives what
+the silence's single bins would.
 """
 
 from collections.abc import Iterator
@@ -16,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikeyard.operators import silences
 from spikeyard.operators.firing import single_spikes
 from spikeyard.operators.keyed import count_by
 from spikeyard.runtime import spread_out
 
-# The gain in log-likelihood per step below which a session's fit has converged.
+# The gain in log-likelihood per bin below which a session's fit has converged.
 TOLERANCE = 1e-8
 
 _LONG_SILENCE_BINS = 64
@@ -73,8 +75,8 @@ def population_states(
 
 def _chain(number: int, bins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The columns of `_Chains` for one session's bins with spikes."""
-    silences = np.diff(bins, append=bins[-1] + 1) - 1
-    n_steps = 1 + np.where(silences > _LONG_SILENCE_BINS, 1, silences)
+    gaps = np.diff(bins, append=bins[-1] + 1) - 1
+    n_steps = 1 + np.where(gaps > _LONG_SILENCE_BINS, 1, gaps)
     places = n_steps.cumsum() - n_steps
     first_bin = np.repeat(bins - places, n_steps) + np.arange(n_steps.sum())
     n_spikes = np.zeros_like(first_bin)
@@ -114,67 +116,87 @@ def _messages(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before[:, :n_steps], after[:, :n_steps]
 
 
-def _improve(chains: _Chains, rates: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
+def _improve(chains: _Chains, rates: np.ndarray, moves: np.ndarray) -> tuple:
     """One iteration of expectation-maximization. `rates` and `moves` end in an axis of sessions.
 
-    Returns each step's state probabilities, and per session the mean log-likelihood of a step and
-    the new rates and moves.
+    Returns each step's expected bins per state and the `Silences` among the steps, and per session
+    the mean log-likelihood of a bin and the new rates and moves.
     """
     starts = np.flatnonzero(np.diff(chains.session, prepend=-1))
-    sizes = np.diff(starts, append=len(chains.session))
-    per_step = partial(np.repeat, repeats=sizes, axis=-1)
+    per_step = partial(np.repeat, repeats=np.diff(starts, append=len(chains.session)), axis=-1)
     per_session = partial(np.add.reduceat, indices=starts, axis=-1)
-    stays = np.log(np.einsum("iis->is", moves))
 
-    fit = chains.n_spikes * per_step(np.log(rates)) - chains.n_bins * per_step(rates)
-    fit += (chains.n_bins - 1) * per_step(stays)
-    steps = per_step(moves)
+    fit = chains.n_spikes * per_step(np.log(rates)) - per_step(rates)
+    steps, scale = per_step(moves), fit.max(axis=0) * chains.n_bins
     steps[:, :, starts] = 1 / len(rates)
     steps *= np.exp(fit - fit.max(axis=0))
+    long = np.flatnonzero(chains.n_bins > 1)
+    per_bin = np.moveaxis(steps[:, :, long], 2, 0)
+    whole, log_factors = silences.powers(per_bin, chains.n_bins[long])
+    steps[:, :, long] = np.moveaxis(whole, 0, 2)
+    scale[long] += log_factors
 
     before, after = _messages(steps)
     steps *= before[:, None]
-    likelihood = per_session(np.log(steps.sum(axis=(0, 1))) + fit.max(axis=0)) / sizes
+    likelihood = per_session(np.log(steps.sum(axis=(0, 1))) + scale) / per_session(chains.n_bins)
     steps *= after
     steps /= steps.sum(axis=(0, 1))
+    quiet = silences.Silences(per_bin, chains.n_bins[long], before[:, long].T, after[:, long].T)
+    steps[:, :, long] = np.moveaxis(silences.expected_moves(quiet), 0, 2)
     belief = steps.sum(axis=0)
 
     steps[:, :, starts] = 0
-    stayed = np.eye(len(rates))[:, :, None] * per_session(belief * (chains.n_bins - 1))
-    moves = per_session(steps) + stayed + _TINY
-    rates = per_session(belief * chains.n_spikes) / (per_session(belief * chains.n_bins) + _TINY)
-    return belief, likelihood, rates + _TINY**4, moves / moves.sum(axis=1, keepdims=True)
-
-
-def _likeliest_states(chains: _Chains, n_states: int, tolerance: float) -> np.ndarray:
-    """Each step's most probable state, ranked by rate. A session leaves the lot once it settles."""
+    moves = per_session(steps) + _TINY
+    rates = per_session(belief * chains.n_spikes) / (per_session(belief) + _TINY)
+    return belief, quiet, likelihood, rates + _TINY**4, moves / moves.sum(axis=1, keepdims=True)
+
+
+def _decode(
+    chains: _Chains, belief: np.ndarray, quiet: silences.Silences, chosen: np.ndarray
+) -> np.ndarray:
+    """The chosen steps' columns and likeliest state, with silences cut where it turns."""
+    is_long = chains.n_bins > 1
+    parts = [np.stack([*chains, belief.argmax(axis=0)])[:, chosen & ~is_long]]
+    session, first_bin = (column[chosen & is_long] for column in chains[:2])
+    own = silences.Silences(*(column[chosen[is_long]] for column in quiet))
+    for at, offset, n_bins, state in silences.runs_of_states(own):
+        parts.append(np.stack([session[at], first_bin[at] + offset, n_bins, 0 * n_bins, state]))
+    return np.hstack(parts)
+
+
+def _likeliest_states(
+    chains: _Chains, n_states: int, tolerance: float
+) -> tuple[_Chains, np.ndarray]:
+    """Steps and their likeliest states, ranked by rate. A settled session leaves the lot."""
     # The states start evenly spread around the mean count, and inclined to persist.
-    mean = np.bincount(chains.session, chains.n_spikes) / np.bincount(chains.session)
+    mean = np.bincount(chains.session, chains.n_spikes) / np.bincount(chains.session, chains.n_bins)
     rates = np.outer(0.5 + (np.arange(n_states) + 0.5) / n_states, mean)
     moves = _INITIAL_STAY * np.eye(n_states) + (1 - _INITIAL_STAY) / n_states
     moves = np.repeat(moves[:, :, None], len(mean), axis=2)
 
-    states, places = np.empty(len(chains.session), np.int32), np.arange(len(chains.session))
-    reached = np.full(len(mean), -np.inf)
-    while len(places):
+    decoded, numbers, reached = [], np.arange(len(mean)), np.full(len(mean), -np.inf)
+    while len(numbers):
         ranks = rates.argsort(axis=0).argsort(axis=0)
-        belief, likelihood, rates, moves = _improve(chains, rates, moves)
+        belief, quiet, likelihood, rates, moves = _improve(chains, rates, moves)
         rising, reached = likelihood > reached + tolerance, likelihood
         if not rising.all():
-            states[places] = ranks[belief.argmax(axis=0), chains.session]
             kept = rising[chains.session]
+            session, *extent, state = _decode(chains, belief, quiet, ~kept)
+            decoded.append(np.stack([numbers[session], *extent, ranks[state, session]]))
             renumbered = (rising.cumsum() - 1)[chains.session]
             chains = _Chains(*(column[kept] for column in chains._replace(session=renumbered)))
-            places, reached = places[kept], reached[rising]
+            numbers, reached = numbers[rising], reached[rising]
             rates, moves = rates[:, rising], moves[:, :, rising]
-    return states
+    steps = np.hstack(decoded)
+    *columns, states = steps[:, np.lexsort(steps[1::-1])]
+    return _Chains(*columns), states.astype(np.int32)
 
 
 def _episodes_per_lot(
     batches: Iterator[pa.RecordBatch], n_states: int, tolerance: float
 ) -> Iterator[pa.RecordBatch]:
-    for ids, chains in _lots(batches):
-        states = _likeliest_states(chains, n_states, tolerance)
+    for ids, observed in _lots(batches):
+        chains, states = _likeliest_states(observed, n_states, tolerance)
         starts = np.flatnonzero(np.diff(chains.session * n_states + states, prepend=-1))
         session = chains.session[starts]
         yield pa.record_batch(

@@ -172,6 +172,18 @@ def test_episodes_cover_a_long_silence(spark):
     assert [1, *episodes.end_time] == [*episodes.start_time, 1e12 + 0.5]
 
 
+def test_long_silences_give_the_states_of_the_full_chain(spark, monkeypatch):
+    random, rows = np.random.default_rng(3), []
+    for session in range(12):
+        rates = np.repeat(random.choice([0, 0.004, 0.05, 1.5], 14), random.integers(40, 400, 14))
+        times = np.repeat(np.arange(len(rates)), random.poisson(rates)) + 0.5
+        rows.append({"session_id": str(session), "spike_times": times})
+    neurons = table(spark, "neurons", rows)
+    by_powers = states.population_states(neurons, 3, 1.0).toArrow()
+    monkeypatch.setattr(states, "_LONG_SILENCE_BINS", 10**9)
+    assert_rows(by_powers, states.population_states(neurons, 3, 1.0))
+
+
 def test_states_have_converged_and_do_not_depend_on_their_lot(spark, sample_dir, monkeypatch):
     [neurons] = read_tables(spark, sample_dir, "neurons")
 
