@@ -1,7 +1,6 @@
 """Principal components of each session's responses."""
 
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,11 +15,11 @@ from spikeyard.runtime import materialize, materialize_counted, spread_out
 
 # The most responses of one session that a task decomposes directly: 32 MB as a matrix.
 DIRECT_RESPONSES = 4_000_000
+# Iteration ends when |Cv - variance v| is within this share of the greatest variance for every
+# wanted component v of the covariance C. A true variance then lies at least that near.
+RESIDUAL_BOUND = 1e-6
 
 _SPARE_DIRECTIONS = 13
-_SETTLED = 1e-12
-# The tolerance grows a little with each iteration, so rounding noise cannot keep a session going.
-_RELENTING = 1.01
 _NEGLIGIBLE = 1e-14
 _LOADINGS = (
     "session_id string, component int, n_neurons long, n_trials long, variance double, "
@@ -190,22 +189,20 @@ def _iterate(cells: DataFrame, n_components: int) -> DataFrame:
 
 
 def _settled_basis(cells: DataFrame, members: DataFrame, n_components: int) -> DataFrame:
-    """Multiply a few random directions by the covariance until the leading variances settle."""
+    """Multiply a few random directions by the covariance until the `RESIDUAL_BOUND` is met."""
     width = n_components + _SPARE_DIRECTIONS
     noise = f"transform(sequence(1, {width}), i -> xxhash64(neuron_id, i) / {2.0**63})"
     along_axis = "aggregate(zip_with(vector, axis, (a, b) -> a * b), 0D, (total, v) -> total + v)"
     keys = ["session_id", "neuron_id"]
-    basis, previous = members.selectExpr(*keys, f"{noise} AS vector"), None
-    for iteration in count():
-        image = materialize(_times_covariance(cells, basis, width))
-        spectrum = materialize(_spectrum(image, width))
-        basis = lookup(image, spectrum, ["session_id"]).selectExpr(
+    basis = members.selectExpr(*keys, f"{noise} AS vector")
+    image = materialize(_times_covariance(cells, basis, width))
+    while True:
+        basis = lookup(image, materialize(_spectrum(image, width)), ["session_id"]).selectExpr(
             *keys, f"transform(rotation, axis -> {along_axis}) AS vector", "variances"
         )
-        tolerance = _SETTLED * _RELENTING**iteration
-        if previous is not None and _settled(previous, spectrum, n_components, tolerance):
+        image = materialize(_times_covariance(cells, basis, width))
+        if _within_bound(basis, image, n_components):
             return basis
-        previous = spectrum
 
 
 def _times_covariance(cells: DataFrame, basis: DataFrame, width: int) -> DataFrame:
@@ -252,7 +249,13 @@ def _spectrum(image: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _settled(previous: DataFrame, current: DataFrame, n_components: int, tolerance: float) -> bool:
-    moves = f"zip_with(variances, earlier, (a, b) -> abs(a - b) > {tolerance} * variances[0])"
-    both = current.join(previous.selectExpr("session_id", "variances AS earlier"), "session_id")
-    return both.where(f"array_contains(slice({moves}, 1, {n_components}), true)").isEmpty()
+def _within_bound(basis: DataFrame, image: DataFrame, n_components: int) -> bool:
+    both = basis.join(image.withColumnRenamed("vector", "image"), ["session_id", "neuron_id"])
+    residual = "sqrt(sum(pow(image[k] - variances[k] * vector[k], 2)))"
+    return (
+        both.withColumn("k", F.explode(F.lit(list(range(n_components)))))
+        .groupBy("session_id", "k")
+        .agg(F.expr(f"{residual} > {RESIDUAL_BOUND} * max(variances[0]) AS is_unsettled"))
+        .where("is_unsettled")
+        .isEmpty()
+    )
