@@ -9,7 +9,7 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from urllib.parse import quote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -147,11 +147,11 @@ def read_recordings(listing: DataFrame, store: Sequence[str] = ()) -> DataFrame:
     """
     spark = listing.sparkSession
     work = _stored_work(listing, store) if store else _remote_work(listing)
-    work_list = Folder(spark, scratch_folder(spark, "work")).uri
+    work_list = scratch_folder(spark, "work")
     work.hint("rebalance", "group").sortWithinPartitions("group").write.parquet(work_list)
     spark.conf.set(_PUSHDOWN_SETTING, "true")
     spark.dataSource.register(RecordingSource)
-    scan = spark.read.format(RecordingSource.name()).load(quote(work_list, "/:@"))
+    scan = spark.read.format(RecordingSource.name()).load(Folder(spark, work_list).url)
     # Spark plans a Python source anew only for a query with a filter. One without would inherit
     # the filters of the query before it.
     return scan.where("status IS NOT NULL")

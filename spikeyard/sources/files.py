@@ -1,6 +1,7 @@
 """Small metadata files on any file system that the Spark session can reach."""
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,11 @@ class Folder:
         """The absolute address, scheme included."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def url(self) -> str:
+        """The absolute address with spaces and the like escaped, as Arrow wants it."""
+        return quote(self.uri, "/:@")
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._files.exists(self._path)
