@@ -3,7 +3,7 @@
 The records that start in one range of offsets hash to a leaf, and runs of neighbouring ranges hash
 to ever larger ones, up to a root per file and replica. Ranges are fixed by offset, so damage in one
 leaves the nodes of all others as they were. An audit compares the roots, and on each lower level
-only the children of nodes on which the replicas disagree.
+only the children of nodes on which the replicas disagree or below which a record is malformed.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.llm.frames import stage
+from spikeyard.operators.keyed import lookup
 
 
 class MerkleTrees(NamedTuple):
-    """Tables of `replica`, `file`, `node`, `parent` and `hash`; a record's node is its offset."""
+    """Tables of `replica`, `file`, `node`, `parent`, `hash` and whether all below `is_sound`."""
 
     # From the roots down to the offset ranges.
     levels: list[DataFrame]
+    # A record's node is its offset.
     records: DataFrame
 
 
@@ -37,26 +39,36 @@ def build_trees(records: DataFrame, range_bytes: int = 1 << 16, fanout: int = 16
     while not levels or fanout ** (len(levels) - 1) <= last:
         below = levels[0] if levels else records
         nodes = below.groupBy("replica", "file", "parent").agg(
-            F.unhex(F.sha2(F.array_join(children, ""), 256)).alias("hash")
+            F.unhex(F.sha2(F.array_join(children, ""), 256)).alias("hash"),
+            F.bool_and("is_sound").alias("is_sound"),
         )
         upwards = ["parent AS node", f"parent div {fanout} AS parent"]
-        levels.insert(0, stage(nodes.selectExpr("replica", "file", *upwards, "hash")))
+        levels.insert(0, stage(nodes.selectExpr("replica", "file", *upwards, "hash", "is_sound")))
     return MerkleTrees(levels, records)
 
 
-def _mismatches(nodes: DataFrame, replicas: Sequence[str], *details: str) -> DataFrame:
-    """The nodes that some replica lacks or has with another hash, each with its `copies`."""
+def _custody(roots: DataFrame) -> DataFrame:
+    """Per file its `holders`, and among them the `witnesses`, whose copy is well-formed."""
+    return roots.groupBy("file").agg(
+        F.expr("sort_array(collect_set(replica)) AS holders"),
+        F.expr("sort_array(collect_set(IF(is_sound, replica, NULL))) AS witnesses"),
+    )
+
+
+def _mismatches(nodes: DataFrame, *details: str) -> DataFrame:
+    """The nodes that some holder lacks, or has unsound or with another hash, and their `copies`."""
+    copy = F.struct("replica", "hash", "is_sound", *details)
+    differ = "size(copies) != size(holders) OR size(array_distinct(copies.hash)) > 1"
     return (
-        nodes.where(F.col("replica").isin(*replicas))
-        .groupBy("file", "node")
-        .agg(F.sort_array(F.collect_set(F.struct("replica", "hash", *details))).alias("copies"))
-        .where(f"size(copies) != {len(replicas)} OR size(array_distinct(copies.hash)) > 1")
+        nodes.groupBy("file", "node", "holders", "witnesses")
+        .agg(F.sort_array(F.collect_set(copy)).alias("copies"))
+        .where(f"{differ} OR array_contains(copies.is_sound, false)")
     )
 
 
 def _below(nodes: DataFrame, suspects: DataFrame) -> DataFrame:
-    parents = suspects.withColumnRenamed("node", "parent")
-    return nodes.join(parents, ["file", "parent"], "left_semi")
+    parents = stage(suspects.selectExpr("file", "node AS parent", "holders", "witnesses"))
+    return nodes.join(parents, ["file", "parent"])
 
 
 def _allow_for_shifts(faults: DataFrame) -> DataFrame:
@@ -79,27 +91,33 @@ def _allow_for_shifts(faults: DataFrame) -> DataFrame:
 def locate_damage(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
     """Per `replica`, `file` and `offset` at fault: the `finding`, `length` and `target_uri`.
 
-    What more than half of the named replicas hold at an offset, a record or none, is taken as
-    right. Against that a copy is 'altered', 'missing' or 'unexpected'. Without such a majority
-    every replica is 'disputed'. A whole record that inserted or lost bytes have moved is only
-    'displaced', and is reported at the offset where it belongs.
+    At each offset, every sound record votes for itself, and a copy of the file that is well-formed
+    throughout votes for none if it has none there. What has most of the votes is taken as right.
+    Against that a copy is 'altered', 'missing' or 'unexpected'. Without such a majority an unsound
+    stretch is 'malformed', even if all replicas share it, and the other copies are 'disputed'. A
+    whole record that inserted or lost bytes have moved is only 'displaced', and is reported at the
+    offset where it belongs. Replicas that lack the file take no part.
     """
-    suspects = None
-    for level in trees.levels:
-        visited = level if suspects is None else _below(level, suspects)
-        suspects = stage(_mismatches(visited, replicas).select("file", "node"))
-
-    records = _mismatches(_below(trees.records, suspects), replicas, "length", "target_uri")
-    votes = "size(filter(copies, other -> other.hash = copy.hash))"
-    majority = f"get(filter(copies, copy -> 2 * {votes} > {len(replicas)}), 0)"
-    finding = f"""CASE
+    is_named = F.col("replica").isin(*replicas)
+    roots, *lower = (nodes.where(is_named) for nodes in (*trees.levels, trees.records))
+    visited = roots.join(_custody(roots), "file")
+    for level in lower:
+        visited = _below(level, _mismatches(visited))
+
+    votes = "size(filter(sound, other -> other.hash = copy.hash))"
+    finding = """CASE
         WHEN agreed IS NOT NULL AND size(own) = 0 THEN 'missing'
-        WHEN exists(own, copy -> copy.hash != agreed.hash) THEN 'altered'
-        WHEN agreed IS NULL AND 2 * size(copies) >= {len(replicas)} THEN 'disputed'
-        WHEN agreed IS NULL AND size(own) > 0 THEN 'unexpected' END"""
+        WHEN agreed IS NOT NULL THEN IF(exists(own, c -> c.hash != agreed.hash), 'altered', NULL)
+        WHEN n_for_none > size(sound) THEN IF(size(own) > 0, 'unexpected', NULL)
+        WHEN array_contains(own.is_sound, false) THEN 'malformed'
+        WHEN size(sound) > 0 THEN 'disputed' END"""
+    majority = f"get(filter(sound, copy -> 2 * {votes} > size(sound) + n_for_none), 0)"
     faults = stage(
-        records.selectExpr("*", f"{majority} AS agreed")
-        .withColumn("replica", F.explode(F.lit(list(replicas))))
+        _mismatches(visited, "length", "target_uri")
+        .withColumn("sound", F.expr("filter(copies, copy -> copy.is_sound)"))
+        .withColumn("n_for_none", F.expr("size(array_except(witnesses, copies.replica))"))
+        .selectExpr("*", f"{majority} AS agreed")
+        .withColumn("replica", F.explode("holders"))
         .selectExpr("*", "filter(copies, copy -> copy.replica = replica) AS own")
         .selectExpr("*", f"{finding} AS finding", "coalesce(agreed, get(own, 0), copies[0]) AS one")
         .where("finding IS NOT NULL")
@@ -112,15 +130,19 @@ def locate_damage(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
 
 
 def audit(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
-    """The rows of `locate_damage`, and a row with the finding 'intact' for every other copy.
+    """The rows of `locate_damage`, and one without an offset for every other file and replica.
 
-    Each row has the `root` hash of its replica's copy of the file, null if there is no copy.
+    Such a copy is 'missing' if it is absent, the 'only_copy' if no other is left to confirm it, and
+    otherwise 'intact'. Each row has the `root` hash of its copy, if there is one. No files give no
+    rows.
     """
-    roots = trees.levels[0].selectExpr("replica", "file", "lower(hex(hash)) AS root")
-    expected = roots.select("file").distinct()
-    expected = expected.withColumn("replica", F.explode(F.lit(list(replicas))))
+    roots = trees.levels[0].where(F.col("replica").isin(*replicas))
+    expected = _custody(roots).select("*", F.explode(F.lit(list(replicas))).alias("replica"))
+    copy = ["replica", "file"]
+    copies = expected.join(roots.selectExpr(*copy, "lower(hex(hash)) AS root"), copy, "left")
+    otherwise = "IF(root IS NULL, 'missing', IF(size(holders) = 1, 'only_copy', 'intact'))"
     return (
-        expected.join(roots, ["replica", "file"], "left")
-        .join(locate_damage(trees, replicas), ["replica", "file"], "left")
-        .fillna({"finding": "intact"})
+        lookup(copies, locate_damage(trees, replicas), copy, "left")
+        .withColumn("finding", F.expr(f"nvl(finding, {otherwise})"))
+        .drop("holders", "witnesses")
     )

@@ -158,7 +158,7 @@ def tokenize_and_restore(
 def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate damaged WARC records; each folder within the data folder is one replica."""
     folders = {name: f"{data_dir}/{name}" for name in Folder(spark, data_dir).find("*")}
-    records = warc.hash_records(warc.read_replicas(spark, folders))
+    records = warc.hash_records(warc.list_replicas(spark, folders))
     return fixity.audit(fixity.build_trees(records), list(folders))
 
 

@@ -1,39 +1,44 @@
-"""Writing web pages as WARC files (ISO 28500), and finding the records of such files again.
+"""Writing web pages as WARC files, and hashing the records of such files where they are stored.
 
-An *archive table* has a row per file and replica: `replica`, `file` and its bytes as `content`.
+Tasks get paths and byte ranges and stream the bytes themselves, so a file may have any size. They
+reach storage through Arrow: local and shared disks, HDFS, S3 and GCS.
 """
 
-import hashlib
-import math
+import gzip
+import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
-from itertools import batched
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spikeyard.llm.expressions import or_empty
+from spikeyard.llm.frames import stage
+from spikeyard.llm.warc_framing import RECORD_END, Framing
 from spikeyard.operators.keyed import stack
+from spikeyard.runtime import spread_out
+from spikeyard.sources import remote
 from spikeyard.sources.files import Folder
 
 _HEADER = (
     "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:sha256:%s>\r\nWARC-Date: %s\r\n"
     "WARC-Target-URI: %s\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
-_RECORD_END = b"\r\n\r\n"
-_RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
-_GZIP_START = re.compile(rb"\x1f\x8b\x08")
-_HEAD = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]++\r\n)*+\r\n")
-_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})\r", re.IGNORECASE)
 _TARGET = re.compile(rb"\nWARC-Target-URI:[ \t]*([^\r]*)", re.IGNORECASE)
-_INFLATE_STEP = 1 << 14
-_RECORDS_PER_BATCH = 10_000
-_RECORDS = pa.schema(
+_BUFFER_BYTES = 1 << 20
+_ROWS_PER_BATCH = 10_000
+_SPLIT_KEY = ["replica", "file", "split"]
+# A row without a hash tells, by its offset and length, where a split's scan began and ended.
+_SCANNED = pa.schema(
     {
         "replica": pa.string(),
         "file": pa.string(),
+        "split": pa.int64(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "target_uri": pa.string(),
@@ -43,109 +48,100 @@ _RECORDS = pa.schema(
 )
 
 
-def pack_pages(pages: DataFrame, date: str, pages_per_file: int = 500) -> DataFrame:
-    """Pack rows of `page_id`, `url` and `html` into WARC files: rows of `file` and `content`.
-
-    Pages are dealt to the files by hash, so no host makes a large file, and a rerun gives the same
-    bytes. A null URL or page is empty, line breaks in a URL are dropped, and a repeated row is
-    written once. `date` is the capture time, such as '2024-01-01T00:00:00Z'.
+def _write_files(
+    folder: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    file_system, path = remote.locate(folder)
+    records = (record.as_py() for batch in batches for record in batch["record"])
+    members = (gzip.compress(record, compresslevel=6, mtime=0) for record in records)
+    for number, first in enumerate(members):
+        name = f"pages-{TaskContext.get().partitionId():05d}-{number:05d}.warc.gz"
+        file_system.create_dir(path)
+        with file_system.open_output_stream(f"{path}/{name}", None, _BUFFER_BYTES) as file:
+            n_bytes = 0
+            for member in chain([first], members):
+                if (n_bytes := n_bytes + file.write(member)) >= file_bytes:
+                    break
+        yield pa.record_batch({"file": [name], "size": [n_bytes]})
+
+
+def write_pages(pages: DataFrame, folder: str, date: str, file_bytes: int = 10**9) -> DataFrame:
+    """Write rows of `page_id`, `url` and `html` to a new folder; return each `file` and its `size`.
+
+    Each partition streams its pages into files of about `file_bytes`, a gzip member per record, and
+    a repeated task writes the same files again. A null URL or page is empty, line breaks in a URL
+    are dropped, and a repeated row is written each time. An empty table writes nothing. `date` is
+    the capture time, such as '2024-01-01T00:00:00Z'.
     """
-    n_files = max(1, math.ceil(pages.count() / pages_per_file))
+    target = Folder(pages.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
     html, url = or_empty("html"), F.translate(or_empty("url"), "\r\n", "")
     identity = F.sha2(F.concat_ws("\n", "page_id", url, html), 256)
-    header = F.format_string(_HEADER, "identity", F.lit(date), "url", F.octet_length("html"))
-    record = F.concat(header, "html", F.lit(_RECORD_END.decode()))
-    name = F.format_string("pages-%05d.warc", F.pmod(F.xxhash64("identity"), F.lit(n_files)))
-    content = F.array_join(F.sort_array(F.collect_set("record")), "").cast("binary")
-    return (
-        pages.select(identity.alias("identity"), url.alias("url"), html.alias("html"))
-        .select(name.alias("file"), record.alias("record"))
-        .groupBy("file")
-        .agg(content.alias("content"))
-    )
+    header = F.format_string(_HEADER, identity, F.lit(date), url, F.octet_length(html))
+    record = F.concat(header, html, F.lit(RECORD_END.decode())).cast("binary")
+    task = partial(_write_files, target.url, file_bytes)
+    return stage(pages.select(record.alias("record")).mapInArrow(task, "file string, size long"))
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The archive table of the `.warc` and `.warc.gz` files below each named replica's folder.
+def list_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The `replica`, `file`, `url` and `size` of the WARC files below each replica's folder.
 
-    A task holds one whole file at a time, so files must stay below 2 GB; 1 GB is customary.
+    No file is opened. One of no bytes is as good as absent, and is not listed.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return stack(
         reader.load(folder, pathGlobFilter="*.{warc,warc.gz}").select(
             F.lit(replica).alias("replica"),
             F.replace("path", F.lit(f"{Folder(spark, folder).uri}/")).alias("file"),
-            "content",
+            F.col("_metadata.file_path").alias("url"),
+            F.col("length").alias("size"),
         )
         for replica, folder in folders.items()
     )
 
 
-def _plain_record(content: memoryview, start: int) -> tuple[int, bytes] | None:
-    """The end and the header of the record at `start`, if it is framed as the standard says."""
-    head = _HEAD.match(content, start)
-    if not head or not (length := _LENGTH.search(head[0])):
-        return None
-    end = head.end() + int(length[1]) + len(_RECORD_END)
-    return (end, head[0]) if content[end - len(_RECORD_END) : end] == _RECORD_END else None
+def _scan_split(split: dict) -> Iterator[tuple]:
+    key = [split[name] for name in _SPLIT_KEY]
+    with io.BufferedReader(remote.open_url(split["url"]), _BUFFER_BYTES) as file:
+        framing, entry = Framing(file, split["file"].endswith(".gz")), split["entry"]
+        end = entry = framing.next_record(split["split"]) if entry is None else entry
+        for start, end, header in framing.stretches(entry, split["stop"]):
+            target = _TARGET.search(header or b"")
+            uri = target[1].decode(errors="replace") if target else None
+            yield *key, start, end - start, uri, header is not None, framing.digest(start, end)
+    yield *key, entry, end - entry, None, None, None
 
 
-def _zipped_record(content: memoryview, start: int) -> tuple[int, bytes] | None:
-    """The same for a record that is a gzip member of its own."""
-    inflater, opening, end = zlib.decompressobj(wbits=31), b"", start
-    try:
-        while not inflater.eof and end < len(content):
-            inflated = inflater.decompress(step := content[end : end + _INFLATE_STEP])
-            opening, end = opening or inflated, end + len(step)
-    except zlib.error:
-        return None
-    head = _HEAD.match(opening)
-    return (end - len(inflater.unused_data), head[0]) if inflater.eof and head else None
+def _scan_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    splits = (split for batch in batches for split in batch.to_pylist())
+    for rows in batched(chain.from_iterable(map(_scan_split, splits)), _ROWS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=_SCANNED)
 
 
-def split_records(content: memoryview, zipped: bool) -> Iterator[tuple[int, int, bytes | None]]:
-    """The start, end and header of stretches that together cover every byte of a file.
+def hash_records(files: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
+    """Per record of the files of `list_replicas`: its place, `target_uri`, `is_sound` and `hash`.
 
-    A stretch that is no sound record has no header. It ends where a record next seems to begin.
-    """
-    read, opening = (_zipped_record, _GZIP_START) if zipped else (_plain_record, _RECORD_START)
-    start = 0
-    while start < len(content):
-        end, header = read(content, start) or (None, None)
-        if not header:
-            resumed = opening.search(content, start + 1)
-            end = resumed.start() if resumed else len(content)
-        yield start, end, header
-        start = end
-
-
-def _hashed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        names = zip(batch["replica"].to_pylist(), batch["file"].to_pylist())
-        for (replica, file), cell in zip(names, batch["content"]):
-            content = memoryview(cell.as_buffer() or b"").cast("B")
-            stretches = split_records(content, file.endswith(".gz")) if content else [(0, 0, None)]
-            for start, end, header in stretches:
-                target = _TARGET.search(header or b"")
-                uri = target[1].decode(errors="replace") if target else None
-                hashed = hashlib.sha256(content[start:end]).digest()
-                yield replica, file, start, end - start, uri, header is not None, hashed
-
-
-def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batched(_hashed_rows(batches), _RECORDS_PER_BATCH):
-        yield pa.record_batch(list(map(list, zip(*rows))), schema=_RECORDS)
-
-
-def hash_records(archives: DataFrame) -> DataFrame:
-    """Per record of an archive table its place, `target_uri`, `is_sound` and SHA-256 `hash`.
-
-    Damaged stretches are records too, so every byte is hashed. A file with null or empty content is
-    one unsound record of length 0. Null names are read as empty. Other columns are ignored.
+    Damaged stretches are records too, so every byte is hashed. A task takes the records that start
+    in one split of a file, from the first that it can make out. Where that is not where the split
+    before it ended, as within a record that quotes another, it is scanned again from there. The
+    result is thus that of reading each file from its start. No files give no rows.
     """
-    named = archives.select(*(or_empty(c).alias(c) for c in ("replica", "file")), "content")
-    return named.mapInArrow(
-        _hash_batches,
-        "replica string, file string, offset long, length long, target_uri string, "
-        "is_sound boolean, hash binary",
-    )
+
+    def scan(chosen: DataFrame) -> DataFrame:
+        dealt = spread_out(chosen, *_SPLIT_KEY)
+        return stage(dealt.mapInArrow(_scan_splits, from_arrow_schema(_SCANNED)))
+
+    starts = f"explode(sequence(0, size - 1, {split_bytes})) AS split"
+    splits = files.selectExpr("replica", "file", "url", "size", starts)
+    splits = stage(splits.withColumn("stop", F.expr(f"least(split + {split_bytes}, size)")))
+    scanned = scan(splits.withColumn("entry", F.expr("IF(split = 0, 0L, NULL)")))
+    along = Window.partitionBy("replica", "file").orderBy("split")
+    while True:
+        extents = scanned.where("hash IS NULL")
+        entries = extents.withColumn("entry", F.lag(F.expr("offset + length")).over(along))
+        astray = stage(entries.where("entry != offset").select(*_SPLIT_KEY, "entry"))
+        if astray.isEmpty():
+            return scanned.where("hash IS NOT NULL").drop("split")
+        corrected = scan(splits.join(astray, _SPLIT_KEY))
+        scanned = stage(scanned.join(astray, _SPLIT_KEY, "left_anti").unionByName(corrected))

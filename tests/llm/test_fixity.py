@@ -2,18 +2,24 @@
 
 import gzip
 import hashlib
+import io
+import random
+import tracemalloc
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from spikeyard.llm import fixity, jobs, warc
+from spikeyard.llm.warc_framing import Framing
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 
 DATE = "2024-01-01T00:00:00Z"
 
 
-def record(number: int) -> bytes:
-    body = f"page {number} quotes WARC/1.1\r\n\r\n".encode() * 3
+def record(number: int, body: bytes | None = None) -> bytes:
+    body = body or f"page {number} quotes WARC/1.1\r\n\r\n".encode() * 3
     head = f"WARC/1.0\r\nWARC-Target-URI: http://a.test/{number}\r\nContent-Length: {len(body)}"
     return head.encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
@@ -27,75 +33,125 @@ def flipped(content: bytes, at: int) -> bytes:
     return content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :]
 
 
-def trees_of(spark, copies: list[tuple]) -> fixity.MerkleTrees:
-    archives = frame(spark, "replica file content hash node", [(*c, "x", "y") for c in copies])
-    return fixity.build_trees(warc.hash_records(archives), range_bytes=1024, fanout=3)
+def stretches(content: bytes, zipped: bool = False) -> list[tuple]:
+    return list(Framing(io.BytesIO(content), zipped).stretches(0, len(content)))
 
 
-def test_packed_pages_split_into_the_same_pages(spark):
+def store(folder: Path, copies: list[tuple], suffix: str = ".warc") -> dict[str, str]:
+    for replica, name, content in copies:
+        file = folder / replica / f"{name}{suffix}"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    return {replica: str(folder / replica) for replica, _, _ in copies}
+
+
+def trees_of(spark, folder: Path, copies: list[tuple]) -> fixity.MerkleTrees:
+    files = warc.list_replicas(spark, store(folder, copies))
+    records = warc.hash_records(files.selectExpr("*", "'x' AS hash", "'y' AS split"))
+    return fixity.build_trees(records, range_bytes=1024, fanout=3)
+
+
+def compare_flat(held: dict[str, bytes]) -> list[tuple]:
+    """The replica, offset and finding for the copies of one zipped file, offset by offset."""
+    records = {
+        replica: {start: (file[start:end], head) for start, end, head in stretches(file, True)}
+        for replica, file in held.items()
+    }
+    whole = [own for own in records.values() if all(head for _, head in own.values())]
+    faults = []
+    for offset in set().union(*records.values()):
+        found = {replica: own.get(offset, (None, None)) for replica, own in records.items()}
+        votes = Counter(content for content, head in found.values() if head)
+        votes[None] = sum(offset not in own for own in whole)
+        [(right, n_votes)] = votes.most_common(1)
+        for replica, (content, head) in found.items():
+            if 2 * n_votes > votes.total():
+                finding = "missing" if not content else "altered" if right else "unexpected"
+                faults += [(replica, offset, finding)] * (content != right)
+            elif content and not head:
+                faults.append((replica, offset, "malformed"))
+            elif n_votes:
+                faults.append((replica, offset, "disputed"))
+    otherwise = "intact" if len(held) > 1 else "only_copy"
+    unnamed = set("abc") - {replica for replica, _, _ in faults}
+    return faults + [(name, None, otherwise if name in held else "missing") for name in unnamed]
+
+
+def test_written_pages_split_into_the_same_pages(spark, tmp_path):
     pages = [(n, f"http://a.test/{n}", f"<p>é{n}\r\n\r\nWARC/1.1\r\n</p>") for n in range(30)]
-    pages += [(None, None, None), (30, "http://a.test/\r\nlong", "x" * 300_000), (31, "", "")]
-    table = frame(spark, "page_id url html file", [(*page, "x") for page in [*pages, pages[0]]])
-    files = rows_of(warc.pack_pages(table, DATE, pages_per_file=10))
+    pages += [(None,) * 3, (30, "http://a.test/\r\nlong", "x" * 300_000), (31, "", ""), pages[0]]
+    table = frame(spark, "page_id url html file", [(*page, "x") for page in pages]).coalesce(1)
+    written = rows_of(warc.write_pages(table, f"{tmp_path}/a b", DATE, file_bytes=2000))
+    contents = [gzip.decompress((tmp_path / "a b" / file).read_bytes()) for file, _ in written]
     bodies = [
         (content[start + len(header) : end - 4].decode(),)
-        for _, content in files
-        for start, end, header in warc.split_records(memoryview(content), zipped=False)
+        for content in contents
+        for start, end, header in stretches(content)
     ]
-    assert len(files) == 4
+    assert len(written) > 3
     assert_rows(bodies, [(html or "",) for *_, html in pages])
-    assert warc.pack_pages(table.limit(0), DATE).isEmpty()
+    assert warc.write_pages(table.limit(0), f"{tmp_path}/none", DATE).isEmpty()
+    with pytest.raises(FileExistsError):
+        warc.write_pages(table, f"{tmp_path}/a b", DATE)
 
 
-def test_each_kind_of_damage_is_pinned_to_its_replica_and_record(spark):
+def test_each_kind_of_damage_is_pinned_to_its_replica_and_record(spark, tmp_path):
     damaged = {
         "body": flipped(SOUND, 18 * SIZE - 9),
-        "header": flipped(SOUND, 0).replace(b"quotes WARC", b"quotes warc", 3),
+        "header": flipped(SOUND, 0),
         "cut": SOUND[: 38 * SIZE],
         "grown": SOUND + record(999),
-        None: SOUND,
+        "blank": b"",
+        "inserted": SOUND[: 38 * SIZE - 9] + b"??" + SOUND[38 * SIZE - 9 :],
+        "dropped": SOUND.replace(RECORDS[37], b""),
+        "sound": SOUND,
     }
     copies = [(replica, file, SOUND) for replica in "ab" for file in damaged]
     copies += [("c", file, content) for file, content in damaged.items()]
-    copies += [("a", "lost", RECORDS[0]), ("c", "lost", RECORDS[0]), copies[0]]
-    copies += [("a", "blank", None), ("b", "blank", b""), ("c", "blank", b"")]
-    report = fixity.audit(trees_of(spark, copies), ["a", "b", "c"])
+    copies += [("a", "last", SOUND), *((replica, "torn", SOUND[:-7]) for replica in "abc")]
+    report = fixity.audit(trees_of(spark, tmp_path, copies), ["a", "b", "c"])
     faults = report.where("finding != 'intact'")
+    moved = [(file, n) for file in ("inserted", "dropped") for n in (38, 39)]
     assert_rows(
-        faults.select("replica", "file", "offset", "finding", "target_uri"),
+        faults.selectExpr("replica", "replace(file, '.warc')", "offset", "finding", "target_uri"),
         [
             ("c", "body", 17 * SIZE, "altered", "http://a.test/117"),
             ("c", "header", 0, "altered", "http://a.test/100"),
             ("c", "cut", 38 * SIZE, "missing", "http://a.test/138"),
             ("c", "cut", 39 * SIZE, "missing", "http://a.test/139"),
             ("c", "grown", 40 * SIZE, "unexpected", "http://a.test/999"),
-            ("b", "lost", 0, "missing", "http://a.test/100"),
-        ],
-    )
-    assert report.where("finding = 'intact'").count() == 7 * 3 - 5
-
-
-def test_records_behind_lost_or_inserted_bytes_are_only_displaced(spark):
-    damaged = {
-        "inserted": SOUND[: 38 * SIZE - 9] + b"??" + SOUND[38 * SIZE - 9 :],
-        "dropped": SOUND.replace(RECORDS[37], b""),
-    }
-    copies = [(replica, file, SOUND) for replica in "ab" for file in damaged]
-    copies += [("c", file, content) for file, content in damaged.items()]
-    faults = fixity.locate_damage(trees_of(spark, copies), ["a", "b", "c"])
-    assert_rows(
-        faults.select("replica", "file", "offset", "finding"),
-        [
-            ("c", "inserted", 37 * SIZE, "altered"),
-            ("c", "inserted", 38 * SIZE, "unexpected"),
-            ("c", "dropped", 37 * SIZE, "missing"),
-            *(("c", file, n * SIZE, "displaced") for file in damaged for n in (38, 39)),
+            ("c", "blank", None, "missing", None),
+            ("c", "inserted", 37 * SIZE, "altered", "http://a.test/137"),
+            ("c", "inserted", 38 * SIZE, "unexpected", None),
+            ("c", "dropped", 37 * SIZE, "missing", "http://a.test/137"),
+            *(("c", file, n * SIZE, "displaced", f"http://a.test/1{n}") for file, n in moved),
+            ("a", "last", None, "only_copy", None),
+            *((replica, "last", None, "missing", None) for replica in "bc"),
+            *((replica, "torn", 39 * SIZE, "malformed", None) for replica in "abc"),
         ],
     )
+    assert report.where("finding = 'intact'").count() == 2 * len(damaged) + 1
+
+
+def test_an_audit_of_stored_files_equals_a_flat_comparison_of_all_records(spark, tmp_path):
+    pick, sound = random.Random(4), b"".join(gzip.compress(one, mtime=0) for one in RECORDS[:9])
+    files = {}
+    for number in range(80):
+        spots = [pick.randrange(1, len(sound)) for _ in range(3)]
+        fates = [sound, None] * 2 + [flipped(sound, at) for at in spots[:2]] + [sound[: spots[2]]]
+        held = {replica: content for replica in "abc" if (content := pick.choice(fates))}
+        files |= {f"20 24/{number}.warc.gz": held} if held else {}
+    store(tmp_path, [(r, file, c) for file, held in files.items() for r, c in held.items()], "")
+    expected = [(file, *row) for file, held in files.items() for row in compare_flat(held)]
+    assert {"only_copy", "malformed", "altered", "missing", "intact"} <= {r[3] for r in expected}
+    report = jobs.audit_archives(spark, str(tmp_path))
+    assert_rows(report.select("file", "replica", "offset", "finding"), expected)
 
 
-def test_only_mismatching_branches_are_visited_and_two_replicas_cannot_outvote(spark, monkeypatch):
-    trees = trees_of(spark, [("a", "f", SOUND), ("b", "f", flipped(SOUND, SIZE - 9))])
+def test_only_mismatching_branches_are_visited_and_two_replicas_cannot_outvote(
+    spark, tmp_path, monkeypatch
+):
+    trees = trees_of(spark, tmp_path, [("a", "f", SOUND), ("b", "f", flipped(SOUND, SIZE - 9))])
     visited, mismatches = [], fixity._mismatches
 
     def counting(nodes, *rest):
@@ -109,30 +165,39 @@ def test_only_mismatching_branches_are_visited_and_two_replicas_cannot_outvote(s
     assert visited == [1, 2, 3, 7]
 
 
+def test_splits_give_the_records_of_a_scan_from_the_start(spark, tmp_path):
+    content = SOUND[: 9 * SIZE] + record(7, SOUND[: 5 * SIZE]) + flipped(SOUND, 6 * SIZE)[:-1]
+    files = warc.list_replicas(spark, store(tmp_path, [("a", "nested", content)]))
+    found = warc.hash_records(files, split_bytes=500).select("offset", "is_sound", "hash")
+    expected = [
+        (start, bool(header), hashlib.sha256(content[start:end]).digest())
+        for start, end, header in stretches(content)
+    ]
+    assert len(expected) == 50
+    assert_rows(found, expected)
+
+
+def test_a_record_beyond_two_gigabytes_is_read_in_little_memory(tmp_path):
+    with open(tmp_path / "sparse.warc", "w+b") as file:
+        start = file.write(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % 2**31) + 2**31 + 4
+        file.seek(start - 4)
+        file.write(b"\r\n\r\n" + RECORDS[0])
+        framing = Framing(file, zipped=False)
+        tracemalloc.start()
+        bounds = [stretch[:2] for stretch in framing.stretches(0, start + SIZE)]
+        framing.digest(start - 2**27, start)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert bounds == [(0, start), (start, start + SIZE)] and peak < 2**23
+
+
 @pytest.mark.parametrize("zipped", [False, True])
 def test_stretches_cover_every_byte_of_any_damaged_file(zipped):
     content = b"".join(gzip.compress(one) if zipped else one for one in RECORDS[:3])
     for at in range(len(content)):
         for broken in (flipped(content, at), content[:at]):
-            stretches = list(warc.split_records(memoryview(broken), zipped))
-            assert b"".join(broken[start:end] for start, end, _ in stretches) == broken
-
-
-def test_compressed_files_in_folders_are_audited(spark, tmp_path):
-    members = [gzip.compress(one) for one in RECORDS]
-    sound, third = b"".join(members), len(members[0] + members[1])
-    for replica, content in {"a": sound, "b b": flipped(sound, third + 30), "c": sound}.items():
-        (tmp_path / replica / "2024").mkdir(parents=True)
-        (tmp_path / replica / "2024" / "one.warc.gz").write_bytes(content)
-    report = jobs.audit_archives(spark, str(tmp_path))
-    assert_rows(
-        report.where("file = '2024/one.warc.gz'").select("replica", "finding", "offset"),
-        [("a", "intact", None), ("b b", "altered", third), ("c", "intact", None)],
-    )
-    hashes = warc.hash_records(warc.read_replicas(spark, {"a": str(tmp_path / "a")}))
-    assert_rows(hashes.select("hash"), [(hashlib.sha256(one).digest(),) for one in members])
+            assert b"".join(broken[a:b] for a, b, _ in stretches(broken, zipped)) == broken
 
 
-def test_no_files_have_no_findings(spark):
-    nothing = frame(spark, "replica file content", [("a", "f", b"")]).limit(0)
-    assert fixity.audit(fixity.build_trees(warc.hash_records(nothing)), ["a", "b"]).isEmpty()
+def test_no_files_have_no_findings(spark, tmp_path):
+    assert fixity.audit(trees_of(spark, tmp_path, [("a", "f", b"")]), ["a", "b"]).isEmpty()
