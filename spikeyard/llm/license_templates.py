@@ -50,7 +50,6 @@ _OTHERS = {
     ],
     "MIT": [
         "under the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
     ],
@@ -60,8 +59,10 @@ _OTHERS = {
     "Proprietary": ["All rights reserved"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
+# The names above that are no SPDX identifier.
+_UNTAGGED = {"Proprietary"}
 
-TEMPLATES = (
+_NOTICES = (
     *(
         Template(identifier, "GNU", wording.format(name, version))
         for identifier, name, version in _GNU
@@ -72,5 +73,15 @@ TEMPLATES = (
         for short, name in _CREATIVE_COMMONS.items()
         for text in (f"CC {short} 4.0", f"Creative Commons {name} 4.0 International")
     ),
-    *(Template(name, name, text) for name, texts in _OTHERS.items() for text in texts),
+    *(
+        Template(name, name.partition("-")[0], text)
+        for name, texts in _OTHERS.items()
+        for text in texts
+    ),
+)
+_TAGS = dict.fromkeys(
+    notice._replace(text=f"SPDX-License-Identifier: {notice.license}")
+    for notice in _NOTICES
+    if notice.license not in _UNTAGGED
 )
+TEMPLATES = (*_NOTICES, *_TAGS)

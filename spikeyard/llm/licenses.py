@@ -3,7 +3,7 @@
 A text is a sequence of two-word shingles, cut into windows that overlap by half. Templates are cut
 into *pieces* so short that any copy of one lies whole in some window. Windows and pieces that agree
 in a MinHash band are candidates, and a candidate is a match if enough of the template's shingles
-occur around it. The texts are read once and never shuffled.
+occur around it. Candidates are found where the texts lie, and only texts with one are shuffled.
 """
 
 import math
@@ -12,15 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeyard.llm.expressions import lower_ascii, or_empty, window_hashes
-from spikeyard.llm.frames import literal_table
+from spikeyard.llm.expressions import digest, lower_ascii, or_empty, window_hashes
+from spikeyard.llm.frames import literal_table, stage
 from spikeyard.llm.license_templates import TEMPLATES, Template
+from spikeyard.operators.keyed import lookup, sift, stack
 
 _SHINGLE_WORDS = 2
 # How much longer than its template a notice may grow by inserted words, on either side.
 _SLACK = 0.25
-# The templates' bands are broadcast up to this many rows, and joined by a shuffle beyond it.
-_MOST_BROADCAST_BANDS = 2_000_000
+# At most about this many bands are broadcast at a time. More take further scans of the texts.
+_MOST_BROADCAST_BANDS = 1_000_000
 
 
 def bands_needed(similarity: float, rows: int, miss: float) -> int:
@@ -29,9 +30,12 @@ def bands_needed(similarity: float, rows: int, miss: float) -> int:
     return 1 if collision >= 1 else math.ceil(math.log(miss) / math.log1p(-collision))
 
 
+def _words(text: str) -> Column:
+    return F.array_remove(F.split(lower_ascii(or_empty(text)), r"[^\p{L}\p{N}]+"), "")
+
+
 def _shingles(text: str) -> Column:
-    words = F.array_remove(F.split(lower_ascii(or_empty(text)), r"[^\p{L}\p{N}]+"), "")
-    return window_hashes(words, _SHINGLE_WORDS)
+    return window_hashes(_words(text), _SHINGLE_WORDS)
 
 
 def _banded(rows: DataFrame, size: int, stride: int, n_bands: int, band_rows: int) -> DataFrame:
@@ -54,7 +58,42 @@ def _banded(rows: DataFrame, size: int, stride: int, n_bands: int, band_rows: in
     )
 
 
-def scan(
+def _candidates(
+    texts: DataFrame, known: DataFrame, window: int, band_rows: int, miss: float
+) -> DataFrame:
+    """Per `text_digest`, the distinct `places` where a template may begin."""
+    stride = window // 2
+    piece = window - stride + 1
+    shortest, n_pieces = known.selectExpr("min(n)", "sum(n)").first()
+    if not shortest:
+        raise ValueError(f"Give at least one template, each of {_SHINGLE_WORDS} words or more")
+    n_bands = bands_needed(min(shortest, piece) / window, band_rows, miss)
+    n_shares = math.ceil(n_pieces * n_bands / _MOST_BROADCAST_BANDS)
+
+    pieces = _banded(known, piece, 1, n_bands, band_rows).selectExpr(
+        "band_key", "template", "n", "start AS lead", *(f"s{k} AS p{k}" for k in range(piece))
+    )
+    shingled = texts.select("text_digest", _shingles("text").alias("shingles"))
+    windows = _banded(shingled, window, stride, n_bands, band_rows)
+
+    def lies_at(shift: int) -> str:
+        members = [*(f"s{k}" for k in range(shift, window)), *["NULL"] * piece]
+        return " AND ".join(f"(n <= {k} OR p{k} = {members[k]})" for k in range(piece))
+
+    shift = F.expr(f"CASE {' '.join(f'WHEN {lies_at(k)} THEN {k}' for k in range(window))} END")
+
+    def probe(share: int) -> DataFrame:
+        own = pieces.where(f"pmod(xxhash64(template, lead), {n_shares}) = {share}")
+        met = windows.join(F.broadcast(own), "band_key")
+        intact = met.withColumn("shift", shift).where("shift IS NOT NULL")
+        place = "struct(template, n, greatest(start + shift - lead, 0) AS word_offset) AS place"
+        return stage(intact.selectExpr("text_digest", place).distinct())
+
+    found = stack(map(probe, range(n_shares)))
+    return stage(found.groupBy("text_digest").agg(F.collect_set("place").alias("places")))
+
+
+def find_matches(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     least_containment: float = 0.8,
@@ -62,55 +101,68 @@ def scan(
     band_rows: int = 2,
     miss: float = 1e-4,
 ) -> DataFrame:
-    """Per `doc_id` and `license` found, the best `containment` and the `word_offset` near it.
+    """Every `word_offset` at which a row holds a `template`, by number, and its `containment`.
 
     Punctuation and the case of A to Z are ignored. The number of bands is chosen so that a text
-    with even one piece of a template intact is overlooked with a chance below `miss`. Within a
-    family only the best-contained licenses of a document are reported; ties all are.
-
-    Null, empty and one-word texts match nothing. Rows that share an id, null included, are
-    reported as one document. Other columns are ignored.
+    with even one piece of a template intact is overlooked with a chance below `miss`.
+    `has_version` tells whether all numbers in the template are there too, each after its word.
     """
-    stride = window // 2
-    piece = window - stride + 1
     known = literal_table(
         docs.sparkSession,
         ({"template": number, **one._asdict()} for number, one in enumerate(templates)),
         "template: int, license: string, family: string, text: string",
-    ).withColumn("shingles", _shingles("text"))
-    shortest, n_pieces = known.selectExpr("min(size(shingles))", "sum(size(shingles))").first()
-    if not shortest:
-        raise ValueError(f"Give at least one template, each of {_SHINGLE_WORDS} words or more")
-    n_bands = bands_needed(min(shortest, piece) / window, band_rows, miss)
-
-    pieces = _banded(known, piece, 1, n_bands, band_rows).selectExpr(
-        "band_key", "template", "start AS piece_start", *(f"s{k} AS p{k}" for k in range(piece))
-    )
-    wordings = known.selectExpr(
-        "template", "license", "family", "size(shingles) AS n", "array_distinct(shingles) AS wanted"
+    ).withColumns({"words": _words("text"), "shingles": _shingles("text")})
+    version = "filter(shingles, (shingle, at) -> words[at + 1] RLIKE '^[0-9]+$') AS version"
+    known = stage(known.selectExpr("*", "size(shingles) AS n", version).drop("text", "words"))
+    wordings = known.withColumn("wanted", F.array_distinct("shingles")).drop("shingles", "n")
+
+    texts = docs.select("doc_id", "text", digest("text").alias("text_digest"))
+    candidates = _candidates(texts, known, window, band_rows, miss)
+    margin = f"(int(n * {_SLACK}) + {window // 2})"
+    first, length = f"greatest(word_offset - {margin}, 0) + 1", f"n + 2 * {margin}"
+    regions = (
+        lookup(sift(texts, candidates, "text_digest"), candidates, ["text_digest"])
+        .select("doc_id", "text_digest", "places", _shingles("text").alias("shingles"))
+        .select("doc_id", "text_digest", "shingles", F.inline("places"))
+        .withColumn("shingles", F.expr(f"slice(shingles, {first}, {length})"))
     )
-    if n_pieces * n_bands <= _MOST_BROADCAST_BANDS:
-        pieces, wordings = F.broadcast(pieces), F.broadcast(wordings)
-
-    texts = docs.select("doc_id", _shingles("text").alias("shingles"))
-    in_window = ", ".join(f"s{k}" for k in range(window))
-    margin = f"int(n * {_SLACK})"
-    first, length = f"greatest(word_offset - {margin}, 0) + 1", f"n + 2 * {margin} + {window}"
-    n_present = f"size(array_intersect(wanted, slice(shingles, {first}, {length})))"
-    matches = (
-        _banded(texts, window, stride, n_bands, band_rows)
-        .join(pieces, "band_key")
-        .where(" AND ".join(f"p{k} IN ({in_window})" for k in range(piece)))
-        .withColumn("word_offset", F.expr("greatest(start - piece_start, 0)"))
-        .join(wordings, "template")
-        .withColumn("containment", F.expr(f"{n_present} / size(wanted)"))
+    return (
+        lookup(regions, wordings, ["template"])
+        .withColumn("containment", F.expr("size(array_intersect(wanted, shingles)) / size(wanted)"))
         .where(F.col("containment") >= least_containment)
-        .groupBy("doc_id", "family", "license")
-        .agg(F.expr("max(struct(containment, -word_offset AS earliness)) AS best"))
+        .withColumn("has_version", F.expr("size(array_except(version, shingles)) = 0"))
+        .drop("shingles", "wanted", "version")
     )
-    relatives = Window.partitionBy("doc_id", "family").orderBy(F.desc("best.containment"))
+
+
+def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, **options) -> DataFrame:
+    """Per `doc_id` and `license` found, the best `containment` and the `word_offset` near it.
+
+    Of the `find_matches` of one family, those that overlap are one notice, and the best contained
+    name it. If they lack their version number, or tie without being whole, the family is reported
+    in place of a license. Separate notices never compete.
+
+    Null, empty and one-word texts match nothing, and very long ones are searched to their end. Rows
+    that share an id, null included, are reported as one document. Other columns are ignored. An
+    empty table gives no rows.
+    """
+    kin = ["doc_id", "text_digest", "family"]
+    along, notice = Window.partitionBy(*kin).orderBy("first"), Window.partitionBy(*kin, "notice")
+    reach = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    # A relative's wording can be a word or two longer, which must not join adjacent notices.
+    trim = F.expr("least(n div 3, 2)")
+    is_tied = F.min("license").over(notice) != F.max("license").over(notice)
+    is_sure = F.col("has_version") & ((F.col("containment") == 1) | ~is_tied)
     return (
-        matches.withColumn("place", F.rank().over(relatives))
+        find_matches(docs, templates, **options)
+        .withColumn("first", F.col("word_offset") + trim)
+        .withColumn("last", F.expr("word_offset + n") - trim)
+        .withColumn("opens", F.col("first") > reach)
+        .withColumn("notice", F.count_if("opens").over(along))
+        .withColumn("place", F.rank().over(notice.orderBy(F.desc("containment"))))
         .where("place = 1")
+        .withColumn("license", F.when(is_sure, F.col("license")).otherwise(F.col("family")))
+        .groupBy("doc_id", "license")
+        .agg(F.expr("max(struct(containment, -word_offset AS earliness)) AS best"))
         .selectExpr("doc_id", "license", "best.containment", "-best.earliness AS word_offset")
     )

@@ -1,5 +1,9 @@
 """License scans against planted notices."""
 
+import random
+import re
+from itertools import pairwise
+
 import pytest
 
 from spikeyard.llm import jobs, licenses
@@ -50,6 +54,48 @@ def test_containment_is_exact_and_local(spark):
     assert_rows(found.select("doc_id", "containment"), [(0, 0.9), (1, 0.95), (2, 0.8), (None, 1.0)])
 
 
+def test_matches_equal_a_search_for_every_template_at_every_offset(spark, like_a_cluster):
+    def shingles(text: str) -> list[tuple]:
+        return list(pairwise(re.findall(r"[^\W_]+", lowered(text))))
+
+    pick, rows, expected = random.Random(2), [], set()
+    for key, template in enumerate(TEMPLATES):
+        edited = [word if pick.random() < 0.93 else "edited" for word in template.text.split()]
+        rows.append((key, f"{prose(key, key)} {' '.join(edited)} {pick.choice(TEMPLATES).text}"))
+    for key, text in rows:
+        own = shingles(text)
+        for number, wanted in enumerate(shingles(template.text) for template in TEMPLATES):
+            margin, piece = len(wanted) // 4 + 2, min(len(wanted), 3)
+            leads = range(len(wanted) - piece + 1)
+            for at, lead in ((at, lead) for at in range(len(own)) for lead in leads):
+                if own[at : at + piece] == wanted[lead : lead + piece]:
+                    region = own[max(at - lead - margin, 0) :][: len(wanted) + 2 * margin]
+                    share = len(set(wanted) & set(region)) / len(set(wanted))
+                    expected |= {(key, number, max(at - lead, 0), share)} if share >= 0.8 else set()
+    found = licenses.find_matches(documents(spark, rows))
+    assert_rows(found.select("doc_id", "template", "word_offset", "containment"), list(expected))
+
+
+def test_separate_notices_all_count_and_an_unknown_version_gives_the_family(spark):
+    long = {t.license: t.text for t in TEMPLATES if t.text.startswith("you can")}
+    texts = [
+        f"{long['LGPL-3.0']} {prose(900, 1)} {long['AGPL-3.0'].replace('option', 'choice')}",
+        "GNU General Public License, version 1",
+        long["AGPL-3.0"].replace("version 3", "version 1"),
+        "SPDX-License-Identifier: Apache-2.0\nSPDX-License-Identifier: GPL-3.0-only",
+    ]
+    found = licenses.scan(documents(spark, enumerate(texts))).select("doc_id", "license")
+    tagged = [(3, "Apache-2.0"), (3, "GPL-3.0")]
+    assert_rows(found, [(0, "LGPL-3.0"), (0, "AGPL-3.0"), (1, "GNU"), (2, "GNU"), *tagged])
+
+
+def test_more_templates_than_one_broadcast_holds(spark, like_a_cluster):
+    templates = [Template(f"L{n}", f"L{n}", prose(500, n)) for n in range(200)]
+    text = f"{prose(19_000, 999)} {templates[7].text} {templates[150].text}"
+    found = licenses.scan(documents(spark, [(1, text)]), templates)
+    assert_rows(found, [(1, "L7", 1.0, 19_000), (1, "L150", 1.0, 19_500)])
+
+
 @pytest.mark.parametrize(("similarity", "rows"), [(0.5, 2), (0.25, 1), (0.9, 5)])
 def test_bands_are_the_fewest_that_keep_the_guarantee(similarity, rows):
     n_bands = licenses.bands_needed(similarity, rows, 1e-4)
