@@ -20,8 +20,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
-from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
 
 from spikeyard.llm.batches import binary_array, flat_bytes, offsets_of, text_lots
 from spikeyard.llm.frames import ROW, unwrap, wrap
@@ -48,8 +46,11 @@ def _piece_pattern() -> str:
     """The pattern of pieces, with its character classes spelled out as ranges.
 
     Which code points are letters changes with each Unicode version, so the ranges are asked of the
-    library whose file format this is.
+    library whose file format this is. Nothing else needs that library, so it is imported here.
     """
+    from tokenizers import Regex
+    from tokenizers.pre_tokenizers import Split
+
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, _END_OF_LETTERS)]))
 
     def spelled_out(members: str) -> str:
