@@ -1,7 +1,8 @@
 """Removing repeated passages exactly, with a sparse suffix array built in range buckets.
 
 1. Suffixes start at the anchors of `suffix_sort`, about one byte in 35. Those whose lead occurs
-   nowhere else cannot begin a repeat and are left out.
+   nowhere else cannot begin a repeat and are left out. So are those within a periodic stretch,
+   where every byte can be an anchor: such a stretch is known to repeat, and becomes one span.
 2. Splitters sampled from the suffixes range-partition them by their leading bytes. Ties are split
    by position, so a passage that fills a third of the corpus spreads over a third of the buckets.
 3. Each bucket sorts its suffixes by multikey quicksort and reads repeats off the common prefixes.
@@ -22,57 +23,66 @@ from pyspark.sql import functions as F
 from spikeyard.llm.batches import binary_array, flat_bytes, offsets_of, ranges, text_lots
 from spikeyard.llm.expressions import or_empty
 from spikeyard.llm.frames import stage
-from spikeyard.llm.suffix_sort import anchored_runs, find_repeats
+from spikeyard.llm.suffix_sort import Runs, anchored_runs, find_repeats
+from spikeyard.operators.keyed import stack
 
 SUFFIXES_PER_BUCKET = 100_000
 _LAST = 2**63 - 1
+# A document is known by its id and a hash together, since hashes alone collide in a large corpus.
+_DOCUMENT = ["turn", "doc_key"]
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch["doc_key"].to_numpy()
         for runs in anchored_runs(*flat_bytes(batch["text"]), length):
-            yield pa.record_batch(
-                {"lead_hash": runs.lead_hash, "doc_key": keys[runs.row], "anchor": runs.anchor}
-            )
+            runs = Runs(*(column[~runs.is_echo] for column in runs))
+            document = {name: batch[name].take(runs.row) for name in _DOCUMENT}
+            yield pa.record_batch({"lead_hash": runs.lead_hash, **document, "anchor": runs.anchor})
 
 
 def _lone_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """Per `doc_key`, the `lone` anchors whose lead no other anchor of the corpus has."""
-    schema = "lead_hash long, doc_key long, anchor long"
+    """Per document, the `lone` anchors whose lead no other anchor of the corpus has."""
+    schema = "lead_hash long, turn long, doc_key long, anchor long"
     return (
-        texts.select("doc_key", "text")
-        .mapInArrow(partial(_list_anchors, length=length), schema)
+        texts.mapInArrow(partial(_list_anchors, length=length), schema)
         .groupBy("lead_hash")
-        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("doc_key", "anchor")))
+        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in (*_DOCUMENT, "anchor")))
         .where("n = 1")
-        .groupBy("doc_key")
+        .groupBy(*_DOCUMENT)
         .agg(F.collect_list(F.col("anchor").cast("int")).alias("lone"))
     )
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each suffix as far as its windows reach, with the bytes `before` it that they cover."""
+    """Each suffix as far as its windows reach, with the bytes `before` it that they cover.
+
+    A periodic stretch is one row, with its `end` in place of any bytes.
+    """
     for lot in text_lots(batches):
         data, offsets = flat_bytes(lot["text"])
         is_shared = np.ones(len(data), bool)
         n_lone = lot["lone"].value_lengths().fill_null(0).to_numpy()
         is_shared[np.repeat(offsets[:-1], n_lone) + lot["lone"].flatten().to_numpy()] = False
         for runs in anchored_runs(data, offsets, length):
-            chosen = is_shared[offsets[runs.row] + runs.anchor]
-            row, start, n_windows, anchor, _ = (column[chosen] for column in runs)
+            chosen = is_shared[offsets[runs.row] + runs.anchor] & ~runs.is_echo
+            row, start, n_windows, anchor, *_ = (column[chosen] for column in runs)
             n_before, n_after = anchor - start, start + n_windows - 1 + length - anchor
-            before = data[ranges(offsets[row] + start, n_before)]
-            suffix = data[ranges(offsets[row] + anchor, n_after)]
-            yield pa.record_batch(
-                {
-                    "turn": lot["turn"].take(row),
-                    "doc_key": lot["doc_key"].take(row),
-                    "start": start,
-                    "before": binary_array(before, offsets_of(n_before)),
-                    "suffix": binary_array(suffix, offsets_of(n_after)),
-                }
+            before, suffix = (
+                binary_array(data[ranges(offsets[row] + first, sizes)], offsets_of(sizes))
+                for first, sizes in ((start, n_before), (anchor, n_after))
             )
+            yield _suffix_rows(lot, row, start, pa.nulls(len(row), pa.int64()), before, suffix)
+
+            edges = np.flatnonzero(np.diff(runs.is_echo, prepend=False, append=False))
+            first, last = edges[::2], edges[1::2] - 1
+            end = runs.start[last] + runs.n_windows[last] - 1 + length
+            no_bytes = pa.nulls(len(end), pa.binary())
+            yield _suffix_rows(lot, runs.row[first], runs.start[first], end, no_bytes, no_bytes)
+
+
+def _suffix_rows(lot: pa.RecordBatch, row: np.ndarray, *columns) -> pa.RecordBatch:
+    names = [*_DOCUMENT, "start", "end", "before", "suffix"]
+    return pa.record_batch([*(lot[name].take(row) for name in _DOCUMENT), *columns], names=names)
 
 
 def _dense_ranks(*columns: np.ndarray) -> np.ndarray:
@@ -111,13 +121,14 @@ def _search_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
 
 def _repeated_spans(texts: DataFrame, length: int, suffixes_per_bucket: int) -> DataFrame:
-    """Per `doc_key`, the `starts` and `ends` of possibly overlapping spans to remove."""
-    suffixes = stage(
-        texts.join(stage(_lone_anchors(texts, length)), "doc_key", "left").mapInArrow(
+    """Per document, the `starts` and `ends` of possibly overlapping spans to remove."""
+    pieces = stage(
+        texts.join(stage(_lone_anchors(texts, length)), _DOCUMENT, "left").mapInArrow(
             partial(_cut_suffixes, length=length),
-            "turn long, doc_key long, start long, before binary, suffix binary",
+            "turn long, doc_key long, start long, end long, before binary, suffix binary",
         )
     )
+    suffixes = pieces.where("end IS NULL").drop("end")
     n_buckets = max(1, math.ceil(suffixes.count() / suffixes_per_bucket))
     found = stage(
         suffixes.repartitionByRange(n_buckets, "suffix", "turn", "doc_key", "start").mapInArrow(
@@ -127,12 +138,12 @@ def _repeated_spans(texts: DataFrame, length: int, suffixes_per_bucket: int) ->
     )
     copy = F.rank().over(Window.partitionBy("content").orderBy("turn", "doc_key", "start"))
     across = found.where("content IS NOT NULL").withColumn("copy", copy).where("copy > 1")
+    spans = (found.where("content IS NULL"), across, pieces.where("end IS NOT NULL"))
     return (
-        found.where("content IS NULL")
-        .unionByName(across.drop("copy"))
-        .groupBy("doc_key")
+        stack(rows.select(*_DOCUMENT, "start", "end") for rows in spans)
+        .groupBy(*_DOCUMENT)
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .selectExpr("doc_key", "spans.start AS starts", "spans.end AS ends")
+        .selectExpr(*_DOCUMENT, "spans.start AS starts", "spans.end AS ends")
     )
 
 
@@ -175,6 +186,7 @@ def remove_repeats(
 
     A null text is empty. Null ids come last. Rows equal in id and text are one document and get
     the same result; different texts under one id take turns by a hash. Other columns are ignored.
+    A very long text is searched whole, in steps of bounded size. An empty table gives no rows.
     """
     if length < 8:
         raise ValueError("length must be at least 8")
@@ -186,7 +198,7 @@ def remove_repeats(
         text.alias("text"),
     )
     spans = stage(_repeated_spans(texts.drop("doc_id"), length, suffixes_per_bucket))
-    return texts.join(spans, "doc_key", "left").mapInArrow(
+    return texts.join(spans, _DOCUMENT, "left").mapInArrow(
         _cut_spans,
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
     )

@@ -27,6 +27,8 @@ class Runs(NamedTuple):
     n_windows: np.ndarray
     anchor: np.ndarray
     lead_hash: np.ndarray
+    # Whether the run repeats the one just before it, as all do within a periodic stretch.
+    is_echo: np.ndarray
 
 
 def lead_bytes(length: int) -> int:
@@ -51,6 +53,19 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _echoes(
+    data: np.ndarray, first: np.ndarray, n_windows: np.ndarray, alike: np.ndarray, length: int
+) -> np.ndarray:
+    """Which of the runs that look `alike` their predecessor repeat its bytes throughout."""
+    is_echo, periods = np.zeros(len(first), bool), np.diff(first, prepend=0)
+    for period in np.unique(periods[alike]):
+        n_unequal = np.concatenate([[0], np.cumsum(data[period:] != data[:-period])])
+        run = alike[periods[alike] == period]
+        start = first[run] - period
+        is_echo[run] = n_unequal[start] == n_unequal[start + n_windows[run] + length - 1]
+    return is_echo
+
+
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[Runs]:
     """Cover every window of the texts with runs, in steps whose size no text's length affects."""
     lead = lead_bytes(length)
@@ -67,7 +82,11 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterato
         n_windows = np.minimum(np.diff(first, append=len(lowest)), fitting)
         anchor = (lowest[first] & _POSITION_MASK).astype(np.int64)
         shift = low - offsets[row]
-        runs = (row, first + shift, n_windows, anchor + shift, hashes[anchor].view(np.int64))
+        leads = hashes[anchor].view(np.int64)
+        same_lead = (np.diff(leads) == 0) & (np.diff(row) == 0)
+        alike = 1 + np.flatnonzero(same_lead & (n_windows[1:] > 0))
+        is_echo = _echoes(data[low : low + len(lowest) + length], first, n_windows, alike, length)
+        runs = (row, first + shift, n_windows, anchor + shift, leads, is_echo)
         yield Runs(*(column[n_windows > 0] for column in runs))
 
 

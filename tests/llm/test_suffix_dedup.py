@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from spikeyard.llm import jobs, suffix_dedup
-from spikeyard.llm.suffix_sort import multikey_quicksort
+from spikeyard.llm.suffix_sort import anchored_runs, multikey_quicksort
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, prose, read_documents
 
@@ -52,6 +52,17 @@ def test_repeats_are_found_across_many_bucket_boundaries(spark, like_a_cluster,
     assert_exact(spark, rows, length, suffixes_per_bucket=400)
 
 
+def test_periodic_stretches_are_removed_exactly_and_cost_fewer_suffixes_than_prose(spark):
+    texts = ["-" * 150_000, f"{prose(30, 1)}{'-' * 100}|{'ab ' * 30_000}é{'=+' * 70}", "-" * 99]
+    assert_exact(spark, list(enumerate(texts + texts[1:])), 100, suffixes_per_bucket=100)
+
+    def n_suffixes(text: str) -> int:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return sum((~r.is_echo).sum() for r in anchored_runs(data, np.array([0, len(data)]), 100))
+
+    assert n_suffixes("-" * 12_000_000) < n_suffixes(prose(2000, 2))
+
+
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     passage = prose(40, 0).replace("é", "e")
     rows = [
