@@ -79,13 +79,12 @@ def bootstrap(
     edges = stage(lookup(pairs, count_by(pairs, ["pattern"], "n_values"), ["pattern"]))
     seeds = seeds.dropna().groupBy("value").agg(F.min("kind").alias("kind"))
     seeds = stage(seeds.withColumn("confidence", F.lit(1.0)))
-    learned, n_learned = seeds.limit(0), 0
+    learned = seeds.limit(0)
     for _ in range(hops):
         scored = score_patterns(edges, seeds.unionByName(learned))
         reached = score_values(edges, scored.where(F.col("confidence") >= least_confidence))
-        learned = stage(reached.join(seeds, "value", "left_anti"))
-        n_before, n_learned = n_learned, learned.count()
-        if n_learned == n_before:
+        earlier, learned = learned, stage(reached.join(seeds, "value", "left_anti"))
+        if learned.subtract(earlier).isEmpty():
             break
     return seeds.unionByName(learned)
 
@@ -97,7 +96,8 @@ def find_spans(
 
     Beside the matches of the rules, evident credentials are seeds of the kind 'secret', and `known`
     may give further ones as `value` and `kind`, such as customer numbers. These and all learned
-    values are marked wherever they are mentioned. Matches of different rules may overlap.
+    values are marked wherever they are mentioned. Matches of different rules may overlap. Very long
+    texts are searched to their end, and an empty table gives no spans.
     """
     mentions = stage(find_mentions(docs))
     matched = mentions.where("seed_kind IS NOT NULL").withColumn("kind", F.col("seed_kind"))

@@ -4,6 +4,7 @@ Every address, number and key here is made up for the test.
 """
 
 import hashlib
+import math
 import random
 import re
 
@@ -118,3 +119,31 @@ def test_masking_changes_nothing_but_the_spans(spark):
     redacted = pii.redact(docs, pii.find_spans(docs))
     assert redacted.columns == docs.columns
     assert_rows(redacted, expected)
+
+
+def test_learned_confidences_equal_a_plain_iteration(spark):
+    pick = random.Random(7)
+    contexts = {
+        word: {str(n) for n in pick.sample(range(3 * place, 3 * place + 12), 9)}
+        for place, word in enumerate("abcdefghijkl")
+    }
+    seeds = {str(n): ("phone" if n < 9 else "ip", 1.0) for n in (*range(9), *range(37, 45))}
+    known = seeds
+    for _ in range(4):
+        trust = {
+            (word, kind): sum(c for v, (k, c) in known.items() if v in values and k == kind) / 11
+            for word, values in contexts.items()
+            for kind in ("phone", "ip")
+        }
+        doubts = {}
+        for (word, kind), confidence in trust.items():
+            for value in contexts[word] if confidence >= 0.3 else ():
+                doubts.setdefault((value, kind), []).append(1 - confidence)
+        ranked = sorted((round(1 - math.prod(own), 9), *key) for key, own in doubts.items())
+        known = {value: (kind, confidence) for confidence, value, kind in ranked} | seeds
+
+    mentions = [(value, f"{word} ", "") for word, values in contexts.items() for value in values]
+    given = frame(spark, "value kind", [(value, kind) for value, (kind, _) in seeds.items()])
+    found = pii.bootstrap(frame(spark, "value before after", mentions), given, 0.3, hops=4)
+    assert len(known) > len(seeds) + 10
+    assert_rows(found, [(value, *verdict) for value, verdict in known.items()], tolerance=1e-7)
