@@ -2,8 +2,8 @@
 
 The codebooks are learned from all vectors by Lloyd's rounds. A round is one pass that assigns the
 vectors where they lie, helped by the bounds of `code_bounds`, and a sum per entry. No vector is
-shuffled. Their bounds go to a shared table after each round, so a lost executor repeats only its
-own tasks, and the codebooks of all rounds so far travel with the tasks.
+shuffled. Each goes with its bounds, as one packed record, to a shared table after each round, so a
+lost executor repeats only its own tasks. The codebooks of all rounds so far travel with the tasks.
 """
 
 from collections.abc import Iterator
@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from spikeyard.llm.batches import binary_array, flat_bytes
 from spikeyard.llm.code_bounds import FAR, Bounds, reassign
 from spikeyard.llm.frames import ROW, stage, unwrap, wrap
 
-_VECTORS_AT_ONCE = 4096
+_VECTORS_AT_ONCE = 2048
 # Larger components are cut to this on their way to a long, and are then refused as too large.
 _CEILING = 2.0**40
 
@@ -40,77 +42,103 @@ def _on_grid(vectors: DataFrame, scale: int) -> DataFrame:
     return rows.withColumn(ROW, F.col(ROW).dropFields("embedding"))
 
 
-def _dimension(gridded: DataFrame, parts: int) -> int:
-    """The commonest length that can be cut into `parts`, or 0 if there is none."""
+def _extent(gridded: DataFrame, parts: int) -> tuple[int, int]:
+    """The commonest length that `parts` divides, and such vectors' greatest magnitude; or zeros."""
     reach = "max(greatest(array_max(components), -array_min(components))) AS reach"
     lengths = gridded.groupBy(F.size("components").alias("length"))
     usable = lengths.agg(F.count("*").alias("n"), F.expr(reach))
     usable = usable.where(f"length > 0 AND length % {parts} = 0")
-    commonest = usable.orderBy(F.desc("n"), "length").first()
-    if commonest and commonest.length * (2 * commonest.reach) ** 2 >= FAR:
-        raise OverflowError("Squared distances would not fit a long; choose a smaller scale")
-    return commonest.length if commonest else 0
+    return usable.orderBy(F.desc("n"), "length").select("length", "reach").first() or (0, 0)
+
+
+def _record_type(codebooks: np.ndarray, group_size: int, reach: int) -> np.dtype:
+    """A vector and the `Bounds` of its parts."""
+    parts, entries, width = codebooks.shape
+    per_group = parts, -(-entries // group_size)
+    return np.dtype(
+        [
+            ("points", np.min_scalar_type(-reach - 1), (parts, width)),
+            ("entry", np.uint8, (parts,)),
+            ("squared", np.int64, (parts,)),
+            ("squared_round", np.uint8, (parts,)),
+            ("lower", np.uint32, per_group),
+            ("lower_round", np.uint8, per_group),
+            ("n_rescans", np.int64),
+        ]
+    )
+
 
+def _pack(array: np.ndarray) -> pa.Array:
+    """Each row of an array as one binary value."""
+    data = np.frombuffer(array.tobytes(), np.uint8)
+    return binary_array(data, np.arange(len(array) + 1) * array[0].nbytes)
 
-def _unassigned(gridded: DataFrame, parts: int, n_groups: int) -> DataFrame:
-    sizes = dict.fromkeys(Bounds._fields, parts)
-    sizes |= dict.fromkeys(("lower", "lower_round"), parts * n_groups)
-    zeros = [f"array_repeat(0L, {size}) AS {name}" for name, size in sizes.items()]
-    return gridded.selectExpr("*", *zeros, "0L AS n_rescans")
 
+def _records(batch: pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    """A batch's stored records, or before the first round new ones for its `components`."""
+    if "record" in batch.schema.names:
+        return flat_bytes(batch["record"])[0].view(record).copy()
+    records = np.zeros(len(batch), record)
+    records["points"].flat = batch["components"].flatten().to_numpy()
+    return records
 
-def _reassign_batches(
-    history: np.ndarray, group_size: int, settle: bool, batches: Iterator[pa.RecordBatch]
+
+def _assign_batches(
+    record: np.dtype,
+    history: np.ndarray,
+    group_size: int,
+    is_last: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    parts = history.shape[1]
     for batch in batches:
         for first in range(0, len(batch), _VECTORS_AT_ONCE):
             lot = batch.slice(first, _VECTORS_AT_ONCE)
-            points, *state = (
-                np.array(lot[name].flatten()).reshape(len(lot), parts, -1)
-                for name in ("components", *Bounds._fields)
-            )
-            n_rescans = np.array(lot["n_rescans"])
-            for part in range(parts):
-                own = (column[:, part, 0] for column in state[:3])
-                bounds = Bounds(*own, *(column[:, part] for column in state[3:]))
-                n_rescans += reassign(points[:, part], bounds, history[:, part], group_size, settle)
-            lists = [
-                pa.ListArray.from_arrays(np.arange(len(lot) + 1) * column[0].size, column.ravel())
-                for column in state
-            ]
-            yield pa.record_batch([*lot.columns[:2], *lists, n_rescans], names=lot.schema.names)
-
-
-def _assign(
-    state: DataFrame, history: list[np.ndarray], group_size: int, settle: bool
-) -> DataFrame:
-    task = partial(_reassign_batches, np.stack(history), group_size, settle)
-    return state.mapInArrow(task, state.schema.toNullable())
-
-
-def _means(state: DataFrame, codebooks: np.ndarray) -> np.ndarray:
+            records = _records(lot, record)
+            for part in range(history.shape[1]):
+                points, *state = (
+                    records[name][:, part].astype(np.int64) for name in ("points", *Bounds._fields)
+                )
+                rescans = reassign(points, Bounds(*state), history[:, part], group_size, is_last)
+                records["n_rescans"] += rescans
+                for name, column in zip(Bounds._fields, state):
+                    records[name][:, part] = column
+            if is_last:
+                error, n_rescans = records["squared"].sum(axis=1), records["n_rescans"].copy()
+                results = {"code": _pack(records["entry"]), "error": error, "n_rescans": n_rescans}
+            else:
+                results = {"record": _pack(records)}
+            yield pa.record_batch({ROW: lot[ROW], **results})
+
+
+def _sum_batches(
+    record: np.dtype, entries: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's non-zero totals: per part and entry, those of the components and then a count."""
+    parts, width = record["points"].shape
+    totals = np.zeros((parts, entries, width + 1), np.int64)
+    for records in (_records(batch, record) for batch in batches):
+        counted = np.pad(records["points"], [(0, 0), (0, 0), (0, 1)], constant_values=1)
+        for part, at in np.ndindex(parts, width + 1):
+            sums = np.bincount(records["entry"][:, part], counted[:, part, at], entries)
+            totals[part, :, at] += sums.astype(np.int64)
+    places = np.flatnonzero(totals)
+    yield pa.record_batch({"place": places, "total": totals.flat[places]})
+
+
+def _means(state: DataFrame, record: np.dtype, codebooks: np.ndarray) -> np.ndarray:
     """The codebooks with each used entry moved to the mean of its parts, rounded down."""
-    width = codebooks.shape[2]
-    totals = (
-        state.selectExpr("entry AS entries", "posexplode(components) AS (at, value)")
-        .groupBy("at", F.expr(f"entries[int(at div {width})] AS entry"))
-        .agg(F.sum("value").alias("total"), F.count("*").alias("n"))
-    )
-    at, entry, total, count = (column.to_numpy() for column in totals.toArrow().columns)
-    moved = codebooks.copy()
-    moved[at // width, entry, at % width] = total // count
-    return moved
-
-
-def _coded(state: DataFrame) -> DataFrame:
-    results = state.selectExpr(
-        ROW,
-        "unhex(array_join(transform(entry, e -> lpad(hex(e), 2, '0')), '')) AS code",
-        "aggregate(squared, 0L, (total, part) -> total + part) AS error",
-        "n_rescans",
-    )
-    return unwrap(stage(results), "code", "error", "n_rescans")
+    parts, entries, width = codebooks.shape
+    per_task = partial(_sum_batches, record, entries)
+    partials = state.select("record").mapInArrow(per_task, "place long, total long")
+    places, sums = (c.to_numpy() for c in partials.groupBy("place").sum("total").toArrow().columns)
+    totals = np.zeros((parts, entries, width + 1), np.int64)
+    totals.flat[places] = sums
+    counts = totals[:, :, -1:]
+    return np.where(counts > 0, totals[:, :, :-1] // np.maximum(counts, 1), codebooks)
+
+
+def _beside_row(rows: DataFrame, columns: str) -> StructType:
+    return StructType([rows.schema[ROW], *StructType.fromDDL(columns)]).toNullable()
 
 
 def compress(
@@ -131,27 +159,36 @@ def compress(
     steps; and `n_rescans`, the groups of `group_size` entries that its bounds could not rule out.
     Other columns and repeated rows stay. A vector is left out if it is null, holds a null or a
     non-finite component, or lacks the commonest length that `parts` divides. With no vector left,
-    as for an empty table, there are no rows and the codebooks are empty.
+    as for an empty table, there are no rows and the codebooks are empty. Components so large that
+    an error could exceed a long raise OverflowError.
     """
-    if not 1 <= entries <= 256:
-        raise ValueError("a code has one byte per part, so entries must be 1 to 256")
+    if not 1 <= entries <= 256 or not 0 <= rounds <= 255:
+        raise ValueError("entries must be 1 to 256 and rounds 0 to 255, as each is kept in a byte")
     gridded = stage(_on_grid(vectors, scale))
-    dimension = _dimension(gridded, parts)
+    dimension, reach = _extent(gridded, parts)
+    if dimension * (2 * reach) ** 2 >= FAR:
+        raise OverflowError("Squared distances would not fit a long; choose a smaller scale")
+    coded = _beside_row(gridded, "code binary, error long, n_rescans long")
     if not dimension:
-        nothing = _unassigned(gridded.limit(0), parts, 1)
-        return Compressed(_coded(nothing), np.zeros((parts, 0, 0), np.int64), scale)
+        nothing = unwrap(vectors.sparkSession.createDataFrame([], coded), *coded.names[1:])
+        return Compressed(nothing, np.zeros((parts, 0, 0), np.int64), scale)
 
-    gridded = gridded.where(F.size("components") == dimension)
-    seeds = gridded.select(f"{ROW}.vec_id", "components")
+    state = gridded.where(F.size("components") == dimension)
+    seeds = state.select(f"{ROW}.vec_id", "components")
     seeds = seeds.orderBy(F.asc_nulls_last("vec_id"), "components").take(entries)
     first = np.array([seed.components for seed in seeds]).reshape(len(seeds), parts, -1)
     history = [first.swapaxes(0, 1)]
+    record = _record_type(history[0], group_size, reach)
+
+    def assign(rows: DataFrame, is_last: bool) -> DataFrame:
+        task = partial(_assign_batches, record, np.stack(history), group_size, is_last)
+        schema = coded if is_last else _beside_row(rows, "record binary")
+        return stage(rows.mapInArrow(task, schema))
 
-    state = _unassigned(gridded, parts, -(-len(seeds) // group_size))
     for _ in range(rounds):
-        state = stage(_assign(state, history, group_size, settle=False))
-        history.append(_means(state, history[-1]))
-    return Compressed(_coded(_assign(state, history, group_size, settle=True)), history[-1], scale)
+        state = assign(state, is_last=False)
+        history.append(_means(state, record, history[-1]))
+    return Compressed(unwrap(assign(state, is_last=True), *coded.names[1:]), history[-1], scale)
 
 
 def _decode_batches(
@@ -159,7 +196,7 @@ def _decode_batches(
 ) -> Iterator[pa.RecordBatch]:
     parts, _, width = values.shape
     for batch in batches:
-        codes = np.frombuffer(b"".join(batch["code"].to_pylist()), np.uint8).reshape(-1, parts)
+        codes = flat_bytes(batch["code"])[0].reshape(-1, parts)
         offsets = np.arange(len(batch) + 1) * parts * width
         vectors = pa.ListArray.from_arrays(offsets, values[np.arange(parts), codes].ravel())
         yield pa.record_batch([batch[ROW], vectors], names=[ROW, "embedding"])
@@ -168,7 +205,6 @@ def _decode_batches(
 def decompress(compressed: Compressed) -> DataFrame:
     """The coded rows with an `embedding` again: their entries, each in the middle of its step."""
     rows, codebooks, scale = compressed
-    coded = wrap(rows, "code")
-    schema = coded.selectExpr(ROW, "CAST(NULL AS array<double>) AS embedding").schema
-    task = partial(_decode_batches, (codebooks + 0.5) / scale)
-    return unwrap(coded.mapInArrow(task, schema.toNullable()), "embedding")
+    coded, task = wrap(rows, "code"), partial(_decode_batches, (codebooks + 0.5) / scale)
+    decoded = coded.mapInArrow(task, _beside_row(coded, "embedding array<double>"))
+    return unwrap(decoded, "embedding")
