@@ -9,18 +9,20 @@ characters, with A to Z in lower case. So spacing, punctuation and case hide no
 """
 
 import math
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikeyard.llm.expressions import bind, digest, lower_ascii, or_empty
+from spikeyard.llm.expressions import bind, digest, or_empty
 from spikeyard.llm.frames import attach_sparse, stage, unwrap, wrap
 from spikeyard.operators.keyed import lookup, stack
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
-_BEFORE_WORD = f"(?<=[{_SEPARATORS}])(?=[^{_SEPARATORS}])"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
+# Java looks single characters up in a table, but would try ranges one after another.
+_LISTED = "".join(rf"\x{ord(sign):02X}" for sign in _SEPARATORS)
+_BEFORE_WORD = f"(?<=[{_LISTED}])(?=[^{_LISTED}])"
 # A window's row refers to a piece of its text of this many words, however long the text is.
 _WORDS_PER_PIECE = 256
 
@@ -35,7 +37,9 @@ class BenchmarkIndex(NamedTuple):
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(lower_ascii(or_empty(text)), F.lit(_WORD), 0)
+    signs = string.ascii_uppercase + _SEPARATORS
+    plain = F.translate(or_empty(text), signs, string.ascii_lowercase.ljust(len(signs)))
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _windows(worded: DataFrame, widths: list[int]) -> DataFrame:
@@ -131,7 +135,7 @@ def annotate(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     get their own. A null or empty text has no words, and a very long one is searched to its end.
     Other columns stay, unless a result has their name. An empty table stays empty.
     """
-    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
+    n_words = F.size(F.array_remove(F.split(or_empty("text"), f"[{_LISTED}]+"), "")).cast("long")
     keyed = wrap(docs, digest("text").alias("text_digest"), n_words.alias("n_words"))
     lists = {name: F.expr(f"nvl({name}, array())") for name in ("hit_spans", "item_ids")}
     n_hit = F.expr("aggregate(hit_spans, 0L, (total, span) -> total + span.end - span.start)")

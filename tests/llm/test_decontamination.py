@@ -32,6 +32,7 @@ PLANTED = [
     (201, " ".join(QUESTION.split()[:9])),
     (202, f"{QUESTION} {QUESTION} between {prose(600, 41)}"),
     (203, "😀 éè İ"),
+    (204, "".join(f"{chr(code)}one" for code in range(200))),
 ]
 
 
