@@ -9,13 +9,14 @@ from spikeyard.operators.keyed import key_filter, lookup
 from spikeyard.operators.reports import region_totals, with_contents, with_row_counts
 from spikeyard.plans.graph_store import stored_graph
 from spikeyard.plans.loading import (
-    GRAPH_LOG,
-    QUARANTINE,
+    OPENED_VERSIONS,
     Load,
     adopt_tables,
     commit_tables,
     create_empty_tables,
     find_pending,
+    find_ungraphed,
+    find_unopened,
     rebuild_graph,
     stored_tables,
 )
@@ -33,9 +34,8 @@ from spikeyard.sources.tables import (
 from spikeyard.sources.uploads import decode_uploads
 from spikeyard.sources.warehouse import Change, Warehouse
 
-# What decoding found in each file, and the versions of binary files that a load has rejected.
+# What decoding has found in the latest version of each file.
 DECODED_FILES = "decoded_files"
-REFUSED_VERSIONS = "refused_versions"
 
 
 def create_tables(
@@ -78,19 +78,14 @@ def ingest_nwb_files(
 ) -> DataFrame:
     """Take the archive's new binary recordings all the way into the tables and the graph.
 
-    A file is opened only if no load has taken its path or rejected this very version of it. Files
+    A file is opened only if no load has taken its path or opened this very version of it. Files
     that are missing, broken or faulty are quarantined whole. Every other one replaces its session's
     part of the graph, even if the tables skip it. All of it is one commit, which is refused if a
     row would break a key. Returns all sessions with their neurons, trials, spikes and regions.
     """
     change = Warehouse(spark, warehouse_dir).begin()
     adopt_tables(change, data_dir, *STORED_NAMES)
-    listing = _listing(spark, data_dir).select(*assets.VERSION)
-    if QUARANTINE not in change:
-        change.drop(REFUSED_VERSIONS)
-    if REFUSED_VERSIONS in change:
-        listing = lookup(listing, change.read(REFUSED_VERSIONS), assets.VERSION, "left_anti")
-    pending = find_pending(listing, change)
+    pending = find_unopened(_listing(spark, data_dir), change)
 
     steps = [partial(archive.decode_files, pending, existing_paths(spark, data_dir, "blobs"))]
     if "vertices" not in change:
@@ -99,10 +94,9 @@ def ingest_nwb_files(
     load = Load(change, pending, recordings.flatten(files), broken=recordings.broken_files(files))
     load.write(refresh_graph=True)
 
-    judged = load.faults.join(files.where("fetched"), "asset_path", "left_semi")
-    refused = pending.select(*assets.VERSION).join(judged, "asset_path", "left_semi")
-    if not refused.isEmpty():
-        change.append(REFUSED_VERSIONS, refused)
+    opened = pending.join(files.where("fetched"), "asset_path", "left_semi")
+    if not opened.isEmpty():
+        change.append(OPENED_VERSIONS, opened)
     _, sessions, neurons, trials = stored_tables(commit_tables(change, enforce_keys=True))
     return with_contents(sessions, neurons, trials)
 
@@ -120,7 +114,7 @@ def refresh_graph_and_report(
     adopt_tables(change, data_dir, *STORED_NAMES)
     if not change.recall("graph"):
         rebuild_graph(change)
-    pending = find_pending(_listing(spark, data_dir), change, GRAPH_LOG)
+    pending = find_ungraphed(_listing(spark, data_dir), change)
     Load.from_raw_tables(change, pending, data_dir).write(refresh_graph=True)
     if not change.recall("graph_reported"):
         reports = stored_graph_reports(stored_graph(change))

@@ -15,7 +15,7 @@ from spikeyard.operators import (
     normalize,
     validation,
 )
-from spikeyard.operators.keyed import stack
+from spikeyard.operators.keyed import lookup, stack
 from spikeyard.plans.graph_store import replace_sessions, store_graph, stored_graph
 from spikeyard.runtime import concurrently, materialize
 from spikeyard.schemas import SCHEMAS
@@ -25,6 +25,8 @@ from spikeyard.sources.warehouse import Change, Snapshot, Warehouse
 # The files that the tables have taken or skipped, and those that the present graph has taken.
 LOAD_LOG = "load_log"
 GRAPH_LOG = "graph_log"
+# The versions of binary files that a load has opened, whatever became of them.
+OPENED_VERSIONS = "opened_versions"
 QUARANTINE = "quarantine"
 
 _ACCEPTED = f"status != '{admission.REJECTED}'"
@@ -41,7 +43,7 @@ def create_empty_tables(change: Change) -> None:
 
     Sessions, neurons and trials are bucketed alike by session, and stay so through later loads.
     """
-    change.drop(*graph.Graph._fields, LOAD_LOG, GRAPH_LOG, QUARANTINE)
+    change.drop(*graph.Graph._fields, LOAD_LOG, GRAPH_LOG, OPENED_VERSIONS, QUARANTINE)
     for name in STORED_NAMES:
         change.create(name, SCHEMAS[name], bucketed="session_id" in SCHEMAS[name].names)
 
@@ -92,31 +94,49 @@ def _note_graph(change: Change, state: str) -> None:
     change.note("graph", state, _GRAPH_AND_SOURCES)
 
 
-def find_pending(listing: DataFrame, snapshot: Snapshot, log: str = LOAD_LOG) -> DataFrame:
-    """The listed files that no session came from and that are not in a log, in a scratch table.
-
-    `is_logged` tells those that the tables have taken or skipped before.
-    """
+def _not_among(
+    listing: DataFrame, snapshot: Snapshot, log: str, entries: str = "true"
+) -> DataFrame:
+    """The listed files that no session came from and that are not among some entries of a log."""
     done = snapshot.read("sessions").select("nwb_asset_path")
     if log in snapshot:
-        done = done.union(snapshot.read(log).select("asset_path"))
-    pending = assets.pending_files(listing, done)
-    if log == LOAD_LOG or LOAD_LOG not in snapshot:
-        return materialize(pending).withColumn("is_logged", F.lit(False))
-    logged = snapshot.read(LOAD_LOG).selectExpr("asset_path", "true AS is_logged")
-    return materialize(pending.join(logged, "asset_path", "left").fillna({"is_logged": False}))
+        done = done.union(snapshot.read(log).where(entries).select("asset_path"))
+    return assets.pending_files(listing, done)
+
+
+def find_pending(listing: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The listed files that no session came from and that no load has taken or skipped."""
+    return materialize(_not_among(listing, snapshot, LOAD_LOG))
+
+
+def find_unopened(listing: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The listed versions that no load has opened, of files that the tables have not taken."""
+    unloaded = _not_among(listing.select(*assets.VERSION), snapshot, LOAD_LOG, _LOADED)
+    if OPENED_VERSIONS in snapshot:
+        unloaded = lookup(unloaded, snapshot.read(OPENED_VERSIONS), assets.VERSION, "left_anti")
+    return materialize(unloaded)
+
+
+def find_ungraphed(listing: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The listed files that the graph has not taken; `is_logged` if the tables have seen them."""
+    pending = _not_among(listing, snapshot, GRAPH_LOG)
+    if LOAD_LOG in snapshot:
+        logged = snapshot.read(LOAD_LOG).selectExpr("asset_path", "true AS is_logged").distinct()
+        pending = pending.join(logged, "asset_path", "left").fillna({"is_logged": False})
+    return materialize(pending)
 
 
 class Load:
     """One load, staged in a change. Creating it decides every file's fate and writes no table.
 
-    `pending` comes from `find_pending` and has the columns of `order`, which says what "first"
-    means where files compete. `raw` holds the rows of these files only. `broken` names files, with
-    a `status`, that could not be decoded.
+    `pending` has one row per `asset_path` and the columns of `order`, which says what "first"
+    means where files compete. It may mark files as `is_logged`, to be taken by the graph alone.
+    `raw` holds the rows of the pending files only. `broken` names files, with a `status`, that
+    could not be decoded.
 
-    Loaded and skipped files go to the load log, and the tables never take them again. The log is
-    needed because a file that fills an existing session leaves no trace of its path in `sessions`.
-    Rejected files go to the quarantine and can be tried again, since their rows may only be late.
+    Loaded and skipped files go to the load log. The log is needed because a file that fills an
+    existing session leaves no trace of its path in `sessions`. Rejected files go to the quarantine
+    and can be tried again, since their rows may only be late.
     """
 
     def __init__(
@@ -131,7 +151,8 @@ class Load:
         self._stored = stored_tables(change)
         self._graph_state = change.recall("graph")
 
-        pending = pending.select(*order, "is_logged")
+        is_logged = "is_logged" if "is_logged" in pending.columns else "false AS is_logged"
+        pending = pending.selectExpr(*order, is_logged)
         if broken is not None:
             pending = pending.join(broken, "asset_path", "left_anti")
         last_ids = [partial(self._last_id, name) for name in _ID_COLUMNS]

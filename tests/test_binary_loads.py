@@ -12,12 +12,12 @@ import pytest
 
 from spikeyard.operators import normalize
 from spikeyard.operators.integrity import BrokenKeyError
-from spikeyard.plans import ingest, ingest_steps
+from spikeyard.plans import ingest, ingest_steps, reports
 from spikeyard.plans.loading import QUARANTINE
 from spikeyard.sources import archive, nwb, remote
 from spikeyard.sources.tables import read_table, table_path
 from spikeyard.sources.warehouse import Warehouse
-from tests.building import data_folder, deliver, read_rows, utc
+from tests.building import data_folder, deliver, read_rows, recording, utc
 from tests.comparing import assert_rows
 from tests.scanning import data_files, ruined
 from tests.test_sources import DATASETS
@@ -137,6 +137,18 @@ def test_a_load_opens_only_new_files_new_versions_and_late_ones(spark, tmp_path,
     assert_rows(located, list(enumerate(["Pons"] * 2 + ["Insula", "Amygdala"] * 2, start=1)))
 
 
+def test_a_file_that_another_load_skipped_still_reaches_the_graph(spark, tmp_path):
+    stored = {
+        "sessions": [{"session_id": "A", "nwb_asset_path": "a.nwb"}],
+        "neurons": [{"neuron_id": 7, "session_id": "A", "unit_index": 0, "brain_region": "Hip"}],
+    }
+    folder = data_folder(tmp_path, stored, upload("a2.nwb", "A", 2), recording("a2.nwb", "A"))
+    ingest.incremental_ingest(spark, folder, folder)
+    ingest.ingest_nwb_files(spark, folder, folder)
+    assert_rows(reports.brain_regions(spark, folder, stored=True), [("Insula", 1)])
+    assert_rows(reports.brain_regions(spark, folder), [("Hip", 1)])
+
+
 def test_a_decoded_version_is_still_listed_but_never_opened_again(spark, tmp_path):
     def publish(name: str, identifier: str, day: int) -> str:
         file = upload(f"{name}.nwb", identifier, day)
