@@ -15,6 +15,7 @@ from spikeyard.operators import graph
 from spikeyard.operators.graph import Graph
 from spikeyard.operators.keyed import flag_new, key_filter
 from spikeyard.runtime import concurrently, materialize
+from spikeyard.sources.layouts import shard_of_null
 from spikeyard.sources.warehouse import Change, Snapshot
 
 
@@ -46,7 +47,8 @@ class Excerpt:
         if mentioned is not None:
             prefixes = "|".join(graph.SHARED_LABELS)
             is_mentioned = key_filter(mentioned.where(F.col("id").rlike(f"^({prefixes}):")), "id")
-            shared = change.read("vertices").where(F.col("label").isin(*graph.SHARED_LABELS))
+            homeless = change.read("vertices", {shard_of_null(change.n_shards)})
+            shared = homeless.where(F.col("label").isin(*graph.SHARED_LABELS))
             vertices = vertices.unionByName(is_mentioned(shared))
         self.found = Graph(vertices, edges)
 

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 WRITE = "write"
 SHARD = "_shard"
 
+# The seed of Spark's hash function, which a null leaves unchanged.
+_HASH_OF_NULL = 42
 _BLOOM_FALSE_HITS = 1e-5
 # How often Parquet may halve a Bloom filter of 1 MiB to fit the keys of a row group.
 _BLOOM_SIZES = 10
@@ -61,6 +63,11 @@ def shard_of(key: str, n_shards: int) -> Column:
     return F.expr(f"pmod(hash({key}), {n_shards})")
 
 
+def shard_of_null(n_shards: int) -> int:
+    """The shard of the rows without a key."""
+    return _HASH_OF_NULL % n_shards
+
+
 def bucket_of(file: str) -> int:
     """The bucket that Spark has named in a file of a bucketed table."""
     return int(re.findall(r"_(\d+)\.c\d+", file)[-1])
