@@ -44,20 +44,22 @@ def pack(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return bring_together(rows, keys).select(*keys, member.alias(name)).mapInArrow(gather, schema)
 
 
-def session_blocks(
-    neurons: DataFrame, block_neurons: int, block_spikes: int | None = None
-) -> DataFrame:
-    """`n_blocks` for the sessions with too many neurons for one block, or if given too many spikes.
+def session_blocks(neurons: DataFrame, block_neurons: int) -> DataFrame:
+    """`n_blocks` for the sessions with too many neurons for one block.
 
     These are few, and storing them lets Spark see that and spare the trains a shuffle.
     """
-    needed = f"count(*) / {block_neurons}"
-    if block_spikes:
-        needed = f"greatest({needed}, sum(array_size(spike_times)) / {block_spikes})"
-    n_blocks = F.expr(f"least(ceil({needed}), count(*)) AS n_blocks")
+    n_blocks = F.expr(f"ceil(count(*) / {block_neurons}) AS n_blocks")
     return materialize(neurons.groupBy("session_id").agg(n_blocks).where("n_blocks > 1"))
 
 
+def session_stretches(neurons: DataFrame, block_neurons: int, block_spikes: int) -> DataFrame:
+    """`n_blocks` of time for the sessions whose blocks of neurons have too many spikes."""
+    per_block = f"sum(array_size(spike_times)) / ceil(count(*) / {block_neurons})"
+    n_blocks = F.expr(f"ceil({per_block} / {block_spikes}) AS n_blocks")
+    return neurons.groupBy("session_id").agg(n_blocks).where("n_blocks > 1")
+
+
 def into_tiles(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Copy neurons' rows so that any two neurons of a session meet in a tile of two blocks.
 

@@ -59,15 +59,19 @@ def frequent_pairs(neurons: DataFrame, wanted: Wanted, block_spikes: int) -> Dat
         return pairs
 
     block = ["session_id", "block"]
-    pieces = materialize(_cut_by_time(lookup(trains, large, ["session_id"]), wanted.reach))
+    pieces = materialize(cut_by_time(lookup(trains, large, ["session_id"]), wanted.reach))
     nominated = _count_per_block(pieces, block, wanted).groupBy("neuron_id")
     partners = nominated.agg(F.collect_set("other_id").alias("partners"))
     parts = _count_per_block(pieces.join(partners, "neuron_id", "left"), block, wanted)
     return pairs.unionByName(parts.groupBy(*_PAIR).agg(F.sum("n_close").alias("n_close")))
 
 
-def _cut_by_time(trains: DataFrame, reach: float) -> DataFrame:
-    """Per neuron and `block` its `spike_times` there, and the `margin` of those just outside."""
+def cut_by_time(trains: DataFrame, reach: float) -> DataFrame:
+    """Per neuron and `block` its `spike_times` there, and the `margin` of those just outside.
+
+    `trains` tells each session's `n_blocks`. Its other columns stay.
+    """
+    others = [name for name in trains.columns if name not in ("spike_times", "n_blocks")]
     slot = _SLOT_REACHES * reach or 1.0
 
     def block_at(shift: float) -> str:
@@ -79,7 +83,7 @@ def _cut_by_time(trains: DataFrame, reach: float) -> DataFrame:
         .withColumn("n_spikes", F.size("finite").cast("long"))
         .selectExpr("*", "explode(finite) AS spike_time")
         .selectExpr("*", f"explode(array_distinct(array({blocks}))) AS block")
-        .groupBy("session_id", "block", "neuron_id", "n_spikes", "span")
+        .groupBy(*others, "block", "n_spikes")
         .agg(
             F.expr(f"collect_list(spike_time) FILTER (WHERE block = {block_at(0)}) AS spike_times"),
             F.expr(f"collect_list(spike_time) FILTER (WHERE block != {block_at(0)}) AS margin"),

@@ -9,19 +9,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spikeyard.functions.vectors import vector_sum
 from spikeyard.operators.blocks import (
     BLOCK_SPIKES,
     TILE_KEY,
     Timeline,
     into_tiles,
     session_blocks,
+    session_stretches,
     tile_sides,
 )
-from spikeyard.operators.coincidences import Wanted, frequent_pairs
-from spikeyard.operators.keyed import count_by
+from spikeyard.operators.coincidences import Wanted, cut_by_time, frequent_pairs
+from spikeyard.operators.keyed import count_by, lookup
 from spikeyard.operators.traversal import both_directions, connected_components
-from spikeyard.runtime import materialize, spread_out
+from spikeyard.runtime import materialize, materialize_counted, spread_out
 
 # A tile keeps a histogram per pair of its neurons.
 BLOCK_NEURONS = 256
@@ -48,25 +51,35 @@ def _close_spikes(
 
 
 def cross_correlograms(
-    neurons: DataFrame, bin_seconds: float, side_bins: int, block_neurons: int = BLOCK_NEURONS
+    neurons: DataFrame,
+    bin_seconds: float,
+    side_bins: int,
+    block_neurons: int = BLOCK_NEURONS,
+    block_spikes: int = BLOCK_SPIKES,
 ) -> DataFrame:
     """Per two neurons with near spikes, their lags in `side_bins` bins on either side of 0.
 
-    Nearly every pair gets a row, so a session is cut by neurons into tiles that finish a pair.
+    Nearly every pair gets a row, so a session with many neurons is cut into tiles of pairs. One
+    with many spikes is cut by time, which copies only the spikes at the edges; a lag then counts in
+    the stretch of its earlier spike.
     """
+    reach = (side_bins + 0.01) * bin_seconds
 
     def measure(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("neuron_id")
-        line, ids = Timeline(tile["spike_times"]), tile["neuron_id"].to_numpy()
+        own = line = Timeline(tile["spike_times"])
+        ids, own_weights = tile["neuron_id"].to_numpy(), line.weights
+        if "margin" in tile.column_names:
+            line = Timeline(tile["spike_times"], tile["margin"])
+            own_weights = line.weights * np.isin(line.times, own.times)
         counts = np.zeros((len(ids), len(ids), 2 * side_bins), dtype=np.int64)
-        reach = (side_bins + 0.01) * bin_seconds
         for earlier, later in _close_spikes(line, tile_sides(tile), reach):
             first, second = line.owners[earlier], line.owners[later]
             lags = (line.times[later] - line.times[earlier]) * np.sign(second - first)
             bins = np.floor(lags / bin_seconds).astype(np.int64) + side_bins
             pairs = np.minimum(first, second) * len(ids) + np.maximum(first, second)
             counted = (bins >= 0) & (bins < 2 * side_bins)
-            weights = (line.weights[earlier] * line.weights[later])[counted]
+            weights = (own_weights[earlier] * line.weights[later])[counted]
             np.add.at(counts.reshape(-1), (pairs * 2 * side_bins + bins)[counted], weights)
         a, b = np.nonzero(counts.any(axis=2))
         return pa.table(
@@ -81,10 +94,25 @@ def cross_correlograms(
             }
         )
 
-    trains = neurons.select("session_id", "neuron_id", "spike_times")
-    tiles = into_tiles(trains, session_blocks(neurons, block_neurons, BLOCK_SPIKES))
+    blocks = session_blocks(neurons, block_neurons)
     schema = "neuron_a long, neuron_b long, session_id string, counts array<long>, n_lags long"
-    return spread_out(tiles, *TILE_KEY).groupBy(*TILE_KEY).applyInArrow(measure, schema)
+
+    def per_tile(rows: DataFrame, *stretch: str) -> DataFrame:
+        keys = [*TILE_KEY, *stretch]
+        tiles = spread_out(into_tiles(rows, blocks), *keys)
+        return tiles.groupBy(*keys).applyInArrow(measure, schema)
+
+    heavy, n_heavy = materialize_counted(session_stretches(neurons, block_neurons, block_spikes))
+    trains = neurons.select("session_id", "neuron_id", "spike_times")
+    if not n_heavy:
+        return per_tile(trains)
+    pieces = cut_by_time(lookup(trains, heavy, ["session_id"]), reach)
+    return (
+        per_tile(pieces.withColumnRenamed("block", "stretch"), "stretch")
+        .groupBy("neuron_a", "neuron_b", "session_id")
+        .agg(vector_sum("counts", 2 * side_bins).alias("counts"), F.sum("n_lags").alias("n_lags"))
+        .unionByName(per_tile(trains.join(heavy, "session_id", "left_anti")))
+    )
 
 
 def duplicate_units(

@@ -194,6 +194,8 @@ def test_small_tiles_give_the_same_synchrony(spark, sample_dir):
 
 def test_blocks_of_time_lose_no_coincidence_among_odd_trains(spark, odd_dir):
     neurons = read_table(spark, odd_dir, "neurons")
+    lags = synchrony.cross_correlograms(neurons, 0.005, 10, block_neurons=6, block_spikes=50)
+    assert_matches_sql(lags, spikes_sql.CROSS_CORRELOGRAMS, odd_dir)
     duplicates = synchrony.duplicate_units(neurons, 0.0005, 20, 0.5, block_spikes=50)
     assert_matches_sql(duplicates, spikes_sql.DUPLICATE_UNITS, odd_dir)
     assemblies = synchrony.neuron_assemblies(neurons, 0.003, 10, 5.0, block_spikes=50)
@@ -203,7 +205,7 @@ def test_blocks_of_time_lose_no_coincidence_among_odd_trains(spark, odd_dir):
 @pytest.mark.parametrize("stored_count", [None, 10**9])
 def test_tiles_are_sized_by_the_trains_and_not_by_their_stored_counts(spark, stored_count):
     neuron = {"session_id": "S", "spike_times": [1.0] * 100, "n_spikes": stored_count}
-    found = blocks.session_blocks(table(spark, "neurons", [neuron] * 20), 256, block_spikes=500)
+    found = blocks.session_stretches(table(spark, "neurons", [neuron] * 20), 256, block_spikes=500)
     assert_rows(found, [("S", 4)])
 
 
