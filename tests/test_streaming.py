@@ -70,6 +70,16 @@ def test_a_quarantined_file_alone_is_tried_again_when_its_rows_land(run, warehou
     assert_rows(warehouse.read("quarantine"), [("faulty.nwb", "no_identifier", 1)])
 
 
+def test_a_due_file_is_not_forgotten_when_its_batch_fails(run, monkeypatch):
+    def stop(files, raw):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(validation, "inspect_files", stop)
+        run(jobs.stream_ingest, **recording("a.nwb", "X", [("Hip", [1.0])]))
+    assert_rows(run(jobs.stream_ingest), [("X", None, "a.nwb", 1, 0)])
+
+
 def test_timers_release_a_file_once_it_is_quiet_and_later_forget_it(
     spark, folder, warehouse, monkeypatch
 ):

@@ -302,3 +302,15 @@ def test_typed_lookups_write_images_and_rates(spark, study, tmp_path):
     assert_rows(alone, [("neuron", 5, "Hip", None, None, nan, 0, 0)])
     typed = JOBS["search_stimuli_by_word"](spark, study, text="Catamaran, a VAN")
     assert_rows(typed, [(0, "van", True, 2)])
+
+
+def test_category_similarity_of_three_neurons(spark, tmp_path):
+    trains = [(1, "A", "Hip", [0, 0.5, 1]), (2, "A", "Hip"), (3, "A", "Hip", [0.9, 10, 10])]
+    onsets = [(1, "A", "cars", 0), (2, "A", "pets", 10), (3, "A", "pets", nan)]
+    folder = data_folder(
+        tmp_path,
+        neurons=named("neuron_id session_id brain_region spike_times", *trains),
+        trials=named("trial_id session_id category_name stim_on_time", *onsets),
+    )
+    expected = [("Hip", "cars", "pets", 3, sqrt(5 / 3), -1.0)]
+    assert_rows(JOBS["category_similarity"](spark, folder), expected)
