@@ -197,7 +197,8 @@ def encode(docs: DataFrame, vocabulary: dict) -> DataFrame:
     """Replace the column `text` by its token `ids`, row by row.
 
     A null or empty text has no ids. Texts of any length are encoded whole, and a special token
-    that a text spells out gets its own id. An input column called `ids` is replaced.
+    that a text spells out gets its own id. An input column called `ids` is replaced. Repeated rows
+    stay, and an empty table stays empty.
     """
     return _convert(docs, vocabulary, "text", "ids")
 

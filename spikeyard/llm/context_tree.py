@@ -121,7 +121,7 @@ def score(
     The model learns from all rows whose `train` is true (null is false), repeated rows included,
     and is then held fixed. It reads whole texts as UTF-8 with A to Z in lower case, and the end of
     a text counts as a byte. A null text is empty. Without training rows a byte costs 8 bits. Other
-    columns are ignored.
+    columns are ignored. An empty table gives no rows.
     """
     if not 0 <= depth <= MOST_DEPTH:
         raise ValueError(f"depth must be between 0 and {MOST_DEPTH}")

@@ -165,7 +165,7 @@ def search(
     `n_reranked` vectors per query and segment are compared exactly, which trades time for recall;
     from a segment's size on, the search is exact. Ties go to the smaller id. A query never finds
     its own id, and rows that share an id count once, at their least distance. Queries that could
-    not be indexed have no result.
+    not be indexed have no result, and neither has any query of an empty index.
     """
     width = index.pivots.value.shape[1] if index.n_nearest else None
     ordered = stage(

@@ -1,5 +1,7 @@
 """Data folders for the corpus jobs."""
 
+import os
+
 import pytest
 
 from tests.llm.corpus import corpus_folder, odd_rows
@@ -19,3 +21,10 @@ def empty_corpus(tmp_path_factory) -> str:
 def any_corpus(request) -> str:
     """The sample, the odd and the empty corpus in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder that holds the vocabulary files")
+    return os.environ["TOKENIZER_DIR"]

@@ -15,10 +15,12 @@ from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, read_documents
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 @pytest.fixture(scope="module")
-def library() -> Tokenizer:
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)))
+def library(tokenizer_dir) -> Tokenizer:
+    return Tokenizer.from_file(str(Path(tokenizer_dir, jobs.TOKENIZER_FILE)))
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,11 @@ import corpus_pipeline
 from spikeyard.llm import bpe, jobs
 from spikeyard.llm.frames import stage
 from tests.comparing import rows_of
-from tests.llm.corpus import corpus_folder, prose
+from tests.llm.corpus import corpus_folder, prose, words_of
+
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+# The ids of the odd rows that copy another row. Row -1 does not, since É stays a capital.
+ODD_COPIES = Counter([-3, -2, 0, 5, 8, None])
 
 
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
@@ -20,7 +24,17 @@ def test_a_stage_takes_odd_rows(spark, odd_corpus, name, apply_stage):
     else:
         given = docs.select(*corpus_pipeline.COLUMNS)
         assert result.dtypes == given.dtypes
-        assert set() < set(rows_of(result)) <= set(rows_of(given))
+        found, offered = Counter(rows_of(result)), Counter(rows_of(given))
+        assert set() < set(found) <= set(offered)
+        ids = Counter(row[0] for row in found.elements())
+        if name == "quality_rules":
+            assert ids[-3] == 2 and all(len(words_of(row[1])) >= 10 for row in found)
+        elif name == "jaccard_join":
+            assert Counter(row[0] for row in (offered - found).elements()) == ODD_COPIES
+        elif name == "pii":
+            assert found == offered
+        else:
+            assert all(words_of(row[1]) and n <= 2 * offered[row] for row, n in found.items())
 
 
 def test_an_empty_corpus_stays_empty(spark, empty_corpus):
