@@ -2,11 +2,12 @@
 
 All n-grams are put in one global order, rare ones first, and the order is cut into fragments. A
 document's *segment* is its part of one fragment. The overlap of two documents is counted fragment
-by fragment and summed per pair. Three lossless filters keep the pairs few:
+by fragment and summed per pair. Four lossless filters keep the pairs few:
 
 - A text with too many n-grams of its own can link with nothing and is set aside early.
 - Texts with equal sets are one set.
 - Two sets can link only if they share an n-gram early enough in the order.
+- Their small bitmaps must not differ in more places than the sets can (Sandes et al., 2020).
 
 N-grams, texts and sets are identified by 64-bit hashes; the join is exact unless those collide.
 """
@@ -27,6 +28,8 @@ _HASH_BITS = 57
 _FRAGMENT_SHIFT = _HASH_BITS - 1
 # A text is searched for n-grams of its own in this multiple of the share that would isolate it.
 _SCREEN_SURPLUS = 1.5
+# The longs in a set's bitmap.
+_BITMAP_WORDS = 32
 
 
 class ShingleSets(NamedTuple):
@@ -44,7 +47,8 @@ def prepare(docs: DataFrame, width: int = 5, percent: int = 80) -> ShingleSets:
 
     A text of fewer words is one shingle. A null or wordless text is the empty set, which links
     with nothing. Every row is a document of its own, whether or not its id is null or repeated.
-    Columns other than `doc_id` and `text` are ignored.
+    Very long texts are shingled whole. Columns other than `doc_id` and `text` are ignored, and an
+    empty table gives no sets.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
@@ -151,11 +155,41 @@ def _candidates_across(prefixes: DataFrame, percent: int) -> DataFrame:
     return _distinct_pairs(met.join(smaller, alike))
 
 
+def _involved(sets: ShingleSets, pairs: DataFrame) -> DataFrame:
+    ends = pairs.selectExpr("explode(array(src, dst)) AS set_id").distinct()
+    return sets.ordered.join(stage(ends), "set_id")
+
+
+def _plausible(sets: ShingleSets, candidates: DataFrame) -> DataFrame:
+    """The candidates that their bitmaps cannot rule out, found before any tokens are paired.
+
+    Each token flips one bit. Shared tokens cancel, so two bitmaps differ in at most as many places
+    as there are tokens in only one of the two sets.
+    """
+    candidates = stage(candidates)
+    flipped = (
+        f"bit_xor(IF(token div 64 % {_BITMAP_WORDS} = {word}, shiftleft(1L, int(token & 63)), 0))"
+        for word in range(_BITMAP_WORDS)
+    )
+    bitmaps = stage(
+        _involved(sets, candidates)
+        .selectExpr("set_id", "n", "size(tokens) AS n_tokens", "explode(tokens) AS token")
+        .groupBy("set_id", "n", "n_tokens")
+        .agg(F.expr(f"array({', '.join(flipped)}) AS bits"))
+    )
+    n_apart = " + ".join(f"bit_count(bits[{k}] ^ other_bits[{k}])" for k in range(_BITMAP_WORDS))
+    return stage(
+        candidates.join(bitmaps.withColumnRenamed("set_id", "src"), "src")
+        .join(_as_other(bitmaps).withColumnRenamed("other_set_id", "dst"), "dst")
+        .where(_reaches(f"((n_tokens + other_n_tokens - ({n_apart})) div 2)", sets.percent))
+        .select("src", "dst")
+    )
+
+
 def _links(sets: ShingleSets, candidates: DataFrame) -> DataFrame:
     """The candidates whose partial overlaps, summed over the fragments, make a link."""
     fragment_of = f"shiftright(token, {_FRAGMENT_SHIFT})"
-    involved = candidates.selectExpr("explode(array(src, dst)) AS set_id").distinct()
-    segments = sets.ordered.join(stage(involved), "set_id").selectExpr(
+    segments = _involved(sets, candidates).selectExpr(
         "set_id",
         "n",
         f"""inline(transform(
@@ -181,7 +215,7 @@ def similar_pairs(sets: ShingleSets) -> DataFrame:
     near copies; `components` is not.
     """
     prefixes = _prefixes(sets).withColumn("component", F.col("set_id"))
-    return _links(sets, stage(_candidates_across(prefixes, sets.percent)))
+    return _links(sets, _plausible(sets, _candidates_across(prefixes, sets.percent)))
 
 
 def count_links(sets: ShingleSets) -> DataFrame:
@@ -227,7 +261,7 @@ def _grouped_members(sets: ShingleSets) -> DataFrame:
 
     prefixes = stage(_label(_prefixes(sets).withColumn("component", own), first))
     untested = _candidates_across(prefixes, sets.percent).join(stars, ["src", "dst"], "left_anti")
-    bridges = _links(sets, stage(untested))
+    bridges = _links(sets, _plausible(sets, untested))
     for end in ("src", "dst"):
         moved = _label(bridges.withColumnRenamed(end, "component"), first)
         bridges = moved.withColumnRenamed("component", end)

@@ -70,6 +70,22 @@ def test_no_link_is_lost_near_the_threshold(spark, like_a_cluster, width, percen
     assert_rows(found, [(*pair, value) for pair, value in links.items() if firsts >= set(pair)])
 
 
+def test_texts_of_stock_paragraphs_are_told_apart_before_their_tokens_move(spark, monkeypatch):
+    pick, stock = random.Random(1), [prose(50, seed) for seed in range(14)]
+    rows = [(key, " ".join(sorted(pick.sample(stock, 8)))) for key in range(300)]
+    rows += [(300 + key, f"{text} and a few words more") for key, text in rows[:20]]
+    counts, plausible = [], jaccard._plausible
+
+    def counted(sets, candidates):
+        kept = plausible(sets, candidates)
+        counts.extend([candidates.count(), kept.count()])
+        return kept
+
+    monkeypatch.setattr(jaccard, "_plausible", counted)
+    assert_rows(jaccard.components(jaccard.prepare(documents(spark, rows))), components_of(rows))
+    assert counts[0] > 10 * counts[1]
+
+
 def test_link_counts_equal_brute_force(spark):
     rows = [*odd_rows(), *drifting_copies(seed=1)]
     links = links_of([shingles_of(row[1], 5) for row in rows], 80)
