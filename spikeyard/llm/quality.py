@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.llm import quantile_sketch
-from spikeyard.llm.expressions import array_sum, bind, digest, or_empty, split_words, window_hashes
-from spikeyard.llm.frames import stage, unwrap, wrap
+from spikeyard.llm.expressions import array_sum, bind, or_empty, split_words, window_hashes
+from spikeyard.llm.frames import ROW, stage, unwrap, wrap
 from spikeyard.operators.keyed import lookup
 
 
@@ -63,8 +63,8 @@ def _n_repeat_words(hashes: Column) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), n_covered).otherwise(0)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Per input row its `doc_id`, group, `text_digest`, measures and `base_failed`."""
+def measure(docs: DataFrame, keep: str = "doc_id") -> DataFrame:
+    """Per input row the column `keep`, its group, its measures and `base_failed`."""
     text = or_empty("text")
 
     def measures(words: Column, lines: Column) -> Column:
@@ -85,9 +85,8 @@ def measure(docs: DataFrame) -> DataFrame:
         split_words(text), lambda words: bind(worded_lines, lambda lines: measures(words, lines))
     )
     failed = f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words"
-    return docs.select(
-        "doc_id", *GROUP, digest(text).alias("text_digest"), F.inline(F.array(measured))
-    ).withColumn("base_failed", F.expr(failed))
+    counted = docs.select(keep, *GROUP, F.inline(F.array(measured)))
+    return counted.withColumn("base_failed", F.expr(failed))
 
 
 def sketch_measures(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -140,9 +139,13 @@ def judge(
     A rule is broken by a value more than `reach` interquartile ranges outside its group's
     quartiles. Every input row gets a result, and repeated rows count each time. A null or empty
     text has no words and fails the base rules; a null language or source is a group like any
-    other. Texts of any length are measured whole. Other columns are ignored.
+    other. Texts of any length are measured whole. Other columns are ignored. An empty table gives
+    no rows.
     """
-    measured = stage(measure(docs))
+    return _judged(stage(measure(docs)), rules, reach, least_docs)
+
+
+def _judged(measured: DataFrame, rules: Sequence[Rule], reach: float, least_docs: int) -> DataFrame:
     fences = fit_fences(stage(sketch_measures(measured, rules)), least_docs)
     broken = F.array_compact(F.array(*(F.when(_breaks(rule, reach), rule.name) for rule in rules)))
     return (
@@ -153,9 +156,12 @@ def judge(
     )
 
 
-def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, that the verdicts of `judge` do not reject."""
-    keys = ["text_digest", *GROUP]
-    rejected = verdicts.where("NOT kept").select(*keys).distinct()
-    keyed = wrap(docs, digest("text").alias("text_digest"), *GROUP)
-    return unwrap(lookup(keyed, rejected, keys, "left_anti"))
+def drop_rejected(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, least_docs: int = 50
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `judge` would keep.
+
+    Each row is stored beside its measures, so that only the groups' fences have to be joined to it.
+    """
+    measured = stage(measure(wrap(docs, "text", *GROUP), keep=ROW))
+    return unwrap(_judged(measured, rules, reach, least_docs).where("kept"))

@@ -1,7 +1,10 @@
 """Quality measures against brute force, and thresholds that follow their group."""
 
+import math
 import random
-from collections import Counter
+import unicodedata
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -35,6 +38,43 @@ def test_measures_equal_brute_force(spark, any_corpus):
     assert all(kept == (not failed and not broken) for *_, failed, kept, broken in found)
 
 
+def test_verdicts_equal_fences_from_fully_sorted_values(spark, sample_dir):
+    growth, passed, groups = 1.01 / 0.99, {}, defaultdict(list)
+    for key, text, lang, source in read_documents(sample_dir):
+        n_words, n_chars, n_symbols, n_dup_lines, _, failed = measures_of(text)
+        if not failed:
+            ratios = [
+                n_chars / n_words,
+                n_symbols / n_words,
+                sum(unicodedata.category(letter) == "Lu" for letter in text) / n_chars,
+                n_dup_lines / sum(bool(words_of(line)) for line in text.split("\n")),
+                sum(one == other for one, other in pairwise(words_of(text))) / n_words,
+            ]
+            passed[key] = n_words, np.array(ratios), [(lang, source), (lang,), ()]
+            for group in passed[key][2]:
+                groups[group].append(ratios)
+
+    @np.vectorize
+    def bucket_middle(value: float) -> float:
+        return value and 2 * growth ** math.ceil(math.log(value, growth)) / (growth + 1)
+
+    expected = []
+    for key, (n_words, ratios, choices) in passed.items():
+        norm = next(groups[group] for group in choices if len(groups[group]) >= 50 or not group)
+        low, high = bucket_middle(np.quantile(norm, [0.25, 0.75], axis=0, method="inverted_cdf"))
+        spread = np.maximum(high - low, [rule.least_spread for rule in quality.RULES])
+        margin = 3 * spread * math.sqrt(max(1, 250 / n_words))
+        if (ratios <= high + margin).all() and ratios[0] >= low[0] - margin[0]:
+            expected.append((key,))
+    assert len(expected) < len(passed)
+    assert_rows(jobs.judge_quality(spark, sample_dir).where("kept").select("doc_id"), expected)
+
+
+def test_filtering_shuffles_no_text(spark, odd_corpus, capsys):
+    quality.drop_rejected(jobs.read_documents(spark, odd_corpus)).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_labelled_junk_goes_and_clean_documents_stay(spark, sample_dir):
     labelled = jobs.judge_quality(spark, sample_dir).where("NOT base_failed").join(
         spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id"
@@ -61,7 +101,7 @@ def test_each_group_has_its_own_norm_and_a_small_one_takes_its_languages(spark):
 def test_filtering_keeps_whole_rows_and_their_repeats(spark):
     docs = documents(spark, odd_rows())
     verdicts = quality.judge(docs)
-    kept = quality.drop_rejected(docs, verdicts)
+    kept = quality.drop_rejected(docs)
     assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
     assert_rows(kept.select("doc_id"), verdicts.where("kept").select("doc_id"))
 
