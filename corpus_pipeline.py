@@ -2,7 +2,8 @@
 
 Every stage takes all that the stage before it kept. Its result is written as Parquet to the shared
 checkpoint folder, so losing an executor never repeats a finished stage. All stages but the last
-return the columns of `documents` and drop any others. An empty table stays empty throughout.
+return the columns of `documents` and drop any others. Texts of any length are processed whole, and
+an empty table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +17,32 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included; repeated rows stay."""
-    docs = docs.select(*COLUMNS)
-    return quality.drop_rejected(docs, quality.judge(docs))
+    return quality.drop_rejected(docs.select(*COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group of copies; wordless rows all stay."""
+    """Keep one row, that of the least id, of each group of copies; wordless rows all stay.
+
+    A repeated row is a copy like any other. Null ids come last, and a hash settles ties of id.
+    """
     return jaccard.drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every row stays, and a changed text gets a new `n_chars`."""
+    """Replace personal data by tags. Every row stays, and a changed text gets a new `n_chars`.
+
+    Repeated rows are masked alike, and overlapping finds get one tag. A null text stays null.
+    """
     docs = docs.select(*COLUMNS, F.xxhash64("text").alias("original"))
     n_chars = F.expr("IF(xxhash64(text) = original, n_chars, length(text))")
     return pii.redact(docs, pii.find_spans(docs)).withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix uses it, in training order; wordless ones never."""
+    """Return each document as often as the mix uses it, in training order; wordless ones never.
+
+    A repeated row counts each time, and a null source is a source. Reruns break ties alike.
+    """
     placed = jobs.place_in_mix(jobs.with_word_count(docs.select(*COLUMNS)))
     return curriculum.training_order(placed).select(*COLUMNS)
 
@@ -42,6 +51,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token `ids` and `n_tokens`; a null text has none.
 
     `sequence` numbers the rows in the order in which they were stored, which is training order.
+    It has no ties: repeated rows get the same ids and a number each.
     """
     numbered = number_as_stored(docs, "sequence").select(*COLUMNS, "sequence")
     encoded = bpe.encode(numbered, jobs.load_tokenizer())
