@@ -46,11 +46,10 @@ def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
     return wrapped.select(row.alias(ROW)).select(f"{ROW}.*")
 
 
-def attach_sparse(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
-    """Left-join `findings` that concern few of the `rows`, without shuffling the other rows.
+def part_by_findings(rows: DataFrame, findings: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows that surely have no finding, and those that may have one.
 
-    The findings' keys set bits in a broadcast table of at most `_SIEVE_WORDS` longs. A row whose
-    bit is clear has no finding and passes by the join.
+    The findings' keys set bits in a broadcast table of at most `_SIEVE_WORDS` longs.
     """
     word = F.expr(f"pmod(xxhash64({key}) >> 6, {_SIEVE_WORDS})").alias("_word")
     bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
@@ -58,6 +57,12 @@ def attach_sparse(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
     sifted = rows.select("*", word).join(sieve, "_word", "left")
     is_clear = F.nvl(F.col("_bits"), F.lit(0)).bitwiseAND(bit) == 0
     clear, doubtful = (sifted.where(side).drop("_word", "_bits") for side in (is_clear, ~is_clear))
+    return clear, doubtful
+
+
+def attach_sparse(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """Left-join `findings` that concern few of the `rows`, without shuffling the other rows."""
+    clear, doubtful = part_by_findings(rows, findings, key)
     return stack([lookup(doubtful, findings, [key], "left"), clear])
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.llm.expressions import lower_ascii, or_empty, split_words, window_hashes
-from spikeyard.llm.frames import ROW, stage, unwrap, wrap
-from spikeyard.operators.keyed import count_by, lookup, top_k
+from spikeyard.llm.frames import ROW, part_by_findings, stage, unwrap, wrap
+from spikeyard.operators.keyed import count_by, lookup, stack, top_k
 from spikeyard.operators.traversal import both_directions, connected_components
 
 # A token is an n-gram's place in the global order: its frequency class, then most of its hash.
@@ -288,17 +288,20 @@ def components(sets: ShingleSets) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of each component, with all its columns: that of the least id, null last.
 
-    Rows that tie in id are told apart by hashes of their content. Wordless rows all stay.
+    Rows that tie in id are told apart by hashes of their content. Wordless rows all stay. A row
+    that is alone in its component is not shuffled here.
     """
     key = F.concat_ws(":", "text_key", "doc_id").alias("key")
-    keepers = (
-        _grouped_members(prepare(docs, width, percent))
-        .groupBy("component")
-        .agg(F.min_by(key, F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("key"))
-    )
-    has_words = or_empty("text").rlike(r"\S")
-    text_key = F.xxhash64(or_empty("text")).alias("text_key")
-    rows = wrap(docs.where(has_words), "doc_id", text_key).select(ROW, key)
-    unrepeated = top_k(rows, ["key"], [F.xxhash64(F.col(ROW).cast("string"))], 1, "copy")
-    kept = unrepeated.join(stage(keepers.select("key")), "key", "left_semi")
-    return unwrap(kept).union(docs.where(~has_words))
+    members = stage(_grouped_members(prepare(docs, width, percent)))
+    first = F.min_by(key, F.struct(F.isnull("doc_id"), "doc_id", "text_key"))
+    groups = members.groupBy("component").agg(first.alias("keeper"), F.count("*").alias("size"))
+    rivals = lookup(members, groups.where("size > 1"), ["component"])
+    verdicts = stage(rivals.select(key, (key == F.col("keeper")).alias("stays")).distinct())
+
+    rows = wrap(docs, "doc_id", F.xxhash64(or_empty("text")).alias("text_key")).select(ROW, key)
+    alone, doubtful = part_by_findings(rows, verdicts, "key")
+    judged = stage(lookup(doubtful, verdicts, ["key"], "left").where("nvl(stays, true)"))
+    content = F.xxhash64(F.col(ROW).cast("string"))
+    keepers = top_k(judged.where("stays"), ["key"], [content], 1, "copy")
+    kept = (alone, judged.where("stays IS NULL"), keepers)
+    return unwrap(stack(part.select(ROW) for part in kept))
