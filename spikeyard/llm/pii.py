@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spikeyard.llm import pii_mentions
 from spikeyard.llm.expressions import bind, digest
-from spikeyard.llm.frames import ROW, stage, unwrap, wrap
+from spikeyard.llm.frames import ROW, attach_sparse, stage, unwrap, wrap
 from spikeyard.operators.keyed import count_by, lookup, stack
 
 # Imagined misses of every pattern, so that a few lucky seeds cannot make it trusted.
@@ -110,13 +110,14 @@ def find_spans(
     return matched.selectExpr(*columns).union(added.selectExpr(*columns))
 
 
-def _attach(docs: DataFrame, spans: DataFrame, *fields: Column | str) -> DataFrame:
-    """The wrapped documents, each with the sorted list of its `spans`, or null."""
-    listed = spans.groupBy("text_digest").agg(
-        F.sort_array(F.collect_list(F.struct(*fields))).alias("spans")
-    )
-    keyed = wrap(docs, digest("text").alias("text_digest"))
-    return keyed.join(stage(listed), "text_digest", "left")
+def _keyed(docs: DataFrame) -> DataFrame:
+    return wrap(docs, digest("text").alias("text_digest"))
+
+
+def _listed(spans: DataFrame, *fields: Column | str) -> DataFrame:
+    """Per text the sorted list of its `spans`."""
+    listed = F.sort_array(F.collect_list(F.struct(*fields)))
+    return stage(spans.groupBy("text_digest").agg(listed.alias("spans")))
 
 
 def annotate(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -128,7 +129,8 @@ def annotate(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     kinds = F.array(*map(F.lit, pii_mentions.KINDS), "kind")
     kind_order = F.array_position(kinds, F.col("kind")).alias("order")
-    attached = _attach(docs, spans, kind_order, "kind", "start", "end", "by_rule")
+    per_text = _listed(spans, kind_order, "kind", "start", "end", "by_rule")
+    attached = _keyed(docs).join(per_text, "text_digest", "left")
     listed = F.transform("spans", lambda span: span.dropFields("order"))
     return unwrap(attached.withColumn("spans", F.coalesce(listed, F.array())), "spans")
 
@@ -172,7 +174,8 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The rows of `docs` with each span from `find_spans` replaced by a tag such as <EMAIL>.
 
     Overlapping spans get one tag. Null texts, texts without spans and all other columns stay as
-    they are.
+    they are, and such texts are not shuffled.
     """
-    attached = _attach(docs, _merge_overlaps(spans), "start", "end", "kind")
+    per_text = _listed(_merge_overlaps(spans), "start", "end", "kind")
+    attached = attach_sparse(_keyed(docs), per_text, "text_digest")
     return unwrap(attached.withColumn("text", _masked(F.col(ROW)["text"], F.col("spans"))), "text")
