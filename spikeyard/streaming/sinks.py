@@ -62,6 +62,7 @@ class WarehouseStream:
         change = self.warehouse.begin()
         if self.name not in change.batches:
             self.stage(change, no_rows(spark, rows.schema))
+            change.batches[self.name] = -1
         return change.commit()
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
