@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikeyard.operators import admission, assets, graph_reports, integrity, validation
 from spikeyard.operators.keyed import key_filter, lookup
 from spikeyard.operators.reports import region_totals, with_contents, with_row_counts
+from spikeyard.plans import retries
 from spikeyard.plans.graph_store import stored_graph
 from spikeyard.plans.loading import (
     OPENED_VERSIONS,
@@ -60,15 +61,13 @@ def incremental_ingest(
     """Bring the tables and the graph up to date with the archive listing.
 
     This is the routine load. It is one commit, so after a failure it is simply run again. Faulty
-    files are quarantined. With `strict` they fail the job instead, and so does any row that would
-    break a key. Returns all sessions with their row counts.
+    files are quarantined, and tried again once more of their rows have landed. With `strict` they
+    fail the job instead, and so does any row that would break a key. Returns all sessions with
+    their row counts.
     """
     change = Warehouse(spark, warehouse_dir).begin()
     adopt_tables(change, data_dir, *STORED_NAMES)
-    load = Load.from_raw_tables(change, find_pending(_listing(spark, data_dir), change), data_dir)
-    if strict:
-        validation.require_sound(load.faults)
-    load.write()
+    _load_listed(change, data_dir, strict=strict)
     _, sessions, neurons, trials = stored_tables(commit_tables(change, strict))
     return with_row_counts(sessions, neurons, trials)
 
@@ -114,8 +113,7 @@ def refresh_graph_and_report(
     adopt_tables(change, data_dir, *STORED_NAMES)
     if not change.recall("graph"):
         rebuild_graph(change)
-    pending = find_ungraphed(_listing(spark, data_dir), change)
-    Load.from_raw_tables(change, pending, data_dir).write(refresh_graph=True)
+    _load_listed(change, data_dir, refresh_graph=True)
     if not change.recall("graph_reported"):
         reports = stored_graph_reports(stored_graph(change))
         change.write(replace=reports)
@@ -175,7 +173,7 @@ def rebuild_and_report(
     """
     change = Warehouse(spark, warehouse_dir).begin()
     create_empty_tables(change)
-    Load.from_raw_tables(change, find_pending(_listing(spark, data_dir), change), data_dir).write()
+    _load_listed(change, data_dir)
     change.write(replace=standard_reports(change))
     return region_totals(change.commit().read("neurons"))
 
@@ -255,6 +253,21 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.listed_recordings(read_table(spark, data_dir, "assets"))
 
 
+def _load_listed(
+    change: Change, data_dir: str, strict: bool = False, refresh_graph: bool = False
+) -> None:
+    """Stage a load from the raw tables of the listed files that are new or have new rows."""
+    retries.take_inventory(change, data_dir)
+    listing = _listing(change.spark, data_dir)
+    listing = listing if strict else retries.without_stalled(listing, change)
+    find = find_ungraphed if refresh_graph else find_pending
+    load = Load.from_raw_tables(change, find(listing, change), data_dir)
+    if strict:
+        validation.require_sound(load.faults)
+    stall = partial(retries.stall, change, load.faults)
+    concurrently(change.spark, [partial(load.write, refresh_graph), stall])
+
+
 def _merge_decoded(change: Change, files: DataFrame) -> None:
     """Stage decoded files in the raw tables, in place of any earlier rows with their paths."""
     raw = recordings.flatten(files)

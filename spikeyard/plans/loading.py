@@ -17,6 +17,7 @@ from spikeyard.operators import (
 )
 from spikeyard.operators.keyed import lookup, stack
 from spikeyard.plans.graph_store import replace_sessions, store_graph, stored_graph
+from spikeyard.plans.retries import STALLED_FILES
 from spikeyard.runtime import concurrently, materialize
 from spikeyard.schemas import SCHEMAS
 from spikeyard.sources.tables import STORED_NAMES, RawTables, StoredTables, read_raw, table_path
@@ -43,7 +44,8 @@ def create_empty_tables(change: Change) -> None:
 
     Sessions, neurons and trials are bucketed alike by session, and stay so through later loads.
     """
-    change.drop(*graph.Graph._fields, LOAD_LOG, GRAPH_LOG, OPENED_VERSIONS, QUARANTINE)
+    change.drop(LOAD_LOG, GRAPH_LOG, OPENED_VERSIONS, STALLED_FILES, QUARANTINE)
+    change.drop(*graph.Graph._fields)
     for name in STORED_NAMES:
         change.create(name, SCHEMAS[name], bucketed="session_id" in SCHEMAS[name].names)
 

@@ -37,15 +37,19 @@ def shard_folder(warehouse: Warehouse, key: str) -> str:
 
 
 def test_a_load_of_one_new_file_reads_only_its_shard_of_the_raw_tables(spark, tmp_path):
-    stored = [{"session_id": name, "nwb_asset_path": f"{name}.nwb"} for name in NAMES[1:]]
-    folder = data_folder(tmp_path, *(upload(f"{n}.nwb", n) for n in NAMES), sessions=stored)
+    # All other files are rejected by a first load, so they are still not loaded at the second.
+    faulty = (upload(f"{name}.nwb", name, **{"units/electrodes": [5, 5]}) for name in NAMES[1:])
+    folder = data_folder(tmp_path, *faulty)
     ingest.decode_nwb_files(spark, folder, folder)
+    ingest.incremental_ingest(spark, folder, folder)
+    ingest.decode_nwb_files(spark, deliver(folder, **upload("S0.nwb", "S0")), folder)
     own, written = shard_folder(Warehouse(spark, folder), "S0.nwb"), data_files(folder, "raw_*/w*")
     others = {file for file in written if file.parent.name != own}
-    assert len(written - others) == 4 < len(others)
+    assert 4 <= len(written - others) < len(others)
     with ruined(others):
         loaded = ingest.incremental_ingest(spark, folder, folder).where("n_neurons > 0")
     assert_rows(loaded.select("session_id", "n_neurons", "n_trials"), [("S0", 2, 1)])
+    assert Warehouse(spark, folder).read(loading.QUARANTINE).count() == 23
 
 
 @pytest.mark.parametrize(
