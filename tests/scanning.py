@@ -1,5 +1,6 @@
 """Finding out what a job reads and writes."""
 
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -24,13 +25,22 @@ def data_files(folder: Path | str, pattern: str = "*") -> set[Path]:
 
 @contextmanager
 def ruined(files: Iterable[Path]) -> Iterator[None]:
-    """Corrupt some files on purpose for a while, so that a job fails if it opens any of them."""
+    """Corrupt some files on purpose for a while, so that a job fails if it opens any of them.
+
+    They keep their sizes and dates, so that no listing shows a change.
+    """
+
+    def overwrite(file: Path, content: bytes) -> None:
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
     contents = {file: file.read_bytes() for file in files}
     assert contents
     for file, content in contents.items():
-        file.write_bytes(bytes(len(content)))
+        overwrite(file, bytes(len(content)))
     try:
         yield
     finally:
         for file, content in contents.items():
-            file.write_bytes(content)
+            overwrite(file, content)
