@@ -214,7 +214,8 @@ def decode_nwb_files(
     if is_rerun := DECODED_FILES in change:
         known = change.read(DECODED_FILES)
         unopened = materialize(lookup(listing, known.where("fetched"), assets.VERSION, "left_anti"))
-    files = archive.decode_files(unopened, existing_paths(spark, data_dir, "blobs"))
+    store = existing_paths(spark, data_dir, "blobs")
+    files = archive.decode_files(unopened, store, archive.read_recordings)
 
     found = unopened.join(recordings.describe(files, "error", "fetched"), "asset_path")
     news = lookup(found, known, found.columns, "left_anti") if is_rerun else found

@@ -7,7 +7,7 @@ so no file's content is ever shuffled, and a file that is not wanted is not open
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from urllib.parse import urlsplit
 
@@ -79,14 +79,18 @@ class RecordingReader(api.DataSourceReader):
         if partition is None:
             return
         own = self._wanted & (pc.field("group") == partition.value)
-        work = self._open().to_table(filter=own).to_pylist()
-        yield from _read_stored(work) if "store_file" in work[0] else _read_remote(work)
+        yield from _read_group(self._open().to_batches(filter=own))
 
     def _open(self) -> ds.Dataset:
         file_system, path = remote.locate(self._work_list)
         return ds.dataset(path, filesystem=file_system)
 
 
+def _read_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    work = [item for batch in batches for item in batch.to_pylist()]
+    yield from _read_stored(work) if "store_file" in work[0] else _read_remote(work)
+
+
 def _read_stored(work: list[dict]) -> Iterator[pa.RecordBatch]:
     """Decode some rows of one Parquet file of the store, reading only the row groups with any."""
     paths, first = {}, 0
@@ -157,6 +161,16 @@ def read_recordings(listing: DataFrame, store: Sequence[str] = ()) -> DataFrame:
     return scan.where("status IS NOT NULL")
 
 
+def read_groups(listing: DataFrame, store: Sequence[str] = ()) -> DataFrame:
+    """`read_recordings` for a caller that wants every listed file, with the same groups and reader.
+
+    It takes no filters, and in return needs no planning in Python, for which Spark starts six
+    processes and keeps them, with their memory, for the rest of the session.
+    """
+    work = _stored_work(listing, store) if store else _remote_work(listing)
+    return spread_out(work, "group").groupBy("group").applyInArrow(_read_group, nwb.PIECE)
+
+
 def _read_delivered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if "content" not in batch.schema.names:
@@ -176,8 +190,10 @@ def _read_through_spark(listing: DataFrame, store: Sequence[str]) -> DataFrame:
     return by_url.join(listing, "content_url").select(*nwb.PIECE.names)
 
 
-def decode_files(listing: DataFrame, store: Sequence[str] = ()) -> DataFrame:
-    """Open each listed file once, and keep the `read_recordings` in a scratch table.
+def decode_files(
+    listing: DataFrame, store: Sequence[str] = (), read: Callable[..., DataFrame] = read_groups
+) -> DataFrame:
+    """Open each listed file once, and keep what `read` gives in a scratch table.
 
     Every file is accounted for. If any of its pieces fails, the whole file does, with one row.
     """
@@ -186,7 +202,7 @@ def decode_files(listing: DataFrame, store: Sequence[str] = ()) -> DataFrame:
         return no_rows(spark, nwb.PIECE)
     places = (Folder(spark, path).uri for path in (*store, scratch_folder(spark, "work")))
     is_direct = all(urlsplit(place).scheme in remote.ARROW_SCHEMES for place in places)
-    pieces = materialize((read_recordings if is_direct else _read_through_spark)(listing, store))
+    pieces = materialize((read if is_direct else _read_through_spark)(listing, store))
     if store:
         absent = listing.join(pieces, "asset_path", "left_anti").selectExpr(
             "asset_path", f"'{UNREADABLE}' AS status", "'Not in the file store' AS error"

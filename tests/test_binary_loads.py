@@ -14,6 +14,7 @@ from spikeyard.operators import normalize
 from spikeyard.operators.integrity import BrokenKeyError
 from spikeyard.plans import ingest, ingest_steps, reports
 from spikeyard.plans.loading import QUARANTINE
+from spikeyard.runtime import materialize
 from spikeyard.sources import archive, nwb, remote
 from spikeyard.sources.tables import read_table, table_path
 from spikeyard.sources.warehouse import Warehouse
@@ -204,3 +205,20 @@ def test_the_source_has_a_partition_per_group_and_takes_path_filters(
         assert_rows(chosen.select("recording.identifier"), [("q1",)])
         assert recordings.where("asset_path = 'unlisted.nwb'").isEmpty()
     assert recordings.count() == 6
+
+
+def test_a_load_reads_only_its_groups_and_plans_no_source(spark, tmp_path, monkeypatch):
+    for subject in "pq":
+        folder = data_folder(tmp_path, upload(f"{subject}.nwb", subject))
+    listing, store = read_table(spark, folder, "assets"), [table_path(folder, "blobs")]
+    assert_rows(
+        archive.read_groups(listing, store).selectExpr("to_json(struct(*))"),
+        archive.read_recordings(listing, store).selectExpr("to_json(struct(*))"),
+    )
+
+    work = materialize(archive._stored_work(listing.where("asset_path = 'q.nwb'"), store))
+    monkeypatch.setattr(archive, "_stored_work", lambda listing, store: work)
+    monkeypatch.delattr(archive, "RecordingSource")
+    with ruined([Path(store[0], "0.parquet")]):
+        decoded = archive.decode_files(listing.where("asset_path = 'q.nwb'"), store)
+    assert_rows(decoded.select("recording.identifier"), [("q",)])
