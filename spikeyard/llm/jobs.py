@@ -69,7 +69,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """Find the nearest embeddings of every one whose id is divisible by 100."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     index = permutation_index.build_index(vectors)
-    found = permutation_index.search(index, vectors.where("vec_id % 100 = 0"), k)
+    effort = permutation_index.tune(index, vectors, k)
+    found = permutation_index.search(index, vectors.where("vec_id % 100 = 0"), k, *effort)
     return stage(found).orderBy("query_id", "rank")
 
 

@@ -4,43 +4,112 @@ A vector is known by its nearest pivots, in order. It is posted, with each pivot
 order, in those pivots' inverted files. A query reads the files of its own nearest pivots, ranks
 the vectors by Spearman's footrule distance between the two orders, and reranks the best exactly.
 
-Vectors are dealt by hash into segments of bounded size, each with its own inverted files, so that
-neither a popular pivot nor a vector with many copies makes a large group. Every block of queries
-visits every segment.
+The files are partitioned by pivot. Of n vectors' pivots, about the square root of n have a *cell*:
+the vectors that are nearer to it than to the others of these. Cells are laid end to end, near ones
+together, and cut into *segments* of bounded size, so a crowded cell is shared among many tasks. A
+query goes only to the segments of its nearest cells, and reads only those cells' files there.
 """
 
 import math
-import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spikeyard.llm.batches import offsets_of, ranges
 from spikeyard.llm.frames import stage
 from spikeyard.operators.keyed import top_k
 from spikeyard.runtime import spread_out
 
-N_RERANKED = 512
+N_RERANKED = 2048
+# As a number of cells to probe or of vectors to rerank: all there are.
+ALL = 1 << 50
+
+# The cells' pivots hold at most this many numbers, which bounds their broadcast to 64 MiB.
+_MOST_CELL_VALUES = 1 << 23
+_LEAST_PROBED_ROWS = 2048
+_LEAST_TUNED_RERANKS = 512
+_QUERIES_PER_BLOCK = 4096
+_QUERIES_AT_ONCE = 64
 _SEGMENT = (
-    "segment long, ids array<long>, vectors array<double>, "
-    "file_bounds array<long>, posted_rows array<int>, posted_places array<short>"
+    "segment long, ids array<long>, vectors array<double>, cells array<long>, copies array<int>, "
+    "file_keys array<long>, file_bounds array<long>, "
+    "posted_rows array<int>, posted_places array<short>"
 )
-_QUERIES_PER_BLOCK = 4096
+# A query at one segment: the `cells` that it probes there, their `turns` among all that it probes,
+# and the `share` of its probed vectors that they hold.
+_VISIT = pa.schema(
+    {
+        "vec_id": pa.int64(),
+        "vector": pa.list_(pa.float64()),
+        "order": pa.list_(pa.int32()),
+        "segment": pa.int64(),
+        "cells": pa.list_(pa.int64()),
+        "turns": pa.list_(pa.int64()),
+        "share": pa.float64(),
+    }
+)
+# A neighbour, with the least effort that would have found it.
+_FOUND = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "vec_id": pa.int64(),
+        "score": pa.float64(),
+        "n_reranked": pa.int64(),
+        "n_probes": pa.int64(),
+    }
+)
+
+
+class Cells(NamedTuple):
+    """The `bounds` of the cells when laid end to end, where every `segment_rows` make a segment."""
+
+    bounds: np.ndarray
+    segment_rows: int
+
+    def visits(self, nearest: np.ndarray, n_probes: int, least_rows: int) -> Iterator[dict]:
+        """Per segment its part of the first `n_probes` cells, or of enough for `least_rows`."""
+        low, high, step = self.bounds[nearest], self.bounds[nearest + 1], self.segment_rows
+        n_probes = max(n_probes, np.cumsum(high - low).searchsorted(least_rows) + 1)
+        turns = np.flatnonzero((high > low)[:n_probes])
+        firsts = low[turns] // step
+        spans = (high[turns] - 1) // step - firsts + 1
+        segments, turns = ranges(firsts, spans), turns.repeat(spans)
+        ends = np.minimum(high[turns], (segments + 1) * step)
+        n_rows = ends - np.maximum(low[turns], segments * step)
+        shares, together = n_rows / n_rows.sum(), np.lexsort((nearest[turns], segments))
+        for part in np.split(together, np.flatnonzero(np.diff(segments[together])) + 1):
+            yield {
+                "segment": segments[part[0]],
+                "cells": nearest[turns[part]],
+                "turns": turns[part] + 1,
+                "share": shares[part].sum(),
+            }
 
 
 class PermutationIndex(NamedTuple):
-    """A table of segments, and the broadcast matrix of pivots that they refer to."""
+    """A table of segments, and the broadcast matrix of pivots, of which the first have `cells`."""
 
     segments: DataFrame
     n_segments: int
     pivots: Broadcast
     n_nearest: int
+    cells: Cells
+
+
+class Effort(NamedTuple):
+    """How many vectors a query compares exactly, and in how many cells it looks for them."""
+
+    n_reranked: int
+    n_probes: int
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -70,20 +139,54 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, n_nearest: int) -> n
     return np.concatenate(orders)
 
 
+def _near_ones_together(points: np.ndarray) -> np.ndarray:
+    """The points reordered by halving them, again and again, between two far ones."""
+    if len(points) < 3:
+        return points
+    far = points[np.linalg.norm(points - points[0], axis=1).argmax()]
+    opposite = points[np.linalg.norm(points - far, axis=1).argmax()]
+    along = points[(points @ (far - opposite)).argsort(kind="stable")]
+    return np.concatenate([_near_ones_together(half) for half in np.array_split(along, 2)])
+
+
+def _add_cells(batches: Iterator[pa.RecordBatch], pivots: Broadcast, n_cells: int) -> Iterator:
+    for batch in batches:
+        vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+        cells = nearest_pivots(vectors, pivots.value[:n_cells], 1).ravel()
+        yield batch.append_column("cell", pa.array(cells))
+
+
+def _copy_numbers(ids: np.ndarray, vectors: np.ndarray) -> Iterator[int]:
+    """For each row, how many ids have had its very vector so far."""
+    holders = defaultdict(set)
+    for vec_id, vector in zip(ids, map(np.ndarray.tobytes, vectors)):
+        holders[vector].add(vec_id)
+        yield len(holders[vector])
+
+
+def _file_keys(cells: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return (cells[:, None] << 32 | pivots).ravel()
+
+
 def _build_segment(members: pa.Table, pivots: Broadcast, n_nearest: int) -> pa.Table:
     members = members.sort_by("vec_id")
+    ids, cells = members["vec_id"].to_numpy(), members["cell"].to_numpy()
     vectors = _matrix(members["vector"], pivots.value.shape[1])
-    posted = nearest_pivots(vectors, pivots.value, n_nearest).ravel()
-    rows, places = np.divmod(np.argsort(posted, kind="stable"), n_nearest)
+    posted = _file_keys(cells, nearest_pivots(vectors, pivots.value, n_nearest))
+    rows, places = np.divmod(np.argsort(posted), n_nearest)
+    keys, sizes = np.unique(posted, return_counts=True)
     lists = {
-        "ids": members["vec_id"].to_numpy(),
+        "ids": ids,
         "vectors": vectors.ravel(),
-        "file_bounds": offsets_of(np.bincount(posted, minlength=len(pivots.value))),
+        "cells": cells,
+        "copies": np.fromiter(_copy_numbers(ids, vectors), np.int32),
+        "file_keys": keys,
+        "file_bounds": offsets_of(sizes),
         "posted_rows": rows.astype(np.int32),
         "posted_places": places.astype(np.int16),
     }
-    cells = {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in lists.items()}
-    return pa.table({"segment": members["segment"][:1], **cells})
+    arrays = {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in lists.items()}
+    return pa.table({"segment": members["segment"][:1], **arrays})
 
 
 def build_index(
@@ -91,118 +194,211 @@ def build_index(
 ) -> PermutationIndex:
     """Index every usable row of `vec_id` and `embedding`; other columns are ignored.
 
-    The pivots are a sample of at most `n_pivots` distinct vectors, drawn by hash. A row takes no
-    part if its id is null, if its vector is null or zero or holds a null or non-finite value, or if
-    the vector's length is not the most common one.
+    The pivots are a sample of distinct vectors, drawn by hash: `n_pivots`, or one per cell if that
+    is more. A row takes no part if its id is null, if its vector is null or zero or holds a null or
+    non-finite value, or if the vector's length is not the most common one. An empty table gives an
+    index without vectors.
     """
-    usable = _usable(vectors)
+    spark, usable = vectors.sparkSession, _usable(vectors)
     lengths = usable.groupBy(F.size("vector").alias("width")).count()
     width, n_rows = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
     usable = usable.where(F.size("vector") == width)
+    n_cells = max(1, min(math.isqrt(n_rows), _MOST_CELL_VALUES // width))
+    n_pivots = max(n_pivots, n_cells)
 
     # Drawing a few times too many before removing copies spares a shuffle of all vectors.
     draw = F.xxhash64("vec_id", "vector")
     drawn = usable.where(F.pmod(draw, F.lit(max(n_rows, 1))) < 4 * n_pivots).select("vector")
     sample = drawn.distinct().orderBy(F.xxhash64("vector")).limit(n_pivots).toArrow()
-    pivots = vectors.sparkSession.sparkContext.broadcast(_matrix(sample["vector"], width))
-    n_nearest = min(n_nearest, len(sample))
-
-    n_segments = max(1, math.ceil(n_rows / segment_rows))
-    dealt = spread_out(usable.withColumn("segment", F.pmod(draw, F.lit(n_segments))), "segment")
+    leading, others = np.split(_matrix(sample["vector"], width), [n_cells])
+    pivots = spark.sparkContext.broadcast(np.concatenate([_near_ones_together(leading), others]))
+    n_cells, n_nearest = len(leading), min(n_nearest, len(sample))
+
+    add_cells = partial(_add_cells, pivots=pivots, n_cells=n_cells)
+    placed = stage(usable.mapInArrow(add_cells, "vec_id long, vector array<double>, cell long"))
+    counts, sizes = placed.groupBy("cell").count().toArrow(), np.zeros(n_cells, np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    cells = Cells(offsets_of(sizes), segment_rows)
+
+    extents = pa.table({"cell": np.arange(n_cells), "start": cells.bounds[:-1], "size": sizes})
+    segment = F.expr(f"(start + pmod(xxhash64(vector, vec_id), size)) div {segment_rows}")
+    dealt = placed.join(F.broadcast(spark.createDataFrame(extents)), "cell")
+    dealt = spread_out(dealt.select(*placed.columns, segment.alias("segment")), "segment")
     segments = dealt.groupBy("segment").applyInArrow(
         lambda members: _build_segment(members, pivots, n_nearest), _SEGMENT
     )
-    return PermutationIndex(stage(segments), n_segments, pivots, n_nearest)
+    n_segments = math.ceil(n_rows / segment_rows)
+    return PermutationIndex(stage(segments), n_segments, pivots, n_nearest, cells)
 
 
-def footrule_distances(segment: dict[str, np.ndarray], order: np.ndarray) -> np.ndarray:
+def footrule_distances(
+    segment: dict[str, np.ndarray], order: np.ndarray, cells: np.ndarray | None = None
+) -> np.ndarray:
     """The footrule distance from a query's pivot order to that of each vector of a segment.
 
     A pivot that an order lacks counts as just past its end. Only shared pivots lower the distance
-    from its maximum, so only the query's own inverted files are read.
+    from its maximum, so only the query's own inverted files are read. With `cells`, the vectors of
+    all other cells are left at the maximum.
     """
-    starts, n = segment["file_bounds"][order], len(order)
-    sizes = segment["file_bounds"][order + 1] - starts
+    cells, n = np.unique(segment["cells"]) if cells is None else cells, len(order)
+    # Keys are found much faster in ascending order.
+    places = order.argsort()
+    keys = _file_keys(cells, order[places])
+    files = segment["file_keys"].searchsorted(keys) % len(segment["file_keys"])
+    starts = segment["file_bounds"][files]
+    sizes = (segment["file_bounds"][files + 1] - starts) * (segment["file_keys"][files] == keys)
     postings = ranges(starts, sizes)
-    later = np.maximum(segment["posted_places"][postings], np.repeat(np.arange(n), sizes))
+    own_places = np.tile(places, len(cells)).repeat(sizes)
+    later = np.maximum(segment["posted_places"][postings], own_places)
     gained = np.bincount(segment["posted_rows"][postings], n - later, len(segment["ids"]))
     return n * (n + 1) - 2 * gained.astype(np.int64)
 
 
-def _search_segment(stored: pa.Table, queries: pa.Table, k: int, n_reranked: int) -> pa.Table:
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if len(stored) and len(queries):
-        names = ("ids", "vectors", "file_bounds", "posted_rows", "posted_places")
-        segment = {name: stored[name][0].values.to_numpy() for name in names}
-        ids = segment["ids"]
-        vectors = segment["vectors"].reshape(len(ids), -1)
-        for query_id, vector, order in zip(*(queries[c] for c in ("vec_id", "vector", "order"))):
-            others = np.flatnonzero(ids != query_id.as_py())
-            ranking = footrule_distances(segment, order.values.to_numpy())[others]
-            best = np.sort(ranking * len(ids) + others)[:n_reranked] % len(ids)
-            distances = np.sqrt(((vectors[best] - vector.values.to_numpy()) ** 2).sum(axis=1))
-            nearest = np.lexsort((ids[best], distances))
-            nearest = nearest[np.sort(np.unique(ids[best[nearest]], return_index=True)[1])[:k]]
-            found["query_id"] += [query_id.as_py()] * len(nearest)
-            found["vec_id"] += ids[best[nearest]].tolist()
-            found["score"] += distances[nearest].tolist()
-    types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
-    return pa.table(found, pa.schema(types))
-
-
-def _add_orders(batches: Iterator[pa.RecordBatch], pivots: Broadcast, n_nearest: int) -> Iterator:
-    for batch in batches:
-        vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-        orders = nearest_pivots(vectors, pivots.value, n_nearest)
-        yield batch.append_column("order", pa.array(list(orders), pa.list_(pa.int32())))
+def _nearest_in(segment: dict, visit: dict, k: int, n_reranked: int) -> pa.RecordBatch:
+    """One query's `k` nearest among its share of the vectors that the footrule ranks first."""
+    ids, cells = segment["ids"], segment["cells"]
+    # Of equal vectors only the least ids can be returned, so the others must not crowd the ranking.
+    is_open = (ids != visit["vec_id"]) & (segment["copies"] <= k + 1)
+    rows = np.flatnonzero(is_open & np.isin(cells, visit["cells"]))
+    ranking = footrule_distances(segment, visit["order"], visit["cells"])[rows]
+    quota = max(k, math.ceil(n_reranked * visit["share"]))
+    best = np.sort(ranking * len(ids) + rows)[:quota] % len(ids)
+
+    gaps = segment["vectors"].reshape(len(ids), -1)[best]
+    gaps -= visit["vector"]
+    distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+    nearest = np.lexsort((ids[best], distances))
+    nearest = nearest[np.sort(np.unique(ids[best[nearest]], return_index=True)[1])[:k]]
+    columns = [
+        np.full(len(nearest), visit["vec_id"]),
+        ids[best[nearest]],
+        distances[nearest],
+        np.ceil((nearest >= k) * (nearest + 1) / visit["share"]).astype(np.int64),
+        visit["turns"][visit["cells"].searchsorted(cells[best[nearest]])],
+    ]
+    return pa.record_batch(columns, schema=_FOUND)
+
+
+def _rows(table: pa.Table) -> Iterator[dict]:
+    """Each row by column name, with its lists as NumPy arrays."""
+    for row in zip(*table.columns):
+        values = (v.values.to_numpy() if pa.types.is_list(v.type) else v.as_py() for v in row)
+        yield dict(zip(table.column_names, values))
+
+
+def _search_segment(stored: pa.Table, visits: pa.Table, k: int, n_reranked: int) -> pa.Table:
+    found = [
+        _nearest_in(segment, visit, k, n_reranked)
+        for segment in _rows(stored)
+        for visit in _rows(visits)
+    ]
+    return pa.Table.from_batches(found, _FOUND).combine_chunks()
+
+
+def route(index: PermutationIndex, queries: DataFrame, n_probes: int, k: int = 10) -> DataFrame:
+    """A row per usable query and segment that holds a part of its `n_probes` nearest cells.
+
+    A query whose cells are nearly empty probes on, so that it has more than `k` candidates.
+    """
+    _, _, pivots, n_nearest, cells = index
+    n_cells, least_rows = len(cells.bounds) - 1, _LEAST_PROBED_ROWS + k
+
+    def visits(batch: pa.RecordBatch) -> Iterator[dict]:
+        for lot in batched(_rows(pa.table(batch)), _QUERIES_AT_ONCE):
+            vectors = np.array([query["vector"] for query in lot])
+            orders = nearest_pivots(vectors, pivots.value, n_nearest).astype(np.int32)
+            by_nearness = nearest_pivots(vectors, pivots.value[:n_cells], n_cells)
+            for query, order, nearest in zip(lot, orders, by_nearness):
+                for visit in cells.visits(nearest, n_probes, least_rows):
+                    yield {**query, "order": order, **visit}
+
+    def route_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lot in batched(visits(batch), _QUERIES_PER_BLOCK):
+                yield pa.RecordBatch.from_pylist(list(lot), _VISIT)
+
+    width = pivots.value.shape[1] if n_nearest else None
+    fitting = _usable(queries).where(F.size("vector") == F.lit(width))
+    return fitting.mapInArrow(route_batches, from_arrow_schema(_VISIT))
+
+
+def _find(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+    """Each query's `k` best rows of `_FOUND`, by `rank`. A busy segment serves several blocks."""
+    visits, tile = stage(route(index, queries, effort.n_probes, k)), ("segment", "block")
+    n_blocks = F.expr(f"ceil(count(*) / {_QUERIES_PER_BLOCK}) AS n_blocks")
+    demand = stage(visits.groupBy("segment").agg(n_blocks))
+
+    def in_tiles(rows: DataFrame, block: str) -> GroupedData:
+        placed = rows.join(demand, "segment").withColumn("block", F.expr(block)).drop("n_blocks")
+        return spread_out(placed, *tile).groupBy(*tile)
+
+    segments = in_tiles(index.segments, "explode(sequence(0, n_blocks - 1))")
+    blocks = in_tiles(visits, "pmod(xxhash64(vec_id, vector), n_blocks)")
+    found = segments.cogroup(blocks).applyInArrow(
+        lambda stored, block: _search_segment(stored, block, k, effort.n_reranked),
+        from_arrow_schema(_FOUND),
+    )
+    least = (F.min(name).alias(name) for name in ("score", *Effort._fields))
+    nearest = found.groupBy("query_id", "vec_id").agg(*least)
+    return top_k(nearest, ["query_id"], ["score", "vec_id"], k, "rank")
 
 
 def search(
-    index: PermutationIndex, queries: DataFrame, k: int = 10, n_reranked: int = N_RERANKED
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int = 10,
+    n_reranked: int = N_RERANKED,
+    n_probes: int = ALL,
 ) -> DataFrame:
     """Each query's `k` nearest found: `query_id`, `rank`, `vec_id` and Euclidean distance `score`.
 
-    `n_reranked` vectors per query and segment are compared exactly, which trades time for recall;
-    from a segment's size on, the search is exact. Ties go to the smaller id. A query never finds
-    its own id, and rows that share an id count once, at their least distance. Queries that could
-    not be indexed have no result, and neither has any query of an empty index.
+    A query ranks the vectors of its `n_probes` nearest cells and compares `n_reranked` of them
+    exactly, at least `k` per segment. `tune` finds both numbers; with `ALL` the search is exact.
+    Ties go to the smaller id. A query never finds its own id, and rows that share an id count once,
+    at their least distance. Queries that could not be indexed have no result, and neither has any
+    query of an empty index.
     """
-    width = index.pivots.value.shape[1] if index.n_nearest else None
-    ordered = stage(
-        _usable(queries)
-        .where(F.size("vector") == F.lit(width))
-        .mapInArrow(
-            partial(_add_orders, pivots=index.pivots, n_nearest=index.n_nearest),
-            "vec_id long, vector array<double>, order array<int>",
-        )
-    )
-    n_blocks = max(1, math.ceil(ordered.count() / _QUERIES_PER_BLOCK))
-    tile = ("segment", "block")
-    segments = index.segments.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-    blocks = ordered.selectExpr(
-        "*",
-        f"pmod(xxhash64(vec_id, vector), {n_blocks}) AS block",
-        f"explode(sequence(0L, {index.n_segments - 1})) AS segment",
-    )
-    segments, blocks = (spread_out(side, *tile).groupBy(*tile) for side in (segments, blocks))
-    found = segments.cogroup(blocks).applyInArrow(
-        lambda stored, block: _search_segment(stored, block, k, max(k, n_reranked)),
-        "query_id long, vec_id long, score double",
-    )
-    nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    ranked = top_k(nearest, ["query_id"], ["score", "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = _find(index, queries, k, Effort(n_reranked, n_probes))
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def tune(
+    index: PermutationIndex,
+    typical: DataFrame,
+    k: int = 10,
+    recall: float = 0.96,
+    n_trials: int = 128,
+) -> Effort:
+    """The effort with which `n_trials` of the `typical` vectors, drawn by hash, reach a `recall`.
+
+    Their true neighbours tell how many cells must be probed, and those found there how far down the
+    footrule ranking they come. Each of the two steps may lose half of what the recall allows. So
+    clustered vectors get a few cells, and shapeless ones many. Without vectors the effort is least.
+    """
+    trials = stage(_usable(typical).orderBy(F.xxhash64("vec_id"), "vector").limit(n_trials))
+    trials = trials.withColumnRenamed("vector", "embedding")
+
+    def needed(name: str, n_probes: int) -> int:
+        found = _find(index, trials, k, Effort(ALL, n_probes))
+        return math.ceil(found.agg(F.percentile(name, (1 + recall) / 2)).first()[0] or 1)
+
+    n_probes = needed("n_probes", ALL)
+    return Effort(max(needed("n_reranked", n_probes), _LEAST_TUNED_RERANKS), n_probes)
 
 
 def measure_recall(
-    index: PermutationIndex, queries: DataFrame, k: int = 10, n_reranked: int = N_RERANKED
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int = 10,
+    n_reranked: int = N_RERANKED,
+    n_probes: int = ALL,
 ) -> float:
     """The share of the queries' true `k` nearest that `search` finds; 1 if there are none.
 
     The truth comes from comparing every query with every indexed vector, segment by segment.
     """
     pair = ["query_id", "vec_id"]
-    found = search(index, queries, k, n_reranked)
-    exact = search(index, queries, k, sys.maxsize).select(*pair)
+    found = search(index, queries, k, n_reranked, n_probes)
+    exact = search(index, queries, k, ALL, ALL).select(*pair)
     share = "nvl(try_divide(count(score), count(*)), 1)"
     return exact.join(found, pair, "left").selectExpr(share).first()[0]

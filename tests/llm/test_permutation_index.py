@@ -84,3 +84,36 @@ def test_inverted_files_give_the_footrule_distance(spark):
     places = np.minimum(distances.argsort().argsort(), 6)
     expected = np.abs(places - places[0]).sum(axis=1)
     assert permutation_index.footrule_distances(segment, orders[0]).tolist() == expected.tolist()
+
+
+def tuned_search(spark, path, matrix: np.ndarray) -> tuple[float, float, int]:
+    """A tuned search's recall, the share of segments that a query visits, and the largest one."""
+    vectors, asked = dict(enumerate(matrix)), list(range(0, len(matrix), 100))
+    pq.write_table(pa.table({"vec_id": list(vectors), "embedding": list(matrix)}), path)
+    rows = spark.read.parquet(str(path))
+    index = permutation_index.build_index(rows, n_pivots=256, n_nearest=32, segment_rows=256)
+    effort, queries = permutation_index.tune(index, rows), rows.where("vec_id % 100 = 0")
+    found = rows_of(permutation_index.search(index, queries, 10, *effort))
+    n_visits = permutation_index.route(index, queries, effort.n_probes).count()
+    n_rows, largest = index.segments.selectExpr("sum(size(ids))", "max(size(ids))").first()
+    assert n_rows == len(matrix)
+    recall = recall_of(found, exact_neighbours(vectors, asked))
+    return recall, n_visits / len(asked) / index.n_segments, largest
+
+
+def test_the_share_of_segments_visited_falls_as_the_table_grows(spark, tmp_path):
+    random = np.random.default_rng(3)
+    centres = 3 * random.normal(size=(200, 16))
+    matrix = centres[random.integers(200, size=40_000)] + random.normal(size=(40_000, 16))
+    small_recall, small_share, _ = tuned_search(spark, tmp_path / "small", matrix[:10_000])
+    recall, share, _ = tuned_search(spark, tmp_path / "large", matrix)
+    assert min(small_recall, recall) >= 0.9
+    assert share < 0.6 * small_share < 0.3
+
+
+def test_a_vector_that_is_a_third_of_the_table_is_split_and_crowds_nothing_out(spark, tmp_path):
+    matrix = np.random.default_rng(4).normal(size=(12_000, 16))
+    matrix[::3] = 0.01
+    recall, _, largest = tuned_search(spark, tmp_path / "vectors", matrix)
+    assert recall >= 0.9
+    assert largest < 2 * 256
