@@ -3,25 +3,31 @@
 A session with too many spikes for one task is cut by time, so each spike moves to one block, or to
 two if it lies at an edge. A pair that has enough coincidences overall has its share of them in some
 block. A first pass nominates such pairs, and a second counts just those in every block.
+
+The finer time is cut, the smaller that share, until chance alone would nominate most pairs. So time
+is cut only while the share stays well above chance, and what is still too large is cut by neurons.
 """
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.numbers import is_finite
-from spikeyard.operators.blocks import Timeline, list_offsets
+from spikeyard.operators.blocks import TILE_KEY, Timeline, into_tiles, list_offsets, tile_sides
 from spikeyard.operators.firing import single_spikes
-from spikeyard.operators.keyed import lookup
+from spikeyard.operators.keyed import lookup, stack
 from spikeyard.runtime import materialize, materialize_counted, spread_out
 
 # Time is dealt to the blocks in slots this many times the reach, so few spikes lie at an edge.
 _SLOT_REACHES = 400
+# The coincidences that a pair of a session's mean trains must still need in one block of time.
+_LEAST_DUE = 8
 _COUNTERS_AT_ONCE = 1 << 18
 _MEETINGS_AT_ONCE = 1 << 20
 _LENIENCY = 1 - 1e-9
@@ -44,26 +50,57 @@ def frequent_pairs(neurons: DataFrame, wanted: Wanted, block_spikes: int) -> Dat
     They come as `neuron_id` and `other_id`, with `n_spikes`, `n_other` and the session's `span`.
     """
     trains = neurons.where("session_id IS NOT NULL")
-    large, n_large = materialize_counted(
-        single_spikes(trains)
-        .groupBy("session_id")
-        .agg(
-            F.expr(f"ceil(count(*) / {block_spikes}) AS n_blocks"),
-            F.expr("max(spike_time) - min(spike_time) AS span"),
-        )
-        .where("n_blocks > 1")
-    )
+    large, n_large = materialize_counted(plan_cuts(trains, wanted, block_spikes))
     trains = trains.select("session_id", "neuron_id", "spike_times")
     pairs = _count_per_block(trains.join(large, "session_id", "left_anti"), ["session_id"], wanted)
     if not n_large:
         return pairs
 
-    block = ["session_id", "block"]
-    pieces = materialize(cut_by_time(lookup(trains, large, ["session_id"]), wanted.reach))
-    nominated = _count_per_block(pieces, block, wanted).groupBy("neuron_id")
+    def count_per_tile(rows: DataFrame) -> DataFrame:
+        tiles = into_tiles(rows, large.selectExpr("session_id", "n_groups AS n_blocks"))
+        return _count_per_block(tiles, [*TILE_KEY, "stretch"], wanted)
+
+    by_time = large.selectExpr("session_id", "span", "n_blocks", "n_blocks > 1 AS is_cut")
+    pieces = cut_by_time(lookup(trains, by_time, ["session_id"]), wanted.reach)
+    pieces = materialize(pieces.withColumnRenamed("block", "stretch"))
+    whole, cut = pieces.where("NOT is_cut"), pieces.where("is_cut")
+    nominated = count_per_tile(cut).groupBy("neuron_id")
     partners = nominated.agg(F.collect_set("other_id").alias("partners"))
-    parts = _count_per_block(pieces.join(partners, "neuron_id", "left"), block, wanted)
-    return pairs.unionByName(parts.groupBy(*_PAIR).agg(F.sum("n_close").alias("n_close")))
+    parts = count_per_tile(cut.join(partners, "neuron_id", "left"))
+    summed = parts.groupBy(*_PAIR).agg(F.sum("n_close").alias("n_close"))
+    return stack([pairs, count_per_tile(whole), summed])
+
+
+def plan_cuts(trains: DataFrame, wanted: Wanted, block_spikes: int) -> DataFrame:
+    """Per session above `block_spikes`: its `span`, `n_blocks` of time and `n_groups` of neurons.
+
+    Long trains are cut by time, which copies next to nothing, and many short ones by neurons. A
+    train that alone is too long for a block is always cut.
+    """
+
+    @F.pandas_udf("double")
+    def due(mean: pd.Series, span: pd.Series) -> pd.Series:
+        return pd.Series([float(wanted.needed(n, n, seconds)) for n, seconds in zip(mean, span)])
+
+    extent = F.min("spike_time").alias("first"), F.max("spike_time").alias("last")
+    above_chance = f"floor(least(due / {_LEAST_DUE}, ceil(total / {block_spikes})))"
+    return (
+        single_spikes(trains)
+        .groupBy("session_id", "neuron_id")
+        .agg(F.count("*").alias("n"), *extent)
+        .groupBy("session_id")
+        .agg(
+            F.sum("n").alias("total"),
+            F.avg("n").alias("mean"),
+            F.max("n").alias("longest"),
+            (F.max("last") - F.min("first")).alias("span"),
+        )
+        .where(f"total > {block_spikes}")
+        .withColumn("due", due("mean", "span"))
+        .selectExpr("*", f"greatest({above_chance}, ceil(longest / {block_spikes})) AS n_blocks")
+        .selectExpr("*", f"ceil(total / n_blocks / {block_spikes}) AS n_groups")
+        .select("session_id", "span", "n_blocks", "n_groups")
+    )
 
 
 def cut_by_time(trains: DataFrame, reach: float) -> DataFrame:
@@ -107,6 +144,7 @@ def _count_block(block: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
         near = Timeline(block["spike_times"], block["margin"])
         totals, span = block["n_spikes"].to_numpy(), block["span"][0].as_py()
     ids, shares = block["neuron_id"].to_numpy(), _LENIENCY * own.sizes / np.maximum(totals, 1)
+    sides = tile_sides(block) if "low_block" in block.column_names else np.arange(len(block))
 
     for neurons, counts in _count_close(own, near, wanted):
         if "partners" in block.column_names:
@@ -122,8 +160,8 @@ def _count_block(block: pa.Table, wanted: Wanted) -> Iterator[pa.RecordBatch]:
             due = wanted.needed(totals[neurons[row]], totals[b], span) * shares[neurons[row]]
         a, n_close = neurons[row], counts[row, b]
         columns = [ids[a], ids[b], totals[a], totals[b], np.full(len(a), span), n_close]
-        if (n_close >= due).any():
-            yield pa.record_batch(columns, [*_PAIR, "n_close"]).filter(n_close >= due)
+        if (is_found := (n_close >= due) & (sides[a] != sides[b])).any():
+            yield pa.record_batch(columns, [*_PAIR, "n_close"]).filter(is_found)
 
 
 def _within_reach(times: np.ndarray, others: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
