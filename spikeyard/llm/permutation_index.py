@@ -218,16 +218,16 @@ def build_index(
     placed = stage(usable.mapInArrow(add_cells, "vec_id long, vector array<double>, cell long"))
     counts, sizes = placed.groupBy("cell").count().toArrow(), np.zeros(n_cells, np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    cells = Cells(offsets_of(sizes), segment_rows)
+    n_segments = max(1, math.ceil(n_rows / segment_rows))
+    cells = Cells(offsets_of(sizes), max(1, math.ceil(n_rows / n_segments)))
 
     extents = pa.table({"cell": np.arange(n_cells), "start": cells.bounds[:-1], "size": sizes})
-    segment = F.expr(f"(start + pmod(xxhash64(vector, vec_id), size)) div {segment_rows}")
+    segment = F.expr(f"(start + pmod(xxhash64(vector, vec_id), size)) div {cells.segment_rows}")
     dealt = placed.join(F.broadcast(spark.createDataFrame(extents)), "cell")
     dealt = spread_out(dealt.select(*placed.columns, segment.alias("segment")), "segment")
     segments = dealt.groupBy("segment").applyInArrow(
         lambda members: _build_segment(members, pivots, n_nearest), _SEGMENT
     )
-    n_segments = math.ceil(n_rows / segment_rows)
     return PermutationIndex(stage(segments), n_segments, pivots, n_nearest, cells)
 
 
