@@ -6,23 +6,25 @@ by fragment and summed per pair. Four lossless filters keep the pairs few:
 
 - A text with too many n-grams of its own can link with nothing and is set aside early.
 - Texts with equal sets are one set.
-- Two sets can link only if they share an n-gram early enough in the order.
+- Two sets can link only if they share n-grams early enough in the order (`prefix_paths`).
 - Their small bitmaps must not differ in more places than the sets can (Sandes et al., 2020).
 
-N-grams, texts and sets are identified by 64-bit hashes; the join is exact unless those collide.
+Texts are told apart by 96 bits and sets by 128, which suffices for trillions of them. N-grams have
+shorter hashes, since a collision matters only between two n-grams of one pair of texts.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikeyard.llm import prefix_paths
 from spikeyard.llm.expressions import lower_ascii, or_empty, split_words, window_hashes
 from spikeyard.llm.frames import ROW, part_by_findings, stage, unwrap, wrap
 from spikeyard.operators.keyed import count_by, lookup, stack, top_k
 from spikeyard.operators.traversal import both_directions, connected_components
 
-# A token is an n-gram's place in the global order: its frequency class, then most of its hash.
+# A token is an n-gram's place in the global order: its frequency class, then a hash of its sets.
 _HASH_BITS = 57
 # A fragment is half of a frequency class.
 _FRAGMENT_SHIFT = _HASH_BITS - 1
@@ -37,7 +39,8 @@ class ShingleSets(NamedTuple):
 
     # Per input row: `doc_id`, `text_key`, `set_id` and the set's size `n`.
     members: DataFrame
-    # Per distinct set that may link: `set_id`, `n` and, in order, the `tokens` it shares with any.
+    # Per distinct set that may link: `set_id`, `n` and, in order, the `tokens` it shares with any
+    # and their `runs`.
     ordered: DataFrame
     percent: int
 
@@ -48,72 +51,95 @@ def prepare(docs: DataFrame, width: int = 5, percent: int = 80) -> ShingleSets:
     A text of fewer words is one shingle. A null or wordless text is the empty set, which links
     with nothing. Every row is a document of its own, whether or not its id is null or repeated.
     Very long texts are shingled whole. Columns other than `doc_id` and `text` are ignored, and an
-    empty table gives no sets.
+    empty table gives no sets. Set ids are unique numbers that hold within this result only.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
-    texts = docs.select("doc_id", "text", F.xxhash64(or_empty("text")).alias("text_key"))
+    texts = docs.select("doc_id", "text", *_text_hashes())
     shingles = F.array_distinct(window_hashes(split_words(lower_ascii("text")), width, True))
-    isolated = stage(_isolated(texts.select("text_key", shingles.alias("shingles")), percent))
+    isolated = stage(_isolated(texts.select("hash", "crc", shingles.alias("shingles")), percent))
+    set_key = "concat_ws('/', xxhash64(shingles), xxhash64(0, shingles))"
     sets = stage(
-        texts.join(isolated, "text_key", "left")
+        texts.join(isolated, ["hash", "crc"], "left")
         .withColumn("shingles", F.when(F.isnull("n"), F.sort_array(shingles)))
+        .withColumn("text_key", F.concat_ws(":", "hash", "crc"))
         .selectExpr(
             "doc_id",
             "text_key",
-            "IF(n IS NULL, xxhash64(shingles), text_key) AS set_id",
+            f"IF(n IS NULL, {set_key}, text_key) AS set_key",
+            "monotonically_increasing_id() AS row_id",
             "bigint(nvl(n, size(shingles))) AS n",
             "shingles",
         )
     )
-    return ShingleSets(sets.drop("shingles"), stage(_in_global_order(sets, percent)), percent)
+    set_id = F.min("row_id").alias("set_id")
+    members = lookup(sets, sets.groupBy("set_key").agg(set_id), ["set_key"])
+    members = stage(members.select("doc_id", "text_key", "set_id", "n"))
+    copies = sets.where("size(shingles) > 0").groupBy("set_key", "n")
+    distinct = copies.agg(set_id, F.first("shingles").alias("shingles"))
+    return ShingleSets(members, stage(_in_global_order(distinct, percent)), percent)
+
+
+def _text_hashes() -> tuple[Column, Column]:
+    text = or_empty("text")
+    return F.xxhash64(text).alias("hash"), F.crc32(text).alias("crc")
 
 
 def _isolated(texts: DataFrame, percent: int) -> DataFrame:
-    """The `text_key` and set size `n` of texts that one range of the hashes proves unlinkable."""
+    """The `hash`, `crc` and set size `n` of texts that one range of n-grams proves unlinkable."""
     share = _SCREEN_SURPLUS * (100 - percent) / 100
     bound = min(int(share * 2**64), 2**64 - 1) - 2**63
     screened = F.filter("shingles", lambda shingle: shingle < bound)
+    # This is the join's largest shuffle, so size and checksum share one long.
+    packed = F.expr("shiftleft(bigint(size(shingles)), 32) | crc AS packed")
     return (
-        texts.select("text_key", F.size("shingles").alias("n"), screened.alias("screened"))
-        .select("text_key", "n", F.explode_outer("screened").alias("shingle"))
+        texts.select("hash", packed, screened.alias("screened"))
+        .select("hash", "packed", F.explode_outer("screened").alias("shingle"))
         .groupBy("shingle")
         .agg(
-            F.min("text_key").alias("text_key"),
-            F.max("text_key").alias("other_key"),
-            F.max("n").alias("n"),
+            F.min("hash").alias("hash"),
+            F.max("hash").alias("other_hash"),
+            F.max("packed").alias("packed"),
         )
-        .where("text_key = other_key")
-        .groupBy("text_key", "n")
+        .where("hash = other_hash")
+        .groupBy("hash", "packed")
         .agg(F.count("shingle").alias("n_own"))
-        .where(f"100 * (n - n_own) < {percent}L * n")
+        .selectExpr("hash", f"packed % {1 << 32} AS crc", "shiftright(packed, 32) AS n", "n_own")
+        .where(f"100 * (n - n_own) < {percent} * n")
         .drop("n_own")
     )
 
 
-def _in_global_order(sets: DataFrame, percent: int) -> DataFrame:
-    distinct = sets.where("size(shingles) > 0").dropDuplicates(["set_id", "n"])
+def _in_global_order(distinct: DataFrame, percent: int) -> DataFrame:
+    """Each set's shared `tokens`, and their `runs` followed by an empty one.
+
+    N-grams that occur in the same sets are interchangeable, so they get consecutive tokens.
+    """
     postings = distinct.select("set_id", "n", F.explode("shingles").alias("shingle"))
-    shared = count_by(postings, ["shingle"], "n_sets").where("n_sets > 1")
-    token = F.expr(
-        f"shiftleft(ceil(log2(n_sets)), {_HASH_BITS})"
-        f" | shiftrightunsigned(shingle, {64 - _HASH_BITS})"
+    run = (
+        f"shiftleft(ceil(log2(count(*))), {_HASH_BITS})"
+        f" | shiftrightunsigned(bit_xor(xxhash64(set_id)), {64 - _HASH_BITS}) AS run"
     )
+    counted = postings.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.expr(run))
+    starts = """filter(sequence(0, size(shared)),
+                       at -> NOT get(shared, at - 1) <=> get(shared, at))"""
+    tokens = """flatten(transform(slice(starts, 2, size(starts)), (stop, k) ->
+                    sequence(shared[stop - 1], shared[stop - 1] + (stop - starts[k] - 1))))"""
+    runs = """transform(starts, at ->
+                  struct(nvl(get(shared, at), -1) AS token, size(shared) - at AS rest))"""
     return (
-        lookup(postings, shared, ["shingle"])
+        lookup(postings, counted.where("n_sets > 1").drop("n_sets"), ["shingle"])
         .groupBy("set_id", "n")
-        .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
-        .where(f"100L * size(tokens) >= {percent} * n")
+        .agg(F.sort_array(F.collect_list("run")).alias("shared"))
+        .where(f"100L * size(shared) >= {percent} * n")
+        .withColumn("starts", F.expr(starts))
+        .selectExpr("set_id", "n", f"{tokens} AS tokens", f"{runs} AS runs")
     )
 
 
 def _prefixes(sets: ShingleSets) -> DataFrame:
-    """Each `token` that can be a set's first in common with another, and the `rest` from it on."""
-    needed = f"({sets.percent} * n + 99) div 100"
-    prefix = f"slice(tokens, 1, int(size(tokens) - {needed} + 1))"
-    return sets.ordered.selectExpr(
-        "set_id", "n", "size(tokens) AS n_shared", f"posexplode({prefix}) AS (place, token)"
-    ).selectExpr("token", "set_id", "n", "n_shared - place AS rest")
+    """Each run that can be a set's first in common with another, and the `rest` from it on."""
+    return prefix_paths.single_runs(sets.ordered, sets.percent)
 
 
 def _reaches(overlap: str, percent: int) -> str:
@@ -139,18 +165,19 @@ def _star_candidates(sets: ShingleSets) -> DataFrame:
     return _distinct_pairs(met.where(_reaches("least(rest, other_rest)", sets.percent)))
 
 
-def _candidates_across(prefixes: DataFrame, percent: int) -> DataFrame:
+def _candidates_across(sets: ShingleSets, prefixes: DataFrame) -> DataFrame:
     """Every pair of sets with different `component`s that the prefix filter cannot rule out.
 
     Sets that the filter cannot tell apart are tested as one, so the members of a large component
     are never paired with each other.
     """
     alike = ["token", "other_component", "other_n", "other_rest"]
-    smaller = _as_other(prefixes.where(f"{100 + percent}L * rest >= {2 * percent} * n"))
+    paths = prefix_paths.most_selective(sets.ordered, prefixes, sets.percent)
+    smaller = _as_other(paths.where(prefix_paths.may_be_smaller(sets.percent)))
     met = (
-        lookup(prefixes, smaller.select(*alike).distinct(), ["token"])
+        lookup(paths, smaller.select(*alike).distinct(), ["token"])
         .where("component != other_component AND other_n <= n")
-        .where(_reaches("least(rest, other_rest)", percent))
+        .where(_reaches("least(rest, other_rest)", sets.percent))
     )
     return _distinct_pairs(met.join(smaller, alike))
 
@@ -215,7 +242,7 @@ def similar_pairs(sets: ShingleSets) -> DataFrame:
     near copies; `components` is not.
     """
     prefixes = _prefixes(sets).withColumn("component", F.col("set_id"))
-    return _links(sets, _plausible(sets, _candidates_across(prefixes, sets.percent)))
+    return _links(sets, _plausible(sets, _candidates_across(sets, prefixes)))
 
 
 def count_links(sets: ShingleSets) -> DataFrame:
@@ -260,7 +287,7 @@ def _grouped_members(sets: ShingleSets) -> DataFrame:
     first = _roots(_links(sets, stars))
 
     prefixes = stage(_label(_prefixes(sets).withColumn("component", own), first))
-    untested = _candidates_across(prefixes, sets.percent).join(stars, ["src", "dst"], "left_anti")
+    untested = _candidates_across(sets, prefixes).join(stars, ["src", "dst"], "left_anti")
     bridges = _links(sets, _plausible(sets, untested))
     for end in ("src", "dst"):
         moved = _label(bridges.withColumnRenamed(end, "component"), first)
@@ -298,7 +325,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     rivals = lookup(members, groups.where("size > 1"), ["component"])
     verdicts = stage(rivals.select(key, (key == F.col("keeper")).alias("stays")).distinct())
 
-    rows = wrap(docs, "doc_id", F.xxhash64(or_empty("text")).alias("text_key")).select(ROW, key)
+    text_key = F.concat_ws(":", *_text_hashes()).alias("text_key")
+    rows = wrap(docs, "doc_id", text_key).select(ROW, key)
     alone, doubtful = part_by_findings(rows, verdicts, "key")
     judged = stage(lookup(doubtful, verdicts, ["key"], "left").where("nvl(stays, true)"))
     content = F.xxhash64(F.col(ROW).cast("string"))

@@ -5,8 +5,9 @@ from collections import Counter
 from itertools import chain, combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from spikeyard.llm import jaccard, jobs
+from spikeyard.llm import jaccard, jobs, prefix_paths
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, lowered, odd_rows, prose, read_documents, words_of
 
@@ -86,6 +87,45 @@ def test_texts_of_stock_paragraphs_are_told_apart_before_their_tokens_move(spark
     assert counts[0] > 10 * counts[1]
 
 
+def test_candidates_among_stock_paragraphs_do_not_grow_with_the_square(spark, monkeypatch):
+    pick, stock = random.Random(2), [prose(50, seed) for seed in range(40)]
+    rows = [(key, " ".join(pick.sample(stock, 8))) for key in range(4000)]
+    counts = []
+
+    def counted(sets, candidates):
+        counts.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(jaccard, "_plausible", counted)
+    for n_texts in (1000, 4000):
+        jaccard.similar_pairs(jaccard.prepare(documents(spark, rows[:n_texts])))
+    assert counts[1] < 8 * counts[0]
+    assert counts[1] < 10 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [80, 60])
+def test_longer_paths_lose_no_link(spark, monkeypatch, percent):
+    pick = random.Random(percent)
+    stock = [prose(pick.choice([1, 4, 12, 40]), seed) for seed in range(14)]
+    texts = {" ".join(pick.sample(stock, pick.randint(1, 7))) for _ in range(400)}
+    rows = list(enumerate(sorted(texts)))
+    monkeypatch.setattr(prefix_paths, "_PAIRS_PER_ROW", 0.01)
+    found = jaccard.count_links(jaccard.prepare(documents(spark, rows), 2, percent))
+    links = links_of([shingles_of(text, 2) for _, text in rows], percent)
+    counts = Counter(chain.from_iterable(links))
+    assert len(links) > 100
+    assert_rows(found, [(key, counts[key]) for key, _ in rows])
+
+
+def test_texts_whose_long_hashes_collide_stay_apart(spark, monkeypatch):
+    rows = [(key, prose(20 + key % 5, key % 30)) for key in range(40)]
+    _, checksum = jaccard._text_hashes()
+    monkeypatch.setattr(jaccard, "_text_hashes", lambda: (F.expr("7L AS hash"), checksum))
+    docs = documents(spark, rows)
+    assert_rows(jaccard.components(jaccard.prepare(docs)), components_of(rows))
+    assert_rows(jaccard.drop_near_duplicates(docs).select("doc_id", "text"), rows[:30])
+
+
 def test_link_counts_equal_brute_force(spark):
     rows = [*odd_rows(), *drifting_copies(seed=1)]
     links = links_of([shingles_of(row[1], 5) for row in rows], 80)
