@@ -47,16 +47,21 @@ def one_of(text: str, values: Iterable[str]) -> Column:
     return F.expr(f"{text} IN ({literals})" if literals else "false")
 
 
+def few_keys(rows: DataFrame, key: str, most: int) -> list | None:
+    """The distinct values of a column, without null; None if there are more than `most`."""
+    found = [value for (value,) in rows.select(key).dropna().distinct().take(most + 1)]
+    return found if len(found) <= most else None
+
+
 def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of any table whose text `key` is in `wanted` and not null.
 
     Up to `_MOST_PUSHED_KEYS` keys become a filter that reaches the scan, where Parquet skips row
     groups by their ranges, dictionaries and Bloom filters. More keys are matched by `restrict`.
     """
-    keys = wanted.select(key).dropna()
-    found = [value for (value,) in keys.distinct().take(_MOST_PUSHED_KEYS + 1)]
-    if len(found) > _MOST_PUSHED_KEYS:
-        return partial(restrict, wanted=keys, key=key)
+    found = few_keys(wanted, key, _MOST_PUSHED_KEYS)
+    if found is None:
+        return partial(restrict, wanted=wanted.select(key).dropna(), key=key)
     condition = one_of(key, found)
     return lambda rows: rows.where(condition)
 

@@ -9,6 +9,7 @@ from spikeyard.operators.keyed import key_filter, lookup
 from spikeyard.operators.reports import region_totals, with_contents, with_row_counts
 from spikeyard.plans import retries
 from spikeyard.plans.graph_store import stored_graph
+from spikeyard.plans.inventory import RawInventory
 from spikeyard.plans.loading import (
     OPENED_VERSIONS,
     Load,
@@ -258,11 +259,11 @@ def _load_listed(
     change: Change, data_dir: str, strict: bool = False, refresh_graph: bool = False
 ) -> None:
     """Stage a load from the raw tables of the listed files that are new or have new rows."""
-    retries.take_inventory(change, data_dir)
     listing = _listing(change.spark, data_dir)
-    listing = listing if strict else retries.without_stalled(listing, change)
-    find = find_ungraphed if refresh_graph else find_pending
-    load = Load.from_raw_tables(change, find(listing, change), data_dir)
+    find = partial(find_ungraphed if refresh_graph else find_pending, listing, change)
+    inventory, pending = concurrently(change.spark, [partial(RawInventory, change, data_dir), find])
+    pending = pending if strict else retries.without_stalled(pending, change)
+    load = Load.from_scans(change, pending, inventory.rows_of(pending))
     if strict:
         validation.require_sound(load.faults)
     stall = partial(retries.stall, change, load.faults)

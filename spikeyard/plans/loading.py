@@ -174,11 +174,18 @@ class Load:
         data_dir: str,
         order: Sequence[str] = normalize.PATH_ORDER,
     ) -> "Load":
-        """A load from a data folder's raw tables, of which only the pending files' shards are read.
+        """A load from the pending files' shards of a data folder's raw tables."""
+        return cls.from_scans(change, pending, read_raw(change.spark, data_dir, pending), order)
 
-        The units and trials, which are nearly all of the bytes, are scanned once.
-        """
-        raw = read_raw(change.spark, data_dir, pending)
+    @classmethod
+    def from_scans(
+        cls,
+        change: Change,
+        pending: DataFrame,
+        raw: RawTables,
+        order: Sequence[str] = normalize.PATH_ORDER,
+    ) -> "Load":
+        """A load that scans the raw units and trials, which are nearly all of the bytes, once."""
         large = [partial(materialize, rows) for rows in (raw.units, raw.trials)]
         units, trials = concurrently(change.spark, large)
         return cls(change, pending, raw._replace(units=units, trials=trials), order)

@@ -2,47 +2,28 @@
 
 Rejected files lie in every shard, so trying them all again would read all raw tables on every run.
 Instead a rejected file is *stalled* until its path turns up in a raw Parquet file that no earlier
-load has seen. Only the paths of those new files are read to find that out.
+load has seen, which the `inventory` finds out.
 """
 
 from pyspark.sql import DataFrame
 
-from spikeyard.operators.keyed import key_filter
-from spikeyard.runtime import materialize, materialize_counted
-from spikeyard.sources.tables import RAW_NAMES, existing_paths
-from spikeyard.sources.warehouse import FILE_NAME, Change
+from spikeyard.runtime import materialize
+from spikeyard.sources.warehouse import Change
 
-SEEN_RAW_FILES = "seen_raw_files"
 STALLED_FILES = "stalled_files"
 
 
-def take_inventory(change: Change, data_dir: str) -> None:
-    """Note the raw tables' present files, and let the new ones wake their stalled recordings.
-
-    Call it before reading the raw rows, so that whatever lands meanwhile is new to the next load.
-    """
-    spark, file = change.spark, f"{FILE_NAME} AS file"
-    folders = [path for name in RAW_NAMES for path in existing_paths(spark, data_dir, name)]
-    if not folders:
-        return
-    listed = spark.read.format("binaryFile").load(folders)
-    landed = listed.selectExpr(file, "length AS n_bytes", "modificationTime AS modified_at")
-    if SEEN_RAW_FILES in change:
-        landed, n_landed = materialize_counted(landed.subtract(change.read(SEEN_RAW_FILES)))
-        if not n_landed:
-            return
-    landed = change.append(SEEN_RAW_FILES, landed)
+def wake(change: Change, landed: DataFrame) -> None:
+    """Let loads try again the stalled files whose `asset_path` is among those that have landed."""
     if STALLED_FILES in change:
-        rows = spark.read.schema("asset_path string").parquet(*folders).selectExpr("*", file)
-        woken = key_filter(landed, "file")(rows).select("asset_path").distinct()
-        change.delete(STALLED_FILES, materialize(woken))
+        change.delete(STALLED_FILES, landed.select("asset_path").distinct())
 
 
 def without_stalled(listing: DataFrame, change: Change) -> DataFrame:
     """The listed files that are not stalled."""
     if STALLED_FILES not in change:
         return listing
-    return listing.join(change.read(STALLED_FILES), "asset_path", "left_anti")
+    return materialize(listing.join(change.read(STALLED_FILES), "asset_path", "left_anti"))
 
 
 def stall(change: Change, faults: DataFrame) -> None:

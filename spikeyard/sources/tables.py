@@ -9,10 +9,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikeyard.operators.keyed import key_filter
+from spikeyard.operators.keyed import key_filter, one_of
 from spikeyard.schemas import SCHEMAS
 from spikeyard.sources.files import Folder
-from spikeyard.sources.warehouse import Snapshot, Warehouse
+from spikeyard.sources.warehouse import FILE_NAME, Snapshot, Warehouse
 
 
 class StoredTables(NamedTuple):
@@ -48,11 +48,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def existing_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """Where a table's rows are now; nowhere if the data folder does not have the table."""
-    committed = Warehouse(spark, data_dir).snapshot()
+    return paths_in(Warehouse(spark, data_dir).snapshot(), name)
+
+
+def paths_in(committed: Snapshot, name: str) -> list[str]:
+    """Where a table's rows are in one version of a data folder."""
     if name in committed:
         return committed.paths(name)
-    path = table_path(data_dir, name)
-    return [path] if Folder(spark, path).exists() else []
+    path = table_path(committed.warehouse.root, name)
+    return [path] if Folder(committed.spark, path).exists() else []
 
 
 def _read(committed: Snapshot, name: str, shards: Collection[int] | None = None) -> DataFrame:
@@ -62,6 +66,12 @@ def _read(committed: Snapshot, name: str, shards: Collection[int] | None = None)
     return committed.spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _read_files(committed: Snapshot, name: str, files: Collection[str]) -> DataFrame:
+    if name in committed:
+        return committed.read_files(name, files).drop("_file", "_row")
+    return _read(committed, name).where(one_of(FILE_NAME, files))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Tables by their declared schemas, in the order named and all of one version."""
     committed = Warehouse(spark, data_dir).snapshot()
@@ -85,7 +95,16 @@ def read_raw(spark: SparkSession, data_dir: str, files: DataFrame | None = None)
     """
     if files is None:
         return RawTables(*read_tables(spark, data_dir, *RAW_NAMES))
-    committed, of_files = Warehouse(spark, data_dir).snapshot(), key_filter(files, "asset_path")
+    return raw_rows_of(Warehouse(spark, data_dir).snapshot(), files)
+
+
+def raw_rows_of(
+    committed: Snapshot, files: DataFrame, holders: Collection[str] | None = None
+) -> RawTables:
+    """The raw rows of some decoded files, from their shards or the Parquet files `holders`."""
+    of_files = key_filter(files, "asset_path")
+    if holders is not None:
+        return RawTables(*(of_files(_read_files(committed, name, holders)) for name in RAW_NAMES))
     is_sharded = any(name in committed for name in RAW_NAMES)
     shards = committed.shards_of(files, "asset_path") if is_sharded else None
     return RawTables(*(of_files(_read(committed, name, shards)) for name in RAW_NAMES))

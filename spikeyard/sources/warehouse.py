@@ -159,8 +159,11 @@ class Snapshot:
 
     def read_files(self, name: str, files: Collection[str]) -> DataFrame:
         """The current rows in some of a table's `files`, each with its `_file` and `_row` there."""
+        if not (folders := self._holders(name, files)):
+            schema = self._schema(name).add("_file", "string").add("_row", "long")
+            return no_rows(self.spark, schema)
         origin = f"{FILE_NAME} AS _file", "_metadata.row_index AS _row"
-        rows = self._scan(name, self._holders(name, files), *origin).where(one_of("_file", files))
+        rows = self._scan(name, folders, *origin).where(one_of("_file", files))
         if not self.tables[name].get("has_superseded"):
             return rows
         keys, versions = self.tables[name]["keys"], self._scan(name, self._folders(name))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spikeyard.operators.graph import HOME
 from spikeyard.operators.reports import with_row_counts
 from spikeyard.operators.vector_search import Wanted, candidates, usable_vectors
+from spikeyard.plans.inventory import RawInventory
 from spikeyard.plans.loading import QUARANTINE, Load, adopt_tables, find_pending, stored_tables
 from spikeyard.schemas import IMAGE
 from spikeyard.sources.tables import RAW_NAMES, STORED_NAMES, read_table, read_tables
@@ -44,7 +45,8 @@ def stream_ingest(
         adopt_tables(change, tables_dir, *STORED_NAMES)
         rejected = change.read(QUARANTINE) if QUARANTINE in change else due.limit(0)
         pending = find_pending(arrivals.worth_a_try(due, rejected), change)
-        Load.from_raw_tables(change, pending, tables_dir, ARRIVAL_ORDER).write()
+        raw = RawInventory(change, tables_dir).rows_of(pending)
+        Load.from_scans(change, pending, raw, ARRIVAL_ORDER).write()
 
     stream = WarehouseStream(
         Warehouse(spark, warehouse_dir),
