@@ -74,7 +74,7 @@ def prepare(docs: DataFrame, width: int = 5, percent: int = 80) -> ShingleSets:
     )
     set_id = F.min("row_id").alias("set_id")
     members = lookup(sets, sets.groupBy("set_key").agg(set_id), ["set_key"])
-    members = stage(members.select("doc_id", "text_key", "set_id", "n"))
+    members = members.select("doc_id", "text_key", "set_id", "n")
     copies = sets.where("size(shingles) > 0").groupBy("set_key", "n")
     distinct = copies.agg(set_id, F.first("shingles").alias("shingles"))
     return ShingleSets(members, stage(_in_global_order(distinct, percent)), percent)
@@ -286,7 +286,7 @@ def _grouped_members(sets: ShingleSets) -> DataFrame:
     stars = stage(_star_candidates(sets))
     first = _roots(_links(sets, stars))
 
-    prefixes = stage(_label(_prefixes(sets).withColumn("component", own), first))
+    prefixes = _label(_prefixes(sets).withColumn("component", own), first)
     untested = _candidates_across(sets, prefixes).join(stars, ["src", "dst"], "left_anti")
     bridges = _links(sets, _plausible(sets, untested))
     for end in ("src", "dst"):

@@ -8,8 +8,8 @@ leave a link possible, so linked sets have a path of each length in common.
 Paths of one run are the usual prefix filter, under which all texts that start with the same stock
 passage meet. Only there are longer paths tried. Their length changes the cost, never the links.
 
-A path is a row of `set_id`, the set's size `n`, the path's hash `token`, the greatest overlap
-`rest` that it leaves possible, the set's `next` run, and a bound `n_longer` on its continuations.
+A path is a row of `set_id`, the set's size `n` and `n_runs`, the path's hash `token`, the greatest
+overlap `rest` that it leaves possible, the `next` run, and a bound `n_longer` on its continuations.
 """
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,8 @@ _LONGEST_PATH = 8
 # Longer paths are tried where this many pairs meet per row that the trial could write at most.
 # It usually writes a third of those rows, so this is about where a trial pays for itself.
 _PAIRS_PER_ROW = 0.5
+# Sets with shorter runs on average are edited copies, whose pairs longer paths only repeat.
+_SHORTEST_PASSAGE = 2
 
 
 def may_be_smaller(percent: int) -> str:
@@ -36,8 +38,7 @@ def _one_run_on(paths: DataFrame, percent: int, *carried: str) -> DataFrame:
     Every set ends with the same empty run, which a path repeats once it has taken it.
     """
     steps = paths.selectExpr(
-        *("set_id", "n", "token", "next", *carried),
-        "size(runs) AS n_runs",
+        *("set_id", "n", "n_runs", "token", "next", *carried),
         "rest - runs[next].rest AS matched",
         "posexplode(slice(runs, next + 1, n_longer)) AS (skipped, run)",
     ).selectExpr(
@@ -52,7 +53,7 @@ def _one_run_on(paths: DataFrame, percent: int, *carried: str) -> DataFrame:
 def _with_room(paths: DataFrame, percent: int) -> DataFrame:
     """The paths that leave a link possible, with `n_longer`: a skipped run costs one or more."""
     room = F.expr(f"int(least(n_runs - next, rest - ({percent} * n + 99) div 100 + 1))")
-    return paths.withColumn("n_longer", room).where("n_longer > 0").drop("n_runs")
+    return paths.withColumn("n_longer", room).where("n_longer > 0")
 
 
 def single_runs(ordered: DataFrame, percent: int) -> DataFrame:
@@ -65,46 +66,51 @@ def single_runs(ordered: DataFrame, percent: int) -> DataFrame:
 
 
 def _meeting(paths: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The paths on which components meet, and per `first` run their `n_pairs` and `n_longer`."""
-    paths, keys = stage(paths), ["first", "token"]
+    """The paths on which components meet, and per `first` run their `n_pairs` and `n_longer`.
+
+    Its `surplus` of n-grams over runs is positive if the sets there consist of passages.
+    """
+    keys = ["first", "token"]
+    sums = [F.sum(name).alias(name) for name in ("n_longer", "surplus")]
     counts = stage(
-        paths.groupBy(*keys, "component")
+        paths.withColumn("surplus", F.expr(f"n - {_SHORTEST_PASSAGE} * n_runs"))
+        .groupBy(*keys, "component")
         .agg(
             F.expr("double(count(*)) AS n_sets"),
             F.expr(f"count_if({may_be_smaller(percent)}) AS n_smaller"),
-            F.sum("n_longer").alias("n_longer"),
+            *sums,
         )
         .groupBy(*keys)
-        .agg(
-            F.expr("sum(n_sets) * sum(n_smaller) - sum(n_sets * n_smaller) AS n_pairs"),
-            F.sum("n_longer").alias("n_longer"),
-        )
+        .agg(F.expr("sum(n_sets) * sum(n_smaller) - sum(n_sets * n_smaller) AS n_pairs"), *sums)
         .where("n_pairs > 0")
     )
-    totals = (F.sum(name).alias(name) for name in ("n_pairs", "n_longer"))
-    return lookup(paths, counts.select(keys), keys), counts.groupBy("first").agg(*totals)
+    costs = counts.groupBy("first").agg(F.sum("n_pairs").alias("n_pairs"), *sums)
+    return lookup(paths, counts.select(keys), keys), costs
 
 
 def most_selective(ordered: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """Replace `single_runs` by the paths on which the fewest sets of different `component`s meet.
 
-    The length is chosen per first run, from counts and without forming a pair. Any two linked sets
-    of different components share one of the paths returned.
+    The length is chosen per first run, from counts and without forming a pair. Trials end once
+    there are fewer pairs to save than sets. Any two linked sets of different components share one
+    of the paths returned.
     """
-    paths, costs = _meeting(prefixes.withColumn("first", F.col("token")), percent)
-    costs = stage(costs.withColumn("fewest", F.col("n_pairs")))
+    singles, n_sets = stage(prefixes.withColumn("first", F.col("token"))), ordered.count()
+    paths, costs = _meeting(singles, percent)
+    costs = costs.withColumn("fewest", F.col("n_pairs"))
     trials = [(paths, costs)]
+    promising = f"surplus > 0 AND fewest > {_PAIRS_PER_ROW} * n_longer"
     while len(trials) < _LONGEST_PATH:
-        crowded = costs.where(f"fewest > {_PAIRS_PER_ROW} * n_longer").select("first", "fewest")
-        if crowded.isEmpty():
+        crowded = costs.where(promising).select("first", "fewest")
+        if crowded.selectExpr("nvl(sum(fewest), 0)").first()[0] <= n_sets:
             break
         shorter = lookup(paths, crowded, ["first"]).join(ordered.select("set_id", "runs"), "set_id")
-        paths, costs = _meeting(_one_run_on(shorter, percent, "first", "component"), percent)
+        paths, costs = _meeting(stage(_one_run_on(shorter, percent, "first", "component")), percent)
         costs = crowded.join(costs, "first", "left").fillna(0)
         costs = stage(costs.withColumn("fewest", F.least("fewest", "n_pairs")))
         trials.append((paths, costs))
     if len(trials) == 1:
-        return stage(paths)
+        return singles
 
     paths, costs = (
         stack(table.withColumn("length", F.lit(length)) for length, table in enumerate(tables, 1))
