@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType
 from spikeyard.llm.batches import eight_bytes_at, flat_bytes, ranges
 from spikeyard.llm.frames import stage
 from spikeyard.llm.lexicon import MOST_BROADCAST_TOKENS, Tokenizer, count_tokens, sum_over_tokens
+from spikeyard.operators.keyed import shuffled
 
 # No UTF-8 text has this byte. It ends every text and fills the context before its start.
 BOUNDARY = 0xFF
@@ -101,10 +102,10 @@ def gram_scores(grams: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     mixed = levels[0].selectExpr("*", "0D AS p_zero", "0D AS p_one", "1D AS unspent")
     for depth, children in enumerate(levels[1:]):
         parents = mixed.selectExpr(*mix_in).withColumnRenamed("node", "parent")
-        mixed = children.withColumn("parent", _ancestor(depth)).join(parents, "parent")
+        mixed = children.withColumn("parent", _ancestor(depth)).join(shuffled(parents), "parent")
     return (
         _decisions(grams)
-        .join(mixed.selectExpr(*mix_in), "node")
+        .join(shuffled(mixed.selectExpr(*mix_in)), "node")
         .groupBy("token", "n_all")
         .agg(F.expr("sum(log10(IF(bit = 1, p_one, p_zero))) AS score"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from spikeyard.llm.batches import offsets_of, text_lots
 from spikeyard.llm.frames import ROW, stage
+from spikeyard.operators.keyed import shuffled
 
 MOST_BROADCAST_TOKENS = 1 << 18
 _MOST_PENDING_COUNTS = 1 << 20
@@ -125,9 +126,10 @@ def sum_over_tokens(
 
     rest = (
         summed.select("row_id", F.explode("rare").alias("token"))
-        .join(table.where(~is_frequent), "token")
+        .join(shuffled(table.where(~is_frequent)), "token")
         .groupBy("row_id")
         .agg(*(F.sum(name).alias(f"rare_{name}") for name in values))
     )
     totals = (f"{name} + nvl(rare_{name}, 0) AS {name}" for name in values)
-    return summed.join(rest, "row_id", "left").selectExpr(f"{ROW}.*", "n_tokens", *totals)
+    joined = summed.join(shuffled(rest), "row_id", "left")
+    return joined.selectExpr(f"{ROW}.*", "n_tokens", *totals)

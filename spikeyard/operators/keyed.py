@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Keep both sides of the next join with `table` from being broadcast through the driver.
+
+    Spark judges a side by its compressed files and overlooks the rows that `explode` adds, so it
+    would broadcast tables that take a hundred times their estimate in memory.
+    """
+    return table.hint("merge")
+
+
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is in `wanted`, and a few others, without a shuffle of the rows.
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikeyard.llm import context_tree, jobs, unigram
+from spikeyard.llm.frames import stage
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, lowered, odd_rows, read_documents, words_of
 
@@ -72,6 +73,18 @@ def test_rare_tokens_count_the_same_through_the_join(spark, like_a_cluster):
     assert_rows(unigram.score(docs, most_broadcast=50), expected)
 
 
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark, monkeypatch, capsys):
+    def explain_and_stage(rows):
+        rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(context_tree, "stage", explain_and_stage)
+    docs = documents(spark, enumerate(["the cat", "the hat"])).withColumn("train", F.lit(True))
+    context_tree.score(docs, depth=1, most_broadcast=2).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize(("depth", "most_broadcast"), [(0, 1000), (2, 0), (6, 10)])
 def test_scores_equal_ratios_of_weighted_probabilities(spark, depth, most_broadcast):
     texts = ["abab abab Abab", "the cat, the hat", "", "aé", "abab abab Abab"]
