@@ -3,7 +3,7 @@
 A *schedule* lists a source's weight at evenly spaced moments from the start of training (0) to
 its end (1), linear in between. Its integral decides how many tokens the source supplies. Its
 running integral says how many of them are due by each moment, and inverting that gives every
-document its position.
+document its position. Sorting by position interleaves the sources into the training order.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikeyard.llm.expressions import bind, running_sums
-from spikeyard.llm.frames import ROW, stage, unwrap, wrap
-from spikeyard.operators.keyed import lookup
+from spikeyard.llm.frames import ROW, number_as_stored, stage, unwrap, wrap
+from spikeyard.operators.keyed import lookup, shuffled
 from spikeyard.operators.ordered import number_rows, preceding
 
 # A source is cut into 2^16 lots by hash, so no task sums more than a small part of it.
@@ -123,6 +123,25 @@ def assign_positions(
 
 
 def training_order(placed: DataFrame) -> DataFrame:
-    """One row per use of a document, range-sorted by its `position` and then by `doc_id`."""
+    """One row per use of a document, range-sorted by its `position`, `doc_id` and `source`."""
     uses = wrap(stage(placed.where("taken > 0")), F.explode("positions").alias("position"))
-    return unwrap(uses, "position").drop("positions").orderBy("position", "doc_id")
+    return unwrap(uses, "position").drop("positions").orderBy("position", "doc_id", "source")
+
+
+def trace_uses(placed: DataFrame) -> DataFrame:
+    """Build the `training_order` of the rows of `assign_positions`, and find each of them in it.
+
+    Every row is returned, with the `sequences` of its uses: their places in that order, counted
+    from 0 without gaps. `taken` and `positions` are read from the ordered mix as well.
+    """
+    columns = ["doc_id", "source", "size", "taken", "positions"]
+    rows = stage(wrap(placed, *columns, F.monotonically_increasing_id().alias("row_id")))
+    mix = number_as_stored(stage(training_order(rows.drop(ROW))), "sequence")
+    uses = mix.groupBy("row_id").agg(
+        F.expr("sum(bigint(size)) AS taken"),
+        F.expr("sort_array(collect_list(position)) AS positions"),
+        F.expr("sort_array(collect_list(sequence)) AS sequences"),
+    )
+    lists = {name: F.nvl(name, F.array()) for name in ("positions", "sequences")}
+    traced = rows.select(ROW, "row_id").join(shuffled(uses), "row_id", "left")
+    return unwrap(traced.fillna({"taken": 0}).withColumns(lists), "taken", *lists)

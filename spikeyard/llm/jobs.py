@@ -82,10 +82,10 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many words of each document the training mix takes, and when."""
+    """Put the training mix in order; tell how many words of each document it takes, and where."""
     sized = with_word_count(read_documents(spark, data_dir)).select("doc_id", "source", "size")
-    return place_in_mix(stage(sized)).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "positions"
+    return curriculum.trace_uses(place_in_mix(stage(sized))).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "positions", "sequences"
     )
 
 

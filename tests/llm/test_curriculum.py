@@ -7,7 +7,7 @@ import numpy as np
 from spikeyard.llm import curriculum, jobs
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpus import read_documents, words_of
+from tests.llm.corpus import corpus_folder, read_documents, words_of
 
 
 def targets_of(sizes: dict) -> dict:
@@ -37,13 +37,27 @@ def test_every_source_gets_its_target_in_whole_documents(spark, any_corpus):
     found = rows_of(jobs.mix_sources(spark, any_corpus))
     expected = [(key, size, sizes[source], targets[source]) for key, size, source in docs]
     assert_rows([row[:4] for row in found], expected)
-    for _, size, _, _, n_taken, source, positions in found:
+    for _, size, _, _, n_taken, source, positions, sequences in found:
         assert n_taken == size * len(positions) <= 2 * size
+        assert len(sequences) == len(positions)
         assert all(0 < position < 1 for position in positions)
         taken[source] += n_taken
     assert all(abs(taken[s] - targets[s]) <= longest[s] / 2 + 1e-6 for s in sizes)
 
 
+def test_the_job_numbers_every_use_in_training_order(spark, tmp_path, like_a_cluster):
+    rows = [(n, "word " * (n % 7), "en", "abc"[n % 3]) for n in range(900)]
+    found = jobs.mix_sources(spark, corpus_folder(tmp_path, rows + rows[:20])).collect()
+    uses = [(*use, row.source) for row in found for use in zip(row.sequences, row.positions)]
+    sequences, positions, sources = zip(*sorted(uses))
+
+    assert len(found) == 920
+    assert list(sequences) == list(range(len(uses)))
+    assert list(positions) == sorted(positions)
+    early, late = Counter(sources[:300]), Counter(sources[-300:])
+    assert early["a"] > late["a"] and early["b"] < late["b"]
+
+
 def test_reruns_agree_whatever_the_partitioning(spark, odd_corpus, configure):
     first = rows_of(jobs.mix_sources(spark, odd_corpus))
     configure({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
