@@ -2,10 +2,11 @@
 
 Spark counts each session's spikes per time bin. What is left of a session then depends on its
 duration alone, however many neurons and spikes it has: a day is 172,800 half-second bins. Tasks fit
-lots of whole sessions at once, each until its own likelihood has settled.
+lots of whole sessions at once, each until its own likelihood has settled. Settled sessions make
+room for waiting ones, so a slow session does not keep its task busy alone.
 
-A *step* of a chain is one bin, or a whole long silence. That only saves time: `silences` gives what
-the silence's single bins would.
+A *step* of a chain is a few bins, or a whole long silence. That only saves time: a step's matrix is
+the product of its bins', and `silences` gives what the silence's single bins would.
 """
 
 from collections.abc import Iterator
@@ -26,20 +27,48 @@ from spikeyard.runtime import spread_out
 TOLERANCE = 1e-8
 
 _LONG_SILENCE_BINS = 64
-_STEPS_AT_ONCE = 50_000
+# So few bins cannot underflow together, and need no rescaling between them.
+_STEP_BINS = 8
+_STEPS_AT_ONCE = 6250
+# A lot is topped up once this share of its steps has settled.
+_SETTLED_SHARE = 0.1
 _INITIAL_STAY = 0.9
 _TINY = 1e-9
 # Absurd times share the outermost bins, so that bin numbers cannot overflow.
 _FARTHEST_BIN = 2.0**60
 
 
-class _Chains(NamedTuple):
-    """The steps of several sessions end to end."""
+class _Fit(NamedTuple):
+    """A session's steps, the model that it has come to, and the likelihood `reached` before."""
 
-    session: np.ndarray
-    first_bin: np.ndarray
-    n_bins: np.ndarray
-    n_spikes: np.ndarray
+    session_id: str
+    chain: np.ndarray
+    rates: np.ndarray
+    moves: np.ndarray
+    reached: float
+
+
+class _Chains:
+    """The steps of several sessions end to end. Values per bin have a row per place in the step.
+
+    Bins of one session and count are of one `kind`. Places past a session's end have the count -1.
+    """
+
+    def __init__(self, chains: list[np.ndarray]):
+        steps = np.hstack(chains)
+        self.first_bin, self.n_bins, self.n_spikes = steps[0], steps[1], steps[2:].astype(float)
+        self.n_steps = np.array([chain.shape[1] for chain in chains])
+        self.starts = self.n_steps.cumsum() - self.n_steps
+        self.session = np.arange(len(chains)).repeat(self.n_steps)
+        self.long = np.flatnonzero(self.n_bins > _STEP_BINS)
+        self.past_end = np.nonzero(np.arange(_STEP_BINS)[:, None] >= self.n_bins)
+
+        counts = steps[2:]
+        counts[self.past_end] = -1
+        kinds, self.kind = np.unique(counts * len(chains) + self.session, return_inverse=True)
+        self.kind_count, self.kind_session = np.divmod(kinds, len(chains))
+        bins_per_place = np.maximum(self.n_bins / _STEP_BINS, 1)
+        self.kind_bins = np.bincount(self.kind.ravel(), np.tile(bins_per_place, _STEP_BINS))
 
 
 def population_states(
@@ -73,28 +102,30 @@ def population_states(
     )
 
 
-def _chain(number: int, bins: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The columns of `_Chains` for one session's bins with spikes."""
-    gaps = np.diff(bins, append=bins[-1] + 1) - 1
-    n_steps = 1 + np.where(gaps > _LONG_SILENCE_BINS, 1, gaps)
+def _chain(bins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """From a session's bins with spikes, a column per step: first bin, length and bins' counts."""
+    stride, offset = np.divmod(bins - bins[0], _STEP_BINS)
+    strides, stride = np.unique(stride, return_inverse=True)
+    gaps = np.diff(strides, append=strides[-1] + 1) - 1
+    n_steps = 1 + np.where(gaps * _STEP_BINS > _LONG_SILENCE_BINS, 1, gaps)
     places = n_steps.cumsum() - n_steps
-    first_bin = np.repeat(bins - places, n_steps) + np.arange(n_steps.sum())
-    n_spikes = np.zeros_like(first_bin)
-    n_spikes[places] = counts
-    n_bins = np.diff(first_bin, append=bins[-1] + 1)
-    return np.stack([np.full_like(first_bin, number), first_bin, n_bins, n_spikes])
+    chain = np.zeros((2 + _STEP_BINS, n_steps.sum()), np.int64)
+    strides = np.repeat(strides - places, n_steps) + np.arange(n_steps.sum())
+    chain[0] = bins[0] + _STEP_BINS * strides
+    chain[1] = np.diff(chain[0], append=bins[-1] + 1)
+    chain[2 + offset, places[stride]] = counts
+    return chain
 
 
-def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], _Chains]]:
+def _first_fits(batches: Iterator[pa.RecordBatch], n_states: int) -> Iterator[_Fit]:
+    """The states start evenly spread around the mean count, and inclined to persist."""
+    spread = 0.5 + (np.arange(n_states) + 0.5) / n_states
+    moves = _INITIAL_STAY * np.eye(n_states) + (1 - _INITIAL_STAY) / n_states
     for batch in batches:
-        ids, chains, n_steps = [], [], 0
-        for row, (session_id, cell) in enumerate(zip(batch["session_id"], batch["bins"]), start=1):
-            chains.append(_chain(len(ids), *(field.to_numpy() for field in cell.values.flatten())))
-            ids.append(session_id.as_py())
-            n_steps += chains[-1].shape[1]
-            if n_steps >= _STEPS_AT_ONCE or row == len(batch):
-                yield ids, _Chains(*np.hstack(chains))
-                ids, chains, n_steps = [], [], 0
+        for session_id, cell in zip(batch["session_id"].to_pylist(), batch["bins"]):
+            bins, counts = (field.to_numpy() for field in cell.values.flatten())
+            mean = counts.sum() / (bins[-1] - bins[0] + 1)
+            yield _Fit(session_id, _chain(bins, counts), spread * mean, moves, -np.inf)
 
 
 def _messages(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,96 +147,132 @@ def _messages(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before[:, :n_steps], after[:, :n_steps]
 
 
+def _emissions(chains: _Chains, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each state's chance of each bin over the best state's, and per session the log of those."""
+    count, session = chains.kind_count, chains.kind_session
+    fit = (count * np.log(rates).take(session, 1) - rates.take(session, 1)) * (count >= 0)
+    best = fit.max(axis=0)
+    return np.exp(fit - best).take(chains.kind, 1), np.bincount(session, best * chains.kind_bins)
+
+
 def _improve(chains: _Chains, rates: np.ndarray, moves: np.ndarray) -> tuple:
     """One iteration of expectation-maximization. `rates` and `moves` end in an axis of sessions.
 
-    Returns each step's expected bins per state and the `Silences` among the steps, and per session
-    the mean log-likelihood of a bin and the new rates and moves.
+    Returns each bin's belief in each state and the `Silences` among the steps, and per session the
+    mean log-likelihood of a bin and the new rates and moves.
     """
-    starts = np.flatnonzero(np.diff(chains.session, prepend=-1))
-    per_step = partial(np.repeat, repeats=np.diff(starts, append=len(chains.session)), axis=-1)
+    starts, long = chains.starts, chains.long
     per_session = partial(np.add.reduceat, indices=starts, axis=-1)
-
-    fit = chains.n_spikes * per_step(np.log(rates)) - per_step(rates)
-    steps, scale = per_step(moves), fit.max(axis=0) * chains.n_bins
-    steps[:, :, starts] = 1 / len(rates)
-    steps *= np.exp(fit - fit.max(axis=0))
-    long = np.flatnonzero(chains.n_bins > 1)
-    per_bin = np.moveaxis(steps[:, :, long], 2, 0)
-    whole, log_factors = silences.powers(per_bin, chains.n_bins[long])
-    steps[:, :, long] = np.moveaxis(whole, 0, 2)
-    scale[long] += log_factors
+    emitted, scale = _emissions(chains, rates)
+    moving = moves.repeat(chains.n_steps, axis=-1)
+
+    steps, log_factors = moving * emitted[:, 0], np.zeros(len(chains.session))
+    steps[:, :, starts] = emitted[:, 0, starts] / len(rates)
+    per_bin = steps[:, :, long].transpose(2, 0, 1)
+    for place in range(1, _STEP_BINS):
+        steps = np.einsum("ijt,jkt->ikt", steps, moving)
+        steps *= emitted[:, place]
+    if len(long):
+        whole, log_factors[long] = silences.powers(per_bin, chains.n_bins[long])
+        steps[:, :, long] = np.moveaxis(whole, 0, 2)
 
     before, after = _messages(steps)
-    steps *= before[:, None]
-    likelihood = per_session(np.log(steps.sum(axis=(0, 1))) + scale) / per_session(chains.n_bins)
-    steps *= after
-    steps /= steps.sum(axis=(0, 1))
+    through = np.einsum("it,ijt->jt", before, steps)
+    scale += per_session(np.log(through.sum(axis=0)) + log_factors)
     quiet = silences.Silences(per_bin, chains.n_bins[long], before[:, long].T, after[:, long].T)
-    steps[:, :, long] = np.moveaxis(silences.expected_moves(quiet), 0, 2)
-    belief = steps.sum(axis=0)
 
-    steps[:, :, starts] = 0
-    moves = per_session(steps) + _TINY
-    rates = per_session(belief * chains.n_spikes) / (per_session(belief) + _TINY)
+    # The messages are carried on to a step's own bins: up to each, and from it onwards.
+    leaving, entering, belief = (np.empty_like(emitted) for _ in range(3))
+    leaving[:, 0] = before
+    np.einsum("it,ijt->jt", before, moving, out=belief[:, 0])
+    leaving[:, 0, starts], belief[:, 0, starts] = 0, 1 / len(rates)
+    for place in range(1, _STEP_BINS):
+        np.multiply(belief[:, place - 1], emitted[:, place - 1], out=leaving[:, place])
+        np.einsum("it,ijt->jt", leaving[:, place], moving, out=belief[:, place])
+    entering[:, -1] = emitted[:, -1] * (after / np.einsum("jt,jt->t", through, after))
+    entering[:, -1, long] = 0
+    for place in reversed(range(_STEP_BINS - 1)):
+        np.einsum("ijt,jt->it", moving, entering[:, place + 1], out=entering[:, place])
+        entering[:, place] *= emitted[:, place]
+    belief *= entering
+    entering[:, *chains.past_end] = 0
+
+    moved = np.einsum("ipt,jpt->ijt", leaving, entering) * moving
+    if len(long):
+        moved[:, :, long] = np.moveaxis(silences.expected_moves(quiet), 0, 2)
+    moved = per_session(moved)
+    n_bins = moved.sum(axis=0) + belief[:, 0, starts]
+    rates = per_session(np.einsum("jpt,pt->jt", belief, chains.n_spikes)) / (n_bins + _TINY)
+    moves, likelihood = moved + _TINY, scale / per_session(chains.n_bins)
     return belief, quiet, likelihood, rates + _TINY**4, moves / moves.sum(axis=1, keepdims=True)
 
 
 def _decode(
     chains: _Chains, belief: np.ndarray, quiet: silences.Silences, chosen: np.ndarray
 ) -> np.ndarray:
-    """The chosen steps' columns and likeliest state, with silences cut where it turns."""
-    is_long = chains.n_bins > 1
-    parts = [np.stack([*chains, belief.argmax(axis=0)])[:, chosen & ~is_long]]
-    session, first_bin = (column[chosen & is_long] for column in chains[:2])
-    own = silences.Silences(*(column[chosen[is_long]] for column in quiet))
+    """The chosen sessions' bins in order: session, first bin, length, spikes and likeliest state.
+
+    A silence stays in one piece, except where its state turns.
+    """
+    n_single = np.where(chosen[chains.session] & (chains.n_bins <= _STEP_BINS), chains.n_bins, 0)
+    step, place = np.nonzero(np.arange(_STEP_BINS) < n_single[:, None])
+    n_spikes, state = chains.n_spikes[place, step].astype(int), belief[:, place, step].argmax(0)
+    extent = chains.first_bin[step] + place, np.ones_like(step)
+    parts = [np.stack([chains.session[step], *extent, n_spikes, state])]
+
+    is_own = chosen[chains.session[chains.long]]
+    session, first_bin = chains.session[chains.long[is_own]], chains.first_bin[chains.long[is_own]]
+    own = silences.Silences(*(column[is_own] for column in quiet))
     for at, offset, n_bins, state in silences.runs_of_states(own):
         parts.append(np.stack([session[at], first_bin[at] + offset, n_bins, 0 * n_bins, state]))
-    return np.hstack(parts)
+    pieces = np.hstack(parts)
+    return pieces[:, np.lexsort(pieces[1::-1])]
+
+
+def _episodes(ids: tuple[str, ...], pieces: np.ndarray, rates: np.ndarray) -> pa.RecordBatch:
+    """Join the decoded pieces into runs of one state, and rank the states by rate."""
+    session, first_bin, n_bins, n_spikes, state = pieces
+    starts = np.flatnonzero(np.diff(session * len(rates) + state, prepend=-1))
+    session, ranks = session[starts], rates.argsort(axis=0).argsort(axis=0)
+    return pa.record_batch(
+        {
+            "session_id": pa.array(ids).take(session),
+            "episode_index": np.arange(1, len(starts) + 1) - session.searchsorted(session),
+            "state": ranks[state[starts], session].astype(np.int32),
+            "first_bin": first_bin[starts],
+            "n_bins": np.add.reduceat(n_bins, starts),
+            "n_spikes": np.add.reduceat(n_spikes, starts),
+        }
+    )
 
 
-def _likeliest_states(
-    chains: _Chains, n_states: int, tolerance: float
-) -> tuple[_Chains, np.ndarray]:
-    """Steps and their likeliest states, ranked by rate. A settled session leaves the lot."""
-    # The states start evenly spread around the mean count, and inclined to persist.
-    mean = np.bincount(chains.session, chains.n_spikes) / np.bincount(chains.session, chains.n_bins)
-    rates = np.outer(0.5 + (np.arange(n_states) + 0.5) / n_states, mean)
-    moves = _INITIAL_STAY * np.eye(n_states) + (1 - _INITIAL_STAY) / n_states
-    moves = np.repeat(moves[:, :, None], len(mean), axis=2)
-
-    decoded, numbers, reached = [], np.arange(len(mean)), np.full(len(mean), -np.inf)
-    while len(numbers):
-        ranks = rates.argsort(axis=0).argsort(axis=0)
-        belief, quiet, likelihood, rates, moves = _improve(chains, rates, moves)
-        rising, reached = likelihood > reached + tolerance, likelihood
-        if not rising.all():
-            kept = rising[chains.session]
-            session, *extent, state = _decode(chains, belief, quiet, ~kept)
-            decoded.append(np.stack([numbers[session], *extent, ranks[state, session]]))
-            renumbered = (rising.cumsum() - 1)[chains.session]
-            chains = _Chains(*(column[kept] for column in chains._replace(session=renumbered)))
-            numbers, reached = numbers[rising], reached[rising]
-            rates, moves = rates[:, rising], moves[:, :, rising]
-    steps = np.hstack(decoded)
-    *columns, states = steps[:, np.lexsort(steps[1::-1])]
-    return _Chains(*columns), states.astype(np.int32)
+def _settle_some(lot: list[_Fit], tolerance: float) -> tuple[pa.RecordBatch, list[_Fit]]:
+    """Improve a lot until enough of it has settled. Returns those episodes and the other fits."""
+    ids, steps, *models = zip(*lot)
+    chains, rising = _Chains(list(steps)), np.ones(len(lot), bool)
+    rates, moves, reached = (np.stack(column, axis=-1) for column in models)
+    while chains.n_steps[~rising].sum() < _SETTLED_SHARE * len(chains.session):
+        belief, quiet, likelihood, new_rates, new_moves = _improve(chains, rates, moves)
+        rising, reached = rising & (likelihood > reached + tolerance), likelihood
+        rates, moves = np.where(rising, new_rates, rates), np.where(rising, new_moves, moves)
+    unsettled = [
+        lot[at]._replace(rates=rates[:, at], moves=moves[:, :, at], reached=reached[at])
+        for at in np.flatnonzero(rising)
+    ]
+    return _episodes(ids, _decode(chains, belief, quiet, ~rising), rates), unsettled
 
 
 def _episodes_per_lot(
     batches: Iterator[pa.RecordBatch], n_states: int, tolerance: float
 ) -> Iterator[pa.RecordBatch]:
-    for ids, observed in _lots(batches):
-        chains, states = _likeliest_states(observed, n_states, tolerance)
-        starts = np.flatnonzero(np.diff(chains.session * n_states + states, prepend=-1))
-        session = chains.session[starts]
-        yield pa.record_batch(
-            {
-                "session_id": pa.array(ids).take(session),
-                "episode_index": np.arange(1, len(starts) + 1) - session.searchsorted(session),
-                "state": states[starts],
-                "first_bin": chains.first_bin[starts],
-                "n_bins": np.add.reduceat(chains.n_bins, starts),
-                "n_spikes": np.add.reduceat(chains.n_spikes, starts),
-            }
-        )
+    lot, n_steps = [], 0
+    for fit in _first_fits(batches, n_states):
+        lot.append(fit)
+        n_steps += fit.chain.shape[1]
+        while n_steps >= _STEPS_AT_ONCE:
+            episodes, lot = _settle_some(lot, tolerance)
+            n_steps = sum(kept.chain.shape[1] for kept in lot)
+            yield episodes
+    while lot:
+        episodes, lot = _settle_some(lot, tolerance)
+        yield episodes
