@@ -11,7 +11,7 @@ from spikeyard.operators.responses import (
     squared_deviations,
     timed_trials,
 )
-from spikeyard.operators.windows import counts_per_window, spikes_per_window
+from spikeyard.operators.windows import compute_totals, counts_per_window, spikes_per_window
 
 # Values closer than this differ by floating-point noise only.
 _NOISE = 1e-9
@@ -36,6 +36,7 @@ def peri_stimulus_histogram(
             F.expr("count_if(nvl(position, 0) = 0) AS n_pairs"),
             F.expr(f"map({', '.join(f'{i}, count_if(bin = {i})' for i in bins)}) AS counts"),
         )
+        .transform(compute_totals)
         .selectExpr(*group, "n_pairs", "explode(counts) AS (bin, n_spikes)")
         .selectExpr(
             *group,

@@ -6,6 +6,7 @@ Spark has no such function for arrays, so that one step runs in NumPy. What foll
 in the same task, so not even the pairs of a neuron and a window are shuffled.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,18 +17,23 @@ from pyspark.sql.types import ArrayType
 
 from spikeyard.operators.blocks import list_offsets, pack
 from spikeyard.operators.keyed import lookup
+from spikeyard.runtime import configured, materialize
 from spikeyard.schemas import LONG, TRAIN, record
 
 _FOUND = record(train=TRAIN, n_before=ArrayType(LONG), n_spikes=ArrayType(LONG))
+# Working copies are made of this many spikes and windows at a time, and of one row more.
+_VALUES_AT_ONCE = 1 << 16
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
-def _search(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.StructArray:
-    """Per row the sorted `train`, and per window the spikes before it and the `n_spikes` in it.
+def _search_lot(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.StructArray:
+    """Per window the spikes before it and the `n_spikes` in it, and per row the sorted `train`.
 
-    A null time becomes NaN, which sorts last and so falls in no window.
+    That train is empty if sorting changed nothing. A null time becomes NaN, which sorts last and so
+    falls in no window.
     """
-    spikes = trains.flatten().to_numpy(zero_copy_only=False, writable=True)
-    edges = np.column_stack([starts.flatten(), ends.flatten()])
+    given = trains.flatten().to_numpy(zero_copy_only=False)
+    spikes, edges = given.copy(), np.column_stack([starts.flatten(), ends.flatten()])
     positions = np.empty(edges.shape, dtype=np.int64)
     train_offsets, window_offsets = list_offsets(trains), list_offsets(starts)
     spans = zip(pairwise(train_offsets.tolist()), pairwise(window_offsets.tolist()))
@@ -36,9 +42,12 @@ def _search(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.StructArra
         train.sort()
         positions[low:high] = train.searchsorted(edges[low:high])
     before, through = positions.T
+    sizes = np.diff(train_offsets)
+    changed = np.diff(np.flatnonzero(spikes != given).searchsorted(train_offsets)) > 0
+    sorted_offsets = np.append(0, np.cumsum(sizes * changed))
     return pa.StructArray.from_arrays(
         [
-            pa.ListArray.from_arrays(train_offsets, spikes),
+            pa.ListArray.from_arrays(sorted_offsets, spikes[changed.repeat(sizes)]),
             pa.ListArray.from_arrays(window_offsets, before),
             pa.ListArray.from_arrays(window_offsets, np.maximum(through - before, 0)),
         ],
@@ -46,14 +55,21 @@ def _search(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.StructArra
     )
 
 
+def _search(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> Iterator[pa.StructArray]:
+    """Search a batch in lots of bounded size, so that it is never copied whole."""
+    lot = (list_offsets(trains) + list_offsets(starts))[:-1] // _VALUES_AT_ONCE
+    for first, last in pairwise([0, *(np.flatnonzero(np.diff(lot)) + 1), len(trains)]):
+        yield _search_lot(trains[first:last], starts[first:last], ends[first:last])
+
+
 @F.arrow_udf(_FOUND)
 def _locate(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    return _search(trains, starts, ends)
+    return pa.concat_arrays(_search(trains, starts, ends))
 
 
 @F.arrow_udf(ArrayType(LONG))
 def _count(trains: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    return _search(trains, starts, ends).field("n_spikes")
+    return pa.concat_arrays(found.field("n_spikes") for found in _search(trains, starts, ends))
 
 
 def count_between(start: str, end: str) -> Column:
@@ -96,8 +112,18 @@ def spikes_per_window(neurons: DataFrame, windows: DataFrame, start: str, end: s
     """
     found = _locate("spike_times", f"windows.{start}", f"windows.{end}")
     located = with_windows(neurons, windows).withColumn("found", found).select("*", "found.*")
+    train = F.expr("IF(size(train) > 0, train, nvl(spike_times, train))")
     return (
-        unpack(located.drop("found"), "n_before", "n_spikes")
+        unpack(located.drop("found").withColumn("train", train), "n_before", "n_spikes")
         .withColumn("spikes", F.expr("slice(train, int(n_before) + 1, int(n_spikes))"))
         .drop("train", "n_before")
     )
+
+
+def compute_totals(totals: DataFrame) -> DataFrame:
+    """Compute a small aggregate over windows now, passing trains to NumPy a few MB at a time.
+
+    A row holds a whole train and its windows, so Spark's usual batches of rows are very large.
+    """
+    with configured(totals.sparkSession, _SMALL_BATCHES):
+        return materialize(totals)
