@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikeyard.functions.times import utc_text
-from spikeyard.operators.keyed import lookup, stack, upsert
+from spikeyard.operators.keyed import lookup, shuffled, stack, upsert
 
 SUBJECT = "Subject"
 SESSION = "Session"
@@ -183,8 +183,8 @@ def detach_delete(graph: Graph, doomed: DataFrame) -> Graph:
     """Remove the vertices whose `id` is in `doomed` and every edge that touches them."""
     edges = graph.edges
     for end in EDGE_KEY:
-        edges = lookup(edges, doomed.selectExpr(f"id AS {end}"), [end], "left_anti")
-    return Graph(graph.vertices.join(doomed, "id", "left_anti"), edges)
+        edges = lookup(edges, shuffled(doomed.selectExpr(f"id AS {end}")), [end], "left_anti")
+    return Graph(graph.vertices.join(shuffled(doomed), "id", "left_anti"), edges)
 
 
 def replace_sessions(graph: Graph, sessions: DataFrame, subgraph: Graph) -> Graph:

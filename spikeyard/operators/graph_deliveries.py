@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from spikeyard.operators.admission import neurons_of, sessions_with_neurons
 from spikeyard.operators.assets import pending_files
 from spikeyard.operators.graph import Graph, proposed_edges, table_vertices
-from spikeyard.operators.keyed import last_per_key, lookup
+from spikeyard.operators.keyed import last_per_key, lookup, shuffled
 from spikeyard.operators.normalize import PATH_ORDER
 
 _SESSION_UNIT = ["session_id", "unit_index"]
@@ -58,4 +58,4 @@ def latest_subgraphs(files: DataFrame, delivered: DataFrame, neurons: DataFrame)
 
 
 def _relocated(neurons: DataFrame, units: DataFrame) -> DataFrame:
-    return lookup(neurons.select("neuron_id", *_SESSION_UNIT), units, _SESSION_UNIT)
+    return lookup(neurons.select("neuron_id", *_SESSION_UNIT), shuffled(units), _SESSION_UNIT)

@@ -17,7 +17,7 @@ from spikeyard.operators.graph import (
     Graph,
     vertex_key,
 )
-from spikeyard.operators.keyed import count_by, lookup
+from spikeyard.operators.keyed import count_by, lookup, shuffled
 
 _PATH_COLUMNS = ["session_id", "date", "db_id", "unit_index", "brain_region", "region_name"]
 
@@ -55,7 +55,7 @@ def graph_paths(graph: Graph) -> Paths:
     neurons = graph.labelled(NEURON).select("id", "db_id", "unit_index", "brain_region")
     return Paths(
         graph.labelled(SESSION).select("session_id", "date"),
-        members.join(neurons, "id").join(places, "id"),
+        members.join(shuffled(neurons), "id").join(shuffled(places), "id"),
     )
 
 
@@ -115,7 +115,7 @@ def session_overview(graph: Graph) -> DataFrame:
     members = graph.typed(HAS_NEURON).select(
         vertex_key("src", SESSION).alias("session_id"), F.col("dst").alias("id")
     )
-    neurons = members.join(graph.labelled(NEURON).select("id", "brain_region"), "id")
+    neurons = members.join(shuffled(graph.labelled(NEURON).select("id", "brain_region")), "id")
     contents = (
         count_by(neurons, ["session_id", "brain_region"], "n")
         .groupBy("session_id")

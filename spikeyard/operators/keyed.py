@@ -116,7 +116,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows with those of equal key replaced by `incoming`, and new keys added."""
-    return lookup(stored, incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+    return lookup(stored, shuffled(incoming.select(*keys)), keys, "left_anti").unionByName(incoming)
 
 
 def top_k(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spikeyard.functions.numbers import to_int32
 from spikeyard.functions.trains import firing_rate
-from spikeyard.operators.keyed import first_per_key, lookup
+from spikeyard.operators.keyed import first_per_key, lookup, shuffled
 from spikeyard.operators.ordered import number_rows
 from spikeyard.schemas import SCHEMAS
 
@@ -39,7 +39,8 @@ def first_electrode() -> Column:
 def locate(units: DataFrame, electrodes: DataFrame) -> DataFrame:
     """Add `resolved` and `brain_region` to units that have their `first_electrode`."""
     places = electrodes.selectExpr(*ELECTRODE_KEY, "true AS resolved", "location AS brain_region")
-    return lookup(units, places.distinct(), ELECTRODE_KEY, "left").fillna({"resolved": False})
+    located = lookup(units, shuffled(places.distinct()), ELECTRODE_KEY, "left")
+    return located.fillna({"resolved": False})
 
 
 def unit_regions(units: DataFrame, electrodes: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def assign_neuron_ids(
 def neuron_rows(numbered: DataFrame, units: DataFrame) -> DataFrame:
     """Rows of `neurons` for the result of `assign_neuron_ids`, with trains and measures."""
     measured = units.select(*UNIT_KEY, "spike_times", *_measures())
-    neurons = measured.dropDuplicates(UNIT_KEY).join(numbered, UNIT_KEY)
+    neurons = measured.dropDuplicates(UNIT_KEY).join(shuffled(numbered), UNIT_KEY)
     return neurons.select(*SCHEMAS["neurons"].names)
 
 

@@ -3,7 +3,10 @@
 import pytest
 
 from spikeyard.catalog import JOBS, jobs_in
+from spikeyard.operators import graph, graph_reports, normalize
 from spikeyard.plans import behavior, reports
+from spikeyard.runtime import materialize
+from spikeyard.sources.tables import read_tables
 
 
 @pytest.fixture
@@ -49,3 +52,17 @@ def test_windows_are_searched_in_one_pass(plan_of, name):
 def test_trains_are_reduced_before_any_shuffle(plan_of, name):
     exchanges = [step for step in plan_of(name).split("\n\n")[1:] if ") Exchange" in step]
     assert exchanges and not any("spike_times" in step for step in exchanges)
+
+
+def test_tables_with_a_row_per_neuron_are_not_broadcast(spark, odd_dir, capsys):
+    def plan(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    built = graph.build_graph(*read_tables(spark, odd_dir, "subjects", "sessions", "neurons"))
+    stored = graph.Graph(*map(materialize, built))
+    located = normalize.unit_regions(*read_tables(spark, odd_dir, "raw_units", "raw_electrodes"))
+    detached = graph.detach_delete(stored, stored.labelled(graph.NEURON).select("id"))
+    for rows in (located, graph_reports.graph_paths(stored).located_neurons, *detached):
+        assert "Broadcast" not in plan(rows)
+    assert "SortMergeJoin [id#" in plan(graph_reports.session_overview(stored))
