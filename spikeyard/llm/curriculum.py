@@ -1,13 +1,19 @@
 """Mixing sources by weights that change over the course of training.
 
 A *schedule* lists a source's weight at evenly spaced moments from the start of training (0) to
-its end (1), linear in between. Its integral decides how many tokens the source supplies. Its
-running integral says how many of them are due by each moment, and inverting that gives every
-document its position. Sorting by position interleaves the sources into the training order.
+its end (1), linear in between. Its integral decides how many tokens the source supplies.
+
+Training is cut into *phases* of equally many tokens, and the weights of each moment are normalized
+into shares of that moment's tokens. The integral of its shares over a phase is a source's quota
+there. Their running integral says how many tokens are due by each moment, and inverting that gives
+every document its position. Sorting by position interleaves the sources into the training order.
 """
 
+import math
+import warnings
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +24,13 @@ from spikeyard.operators.ordered import number_rows, preceding
 
 # A source is cut into 2^16 lots by hash, so no task sums more than a small part of it.
 _LOT_BITS = 16
+# Decimals add up alike in any order, so that reruns agree to the last bit.
+_TOKENS = "decimal(28, 9)"
+# Shares count in whole units, whose sums are exact: a pause stays flat in the running integral.
+_SHARE_UNITS = 1 << 30
+_MOST_RESCALINGS = 200
+_SETTLED = 1e-6
+_UNEVEN = 1e-3
 
 
 def rotate_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
@@ -62,6 +75,76 @@ def _with_targets(sources: DataFrame, budget: float, most_epochs: int) -> DataFr
     return sources.withColumn("target", F.least("cap", F.col("weight") * (level or 0.0)))
 
 
+def _resampled(n_segments: int) -> Column:
+    """The `schedule` at the bounds of that many equal segments, with 1 for its peak."""
+    weights = F.col("schedule")
+
+    def weight_at(bound: Column) -> Column:
+        place = bound.cast("double") * (F.size(weights) - 1) / n_segments
+        before, after = (F.get(weights, near(place).cast("int")) for near in (F.floor, F.ceil))
+        return before + (after - before) * (place % 1)
+
+    bounds = F.sequence(F.lit(0), F.lit(n_segments))
+    return bind(F.array_max(weights), lambda top: F.transform(bounds, lambda b: weight_at(b) / top))
+
+
+def _pace(factors: np.ndarray) -> Column:
+    """The `weights` times a factor per moment, scaled to an integral of 1 over training."""
+
+    def to_unit_area(weights: Column) -> Column:
+        ends = (weights[0] + F.element_at(weights, -1)) / 2
+        area = F.aggregate(weights, -ends, lambda total, w: total + w) / (len(factors) - 1)
+        return bind(area, lambda whole: F.transform(weights, lambda w: w / whole))
+
+    return bind(F.zip_with("weights", F.lit(factors.tolist()), lambda w, f: w * f), to_unit_area)
+
+
+def _normalizers(curves: DataFrame, n_segments: int) -> np.ndarray:
+    """Per moment, the factor on all weights that gives every moment equally many tokens.
+
+    Dividing each moment by its total moves the sources off their targets, and scaling them back
+    moves the totals. Iterative proportional fitting alternates the two until both hold.
+    """
+    factors, before = np.ones(n_segments + 1), 0.0
+    for _ in range(_MOST_RESCALINGS):
+        paces = curves.select("tokens", F.posexplode(_pace(factors)).alias("moment", "pace"))
+        total = F.expr(f"double(sum(CAST(tokens * pace AS {_TOKENS}))) AS total")
+        totals = paces.groupBy("moment").agg(total).where("total > 0").collect()
+        if not totals:
+            return factors
+        moments, tokens = map(np.array, zip(*sorted(totals)))
+        loads = np.ones_like(factors)
+        loads[moments] = tokens / tokens.mean()
+        if np.abs(loads - before).max() < _SETTLED:
+            break
+        factors, before = np.clip(factors / loads, 1e-100, 1e100), loads
+    if np.abs(loads - 1).max() > _UNEVEN:
+        warnings.warn(
+            "The targets were not spread evenly over these schedules: moments hold "
+            f"{loads.min():.3f} to {loads.max():.3f} times their share of the tokens"
+        )
+    return factors
+
+
+def _with_shares(rows: DataFrame, sources: DataFrame, n_phases: int) -> DataFrame:
+    """Replace each row's `schedule` by its normalized shares, and `areas` by its running quotas.
+
+    Sources of the same schedule differ by a factor only, so they are fitted as one.
+    """
+    tokens = F.expr(f"double(sum(CAST(target AS {_TOKENS}))) AS tokens")
+    curves = sources.where("target > 0").groupBy("schedule").agg(tokens)
+    # Phases are subdivided for a schedule with more segments, so that none of its peaks is missed.
+    finest = sources.agg(F.max(F.size("areas"))).first()[0] or 1
+    n_segments = n_phases * math.ceil(finest / n_phases)
+    curves = stage(curves.withColumn("weights", _resampled(n_segments)))
+
+    pace = _pace(_normalizers(curves, n_segments))
+    units = F.transform(pace, lambda share: F.rint(share * _SHARE_UNITS))
+    shares = _integrate(curves.select(F.col("schedule").alias("given"), units.alias("schedule")))
+    rows = rows.withColumnRenamed("schedule", "given").drop("areas")
+    return lookup(rows, stage(shares.drop("weight")), ["given"], "left")
+
+
 def _moment_of(share: Column) -> Column:
     """The moment by which `share` of a source's target is due: a quadratic within one segment."""
     weights, areas = F.col("schedule"), F.col("areas")
@@ -78,7 +161,12 @@ def _moment_of(share: Column) -> Column:
 
 
 def assign_positions(
-    docs: DataFrame, schedules: DataFrame, budget: float, most_epochs: int, seed: int = 0
+    docs: DataFrame,
+    schedules: DataFrame,
+    budget: float,
+    most_epochs: int,
+    seed: int = 0,
+    n_phases: int | None = None,
 ) -> DataFrame:
     """Add `source_size`, `target`, the tokens `taken` and one of `positions` per use of a row.
 
@@ -87,6 +175,12 @@ def assign_positions(
     source is read round and round in an order drawn from `seed`, and a row is used if its middle
     comes before the target, so a source misses its target by at most half a document.
 
+    With `n_phases`, the weights are normalized at the bounds of that many phases, and a position is
+    the share of the mix's tokens that comes before the use. Moments at which nothing has weight
+    stay empty. If a target does not fit into the moments that its schedule allows, the target holds
+    and a warning tells how uneven the phases are. Without `n_phases`, weights are plain rates: a
+    moment of greater total weight holds more tokens.
+
     Every row is returned and repeated rows count separately. A null source is a source and a null
     id an id. Rows whose size is null or not positive are never used, nor are sources without a
     schedule; a weight that is not a positive finite number is 0. Rows that tie in id and size are
@@ -113,12 +207,13 @@ def assign_positions(
         F.expr(f"transform(sequence(0, {most_epochs - 1}), lap -> middle + lap * source_size)"),
         lambda offset: (offset < F.col("target")) & (F.col("size") > 0),
     )
-    placed = (
-        rows.join(lookup(starts, sources, ["source"]).drop("source"), "lot")
-        .withColumn("middle", middle)
-        .withColumn("positions", F.transform(uses, lambda at: _moment_of(at / F.col("target"))))
-        .withColumn("taken", F.expr("size * size(positions)"))
-    )
+    placed = rows.join(lookup(starts, sources, ["source"]).drop("source"), "lot")
+    placed = placed.withColumn("middle", middle)
+    if n_phases:
+        placed = _with_shares(placed, sources, n_phases)
+    positions = F.transform(uses, lambda at: _moment_of(at / F.col("target")))
+    placed = placed.withColumn("positions", positions)
+    placed = placed.withColumn("taken", F.expr("size * size(positions)"))
     return unwrap(placed, "source_size", "target", "taken", "positions")
 
 

@@ -36,6 +36,7 @@ from spikeyard.sources.tables import table_path
 SCHEDULES = ((4, 3, 2), (0.5, 1, 1.5), (1, 3, 1))
 TOKEN_BUDGET = 1.5
 MOST_EPOCHS = 2
+PHASES = 60
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -57,7 +58,7 @@ def with_word_count(docs: DataFrame) -> DataFrame:
 def place_in_mix(sized: DataFrame) -> DataFrame:
     """Give documents of known `size` their positions under the standard schedules and budget."""
     schedules = curriculum.rotate_schedules(sized, SCHEDULES)
-    return curriculum.assign_positions(sized, schedules, TOKEN_BUDGET, MOST_EPOCHS)
+    return curriculum.assign_positions(sized, schedules, TOKEN_BUDGET, MOST_EPOCHS, n_phases=PHASES)
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

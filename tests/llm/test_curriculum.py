@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from spikeyard.llm import curriculum, jobs
 from tests.building import frame
@@ -77,3 +78,51 @@ def test_the_mix_follows_the_schedules_through_training(spark, like_a_cluster):
     for moment in (0.35, 0.5, 0.65):
         due = (order.position < moment).groupby(order.source).mean()[names[:4]]
         assert np.allclose(due, [moment**2, 1 - (1 - moment) ** 2, 0.5, moment], atol=1e-3)
+
+
+def quotas_of(targets: np.ndarray, n_parts: int) -> np.ndarray:
+    """Words per source and equal part of training, from the standard schedules on a fine grid."""
+    moments = (np.arange(6000) + 0.5) / 6000
+    shares = np.array([np.interp(moments, [0, 0.5, 1], one) for one in jobs.SCHEDULES])
+    for _ in range(100):
+        shares *= (targets / shares.sum(axis=1))[:, None]
+        shares /= shares.sum(axis=0)
+    return shares.reshape(len(targets), n_parts, -1).mean(axis=2) * targets.sum() / n_parts
+
+
+def test_the_job_gives_every_part_of_training_its_quota_of_each_source(spark, tmp_path):
+    rows = [(n, "word " * (1 + n % 4), "en", "abc"[n % 3]) for n in range(6000)]
+    found = jobs.mix_sources(spark, corpus_folder(tmp_path, rows)).toPandas()
+    uses = found[found.taken > 0].explode(["sequences", "positions"]).sort_values("sequences")
+    words = uses["size"].to_numpy()
+    progress = (words.cumsum() - words / 2) / words.sum()
+    assert np.allclose(uses.positions.astype(float), progress, atol=5e-4)
+
+    taken = uses.groupby(["source", (progress * 6).astype(int)])["size"].sum().unstack()
+    targets = found.groupby("source").target.first().to_numpy()
+    assert np.allclose(taken, quotas_of(targets, 6), atol=8)
+
+
+def test_a_pause_lasts_its_part_of_the_tokens(spark, like_a_cluster):
+    # An odd number of equal rows makes the middle one due exactly when the pause begins.
+    docs = frame(spark, "doc_id source size", [(n, "abc"[n % 3], 10) for n in range(4503)])
+    schedules = frame(spark, "source schedule", [("a", [3.0, 0.0, 0.0, 3.0]), ("b", [1.0])])
+    placed = curriculum.assign_positions(docs, schedules, budget=1, most_epochs=1, n_phases=30)
+    order = curriculum.training_order(placed).toPandas()
+
+    assert placed.count() == 4503
+    assert order.source.value_counts().to_dict() == {"a": 1501, "b": 1501}
+    assert np.allclose(order.position, (order.index + 0.5) / 3002, atol=1e-3)
+    assert set(order.source[1002:2000]) == {"b"}
+
+
+def test_targets_hold_where_the_schedules_leave_no_room_for_them(spark):
+    docs = frame(spark, "doc_id source size", [(n, "ab"[n % 2], 10) for n in range(200)])
+    spike = [0.0] * 3 + [10.0] + [0.0] * 7
+    schedules = frame(spark, "source schedule", [("a", spike), ("b", [1.0])])
+    with pytest.warns(UserWarning, match="evenly"):
+        placed = curriculum.assign_positions(docs, schedules, budget=1, most_epochs=1, n_phases=2)
+    order = curriculum.training_order(placed).toPandas()
+
+    assert order.source.value_counts().to_dict() == {"a": 100, "b": 100}
+    assert order.position[order.source == "a"].between(0.15, 0.45).all()
